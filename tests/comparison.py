@@ -41,6 +41,17 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, list(zip(*(column.to_pylist() for column in expected.columns))))
 
 
+def edit_distance(left: str, right: str) -> int:
+    """Insertions, deletions and substitutions, by the full table."""
+    above = range(len(right) + 1)
+    for row, letter in enumerate(left, 1):
+        line = [row]
+        for place, other in enumerate(right):
+            line.append(min(line[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+        above = line
+    return above[-1]
+
+
 def _order(row) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [value for value in row if isinstance(value, float)]

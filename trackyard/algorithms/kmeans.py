@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trackyard.functions.vectors import as_matrix, as_vectors, vector_sum
 
 _SEEDING_STEPS = 30
+_DRAWS_PER_CENTRE = 8
 
 
 class Clustering(NamedTuple):
@@ -123,12 +124,15 @@ def _best_start(points: DataFrame, point_count: int, clusters: int, starts: int,
 
 
 def _spread_out(matrix: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ choice of distinct starting points (Arthur and Vassilvitskii, 2007)."""
+    """Distinct starting points by greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of several draws."""
     chosen = [matrix[random.integers(len(matrix))]]
     distances = _squared_lengths(matrix - chosen[0])
     while len(chosen) < clusters and distances.any():
-        chosen.append(matrix[random.choice(len(matrix), p=distances / distances.sum())])
-        distances = np.minimum(distances, _squared_lengths(matrix - chosen[-1]))
+        draws = matrix[random.choice(len(matrix), _DRAWS_PER_CENTRE, p=distances / distances.sum())]
+        outcomes = np.minimum(distances, [_squared_lengths(matrix - draw) for draw in draws])
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(draws[best])
+        distances = outcomes[best]
     return np.array(chosen)
 
 

@@ -1,5 +1,25 @@
 """Errors that tell an operator what to fix."""
 
+import contextlib
+import re
+from collections.abc import Iterator
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class InputError(Exception):
     """An input is missing, unreadable or not of the declared shape."""
+
+
+@contextlib.contextmanager
+def naming_unreadable_input() -> Iterator[None]:
+    """Turn Spark's failure on a broken input file, which shows only once a write runs, into an ``InputError``."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        file = re.search(r"\[FAILED_READ_FILE[^\]]*\] Encountered error while reading file (\S+)\. ", str(error))
+        if not file:
+            raise
+        causes = re.findall(r"Caused by: [\w.$]+: (.*)", str(error)) or ["no reason is given"]
+        raise InputError(f"The file '{file[1]}' is unreadable: {causes[-1]}") from error

@@ -1,9 +1,13 @@
-"""The title, credit and links of a songbook page, read the way a browser nests its elements."""
+"""The title, credit and links of a songbook page, read the way a browser nests its elements.
+
+The standard library's HTML parser is not used: it raises on some broken pages, which would fail a whole job,
+and what it makes of comments and of entities in links differs between Python versions.
+"""
 
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import entities, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,6 +22,7 @@ PAGE_PARTS = {
 
 # Element kinds from the HTML standard, which decide where an element without an end tag stops.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_TEXT_ONLY = {"iframe", "noembed", "noframes", "script", "style", "textarea", "title", "xmp"}
 _UNSEEN = {"script", "style", "template"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = _HEADINGS | set(
@@ -35,6 +40,16 @@ _ENDED_BY_SIBLING = {
     "tr": {"tr"},
 }
 
+_MARKUP = re.compile(
+    r"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)
+            (?P<complete>>?)
+      | <!--(?:-?>|.*?(?:--!?>|\Z))
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#?)[0-9A-Za-z]{1,32}[;=]?")
+
 _PAGE = pa.struct(
     {
         "title": pa.string(),
@@ -57,24 +72,49 @@ def page_content(html: Column) -> Column:
 
 
 def read_page(html: str) -> dict:
-    reader = _PageReader()
-    reader.feed(re.sub(r"\r\n?", "\n", html))
-    reader.close()
+    """The fields of ``page_content`` for one page. Any text is accepted."""
+    html, reader, place = re.sub(r"\r\n?", "\n", html), _PageReader(), 0
+    while markup := _MARKUP.search(html, place):
+        reader.text(html[place : markup.start()])
+        tag, place = markup["complete"] and markup["tag"].lower(), markup.end()
+        if tag and markup["end"]:
+            reader.end_tag(tag)
+        elif tag:
+            reader.start_tag(tag, markup["attributes"])
+            if tag in _TEXT_ONLY:
+                place = re.compile(rf"(?ai)</{tag}[\s/>]|\Z").search(html, place).start()
+                reader.text(html[markup.end() : place])
+    reader.text(html[place:])
     texts = {part: "".join(pieces) for part, pieces in reader.texts.items()}
     return {**texts, "hrefs": reader.hrefs, "index_hrefs": reader.index_hrefs}
 
 
-class _PageReader(HTMLParser):
+def _decoded(text: str, in_attribute: bool = False) -> str:
+    """Decode entities. In an attribute only whole names count, so ``?a&copy=1`` stays a query string."""
+
+    def decode(entity: re.Match) -> str:
+        literal = in_attribute and not entity[1] and entity[0][1:] not in entities.html5
+        return entity[0] if literal else unescape(entity[0])
+
+    return _ENTITY.sub(decode, text)
+
+
+def _attribute(attributes: str, wanted: str) -> str:
+    """The first value of an attribute, or empty text."""
+    values = ("".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes) if name.lower() == wanted)
+    return _decoded(next(values, ""), in_attribute=True)
+
+
+class _PageReader:
     """Keeps the stack of open elements, each with the page parts that it lies in."""
 
     def __init__(self):
-        super().__init__()
         self.stack: list[tuple[str, frozenset]] = [("", frozenset())]
         self.texts: dict[str, list[str]] = {}
         self.hrefs: list[str] = []
         self.index_hrefs: list[str] = []
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _ENDED_BY_SIBLING:
             self._end(_ENDED_BY_SIBLING[tag], stop_at={"dl", "ol", "table", "ul"})
         if tag in _BLOCKS:
@@ -84,31 +124,30 @@ class _PageReader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         inside = frozenset({"unseen"}) if tag in _UNSEEN else self.stack[-1][1]
-        if attrs and "unseen" not in inside:
-            inside = self._note(tag, dict(reversed(attrs)), inside)
+        if attributes and "unseen" not in inside:
+            inside = self._note(tag, attributes, inside)
         self.stack.append((tag, inside))
 
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in _TABLE_PARTS or tag in _UNSEEN:
             self._end({tag}, stop_at={"table"})
         else:
             self._end(_HEADINGS if tag in _HEADINGS else {tag}, stop_at=_CELLS if tag in _BLOCKS else _BLOCKS)
 
-    def handle_data(self, data):
-        for part in self.stack[-1][1] & self.texts.keys():
-            self.texts[part].append(data)
+    def text(self, text: str) -> None:
+        for part in self.stack[-1][1]:
+            if part in self.texts:
+                self.texts[part].append(_decoded(text))
 
-    def _note(self, tag: str, attributes: dict, inside: frozenset) -> frozenset:
+    def _note(self, tag: str, attributes: str, inside: frozenset) -> frozenset:
         """Record a link, and return the page parts that the new element lies in."""
-        if tag == "a" and attributes.get("href"):
-            self.hrefs.append(attributes["href"])
+        if tag == "a" and (href := _attribute(attributes, "href")):
+            self.hrefs.append(href)
             if "index" in inside:
-                self.index_hrefs.append(attributes["href"])
+                self.index_hrefs.append(href)
         for part, (tags, classes) in PAGE_PARTS.items():
             if tag in tags and part not in self.texts:
-                if classes.intersection(re.split(r"[ \t\n\f]", attributes.get("class") or "")):
+                if classes.intersection(re.split(r"[ \t\n\f]", _attribute(attributes, "class"))):
                     inside |= {part}
                     if part != "index":
                         self.texts[part] = []

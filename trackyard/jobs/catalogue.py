@@ -158,11 +158,10 @@ def _visits(spark: SparkSession, pages: str) -> DataFrame:
 
 def _scrape(out: JobOutput, pages: str) -> DataFrame:
     failed = F.col("outcome") != scraping.EXTRACTED
-    visits = out.save_table("visited_links", _visits(out.spark, pages), links=F.count("*"), failed_links=F.count_if(failed))
-    songs = scraping.scraped_songs(visits)
-    out.totals["saved_songs"] = 0
-    if out.totals["links"] > out.totals["failed_links"]:
-        out.save_csv("catalogue", songs.select(*scraping.SONG).toDF(*CATALOGUE_HEADER), saved_songs=F.count("*"))
+    visits, out.totals["failed_links"] = materialize_counted(_visits(out.spark, pages), failed)
+    songs, out.totals["saved_songs"] = materialize_counted(scraping.scraped_songs(visits))
+    if out.totals["saved_songs"]:
+        out.save_csv("catalogue", songs.select(*scraping.SONG).toDF(*CATALOGUE_HEADER))
     return songs
 
 

@@ -3,3 +3,21 @@
 A query that runs a job gives it a new output folder below ``spark.checkpoint.dir``. Where plain SQL can state
 a result, a ``*_SQL`` constant in DuckDB's dialect stands beside the query, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every query of this package by its name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

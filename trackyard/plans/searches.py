@@ -67,7 +67,7 @@ def approx_title_noise_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.frequent_words(spread(load(spark, data_dir, VIDEO_SEARCHES)))
 
 
-TITLE_NOISE_WORDS_SQL = f"""
+APPROX_TITLE_NOISE_WORDS_SQL = f"""
 SELECT word, count(*) AS titles FROM (SELECT unnest({word_list("title")}) AS word FROM {_HITS})
 GROUP BY word HAVING titles * 100 >= (SELECT count(title) FROM {_HITS})
 """

@@ -32,7 +32,7 @@ _ENTRIES = pa.schema(
 )
 _ENTRIES_PER_BATCH = 10_000
 _MAX_NAME_BYTES = 255
-_UNFINISHED = "_unfinished"
+_WRITE_BUFFER_BYTES = 64 * 1024
 
 
 def list_folders(spark: SparkSession, root: str, folders: Iterable[str] = ("",)) -> DataFrame:
@@ -94,7 +94,7 @@ def storable_name(name: Column) -> Column:
         F.md5(name),
         F.regexp_extract(name, r"\.[A-Za-z0-9]{1,8}\z", 0),
     )
-    return F.when(fits & ~name.isin("", ".", "..", _UNFINISHED), name).otherwise(stand_in)
+    return F.when(fits & ~name.isin("", ".", ".."), name).otherwise(stand_in)
 
 
 def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) -> int:
@@ -110,18 +110,13 @@ def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) ->
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(folder)
-        store.create_dir(f"{base}/{_UNFINISHED}")
+        store.create_dir(base)
         rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["content"]))
         added = 0
         for name, parts in itertools.groupby(rows, key=itemgetter(0)):
-            if store.get_file_info(f"{base}/{name}").type != fs.FileType.NotFound:
-                continue
-            draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
-            with store.open_output_stream(draft, compression=None) as target:
-                for _, content in parts:
-                    target.write(content.as_buffer())
-            store.move(draft, f"{base}/{name}")
-            added += 1
+            if store.get_file_info(f"{base}/{name}").type == fs.FileType.NotFound:
+                _write_whole(store, base, name, (content.as_buffer() for _, content in parts))
+                added += 1
         yield pa.record_batch({"added": [added]})
 
     written = pieces.select("file_name", F.col("content").cast("binary")).mapInArrow(
@@ -130,6 +125,20 @@ def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) ->
     return written.agg(F.sum("added")).first()[0] or 0
 
 
+def _write_whole(store: fs.FileSystem, folder: str, name: str, pieces: Iterable[pa.Buffer]) -> None:
+    """Write under a hidden draft name, which becomes ``name`` on success and is taken away on failure."""
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    target = store.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+    try:
+        with target:
+            for piece in pieces:
+                target.write(piece)
+    except BaseException:
+        store.delete_file(draft)
+        raise
+    store.move(draft, f"{folder}/{name}")
+
+
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
     scheme, path = location.split(":", 1)
     if scheme == "file":

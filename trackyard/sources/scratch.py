@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trackyard.errors import naming_unreadable_input
 from trackyard.sources.locations import child
 
 
@@ -30,7 +31,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    with naming_unreadable_input():
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from trackyard.errors import naming_unreadable_input
 from trackyard.sources.locations import child, matching
 
 _MARKER = "_SUCCESS"
@@ -18,7 +19,8 @@ _MARKER = "_SUCCESS"
 
 def save_marked(writer: DataFrameWriter, folder: str) -> None:
     """Write to a new folder and mark it as finished, even where the cluster turns such markers off."""
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    with naming_unreadable_input():
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
