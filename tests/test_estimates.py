@@ -122,3 +122,14 @@ def test_match_model_with_one_label_predicts_its_smoothed_share(spark, tmp_path,
     )
     result = learn_matches(spark, report=write_table(tmp_path / "report.parquet", DOWNLOAD_REPORT, rows), output=output)
     assert_rows(result.rows, [(1, "train", 2 / 3), (2, "unlabelled", 2 / 3), (6, "test", 2 / 3)])
+
+
+def test_match_model_learns_words_that_the_score_cannot_see(frame):
+    def line(number):
+        extra = ("trio", "karaoke")[number % 2]
+        return f"song {number}", f"Song {number} {extra}", extra == "trio"
+
+    rows = records("texto_buscado titulo_video_encontrado checked_ok", *map(line, range(60)))
+    examples = match_examples(frame(DOWNLOAD_REPORT, rows))
+    unseen = examples.where("split = 'test'").select("label", MatchModel.fit(examples).probability())
+    assert [round(probability) for _, probability in rows_of(unseen)] == [0] * 6 + [1] * 6

@@ -141,10 +141,10 @@ def test_files_come_from_exactly_one_source(spark, output):
 def test_command_line_runs_a_job_with_its_parameters(spark, edge_tables, output, capsys):
     chart, genres = f"{edge_tables}/yearly_chart.parquet", '{"Zimbabwe": ["rap"], "Rio": []}'
     assert cli.main(["report-influence", "--chart", chart, "--output", output, "--genres", genres]) == 0
-    outputs = json.loads(capsys.readouterr().out)["outputs"]
-    assert list(outputs) == ["yearly_counts", "decade_counts", "overall_counts"]
+    counts = Path(json.loads(capsys.readouterr().out)["outputs"]["influence_counts"])
+    assert {table.name for table in counts.glob("grain=*")} == {"grain=yearly", "grain=decade", "grain=overall"}
     assert_rows(
-        spark.read.parquet(outputs["decade_counts"]).drop("market"),
+        spark.read.parquet(str(counts / "grain=decade")).drop("market"),
         [("Zimbabwe", "rap", "1970s", 1), ("Zimbabwe", "all", "1970s", 1), ("Rio", "all", "2010s", 1)],
     )
 

@@ -61,9 +61,11 @@ def test_few_clips_are_searched_exactly(frame):
     assert recall_of(sound_similarity.similar_clips(frame(CLIP_LATENTS, rows)).collect(), vectors, tracks) == 1
 
 
-@pytest.mark.parametrize("case", ["even", "hot vector", "hot track", "nearly one track"])
+@pytest.mark.parametrize("case", ["even", "shapeless", "hot vector", "hot track", "nearly one track"])
 def test_neighbours_through_several_levels_of_cells(spark, case):
     vectors, owners = blobs(1500, 30, seed=2), [f"t{n // 4}" for n in range(1500)]
+    if case == "shapeless":
+        vectors = blobs(1500, 1500, seed=2)
     if case == "hot vector":
         vectors[::3] = vectors[0]
     if case == "hot track":
@@ -72,7 +74,8 @@ def test_neighbours_through_several_levels_of_cells(spark, case):
         owners = ["a", "a", "b", *["radio"] * 1497]
     rows = list(zip(itertools.count(), itertools.repeat(0), owners, vectors.tolist()))
     points = spark.createDataFrame(rows, "id bigint, scope int, owner string, vector array<float>")
-    assert recall_of(nearest_neighbours(points, points, 5, cell_size=40).collect(), vectors, owners) >= 0.9
+    found = nearest_neighbours(points, points, 5, recall=0.95, cell_size=400 if case == "shapeless" else 40)
+    assert recall_of(found.collect(), vectors, owners) >= 0.9
 
 
 def test_predecessors_equal_brute_force(frame):

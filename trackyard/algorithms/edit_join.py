@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
+from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize_counted
 
 MAX_EDITS = 2
@@ -41,8 +42,8 @@ def near_pairs(left: DataFrame, right: DataFrame, crowd: int = 64) -> DataFrame:
 
     pairs = _verified_pairs(met.where(~crowded))
     if crowded_rows:
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        texts = met.where(crowded).select("text", "is_left").repartition(cores, "text").distinct()
+        texts = met.where(crowded).select("text", "is_left")
+        texts = texts.repartition(busy_partitions(texts.sparkSession), "text").distinct()
         pairs = pairs.unionByName(_verified_pairs(_deletions(texts)))
     return pairs.distinct()
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackyard.sources.scratch import materialize
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join of ``rows``, in which one key may be very frequent, with a ``lookup`` grouped by that key.
@@ -27,3 +29,14 @@ def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean that tells whether the row's values occur in ``keys``. Repeated keys multiply nothing."""
     marked = skew_join(rows, keys.distinct().withColumn(name, F.lit(True)), keys.columns)
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
+
+
+def with_outranked_flag(rows: DataFrame, key: str, rank: str) -> DataFrame:
+    """Add ``outranked``: whether another row with the same ``key`` has a lesser ``rank``. Null ranks stay out.
+
+    Only the contested keys are joined back. They are usually few, so bulky rows need no shuffle.
+    """
+    claims = rows.groupBy(key).agg(F.min(rank).alias("_first"), F.max(rank).alias("_last"))
+    contested = materialize(claims.where("_first != _last").drop("_last"))
+    outranked = F.coalesce(F.col(rank) > F.col("_first"), F.lit(False))
+    return skew_join(rows, contested, key).select(*rows.columns, outranked.alias("outranked"))

@@ -1,13 +1,15 @@
-"""Approximate nearest neighbours by cosine similarity, with work that grows about linearly in the rows.
+"""Approximate nearest neighbours by cosine similarity, with a measured share of true neighbours.
 
 Items are split into cells around learned directions, and large cells are split again, until every cell fits
-one small matrix product. A query follows the few cells nearest to it at each level. The directions are rows
-of a table like any other: nothing is collected or broadcast, and no task holds more than a bounded shard.
+one small matrix product. A query follows the few cells nearest to it at each level, so the work grows about
+linearly with the rows. The directions are rows of a table like any other, never collected or broadcast,
+and no task holds more than a bounded shard.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -23,32 +25,38 @@ _MAX_CHILDREN = 256
 _SAMPLE_PER_CHILD = 32
 _TRAINING_STEPS = 6
 _SHARD_ROWS = 8192
-_QUERIES_PER_PRODUCT = 512
+_QUERIES_PER_PRODUCT = 256
+_AUDITED_QUERIES = 300
+_COSINE_NOISE = 1e-5
 
 
 def nearest_neighbours(
-    queries: DataFrame, items: DataFrame, count: int, cell_size: int = 2048, beam: int = 6
+    queries: DataFrame, items: DataFrame, count: int, recall: float = 0.88, cell_size: int = 4096, beam: int = 4
 ) -> DataFrame:
     """For each query, about the ``count`` most similar items of the same ``scope`` and another ``owner``.
 
     Both inputs have ``id``, ``scope``, ``owner`` and a non-zero ``vector``; an id occurs once among the
     queries and once per scope among the items. Returns ``id``, ``place``, ``neighbour`` and the true cosine
-    ``similarity``. A query gets fewer rows only if it has fewer candidates. Scopes of up to ``cell_size``
-    items are searched exactly, and a wider ``beam`` finds more of the true neighbours in larger ones.
+    ``similarity``. A query gets fewer rows only if it has fewer candidates.
+
+    Scopes of up to ``cell_size`` items are searched exactly. Otherwise a few hundred queries are also answered
+    exactly, and the search is repeated with a wider ``beam`` until it finds ``recall`` of their neighbours.
     """
-    queries, items = _in_root_cell(queries, is_query=True), _in_root_cell(items, is_query=False)
-    rows, found, level = queries.unionByName(items), [], 0
-    too_large = F.col("items") > cell_size
-    while True:
-        cells, to_split = materialize_counted(_cell_sizes(rows), too_large)
-        found.append(_search(rows, cells.where(~too_large), count))
-        if not to_split:
-            break
-        level += 1
-        rows = materialize(_split(rows, cells.where(too_large), cell_size, beam * level, level))
+    rows = _in_root_cell(queries, is_query=True).unionByName(_in_root_cell(items, is_query=False))
+    scopes, large_scopes = materialize_counted(_cell_sizes(rows), F.col("items") > cell_size)
+    if not large_scopes:
+        return _best(_search(rows, scopes, count), count)
 
-    best = _best(functools.reduce(DataFrame.unionByName, found), count)
-    return _topped_up(materialize(best), queries, items, count) if level else best
+    query_count = scopes.agg(F.sum("queries")).first()[0]
+    bars = _exact_bars(rows, scopes, query_count, count)
+    while True:
+        found = _best(_search_by_levels(rows, scopes, count, cell_size, beam), count)
+        best, full_lists = materialize_counted(found, F.col("place") == count)
+        if full_lists < query_count:
+            best = materialize(_topped_up(best, rows, count))
+        if _recall(best, bars) >= min(recall, 1):
+            return best
+        beam *= 2
 
 
 def _in_root_cell(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -76,38 +84,58 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 def _in_shards(many: DataFrame, few: DataFrame, cells: DataFrame, size: Column):
     """Cogroup bounded shards of a cell's ``many`` rows, each with a copy of the cell's ``few`` rows."""
     shards = cells.select("cell", F.ceil(size / _SHARD_ROWS).alias("shards"))
-    dealt = skew_join(many, shards, "cell", "inner").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
+    own_shard = F.pmod(F.xxhash64("id"), F.col("shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    dealt = skew_join(many, shards, "cell", "inner").withColumn("shard", own_shard)
     copied = skew_join(few, shards, "cell", "inner").withColumn("shard", every_shard)
     return dealt.groupBy("cell", "shard").cogroup(copied.toDF(*copied.columns).groupBy("cell", "shard"))
 
 
-def _search(rows: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """Each query's best items within each of the given cells."""
+def _search_by_levels(rows: DataFrame, cells: DataFrame, count: int, cell_size: int, beam: int) -> DataFrame:
+    """Search the cells that are small enough and split the others, level by level."""
+    too_large = F.col("items") > cell_size
+    found = [_search(rows, cells.where(~too_large), count)]
+    for level in itertools.count(1):
+        rows = materialize(_split(rows, cells.where(too_large), cell_size, beam * level, level))
+        cells, to_split = materialize_counted(_cell_sizes(rows), too_large)
+        found.append(_search(rows, cells.where(~too_large), count))
+        if not to_split:
+            return functools.reduce(DataFrame.unionByName, found)
 
-    def search_shard(queries: pa.Table, items: pa.Table) -> pa.Table:
+
+def _search(rows: DataFrame, cells: DataFrame, count: int, few_queries: bool = False) -> DataFrame:
+    """Each query's best items in each shard of the given cells, which hold either few items or few queries."""
+    id_type = rows.schema["id"].dataType.simpleString()
+    pair = f"id {id_type}, neighbour {id_type}, similarity double"
+    queries, items = rows.where("is_query"), rows.where("NOT is_query")
+    if few_queries:
+        shards = _in_shards(items, queries, cells, F.col("items"))
+        return shards.applyInArrow(lambda offered, asking: _best_pairs(asking, offered, count), pair)
+    shards = _in_shards(queries, items, cells, F.col("queries"))
+    return shards.applyInArrow(lambda asking, offered: _best_pairs(asking, offered, count), pair)
+
+
+def _best_pairs(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """Choose by fast 32-bit products, then give the chosen pairs their cosine in full precision."""
+    pairs = [pa.table({"id": items["id"][:0], "neighbour": items["id"][:0], "similarity": np.empty(0)})]
+    if queries.num_rows and items.num_rows:
         items = items.sort_by("id")
-        directions, owners = _directions(items), items["owner"].to_numpy()
-        parts = [pa.table({"id": items["id"][:0], "neighbour": items["id"][:0], "similarity": np.empty(0)})]
+        offered, owners = _directions(items), items["owner"].to_numpy()
+        coarse = offered.T.astype(np.float32)
         for batch in queries.to_batches(_QUERIES_PER_PRODUCT):
-            cosines = _directions(batch) @ directions.T
+            asking = _directions(batch)
+            cosines = asking.astype(np.float32) @ coarse
             cosines[batch["owner"].to_numpy()[:, None] == owners] = -np.inf
-            asking, chosen, values = _greatest_per_row(cosines, count)
-            parts.append(
-                pa.table({"id": batch["id"].take(asking), "neighbour": items["id"].take(chosen), "similarity": values})
-            )
-        return pa.concat_tables(parts)
-
-    id_type = rows.schema["id"].dataType.simpleString()
-    shards = _in_shards(rows.where("is_query"), rows.where("NOT is_query"), cells, F.col("queries"))
-    pairs = shards.applyInArrow(search_shard, f"id {id_type}, neighbour {id_type}, similarity double")
-    # Matrix products differ in their last bits by position; without these, equal vectors tie as they should.
-    return pairs.withColumn("similarity", F.rint(F.col("similarity") * 1e12) / 1e12)
+            asked, chosen, _ = _greatest_per_row(cosines, count)
+            ids = {"id": batch["id"].take(asked), "neighbour": items["id"].take(chosen)}
+            pairs.append(pa.table(ids | {"similarity": (asking[asked] * offered[chosen]).sum(axis=1).clip(-1, 1)}))
+    return pa.concat_tables(pairs)
 
 
 def _split(rows: DataFrame, cells: DataFrame, cell_size: int, beam: int, level: int) -> DataFrame:
     """Move each item to its nearest child cell, and each query to its ``beam`` nearest ones."""
-    children = F.least(F.ceil(4 * F.col("items") / cell_size), F.lit(_MAX_CHILDREN))
+    # Children aim at a fraction of the size limit, so that few of them need splitting again.
+    children = F.least(F.ceil(6 * F.col("items") / cell_size), F.lit(_MAX_CHILDREN))
     plans = cells.select("cell", "items", children.alias("children"))
     rows = rows.withColumn("draw", F.xxhash64("id", F.lit(level)))
     sampled = F.pmod("draw", F.col("items")) < F.col("children") * _SAMPLE_PER_CHILD
@@ -115,31 +143,31 @@ def _split(rows: DataFrame, cells: DataFrame, cell_size: int, beam: int, level:
     centres = sample.groupBy("cell").applyInArrow(
         _learn_children, "cell string, child string, vector array<double>, sole_owner bigint"
     )
-
-    def route_shard(shard: pa.Table, centres: pa.Table) -> pa.Table:
-        kept = shard.select(["is_query", "id", "owner", "vector"])
-        if not shard.num_rows:
-            return kept.append_column("cell", shard["cell"]).append_column("cosine", pa.array([], pa.float64()))
-        centres = centres.sort_by("child")
-        cosines = _directions(shard) @ as_matrix(centres["vector"]).T
-        # A nudge that differs from row to row shares copies of one vector out among equal children.
-        cosines += 1e-12 * ((shard["draw"].to_numpy()[:, None] + np.arange(len(centres))) % len(centres))
-        is_query = shard["is_query"].to_numpy()
-        cosines[is_query[:, None] & (shard["owner"].to_numpy()[:, None] == centres["sole_owner"].to_numpy())] -= 2
-        moving, chosen, values = _greatest_per_row(cosines, np.where(is_query, beam, 1))
-        return kept.take(moving).append_column("cell", centres["child"].take(chosen)).append_column("cosine", [values])
-
     shape = rows.select("is_query", "id", "owner", "vector", "cell").dtypes + [("cosine", "double")]
     routed = _in_shards(rows, centres, cells, F.col("items") + F.col("queries")).applyInArrow(
-        route_shard, ", ".join(f"{name} {kind}" for name, kind in shape)
+        lambda shard, offered: _route(shard, offered, beam), ", ".join(f"{name} {kind}" for name, kind in shape)
     )
     if level == 1:
         return routed.drop("cosine")
+    # A query now has children from several parents and keeps the nearest; an item has one child per scope.
     home = F.when(~F.col("is_query"), F.col("cell")).alias("home")
     narrowed = top_per_group(routed.select("*", home), ["id", "home"], [F.desc("cosine"), "cell"], beam)
     return narrowed.drop("cosine", "home", "place")
 
 
+def _route(shard: pa.Table, centres: pa.Table, beam: int) -> pa.Table:
+    """The rows of a shard, each in its nearest child cells and with its ``cosine`` to them."""
+    centres = centres.sort_by("child")
+    is_query, owners, draws = (shard[name].to_numpy() for name in ("is_query", "owner", "draw"))
+    cosines = _directions(shard) @ as_matrix(centres["vector"]).T
+    # A nudge that differs from row to row shares copies of one vector out among equal children.
+    cosines += 1e-12 * ((draws[:, None] + np.arange(len(centres))) % len(centres))
+    cosines[is_query[:, None] & (owners[:, None] == centres["sole_owner"].to_numpy())] -= 2
+    moving, chosen, values = _greatest_per_row(cosines, np.where(is_query, beam, 1))
+    moved = shard.select(["is_query", "id", "owner", "vector"]).take(moving)
+    return moved.append_column("cell", centres["child"].take(chosen)).append_column("cosine", [values])
+
+
 def _learn_children(sample: pa.Table) -> pa.Table:
     """Spherical k-means on a cell's sample.
 
@@ -168,17 +196,28 @@ def _learn_children(sample: pa.Table) -> pa.Table:
     )
 
 
-def _topped_up(best: DataFrame, queries: DataFrame, items: DataFrame, count: int) -> DataFrame:
+def _topped_up(best: DataFrame, rows: DataFrame, count: int) -> DataFrame:
     """Fill the lists of queries whose cells held too few items of other owners from a few spares per scope."""
-    short, short_count = materialize_counted(queries.join(best.where(F.col("place") == count), "id", "left_anti"))
-    if not short_count:
-        return best
-    per_owner = top_per_group(items, ["cell", "owner"], ["id"], count)
-    rows = short.unionByName(materialize(top_per_group(per_owner, ["cell"], ["id"], 2 * count).drop("place")))
-    pairs = best.drop("place").unionByName(_search(rows, _cell_sizes(rows), count))
+    short = rows.where("is_query").join(best.where(F.col("place") == count), "id", "left_anti")
+    per_owner = top_per_group(rows.where("NOT is_query"), ["cell", "owner"], ["id"], count)
+    retried = materialize(short.unionByName(top_per_group(per_owner, ["cell"], ["id"], 2 * count).drop("place")))
+    pairs = best.drop("place").unionByName(_search(retried, _cell_sizes(retried), count))
     return _best(pairs.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity")), count)
 
 
+def _exact_bars(rows: DataFrame, scopes: DataFrame, query_count: int, count: int) -> dict:
+    """For a few hundred queries, the similarity of the last of their true neighbours."""
+    audited = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(query_count)) < _AUDITED_QUERIES
+    exact = _best(_search(rows.where(~F.col("is_query") | audited), scopes, count, few_queries=True), count)
+    return dict(exact.groupBy("id").min("similarity").collect())
+
+
+def _recall(best: DataFrame, bars: dict) -> float:
+    """The share of the audited queries' neighbours that are as similar as true ones."""
+    audited = best.where(F.col("id").isin(list(bars))).collect()
+    return np.mean([row.similarity >= bars[row.id] - _COSINE_NOISE for row in audited] or [True])
+
+
 def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     matrix = as_matrix(rows["vector"])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -187,7 +226,7 @@ def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _greatest_per_row(scores: np.ndarray, counts: int | np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, column and value of each row's greatest finite scores; ties go to the first. Consumes ``scores``."""
     rows, picks = np.arange(len(scores)), []
-    for pick in range(np.max(counts)):
+    for pick in range(min(np.max(counts), scores.shape[1])):
         columns = scores.argmax(axis=1)
         values = scores[rows, columns]
         kept = np.isfinite(values) & (pick < counts)

@@ -122,8 +122,7 @@ def write_beat_reports(
         due = due.join(written, storable_name(F.col("result_name")) == F.col("written"), "left_anti")
 
     lines = materialize(beat_reports.report_lines(materialize(due), frames))
-    texts = lines.select(F.col("result_name").alias("file_name"), "line_no", F.concat("line", F.lit("\n")).alias("content"))
-    out.totals["new_reports"] = write_files(texts, reports, order_by="line_no")
+    out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
     return out.result(lines)
 
 

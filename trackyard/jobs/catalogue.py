@@ -153,7 +153,7 @@ def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fe
 
 
 def _visits(spark: SparkSession, pages: str) -> DataFrame:
-    return scraping.visit_links(scraping.current_pages(spread(read_table(spark, pages, schemas.SITE_PAGES))))
+    return scraping.visit_links(spread(read_table(spark, pages, schemas.SITE_PAGES)))
 
 
 def _scrape(out: JobOutput, pages: str) -> DataFrame:

@@ -50,13 +50,12 @@ def report_influence(
 ) -> JobResult:
     """Count chart songs by country of origin and genre, and save yearly, decade and overall tables.
 
-    ``genres`` maps each country to study to its list of genres.
+    The three tables are saved together, as the ``grain`` partitions of ``influence_counts``. ``genres`` maps
+    each country to study to its list of genres.
     """
-    counts = materialize(yearly_charts.influence_counts(read_table(spark, chart, schemas.YEARLY_CHART), genres))
+    counts = yearly_charts.influence_counts(read_table(spark, chart, schemas.YEARLY_CHART), genres)
     out = JobOutput(spark, output)
-    for grain in ("yearly", "decade", "overall"):
-        out.save_table(f"{grain}_counts", counts.where(F.col("grain") == grain).drop("grain"))
-    return out.result(counts.drop("grain"))
+    return out.result(out.save_table("influence_counts", counts, "grain").drop("grain"))
 
 
 def load_weekly_charts(spark: SparkSession, *, deliveries: str, output: str) -> JobResult:

@@ -6,8 +6,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from trackyard.algorithms.joins import with_outranked_flag
 from trackyard.sources.csv_files import csv_reader, csv_writer
 from trackyard.sources.folders import write_files
 from trackyard.sources.locations import child
@@ -44,8 +44,8 @@ class JobOutput:
         """The location of an output that the job writes by other means."""
         return self.outputs.setdefault(name, self.location(name))
 
-    def save_table(self, name: str, rows: DataFrame, **totals: Column) -> DataFrame:
-        saved = self._save(name, rows, lambda counted: counted.write.format("parquet"), totals)
+    def save_table(self, name: str, rows: DataFrame, *partition_by: str, **totals: Column) -> DataFrame:
+        saved = self._save(name, rows, lambda table: table.write.format("parquet").partitionBy(*partition_by), totals)
         return self.spark.read.schema(rows.schema).parquet(saved)
 
     def save_csv(self, name: str, rows: DataFrame, **totals: Column) -> DataFrame:
@@ -53,8 +53,9 @@ class JobOutput:
 
     def save_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
         """Write one real file per ``file_name``. Of rows that share a name, the least ``owner`` gets the file."""
-        files = rows.groupBy(F.col(file_name).alias("file_name")).agg(F.min_by(content, owner).alias("content"))
-        self.totals[f"new_{name}"] = write_files(files, self.register(name))
+        files = rows.select(file_name, content, owner).toDF("file_name", "content", "owner")
+        firsts = with_outranked_flag(files, "file_name", "owner").where("NOT outranked")
+        self.totals[f"new_{name}"] = write_files(firsts, self.register(name))
 
     def result(self, rows: DataFrame) -> JobResult:
         for name, value in (self.outputs | self.totals).items():

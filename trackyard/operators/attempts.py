@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackyard.algorithms.joins import skew_join
+
 SLOT_MINUTES = 10
 
 
@@ -69,5 +71,5 @@ def attempts_after_searches(events: DataFrame) -> DataFrame:
             F.min(F.when(F.col("echoed") > 0, at)).over(up_to_here) + slot_length(),
         ).alias("first_fetch_at"),
     )
-    answered = events.where(is_search).join(answers, ["video_url", "at"])
+    answered = skew_join(events.where(is_search), answers, ["video_url", "at"], "inner")
     return answered.select(F.col("event_id").alias("search_id"), "video_url", "attempts", "first_fetch_at")

@@ -10,6 +10,7 @@ from trackyard.conventions import Folder
 from trackyard.functions.names import beat_report_name
 from trackyard.operators import rhythm
 from trackyard.operators.storage import audio_files
+from trackyard.sources.scratch import materialize
 
 DONE, PENDING, NO_SIGNAL = "done", "pending", "no_signal"
 
@@ -59,7 +60,7 @@ def reports_due(states: DataFrame) -> DataFrame:
 def report_lines(due: DataFrame, onsets: DataFrame) -> DataFrame:
     """The numbered lines of the reports that are due. Only their tracks are analysed."""
     due = due.withColumnRenamed("file_id", "track_id")
-    marks = rhythm.beat_marks(skew_join(onsets, due, "track_id", "left_semi"))
+    marks = materialize(rhythm.beat_marks(skew_join(onsets, due, "track_id", "left_semi")))
 
     tempo = F.when(F.col("bpm").isNull(), NO_TEMPO).otherwise(F.format_string("%.2f", "bpm"))
     heading = [
@@ -77,3 +78,11 @@ def report_lines(due: DataFrame, onsets: DataFrame) -> DataFrame:
         "result_name", F.col("beat_no") + len(heading), "track_id", F.format_string("%.4f", "beat_s")
     )
     return headings.union(beat_lines).toDF("result_name", "line_no", "file_id", "line")
+
+
+def report_pages(lines: DataFrame, page_lines: int = 10_000) -> DataFrame:
+    """The text of each report in numbered pages, so that even the longest report is put together in parallel."""
+    page_no = F.floor(F.col("line_no") / page_lines).alias("page_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    pages = lines.groupBy(F.col("result_name").alias("file_name"), page_no)
+    return pages.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"))

@@ -14,6 +14,7 @@ from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import with_row_number
 from trackyard.conventions import ONSET_RATE
 from trackyard.operators.rhythm import BLOCK_SECONDS, autocorrelation, grid_frames
+from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize
 
 SLOWEST_BPM = 40
@@ -73,9 +74,12 @@ def track_beats(grid: DataFrame, rate: int, block_seconds: int = BLOCK_SECONDS)
         .groupBy("track_id", "block")
         .agg(F.collect_list(F.struct("frame_no", "strength")).alias("frames"))
     )
-    paths = skew_join(blocks, beat_periods(grid, rate), "track_id", "inner").select(
-        "track_id", "block", "period", F.explode(best_paths("frames.frame_no", "frames.strength", "period")).alias("frame_no")
+    # Blocks are small but slow to solve, so their number of tasks must not be chosen by their size.
+    pulsing = skew_join(blocks, beat_periods(grid, rate), "track_id", "inner").repartition(
+        busy_partitions(grid.sparkSession), "track_id", "block"
     )
+    path = best_paths("frames.frame_no", "frames.strength", "period")
+    paths = pulsing.select("track_id", "block", "period", F.explode(path).alias("frame_no"))
     own_beats = materialize(paths.where(block_of(frame_no) == F.col("block")).drop("block"))
     return with_row_number(own_beats, ["track_id"], ["frame_no"], "beat_no")
 
@@ -96,18 +100,19 @@ def _best_path(frame_nos: np.ndarray, strengths: np.ndarray, period: float) -> n
         return frame_nos[:0]
     series /= series.std()
 
-    gaps = np.arange(max(1, round(period / 2)), round(2 * period) + 1)
+    gaps = np.arange(round(2 * period), max(1, round(period / 2)) - 1, -1)
     penalties = _TIGHTNESS * np.log(gaps / period) ** 2
-    totals, came_from = np.zeros(len(series) + gaps[-1]), np.empty(len(series), np.int64)
+    padded = np.concatenate([np.zeros(gaps[0]), series])
+    totals = padded[gaps[0] :]
+    predecessors = np.lib.stride_tricks.sliding_window_view(padded, len(gaps))[: len(series)]
     # Frames closer than the least gap cannot precede one another, so that many are solved at once.
-    for start in range(0, len(series), gaps[0]):
-        here = np.arange(start, min(start + gaps[0], len(series)))
-        options = totals[here[:, None] - gaps] - penalties
-        totals[here], came_from[here] = series[here] + options.max(axis=1), here - gaps[options.argmax(axis=1)]
-
-    path = [totals[: len(series)].argmax()]
-    while came_from[path[-1]] >= 0:
-        path.append(came_from[path[-1]])
+    for start in range(0, len(series), gaps[-1]):
+        here = slice(start, start + gaps[-1])
+        totals[here] += (predecessors[here] - penalties).max(axis=1)
+
+    path = [totals.argmax()]
+    while (previous := path[-1] - gaps[(predecessors[path[-1]] - penalties).argmax()]) >= 0:
+        path.append(previous)
     path = np.array(path[::-1])
     audible = np.flatnonzero(series[path] >= series[path].mean() / 2)
     return path[audible[0] : audible[-1] + 1] + first if len(audible) else frame_nos[:0]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackyard.algorithms.joins import skew_join
+from trackyard.algorithms.joins import skew_join, with_outranked_flag
 from trackyard.conventions import Folder
 from trackyard.functions.names import clip_name, is_clip_name, search_text_of, track_of_clip, without_temp_prefix
 from trackyard.functions.vectors import is_usable
@@ -82,17 +82,14 @@ def acquisition_funnel(catalogue: DataFrame, report: DataFrame, listing: DataFra
 
 def export_plan(latents: DataFrame) -> DataFrame:
     """Each clip with its ``npy_name`` and the ``problem``, if any, that keeps it from being exported."""
-    usable = F.col("usable")
     named = latents.select(
         clip_name(F.col("track_name"), F.col("clip_no"), ".npy").alias("npy_name"),
         "clip_id",
         "latent",
-        is_usable(F.col("latent")).alias("usable"),
+        F.when(is_usable(F.col("latent")), F.col("clip_id")).alias("claim"),
     )
-    # Few names are contested, and only those are joined back, so the vectors seldom need a shuffle.
-    claims = named.where(usable).groupBy("npy_name").agg(F.min("clip_id").alias("winner"), F.count("*").alias("claims"))
-    problem = F.when(~usable, "unusable_latent").when(F.col("clip_id") != F.col("winner"), "name_taken")
-    judged = skew_join(named, claims.where("claims > 1"), "npy_name")
+    problem = F.when(F.isnull("claim"), "unusable_latent").when(F.col("outranked"), "name_taken")
+    judged = with_outranked_flag(named, "npy_name", "claim")
     return judged.select("npy_name", "clip_id", "latent", problem.alias("problem"))
 
 

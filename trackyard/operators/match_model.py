@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +17,24 @@ from trackyard.functions.text import words
 from trackyard.operators.match_quality import with_scores
 from trackyard.sources.tables import from_records
 
-FEATURES = ("similarity", "exact_subset", "wanted_covered", "found_covered", "has_first_word", "has_last_word")
+MEASURES = ("similarity", "exact_subset", "wanted_covered", "found_covered", "has_first_word", "has_last_word")
 
-_INTERCEPT = "(intercept)"
+_VOCABULARY_SIZE = 500
+_PENALTY = 0.5
 _ROC_STEPS = 10_000
 
 
 def match_examples(report: DataFrame) -> DataFrame:
-    """The lines with both texts, with their features, listener's ``label`` and ``split``.
+    """The lines with both texts, with their ``split``, the listener's ``label`` and what the model looks at.
 
-    All lines of one search text fall on the same side of the split, so no song is both learned and tested.
+    That is a few measures of overlap, and the title's ``extra_words``, which give away a lesson or a karaoke
+    track. All lines of one search text fall on the same side of the split, so no song is learned and tested.
     """
     first_lines = report.groupBy("texto_buscado").agg(F.min("row_id").alias("first_row_id"))
     lines = skew_join(report.dropna(subset=["texto_buscado", "titulo_video_encontrado"]), first_lines, "texto_buscado")
     wanted, found = F.col("wanted"), F.col("found")
     shared = F.size(F.array_intersect(wanted, found))
-    features = (
+    measures = (
         F.col("similaridade") / 100,
         F.col("similaridade") == 100,
         F.try_divide(shared, F.size(wanted)),
@@ -46,16 +49,18 @@ def match_examples(report: DataFrame) -> DataFrame:
             "row_id",
             holdout_split(F.col("checked_ok"), F.col("first_row_id")).alias("split"),
             F.col("checked_ok").cast("double").alias("label"),
-            *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(FEATURES, features)),
+            *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(MEASURES, measures)),
+            F.array_except(found, wanted).alias("extra_words"),
         )
     )
 
 
 class MatchModel(NamedTuple):
-    """A logistic regression on the features of ``match_examples``."""
+    """A logistic regression with weights for the measures and for the most common extra words."""
 
     intercept: float
-    weights: dict[str, float]
+    measures: dict[str, float]
+    words: dict[str, float]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> MatchModel:
@@ -63,26 +68,35 @@ class MatchModel(NamedTuple):
         training = examples.where("split = 'train'")
         wrong, right = training.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
         if not (wrong and right):
-            return cls(math.log((right + 1) / (wrong + 1)), {})
-        learner = LogisticRegression(regParam=5 / (wrong + right), tol=1e-4)
-        fitted = learner.fit(training.select("label", array_to_vector(F.array(*FEATURES)).alias("features")))
-        return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+            return cls(math.log((right + 1) / (wrong + 1)), {}, {})
+
+        repeated = training.select(F.explode("extra_words").alias("word")).groupBy("word").count().where("count > 1")
+        vocabulary = [row.word for row in repeated.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+        # A vocabulary must not be empty, and the empty word never occurs.
+        counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "extra_words", "word_counts")
+        assembler = VectorAssembler(inputCols=[*MEASURES, "word_counts"], outputCol="features")
+        learner = LogisticRegression(regParam=_PENALTY / (wrong + right), standardization=False, tol=1e-3)
+        fitted = learner.fit(assembler.transform(counter.transform(training)))
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(MEASURES, weights)), dict(zip(vocabulary, weights[len(MEASURES) :])))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> MatchModel:
-        weights = dict(table.select("feature", "weight").collect())
-        return cls(weights.pop(_INTERCEPT), weights)
+        return cls(*table.select(*cls._fields).first())
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        return from_records(spark, [(_INTERCEPT, self.intercept), *self.weights.items()], "feature string, weight double")
+        return from_records(spark, [self], "intercept double, measures map<string, double>, words map<string, double>")
 
     def probability(self) -> Column:
-        margin = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        """The probability that a row of ``match_examples`` shows the wanted song."""
+        by_word = F.from_json(F.lit(json.dumps(self.words)), "map<string, double>")
+        measured = sum((F.col(name) * weight for name, weight in self.measures.items()), F.lit(self.intercept))
+        margin = F.aggregate("extra_words", measured, lambda total, word: total + F.coalesce(by_word[word], F.lit(0.0)))
         return 1 / (1 + F.exp(-margin))
 
 
 def prediction_quality(predictions: DataFrame) -> dict[str, float | None]:
-    """The number of rows, the mean squared error of ``probability`` against ``label``, and the area under its ROC curve."""
+    """How well ``probability`` fits ``label``. The ROC curve is taken from counts in a fixed number of steps."""
     label, probability = F.col("label"), F.col("probability")
     steps = predictions.groupBy(F.floor(probability * _ROC_STEPS)).agg(
         F.count_if(label == 0), F.count_if(label == 1), F.sum((probability - label) ** 2)

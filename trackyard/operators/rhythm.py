@@ -42,7 +42,7 @@ def beat_marks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataF
     """Every track's start, as ``beat_no`` 0, and its beats, with the time of the beat before as ``previous_s``.
 
     A beat is a frame stronger than the one before it and at least as strong as the one after it. Times count
-    from the track's first frame.
+    from the track's first frame. The tempo functions read the marks several times, so save them first.
     """
     t, strength, before, after = map(F.col, ("t", "strength", "before", "after"))
     is_peak = (strength > before) & (strength >= after)
@@ -61,7 +61,7 @@ def beat_marks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataF
 
     # A block's last frame knows how many beats lie inside the block, and when the last of them was.
     in_track = Window.partitionBy("track_id").orderBy("t")
-    ends = materialize(
+    ends = (
         landmarks.where(at_end)
         .withColumns(
             {

@@ -36,11 +36,10 @@ def page_details(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).dropna(subset=["titulo"]).select("page_id", *SONG)
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
-    """The parsed latest fetch of each url, saved so that later steps never parse a page again."""
-    parsed = parse_pages(pages)
-    fields = F.struct(*(name for name in parsed.columns if name not in ("page_id", "url")))
-    return materialize(parsed.groupBy("url").agg(F.max_by(fields, "page_id").alias("page")).select("url", "page.*"))
+def current_pages(pages: DataFrame, *fields: str) -> DataFrame:
+    """Some parsed fields of each url's latest fetch, saved so that later steps never parse a page again."""
+    latest = parse_pages(pages).groupBy("url").agg(F.max_by(F.struct(*fields), "page_id").alias("page"))
+    return materialize(latest.select("url", "page.*"))
 
 
 def index_links(current: DataFrame) -> DataFrame:
@@ -51,11 +50,13 @@ def index_links(current: DataFrame) -> DataFrame:
 
 def numbered_index_links(pages: DataFrame) -> DataFrame:
     """The index links with their place in the site's sorted list. Only index pages are parsed."""
-    return with_row_number(index_links(current_pages(_indexes(pages))), ["site"], ["link"], "link_no")
+    links = index_links(current_pages(_indexes(pages), "index_hrefs"))
+    return with_row_number(links, ["site"], ["link"], "link_no")
 
 
-def visit_links(current: DataFrame) -> DataFrame:
+def visit_links(pages: DataFrame) -> DataFrame:
     """Every index link with its ``outcome`` and, if it was extracted, its song."""
+    current = current_pages(pages, "readable", "index_hrefs", *SONG)
     visited = index_links(current).join(current.withColumnRenamed("url", "link"), "link", "left")
     not_crawled, unreadable, no_title, extracted = LINK_OUTCOMES
     outcome = (
@@ -83,13 +84,14 @@ def site_totals(visits: DataFrame) -> DataFrame:
     )
 
 
-def link_depths(current: DataFrame) -> DataFrame:
+def link_depths(pages: DataFrame) -> DataFrame:
     """How many links lie between an index page and each crawled url; null if no path leads there."""
-    pages = current.select(F.col("url").alias("node"), F.substring_index("url", "/", 3).alias("site"), "hrefs")
-    hrefs = pages.select(F.col("node").alias("source"), "site", F.explode("hrefs").alias("href"))
+    site = F.substring_index("url", "/", 3).alias("site")
+    nodes = current_pages(pages, "hrefs").select(F.col("url").alias("node"), site, "hrefs")
+    hrefs = nodes.select(F.col("node").alias("source"), "site", F.explode("hrefs").alias("href"))
     edges = hrefs.select("source", _absolute(F.col("href"), F.col("site")).alias("target")).dropna()
-    depths = breadth_first_depths(edges, pages.where("node = site"))
-    return pages.select("node").join(depths, "node", "left").toDF("url", "link_depth")
+    depths = breadth_first_depths(edges, nodes.where("node = site"))
+    return nodes.select("node").join(depths, "node", "left").toDF("url", "link_depth")
 
 
 def _indexes(pages: DataFrame) -> DataFrame:

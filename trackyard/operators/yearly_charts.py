@@ -164,21 +164,18 @@ def domestic_trend(chart: DataFrame) -> DataFrame:
 
 
 def exported_genres(chart: DataFrame, exporter: str = UNITED_STATES) -> DataFrame:
-    """The genres of ``exporter`` in every other market: their share there, and its lift over all markets."""
-    exports = chart.where((F.col("country") == exporter) & (F.col("market") != exporter) & (F.col("genre") != UNKNOWN))
+    """The genres of ``exporter`` in every other market: their share there, and its lift over all markets.
+
+    The windows run over one count per market and genre, however many rows stand behind it.
+    """
+    abroad = (F.col("country") == exporter) & (F.col("market") != exporter)
+    exports = chart.where(abroad & (F.col("genre") != UNKNOWN))
     counts = exports.groupBy("market", "genre").agg(F.count("*").alias("songs"))
-    placed = with_row_number(counts, ["market"], [F.desc("songs"), "genre"], "place")
-    by_market = placed.groupBy("market").agg(F.sum("songs").alias("market_songs"))
-    share = F.col("songs") / F.col("market_songs")
-    overall_share = F.sum("songs").over(Window.partitionBy("genre")) / placed.agg(F.sum("songs")).scalar()
-    return skew_join(placed, by_market, "market").select(
-        "market",
-        "genre",
-        "songs",
-        share.alias("share"),
-        (share / overall_share).alias("lift"),
-        F.col("place").cast("int"),
-    )
+    market = Window.partitionBy("market")
+    share = F.col("songs") / F.sum("songs").over(market)
+    overall_share = F.sum("songs").over(Window.partitionBy("genre")) / counts.agg(F.sum("songs")).scalar()
+    place = F.row_number().over(market.orderBy(F.desc("songs"), "genre"))
+    return counts.select("*", share.alias("share"), (share / overall_share).alias("lift"), place.alias("place"))
 
 
 def _genres_by_country(genres: Mapping[str, Sequence[str]]) -> Column:

@@ -7,7 +7,7 @@ from trackyard.jobs import audio as jobs
 from trackyard.operators import beat_reports, beat_tracking, rhythm
 from trackyard.plans.sql_parts import FRAMES
 from trackyard.sources.schemas import ONSET_FRAMES, STORED_FILES
-from trackyard.sources.scratch import scratch_path
+from trackyard.sources.scratch import materialize, scratch_path
 from trackyard.sources.tables import load, table_path
 
 _AUDIO_STATES = rf"""(
@@ -36,7 +36,7 @@ FROM (
 
 def track_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's tempo, number of beats and first ten beat times."""
-    return rhythm.track_tempo(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES)))
+    return rhythm.track_tempo(materialize(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES))))
 
 
 TRACK_TEMPO_SQL = f"""
@@ -51,7 +51,7 @@ FROM (SELECT DISTINCT track_id FROM {FRAMES}) LEFT JOIN (
 
 def clip_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local tempo of every 10-second stretch, relative to its track's."""
-    return rhythm.clip_tempo(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES)))
+    return rhythm.clip_tempo(materialize(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES))))
 
 
 CLIP_TEMPO_SQL = f"""

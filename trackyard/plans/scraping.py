@@ -9,10 +9,6 @@ from trackyard.sources.scratch import scratch_path
 from trackyard.sources.tables import load, spread, table_path
 
 
-def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scraping.current_pages(spread(load(spark, data_dir, SITE_PAGES)))
-
-
 def index_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted song links of each site's index page."""
     return scraping.numbered_index_links(load(spark, data_dir, SITE_PAGES))
@@ -25,12 +21,12 @@ def page_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each site's index links."""
-    return scraping.site_totals(scraping.visit_links(_current_pages(spark, data_dir)))
+    return scraping.site_totals(scraping.visit_links(spread(load(spark, data_dir, SITE_PAGES))))
 
 
 def site_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each crawled page lies from an index, which shows the pages that no index lists."""
-    return scraping.link_depths(_current_pages(spark, data_dir))
+    return scraping.link_depths(spread(load(spark, data_dir, SITE_PAGES)))
 
 
 def catalogue_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:

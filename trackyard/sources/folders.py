@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.errors import InputError
+from trackyard.session import busy_partitions
 from trackyard.sources import locations
 
 _ENTRIES = pa.schema(
@@ -77,7 +78,7 @@ def with_contents(listing: DataFrame, root: str, column: str) -> DataFrame:
                 with store.open_input_file(path) as source:
                     yield row.append_column(column, pa.array([source.read()], pa.binary()))
 
-    names = listing.drop(column).repartition(spark.sparkContext.defaultParallelism, "file_id")
+    names = listing.drop(column).repartition(busy_partitions(spark), "file_id")
     return names.mapInArrow(read_contents, f"{names.schema.toDDL()}, {column} binary")
 
 

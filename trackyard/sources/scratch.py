@@ -18,7 +18,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = "file:" + _single_machine_root().name
     return child(root, f"trackyard-{context.applicationId}", f"{label}-{uuid.uuid4().hex}")

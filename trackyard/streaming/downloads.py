@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackyard.algorithms.joins import skew_join
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.operators.attempts import attempts_after_searches, join_slots_into_bursts, slot_length, slot_start
 from trackyard.operators.downloads import attempt_outcome, first_link
@@ -101,7 +102,7 @@ def follow_searches(
 
         def nearby(events: DataFrame) -> DataFrame:
             recent = events.where(F.col("day").isin(days)).withColumn("slot", slot)
-            return recent.join(touched, touched.columns, "left_semi")
+            return skew_join(recent, touched, touched.columns, "left_semi")
 
         answers.add(attempts_after_searches(history.read(keep=nearby)), batch_id)
 

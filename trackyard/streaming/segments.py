@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,9 @@ from trackyard.streaming.runner import read_stream, run_stream
 from trackyard.streaming.sink import MergedTable
 
 _SUMMARY = "revision bigint, frames bigint, mean_strength double, peak_strength double, peak_t double"
-_SEGMENT = f"track_id bigint, clip_no bigint, {_SUMMARY}"
+
+# Every state entry costs a Python call, so neighbouring segments share one.
+_SEGMENTS_PER_STRETCH = 12
 
 
 def summarise_segments(
@@ -27,8 +30,8 @@ def summarise_segments(
 ) -> JobResult:
     """Keep the frame count, mean and peak strength of every fixed segment of every track.
 
-    The state of a segment is its frames, so a late or stronger measurement revises just that segment, and an
-    endless track is only a long row of small states.
+    The state of a short stretch of a track is its frames, so a late or stronger measurement revises just its
+    own segment, and an endless track is only a long row of small states.
     """
     out = JobOutput(spark, output)
     segments = MergedTable(
@@ -39,12 +42,12 @@ def summarise_segments(
     )
     revised = (
         measured(read_stream(spark, onsets, ONSET_FRAMES))
-        .withColumn("clip_no", F.floor(F.col("t") / seconds))
-        .mapInArrow(_pack_segments, "track_id bigint, clip_no bigint, frames binary")
-        .groupBy("track_id", "clip_no")
+        .withColumn("stretch", F.floor(F.floor(F.col("t") / seconds) / _SEGMENTS_PER_STRETCH))
+        .mapInArrow(_pack_stretches, "track_id bigint, stretch bigint, frames binary")
+        .groupBy("track_id", "stretch")
         .applyInPandasWithState(
-            _revise_segment,
-            _SEGMENT,
+            functools.partial(_revise_segments, seconds),
+            f"track_id bigint, clip_no bigint, {_SUMMARY}",
             "revision bigint, frames binary",
             "update",
             GroupStateTimeout.NoTimeout,
@@ -55,27 +58,44 @@ def summarise_segments(
     return out.result(segments.read().select("track_id", "clip_no", "summary.*").drop("revision"))
 
 
-def _pack_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine before the shuffle: one row per segment of a batch, holding its distinct (t, strength) frames."""
+def _pack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine before the shuffle: one row per stretch of a batch, holding its distinct (t, strength) frames."""
     for batch in batches:
-        grouped = pa.table(batch).group_by(["track_id", "clip_no", "t"], use_threads=False)
-        frames = grouped.aggregate([("strength", "max")]).sort_by([("track_id", "ascending"), ("t", "ascending")])
-        keys = np.column_stack([frames["track_id"], frames["clip_no"]])
+        batch = batch.sort_by([("track_id", "ascending"), ("stretch", "ascending")])
+        keys = np.column_stack([batch["track_id"], batch["stretch"]])
         starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
-        pieces = np.split(np.column_stack([frames["t"], frames["strength_max"]]), starts[1:])
-        yield pa.record_batch(
-            {"track_id": keys[starts, 0], "clip_no": keys[starts, 1], "frames": [piece.tobytes() for piece in pieces]}
-        )
+        pieces = np.split(np.column_stack([batch["t"], batch["strength"]]), starts[1:])
+        packed = [_strongest_per_time(piece).tobytes() for piece in pieces]
+        yield pa.record_batch({"track_id": keys[starts, 0], "stretch": keys[starts, 1], "frames": packed})
 
 
-def _revise_segment(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _revise_segments(
+    seconds: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add the arrived frames to a stretch, and summarise the segments that they fall in."""
     revision, known = state.get if state.exists else (0, b"")
-    for arrived in arrivals:
-        frames = np.frombuffer(b"".join([known, *arrived["frames"]])).reshape(-1, 2)
-        frames = frames[np.lexsort((-frames[:, 1], frames[:, 0]))]
-        frames = frames[np.append(True, frames[1:, 0] != frames[:-1, 0])]
-        known = frames.tobytes()
-    state.update((revision + 1, known))
-    peak_t, peak_strength = frames[frames[:, 1].argmax()]
-    summary = (*key, revision + 1, len(frames), frames[:, 1].mean(), peak_strength, peak_t)
-    yield pd.DataFrame([summary], columns=[field.split()[0] for field in _SEGMENT.split(",")])
+    frames, touched = np.frombuffer(known).reshape(-1, 2), np.empty(0)
+    for arrival in arrivals:
+        arrived = np.frombuffer(b"".join(arrival["frames"])).reshape(-1, 2)
+        frames = _strongest_per_time(np.vstack([frames, arrived]))
+        touched = np.union1d(touched, np.floor(arrived[:, 0] / seconds))
+    state.update((revision + 1, frames.tobytes()))
+
+    def summary(clip_no: float) -> dict:
+        times, strengths = frames[np.floor(frames[:, 0] / seconds) == clip_no].T
+        return {
+            "track_id": key[0],
+            "clip_no": int(clip_no),
+            "revision": revision + 1,
+            "frames": len(times),
+            "mean_strength": strengths.mean(),
+            "peak_strength": strengths.max(),
+            "peak_t": times[strengths.argmax()],
+        }
+
+    yield pd.DataFrame(map(summary, touched))
+
+
+def _strongest_per_time(frames: np.ndarray) -> np.ndarray:
+    ordered = frames[np.lexsort((-frames[:, 1], frames[:, 0]))]
+    return ordered[np.append(True, ordered[1:, 0] != ordered[:-1, 0])]
