@@ -128,12 +128,13 @@ def test_word_search_equals_brute_force(spark, crowd):
         spark.createDataFrame(documents, "words array<string>, rank int"),
         crowd,
     )
-    assert_rows(found.select(F.array_join("required", " "), F.array_join("preferred", " "), "rank", "matched"), expected)
+    texts = (F.array_join(name, " ") for name in ("required", "preferred"))
+    assert_rows(found.select(*texts, "rank", "matched"), expected)
 
 
 def test_moments_stay_exact_far_from_the_origin(spark, many_partitions):
     vectors = np.random.default_rng(8).normal(1e8, 1, (300, 3))
-    rows = spark.createDataFrame([("ab"[n % 2], v.tolist()) for n, v in enumerate(vectors)], "l string, v array<double>")
+    rows = spark.createDataFrame(list(zip("ab" * 150, vectors.tolist())), "l string, v array<double>")
     found = moments_by_label(rows, F.col("l"), F.col("v"))
     for label, part in (("a", vectors[::2]), ("b", vectors[1::2])):
         assert found[label].size == len(part)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.builders import csv_rows, play, wav_bytes, write_tables
 from tests.comparison import assert_rows, rows_of
 from trackyard.errors import InputError
-from trackyard.functions import wav
+from trackyard.functions import codecs, wav
 from trackyard.jobs import audio as jobs
 from trackyard.jobs.latents import encode_clips
 from trackyard.operators import audio
@@ -165,7 +165,10 @@ def test_encoding_saves_arrays_and_lists_failures(spark, store, output):
 
 
 def test_any_encoder_can_be_plugged_in(spark, folder, output):
-    encode_clips(spark, folder=folder, output=output, as_files=True, encoder=lambda samples, rate: [len(samples) / rate])
+    def duration(samples, rate):
+        return [len(samples) / rate]
+
+    encode_clips(spark, folder=folder, output=output, as_files=True, encoder=duration)
     assert np.load(Path(output, "npy_files", "_a: b_parte_004.npy")).tolist() == [5.5]
 
 
@@ -173,7 +176,36 @@ def test_conversion_pipes_each_file_through_the_encoder_and_logs_failures(spark,
     # A stand-in for an MP3 encoder: it echoes the first bytes and fails on empty input.
     script = "import sys; data = sys.stdin.buffer.read() or sys.exit('no input'); sys.stdout.buffer.write(data[:4])"
     result = jobs.convert_to_mp3(spark, folder=folder, output=output, command=(sys.executable, "-c", script))
-    assert_rows(result.rows.select("mp3_name", "mp3", "problem"), [("_a: b.mp3", b"RIFF", None), ("nothing.mp3", None, "no input")])
+    expected = [("_a: b.mp3", b"RIFF", None), ("nothing.mp3", None, "no input")]
+    assert_rows(result.rows.select("mp3_name", "mp3", "problem"), expected)
     assert result.totals == {"converted": 1, "failed": 1}
     with pytest.raises(InputError, match="not installed"):
         jobs.convert_to_mp3(spark, folder=folder, output=output, command=("no-such-encoder",))
+
+
+def test_other_formats_go_through_the_decoder(spark, folder, output, monkeypatch):
+    # A stand-in for a decoder: it takes its input for the samples.
+    script = "import sys; sys.stdout.buffer.write(sys.stdin.buffer.read())"
+    monkeypatch.setattr(codecs, "PCM_COMMAND", (sys.executable, "-c", script))
+    Path(folder, "packed.mp3").write_bytes(bytes(400))
+    heads = jobs.cut_heads(spark, folder=folder, output=output, decode=True).rows
+    assert_rows(
+        heads.select("file_name", "sample_rate", "kept_frames"),
+        [("packed.mp3", 44100, 100), ("_a: b.WAV", 1000, 40_000), ("nothing.wav", None, None)],
+    )
+
+
+def test_reports_straight_from_a_folder_are_written_once(spark, tmp_path, output):
+    (tmp_path / "steady.wav").write_bytes(wav_bytes(click_track(np.arange(1, 9, 0.5), 10), 2000))
+    (tmp_path / "broken.wav").write_bytes(FILES["page.wav"])
+    first, second = (jobs.track_audio_beats(spark, folder=str(tmp_path), output=output, as_files=True) for _ in "12")
+    (report,) = Path(output, "beat_reports").iterdir()
+    lines = report.read_text().splitlines()
+    assert lines[:2] == ["Arquivo: steady.wav", "BPM Estimado: 120.00"]
+    assert lines[4:] == [f"{time:.4f}" for time in np.arange(1, 9, 0.5)]
+    assert (first.totals["files"], second.totals["files"], second.totals["new_beat_reports"]) == (2, 1, 0)
+
+
+def test_a_clip_file_keeps_its_number_when_encoded(frame):
+    clip = {"file_name": "a.b_parte_007.wav", "wav": wav_bytes(_NOISE[:10_000])}
+    assert rows_of(audio.encoded_clips(frame(STORED_FILES, [clip])), "npy_name") == [("a.b_parte_007.npy",)]

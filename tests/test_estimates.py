@@ -48,14 +48,16 @@ def test_quantiles_occur_and_are_within_one_percent_in_rank(spark, request, tabl
     for row in found:
         for estimate, column in zip((row.size_bytes, row.duration_s), map(np.array, values[row.fetch_day])):
             assert row.attempts == len(column) and estimate in column
-            assert (column < estimate).mean() <= (row.pct + 1) / 100 and (column <= estimate).mean() >= (row.pct - 1) / 100
+            assert (column < estimate).mean() <= (row.pct + 1) / 100
+            assert (column <= estimate).mean() >= (row.pct - 1) / 100
 
 
 def test_near_matches_leave_out_claimed_files_and_satisfied_songs(spark, frame):
     chart = frame(YEARLY_CHART, records("song artist", ("Sol", "Zé"), ("Sal", "Zé"), ("Sal", "Zé"), (None, "Zé")))
     names = ["Sol-Zé.mp3", "sal-Ze.mp3", "sal-Ze.webm", "Sal-Zé.x.mp3", "SAL-ZÉ.mp3", "nan-Zé"]
     files = spark.createDataFrame(list(enumerate(names)), "file_id bigint, file_name string")
-    assert_rows(chart_files.near_matches(chart, files), [("Sal-Zé", number, names[number], 2) for number in (1, 2, 3, 5)])
+    expected = [("Sal-Zé", number, names[number], 2) for number in (1, 2, 3, 5)]
+    assert_rows(chart_files.near_matches(chart, files), expected)
 
 
 def test_near_matches_equal_a_comparison_of_all_pairs(spark, medium_tables):
@@ -109,7 +111,7 @@ def test_match_model_holds_up_on_unseen_songs(spark, medium_tables, output):
     assert lines.groupby(["texto_buscado", "titulo_video_encontrado"]).probability.nunique().max() == 1
 
     saved = MatchModel.from_table(spark.read.parquet(result.outputs["match_model"]))
-    assert_rows(match_examples(report).select("row_id", saved.probability()), rows_of(result.rows, "row_id", "probability"))
+    assert_rows(match_examples(report).select("row_id", "split", saved.probability()), rows_of(result.rows))
 
 
 def test_match_model_with_one_label_predicts_its_smoothed_share(spark, tmp_path, output):

@@ -19,7 +19,7 @@ def applied(spark, function, values, kind="string"):
 
 
 def scores(spark, pairs):
-    rows = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "number int, a string, b string")
+    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     return [row.score for row in sorted(with_token_set_score(rows, "a", "b", "score").collect())]
 
 

@@ -82,7 +82,13 @@ def test_weekly_load_quarantines_bad_rows_and_a_rerun_doubles_nothing(spark, tex
     assert_rows(loaded.select("song", "weeks_on_board"), [("Up", 3), ("Corrected", None)])
     assert_rows(
         spark.read.parquet(result.outputs["quarantine"]).select("song", "verdict", "row_count"),
-        [("Up", "repeat", 2), ("Undated", "no_date", 1), ("Low", "bad_rank", 1), (" ", "no_name", 1), ("Typo", "malformed", 1)],
+        [
+            ("Up", "repeat", 2),
+            ("Undated", "no_date", 1),
+            ("Low", "bad_rank", 1),
+            (" ", "no_name", 1),
+            ("Typo", "malformed", 1),
+        ],
     )
     assert result.totals == {"loaded": 2, "rejected": 6}
 
@@ -109,7 +115,8 @@ def test_from_a_csv_catalogue_to_selected_clips(spark, logs, text_file, tmp_path
 
 
 def test_report_stays_untouched_when_no_file_matches(spark, logs, text_file, tmp_path, output):
-    catalogue.download_catalogue(spark, catalogue=text_file("songs.csv", "Titulo,Autor", "Solo,"), output=output, **logs)
+    songs = text_file("songs.csv", "Titulo,Autor", "Solo,")
+    catalogue.download_catalogue(spark, catalogue=songs, output=output, **logs)
     before = versions.versions(spark, f"{output}/download_report")
     assert catalogue.clean_up_downloads(spark, store=str(tmp_path), output=output).totals["marked_rows"] == 0
     assert versions.versions(spark, f"{output}/download_report") == before

@@ -124,7 +124,8 @@ def test_every_cluster_is_used_though_the_sample_misses_rare_vectors(spark, dist
 
 def test_principal_axes_equal_the_covariance_spectrum(frame):
     vectors = np.vstack([blobs(200, 10, seed=6), np.zeros((2, 64))])
-    numbers, variances, shares, directions = map(np.array, zip(*sorted(latent_models.principal_axes(frame(CLIP_LATENTS, clip_rows(vectors))).collect())))
+    axes = latent_models.principal_axes(frame(CLIP_LATENTS, clip_rows(vectors)))
+    numbers, variances, shares, directions = map(np.array, zip(*sorted(axes.collect())))
     spectrum = np.linalg.svd(vectors - vectors.mean(axis=0), compute_uv=False) ** 2 / (len(vectors) - 1)
     assert numbers.tolist() == list(range(1, 9))
     assert variances == pytest.approx(spectrum[:8]) and shares == pytest.approx(spectrum[:8] / spectrum.sum())
@@ -133,7 +134,8 @@ def test_principal_axes_equal_the_covariance_spectrum(frame):
 
 
 def test_equal_vectors_have_no_axes(frame):
-    assert latent_models.principal_axes(frame(CLIP_LATENTS, clip_rows(blobs(1, 1, seed=7).repeat(37, axis=0)))).isEmpty()
+    copies = blobs(1, 1, seed=7).repeat(37, axis=0)
+    assert latent_models.principal_axes(frame(CLIP_LATENTS, clip_rows(copies))).isEmpty()
 
 
 def test_next_clip_model_equals_penalised_least_squares(frame):
@@ -143,7 +145,8 @@ def test_next_clip_model_equals_penalised_least_squares(frame):
     earlier, later = (np.array([vectors[n + step] for n in range(150) if n % 5 < 4]) for step in (0, 1))
     design = np.block([[np.ones((120, 1)), earlier], [np.zeros((64, 1)), np.eye(64)]])
     solution = np.linalg.lstsq(design, np.vstack([later, np.zeros((64, 64))]))[0]
-    rmse, copy_rmse = (np.sqrt(((later - guess) ** 2).mean(axis=0)).tolist() for guess in (design[:120] @ solution, earlier))
+    guesses = design[:120] @ solution, earlier
+    rmse, copy_rmse = (np.sqrt(((later - guess) ** 2).mean(axis=0)).tolist() for guess in guesses)
     expected = zip(range(1, 65), [120] * 64, solution[0].tolist(), solution[1:].T.tolist(), rmse, copy_rmse)
     assert_rows(latent_models.next_clip_model(frame(CLIP_LATENTS, rows)), list(expected))
 
@@ -154,7 +157,8 @@ def test_genres_are_learned_from_training_tracks_only(spark, tmp_path, output):
     chart += records("song artist genre", ("s0", "a", "rap"), ("s0", "a", "folk"), ("s90", "a", "Pop"))
     latents = clip_rows(blobs(100, 3, seed=9, spread=1), [f"s{n}-a" for n in range(100)])
     data = write_tables(tmp_path, yearly_chart=chart, clip_latents=latents)
-    result = jobs.learn_genres(spark, chart=f"{data}/yearly_chart.parquet", latents=f"{data}/clip_latents.parquet", output=output)
+    inputs = {"chart": f"{data}/yearly_chart.parquet", "latents": f"{data}/clip_latents.parquet"}
+    result = jobs.learn_genres(spark, output=output, **inputs)
 
     known = ["folk", *(genres[n % 3] for n in range(1, 90)), *[None] * 10]
     splits = ["unlabelled" if n >= 90 else "train" if n % 5 else "test" for n in range(100)]
@@ -163,7 +167,8 @@ def test_genres_are_learned_from_training_tracks_only(spark, tmp_path, output):
 
     model = latent_models.GenreModel.from_table(spark.read.parquet(result.outputs["genre_model"]))
     tracks = sound_similarity.track_vectors(spark.read.parquet(f"{data}/clip_latents.parquet"))
-    assert rows_of(tracks.select("track_name", model.predict(F.col("vector")))) == rows_of(result.rows, "track_name", "predicted_genre")
+    predicted_again = tracks.select("track_name", model.predict(F.col("vector")))
+    assert rows_of(predicted_again) == rows_of(result.rows, "track_name", "predicted_genre")
 
 
 def test_no_training_tracks_means_no_prediction(spark, edge_tables, output):

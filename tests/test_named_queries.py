@@ -1,6 +1,7 @@
 """Every named query against the SQL that stands beside it, on sample tables, edge rows and empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,25 +15,36 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+CASES = [
+    *((tables, name) for tables in ("small_tables", "edge_tables") for name in STATEMENTS),
+    *(("empty_tables", name) for name in QUERIES if name != "beat_extraction_job"),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql_on_sample_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), STATEMENTS[name], small_tables)
+def check(spark, data_dir, name):
+    """A query without SQL only meets the empty tables here, on which it has no rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql_on_edge_rows(spark, edge_tables, name):
-    assert_matches_sql(QUERIES[name](spark, edge_tables), STATEMENTS[name], edge_tables)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start all selected cases, a few at a time, since one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(check, spark, request.getfixturevalue(case["tables"]), case["name"])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"beat_extraction_job"}))
-def test_query_copes_with_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_tables)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_equals_its_sql(checks, tables, name):
+    checks[tables, name].result()
 
 
 def test_beat_reports_need_their_audio_folder(spark, empty_tables):

@@ -61,7 +61,8 @@ def test_pairings_and_totals_need_no_cross_join(plans_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["match_quality_job", "acquisition_funnel", "catalogue_scrape_job", "page_details", "audio_segmentation_job"]
+    "name",
+    ["match_quality_job", "acquisition_funnel", "catalogue_scrape_job", "page_details", "audio_segmentation_job"],
 )
 def test_costly_python_runs_once(plans_of, name):
     plans = plans_of(name)

@@ -45,7 +45,8 @@ def test_steady_pulse_ignores_off_beats_and_block_edges(frame):
     def strength(frame_no):
         return 4.0 if frame_no % 11 == 3 and frame_no != 333 else 2.0 if frame_no % 47 == 0 else 0.1
 
-    onsets = frame(ONSET_FRAMES, records("track_id t strength", *((1, n / 20, strength(n)) for n in range(3000)), (2, 0.0, 1.0)))
+    pulse = [(1, frame_no / 20, strength(frame_no)) for frame_no in range(3000)]
+    onsets = frame(ONSET_FRAMES, records("track_id t strength", *pulse, (2, 0.0, 1.0)))
     expected = list(enumerate(range(3, 3000, 11), 1))
     whole = sorted(steady_beats(onsets).collect())
     assert [(row.beat_no, round(row.t * 20)) for row in whole] == expected

@@ -59,7 +59,11 @@ def crawl(spark, tmp_path_factory):
         tmp_path_factory.mktemp("crawl"),
         site_pages=PAGES,
         song_catalogue=records(
-            "titulo autor ano", ("Zed", "Bo", "1950.0"), ("Zed", "Bo", "1950"), ("Solo", None, "1900"), (None, None, None)
+            "titulo autor ano",
+            ("Zed", "Bo", "1950.0"),
+            ("Zed", "Bo", "1950"),
+            ("Solo", None, "1900"),
+            (None, None, None),
         ),
         video_searches=records(
             "search_text hits", ("Solo audio", hits(("fine", "Solo (Live)"))), ("Zed Bo", hits(("broken", "Bo: Zed")))

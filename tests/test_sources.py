@@ -12,15 +12,16 @@ from tests.builders import csv_rows
 from tests.comparison import assert_rows, rows_of
 from trackyard.errors import InputError
 from trackyard.jobs.outputs import JobOutput
-from trackyard.sources import schemas, versions
+from trackyard.sources import locations, schemas, versions
 from trackyard.sources.folders import list_folders, with_contents, write_files
-from trackyard.sources.scratch import materialize, scratch_path
+from trackyard.sources.scratch import materialize, scratch_path, scratch_scope
 from trackyard.sources.tables import read_table, spread
 
 
-def test_csv_carries_any_text_unchanged(spark, output):
+@pytest.mark.parametrize("breaks", [["\n", "\r\n"], []], ids=["fields span lines", "one row per line"])
+def test_csv_carries_any_text_unchanged(spark, output, breaks):
     chance = random.Random(1)
-    pieces = [*"\",\\\n\r \t#'\0\ufeff\u00a0\u2028é😀", "\r\n", "None", "NA", "null", "1999"]
+    pieces = [*"\",\\\r \t#'\0\ufeff\u00a0\u2028é😀", *breaks, "None", "NA", "null", "1999"]
     texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=4)) for _ in range(2000))]
     rows = [(number, text, chance.choice(texts[:30]), text) for number, text in enumerate(texts)]
     out = JobOutput(spark, output)
@@ -30,9 +31,25 @@ def test_csv_carries_any_text_unchanged(spark, output):
     assert plain == {number: text or "" for number, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("names", [[], [""], [" ", "a"], ["#a", "filename"]])
+def test_csv_of_one_column_loses_no_line(spark, output, names):
+    rows = [(name,) for name in names]
+    JobOutput(spark, output).save_csv("names", spark.createDataFrame(rows, schemas.FILE_LIST.ddl))
+    assert_rows(read_table(spark, f"{output}/names", schemas.FILE_LIST), rows)
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "songs.csv").write_text("Titulo,Autor\n" + "".join(f'"{n}","a ""b"""\n' for n in range(2000)))
+    songs = read_table(spark, str(tmp_path), schemas.SONG_CATALOGUE)
+    assert songs.rdd.getNumPartitions() > 4
+    assert [row.titulo for row in sorted(songs.collect())] == [str(n) for n in range(2000)]
+
+
 def test_csv_keeps_microseconds(spark, output):
     rows = [(1, datetime(2025, 3, 9, 2, 30, 0, 1))]
-    assert_rows(JobOutput(spark, output).save_csv("times", spark.createDataFrame(rows, "n int, at timestamp_ntz")), rows)
+    times = spark.createDataFrame(rows, "n int, at timestamp_ntz")
+    assert_rows(JobOutput(spark, output).save_csv("times", times), rows)
 
 
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
@@ -83,6 +100,12 @@ def test_a_failed_save_leaves_the_old_table_and_the_next_replaces_it(spark, outp
     assert current() == [(5,)]
 
 
+def test_a_table_without_a_finished_version_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "version-00000001-ffffffff").mkdir()
+    with pytest.raises(InputError, match="no finished version"):
+        read_table(spark, str(tmp_path), schemas.SONG_CATALOGUE)
+
+
 def test_files_of_any_name_are_written_inside_their_folder_and_found_again(spark, tmp_path):
     plain = [".hidden", "_under", "a:b 50%.txt", "line\nbreak", "[x]*.gz"]
     awkward = ["../escape.txt", ".._escape.txt", "..", "", "é" * 200 + "a.npy", "é" * 200 + "b.npy"]
@@ -100,6 +123,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert locations.exists(spark, file)
+    assert not locations.exists(spark, file) and earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, the batch boundaries and the stops in between."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,20 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import edge_rows
-from tests.builders import ALL_TABLES, arrow_table, at, records, write_table
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.builders import ALL_TABLES, arrow_table, at, hits, records, write_table
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from trackyard.errors import InputError
 from trackyard.plans import streams as queries
-from trackyard.sources.schemas import FETCH_LOG
+from trackyard.sources.schemas import FETCH_LOG, VIDEO_SEARCHES
 from trackyard.streaming import charts, downloads, segments
-from trackyard.streaming.sink import MergedTable
+from trackyard.streaming.sink import MergedTable, MergeRules
 
 STREAMS = {
     charts.upsert_weekly_charts: ({"weekly": "weekly_chart"}, queries.STREAM_WEEKLY_CHART_UPSERT_SQL),
     charts.count_origins: ({"weekly": "weekly_chart"}, queries.STREAM_ORIGIN_COUNTS_SQL),
     downloads.monitor_fetches: ({"fetches": "fetch_log"}, queries.STREAM_FETCH_OUTCOMES_SQL),
     downloads.find_retry_bursts: ({"fetches": "fetch_log"}, queries.STREAM_RETRY_BURSTS_SQL),
-    downloads.follow_searches: ({"searches": "video_searches", "fetches": "fetch_log"}, queries.STREAM_SEARCH_TO_FETCH_SQL),
+    downloads.follow_searches: (
+        {"searches": "video_searches", "fetches": "fetch_log"},
+        queries.STREAM_SEARCH_TO_FETCH_SQL,
+    ),
     downloads.upsert_statuses: ({"report": "download_report"}, queries.STREAM_REPORT_UPSERT_SQL),
     segments.summarise_segments: ({"onsets": "onset_frames"}, queries.STREAM_TRACK_SEGMENTS_SQL),
 }
@@ -55,8 +60,8 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_answer(spark, edge_tabl
 
 
 def test_rejected_chart_rows_are_quarantined(spark, edge_tables, output):
-    result = charts.upsert_weekly_charts(spark, weekly=f"{edge_tables}/weekly_chart.parquet", output=output)
-    rejected = spark.read.parquet(f"{result.outputs['rejected_rows']}/*").select("song", "verdict", "copies")
+    charts.upsert_weekly_charts(spark, weekly=f"{edge_tables}/weekly_chart.parquet", output=output)
+    rejected = charts.REJECTED_ROWS.table(spark, output).read().select("song", "verdict", "copies")
     assert_rows(rejected, [("Zero", "bad_rank", 1), ("Unranked", "bad_rank", 1), ("Undated", "no_date", 2)])
 
 
@@ -73,8 +78,42 @@ def test_watermark_keeps_attempts_within_the_delay(spark, tmp_path, output):
     assert_rows(result.rows.select("hour_start", "attempts"), [(at(0), 2), (at(days=3), 1), (at(days=10), 2)])
 
 
+def test_searches_and_attempts_of_one_busy_video_in_any_order(spark, tmp_path, output):
+    chance = random.Random(1)
+
+    def around_midnight():
+        return at(chance.randrange(-180, -60))
+
+    searches = [{"search_id": n, "searched_at": around_midnight(), "hits": hits(("busy", ""))} for n in range(60)]
+    fetches = [{"fetch_id": n, "fetched_at": around_midnight(), "video_url": "busy"} for n in range(40)] * 2
+    inputs = {"searches": str(tmp_path / "video_searches.parquet"), "fetches": str(tmp_path / "fetch_log.parquet")}
+    for number, part in enumerate([slice(0, 1), slice(41, None), slice(2, 41), slice(1, 2)]):
+        write_table(Path(inputs["searches"], f"{number}.parquet"), VIDEO_SEARCHES, searches[part])
+        write_table(Path(inputs["fetches"], f"{number}.parquet"), FETCH_LOG, fetches[part])
+        result = downloads.follow_searches(spark, output=output, **inputs)
+    assert_matches_sql(result.rows, queries.STREAM_SEARCH_TO_FETCH_SQL, str(tmp_path))
+
+
+def test_a_running_stream_can_be_read(spark, tmp_path, output):
+    table = downloads.HOURLY_OUTCOMES.table(spark, output)
+    (tmp_path / "log").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(downloads.monitor_fetches, spark, fetches=str(tmp_path / "log"), output=output, every="1 second")
+        try:
+            for number in (1, 2):
+                delivery = write_table(tmp_path / "incoming.parquet", FETCH_LOG, [{"fetch_id": number}])
+                Path(delivery).rename(tmp_path / "log" / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while rows_of(table.read(), "attempts") != [(number,)]:
+                    assert time.monotonic() < deadline
+                    time.sleep(0.3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_folding_and_replays_count_every_batch_once(spark, output):
-    table = MergedTable(spark, output, "key int, total bigint", {"total": F.sum}, fold=2)
+    table = MergedTable(spark, output, MergeRules("totals", "key int, total bigint", {"total": F.sum}), fold=2)
     assert table.read().collect() == []
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(1).select(F.lit(0).alias("key"), F.lit(10**batch_id).alias("total")), batch_id)

@@ -17,6 +17,7 @@ from trackyard.jobs import audio, catalogue, charts, latents
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.plans import named_queries
 from trackyard.session import build_session
+from trackyard.sources.scratch import scratch_scope
 from trackyard.streaming import charts as chart_streams
 from trackyard.streaming import downloads as download_streams
 from trackyard.streaming import segments
@@ -80,9 +81,10 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its output locations and totals as JSON. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, master = options.pop("job"), options.pop("master")
+    job, spark = options.pop("job"), build_session(options.pop("master"))
     try:
-        result = job(build_session(master), **options)
+        with scratch_scope(spark):
+            result = job(spark, **options)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -50,7 +50,7 @@ def is_audio_name(file_name: Column) -> Column:
 
 
 def beat_report_name(file_name: Column) -> Column:
-    return F.regexp_replace(file_name, _AUDIO_ENDING, ".txt")
+    return F.concat(before_last_dot(file_name), F.lit(".txt"))
 
 
 def clip_name(track: Column, clip_no: Column, extension: str) -> Column:

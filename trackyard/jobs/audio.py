@@ -2,19 +2,21 @@
 
 Audio comes from a storage ``listing`` that holds it, or from a real ``folder``. Results are saved as tables of
 named, playable data, which spares the storage billions of small files; ``as_files`` writes real files too.
+Only 16-bit WAV is readable, unless ``decode`` has FFmpeg read the other formats.
 """
 
 from __future__ import annotations
 
-import shutil
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.conventions import AUDIO_EXTENSIONS, CLIP_SECONDS, HEAD_SECONDS, Folder
 from trackyard.errors import InputError
-from trackyard.jobs.inputs import read_audio
+from trackyard.functions.codecs import MP3_COMMAND
+from trackyard.functions.names import beat_report_name
+from trackyard.jobs.inputs import list_audio, read_audio, with_audio
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.operators import audio, beat_reports, rhythm
 from trackyard.sources import locations, schemas
@@ -33,12 +35,13 @@ def cut_heads(
     listing: str | None = None,
     folder: str | None = None,
     seconds: int = HEAD_SECONDS,
+    decode: bool = False,
     as_files: bool = False,
 ) -> JobResult:
     """Cut every audio file to its first ``seconds``, and log the empty and unreadable ones."""
-    ok = F.col("status") == audio.OK
+    files, ok = read_audio(spark, listing, folder, decode), F.col("status") == audio.OK
     out = JobOutput(spark, output)
-    heads = out.save_table("heads", audio.heads(read_audio(spark, listing, folder), seconds), cut=F.count_if(ok))
+    heads = out.save_table("heads", audio.heads(files, seconds), cut=F.count_if(ok))
     out.save_csv("uncut_files", heads.where(~ok).select("file_id", "file_name", "status"), set_aside=F.count("*"))
     if as_files:
         out.save_files("head_files", heads.where(ok), "file_name", "wav", owner="file_id")
@@ -52,12 +55,13 @@ def split_into_clips(
     listing: str | None = None,
     folder: str | None = None,
     seconds: int = CLIP_SECONDS,
+    decode: bool = False,
     as_files: bool = False,
 ) -> JobResult:
     """Split every audio file into numbered clips, and list the files that give none."""
-    ok = F.col("status") == audio.OK
+    files, ok = read_audio(spark, listing, folder, decode), F.col("status") == audio.OK
     out = JobOutput(spark, output)
-    clips = out.save_table("clips", audio.clips(read_audio(spark, listing, folder), seconds), clip_count=F.count_if(ok))
+    clips = out.save_table("clips", audio.clips(files, seconds), clip_count=F.count_if(ok))
     out.save_csv("unsplit_files", clips.where(~ok).select("file_id", "file_name", "status"), set_aside=F.count("*"))
     if as_files:
         out.save_files("clip_files", clips.where(ok), "clip_name", "wav", owner="file_id")
@@ -70,28 +74,43 @@ def convert_to_mp3(
     output: str,
     listing: str | None = None,
     folder: str | None = None,
-    command: Sequence[str] = audio.MP3_COMMAND,
+    command: Sequence[str] = MP3_COMMAND,
     as_files: bool = False,
 ) -> JobResult:
     """Convert every audio file to MP3 at 192 kbit/s, and log the failures. Every node needs the encoder."""
-    if not shutil.which(command[0]):
-        raise InputError(f"The encoder '{command[0]}' is not installed.")
-    files = read_audio(spark, listing, folder, AUDIO_EXTENSIONS + DOWNLOAD_EXTENSIONS)
+    files = read_audio(spark, listing, folder, extensions=AUDIO_EXTENSIONS + DOWNLOAD_EXTENSIONS)
     out = JobOutput(spark, output)
     converted = out.save_table("mp3", audio.transcoded(files, command), converted=F.count("mp3"))
-    out.save_csv("unconverted_files", converted.select("file_id", "file_name", "problem").dropna(), failed=F.count("*"))
+    failed = converted.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
+    out.save_csv("unconverted_files", failed, failed=F.count("*"))
     if as_files:
         out.save_files("mp3_files", converted.where("problem IS NULL"), "mp3_name", "mp3", owner="file_id")
     return out.result(converted)
 
 
 def track_audio_beats(
-    spark: SparkSession, *, output: str, listing: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    *,
+    output: str,
+    listing: str | None = None,
+    folder: str | None = None,
+    decode: bool = False,
+    as_files: bool = False,
 ) -> JobResult:
-    """Estimate the tempo and the beat times of every audio file from its samples, and save them."""
-    tracked = audio.tracked_beats(read_audio(spark, listing, folder))
+    """Estimate the tempo and the beat times of every audio file from its samples, and save them.
+
+    With ``as_files``, each readable file also gets a text report, and files that already have one are skipped.
+    """
     out = JobOutput(spark, output)
-    return out.result(out.save_table("tracked_beats", tracked, files=F.count("*"), with_tempo=F.count("bpm")))
+    files = list_audio(spark, listing, folder)
+    if as_files:
+        files = _without_report(files, beat_report_name(F.col("file_name")), out.location("beat_reports"))
+    tracked = audio.tracked_beats(with_audio(files, folder, decode))
+    saved = out.save_table("tracked_beats", tracked, files=F.count("*"), with_tempo=F.count("bpm"))
+    if as_files:
+        reports = beat_reports.tracked_reports(saved.where(F.col("status") != audio.UNREADABLE))
+        out.save_files("beat_reports", reports, "result_name", "text", owner="file_id")
+    return out.result(saved)
 
 
 def write_beat_reports(
@@ -115,13 +134,10 @@ def write_beat_reports(
     out = JobOutput(spark, output)
     reports = out.register("beat_reports")
     states = materialize(beat_reports.report_states(files, frames, audio_folder, report_folder))
-    out.save_csv("unanalysed_files", states.where(F.col("beat_state") == beat_reports.NO_SIGNAL), no_signal=F.count("*"))
-    due = beat_reports.reports_due(states)
-    if locations.is_folder(spark, reports):
-        written = list_folders(spark, reports).select(F.col("file_name").alias("written"))
-        due = due.join(written, storable_name(F.col("result_name")) == F.col("written"), "left_anti")
-
-    lines = materialize(beat_reports.report_lines(materialize(due), frames))
+    silent = states.where(F.col("beat_state") == beat_reports.NO_SIGNAL)
+    out.save_csv("unanalysed_files", silent, no_signal=F.count("*"))
+    due = materialize(_without_report(beat_reports.reports_due(states), F.col("result_name"), reports))
+    lines = materialize(beat_reports.report_lines(due, frames))
     out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
     return out.result(lines)
 
@@ -133,3 +149,11 @@ def keep_track_heads(spark: SparkSession, *, onsets: str, output: str, seconds:
     out = JobOutput(spark, output)
     kept = out.save_table("head_frames", rhythm.head_frames(frames, spans, seconds), kept_frames=F.count("*"))
     return out.result(rhythm.head_summary(spans, kept, seconds))
+
+
+def _without_report(files: DataFrame, report_name: Column, reports: str) -> DataFrame:
+    """The files whose report does not lie in the real folder ``reports`` yet."""
+    if not locations.is_folder(files.sparkSession, reports):
+        return files
+    written = materialize(list_folders(files.sparkSession, reports).select(F.col("file_name").alias("written")))
+    return files.join(written, storable_name(report_name) == F.col("written"), "left_anti")

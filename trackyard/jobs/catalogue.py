@@ -1,4 +1,4 @@
-"""Jobs that build the song catalogue, decide its downloads and judge how well they match."""
+"""Jobs that build the song catalogue, decide its downloads and rate how well they match."""
 
 from __future__ import annotations
 
@@ -136,7 +136,9 @@ def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fe
     def download() -> DataFrame:
         lines = materialize(
             downloads.catalogue_report(
-                songs, read_table(spark, searches, schemas.VIDEO_SEARCHES), read_table(spark, fetches, schemas.FETCH_LOG)
+                songs,
+                read_table(spark, searches, schemas.VIDEO_SEARCHES),
+                read_table(spark, fetches, schemas.FETCH_LOG),
             )
         )
         _save_report(out, "download", lines, *REPORT_COLUMNS)

@@ -62,13 +62,13 @@ def load_weekly_charts(spark: SparkSession, *, deliveries: str, output: str) ->
     """Load delivered weekly chart CSV files into one table, and quarantine bad and repeated rows."""
     folder, _ = locate(spark, deliveries, schemas.WEEKLY_CHART)
     delivered = read_csv(spark, folder, schemas.WEEKLY_CHART, malformed_column="malformed_line")
-    judged = materialize(weekly_charts.judge_rows(delivered, malformed=F.col("malformed_line").isNotNull()))
+    checked = materialize(weekly_charts.validate_rows(delivered, malformed=F.col("malformed_line").isNotNull()))
     loaded = F.col("verdict") == weekly_charts.LOADED
 
     out = JobOutput(spark, output)
-    out.save_table("weekly_chart", judged.where(loaded).select(*schemas.WEEKLY_CHART.columns), loaded=F.count("*"))
-    out.save_table("quarantine", judged.where(~loaded), rejected=F.coalesce(F.sum("row_count"), F.lit(0)))
-    return out.result(judged.groupBy("chart_id", "verdict").agg(F.sum("row_count").alias("row_count")))
+    out.save_table("weekly_chart", checked.where(loaded).select(*schemas.WEEKLY_CHART.columns), loaded=F.count("*"))
+    out.save_table("quarantine", checked.where(~loaded), rejected=F.coalesce(F.sum("row_count"), F.lit(0)))
+    return out.result(checked.groupBy("chart_id", "verdict").agg(F.sum("row_count").alias("row_count")))
 
 
 def fetch_chart_audio(spark: SparkSession, *, chart: str, searches: str, fetches: str, output: str) -> JobResult:

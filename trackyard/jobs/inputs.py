@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackyard.conventions import AUDIO_EXTENSIONS
 from trackyard.errors import InputError
+from trackyard.functions.codecs import as_wav
 from trackyard.sources.folders import list_folders, with_contents
 from trackyard.sources.schemas import STORED_FILES
 from trackyard.sources.scratch import materialize
@@ -25,11 +26,29 @@ def read_listing(
 
 
 def read_audio(
+    spark: SparkSession,
+    listing: str | None,
+    folder: str | None,
+    decode: bool = False,
+    extensions: Sequence[str] = AUDIO_EXTENSIONS,
+) -> DataFrame:
+    """Rows with ``wav`` bytes: those of the stored ``listing``, or the audio files of a real ``folder``.
+
+    With ``decode``, compressed formats are turned into WAV by FFmpeg.
+    """
+    return with_audio(list_audio(spark, listing, folder, extensions), folder, decode)
+
+
+def list_audio(
     spark: SparkSession, listing: str | None, folder: str | None, extensions: Sequence[str] = AUDIO_EXTENSIONS
 ) -> DataFrame:
-    """Rows with ``wav`` bytes: those of the stored ``listing``, or the audio files of a real ``folder``."""
+    """The first half of ``read_audio``, after which files can be ruled out before they are opened."""
     files = read_listing(spark, listing, folder)
-    if listing:
-        return files
     extension = F.lower(F.regexp_extract("file_name", r"\.[^.]*\z", 0))
-    return with_contents(files.where(~F.col("is_dir") & extension.isin(*extensions)), folder, "wav")
+    return files.where(F.col("wav").isNotNull() if listing else ~F.col("is_dir") & extension.isin(*extensions))
+
+
+def with_audio(files: DataFrame, folder: str | None, decode: bool) -> DataFrame:
+    """The second half of ``read_audio``."""
+    files = with_contents(files, folder, "wav") if folder else files
+    return files.withColumn("wav", as_wav(F.col("wav"))) if decode else files

@@ -38,10 +38,11 @@ def encode_clips(
     listing: str | None = None,
     folder: str | None = None,
     encoder: Encoder = spectral_summary,
+    decode: bool = False,
     as_files: bool = False,
 ) -> JobResult:
     """Encode every 10-second clip of the audio, save one ``.npy`` array per clip, and list what failed."""
-    encoded = audio.encoded_clips(read_audio(spark, listing, folder), encoder)
+    encoded = audio.encoded_clips(read_audio(spark, listing, folder, decode), encoder)
     out = JobOutput(spark, output)
     saved = out.save_table("encoded_clips", encoded.withColumn("npy", to_npy(F.col("latent"))), encoded=F.count("npy"))
     failed = saved.where("problem IS NOT NULL").select("file_id", "file_name", "clip_no", "problem")
@@ -88,7 +89,9 @@ def cluster_clips(spark: SparkSession, *, latents: str, output: str, clusters: i
 def learn_genres(spark: SparkSession, *, chart: str, latents: str, output: str) -> JobResult:
     """Learn genres from the sound of labelled chart songs; save the model and a prediction for every track."""
     tracks = materialize(
-        labelled_tracks(read_table(spark, chart, schemas.YEARLY_CHART), read_table(spark, latents, schemas.CLIP_LATENTS))
+        labelled_tracks(
+            read_table(spark, chart, schemas.YEARLY_CHART), read_table(spark, latents, schemas.CLIP_LATENTS)
+        )
     )
     model = GenreModel.fit(tracks)
     predictions = tracks.withColumn("predicted_genre", model.predict(F.col("vector"))).drop("vector")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import subprocess
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackyard.conventions import CLIP_SECONDS, HEAD_SECONDS, ONSET_RATE
-from trackyard.functions import wav
+from trackyard.conventions import CLIP_MARKER, CLIP_SECONDS, HEAD_SECONDS, ONSET_RATE
+from trackyard.functions import codecs, wav
 from trackyard.functions.encoding import Encoder, encode_clip, spectral_summary
 from trackyard.functions.names import before_last_dot, clip_name
 from trackyard.operators.beat_tracking import track_beats
@@ -18,9 +16,6 @@ from trackyard.sources.scratch import materialize
 
 OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
 
-# Turns any audio on standard input into MP3 at 192 kbit/s on standard output.
-MP3_COMMAND = tuple("ffmpeg -v error -i pipe:0 -vn -codec:a libmp3lame -b:a 192k -f mp3 pipe:1".split())
-
 _TRACKING_RATE = 50
 
 
@@ -42,7 +37,8 @@ def heads(files: DataFrame, seconds: int = HEAD_SECONDS) -> DataFrame:
 def clips(files: DataFrame, seconds: int = CLIP_SECONDS) -> DataFrame:
     """Numbered, named and playable clips. A file that gives none has one row that only tells its ``status``."""
     cuts = _stored(files).select("file_id", "file_name", wav.cut(F.col("wav"), seconds).alias("cut"))
-    pieces = cuts.select("file_id", "file_name", "cut.channels", F.posexplode_outer("cut.pieces").alias("clip_no", "wav"))
+    numbered = F.posexplode_outer("cut.pieces").alias("clip_no", "wav")
+    pieces = cuts.select("file_id", "file_name", "cut.channels", numbered)
     return pieces.select(
         "file_id",
         "file_name",
@@ -68,7 +64,7 @@ def tracked_beats(files: DataFrame) -> DataFrame:
     levels = wav.block_levels(F.col("wav"), _TRACKING_RATE).alias("blocks")
     measured = materialize(_stored(files).select("file_id", "file_name", levels))
     rises = _envelope_rows(measured).where("strength > 0")
-    grid = rises.select(F.col("file_id").alias("track_id"), F.col("block_no").cast("bigint").alias("frame_no"), "strength")
+    grid = rises.withColumnsRenamed({"file_id": "track_id", "block_no": "frame_no"}).drop("t", "level")
 
     # A file is a single value, which bounds its list of beats.
     pulses = (
@@ -90,38 +86,28 @@ def tracked_beats(files: DataFrame) -> DataFrame:
 
 
 def encoded_clips(files: DataFrame, encoder: Encoder = spectral_summary, seconds: int = CLIP_SECONDS) -> DataFrame:
-    """Every clip with its ``latent``, or with the ``problem`` that kept it or its whole file from getting one."""
+    """Every clip with its ``latent``, or with the ``problem`` that kept it or its whole file from getting one.
+
+    A file that already is a numbered clip passes its own name on to its array.
+    """
     encoded = clips(files, seconds).withColumn("encoded", encode_clip(F.col("wav"), encoder))
+    is_whole_clip = F.col("file_name").rlike(rf"{CLIP_MARKER}[0-9]+\.\w+\z") & (F.col("clip_no") == 0)
+    source_name = F.when(is_whole_clip, F.col("file_name")).otherwise(F.col("clip_name"))
     return encoded.select(
         "file_id",
         "file_name",
         "clip_no",
-        F.concat(before_last_dot(F.col("clip_name")), F.lit(".npy")).alias("npy_name"),
+        F.concat(before_last_dot(source_name), F.lit(".npy")).alias("npy_name"),
         "encoded.latent",
         F.when(F.col("status") == OK, F.col("encoded.problem")).otherwise(F.col("status")).alias("problem"),
     )
 
 
-def transcoded(files: DataFrame, command: Sequence[str] = MP3_COMMAND, timeout_s: int = 600) -> DataFrame:
+def transcoded(files: DataFrame, command: Sequence[str] = codecs.MP3_COMMAND) -> DataFrame:
     """Each file piped through an encoder ``command`` on its executor, as ``mp3`` data or with its ``problem``."""
-
-    def convert(data: bytes) -> tuple:
-        try:
-            done = subprocess.run(command, input=data, capture_output=True, timeout=timeout_s)
-        except subprocess.TimeoutExpired:
-            return None, f"no result after {timeout_s} s"
-        if done.returncode or not done.stdout:
-            return None, done.stderr.decode(errors="replace").strip() or f"exit status {done.returncode}, no audio"
-        return done.stdout, None
-
-    @F.arrow_udf("mp3 binary, problem string")
-    def convert_files(contents: pa.Array) -> pa.Array:
-        shape = pa.struct({"mp3": pa.binary(), "problem": pa.string()})
-        return pa.array([convert(content.as_py()) for content in contents], shape)
-
-    converted = _stored(files).withColumn("result", convert_files.asNondeterministic()("wav"))
+    converted = _stored(files).withColumn("result", codecs.piped(F.col("wav"), command))
     mp3_name = F.concat(before_last_dot(F.col("file_name")), F.lit(".mp3")).alias("mp3_name")
-    return converted.select("file_id", "file_name", mp3_name, "result.mp3", "result.problem")
+    return converted.select("file_id", "file_name", mp3_name, F.col("result.output").alias("mp3"), "result.problem")
 
 
 def _stored(files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join, with_match_flag
@@ -14,12 +14,13 @@ from trackyard.sources.scratch import materialize
 
 DONE, PENDING, NO_SIGNAL = "done", "pending", "no_signal"
 
-# The lines of a report, ahead of one line per beat.
+# The lines of a report, the last of which repeats for every beat.
 FILE_LINE = "Arquivo: %s"
 TEMPO_LINE = "BPM Estimado: %s"
 NO_TEMPO = "N/D"
 RULE_LINE = "=" * 30
 BEATS_LINE = "Tempos das Batidas (em segundos):"
+BEAT_LINE = "%.4f"
 
 
 def report_states(
@@ -62,20 +63,14 @@ def report_lines(due: DataFrame, onsets: DataFrame) -> DataFrame:
     due = due.withColumnRenamed("file_id", "track_id")
     marks = materialize(rhythm.beat_marks(skew_join(onsets, due, "track_id", "left_semi")))
 
-    tempo = F.when(F.col("bpm").isNull(), NO_TEMPO).otherwise(F.format_string("%.2f", "bpm"))
-    heading = [
-        F.format_string(FILE_LINE, "file_name"),
-        F.format_string(TEMPO_LINE, tempo),
-        F.lit(RULE_LINE),
-        F.lit(BEATS_LINE),
-    ]
+    heading = _heading()
     headings = (
         due.join(rhythm.track_bpm(marks), "track_id", "left")
         .select("result_name", "track_id", F.posexplode(F.array(*heading)))
         .select("result_name", (F.col("pos") + 1).cast("bigint"), "track_id", "col")
     )
     beat_lines = skew_join(rhythm.beats(marks), due, "track_id", "inner").select(
-        "result_name", F.col("beat_no") + len(heading), "track_id", F.format_string("%.4f", "beat_s")
+        "result_name", F.col("beat_no") + len(heading), "track_id", F.format_string(BEAT_LINE, "beat_s")
     )
     return headings.union(beat_lines).toDF("result_name", "line_no", "file_id", "line")
 
@@ -86,3 +81,16 @@ def report_pages(lines: DataFrame, page_lines: int = 10_000) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     pages = lines.groupBy(F.col("result_name").alias("file_name"), page_no)
     return pages.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"))
+
+
+def tracked_reports(tracked: DataFrame) -> DataFrame:
+    """The ``result_name`` and whole ``text`` of the report for files whose beats were tracked in their audio."""
+    lines = F.concat(F.array(*_heading()), F.transform("beat_times", lambda time: F.format_string(BEAT_LINE, time)))
+    text = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+    return tracked.select("file_id", beat_report_name(F.col("file_name")).alias("result_name"), text.alias("text"))
+
+
+def _heading() -> list[Column]:
+    tempo = F.when(F.col("bpm").isNull(), NO_TEMPO).otherwise(F.format_string("%.2f", "bpm"))
+    named = [F.format_string(FILE_LINE, "file_name"), F.format_string(TEMPO_LINE, tempo)]
+    return [*named, F.lit(RULE_LINE), F.lit(BEATS_LINE)]

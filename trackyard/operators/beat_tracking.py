@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import with_row_number
 from trackyard.conventions import ONSET_RATE
+from trackyard.functions.nulls import filled
 from trackyard.operators.rhythm import BLOCK_SECONDS, autocorrelation, grid_frames
 from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize
@@ -46,7 +47,7 @@ def beat_periods(grid: DataFrame, rate: int) -> DataFrame:
         autocorrelation(grid, longest + 1, BLOCK_SECONDS * rate)
         .withColumn("floor", F.array_min(scores))
         .select("track_id", best["period"].alias("period"))
-        .dropna()
+        .where(filled("period"))
     )
 
 
@@ -87,7 +88,10 @@ def track_beats(grid: DataFrame, rate: int, block_seconds: int = BLOCK_SECONDS)
 def steady_beats(onsets: DataFrame) -> DataFrame:
     """The tracked beats of an analyser's onset series, in seconds into the file, with each track's tempo."""
     return track_beats(grid_frames(onsets), ONSET_RATE).select(
-        "track_id", "beat_no", (F.col("frame_no") / ONSET_RATE).alias("t"), (60 * ONSET_RATE / F.col("period")).alias("bpm")
+        "track_id",
+        "beat_no",
+        (F.col("frame_no") / ONSET_RATE).alias("t"),
+        (60 * ONSET_RATE / F.col("period")).alias("bpm"),
     )
 
 

@@ -16,6 +16,7 @@ from trackyard.algorithms.edit_join import near_pairs
 from trackyard.algorithms.joins import skew_join, with_match_flag
 from trackyard.conventions import FIRST_YEAR, LAST_YEAR
 from trackyard.functions.names import full_stem, short_stem, song_key
+from trackyard.functions.nulls import filled
 from trackyard.operators.downloads import DOWNLOADED, NOT_FOUND, chart_song_keys, fetch_outcomes
 from trackyard.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def matches_per_year(
     Counts are multiplied, so the pairs themselves are never formed.
     """
     file_counts = _stems(files, stem).groupBy("name_song").count()
-    matched = skew_join(_named(chart).dropna(subset=["chart_year"]), file_counts, "name_song", "inner")
+    matched = skew_join(_named(chart).where(filled("chart_year")), file_counts, "name_song", "inner")
     study_years = chart.sparkSession.range(first_year, last_year + 1, numPartitions=1)
     years = (
         matched.select("chart_year", "count")
@@ -73,7 +74,7 @@ def missing_counts(chart: DataFrame, files: DataFrame, stem: Stem = short_stem,
     every_position = chart.sparkSession.range(1, top + 1, numPartitions=1)
     return (
         entries.select(F.explode(buckets).alias("breakdown", "bucket"), "obtained")
-        .dropna(subset=["bucket"])
+        .where(filled("bucket"))
         .union(every_position.select(F.lit("position"), F.col("id").cast("int"), F.lit(None)))
         .groupBy("breakdown", "bucket")
         .agg(
@@ -117,9 +118,10 @@ def dotted_recoveries(chart: DataFrame, files: DataFrame) -> DataFrame:
 def near_matches(chart: DataFrame, files: DataFrame) -> DataFrame:
     """Songs without a file, each with the unclaimed files whose name is at most two edits from its key."""
     stored = _stems(files, full_stem)
-    keys = chart.select(song_key(F.col("song"), F.col("artist")).alias("name"), F.lit(True).alias("is_key")).dropna()
+    keys = chart.select(song_key(F.col("song"), F.col("artist")).alias("name"), F.lit(True).alias("is_key"))
     unpaired = materialize(
-        keys.union(stored.select("name_song", F.lit(False)))
+        keys.where(filled("name"))
+        .union(stored.select("name_song", F.lit(False)))
         .groupBy("name")
         .agg(F.bool_or("is_key").alias("is_key"), F.bool_or(~F.col("is_key")).alias("is_stem"))
         .where("is_key != is_stem")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join, with_outranked_flag
 from trackyard.conventions import Folder
 from trackyard.functions.names import clip_name, is_clip_name, search_text_of, track_of_clip, without_temp_prefix
+from trackyard.functions.nulls import filled
 from trackyard.functions.vectors import is_usable
 from trackyard.operators.downloads import with_search_request
 from trackyard.operators.match_quality import good_matches
@@ -64,12 +65,13 @@ def acquisition_funnel(catalogue: DataFrame, report: DataFrame, listing: DataFra
         .union(report.select("texto_buscado", F.when(F.isnull("titulo_video_encontrado"), reported).otherwise(found)))
         .union(
             selected.select(
-                search_text_of(track_of_clip(F.col("new_name"))), F.when(F.isnull("clip_id"), clipped).otherwise(encoded)
+                search_text_of(track_of_clip(F.col("new_name"))),
+                F.when(F.isnull("clip_id"), clipped).otherwise(encoded),
             )
         )
     )
     furthest = evidence.groupBy("texto_buscado").agg(F.max("stage").alias("stage"))
-    songs = with_search_request(catalogue).select("folder", "texto_buscado").dropna().distinct()
+    songs = with_search_request(catalogue).where(filled("folder")).select("folder", "texto_buscado").distinct()
     return (
         songs.join(furthest, "texto_buscado", "left")
         .groupBy("folder")
@@ -89,8 +91,8 @@ def export_plan(latents: DataFrame) -> DataFrame:
         F.when(is_usable(F.col("latent")), F.col("clip_id")).alias("claim"),
     )
     problem = F.when(F.isnull("claim"), "unusable_latent").when(F.col("outranked"), "name_taken")
-    judged = with_outranked_flag(named, "npy_name", "claim")
-    return judged.select("npy_name", "clip_id", "latent", problem.alias("problem"))
+    checked = with_outranked_flag(named, "npy_name", "claim")
+    return checked.select("npy_name", "clip_id", "latent", problem.alias("problem"))
 
 
 def _encoded_ids(latents: DataFrame) -> DataFrame:

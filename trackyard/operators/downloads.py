@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join
 from trackyard.conventions import AUDIO_SEARCH_SUFFIX, EMPTY_TITLE, HEAD_SECONDS, MAX_AUDIO_BYTES, Folder, Status
 from trackyard.functions.names import safe_mp3_name, searched_song, song_key
+from trackyard.functions.nulls import filled
 from trackyard.functions.numbers import is_finite
 from trackyard.functions.text import null_if_empty, stripped
 
@@ -56,7 +57,8 @@ def with_fetch_result(rows: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def chart_song_keys(chart: DataFrame) -> DataFrame:
     """The distinct keys under which the songs of a chart are searched and saved."""
-    return chart.select(song_key(F.col("song"), F.col("artist")).alias("song_key")).dropna().distinct()
+    named = chart.where(filled("song", "artist"))
+    return named.select(song_key(F.col("song"), F.col("artist")).alias("song_key")).distinct()
 
 
 def fetch_outcomes(songs: DataFrame, searches: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def preferred_hits(searches: DataFrame) -> DataFrame:
     hit = F.when(~F.col("audio.found_nothing"), F.col("audio")).otherwise(F.col("plain"))
     return latest.select(
         "song", hit["link"].alias("video_url"), hit["title"].alias("titulo_video_encontrado")
-    ).dropna(subset=["video_url"])
+    ).where(filled("video_url"))
 
 
 def catalogue_report(songs: DataFrame, searches: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -168,7 +170,8 @@ def playlist_report(videos: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def lines_with_status(report: DataFrame, *statuses: str) -> DataFrame:
     """The report lines that have one of the given statuses."""
-    return report.where(F.col("status").isin(*statuses)).select("row_id", "texto_buscado", "titulo_video_encontrado", "status")
+    lines = report.where(F.col("status").isin(*statuses))
+    return lines.select("row_id", "texto_buscado", "titulo_video_encontrado", "status")
 
 
 def success_totals() -> dict[str, Column]:
@@ -192,7 +195,8 @@ def daily_fetch_quantiles(fetches: DataFrame, percents: Sequence[int] = (5, 50,
     daily = attempts.groupBy("fetch_day").agg(
         F.count("*").alias("attempts"),
         F.lit(list(percents)).alias("pct"),
-        *(F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias(name) for name in ("size_bytes", "duration_s")),
+        F.percentile_approx("size_bytes", fractions, _QUANTILE_ACCURACY).alias("size_bytes"),
+        F.percentile_approx("duration_s", fractions, _QUANTILE_ACCURACY).alias("duration_s"),
     )
     quantiles = daily.select("fetch_day", "attempts", F.inline(F.arrays_zip("pct", "size_bytes", "duration_s")))
     return quantiles.select("fetch_day", "pct", "attempts", "size_bytes", "duration_s")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
+from trackyard.functions.nulls import filled
 from trackyard.functions.numbers import holdout_split
 from trackyard.functions.text import words
 from trackyard.operators.match_quality import with_scores
@@ -31,7 +32,7 @@ def match_examples(report: DataFrame) -> DataFrame:
     track. All lines of one search text fall on the same side of the split, so no song is learned and tested.
     """
     first_lines = report.groupBy("texto_buscado").agg(F.min("row_id").alias("first_row_id"))
-    lines = skew_join(report.dropna(subset=["texto_buscado", "titulo_video_encontrado"]), first_lines, "texto_buscado")
+    lines = skew_join(report.where(filled("texto_buscado", "titulo_video_encontrado")), first_lines, "texto_buscado")
     wanted, found = F.col("wanted"), F.col("found")
     shared = F.size(F.array_intersect(wanted, found))
     measures = (

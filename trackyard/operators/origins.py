@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.graphs import follow_to_roots
 from trackyard.algorithms.joins import skew_join
 from trackyard.conventions import KNOWN_GENRES, UNKNOWN
+from trackyard.functions.nulls import filled
 from trackyard.functions.text import stripped
 from trackyard.sources.scratch import materialize
 
@@ -38,10 +39,10 @@ def fill_unknown_origins(chart: DataFrame, lookups: DataFrame) -> DataFrame:
         return F.coalesce(F.nullif(name, F.lit(UNKNOWN)), f"offered_{name}", name)
 
     unchanged = merged("country").eqNullSafe(F.col("country")) & merged("genre").eqNullSafe(F.col("genre"))
-    filled = skew_join(chart, offers, "artist").withColumns(
+    updated = skew_join(chart, offers, "artist").withColumns(
         {"country": merged("country"), "genre": merged("genre"), "changed": ~unchanged}
     )
-    return filled.select(*chart.columns, "changed")
+    return updated.select(*chart.columns, "changed")
 
 
 def repaired_genres(lookups: DataFrame, genres: Sequence[str] = KNOWN_GENRES) -> DataFrame:
@@ -62,7 +63,7 @@ def repaired_genres(lookups: DataFrame, genres: Sequence[str] = KNOWN_GENRES) ->
 
 def area_countries(lookups: DataFrame) -> DataFrame:
     """The country of every area named by a hit, found by following each area's most often given parent."""
-    mentions = lookups.select(F.inline("hits.area")).dropna(subset=["name"]).groupBy("name", "parent").count()
+    mentions = lookups.select(F.inline("hits.area")).where(filled("name")).groupBy("name", "parent").count()
     vote = F.when(F.col("parent").isNotNull(), F.struct(-F.col("count"), "parent"))
     areas = materialize(
         mentions.groupBy(F.col("name").alias("node")).agg(

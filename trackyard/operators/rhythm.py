@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
@@ -125,7 +125,11 @@ def track_tempo(marks: DataFrame) -> DataFrame:
 
 def clip_tempo(marks: DataFrame, clip_seconds: int = CLIP_SECONDS) -> DataFrame:
     """The beats and the local tempo of each stretch of a track, and that tempo relative to the track's."""
-    clip_no, previous_clip = (F.floor(milliseconds(F.col(name)) / (clip_seconds * 1000)) for name in ("beat_s", "previous_s"))
+
+    def clip_of(time: str) -> Column:
+        return F.floor(milliseconds(F.col(time)) / (clip_seconds * 1000))
+
+    clip_no, previous_clip = clip_of("beat_s"), clip_of("previous_s")
     gap = F.when(previous_clip == clip_no, F.col("beat_s") - F.col("previous_s"))
     clips = (
         marks.where("beat_no > 0")

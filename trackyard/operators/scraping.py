@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.graphs import breadth_first_depths
 from trackyard.algorithms.ordering import with_row_number
 from trackyard.functions.markup import page_content
+from trackyard.functions.nulls import filled
 from trackyard.functions.text import null_if_empty, stripped, year_and_author
 from trackyard.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def page_details(pages: DataFrame) -> DataFrame:
     """Title, author and year of every fetch that shows a song."""
-    return parse_pages(pages).dropna(subset=["titulo"]).select("page_id", *SONG)
+    return parse_pages(pages).where(filled("titulo")).select("page_id", *SONG)
 
 
 def current_pages(pages: DataFrame, *fields: str) -> DataFrame:
@@ -45,7 +46,8 @@ def current_pages(pages: DataFrame, *fields: str) -> DataFrame:
 def index_links(current: DataFrame) -> DataFrame:
     """The distinct song links, made absolute, in the letter sections of each site's index page."""
     hrefs = _indexes(current).select(F.col("url").alias("site"), F.explode("index_hrefs").alias("href"))
-    return hrefs.select("site", _absolute(F.col("href"), F.col("site")).alias("link")).dropna().distinct()
+    links = hrefs.select("site", _absolute(F.col("href"), F.col("site")).alias("link"))
+    return links.where(filled("link")).distinct()
 
 
 def numbered_index_links(pages: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def link_depths(pages: DataFrame) -> DataFrame:
     site = F.substring_index("url", "/", 3).alias("site")
     nodes = current_pages(pages, "hrefs").select(F.col("url").alias("node"), site, "hrefs")
     hrefs = nodes.select(F.col("node").alias("source"), "site", F.explode("hrefs").alias("href"))
-    edges = hrefs.select("source", _absolute(F.col("href"), F.col("site")).alias("target")).dropna()
+    edges = hrefs.select("source", _absolute(F.col("href"), F.col("site")).alias("target")).where(filled("target"))
     depths = breadth_first_depths(edges, nodes.where("node = site"))
     return nodes.select("node").join(depths, "node", "left").toDF("url", "link_depth")
 

@@ -9,6 +9,7 @@ from trackyard.algorithms.graphs import connected_components
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.word_search import best_documents
 from trackyard.functions.names import searched_song
+from trackyard.functions.nulls import filled
 from trackyard.functions.similarity import with_token_set_score
 from trackyard.functions.text import clean_title, words
 from trackyard.operators.downloads import first_link
@@ -39,7 +40,7 @@ def best_hits(searches: DataFrame) -> DataFrame:
 def shared_videos(searches: DataFrame) -> DataFrame:
     """Videos that came first for several songs, and so were saved under several names."""
     firsts = searches.select(first_link().alias("video_url"), searched_song(F.col("search_text")).alias("song"))
-    videos = firsts.dropna().groupBy("video_url")
+    videos = firsts.where(filled("video_url")).groupBy("video_url")
     return videos.agg(
         F.count_distinct("song").alias("songs"),
         F.count("*").alias("searches"),
@@ -72,7 +73,8 @@ def retrieve_videos(catalogue: DataFrame, searches: DataFrame) -> DataFrame:
 
     Its title must hold every word of the song's. More words of the author win, then the shorter title.
     """
-    videos = searches.select(F.inline("hits")).dropna().withColumn("words", F.sort_array(words(F.col("title"))))
+    hits = searches.select(F.inline("hits")).where(filled("link", "title"))
+    videos = hits.withColumn("words", F.sort_array(words(F.col("title"))))
     documents = videos.select("words", F.struct(F.size("words").alias("length"), "link", "title").alias("rank"))
     songs = catalogue.select(
         "row_id",
@@ -92,7 +94,7 @@ def frequent_words(searches: DataFrame, percent: float = 1) -> DataFrame:
 
     Every title also counts under the empty word, so one pass and one shuffle give the total as well.
     """
-    titles = searches.select(F.explode("hits.title").alias("title")).dropna()
+    titles = searches.select(F.explode("hits.title").alias("title")).where(filled("title"))
     occurrences = titles.select(F.explode(F.array_append(words(F.col("title")), "")).alias("word"))
     counts = materialize(occurrences.groupBy("word").agg(F.count("*").alias("titles")))
     all_titles = counts.agg(F.max("titles")).scalar()

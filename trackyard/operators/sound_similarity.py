@@ -9,6 +9,7 @@ from trackyard.algorithms.kmeans import fit_kmeans
 from trackyard.algorithms.neighbours import nearest_neighbours
 from trackyard.conventions import BRAZIL, LATENT_SIZE, UNITED_STATES
 from trackyard.functions.names import song_key
+from trackyard.functions.nulls import filled
 from trackyard.functions.vectors import has_direction, is_usable, vector_sum
 from trackyard.sources.scratch import materialize, materialize_counted
 from trackyard.sources.tables import from_records
@@ -22,7 +23,9 @@ def track_vectors(latents: DataFrame) -> DataFrame:
     """Each track's mean usable latent as ``vector``, with the least id among those clips."""
     tracks = usable_latents(latents).groupBy("track_name")
     totals = tracks.agg(
-        F.min("clip_id").alias("first_clip_id"), F.count("*").alias("clips"), vector_sum("latent", LATENT_SIZE).alias("total")
+        F.min("clip_id").alias("first_clip_id"),
+        F.count("*").alias("clips"),
+        vector_sum("latent", LATENT_SIZE).alias("total"),
     )
     mean = F.transform("total", lambda value: value / F.col("clips"))
     return totals.select("track_name", "first_clip_id", mean.alias("vector"))
@@ -39,7 +42,7 @@ def sound_alike_predecessors(chart: DataFrame, latents: DataFrame, years_back: i
     """For each Brazilian song, about the most similar United States song that debuted up to ten years earlier."""
     country, debut = F.col("country"), F.col("debut_year")
     charted = (
-        chart.dropna(subset=["song", "artist", "chart_year"])
+        chart.where(filled("song", "artist", "chart_year"))
         .groupBy(song_key(F.col("song"), F.col("artist")).alias("track_name"))
         .agg(
             F.min("chart_year").alias("debut_year"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join, with_match_flag
 from trackyard.conventions import TEMP_PREFIX, Folder, Status
 from trackyard.functions.names import full_stem, is_audio_name, search_text_of, without_temp_prefix
+from trackyard.functions.nulls import filled
 from trackyard.operators.downloads import with_search_request
 
 
@@ -60,7 +61,7 @@ def verify_report(report: DataFrame, listing: DataFrame, folders: Sequence[str]
 def check_catalogue_files(catalogue: DataFrame, listing: DataFrame) -> DataFrame:
     """Whether each song's file is ``final``, ``temporary`` or ``absent``, and how many searches claim its name."""
     place = ["folder", "file_name"]
-    requests = with_search_request(catalogue).dropna(subset=["folder"])
+    requests = with_search_request(catalogue).where(filled("folder"))
     claims = requests.groupBy(place).agg(F.count_distinct("texto_buscado").alias("claimants"))
 
     final = files_in(listing, *Folder.CATALOGUE).select(*place, F.col("file_id").alias("final"))

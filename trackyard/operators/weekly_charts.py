@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.ordering import top_per_group
 from trackyard.conventions import BRAZIL, CHART_DEPTH, UNITED_STATES
 from trackyard.functions.names import song_key
+from trackyard.functions.nulls import filled
 from trackyard.functions.text import is_blank
 
 LOADED = "loaded"
@@ -23,7 +24,7 @@ def slot_problem() -> Column:
     return F.when(F.col("chart_date").isNull(), "no_date").when(~ranked, "bad_rank")
 
 
-def judge_rows(weekly: DataFrame, malformed: Column | None = None) -> DataFrame:
+def validate_rows(weekly: DataFrame, malformed: Column | None = None) -> DataFrame:
     """Each distinct row with a ``verdict`` and the ``row_count`` that shares it.
 
     Of equal valid rows one is ``loaded`` and the others are a ``repeat``. Rows for which ``malformed`` holds
@@ -44,7 +45,7 @@ def judge_rows(weekly: DataFrame, malformed: Column | None = None) -> DataFrame:
 
 def most_frequent(weekly: DataFrame, column: str, count: int = 10) -> DataFrame:
     """Per market, the values of ``column`` with the most rows that name a song."""
-    counts = weekly.dropna(subset=[column]).groupBy("market", column).agg(F.count("song").alias("appearances"))
+    counts = weekly.where(filled(column)).groupBy("market", column).agg(F.count("song").alias("appearances"))
     ranked = top_per_group(counts, ["market"], [F.desc("appearances"), column], count)
     return ranked.select("market", "place", column, "appearances")
 
@@ -71,7 +72,7 @@ def chart_runs(weekly: DataFrame, max_gap_days: int = 7) -> DataFrame:
 def survival(weekly: DataFrame) -> DataFrame:
     """Per market and length of stay in weeks, how many songs ended there and how many got at least that far."""
     stays = (
-        weekly.dropna(subset=["song", "artist"])
+        weekly.where(filled("song", "artist"))
         .where("weeks_on_board >= 1")
         .groupBy("market", "chart_id", "song", "artist")
         .agg(F.max("weeks_on_board").alias("weeks"))
@@ -125,7 +126,7 @@ def crossover_lag(weekly: DataFrame) -> DataFrame:
     the median keeps one counter per distinct number of days.
     """
     debuts = (
-        weekly.dropna(subset=["song", "artist", "chart_date"])
+        weekly.where(filled("song", "artist", "chart_date"))
         .groupBy(_caseless_key(), "market")
         .agg(F.min("chart_date").alias("debut"))
     )
@@ -143,7 +144,7 @@ def crossover_lag(weekly: DataFrame) -> DataFrame:
 def variety(weekly: DataFrame) -> DataFrame:
     """Estimated numbers of distinct songs and artists per market, by year and, merging the sketches, overall."""
     sketches = (
-        weekly.dropna(subset=["song", "artist", "chart_date"])
+        weekly.where(filled("song", "artist", "chart_date"))
         .groupBy("market", F.year("chart_date").alias("year"))
         .agg(
             F.hll_sketch_agg(F.xxhash64("song", "artist"), _SKETCH_BITS).alias("songs"),
@@ -157,8 +158,7 @@ def variety(weekly: DataFrame) -> DataFrame:
 
 
 def _placed(weekly: DataFrame) -> DataFrame:
-    named = F.col("song").isNotNull() & F.col("artist").isNotNull()
-    return weekly.where(named & F.col("chart_date").isNotNull() & F.col("chart_rank").between(1, CHART_DEPTH))
+    return weekly.where(filled("song", "artist", "chart_date") & F.col("chart_rank").between(1, CHART_DEPTH))
 
 
 def _song_weeks(weekly: DataFrame) -> DataFrame:

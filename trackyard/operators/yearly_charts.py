@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import with_row_number
 from trackyard.conventions import FIRST_YEAR, LAST_YEAR, SERIES_GENRES, STUDIED_GENRES, UNITED_STATES, UNKNOWN
+from trackyard.functions.nulls import filled
 from trackyard.functions.numbers import decade_label, decade_of
 from trackyard.functions.text import sentence_case
 
@@ -25,14 +26,15 @@ def artist_history(chart: DataFrame, artist: str) -> DataFrame:
 
 def decade_entries(chart: DataFrame, country: str, decade: int, genres: Sequence[str]) -> DataFrame:
     """The entries behind one decade's counts: a country's songs of the given genres."""
-    chosen = (F.col("country") == country) & F.col("chart_year").between(decade, decade + 9) & F.col("genre").isin(*genres)
+    in_decade = F.col("chart_year").between(decade, decade + 9)
+    chosen = (F.col("country") == country) & in_decade & F.col("genre").isin(*genres)
     return chart.where(chosen).select("row_id", "market", "chart_year", "chart_pos", "song", "artist", "genre")
 
 
 def country_year_counts(chart: DataFrame) -> DataFrame:
     """Rows per country of origin and year, and how many of them have each column filled."""
     return (
-        chart.dropna(subset=["country", "chart_year"])
+        chart.where(filled("country", "chart_year"))
         .groupBy("country", "chart_year")
         .agg(
             decade_of(F.col("chart_year")).alias("decade"),
@@ -67,7 +69,7 @@ def influence_counts(chart: DataFrame, genres: Mapping[str, Sequence[str]] = STU
     return (
         yearly.select("*", F.explode(periods).alias("grain", "period"))
         .withColumn("genre", F.explode(F.array("studied", F.lit(ALL))))
-        .dropna(subset=["genre", "period"])
+        .where(filled("genre", "period"))
         .groupBy("market", "country", "genre", "grain", "period")
         .agg(F.sum("songs").alias("songs"))
     )
@@ -108,7 +110,7 @@ def top_countries(chart: DataFrame) -> DataFrame:
 
     The two differ whenever a column-wise maximum of name and count would credit the wrong country.
     """
-    counts = chart.dropna(subset=["chart_year", "country"]).groupBy("market", "chart_year", "country").count()
+    counts = chart.where(filled("chart_year", "country")).groupBy("market", "chart_year", "country").count()
     return counts.groupBy("market", "chart_year").agg(
         F.max("count").alias("songs"),
         F.min_by("country", F.struct(-F.col("count"), "country")).alias("top_country"),
@@ -130,7 +132,7 @@ def market_influence(chart: DataFrame) -> DataFrame:
     country = F.nullif("country", F.lit(UNKNOWN))
     known = F.count(country)
     shares = (
-        chart.dropna(subset=["chart_year"])
+        chart.where(filled("chart_year"))
         .groupBy("market", decade_of(F.col("chart_year")).alias("decade"))
         .agg(
             F.count("*").alias("entries"),
@@ -147,7 +149,7 @@ def domestic_trend(chart: DataFrame) -> DataFrame:
     """Per market, the yearly slopes of United States and of domestic songs, and how the two move together."""
     placed, country = F.col("chart_pos").isNotNull(), F.col("country")
     yearly = (
-        chart.dropna(subset=["chart_year"])
+        chart.where(filled("chart_year"))
         .groupBy("market", "chart_year")
         .agg(
             F.count_if(placed & (country == UNITED_STATES)).alias("us"),

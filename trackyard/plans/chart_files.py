@@ -41,7 +41,8 @@ def chart_audio_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CHART_AUDIO_FETCH_JOB_SQL = f"""
 WITH found AS (
     SELECT song_key, {FIRST_LINK} AS video_url
-    FROM (SELECT DISTINCT {SONG_KEY} AS song_key FROM yearly_chart) LEFT JOIN {LATEST_SEARCHES} ON search_text = song_key
+    FROM (SELECT DISTINCT {SONG_KEY} AS song_key FROM yearly_chart)
+    LEFT JOIN {LATEST_SEARCHES} ON search_text = song_key
     WHERE song_key IS NOT NULL
 ), obtained AS (
     SELECT video_url, least(40, arg_max(duration_s, fetch_id)) AS kept_s FROM {GOOD_FETCHES} GROUP BY video_url

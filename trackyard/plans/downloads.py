@@ -141,5 +141,5 @@ FROM download_report GROUP BY 1
 
 
 def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of audio size and length, against which to judge the size limit and the cut."""
+    """Daily percentiles of audio size and length, against which to weigh the size limit and the cut."""
     return downloads.daily_fetch_quantiles(load(spark, data_dir, FETCH_LOG))

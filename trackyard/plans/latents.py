@@ -104,7 +104,8 @@ def approx_similar_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sound_alike_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each Brazilian chart song, the recent United States hit that sounds most like it."""
-    return sound_similarity.sound_alike_predecessors(load(spark, data_dir, YEARLY_CHART), load(spark, data_dir, CLIP_LATENTS))
+    chart, latents = load(spark, data_dir, YEARLY_CHART), load(spark, data_dir, CLIP_LATENTS)
+    return sound_similarity.sound_alike_predecessors(chart, latents)
 
 
 def genre_from_latents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ WITH cleaned AS (
         [[p] FOR p IN range(1, length(x) + 1)],
         lambda above, p: list_reduce(
             [[q] FOR q IN range(1, length(y) + 1)],
-            lambda line, q: list_append(line, if(x[p[1]] = y[q[1]], above[q[1]] + 1, greatest(line[-1], above[q[1] + 1]))),
+            lambda line, q: list_append(
+                line, if(x[p[1]] = y[q[1]], above[q[1]] + 1, greatest(line[-1], above[q[1] + 1]))
+            ),
             [0::BIGINT]
         ),
         [0::BIGINT FOR q IN range(length(y) + 1)]
@@ -141,7 +143,8 @@ def quality_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_SHARES_SQL = f"""
 WITH counts AS (
     SELECT categoria, count(similaridade) AS songs, nullif(sum(songs) OVER (), 0) AS total
-    FROM (VALUES ('Boas (>85)', 86, 100), ('Razoáveis (60-85)', 60, 85), ('Ruins (<60)', 0, 59)) bands(categoria, lo, hi)
+    FROM (VALUES ('Boas (>85)', 86, 100), ('Razoáveis (60-85)', 60, 85), ('Ruins (<60)', 0, 59))
+        AS bands(categoria, lo, hi)
     LEFT JOIN {_VERIFIED} ON similaridade BETWEEN lo AND hi GROUP BY categoria
 )
 SELECT categoria, songs, songs / total AS share, printf('%.1f%%', floor(songs * 1000 / total + 0.5) / 10) AS share_label
@@ -180,7 +183,8 @@ WITH summary AS (
     SELECT *, lo + (hi - lo) * (point_no - 1) / 199 AS score
     FROM (SELECT *, unnest(range(1, 201))::INT AS point_no FROM summary WHERE lo < hi)
 ), smooth AS (
-    SELECT *, list_avg([exp(-pow((score - s) / h, 2) / 2) FOR s IN scores]) / (h * sqrt(2 * pi())) AS density FROM points
+    SELECT *, list_avg([exp(-pow((score - s) / h, 2) / 2) FOR s IN scores]) / (h * sqrt(2 * pi())) AS density
+    FROM points
 )
 SELECT point_no, score, density, density * n * (hi - lo) / 20 AS curve FROM smooth
 """

@@ -65,14 +65,14 @@ def genre_tag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 GENRE_TAG_REPAIR_SQL = f"""
 WITH tags AS (
     SELECT artist, unnest(hit.tags).name AS tag, generate_subscripts(hit.tags, 1) AS n FROM {_LATEST_HITS}
-), judged AS (
+), checked AS (
     SELECT *, {trimmed("replace(lower(tag), '-', ' ')")} AS plain,
            plain IN ('pop', 'folk', 'rock', 'hip hop', 'jazz', 'rap', 'samba', 'sertanejo', 'funk') AS is_genre
     FROM tags
 )
 SELECT artist, min(tag) FILTER (n = 1) AS first_tag, coalesce(arg_min(plain, n) FILTER (is_genre), 'Unknown') AS genre,
        (min(n) FILTER (is_genre))::INT AS tag_no
-FROM (SELECT DISTINCT artist FROM artist_lookups) LEFT JOIN judged USING (artist) GROUP BY artist
+FROM (SELECT DISTINCT artist FROM artist_lookups) LEFT JOIN checked USING (artist) GROUP BY artist
 """
 
 

@@ -11,7 +11,8 @@ from trackyard.sources.scratch import materialize, scratch_path
 from trackyard.sources.tables import load, table_path
 
 _AUDIO_STATES = rf"""(
-    SELECT *, CASE WHEN result_name IN (SELECT file_name FROM stored_files WHERE folder = '{Folder.BEAT_REPORTS}') THEN 'done'
+    SELECT *, CASE WHEN result_name IN (SELECT file_name FROM stored_files WHERE folder = '{Folder.BEAT_REPORTS}')
+                   THEN 'done'
                    WHEN file_id IN (SELECT track_id FROM {FRAMES}) THEN 'pending' ELSE 'no_signal' END AS beat_state
     FROM (
         SELECT file_id, file_name, regexp_replace(file_name, '\.(mp3|wav|ogg|flac)$', '.txt') AS result_name

@@ -19,7 +19,9 @@ def best_hit_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.best_hits(spread(load(spark, data_dir, VIDEO_SEARCHES)))
 
 
-_LINKED_HITS = f"(SELECT *, search_text AS texto_buscado, title AS titulo_video_encontrado FROM {_HITS} WHERE link IS NOT NULL)"
+_LINKED_HITS = f"""(
+    SELECT *, search_text AS texto_buscado, title AS titulo_video_encontrado FROM {_HITS} WHERE link IS NOT NULL
+)"""
 BEST_HIT_BY_SCORE_SQL = f"""
 SELECT search_id, n::INT AS hit_no, link AS video_url, similaridade AS best_score,
        first(similaridade) OVER (PARTITION BY search_id ORDER BY n) AS first_score
@@ -47,7 +49,8 @@ def linked_search_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best video for each catalogue song among all titles collected so far."""
-    return searches.retrieve_videos(load(spark, data_dir, SONG_CATALOGUE), spread(load(spark, data_dir, VIDEO_SEARCHES)))
+    catalogue = load(spark, data_dir, SONG_CATALOGUE)
+    return searches.retrieve_videos(catalogue, spread(load(spark, data_dir, VIDEO_SEARCHES)))
 
 
 TITLE_RETRIEVAL_SQL = f"""

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackyard.plans.match_quality import scores_sql
 from trackyard.plans.sql_parts import FIRST_LINK, FRAMES, LATEST_LOOKUPS
-from trackyard.sources.schemas import ARTIST_LOOKUPS, DOWNLOAD_REPORT, FETCH_LOG, ONSET_FRAMES, VIDEO_SEARCHES, WEEKLY_CHART
+from trackyard.sources.schemas import (
+    ARTIST_LOOKUPS,
+    DOWNLOAD_REPORT,
+    FETCH_LOG,
+    ONSET_FRAMES,
+    VIDEO_SEARCHES,
+    WEEKLY_CHART,
+)
 from trackyard.sources.scratch import scratch_path
 from trackyard.sources.tables import table_path
 from trackyard.streaming import charts, downloads, segments

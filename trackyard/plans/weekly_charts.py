@@ -45,7 +45,7 @@ WITH gaps AS (
     SELECT *, chart_date - lag(chart_date) OVER (PARTITION BY chart_id, song, artist ORDER BY chart_date) AS gap
     FROM {_SONG_WEEKS}
 ), runs AS (
-    SELECT *, count(*) FILTER (gap IS NULL OR gap > 7) OVER (PARTITION BY chart_id, song, artist ORDER BY chart_date) AS n
+    SELECT *, 1 + count(*) FILTER (gap > 7) OVER (PARTITION BY chart_id, song, artist ORDER BY chart_date) AS n
     FROM gaps
 )
 SELECT chart_id, song, artist, n::INT AS run_no, min(chart_date) AS first_date, max(chart_date) AS last_date,

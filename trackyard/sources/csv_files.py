@@ -53,7 +53,7 @@ def read_csv(
     order; other absent optional columns are null. A line that does not fit the declared types stops the read,
     unless ``malformed_column`` names a column to receive its text.
     """
-    header, line_end = _read_header(spark, location)
+    header, layout = _inspect(spark, location)
     spelling = {table.aliases.get(name.lower(), name.lower()): name for name in header}
     absent = [name for name in table.columns if name not in spelling and name not in table.optional]
     if absent:
@@ -61,7 +61,7 @@ def read_csv(
 
     kinds = {spelling[name]: kind for name, kind in table.columns.items() if name in spelling}
     extra = [malformed_column] if malformed_column else []
-    reader = csv_reader(spark).option("lineSep", line_end)
+    reader = csv_reader(spark).options(**layout)
     if malformed_column:
         reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column)
     rows = reader.schema(
@@ -76,16 +76,23 @@ def read_csv(
     return rows.select(*(column(name, kind).alias(name) for name, kind in table.columns.items()), *extra)
 
 
-def _read_header(spark: SparkSession, location: str) -> tuple[list[str], str]:
-    """The column names and the line ending. Other encodings are refused, as Spark would garble them silently."""
-    lines = spark.read.text(location, lineSep="\n")
-    if lines.where(~F.is_valid_utf8("value")).count():
-        raise InputError(f"The CSV at '{location}' is unreadable: it is not encoded as UTF-8.")
-    first = lines.first()
-    if first is None:
+def _inspect(spark: SparkSession, location: str) -> tuple[list[str], dict]:
+    """The column names and the reader options that the files need, from one parallel pass over their lines.
+
+    Other encodings are refused, as Spark would garble them silently. Unless a field spans lines or a line is
+    all blank, the files can be split, so that even one huge file is read by many tasks.
+    """
+    lines, line = spark.read.text(location, lineSep="\n"), F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    unsplittable = (quotes % 2 == 1) | line.rlike(r"\A[\x00- ]+\z")
+    garbled, whole_files = lines.agg(F.bool_or(~F.is_valid_utf8(line)), F.bool_or(unsplittable)).first()
+    if garbled is None:
         raise InputError(f"The CSV at '{location}' is unreadable: it has no header.")
-    names = next(csv.reader([first.value.rstrip("\r")]))
-    return [name or _NO_SUCH_TEXT for name in names], "\r\n" if first.value.endswith("\r") else "\n"
+    if garbled:
+        raise InputError(f"The CSV at '{location}' is unreadable: it is not encoded as UTF-8.")
+    header = lines.first().value
+    names = [name or _NO_SUCH_TEXT for name in next(csv.reader([header.rstrip("\r")]))]
+    return names, {"lineSep": "\r\n" if header.endswith("\r") else "\n", "multiLine": whole_files}
 
 
 def _quoted(name: str) -> str:

@@ -10,30 +10,30 @@ def child(location: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     return store.exists(path)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     return store.exists(path) and store.getFileStatus(path).isDirectory()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute location with its scheme, which means the same on every machine."""
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     return store.makeQualified(path).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that a glob pattern matches, sorted."""
-    store, path = _resolve(spark, pattern)
+    store, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of one file that Spark would read at ``location``, found without listing them all."""
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     entries = store.listStatusIterator(path)
     while entries.hasNext():
         entry = entries.next()
@@ -46,6 +46,7 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.errors import naming_unreadable_input
-from trackyard.sources.locations import child
+from trackyard.sources.locations import child, resolve
+
+_scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -33,6 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     with naming_unreadable_input():
         rows.write.parquet(path)
+    _scope_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -44,6 +50,20 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     return table, counter.get["rows"]
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote inside the block. Use their DataFrames within it."""
+    written: list[str] = []
+    token = _scope_tables.set(written)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(token)
+        for table in written:
+            store, path = resolve(spark, table)
+            store.delete(path, True)
+
+
 @functools.cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="trackyard-", ignore_cleanup_errors=True)

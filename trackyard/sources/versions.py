@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from trackyard.errors import naming_unreadable_input
+from trackyard.errors import InputError, naming_unreadable_input
 from trackyard.sources.locations import child, matching
 
 _MARKER = "_SUCCESS"
@@ -35,7 +35,10 @@ def versions(spark: SparkSession, location: str) -> list[str]:
 
 def current(spark: SparkSession, location: str) -> str:
     """Where the data of ``location`` lies: its latest version, or the location itself if it has none."""
-    return (versions(spark, location) or [location])[-1]
+    finished = versions(spark, location)
+    if not finished and matching(spark, child(location, "version-*")):
+        raise InputError(f"The table at '{location}' has no finished version.")
+    return finished[-1] if finished else location
 
 
 def save_version(spark: SparkSession, writer: DataFrameWriter, location: str) -> str:

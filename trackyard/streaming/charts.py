@@ -6,53 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.conventions import UNKNOWN
-from trackyard.jobs.outputs import JobOutput, JobResult
+from trackyard.jobs.outputs import JobResult
 from trackyard.operators.origins import artist_origins
 from trackyard.operators.weekly_charts import slot_problem
 from trackyard.sources.schemas import ARTIST_LOOKUPS, WEEKLY_CHART
 from trackyard.sources.scratch import materialize
 from trackyard.sources.tables import read_table
-from trackyard.streaming.runner import first_arrivals, read_stream, run_stream
-from trackyard.streaming.sink import MergedTable
+from trackyard.streaming.runner import first_arrivals, read_stream, run_stream, stream_result
+from trackyard.streaming.sink import MergeRules
+
+# The fields of an entry stand in the order in which they decide between rows for the same place.
+CURRENT_CHARTS = MergeRules(
+    "current_charts",
+    "chart_id bigint, chart_date date, chart_rank int, "
+    "entry struct<received_at:timestamp_ntz, weeks_on_board:int, song:string, artist:string>",
+    {"entry": F.max},
+)
+REJECTED_ROWS = MergeRules("rejected_rows", f"{WEEKLY_CHART.ddl}, verdict string, copies bigint", {"copies": F.sum})
+ORIGIN_COUNTS = MergeRules(
+    "origin_counts", "market string, chart_year int, country string, entries bigint", {"entries": F.sum}
+)
 
 
 def upsert_weekly_charts(spark: SparkSession, *, weekly: str, output: str, every: str | None = None) -> JobResult:
     """Keep the latest row of every chart, date and rank, and quarantine rows that have no such place."""
-    out = JobOutput(spark, output)
-    # The fields of an entry stand in the order in which they decide between rows for the same place.
-    charts = MergedTable(
-        spark,
-        out.register("current_charts"),
-        "chart_id bigint, chart_date date, chart_rank int, "
-        "entry struct<received_at:timestamp_ntz, weeks_on_board:int, song:string, artist:string>",
-        {"entry": F.max},
-    )
-    quarantine = MergedTable(
-        spark, out.register("rejected_rows"), f"{WEEKLY_CHART.ddl}, verdict string, copies bigint", {"copies": F.sum}
-    )
+    charts, quarantine = CURRENT_CHARTS.table(spark, output), REJECTED_ROWS.table(spark, output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         entry = F.struct("received_at", "weeks_on_board", "song", "artist")
         charts.add(batch.where("verdict IS NULL").withColumn("entry", entry), batch_id)
         quarantine.add(batch.where("verdict IS NOT NULL").withColumn("copies", F.lit(1)), batch_id)
 
-    judged = read_stream(spark, weekly, WEEKLY_CHART).withColumn("verdict", slot_problem())
-    run_stream(judged, upsert, out.location("checkpoints/current_charts"), every)
+    checked = read_stream(spark, weekly, WEEKLY_CHART).withColumn("verdict", slot_problem())
+    run_stream(checked, upsert, charts.checkpoint, every)
+    return stream_result(read_current_charts(spark, output), charts, quarantine)
+
+
+def read_current_charts(spark: SparkSession, output: str) -> DataFrame:
+    """The charts that ``upsert_weekly_charts`` has saved so far."""
     fields = (f"entry.{name}" for name in ("song", "artist", "weeks_on_board", "received_at"))
-    return out.result(charts.read().select("chart_id", "chart_date", "chart_rank", *fields))
+    return CURRENT_CHARTS.table(spark, output).read().select("chart_id", "chart_date", "chart_rank", *fields)
 
 
 def count_origins(
     spark: SparkSession, *, weekly: str, lookups: str, output: str, every: str | None = None
 ) -> JobResult:
     """Keep running counts of distinct chart rows by market, year and the artist's country."""
-    out = JobOutput(spark, output)
-    counts = MergedTable(
-        spark,
-        out.register("origin_counts"),
-        "market string, chart_year int, country string, entries bigint",
-        {"entries": F.sum},
-    )
+    counts = ORIGIN_COUNTS.table(spark, output)
     countries = materialize(artist_origins(read_table(spark, lookups, ARTIST_LOOKUPS)).select("artist", "country"))
 
     def count(new_rows: DataFrame, batch_id: int) -> None:
@@ -63,5 +63,5 @@ def count_origins(
         counts.add(by_artist.join(countries, "artist", "left").fillna({"country": UNKNOWN}), batch_id)
 
     dated = read_stream(spark, weekly, WEEKLY_CHART).where("chart_date IS NOT NULL")
-    run_stream(first_arrivals(dated), count, out.location("checkpoints/origin_counts"), every)
-    return out.result(counts.read())
+    run_stream(first_arrivals(dated), count, counts.checkpoint, every)
+    return stream_result(counts.read(), counts)

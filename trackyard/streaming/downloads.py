@@ -12,34 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
-from trackyard.jobs.outputs import JobOutput, JobResult
+from trackyard.jobs.outputs import JobResult
 from trackyard.operators.attempts import attempts_after_searches, join_slots_into_bursts, slot_length, slot_start
 from trackyard.operators.downloads import attempt_outcome, first_link
 from trackyard.operators.match_quality import with_scores
 from trackyard.sources.schemas import DOWNLOAD_REPORT, FETCH_LOG, VIDEO_SEARCHES
-from trackyard.streaming.runner import first_arrivals, read_stream, run_stream
-from trackyard.streaming.sink import MergedTable
+from trackyard.streaming.runner import first_arrivals, read_stream, run_stream, stream_result
+from trackyard.streaming.sink import MergeRules
+
+HOURLY_OUTCOMES = MergeRules(
+    "hourly_outcomes",
+    "hour_start timestamp_ntz, outcome string, attempts bigint, total_bytes bigint",
+    {"attempts": F.sum, "total_bytes": F.sum},
+)
+ATTEMPT_SLOTS = MergeRules(
+    "attempt_slots",
+    "video_url string, slot timestamp_ntz, first_at timestamp_ntz, attempts bigint, errors bigint, "
+    "latest struct<fetched_at:timestamp_ntz, fetch_id:bigint, error_text:string>",
+    {"first_at": F.min, "attempts": F.sum, "errors": F.sum, "latest": F.max},
+)
+SEARCH_EVENTS = MergeRules(
+    "search_events", "day date, video_url string, at timestamp_ntz, is_search boolean, event_id bigint", {}
+)
+# An answer only ever grows, so one that saw just part of a search's interval does no harm.
+SEARCH_ATTEMPTS = MergeRules(
+    "search_attempts",
+    "search_id bigint, video_url string, attempts bigint, first_fetch_at timestamp_ntz",
+    {"attempts": F.max, "first_fetch_at": F.min},
+)
+SONG_STATUSES = MergeRules(
+    "song_statuses",
+    "texto_buscado string, reports bigint, "
+    "latest struct<logged_at:timestamp_ntz, row_id:bigint, status:string, similaridade:int>",
+    {"reports": F.sum, "latest": F.max},
+)
 
 
 def monitor_fetches(
     spark: SparkSession, *, fetches: str, output: str, max_delay: str | None = None, every: str | None = None
 ) -> JobResult:
     """Keep hourly counts and sizes of the download attempts by outcome."""
-    out = JobOutput(spark, output)
-    hourly = MergedTable(
-        spark,
-        out.register("hourly_outcomes"),
-        "hour_start timestamp_ntz, outcome string, attempts bigint, total_bytes bigint",
-        {"attempts": F.sum, "total_bytes": F.sum},
-    )
+    hourly = HOURLY_OUTCOMES.table(spark, output)
     attempts = _new_attempts(spark, fetches, max_delay).select(
         slot_start(F.col("fetched_at"), minutes=60).alias("hour_start"),
         attempt_outcome().alias("outcome"),
         F.lit(1).alias("attempts"),
         F.coalesce("size_bytes", F.lit(0)).alias("total_bytes"),
     )
-    run_stream(attempts, hourly.add, out.location("checkpoints/hourly_outcomes"), every)
-    return out.result(hourly.read())
+    run_stream(attempts, hourly.add, hourly.checkpoint, every)
+    return stream_result(hourly.read(), hourly)
 
 
 def find_retry_bursts(
@@ -49,14 +70,7 @@ def find_retry_bursts(
 
     The stream keeps ten-minute summaries, which are chained on reading, so a late attempt can unite two bursts.
     """
-    out = JobOutput(spark, output)
-    slots = MergedTable(
-        spark,
-        out.register("attempt_slots"),
-        "video_url string, slot timestamp_ntz, first_at timestamp_ntz, attempts bigint, errors bigint, "
-        "latest struct<fetched_at:timestamp_ntz, fetch_id:bigint, error_text:string>",
-        {"first_at": F.min, "attempts": F.sum, "errors": F.sum, "latest": F.max},
-    )
+    slots = ATTEMPT_SLOTS.table(spark, output)
     attempts = _new_attempts(spark, fetches, max_delay).select(
         "video_url",
         slot_start(F.col("fetched_at")).alias("slot"),
@@ -65,9 +79,14 @@ def find_retry_bursts(
         F.col("error_text").isNotNull().cast("int").alias("errors"),
         F.struct("fetched_at", "fetch_id", "error_text").alias("latest"),
     )
-    run_stream(attempts, slots.add, out.location("checkpoints/attempt_slots"), every)
-    summaries = slots.read().withColumns({"last_at": F.col("latest.fetched_at"), "last_error": F.col("latest.error_text")})
-    return out.result(join_slots_into_bursts(summaries))
+    run_stream(attempts, slots.add, slots.checkpoint, every)
+    return stream_result(read_retry_bursts(spark, output), slots)
+
+
+def read_retry_bursts(spark: SparkSession, output: str) -> DataFrame:
+    """The bursts among the attempts that ``find_retry_bursts`` has seen so far."""
+    last = {"last_at": F.col("latest.fetched_at"), "last_error": F.col("latest.error_text")}
+    return join_slots_into_bursts(ATTEMPT_SLOTS.table(spark, output).read().withColumns(last))
 
 
 def follow_searches(
@@ -78,52 +97,23 @@ def follow_searches(
     A stream-stream outer join would hold back the last searches and drop late rows. Both streams are saved
     instead, and each batch answers again just the searches whose video and time its events touch.
     """
-    out = JobOutput(spark, output)
-    history = MergedTable(
-        spark,
-        out.register("search_events"),
-        "day date, video_url string, at timestamp_ntz, is_search boolean, event_id bigint",
-        {},
-    )
-    # An answer only ever grows, so one that saw just part of a search's interval does no harm.
-    answers = MergedTable(
-        spark,
-        out.register("search_attempts"),
-        "search_id bigint, video_url string, attempts bigint, first_fetch_at timestamp_ntz",
-        {"attempts": F.max, "first_fetch_at": F.min},
-    )
+    history, answers = SEARCH_EVENTS.table(spark, output), SEARCH_ATTEMPTS.table(spark, output)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         arrived = history.add(batch, batch_id)
-        days = {day + timedelta(shift) for (day,) in arrived.select("day").distinct().collect() for shift in (-1, 0, 1)}
-        slot = slot_start(F.col("at"))
-        around = F.explode(F.array(slot - slot_length(), slot, slot + slot_length()))
-        touched = arrived.select("video_url", around.alias("slot")).distinct()
-
-        def nearby(events: DataFrame) -> DataFrame:
-            recent = events.where(F.col("day").isin(days)).withColumn("slot", slot)
-            return skew_join(recent, touched, touched.columns, "left_semi")
-
-        answers.add(attempts_after_searches(history.read(keep=nearby)), batch_id)
+        relevant = history.read(keep=lambda events: _near(events, arrived)) if batch_id else arrived
+        answers.add(attempts_after_searches(relevant), batch_id)
 
     found = read_stream(spark, searches, VIDEO_SEARCHES).select(first_link(), "searched_at", F.lit(True), "search_id")
     tried = read_stream(spark, fetches, FETCH_LOG).select("video_url", "fetched_at", F.lit(False), "fetch_id")
     events = found.union(tried).toDF("video_url", "at", "is_search", "event_id").where("video_url IS NOT NULL")
-    dated = events.withColumn("day", F.col("at").cast("date"))
-    run_stream(dated, answer, out.location("checkpoints/search_attempts"), every)
-    return out.result(answers.read())
+    run_stream(events.withColumn("day", F.col("at").cast("date")), answer, answers.checkpoint, every)
+    return stream_result(answers.read(), answers, history)
 
 
 def upsert_statuses(spark: SparkSession, *, report: str, output: str, every: str | None = None) -> JobResult:
     """Keep each song's latest report line with its match score, and the number of its lines."""
-    out = JobOutput(spark, output)
-    statuses = MergedTable(
-        spark,
-        out.register("song_statuses"),
-        "texto_buscado string, reports bigint, "
-        "latest struct<logged_at:timestamp_ntz, row_id:bigint, status:string, similaridade:int>",
-        {"reports": F.sum, "latest": F.max},
-    )
+    statuses = SONG_STATUSES.table(spark, output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         line = F.struct("logged_at", "row_id", "status", "titulo_video_encontrado")
@@ -132,9 +122,24 @@ def upsert_statuses(spark: SparkSession, *, report: str, output: str, every: str
         statuses.add(scored.withColumn("latest", F.struct("logged_at", "row_id", "status", "similaridade")), batch_id)
 
     lines = read_stream(spark, report, DOWNLOAD_REPORT).where("texto_buscado IS NOT NULL")
-    run_stream(lines, upsert, out.location("checkpoints/song_statuses"), every)
+    run_stream(lines, upsert, statuses.checkpoint, every)
+    return stream_result(read_song_statuses(spark, output), statuses)
+
+
+def read_song_statuses(spark: SparkSession, output: str) -> DataFrame:
+    """The statuses that ``upsert_statuses`` has saved so far."""
     fields = (f"latest.{name}" for name in ("row_id", "status", "similaridade"))
-    return out.result(statuses.read().select("texto_buscado", *fields, "reports"))
+    return SONG_STATUSES.table(spark, output).read().select("texto_buscado", *fields, "reports")
+
+
+def _near(events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The events on the videos of ``arrived``, in the same or a neighbouring slot. Other days are not scanned."""
+    days = {day + timedelta(shift) for (day,) in arrived.select("day").distinct().collect() for shift in (-1, 0, 1)}
+    slot = slot_start(F.col("at"))
+    around = F.explode(F.array(slot - slot_length(), slot, slot + slot_length()))
+    touched = arrived.select("video_url", around.alias("slot")).distinct()
+    on_those_days = events.where(F.col("day").isin(days)).withColumn("slot", slot)
+    return skew_join(on_those_days, touched, touched.columns, "left_semi")
 
 
 def _new_attempts(spark: SparkSession, fetches: str, max_delay: str | None) -> DataFrame:

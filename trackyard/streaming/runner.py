@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.errors import InputError
+from trackyard.jobs.outputs import JobResult
 from trackyard.sources import locations
 from trackyard.sources.schemas import Table
+from trackyard.streaming.sink import MergedTable
 
 # A backlog is worked off in micro-batches of about this many bytes for each core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -47,3 +49,7 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def stream_result(rows: DataFrame, *tables: MergedTable) -> JobResult:
+    return JobResult(rows, {table.rules.name: table.location for table in tables}, {})

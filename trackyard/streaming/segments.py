@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackyard.conventions import CLIP_SECONDS
-from trackyard.jobs.outputs import JobOutput, JobResult
+from trackyard.jobs.outputs import JobResult
 from trackyard.operators.rhythm import measured
 from trackyard.sources.schemas import ONSET_FRAMES
-from trackyard.streaming.runner import read_stream, run_stream
-from trackyard.streaming.sink import MergedTable
+from trackyard.streaming.runner import read_stream, run_stream, stream_result
+from trackyard.streaming.sink import MergeRules
 
 _SUMMARY = "revision bigint, frames bigint, mean_strength double, peak_strength double, peak_t double"
+TRACK_SEGMENTS = MergeRules(
+    "track_segments", f"track_id bigint, clip_no bigint, summary struct<{_SUMMARY}>", {"summary": F.max}
+)
 
 # Every state entry costs a Python call, so neighbouring segments share one.
 _SEGMENTS_PER_STRETCH = 12
@@ -33,13 +36,7 @@ def summarise_segments(
     The state of a short stretch of a track is its frames, so a late or stronger measurement revises just its
     own segment, and an endless track is only a long row of small states.
     """
-    out = JobOutput(spark, output)
-    segments = MergedTable(
-        spark,
-        out.register("track_segments"),
-        f"track_id bigint, clip_no bigint, summary struct<{_SUMMARY}>",
-        {"summary": F.max},
-    )
+    segments = TRACK_SEGMENTS.table(spark, output)
     revised = (
         measured(read_stream(spark, onsets, ONSET_FRAMES))
         .withColumn("stretch", F.floor(F.floor(F.col("t") / seconds) / _SEGMENTS_PER_STRETCH))
@@ -54,8 +51,13 @@ def summarise_segments(
         )
     )
     summaries = revised.select("track_id", "clip_no", F.struct(*revised.columns[2:]).alias("summary"))
-    run_stream(summaries, segments.add, out.location("checkpoints/track_segments"), every)
-    return out.result(segments.read().select("track_id", "clip_no", "summary.*").drop("revision"))
+    run_stream(summaries, segments.add, segments.checkpoint, every)
+    return stream_result(read_segments(spark, output), segments)
+
+
+def read_segments(spark: SparkSession, output: str) -> DataFrame:
+    """The latest revision of each segment that ``summarise_segments`` has saved so far."""
+    return TRACK_SEGMENTS.table(spark, output).read().select("track_id", "clip_no", "summary.*").drop("revision")
 
 
 def _pack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

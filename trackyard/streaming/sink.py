@@ -21,22 +21,41 @@ class _Part(NamedTuple):
     folder: str
 
 
+@dataclass(frozen=True)
+class MergeRules:
+    """A table's name and columns, and how two rows of one key become one.
+
+    ``merge`` names the aggregate that combines each value column, such as a sum for counts or a maximum for
+    an upsert; all other columns are the key.
+    """
+
+    name: str
+    ddl: str
+    merge: Mapping[str, Callable[[str], Column]]
+
+    def table(self, spark: SparkSession, output: str) -> MergedTable:
+        """The table that follows these rules in a job's output folder."""
+        return MergedTable(spark, child(output, self.name), self)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """Every micro-batch adds a folder of partial rows, and reading merges the rows of each key.
 
-    ``merge`` names the aggregate that combines each value column, such as a sum for counts or a maximum for
-    an upsert; all other columns are the key. A batch counts once however often it is written, which makes a
-    restart exact. Every ``fold`` folders are merged into one, and every ``fold`` of those again, so a reader
-    opens few.
+    A batch counts once however often it is written, which makes a restart exact. Every ``fold`` folders are
+    merged into one, and every ``fold`` of those again, so a reader opens few. Reading is safe at any time.
     """
 
     spark: SparkSession
     location: str
-    ddl: str
-    merge: Mapping[str, Callable[[str], Column]]
+    rules: MergeRules
     fold: int = 16
 
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream that feeds the table keeps its progress, so that the two stay together."""
+        return child(self.location, "_checkpoint")
+
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge and save the rows of one micro-batch, and return them as saved."""
         saved = self._save(self._merged(rows), batch_id, batch_id)
@@ -56,14 +75,14 @@ class MergedTable:
 
     @property
     def _schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return StructType.fromDDL(self.rules.ddl)
 
     @property
     def _key(self) -> list[str]:
-        return [name for name in self._schema.names if name not in self.merge]
+        return [name for name in self._schema.names if name not in self.rules.merge]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [combine(name).alias(name) for name, combine in self.merge.items()]
+        values = [combine(name).alias(name) for name, combine in self.rules.merge.items()]
         merged = rows.groupBy(self._key).agg(*values) if values else rows.select(self._key).distinct()
         return merged.to(self._schema)
 
@@ -74,8 +93,8 @@ class MergedTable:
 
     def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return from_records(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(*(part.folder for part in parts))
+            return from_records(self.spark, [], self.rules.ddl)
+        return self.spark.read.schema(self.rules.ddl).parquet(*(part.folder for part in parts))
 
     def _parts(self) -> list[_Part]:
         """The fewest finished folders that cover each batch exactly once."""
