@@ -95,8 +95,8 @@ def test_depths_take_the_shortest_path_from_any_start(spark):
     assert_rows(depths, [(0, 0), (50, 0), (1, 1), (2, 2), *((node, node - 2) for node in range(3, 15))])
 
 
-@pytest.mark.parametrize("crowd", [0, 3, 1000])
-def test_near_pairs_equal_brute_force(spark, crowd):
+@pytest.mark.parametrize(("max_edits", "crowd"), [(2, 0), (2, 3), (2, 1000), (1, 3), (3, 20)])
+def test_near_pairs_equal_brute_force(spark, max_edits, crowd):
     chance = random.Random(6)
 
     def texts():
@@ -104,9 +104,9 @@ def test_near_pairs_equal_brute_force(spark, crowd):
         return sorted(stems | {stem + "-SameArtist" for stem in sorted(stems)[::3]})
 
     lefts, rights = texts(), texts()
-    expected = [(a, b, edits) for a in lefts for b in rights if (edits := edit_distance(a, b)) <= 2]
+    expected = [(a, b, edits) for a in lefts for b in rights if (edits := edit_distance(a, b)) <= max_edits]
     sides = (spark.createDataFrame([(text,) for text in side], "text string") for side in (lefts, rights))
-    assert_rows(near_pairs(*sides, crowd=crowd), expected)
+    assert_rows(near_pairs(*sides, max_edits, crowd), expected)
 
 
 @pytest.mark.parametrize("crowd", [0, 1000])

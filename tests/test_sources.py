@@ -139,5 +139,7 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    wide = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
+    wide = spark.range(1000, numPartitions=2 * spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
+    file_per_core = materialize(wide.coalesce(spark.sparkContext.defaultParallelism))
+    assert spread(file_per_core) is file_per_core

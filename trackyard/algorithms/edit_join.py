@@ -1,82 +1,69 @@
-"""An exact join of texts that are at most two edits apart."""
+"""An exact join of texts that are only a few edits apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
-from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize_counted
 
-MAX_EDITS = 2
-_SEGMENTS = MAX_EDITS + 1
-
-# How much longer the other text is, which of its segments survived, and how far that segment moved.
-# Some surviving segment has no more edits before it than segments before it, and likewise after it.
-_OWN_SEGMENTS = [(0, segment, 0) for segment in range(_SEGMENTS)]
-_MOVED_SEGMENTS = [
-    (longer, segment, shift)
-    for longer in range(-MAX_EDITS, MAX_EDITS + 1)
-    for segment in range(_SEGMENTS)
-    for shift in range(-segment, segment + 1)
-    if abs(longer + shift) <= MAX_EDITS - segment
-]
 
-
-def near_pairs(left: DataFrame, right: DataFrame, crowd: int = 64) -> DataFrame:
-    """All pairs of a ``left`` and a ``right`` text within two edits, with their number of ``edits``.
+def near_pairs(left: DataFrame, right: DataFrame, max_edits: int = 2, crowd: int = 32) -> DataFrame:
+    """All pairs of a ``left`` and a ``right`` text within ``max_edits``, with their number of ``edits``.
 
     Both inputs hold one column of distinct texts. Two edits leave one of a text's three segments intact, so
-    texts meet on shared segments (Li et al., Pass-Join, 2011). Where more than ``crowd`` texts on each side
-    share a segment, as the songs of one artist do, they meet instead on what is left after deleting up to two
-    characters. That costs more per text but brings only near-equal texts together. Neither way loses a pair.
+    only texts that share a segment are compared (Li et al., Pass-Join, 2011). Where more than ``crowd`` texts
+    on each side share one, as the songs of one artist do, it is cut out and the same is done with what remains,
+    which is still as few edits apart. No pair is lost, and no crowd is ever compared with another.
     """
-    segments = _segments(left, _OWN_SEGMENTS, is_left=True).unionByName(
-        _segments(right, _MOVED_SEGMENTS, is_left=False)
-    )
-    smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
-    shared = segments.groupBy("signature").agg(smaller_side.alias("texts")).where(F.col("texts") > 0)
-    crowded = F.col("texts") > crowd
-    met, crowded_rows = materialize_counted(skew_join(segments, shared, "signature", "inner"), crowded)
-
-    pairs = _verified_pairs(met.where(~crowded))
-    if crowded_rows:
-        texts = met.where(crowded).select("text", "is_left")
-        texts = texts.repartition(busy_partitions(texts.sparkSession), "text").distinct()
-        pairs = pairs.unionByName(_verified_pairs(_deletions(texts)))
-    return pairs.distinct()
-
-
-def _segments(texts: DataFrame, placements: list[tuple[int, int, int]], is_left: bool) -> DataFrame:
-    text = F.col("text")
-
-    def signature(placement: Column) -> Column:
-        length, segment, shift = F.length(text) + placement[0], placement[1], placement[2]
-        start, end = ((length * number / _SEGMENTS).cast("int") for number in (segment, segment + 1))
-        return F.xxhash64(length, segment, F.substr(text, start + shift + 1, end - start))
-
-    listed = F.expr("array(" + ", ".join(f"array{placement}" for placement in placements) + ")")
-    signatures = F.array_distinct(F.transform(listed, signature))
-    return texts.toDF("text").select(text, F.lit(is_left).alias("is_left"), F.explode(signatures).alias("signature"))
-
-
-def _deletions(texts: DataFrame) -> DataFrame:
-    """One signature for each way to delete up to two characters. A place beyond the end deletes nothing."""
-
-    def without(text: Column, place: Column) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    text, shorter, first = F.col("text"), F.col("shorter"), F.col("first")
-    once = texts.select("*", F.explode(F.sequence(F.lit(1), F.length(text) + 1)).alias("first")).withColumn(
-        "shorter", without(text, first)
+    # `length` is that of the right text's remainder; a left text tries every length that a partner can have.
+    size = F.length("text")
+    partner_lengths = F.explode(F.sequence(F.greatest(size - max_edits, F.lit(0)), size + max_edits))
+    lefts = left.toDF("text").select("text", F.lit(True).alias("is_left"), partner_lengths.alias("length"))
+    rights = right.toDF("text").select("text", F.lit(False), size)
+    rows = lefts.union(rights).withColumns({"rest": F.col("text"), "bucket": F.lit(0)})
+
+    crowded = (F.col("smaller_side") > crowd) & (F.col("length") > max_edits)
+    found, crowded_rows = [], True
+    while crowded_rows:
+        rows = _without_one_segment(rows, max_edits)
+        smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("smaller_side")
+        shared = rows.groupBy("bucket").agg(smaller_side).where("smaller_side > 0")
+        met, crowded_rows = materialize_counted(skew_join(rows, shared, "bucket", "inner"), crowded)
+        found.append(_verified_pairs(met.where(~crowded), max_edits))
+        rows = met.where(crowded)
+    return functools.reduce(DataFrame.union, found).distinct()
+
+
+def _without_one_segment(rows: DataFrame, max_edits: int) -> DataFrame:
+    """One row for each segment that may be intact, which moves from the ``rest`` into the ``bucket``.
+
+    Some intact segment has no more edits before it than segments before it, and likewise after it. That
+    limits how far it can have shifted in the left text.
+    """
+    length, segment, shift = F.col("length"), F.col("segment"), F.col("shift")
+    placements = (f"struct({n} AS segment, {by} AS shift)" for n in range(max_edits + 1) for by in range(-n, n + 1))
+    start, end = ((length * number / (max_edits + 1)).cast("int") for number in (segment, segment + 1))
+    fits = (start + shift >= 0) & (F.abs(F.length("rest") - length - shift) <= max_edits - segment)
+    place, width = start + shift + 1, end - start
+    return (
+        rows.select("*", F.inline(F.expr(f"array({', '.join(placements)})")))
+        .where(fits & (F.col("is_left") | (shift == 0)))
+        .select(
+            "text",
+            "is_left",
+            (length - width).alias("length"),
+            F.overlay("rest", F.lit(""), place, width).alias("rest"),
+            F.xxhash64("bucket", length, segment, F.substr("rest", place, width)).alias("bucket"),
+        )
     )
-    twice = once.select("*", F.explode(F.sequence(first, F.length(shorter) + 1)).alias("second"))
-    return twice.select(text, "is_left", F.xxhash64(without(shorter, F.col("second"))).alias("signature"))
 
 
-def _verified_pairs(signed: DataFrame) -> DataFrame:
-    lefts = signed.where("is_left").select("signature", F.col("text").alias("left"))
-    rights = signed.where(~F.col("is_left")).select("signature", F.col("text").alias("right"))
-    edits = F.levenshtein("left", "right", MAX_EDITS)
-    return lefts.join(rights, "signature").select("left", "right", edits.alias("edits")).where("edits >= 0")
+def _verified_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
+    lefts = rows.where("is_left").select("bucket", F.col("text").alias("left"))
+    rights = rows.where("NOT is_left").select("bucket", F.col("text").alias("right"))
+    edits = F.levenshtein("left", "right", max_edits)
+    return lefts.join(rights, "bucket").select("left", "right", edits.alias("edits")).where("edits >= 0")

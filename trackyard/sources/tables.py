@@ -53,9 +53,10 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], ddl: str) ->
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work on each row.
+    """Give every core a share of a small scan of few files, ahead of costly work on each row.
 
-    A scan with enough splits, as any large table has, is returned as it is.
+    Such files often hold a single row group each, which only one task can read. A large table is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    is_narrow = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
+    return scan.repartition(cores) if is_narrow else scan
