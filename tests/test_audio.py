@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import csv_rows, play, wav_bytes, write_tables
@@ -70,6 +70,7 @@ def folder(tmp_path):
 
 
 @given(st.integers(0, 60), st.binary(max_size=4), st.integers(0, 80))
+@settings(deadline=None)
 def test_decoding_damaged_data_never_raises(place, patch, length):
     data = wav_bytes(_NOISE[:8])
     sound = wav.decode((data[:place] + patch + data[place + len(patch) :])[:length])

@@ -28,6 +28,8 @@ def test_variety_is_within_five_percent(frame):
     rows += [(date(2019, 1, 1), song, artist) for song, artist in [("ab", ""), ("a", "b"), ("", "ab"), ("", "")] * 3]
     unusable = [(None, "a", "b"), (date(2018, 1, 1), None, "b"), (date(2018, 1, 1), "a", None)]
     found = weekly_charts.variety(frame(WEEKLY_CHART, records("chart_date song artist", *rows, *unusable))).collect()
+    repeated = frame(WEEKLY_CHART, records("chart_date song artist", *rows[::-1], *rows[::7])).coalesce(1)
+    assert_rows(weekly_charts.variety(repeated), found)
     assert {row.period for row in found} == {"2019", "2020", "2021", "all"}
     for row in found:
         songs = {(song, artist) for day, song, artist in rows if row.period in ("all", str(day.year))}

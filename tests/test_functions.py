@@ -4,13 +4,14 @@ import random
 import re
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trackyard.functions import names, numbers, text
-from trackyard.functions.similarity import common_subsequence_length, quality_band, with_token_set_score
+from trackyard.functions.similarity import quality_band, subsequence_lengths, with_token_set_score
 
 
 def applied(spark, function, values, kind="string"):
@@ -107,9 +108,14 @@ def test_cleaning_equals_plain_python(spark):
     assert applied(spark, text.clean_title, titles) == list(map(cleaned, titles))
 
 
-@given(st.text("abcя😀 ", max_size=150), st.text("abcя😀 ", max_size=150))
-def test_subsequence_length_equals_the_full_table(left, right):
-    assert common_subsequence_length(left, right) == subsequence_by_table(left, right)
+_TEXTS = st.text("abcя😀\0", max_size=150) | st.text("abя", min_size=62, max_size=67)
+
+
+@given(st.lists(st.tuples(_TEXTS, _TEXTS), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_subsequence_lengths_equal_the_full_table(pairs):
+    found = subsequence_lengths(*map(pa.array, zip(*pairs)))
+    assert found.to_pylist() == [subsequence_by_table(*pair) for pair in pairs]
 
 
 def test_known_scores(spark):

@@ -122,6 +122,11 @@ def test_every_cluster_is_used_though_the_sample_misses_rare_vectors(spark, dist
     assert len(model.sizes) == min(distinct, 12) and model.sizes.sum() == 500 + distinct
 
 
+def test_vectors_that_barely_differ_get_clusters_of_their_own(spark):
+    points = spark.createDataFrame([([0.0, 1.0],), ([1e-40, 1.0],), ([1e38, 1.0],)], "vector array<float>")
+    assert fit_kmeans(points, 3, 12).sizes.tolist() == [1, 1, 1]
+
+
 def test_principal_axes_equal_the_covariance_spectrum(frame):
     vectors = np.vstack([blobs(200, 10, seed=6), np.zeros((2, 64))])
     axes = latent_models.principal_axes(frame(CLIP_LATENTS, clip_rows(vectors)))

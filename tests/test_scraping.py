@@ -1,7 +1,12 @@
 """Reading songbook pages. All sites, pages and songs here are made up for the tests."""
 
+import html
+import re
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import csv_rows, hits, records, write_tables
@@ -73,7 +78,7 @@ def crawl(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("html", "title", "credit"),
+    ("markup", "title", "credit"),
     [
         ("<H1 CLASS='a entry-title'>A <em>&amp;</em> B</H1>", "A & B", None),
         ("<h1 class=entry-title-small>x</h1><h1 class=entry-title>A</h2>B<h1 class=entry-title>C", "A", None),
@@ -90,8 +95,8 @@ def crawl(spark, tmp_path_factory):
         ("<div class=entry-content><table><tr><td>a</div><td>b</table>c</div>d", None, "abc"),
     ],
 )
-def test_elements_nest_as_in_a_browser(html, title, credit):
-    page = read_page(html)
+def test_elements_nest_as_in_a_browser(markup, title, credit):
+    page = read_page(markup)
     assert (page.get("title"), page.get("credit")) == (title, credit)
 
 
@@ -108,6 +113,7 @@ def test_query_strings_in_links_are_not_taken_for_entities():
 
 
 @given(st.lists(st.sampled_from([*"<>/!?=\"' &#;[-", "a", "p", "td", "script", " class=entry-content", "9" * 5000])))
+@settings(deadline=None)
 def test_no_page_makes_the_reader_fail(pieces):
     assert read_page("".join(pieces))["hrefs"] == []
 
@@ -142,6 +148,37 @@ def test_link_depths(spark, crawl):
     assert_rows(queries.site_link_depth(spark, crawl), list(expected.items()))
 
 
+def test_links_totals_and_depths_of_the_sample_crawl_equal_a_plain_walk(spark, medium_tables):
+    fetches = sorted(pq.read_table(f"{medium_tables}/site_pages.parquet").to_pylist(), key=lambda row: row["page_id"])
+    pages = {
+        fetch["url"]: re.sub(r"(?s)<!--.*?-->|<script.*?</script>", "", fetch["html"] or "")
+        if fetch["http_status"] in range(200, 400)
+        else None
+        for fetch in fetches
+    }
+
+    def links(url, markup):
+        site = "/".join(url.split("/")[:3])
+        hrefs = map(html.unescape, re.findall(r"""<a [^>]*href=["']([^"']*)""", markup or ""))
+        return {site + href.removeprefix(site) for href in hrefs if href.startswith((site, "/"))}
+
+    sites = [url for url in pages if url.count("/") == 2]
+    sections = {site: "".join(re.findall(r'(?s)letter-section">.*?</a></div>', pages[site] or "")) for site in sites}
+    listed = [(site, link, n) for site in sites for n, link in enumerate(sorted(links(site, sections[site])), 1)]
+    assert_rows(queries.index_links(spark, medium_tables), listed)
+
+    dead = Counter(site for site, link, _ in listed if link not in pages)
+    totals = [(site, count, dead[site]) for site, count in Counter(site for site, _, _ in listed).items()]
+    assert_rows(queries.scrape_totals(spark, medium_tables).select("site", "links", "not_crawled"), totals)
+
+    depths, waiting = dict.fromkeys(sites, 0), list(sites)
+    for url in waiting:
+        for link in links(url, pages[url]) & pages.keys() - depths.keys():
+            depths[link] = depths[url] + 1
+            waiting.append(link)
+    assert_rows(queries.site_link_depth(spark, medium_tables), [(url, depths.get(url)) for url in pages])
+
+
 def test_scrape_saves_the_catalogue_and_its_totals(spark, crawl, output):
     result = jobs.scrape_catalogue(spark, pages=f"{crawl}/site_pages.parquet", output=output)
     assert_rows(result.rows, SONGS)

@@ -137,9 +137,8 @@ def _spread_out(matrix: np.ndarray, clusters: int, random: np.random.Generator)
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    origin = np.median(centres, axis=0)
-    shifted = centres - origin
-    return (_squared_lengths(shifted) - 2 * (matrix - origin) @ shifted.T).argmin(axis=1)
+    """By true differences rather than a matrix product, so that even near-equal vectors can be told apart."""
+    return np.argmin([_squared_lengths(matrix - centre) for centre in centres], axis=0)
 
 
 def _squared_lengths(matrix: np.ndarray) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,32 +15,22 @@ POOR_BAND = "Ruim (<60)"
 FAIR_BAND = "Razoável (60-85)"
 GOOD_BAND = "Bom (>85)"
 
-
-def common_subsequence_length(left: str, right: str) -> int:
-    """Length of the longest common subsequence, by the bit-vector method of Crochemore et al. (2001)."""
-    if len(left) < len(right):
-        left, right = right, left
-    if not right:
-        return 0
-    places: dict[str, int] = {}
-    for place, character in enumerate(right):
-        places[character] = places.get(character, 0) | 1 << place
-    unmatched = every_place = (1 << len(right)) - 1
-    for character in left:
-        matched = unmatched & places.get(character, 0)
-        unmatched = (unmatched + matched) | (unmatched - matched)
-    return len(right) - (unmatched & every_place).bit_count()
+_WORD_BITS = 64
 
 
 def common_subsequence(left: Column, right: Column) -> Column:
-    """``common_subsequence_length`` of two non-null text columns."""
+    """The length of the longest common subsequence of two non-null text columns."""
+    # The flag keeps Spark from copying the call into a later filter and so running it twice.
+    return F.arrow_udf(subsequence_lengths, "int").asNondeterministic()(left, right)
 
-    @F.arrow_udf("int")
-    def subsequence_lengths(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(map(common_subsequence_length, lefts.to_pylist(), rights.to_pylist()), pa.int32())
 
-    # The flag keeps Spark from copying the call into a later filter and so running it twice.
-    return subsequence_lengths.asNondeterministic()(left, right)
+def subsequence_lengths(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    """The bit-vector method of Crochemore et al. (2001), with one bit per character of the right text."""
+    short = pc.less_equal(pc.max_element_wise(pc.utf8_length(lefts), pc.utf8_length(rights)), _WORD_BITS)
+    short, lengths = short.to_numpy(zero_copy_only=False), np.empty(len(lefts), np.int32)
+    lengths[short] = _all_at_once(lefts.filter(short), rights.filter(short))
+    lengths[~short] = list(map(_one_pair, lefts.filter(~short).to_pylist(), rights.filter(~short).to_pylist()))
+    return pa.array(lengths)
 
 
 def with_token_set_score(rows: DataFrame, left: str, right: str, name: str) -> DataFrame:
@@ -76,3 +68,30 @@ def _sorted_words(cleaned: Column) -> Column:
     """Distinct words in code point order. Latin-1 letters are dropped, as the established scores do."""
     plain = F.regexp_replace(cleaned, r"[\x80-\xff]", "")
     return F.sort_array(F.array_distinct(F.array_remove(F.split(plain, " "), "")))
+
+
+def _one_pair(left: str, right: str) -> int:
+    """Texts of any length, on Python's unbounded integers."""
+    places: dict[str, int] = {}
+    for place, character in enumerate(right):
+        places[character] = places.get(character, 0) | 1 << place
+    unmatched = every_place = (1 << len(right)) - 1
+    for character in left:
+        matched = unmatched & places.get(character, 0)
+        unmatched = (unmatched + matched) | (unmatched - matched)
+    return (~unmatched & every_place).bit_count()
+
+
+def _all_at_once(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
+    """The steps of ``_one_pair`` for a whole batch of texts that fit a machine word."""
+
+    def code_points(texts: pa.Array, padding: int) -> np.ndarray:
+        codes = np.array(texts.to_numpy(zero_copy_only=False), f"U{_WORD_BITS}").view(np.int32)
+        in_text = np.arange(_WORD_BITS) < pc.utf8_length(texts).to_numpy()[:, None]
+        return np.where(in_text, codes.reshape(-1, _WORD_BITS), padding)
+
+    right, unmatched = code_points(rights, padding=-1), ~np.zeros(len(rights), np.uint64)
+    for characters in code_points(lefts, padding=-2).T:
+        matched = unmatched & np.packbits(right == characters[:, None], bitorder="little").view("<u8")
+        unmatched = (unmatched + matched) | (unmatched - matched)
+    return np.bitwise_count(~unmatched)

@@ -133,11 +133,11 @@ def write_beat_reports(
 
     out = JobOutput(spark, output)
     reports = out.register("beat_reports")
-    states = materialize(beat_reports.report_states(files, frames, audio_folder, report_folder))
-    silent = states.where(F.col("beat_state") == beat_reports.NO_SIGNAL)
+    unreported = beat_reports.audio_tracks(files, audio_folder, report_folder).where("NOT reported")
+    waiting = materialize(_without_report(unreported, F.col("result_name"), reports))
+    lines, silent = beat_reports.compose_reports(waiting, frames)
+    lines = materialize(lines)
     out.save_csv("unanalysed_files", silent, no_signal=F.count("*"))
-    due = materialize(_without_report(beat_reports.reports_due(states), F.col("result_name"), reports))
-    lines = materialize(beat_reports.report_lines(due, frames))
     out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
     return out.result(lines)
 

@@ -10,10 +10,9 @@ from trackyard.conventions import Folder
 from trackyard.functions.names import beat_report_name
 from trackyard.operators import rhythm
 from trackyard.operators.storage import audio_files
+from trackyard.operators.tallies import category_shares
 from trackyard.sources.scratch import materialize
 
-DONE, PENDING, NO_SIGNAL = "done", "pending", "no_signal"
-
 # The lines of a report, the last of which repeats for every beat.
 FILE_LINE = "Arquivo: %s"
 TEMPO_LINE = "BPM Estimado: %s"
@@ -23,48 +22,39 @@ BEATS_LINE = "Tempos das Batidas (em segundos):"
 BEAT_LINE = "%.4f"
 
 
-def report_states(
-    listing: DataFrame,
-    onsets: DataFrame,
-    audio_folder: str = Folder.SELECTED,
-    report_folder: str = Folder.BEAT_REPORTS,
+def audio_tracks(
+    listing: DataFrame, audio_folder: str = Folder.SELECTED, report_folder: str = Folder.BEAT_REPORTS
 ) -> DataFrame:
-    """Each audio file with its ``result_name`` and ``beat_state``: done, pending, or without a signal."""
-    audio = audio_files(listing, audio_folder).select(
-        "file_id", "file_name", beat_report_name(F.col("file_name")).alias("result_name")
+    """Each audio file as a track, with the ``result_name`` of its report and whether it is ``reported`` already."""
+    tracks = audio_files(listing, audio_folder).select(
+        F.col("file_id").alias("track_id"), "file_name", beat_report_name(F.col("file_name")).alias("result_name")
     )
     reports = listing.where(F.col("folder") == report_folder).select(F.col("file_name").alias("result_name"))
-    tracks = rhythm.measured(onsets).select(F.col("track_id").alias("file_id"))
-    flagged = with_match_flag(with_match_flag(audio, reports, "reported"), tracks, "has_signal")
-    state = F.when(F.col("reported"), DONE).when(F.col("has_signal"), PENDING).otherwise(NO_SIGNAL)
-    return flagged.select(*audio.columns, state.alias("beat_state"))
-
-
-def coverage(states: DataFrame) -> DataFrame:
-    """The number and share of audio files in each of the three states."""
-    counts = [
-        F.struct(F.lit(state).alias("beat_state"), F.count_if(F.col("beat_state") == state).alias("files"))
-        for state in (DONE, PENDING, NO_SIGNAL)
-    ]
-    totals = states.agg(F.array(*counts).alias("states"), F.count("*").alias("total"))
-    return totals.select(F.inline("states"), "total").select(
-        "beat_state", "files", F.try_divide("files", "total").alias("share")
-    )
+    return with_match_flag(tracks, reports, "reported")
 
 
-def reports_due(states: DataFrame) -> DataFrame:
-    """One pending file per report name; of files that would share a report, the one with the least id."""
-    pending = states.where(F.col("beat_state") == PENDING).groupBy("result_name")
-    return pending.agg(F.min("file_id").alias("file_id"), F.min_by("file_name", "file_id").alias("file_name"))
+def coverage(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
+    """The number and share of tracks that have a report, wait for one, or lack the signal to get one."""
+    reported, has_signal = F.col("reported"), F.col("has_signal")
+    states = {"done": reported, "pending": ~reported & has_signal, "no_signal": ~reported & ~has_signal}
+    flagged = with_match_flag(tracks, rhythm.measured(onsets).select("track_id"), "has_signal")
+    return category_shares(flagged, states).drop("total").toDF("beat_state", "files", "share")
 
 
-def report_lines(due: DataFrame, onsets: DataFrame) -> DataFrame:
-    """The numbered lines of the reports that are due. Only their tracks are analysed."""
-    due = due.withColumnRenamed("file_id", "track_id")
-    marks = materialize(rhythm.beat_marks(skew_join(onsets, due, "track_id", "left_semi")))
+def compose_reports(tracks: DataFrame, onsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered report lines of the given tracks, and the tracks that have no signal to report on.
 
+    Only these tracks are analysed. Of those that would share a report, the one with the least id gets it.
+    """
+    marks = materialize(rhythm.beat_marks(skew_join(onsets, tracks, "track_id", "left_semi")))
+    starts = marks.where("beat_no = 0")
+    due = (
+        tracks.join(starts, "track_id", "left_semi")
+        .groupBy("result_name")
+        .agg(F.min("track_id").alias("track_id"), F.min_by("file_name", "track_id").alias("file_name"))
+    )
     heading = _heading()
-    headings = (
+    heading_lines = (
         due.join(rhythm.track_bpm(marks), "track_id", "left")
         .select("result_name", "track_id", F.posexplode(F.array(*heading)))
         .select("result_name", (F.col("pos") + 1).cast("bigint"), "track_id", "col")
@@ -72,21 +62,21 @@ def report_lines(due: DataFrame, onsets: DataFrame) -> DataFrame:
     beat_lines = skew_join(rhythm.beats(marks), due, "track_id", "inner").select(
         "result_name", F.col("beat_no") + len(heading), "track_id", F.format_string(BEAT_LINE, "beat_s")
     )
-    return headings.union(beat_lines).toDF("result_name", "line_no", "file_id", "line")
+    lines = heading_lines.union(beat_lines).toDF("result_name", "line_no", "file_id", "line")
+    return lines, tracks.join(starts, "track_id", "left_anti").select(F.col("track_id").alias("file_id"), "file_name")
 
 
 def report_pages(lines: DataFrame, page_lines: int = 10_000) -> DataFrame:
     """The text of each report in numbered pages, so that even the longest report is put together in parallel."""
     page_no = F.floor(F.col("line_no") / page_lines).alias("page_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    pages = lines.groupBy(F.col("result_name").alias("file_name"), page_no)
-    return pages.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"))
+    return lines.groupBy(F.col("result_name").alias("file_name"), page_no).agg(_as_text(in_order).alias("content"))
 
 
 def tracked_reports(tracked: DataFrame) -> DataFrame:
     """The ``result_name`` and whole ``text`` of the report for files whose beats were tracked in their audio."""
-    lines = F.concat(F.array(*_heading()), F.transform("beat_times", lambda time: F.format_string(BEAT_LINE, time)))
-    text = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+    beat_lines = F.transform("beat_times", lambda time: F.format_string(BEAT_LINE, time))
+    text = _as_text(F.concat(F.array(*_heading()), beat_lines))
     return tracked.select("file_id", beat_report_name(F.col("file_name")).alias("result_name"), text.alias("text"))
 
 
@@ -94,3 +84,7 @@ def _heading() -> list[Column]:
     tempo = F.when(F.col("bpm").isNull(), NO_TEMPO).otherwise(F.format_string("%.2f", "bpm"))
     named = [F.format_string(FILE_LINE, "file_name"), F.format_string(TEMPO_LINE, tempo)]
     return [*named, F.lit(RULE_LINE), F.lit(BEATS_LINE)]
+
+
+def _as_text(lines: Column) -> Column:
+    return F.concat(F.array_join(lines, "\n"), F.lit("\n"))

@@ -100,7 +100,7 @@ def _best_path(frame_nos: np.ndarray, strengths: np.ndarray, period: float) -> n
     first = frame_nos.min()
     series = np.zeros(frame_nos.max() - first + 1)
     series[frame_nos - first] = strengths
-    if not series.std():
+    if series.min() == series.max():
         return frame_nos[:0]
     series /= series.std()
 

@@ -22,6 +22,7 @@ MEASURES = ("similarity", "exact_subset", "wanted_covered", "found_covered", "ha
 
 _VOCABULARY_SIZE = 500
 _PENALTY = 0.5
+_TRAINING_ROWS_PER_TASK = 200_000
 _ROC_STEPS = 10_000
 
 
@@ -77,7 +78,9 @@ class MatchModel(NamedTuple):
         counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "extra_words", "word_counts")
         assembler = VectorAssembler(inputCols=[*MEASURES, "word_counts"], outputCol="features")
         learner = LogisticRegression(regParam=_PENALTY / (wrong + right), standardization=False, tol=1e-3)
-        fitted = learner.fit(assembler.transform(counter.transform(training)))
+        # Labelled lines are thinly spread, and every iteration visits each of their partitions.
+        gathered = training.repartition(math.ceil((wrong + right) / _TRAINING_ROWS_PER_TASK))
+        fitted = learner.fit(assembler.transform(counter.transform(gathered)))
         weights = fitted.coefficients.toArray().tolist()
         return cls(fitted.intercept, dict(zip(MEASURES, weights)), dict(zip(vocabulary, weights[len(MEASURES) :])))
 

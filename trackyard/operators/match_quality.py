@@ -16,6 +16,7 @@ from trackyard.conventions import FAIR_SCORE, GOOD_SCORE, Status
 from trackyard.functions.numbers import percent_label
 from trackyard.functions.similarity import with_token_set_score
 from trackyard.functions.text import clean_title
+from trackyard.operators.tallies import category_shares
 from trackyard.sources.scratch import materialize
 
 # The categories of the share summary with their least and greatest score. Here 85 is still fair.
@@ -100,16 +101,12 @@ def status_counts(report: DataFrame) -> DataFrame:
 
 def quality_shares(scored: DataFrame) -> DataFrame:
     """The number and share of good, fair and poor matches; always three rows."""
-    categories = [
-        F.struct(F.lit(name).alias("categoria"), F.count_if(F.col("similaridade").between(*edges)).alias("songs"))
-        for name, edges in SHARE_CATEGORIES.items()
-    ]
-    counts = scored.agg(F.array(*categories).alias("categories"), F.count("*").alias("total"))
-    return counts.select(F.inline("categories"), "total").select(
-        "categoria",
-        "songs",
-        F.try_divide("songs", "total").alias("share"),
-        percent_label(F.col("songs"), F.col("total")).alias("share_label"),
+    categories = {name: F.col("similaridade").between(*edges) for name, edges in SHARE_CATEGORIES.items()}
+    return category_shares(scored, categories).select(
+        F.col("category").alias("categoria"),
+        F.col("count").alias("songs"),
+        "share",
+        percent_label(F.col("count"), F.col("total")).alias("share_label"),
     )
 
 

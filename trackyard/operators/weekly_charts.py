@@ -14,7 +14,7 @@ from trackyard.functions.text import is_blank
 LOADED = "loaded"
 REPEAT = "repeat"
 
-# 2^14 registers give a sketch a standard error of 0.8%.
+# A theta sketch of 2^14 entries has a standard error of 0.8%, and its estimate does not depend on row order.
 _SKETCH_BITS = 14
 
 
@@ -147,13 +147,13 @@ def variety(weekly: DataFrame) -> DataFrame:
         weekly.where(filled("song", "artist", "chart_date"))
         .groupBy("market", F.year("chart_date").alias("year"))
         .agg(
-            F.hll_sketch_agg(F.xxhash64("song", "artist"), _SKETCH_BITS).alias("songs"),
-            F.hll_sketch_agg(F.xxhash64("artist"), _SKETCH_BITS).alias("artists"),
+            F.theta_sketch_agg(F.xxhash64("song", "artist"), _SKETCH_BITS).alias("songs"),
+            F.theta_sketch_agg(F.xxhash64("artist"), _SKETCH_BITS).alias("artists"),
         )
     )
     periods = sketches.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
     return periods.groupBy("market", "period").agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("songs", "artists"))
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in ("songs", "artists"))
     )
 
 

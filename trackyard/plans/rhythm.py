@@ -109,8 +109,8 @@ FROM timed GROUP BY track_id, duration_s
 
 def beat_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many selected audio files have a beat report, wait for one, or cannot get one."""
-    states = beat_reports.report_states(load(spark, data_dir, STORED_FILES), load(spark, data_dir, ONSET_FRAMES))
-    return beat_reports.coverage(states)
+    tracks = beat_reports.audio_tracks(load(spark, data_dir, STORED_FILES))
+    return beat_reports.coverage(tracks, load(spark, data_dir, ONSET_FRAMES))
 
 
 BEAT_COVERAGE_SQL = f"""
