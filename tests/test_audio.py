@@ -199,12 +199,15 @@ def test_other_formats_go_through_the_decoder(spark, folder, output, monkeypatch
 def test_reports_straight_from_a_folder_are_written_once(spark, tmp_path, output):
     (tmp_path / "steady.wav").write_bytes(wav_bytes(click_track(np.arange(1, 9, 0.5), 10), 2000))
     (tmp_path / "broken.wav").write_bytes(FILES["page.wav"])
-    first, second = (jobs.track_audio_beats(spark, folder=str(tmp_path), output=output, as_files=True) for _ in "12")
+    first = jobs.track_audio_beats(spark, folder=str(tmp_path), output=output, as_files=True)
+    (tmp_path / "steady.wav").write_bytes(b"must not be read again")
+    second = jobs.track_audio_beats(spark, folder=str(tmp_path), output=output, as_files=True)
     (report,) = Path(output, "beat_reports").iterdir()
     lines = report.read_text().splitlines()
     assert lines[:2] == ["Arquivo: steady.wav", "BPM Estimado: 120.00"]
     assert lines[4:] == [f"{time:.4f}" for time in np.arange(1, 9, 0.5)]
-    assert (first.totals["files"], second.totals["files"], second.totals["new_beat_reports"]) == (2, 1, 0)
+    assert (first.totals["new_beat_reports"], second.totals["new_beat_reports"]) == (1, 0)
+    assert rows_of(second.rows) == rows_of(first.rows)
 
 
 def test_a_clip_file_keeps_its_number_when_encoded(frame):

@@ -1,11 +1,13 @@
 """CSV, versioned tables, real folders and scratch space. Broken inputs here are made up for the tests."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.builders import csv_rows
@@ -118,6 +120,20 @@ def test_files_of_any_name_are_written_inside_their_folder_and_found_again(spark
     assert [path.name for path in tmp_path.iterdir()] == ["my files"]
 
 
+def test_a_file_that_cannot_be_opened_does_not_stop_the_others(spark, tmp_path):
+    (tmp_path / "fine").write_bytes(b"1")
+    (tmp_path / os.fsdecode(b"S\xe3o")).write_bytes(b"2")
+    files = with_contents(list_folders(spark, str(tmp_path)), str(tmp_path), "content")
+    assert_rows(files.select("file_name", "content"), [("fine", b"1"), ("S\ufffdo", b"")])
+
+
+def test_a_failed_file_write_leaves_no_partial_file(spark, tmp_path):
+    pieces = spark.createDataFrame([("a", 1, b"start"), ("a", 2, None)], "file_name string, n int, content binary")
+    with pytest.raises(PythonException):
+        write_files(pieces, str(tmp_path), order_by="n")
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

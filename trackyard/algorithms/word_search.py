@@ -8,71 +8,76 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join
 from trackyard.sources.scratch import materialize
 
-_ANY = ""
 
-
-def best_documents(searches: DataFrame, documents: DataFrame, crowd: int = 16) -> DataFrame:
+def best_documents(searches: DataFrame, documents: DataFrame, crowd: int = 4) -> DataFrame:
     """Answer searches of ``required`` and ``preferred`` words from documents of ``words`` and a ``rank``.
 
-    All three are arrays of distinct non-empty words. Of the documents with every required word, the one with
-    the most preferred words wins, and then the least ``rank``. Returns ``required``, ``preferred``, the
-    winner's ``rank`` and its number of ``matched`` preferred words, for each distinct search with an answer.
+    All three are arrays of distinct words. Of the documents with every required word, the one with the most
+    preferred words wins, and then the least ``rank``. Returns ``required``, ``preferred``, the winner's
+    ``rank`` and its number of ``matched`` preferred words, for each distinct search with an answer.
 
-    No word is dropped for being common. Searches instead enter by their rarest words, and share the work on
-    the common ones.
+    No word is dropped for being common. A search is instead split into lookups, one for each preferred word
+    that could be the rarest in the winner, with the ``tail`` of commoner ones, and one with an empty tail.
+    Lookups by a rare word meet few documents, and those by common words only are shared by many searches.
     """
-    documents = materialize(documents.groupBy("words").agg(F.min("rank").alias("rank")))
-    searches = materialize(_by_rarity(searches.select("required", "preferred").distinct(), documents))
-    candidates = _containing(searches.select("required", "rarest").distinct(), documents, crowd)
-
-    # A document is scored under the rarest preferred word that it holds, against that word's tail of commoner
-    # ones. Searches that differ only in rare words thus share their tails, and the empty tail fits any document.
-    wanted = F.col("wanted")
-    tails = F.transform(F.sequence(F.lit(1), F.size(wanted) + 1), lambda start: F.slice(wanted, start, F.size(wanted)))
-    steps = searches.select("required", "preferred", F.explode(tails).alias("tail"))
-    asked = steps.select("required", "tail", F.coalesce(F.get("tail", 0), F.lit(_ANY)).alias("word")).distinct()
-    offered = candidates.withColumn("word", F.explode(F.array_append(F.array_except("words", "required"), _ANY)))
-    merit = F.struct((-F.size(F.array_intersect("tail", "words"))).alias("lacking"), "rank")
-    best_by_tail = offered.join(asked, ["required", "word"]).groupBy("required", "tail").agg(F.min(merit).alias("best"))
-
-    answered = skew_join(steps, best_by_tail, ["required", "tail"], "inner")
+    distinct = documents.groupBy("words").agg(F.min("rank").alias("rank"))
+    documents = materialize(distinct.withColumn("document", F.monotonically_increasing_id()))
+    steps = materialize(_lookups(searches.select("required", "preferred").distinct(), documents))
+    candidates = _candidates(steps.select("required", "tail", "rarest").distinct(), documents, crowd)
+
+    needed = F.concat("required", F.slice("tail", 1, 1))
+    merit = F.struct((-F.size(F.array_intersect("tail", "words"))).alias("negated_matches"), "rank")
+    best_by_lookup = (
+        candidates.join(documents, "document")
+        .where(F.size(F.array_except(needed, "words")) == 0)
+        .groupBy("required", "tail")
+        .agg(F.min(merit).alias("best"))
+    )
+    answered = skew_join(steps, best_by_lookup, ["required", "tail"], "inner")
     best = answered.groupBy("required", "preferred").agg(F.min("best").alias("best"))
-    matched = F.size(F.array_intersect("required", "preferred")) - F.col("best.lacking")
+    matched = F.size(F.array_intersect("required", "preferred")) - F.col("best.negated_matches")
     return best.select("required", "preferred", "best.rank", matched.alias("matched"))
 
 
-def _by_rarity(searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the two ``rarest`` required words, and the other preferred words that occur at all, rarest first."""
+def _lookups(searches: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row per search and ``tail``, with the two ``rarest`` words that a document needs for it."""
     frequencies = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     terms = searches.where(F.size("required") > 0).withColumn("word", F.explode(F.array_union("required", "preferred")))
     is_required, occurs = F.array_contains("required", F.col("word")), F.col("count").isNotNull()
 
     def rarest_first(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("count", "word"))))["word"]
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("count", "word"))))
 
-    return (
+    ranked = (
         skew_join(terms, frequencies, "word")
         .groupBy("required", "preferred")
         .agg(
-            F.slice(rarest_first(is_required), 1, 2).alias("rarest"),
-            rarest_first(~is_required & occurs).alias("wanted"),
+            rarest_first(is_required).alias("musts"),
+            rarest_first(~is_required & occurs).alias("extras"),
             F.bool_and(occurs | ~is_required).alias("answerable"),
         )
         .where("answerable")
     )
+    tail = F.slice("extras", F.col("start"), F.size("extras"))
+    rarest = F.slice(F.sort_array(F.concat("musts", F.slice(tail, 1, 1))), 1, 2)
+    starts = ranked.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("extras") + 1)))
+    return starts.select("required", "preferred", tail["word"].alias("tail"), rarest["word"].alias("rarest"))
 
 
-def _containing(word_sets: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
-    """Pair each ``required`` set with the documents that hold all of it.
+def _candidates(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
+    """Pair each lookup with the id of every ``document`` that holds its rarest word.
 
-    A set is filed under its rarest word, or under its two rarest where more than ``crowd`` sets share the first.
+    Where more than ``crowd`` lookups share that word, the document must hold their second rarest too. Documents
+    and lookups meet on hashes of these words, which keeps the largest shuffle narrow.
     """
-    word_sets = word_sets.withColumn("first", F.col("rarest")[0])
-    entries = word_sets.groupBy("first").agg((F.count("*") > crowd).alias("crowded"))
-    second = F.coalesce(F.when(F.col("crowded"), F.get("rarest", 1)), F.lit(_ANY))
-    filed = skew_join(word_sets, entries, "first", "inner").select("required", "first", second.alias("second"))
-
-    seconds = F.when(F.col("crowded"), F.array_append("words", _ANY)).otherwise(F.array(F.lit(_ANY)))
-    postings = skew_join(documents.withColumn("first", F.explode("words")), entries, "first", "inner")
-    pairs = postings.withColumn("second", F.explode(seconds)).join(filed, ["first", "second"])
-    return pairs.where(F.size(F.array_except("required", "words")) == 0).select("required", "words", "rank")
+    lookups = lookups.withColumn("first", F.xxhash64(F.col("rarest")[0]))
+    entries = lookups.groupBy("first").agg((F.count("*") > crowd).alias("crowded"))
+    by_pair = F.col("crowded") & (F.size("rarest") > 1)
+    second = F.when(by_pair, F.xxhash64(F.get("rarest", 1))).otherwise(F.col("first"))
+    filed = skew_join(lookups, entries, "first").select("required", "tail", F.xxhash64("first", second).alias("entry"))
+
+    hashed = documents.select("document", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    postings = skew_join(hashed.withColumn("first", F.explode("hashes")), entries, "first", "inner")
+    seconds = F.when(F.col("crowded"), F.col("hashes")).otherwise(F.array("first"))
+    offered = postings.select("document", "first", F.explode(seconds).alias("second"))
+    return offered.select("document", F.xxhash64("first", "second").alias("entry")).join(filed, "entry")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 import shlex
 import sys
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from trackyard.errors import InputError
 from trackyard.jobs import audio, catalogue, charts, latents
-from trackyard.jobs.outputs import JobOutput, JobResult
+from trackyard.jobs.outputs import JobOutput, JobResult, log
 from trackyard.plans import named_queries
 from trackyard.session import build_session
 from trackyard.sources.scratch import scratch_scope
@@ -81,6 +82,8 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its output locations and totals as JSON. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
     job, spark = options.pop("job"), build_session(options.pop("master"))
     try:
         with scratch_scope(spark):

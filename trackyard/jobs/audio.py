@@ -99,13 +99,16 @@ def track_audio_beats(
 ) -> JobResult:
     """Estimate the tempo and the beat times of every audio file from its samples, and save them.
 
-    With ``as_files``, each readable file also gets a text report, and files that already have one are skipped.
+    With ``as_files``, each readable file also gets a text report. Files that already have one are skipped
+    and keep the row that an earlier run saved.
     """
     out = JobOutput(spark, output)
     files = list_audio(spark, listing, folder)
     if as_files:
         files = _without_report(files, beat_report_name(F.col("file_name")), out.location("beat_reports"))
     tracked = audio.tracked_beats(with_audio(files, folder, decode))
+    if as_files and out.version("tracked_beats"):
+        tracked = tracked.unionByName(out.read_table("tracked_beats").join(files, "file_id", "left_anti"))
     saved = out.save_table("tracked_beats", tracked, files=F.count("*"), with_tempo=F.count("bpm"))
     if as_files:
         reports = beat_reports.tracked_reports(saved.where(F.col("status") != audio.UNREADABLE))

@@ -13,7 +13,7 @@ from trackyard.jobs.outputs import JobOutput, JobResult, log
 from trackyard.operators import downloads, match_quality, scraping, storage
 from trackyard.operators.catalogue import merge_crawl
 from trackyard.operators.match_model import MatchModel, match_examples, prediction_quality
-from trackyard.sources import schemas, versions
+from trackyard.sources import schemas
 from trackyard.sources.scratch import materialize, materialize_counted
 from trackyard.sources.tables import locate, read_table, spread
 
@@ -124,14 +124,13 @@ def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fe
     After a stop, the same call resumes behind the last finished stage. After a finished run it starts anew.
     """
     out = JobOutput(spark, output)
-    finished_runs = versions.version_number(spark, out.location("stages/scored"))
+    finished_runs = out.version("stages/scored")
 
     def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        location = out.location(f"stages/{name}")
-        if versions.version_number(spark, location) > finished_runs:
-            log.info("Reusing the finished stage '%s'.", name)
-            return spark.read.parquet(versions.current(spark, location))
-        return out.save_table(f"stages/{name}", compute())
+        if out.version(name) > finished_runs:
+            log.info("Reusing the finished %s.", name)
+            return out.read_table(name)
+        return out.save_table(name, compute())
 
     def download() -> DataFrame:
         lines = materialize(
@@ -149,9 +148,9 @@ def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fe
         out.save_csv("good_matches", scored.where("good").drop("good"), good=F.count("*"))
         return scored.drop("busca_limpa", "titulo_limpo")
 
-    songs = stage("songs", lambda: _scrape(out, pages))
-    report = stage("report", download)
-    return out.result(stage("scored", score))
+    songs = stage("stages/songs", lambda: _scrape(out, pages))
+    report = stage("stages/report", download)
+    return out.result(stage("stages/scored", score))
 
 
 def _visits(spark: SparkSession, pages: str) -> DataFrame:

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trackyard.algorithms.joins import with_outranked_flag
+from trackyard.sources import versions
 from trackyard.sources.csv_files import csv_reader, csv_writer
 from trackyard.sources.folders import write_files
 from trackyard.sources.locations import child
-from trackyard.sources.versions import save_version
 
 log = logging.getLogger("trackyard")
 
@@ -44,6 +44,14 @@ class JobOutput:
         """The location of an output that the job writes by other means."""
         return self.outputs.setdefault(name, self.location(name))
 
+    def version(self, name: str) -> int:
+        """How often the named table has been saved here, by this run and earlier ones."""
+        return versions.version_number(self.spark, self.location(name))
+
+    def read_table(self, name: str) -> DataFrame:
+        """The latest version of a Parquet table that was saved here."""
+        return self.spark.read.parquet(versions.current(self.spark, self.location(name)))
+
     def save_table(self, name: str, rows: DataFrame, *partition_by: str, **totals: Column) -> DataFrame:
         saved = self._save(name, rows, lambda table: table.write.format("parquet").partitionBy(*partition_by), totals)
         return self.spark.read.schema(rows.schema).parquet(saved)
@@ -66,6 +74,6 @@ class JobOutput:
         observation = Observation()
         if totals:
             rows = rows.observe(observation, *(total.alias(label) for label, total in totals.items()))
-        self.outputs[name] = save_version(self.spark, writer_for(rows), self.location(name))
+        self.outputs[name] = versions.save_version(self.spark, writer_for(rows), self.location(name))
         self.totals.update(observation.get if totals else {})
         return self.outputs[name]

@@ -75,8 +75,7 @@ def with_contents(listing: DataFrame, root: str, column: str) -> DataFrame:
         for batch in batches:
             for row in (batch.slice(number, 1) for number in range(batch.num_rows)):
                 path = "/".join(filter(None, [base, row["folder"][0].as_py(), row["file_name"][0].as_py()]))
-                with store.open_input_file(path) as source:
-                    yield row.append_column(column, pa.array([source.read()], pa.binary()))
+                yield row.append_column(column, pa.array([_read_whole(store, path)], pa.binary()))
 
     names = listing.drop(column).repartition(busy_partitions(spark), "file_id")
     return names.mapInArrow(read_contents, f"{names.schema.toDDL()}, {column} binary")
@@ -126,6 +125,15 @@ def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) ->
     return written.agg(F.sum("added")).first()[0] or 0
 
 
+def _read_whole(store: fs.FileSystem, path: str) -> bytes:
+    """A file that has vanished or is locked reads as no bytes. Other errors fail the task, which Spark retries."""
+    try:
+        with store.open_input_file(path) as source:
+            return source.read()
+    except (FileNotFoundError, PermissionError):
+        return b""
+
+
 def _write_whole(store: fs.FileSystem, folder: str, name: str, pieces: Iterable[pa.Buffer]) -> None:
     """Write under a hidden draft name, which becomes ``name`` on success and is taken away on failure."""
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
@@ -158,5 +166,5 @@ def _entries(location: str) -> Iterator[tuple]:
         with os.scandir(path) as entries:
             for entry in entries:
                 if entry.is_file() or entry.is_dir():
-                    facts = entry.stat()
-                    yield entry.name, entry.is_dir(), facts.st_size, datetime.fromtimestamp(facts.st_mtime, UTC)
+                    name, facts = os.fsencode(entry.name).decode(errors="replace"), entry.stat()
+                    yield name, entry.is_dir(), facts.st_size, datetime.fromtimestamp(facts.st_mtime, UTC)
