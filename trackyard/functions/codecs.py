@@ -6,11 +6,10 @@ import shutil
 import subprocess
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from trackyard.errors import InputError
+from trackyard.functions.per_value import per_value
 from trackyard.functions.wav import Sound, decode, encode
 
 _DECODED_RATE, _DECODED_CHANNELS = 44100, 2
@@ -26,14 +25,7 @@ _TIMEOUT_SECONDS = 600
 def piped(content: Column, command: Sequence[str]) -> Column:
     """A struct of the command's ``output`` for non-null content or, where it fails, of the ``problem``."""
     _require(command)
-
-    @F.arrow_udf("output binary, problem string")
-    def pipe_files(files: pa.Array) -> pa.Array:
-        shape = pa.struct({"output": pa.binary(), "problem": pa.string()})
-        return pa.array([_run(command, file.as_py()) for file in files], shape)
-
-    # The flag keeps Spark from copying the call into a later filter and so running it twice.
-    return pipe_files.asNondeterministic()(content)
+    return per_value(content, lambda data: _run(command, data), "output binary, problem string")
 
 
 def as_wav(content: Column) -> Column:
@@ -45,11 +37,7 @@ def as_wav(content: Column) -> Column:
         pcm = None if decode(data) else _run(command, data)[0]
         return encode(Sound(_DECODED_RATE, _DECODED_CHANNELS, memoryview(pcm))) if pcm else data
 
-    @F.arrow_udf("binary")
-    def decode_files(files: pa.Array) -> pa.Array:
-        return pa.array([decode_one(file.as_py()) for file in files], pa.binary())
-
-    return decode_files.asNondeterministic()(content)
+    return per_value(content, decode_one, "binary")
 
 
 def _require(command: Sequence[str]) -> None:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from trackyard.conventions import LATENT_SIZE
+from trackyard.functions.per_value import per_value
 from trackyard.functions.wav import FULL_SCALE, decode
 
 # Takes mono samples between -1 and 1 and their rate; raises ValueError for a clip it cannot encode.
@@ -47,10 +46,4 @@ def encode_clip(wav: Column, encoder: Encoder) -> Column:
         latent = np.asarray(latent, np.float32).ravel()
         return (latent, None) if np.isfinite(latent).all() else (None, "not_finite")
 
-    @F.arrow_udf("latent array<float>, problem string")
-    def encode_clips(clips: pa.Array) -> pa.Array:
-        shape = pa.struct({"latent": pa.list_(pa.float32()), "problem": pa.string()})
-        return pa.array([encode_one(clip.as_py()) for clip in clips], shape)
-
-    # The flag keeps Spark from copying the call into a later filter and so running it twice.
-    return encode_clips.asNondeterministic()(wav)
+    return per_value(wav, encode_one, "latent array<float>, problem string")

@@ -9,9 +9,9 @@ from __future__ import annotations
 import re
 from html import entities, unescape
 
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from trackyard.functions.per_value import per_value
 
 # The tags and classes that mark each part of a songbook page.
 PAGE_PARTS = {
@@ -50,30 +50,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?)[0-9A-Za-z]{1,32}[;=]?")
 
-_PAGE = pa.struct(
-    {
-        "title": pa.string(),
-        "credit": pa.string(),
-        "hrefs": pa.list_(pa.string()),
-        "index_hrefs": pa.list_(pa.string()),
-    }
-)
-
 
 def page_content(html: Column) -> Column:
     """A struct of the raw ``title`` and ``credit`` texts, all ``hrefs``, and the ``index_hrefs`` among them."""
-
-    @F.arrow_udf("title string, credit string, hrefs array<string>, index_hrefs array<string>")
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read_page(page.as_py() or "") for page in pages], _PAGE)
-
-    # The flag keeps Spark from copying the call into a later filter and so running it twice.
-    return read_pages.asNondeterministic()(html)
+    return per_value(html, read_page, "title string, credit string, hrefs array<string>, index_hrefs array<string>")
 
 
-def read_page(html: str) -> dict:
+def read_page(html: str | None) -> dict:
     """The fields of ``page_content`` for one page. Any text is accepted."""
-    html, reader, place = re.sub(r"\r\n?", "\n", html), _PageReader(), 0
+    html, reader, place = re.sub(r"\r\n?", "\n", html or ""), _PageReader(), 0
     while markup := _MARKUP.search(html, place):
         reader.text(html[place : markup.start()])
         tag, place = markup["complete"] and markup["tag"].lower(), markup.end()

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trackyard.conventions import LATENT_SIZE
+from trackyard.functions.per_value import per_value
 
 
 def is_usable(latent: Column) -> Column:
@@ -65,20 +66,16 @@ def from_npy(content: Column) -> Column:
     """
     usual_header = _npy_header(LATENT_SIZE)
 
-    def load_one(data: bytes) -> np.ndarray | None:
+    def load_one(data: bytes | None) -> np.ndarray | None:
         try:
-            if data.startswith(usual_header):
+            if data and data.startswith(usual_header):
                 return np.frombuffer(data, "<f4", LATENT_SIZE, len(usual_header))
             array = npy.read_array(io.BytesIO(data)).astype(np.float32).squeeze()
         except ValueError:
             return None
         return (array.mean(axis=-1) if array.ndim > 1 else array).ravel()
 
-    @F.arrow_udf("array<float>")
-    def load_arrays(files: pa.Array) -> pa.Array:
-        return pa.array([load_one(data or b"") for data in files.to_pylist()], pa.list_(pa.float32()))
-
-    return load_arrays(content)
+    return per_value(content, load_one, "array<float>")
 
 
 def _npy_header(size: int) -> bytes:

@@ -6,10 +6,11 @@ import struct
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackyard.functions.per_value import per_value
+
 HEADER_BYTES = 44
 SAMPLE_BYTES = 2
 FULL_SCALE = 32768
@@ -57,29 +58,31 @@ def encode(sound: Sound) -> bytes:
 
 def cut(wav: Column, seconds: int, first_only: bool = False) -> Column:
     """A struct of ``sample_rate``, ``channels`` and consecutive playable ``pieces``; null if unreadable."""
-    shape = pa.struct({"sample_rate": pa.int32(), "channels": pa.int32(), "pieces": pa.list_(pa.binary())})
 
-    def cut_one(sound: Sound) -> tuple:
+    def cut_file(data: bytes | None) -> tuple | None:
+        if (sound := decode(data)) is None:
+            return None
         step = seconds * sound.sample_rate * sound.channels * SAMPLE_BYTES
         starts = range(0, len(sound.pcm), step)[: 1 if first_only else None]
         pieces = [encode(sound._replace(pcm=sound.pcm[start : start + step])) for start in starts]
         return sound.sample_rate, sound.channels, pieces
 
-    return _per_sound(wav, cut_one, shape, "sample_rate int, channels int, pieces array<binary>")
+    return per_value(wav, cut_file, "sample_rate int, channels int, pieces array<binary>")
 
 
 def block_levels(wav: Column, per_second: int) -> Column:
     """A struct of ``sample_rate``, ``block_frames`` and the mean absolute ``levels`` of all whole blocks."""
-    shape = pa.struct({"sample_rate": pa.int32(), "block_frames": pa.int64(), "levels": pa.list_(pa.float64())})
 
-    def measure_one(sound: Sound) -> tuple:
+    def measure_file(data: bytes | None) -> tuple | None:
+        if (sound := decode(data)) is None:
+            return None
         samples, block_frames = sound.samples(), sound.sample_rate // per_second
         blocks = len(samples) // block_frames if block_frames else 0
         whole = samples[: blocks * block_frames].reshape(blocks, block_frames * sound.channels)
         totals = np.abs(whole, dtype=np.int32).sum(axis=1, dtype=np.int64)
         return sound.sample_rate, block_frames, totals / whole.shape[1] / FULL_SCALE
 
-    return _per_sound(wav, measure_one, shape, "sample_rate int, block_frames bigint, levels array<double>")
+    return per_value(wav, measure_file, "sample_rate int, block_frames bigint, levels array<double>")
 
 
 def piece_frames(piece: Column, channels: Column) -> Column:
@@ -101,13 +104,3 @@ def _pcm_layout(chunk: memoryview) -> tuple[int, int] | None:
         (coding,) = struct.unpack_from("<H", chunk, 24)
     fits_header = 0 < channels * SAMPLE_BYTES < 2**16 and 0 < sample_rate * channels * SAMPLE_BYTES < 2**32
     return (sample_rate, channels) if coding == _PCM and bits == 16 and fits_header else None
-
-
-def _per_sound(wav: Column, action, shape: pa.StructType, ddl: str) -> Column:
-    @F.arrow_udf(ddl)
-    def on_sounds(files: pa.Array) -> pa.Array:
-        sounds = (decode(file.as_py()) for file in files)
-        return pa.array([sound and action(sound) for sound in sounds], shape)
-
-    # The flag keeps Spark from copying the call into a later filter and so running it twice.
-    return on_sounds.asNondeterministic()(wav)

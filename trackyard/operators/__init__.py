@@ -1 +1,4 @@
-"""The domain logic, as functions from DataFrames to DataFrames. They neither read inputs nor save results."""
+"""The domain logic, as functions from DataFrames to DataFrames.
+
+They know no input or output locations. Most are lazy; those that need a result twice save it to scratch space.
+"""

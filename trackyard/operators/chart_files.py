@@ -40,14 +40,15 @@ def matches_per_year(
 
     Counts are multiplied, so the pairs themselves are never formed.
     """
-    file_counts = _stems(files, stem).groupBy("name_song").count()
-    matched = skew_join(_named(chart).where(filled("chart_year")), file_counts, "name_song", "inner")
+    file_counts = _stems(files, stem).groupBy("name_song").agg(F.count("*").alias("files"))
+    song_counts = _named(chart).where(filled("chart_year")).groupBy("name_song", "chart_year").count()
+    matched = skew_join(song_counts, file_counts, "name_song", "inner")
     study_years = chart.sparkSession.range(first_year, last_year + 1, numPartitions=1)
     years = (
-        matched.select("chart_year", "count")
+        matched.select("chart_year", (F.col("count") * F.col("files")).alias("pairs"))
         .union(study_years.select(F.col("id").cast("int"), F.lit(0)))
         .groupBy("chart_year")
-        .agg(F.sum("count").alias("matches"))
+        .agg(F.sum("pairs").alias("matches"))
     )
     fewest = F.min(F.nullif("matches", F.lit(0))).alias("fewest")
     calendar = years.agg(F.collect_list(F.struct("chart_year", "matches")).alias("years"), fewest)
@@ -63,12 +64,12 @@ def missing_songs(chart: DataFrame, files: DataFrame, stem: Stem = short_stem) -
     """The distinct chart entries that no file matches."""
     entries = _entries(chart)
     present = _stems(files, stem).select("name_song").distinct()
-    return skew_join(entries, present, "name_song", "left_anti").select(entries.columns).distinct()
+    return skew_join(entries, present, "name_song", "left_anti").select(entries.columns)
 
 
 def missing_counts(chart: DataFrame, files: DataFrame, stem: Stem = short_stem, top: int = 10) -> DataFrame:
     """Distinct entries, missing entries and the obtained share, by year and for each of the top positions."""
-    entries = with_match_flag(_entries(chart).distinct(), _stems(files, stem).select("name_song"), "obtained")
+    entries = with_match_flag(_entries(chart), _stems(files, stem).select("name_song"), "obtained")
     position = F.when(F.col("chart_pos").between(1, top), F.col("chart_pos"))
     buckets = F.create_map(F.lit("year"), "chart_year", F.lit("position"), position)
     every_position = chart.sparkSession.range(1, top + 1, numPartitions=1)
@@ -136,7 +137,7 @@ def _named(chart: DataFrame) -> DataFrame:
 
 
 def _entries(chart: DataFrame) -> DataFrame:
-    return _named(chart).select("chart_id", "chart_year", "chart_pos", "country", "genre", "name_song")
+    return _named(chart).select("chart_id", "chart_year", "chart_pos", "country", "genre", "name_song").distinct()
 
 
 def _stems(files: DataFrame, stem: Stem) -> DataFrame:

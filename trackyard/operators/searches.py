@@ -55,7 +55,7 @@ def linked_groups(searches: DataFrame) -> DataFrame:
     The songs of a video are tied to its least song only, which connects them with one edge each.
     """
     songs = searches.select(searched_song(F.col("search_text")).alias("song"), F.col("hits.link").alias("links"))
-    hits = songs.select("song", F.explode("links").alias("link")).where(F.col("link") != "")
+    hits = songs.select("song", F.explode("links").alias("link")).where(F.col("link") != "").distinct()
     hubs = hits.groupBy("link").agg(F.min("song").alias("hub"), F.max("song").alias("last")).where("hub != last")
     components = connected_components(skew_join(hits, hubs, "link", "inner").select("song", "hub"))
 
