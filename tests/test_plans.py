@@ -70,7 +70,9 @@ def test_costly_python_runs_once(plans_of, name):
     assert len(set(re.findall(r"pythonUDF\d+", plans))) == 1
 
 
-@pytest.mark.parametrize("name", ["audio_head_cut_job", "audio_onset_envelope", "clip_latent_encoding_job"])
+@pytest.mark.parametrize(
+    "name", ["audio_head_cut_job", "audio_onset_envelope", "audio_beat_tracking", "clip_latent_encoding_job"]
+)
 def test_audio_is_not_shuffled(plans_of, name):
     assert nodes(plans_of(name), "Exchange") == 0
 

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.builders import csv_rows, records, write_tables
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from trackyard.jobs.audio import keep_track_heads, write_beat_reports
 from trackyard.operators import rhythm
-from trackyard.operators.beat_tracking import steady_beats, track_beats
+from trackyard.operators.beat_tracking import steady_beats, tempo_by_autocorrelation
 from trackyard.plans import rhythm as queries
 from trackyard.sources.schemas import ONSET_FRAMES
 from trackyard.sources.tables import load
@@ -35,9 +35,9 @@ def test_beats_and_tempo_across_block_edges(spark, ragged_tracks, many_partition
     assert_matches_sql(rhythm.clip_tempo(marks), queries.CLIP_TEMPO_SQL, ragged_tracks)
 
 
-@pytest.mark.parametrize("block_frames", [20, 33])
+@pytest.mark.parametrize("block_frames", [7, 20, 33])
 def test_autocorrelation_across_block_edges(spark, ragged_tracks, block_frames):
-    tempo = rhythm.tempo_by_autocorrelation(load(spark, ragged_tracks, ONSET_FRAMES), block_frames=block_frames)
+    tempo = tempo_by_autocorrelation(load(spark, ragged_tracks, ONSET_FRAMES), block_frames=block_frames)
     assert_matches_sql(tempo, queries.TEMPO_AUTOCORRELATION_SQL, ragged_tracks)
 
 
@@ -51,8 +51,7 @@ def test_steady_pulse_ignores_off_beats_and_block_edges(frame):
     whole = sorted(steady_beats(onsets).collect())
     assert [(row.beat_no, round(row.t * 20)) for row in whole] == expected
     assert whole[0].bpm == pytest.approx(1200 / 11, rel=0.01)
-    in_blocks = track_beats(rhythm.grid_frames(onsets), 20, block_seconds=20)
-    assert sorted(rows_of(in_blocks, "beat_no", "frame_no")) == expected
+    assert_rows(steady_beats(onsets, block_frames=400), whole)
 
 
 def test_kept_frames_are_saved(spark, edge_tables, output):

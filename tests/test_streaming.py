@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, the batch boundaries and the stops in between."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -78,6 +79,14 @@ def test_watermark_keeps_attempts_within_the_delay(spark, tmp_path, output):
     assert_rows(result.rows.select("hour_start", "attempts"), [(at(0), 2), (at(days=3), 1), (at(days=10), 2)])
 
 
+def test_a_delivery_with_an_old_file_date_is_not_skipped(spark, tmp_path, output):
+    for number, age_days in enumerate([0, 0, 400]):
+        delivery = write_table(tmp_path / "log" / f"{number}.parquet", FETCH_LOG, [{"fetch_id": number}])
+        os.utime(delivery, (time.time() - age_days * 86_400,) * 2)
+        result = downloads.monitor_fetches(spark, fetches=str(tmp_path / "log"), output=output)
+    assert rows_of(result.rows, "attempts") == [(3,)]
+
+
 def test_searches_and_attempts_of_one_busy_video_in_any_order(spark, tmp_path, output):
     chance = random.Random(1)
 

@@ -205,17 +205,17 @@ def _topped_up(best: DataFrame, rows: DataFrame, count: int) -> DataFrame:
     return _best(pairs.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity")), count)
 
 
-def _exact_bars(rows: DataFrame, scopes: DataFrame, query_count: int, count: int) -> dict:
-    """For a few hundred queries, the similarity of the last of their true neighbours."""
+def _exact_bars(rows: DataFrame, scopes: DataFrame, query_count: int, count: int) -> DataFrame:
+    """For a few hundred queries, the similarity of the last of their true neighbours as ``bar``."""
     audited = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(query_count)) < _AUDITED_QUERIES
     exact = _best(_search(rows.where(~F.col("is_query") | audited), scopes, count, few_queries=True), count)
-    return dict(exact.groupBy("id").min("similarity").collect())
+    return materialize(exact.groupBy("id").agg(F.min("similarity").alias("bar")))
 
 
-def _recall(best: DataFrame, bars: dict) -> float:
+def _recall(best: DataFrame, bars: DataFrame) -> float:
     """The share of the audited queries' neighbours that are as similar as true ones."""
-    audited = best.where(F.col("id").isin(list(bars))).collect()
-    return np.mean([row.similarity >= bars[row.id] - _COSINE_NOISE for row in audited] or [True])
+    reached = (F.col("similarity") >= F.col("bar") - _COSINE_NOISE).cast("int")
+    return best.join(bars, "id").agg(F.coalesce(F.avg(reached), F.lit(1.0))).first()[0]
 
 
 def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

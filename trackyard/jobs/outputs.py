@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from trackyard.algorithms.joins import with_outranked_flag
 from trackyard.sources import versions
@@ -53,7 +54,7 @@ class JobOutput:
         return self.spark.read.parquet(versions.current(self.spark, self.location(name)))
 
     def save_table(self, name: str, rows: DataFrame, *partition_by: str, **totals: Column) -> DataFrame:
-        saved = self._save(name, rows, lambda table: table.write.format("parquet").partitionBy(*partition_by), totals)
+        saved = self._save(name, rows, lambda table: _parquet_writer(table).partitionBy(*partition_by), totals)
         return self.spark.read.schema(rows.schema).parquet(saved)
 
     def save_csv(self, name: str, rows: DataFrame, **totals: Column) -> DataFrame:
@@ -70,10 +71,17 @@ class JobOutput:
             log.info("%s: %s", name, value)
         return JobResult(rows, self.outputs, self.totals)
 
-    def _save(self, name: str, rows: DataFrame, writer_for, totals: dict[str, Column]) -> str:
+    def _save(
+        self, name: str, rows: DataFrame, writer_for: Callable[[DataFrame], DataFrameWriter], totals: dict[str, Column]
+    ) -> str:
         observation = Observation()
         if totals:
             rows = rows.observe(observation, *(total.alias(label) for label, total in totals.items()))
         self.outputs[name] = versions.save_version(self.spark, writer_for(rows), self.location(name))
         self.totals.update(observation.get if totals else {})
         return self.outputs[name]
+
+
+def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    # Parquet would buffer 100 rows before it first looks at their size, and a row may hold megabytes of audio.
+    return rows.write.format("parquet").option("parquet.page.size.row.check.min", 4)

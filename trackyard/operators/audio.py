@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.conventions import CLIP_MARKER, CLIP_SECONDS, HEAD_SECONDS, ONSET_RATE
-from trackyard.functions import codecs, wav
+from trackyard.functions import codecs, pulse, wav
 from trackyard.functions.encoding import Encoder, encode_clip, spectral_summary
 from trackyard.functions.names import before_last_dot, clip_name
-from trackyard.operators.beat_tracking import track_beats
-from trackyard.sources.scratch import materialize
 
 OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
 
@@ -53,7 +51,13 @@ def clips(files: DataFrame, seconds: int = CLIP_SECONDS) -> DataFrame:
 
 def onset_envelope(files: DataFrame, rate: int = ONSET_RATE) -> DataFrame:
     """``rate`` blocks per second, each with its mean ``level`` and, as ``strength``, its rise over the last."""
-    return _envelope_rows(_stored(files).select("file_id", wav.block_levels(F.col("wav"), rate).alias("blocks")))
+    measured = _stored(files).select("file_id", wav.block_levels(F.col("wav"), rate).alias("blocks"))
+    steps = F.arrays_zip(F.col("blocks.levels").alias("level"), _rises(F.col("blocks.levels")).alias("strength"))
+    blocks = measured.select(
+        "file_id", "blocks.sample_rate", "blocks.block_frames", F.posexplode(steps).alias("block_no", "step")
+    )
+    t = F.col("block_no") * F.col("block_frames") / F.col("sample_rate")
+    return blocks.select("file_id", "block_no", t.alias("t"), "step.*")
 
 
 def tracked_beats(files: DataFrame) -> DataFrame:
@@ -61,27 +65,24 @@ def tracked_beats(files: DataFrame) -> DataFrame:
 
     ``status`` is ``ok``, ``no_pulse`` for audio in which nothing repeats, ``empty`` or ``unreadable``.
     """
-    levels = wav.block_levels(F.col("wav"), _TRACKING_RATE).alias("blocks")
-    measured = materialize(_stored(files).select("file_id", "file_name", levels))
-    rises = _envelope_rows(measured).where("strength > 0")
-    grid = rises.withColumnsRenamed({"file_id": "track_id", "block_no": "frame_no"}).drop("t", "level")
-
-    # A file is a single value, which bounds its list of beats.
-    pulses = (
-        track_beats(grid, _TRACKING_RATE)
-        .groupBy(F.col("track_id").alias("file_id"))
-        .agg(F.max("period").alias("period"), F.sort_array(F.collect_list("frame_no")).alias("frame_nos"))
+    places, strengths = F.transform("strengths", lambda _, place: place), F.col("strengths")
+    tracked = (
+        _stored(files)
+        .select("file_id", "file_name", wav.block_levels(F.col("wav"), _TRACKING_RATE).alias("blocks"))
+        .withColumn("strengths", F.coalesce(_rises(F.col("blocks.levels")), F.array()))
+        .withColumn("scores", pulse.lag_scores(places, strengths, pulse.longest_lag(_TRACKING_RATE)))
+        .withColumn("period", pulse.beat_period(F.col("scores"), _TRACKING_RATE))
+        .withColumn("path", pulse.beat_places(places, strengths, F.col("period")))
     )
     block_s = F.col("blocks.block_frames") / F.col("blocks.sample_rate")
-    status = _status(F.col("blocks"), F.get("blocks.levels", 0))
-    times = F.coalesce(F.transform("frame_nos", lambda frame_no: frame_no * block_s), F.array())
-    return measured.join(pulses, "file_id", "left").select(
+    status = _status(F.col("blocks"), F.get(strengths, 0))
+    return tracked.select(
         "file_id",
         "file_name",
         F.when((status == OK) & F.col("period").isNull(), "no_pulse").otherwise(status).alias("status"),
         (60 / (F.col("period") * block_s)).alias("bpm"),
-        F.size(times).alias("beats"),
-        times.alias("beat_times"),
+        F.size("path").alias("beats"),
+        F.transform("path", lambda place: place * block_s).alias("beat_times"),
     )
 
 
@@ -118,17 +119,6 @@ def _status(if_readable: Column, if_audible: Column) -> Column:
     return F.when(if_readable.isNull(), UNREADABLE).when(if_audible.isNull(), EMPTY).otherwise(OK)
 
 
-def _envelope_rows(measured: DataFrame) -> DataFrame:
-    levels = F.col("blocks.levels")
-    previous = F.slice(F.concat(F.slice(levels, 1, 1), levels), 1, F.size(levels))
-    steps = F.arrays_zip(levels.alias("level"), previous.alias("previous"))
-    blocks = measured.select(
-        "file_id", "blocks.sample_rate", "blocks.block_frames", F.posexplode(steps).alias("block_no", "step")
-    )
-    return blocks.select(
-        "file_id",
-        "block_no",
-        (F.col("block_no") * F.col("block_frames") / F.col("sample_rate")).alias("t"),
-        "step.level",
-        F.greatest(F.col("step.level") - F.col("step.previous"), F.lit(0.0)).alias("strength"),
-    )
+def _rises(levels: Column) -> Column:
+    """How far each level lies above the one before it, and 0 where it does not."""
+    return F.transform(levels, lambda level, place: F.greatest(level - F.get(levels, place - 1), F.lit(0.0)))

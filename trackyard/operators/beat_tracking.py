@@ -1,122 +1,88 @@
-"""A steady pulse from an onset series, after Ellis, "Beat Tracking by Dynamic Programming" (2007).
+"""Tempo and a steady pulse from the way an onset series repeats.
 
-Unlike plain peak picking, this passes over off-beat notes and keeps counting through a missing one.
+A track is packed into blocks of a bounded number of frames. Each also carries a margin of its neighbours'
+frames, so that blocks can be worked on apart, and a long track is shared among tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import with_row_number
 from trackyard.conventions import ONSET_RATE
-from trackyard.functions.nulls import filled
-from trackyard.operators.rhythm import BLOCK_SECONDS, autocorrelation, grid_frames
+from trackyard.functions import pulse
+from trackyard.functions.vectors import vector_sum
+from trackyard.operators.rhythm import BLOCK_SECONDS, measured
 from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize
 
-SLOWEST_BPM = 40
-LIKELIEST_BPM = 120
-FASTEST_BPM = 240
+BLOCK_FRAMES = BLOCK_SECONDS * ONSET_RATE
 
-# How dearly a gap that differs from the period is paid for, in standard deviations of onset strength.
-_TIGHTNESS = 100
-_MARGIN_SECONDS = 15
+# The best path through a block has settled on the pulse well within this many frames.
+_SETTLING_FRAMES = 15 * ONSET_RATE
 
 
-def beat_periods(grid: DataFrame, rate: int) -> DataFrame:
-    """The beat ``period`` in frames of each track whose onsets repeat at all.
-
-    Autocorrelation is weighted towards a moderate tempo, since half and double the true period score well too.
-    The true period seldom is a whole number of frames, so each lag is taken together with its two neighbours.
-    """
-    shortest, longest = max(2, 60 * rate // FASTEST_BPM), 60 * rate // SLOWEST_BPM
-    scores = F.col("scores")
-
-    def candidate(lag: Column) -> Column:
-        below, at, above = (scores[lag + step] - F.col("floor") for step in (-1, 0, 1))
-        period = lag + F.try_divide(above - below, below + at + above)
-        prior = F.exp(-0.5 * F.log2(period * LIKELIEST_BPM / (60 * rate)) ** 2)
-        return F.struct(((below + at + above) * prior).alias("merit"), period.alias("period"))
-
-    best = F.array_max(F.transform(F.sequence(F.lit(shortest), F.lit(longest)), candidate))
-    return (
-        autocorrelation(grid, longest + 1, BLOCK_SECONDS * rate)
-        .withColumn("floor", F.array_min(scores))
-        .select("track_id", best["period"].alias("period"))
-        .where(filled("period"))
+def tempo_by_autocorrelation(
+    onsets: DataFrame, min_lag: int = 5, max_lag: int = 20, block_frames: int = BLOCK_FRAMES
+) -> DataFrame:
+    """Per track, the lag at which its onsets repeat best, the tempo of that lag and how regular it is."""
+    blocks = _blocks(onsets, block_frames, before=0, after=max_lag)
+    candidates = F.slice("scores", min_lag + 1, max_lag - min_lag + 1)
+    best_score = F.when(F.array_max(candidates) > 0, F.array_max(candidates))
+    best_lag = (F.array_position(candidates, best_score) + min_lag - 1).cast("int")
+    return _track_scores(blocks, max_lag, block_frames).select(
+        "track_id",
+        best_lag.alias("best_lag"),
+        (60 * ONSET_RATE / best_lag).alias("bpm"),
+        F.try_divide(best_score, F.col("scores")[0]).alias("regularity"),
     )
 
 
-def track_beats(grid: DataFrame, rate: int, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """The beats of ``track_id``, ``frame_no``, ``strength`` rows, as ``beat_no``, ``frame_no`` and ``period``.
-
-    Each block of a track is solved with a margin on both sides, in which the best path settles, and then
-    reports only its own beats. Long tracks are thus shared among tasks.
-    """
-    block_frames = block_seconds * rate
-    margin = min(_MARGIN_SECONDS * rate, block_frames)
-    grid = materialize(grid)
-
-    @F.arrow_udf("array<bigint>")
-    def best_paths(frame_nos: pa.Array, strengths: pa.Array, periods: pa.Array) -> pa.Array:
-        columns = (column.to_numpy(zero_copy_only=False) for column in (frame_nos, strengths, periods))
-        return pa.array(list(map(_best_path, *columns)), pa.list_(pa.int64()))
-
-    def block_of(frame_no: Column) -> Column:
-        return F.floor(frame_no / block_frames)
-
-    frame_no = F.col("frame_no")
-    blocks = (
-        grid.withColumn("block", F.explode(F.sequence(block_of(frame_no - margin), block_of(frame_no + margin))))
-        .groupBy("track_id", "block")
-        .agg(F.collect_list(F.struct("frame_no", "strength")).alias("frames"))
+def steady_beats(onsets: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFrame:
+    """Every track's numbered beats, in seconds into the file, each with the track's tempo."""
+    blocks = materialize(_blocks(onsets, block_frames, before=_SETTLING_FRAMES, after=_SETTLING_FRAMES))
+    periods = _track_scores(blocks, pulse.longest_lag(ONSET_RATE), block_frames).select(
+        "track_id", pulse.beat_period(F.col("scores"), ONSET_RATE).alias("period")
     )
     # Blocks are small but slow to solve, so their number of tasks must not be chosen by their size.
-    pulsing = skew_join(blocks, beat_periods(grid, rate), "track_id", "inner").repartition(
-        busy_partitions(grid.sparkSession), "track_id", "block"
-    )
-    path = best_paths("frames.frame_no", "frames.strength", "period")
-    paths = pulsing.select("track_id", "block", "period", F.explode(path).alias("frame_no"))
-    own_beats = materialize(paths.where(block_of(frame_no) == F.col("block")).drop("block"))
-    return with_row_number(own_beats, ["track_id"], ["frame_no"], "beat_no")
-
-
-def steady_beats(onsets: DataFrame) -> DataFrame:
-    """The tracked beats of an analyser's onset series, in seconds into the file, with each track's tempo."""
-    return track_beats(grid_frames(onsets), ONSET_RATE).select(
+    tasks = busy_partitions(onsets.sparkSession)
+    timed = skew_join(blocks, periods, "track_id").repartition(tasks, "track_id", "start")
+    path = pulse.beat_places(F.col("frames.place"), F.col("frames.strength"), F.col("period"))
+    own_beats = timed.withColumn("path", path).select("track_id", "start", "period", F.explode("path").alias("place"))
+    beats = own_beats.where(F.col("place").between(0, block_frames - 1)).select(
         "track_id",
-        "beat_no",
-        (F.col("frame_no") / ONSET_RATE).alias("t"),
+        ((F.col("start") + F.col("place")) / ONSET_RATE).alias("t"),
         (60 * ONSET_RATE / F.col("period")).alias("bpm"),
     )
+    return with_row_number(materialize(beats), ["track_id"], ["t"], "beat_no").select("track_id", "beat_no", "t", "bpm")
 
 
-def _best_path(frame_nos: np.ndarray, strengths: np.ndarray, period: float) -> np.ndarray:
-    """The frames that gather the most onset strength while staying about one period apart."""
-    first = frame_nos.min()
-    series = np.zeros(frame_nos.max() - first + 1)
-    series[frame_nos - first] = strengths
-    if series.min() == series.max():
-        return frame_nos[:0]
-    series /= series.std()
+def _blocks(onsets: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
+    """Per track and block, the ``frames`` on an even grid, each with its ``place`` from the block's ``start``."""
+    frame_no = F.col("frame_no")
+    grid = (
+        measured(onsets)
+        .groupBy("track_id", F.floor(F.col("t") * ONSET_RATE + 0.5).alias("frame_no"))
+        .agg(F.max("strength").alias("strength"))
+    )
+    needed_in = F.sequence(F.floor((frame_no - after) / block_frames), F.floor((frame_no + before) / block_frames))
+    place = frame_no - F.col("start")
+    return (
+        grid.withColumn("block", F.explode(needed_in))
+        .withColumn("start", F.col("block") * block_frames)
+        .groupBy("track_id", "start")
+        .agg(
+            F.collect_list(F.struct(place.alias("place"), "strength")).alias("frames"),
+            F.bool_or(place.between(0, block_frames - 1)).alias("has_own_frames"),
+        )
+        .where("has_own_frames")
+    )
 
-    gaps = np.arange(round(2 * period), max(1, round(period / 2)) - 1, -1)
-    penalties = _TIGHTNESS * np.log(gaps / period) ** 2
-    padded = np.concatenate([np.zeros(gaps[0]), series])
-    totals = padded[gaps[0] :]
-    predecessors = np.lib.stride_tricks.sliding_window_view(padded, len(gaps))[: len(series)]
-    # Frames closer than the least gap cannot precede one another, so that many are solved at once.
-    for start in range(0, len(series), gaps[-1]):
-        here = slice(start, start + gaps[-1])
-        totals[here] += (predecessors[here] - penalties).max(axis=1)
 
-    path = [totals.argmax()]
-    while (previous := path[-1] - gaps[(predecessors[path[-1]] - penalties).argmax()]) >= 0:
-        path.append(previous)
-    path = np.array(path[::-1])
-    audible = np.flatnonzero(series[path] >= series[path].mean() / 2)
-    return path[audible[0] : audible[-1] + 1] + first if len(audible) else frame_nos[:0]
+def _track_scores(blocks: DataFrame, max_lag: int, block_frames: int) -> DataFrame:
+    """Per track, the lag ``scores`` of all its blocks together. Each pair of frames counts in exactly one block."""
+    scores = pulse.lag_scores(F.col("frames.place"), F.col("frames.strength"), max_lag, block_frames)
+    scored = blocks.select("track_id", scores.alias("scores"))
+    return scored.groupBy("track_id").agg(vector_sum("scores", max_lag + 1).alias("scores"))

@@ -50,6 +50,7 @@ def matches_per_year(
         .groupBy("chart_year")
         .agg(F.sum("pairs").alias("matches"))
     )
+    # One count per calendar year is few enough to fit one row, next to their minimum.
     fewest = F.min(F.nullif("matches", F.lit(0))).alias("fewest")
     calendar = years.agg(F.collect_list(F.struct("chart_year", "matches")).alias("years"), fewest)
     return calendar.select(F.inline("years"), "fewest").select(

@@ -34,14 +34,21 @@ def select_clips(listing: DataFrame, matches: DataFrame, folders: Sequence[str]
     return names.select("new_name", "first.*", "copies")
 
 
+def unencoded_clips(listing: DataFrame, latents: DataFrame) -> DataFrame:
+    """One row per stored clip without a usable latent: the work list for the next encoder run."""
+    lacking = _stored_clips(listing).join(_encoded_ids(latents), F.col("file_id") == F.col("clip_id"), "left_anti")
+    return lacking.select("file_id", "folder", "file_name")
+
+
 def latent_coverage(listing: DataFrame, latents: DataFrame) -> DataFrame:
-    """Per folder and track, how many clips have a usable latent, and the names of those that lack one."""
-    clips = listing.where(
-        F.col("folder").endswith(f"/{Folder.CLIPS}") & ~F.col("is_dir") & is_clip_name(F.col("file_name"))
-    )
+    """Per folder and track, how many clips have a usable latent, and the names of those that lack one.
+
+    Only the lacking names are gathered. For tracks that lack millions, ``unencoded_clips`` gives them as rows.
+    """
     encoded = F.count("clip_id")
     return (
-        clips.join(_encoded_ids(latents), F.col("file_id") == F.col("clip_id"), "left")
+        _stored_clips(listing)
+        .join(_encoded_ids(latents), F.col("file_id") == F.col("clip_id"), "left")
         .groupBy("folder", track_of_clip(F.col("file_name")).alias("track"))
         .agg(
             F.count("*").alias("clips"),
@@ -95,5 +102,10 @@ def export_plan(latents: DataFrame) -> DataFrame:
     return checked.select("npy_name", "clip_id", "latent", problem.alias("problem"))
 
 
+def _stored_clips(listing: DataFrame) -> DataFrame:
+    in_clip_folder = F.col("folder").endswith(f"/{Folder.CLIPS}")
+    return listing.where(in_clip_folder & ~F.col("is_dir") & is_clip_name(F.col("file_name")))
+
+
 def _encoded_ids(latents: DataFrame) -> DataFrame:
     return latents.where(is_usable(F.col("latent"))).select("clip_id")

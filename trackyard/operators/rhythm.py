@@ -6,16 +6,13 @@ time that are worked on in parallel, and only the two frames at each block's end
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import exact_median
-from trackyard.conventions import CLIP_SECONDS, HEAD_SECONDS, ONSET_RATE
+from trackyard.conventions import CLIP_SECONDS, HEAD_SECONDS
 from trackyard.functions.numbers import is_finite, milliseconds, zero_padded
-from trackyard.functions.vectors import as_vectors, vector_sum
 from trackyard.sources.scratch import materialize
 
 BLOCK_SECONDS = 600
@@ -32,12 +29,6 @@ def frames(onsets: DataFrame) -> DataFrame:
     return measured(onsets).groupBy("track_id", "t").agg(F.max("strength").alias("strength"))
 
 
-def grid_frames(onsets: DataFrame, rate: int = ONSET_RATE) -> DataFrame:
-    """One row per track and ``frame_no`` on a grid of ``rate`` frames per second."""
-    frame_no = F.floor(F.col("t") * rate + 0.5).alias("frame_no")
-    return measured(onsets).groupBy("track_id", frame_no).agg(F.max("strength").alias("strength"))
-
-
 def beat_marks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataFrame:
     """Every track's start, as ``beat_no`` 0, and its beats, with the time of the beat before as ``previous_s``.
 
@@ -124,7 +115,10 @@ def track_tempo(marks: DataFrame) -> DataFrame:
 
 
 def clip_tempo(marks: DataFrame, clip_seconds: int = CLIP_SECONDS) -> DataFrame:
-    """The beats and the local tempo of each stretch of a track, and that tempo relative to the track's."""
+    """The beats and the local tempo of each stretch of a track, and that tempo relative to the track's.
+
+    A stretch has few beats, so Spark's in-memory median serves for it, but not for a whole track.
+    """
 
     def clip_of(time: str) -> Column:
         return F.floor(milliseconds(F.col(time)) / (clip_seconds * 1000))
@@ -146,51 +140,6 @@ def clip_tempo(marks: DataFrame, clip_seconds: int = CLIP_SECONDS) -> DataFrame:
     )
 
 
-def autocorrelation(grid: DataFrame, max_lag: int, block_frames: int = BLOCK_SECONDS * ONSET_RATE) -> DataFrame:
-    """Per track, the ``scores`` for lags 0 to ``max_lag``: the summed products of frames that far apart.
-
-    A block also gets the first ``max_lag`` frames of the next one, so every pair is counted in exactly one block.
-    """
-    if block_frames < max_lag:
-        raise ValueError("A block must be at least as long as the greatest lag.")
-
-    def block_scores(places: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-        own_frames = min(places.max() + 1, block_frames)
-        series = np.zeros(own_frames + max_lag)
-        series[places] = strengths
-        return np.correlate(series, series[:own_frames])
-
-    @F.arrow_udf("array<double>")
-    def lag_scores(places: pa.Array, strengths: pa.Array) -> pa.Array:
-        columns = (column.to_numpy(zero_copy_only=False) for column in (places, strengths))
-        return as_vectors(np.array(list(map(block_scores, *columns))))
-
-    place = F.pmod("frame_no", F.lit(block_frames))
-    places = F.when(place < max_lag, F.array(place, place + block_frames)).otherwise(F.array(place))
-    blocks = (
-        grid.withColumn("place", F.explode(places))
-        .groupBy("track_id", F.col("frame_no") - F.col("place"))
-        .agg(F.collect_list(F.struct("place", "strength")).alias("frames"))
-    )
-    scored = blocks.select("track_id", lag_scores("frames.place", "frames.strength").alias("scores"))
-    return scored.groupBy("track_id").agg(vector_sum("scores", max_lag + 1).alias("scores"))
-
-
-def tempo_by_autocorrelation(
-    onsets: DataFrame, min_lag: int = 5, max_lag: int = 20, block_frames: int = BLOCK_SECONDS * ONSET_RATE
-) -> DataFrame:
-    """Per track, the lag at which its onsets repeat best, the tempo of that lag and how regular it is."""
-    candidates = F.slice("scores", min_lag + 1, max_lag - min_lag + 1)
-    best_score = F.when(F.array_max(candidates) > 0, F.array_max(candidates))
-    best_lag = (F.array_position(candidates, best_score) + min_lag - 1).cast("int")
-    return autocorrelation(grid_frames(onsets), max_lag, block_frames).select(
-        "track_id",
-        best_lag.alias("best_lag"),
-        (60 * ONSET_RATE / best_lag).alias("bpm"),
-        F.try_divide(best_score, F.col("scores")[0]).alias("regularity"),
-    )
-
-
 def track_spans(onsets: DataFrame) -> DataFrame:
     """Every track's ``start`` and ``duration_s``."""
     tracks = measured(onsets).groupBy("track_id")

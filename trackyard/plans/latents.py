@@ -54,6 +54,18 @@ GROUP BY 1, 2
 """
 
 
+def unencoded_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clips that still need a latent, one per row."""
+    return clips.unencoded_clips(load(spark, data_dir, STORED_FILES), load(spark, data_dir, CLIP_LATENTS))
+
+
+UNENCODED_CLIPS_SQL = f"""
+SELECT file_id, folder, file_name FROM stored_files
+WHERE NOT is_dir AND ends_with(folder, '/{Folder.CLIPS}') AND regexp_matches(file_name, {_CLIP_ENDING})
+  AND NOT {_IS_ENCODED}
+"""
+
+
 def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many catalogue songs survive each stage from the search to a latent vector."""
     tables = (SONG_CATALOGUE, DOWNLOAD_REPORT, STORED_FILES, CLIP_LATENTS)

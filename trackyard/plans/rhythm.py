@@ -67,7 +67,7 @@ SELECT clips.*, clips.bpm / tracks.bpm AS tempo_ratio FROM clips JOIN ({TRACK_TE
 
 def tempo_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's tempo by the lag at which its onsets repeat best."""
-    return rhythm.tempo_by_autocorrelation(load(spark, data_dir, ONSET_FRAMES))
+    return beat_tracking.tempo_by_autocorrelation(load(spark, data_dir, ONSET_FRAMES))
 
 
 TEMPO_AUTOCORRELATION_SQL = f"""

@@ -16,6 +16,9 @@ from trackyard.streaming.sink import MergedTable
 # A backlog is worked off in micro-batches of about this many bytes for each core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# By default Spark silently skips a new file that is dated more than a week before the newest one.
+_ANY_AGE = "100000d"
+
 
 def read_stream(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """The Parquet files at ``location``, present and future, with the declared schema."""
@@ -26,7 +29,8 @@ def read_stream(spark: SparkSession, location: str, table: Table) -> DataFrame:
         folder, name = locations.qualified(spark, location).rsplit("/", 1)
         location = f"{folder}/{{{name}}}"
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(location)
+    reader = spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(location)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
