@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.comparison import assert_rows, rows_of
 from trackyard.plans import named_queries
 
 QUERIES = named_queries()
@@ -82,3 +83,14 @@ def test_listing_queries_push_their_folder_down_and_read_no_audio(plans_of, name
     plans = plans_of(name)
     assert "wav:binary" not in plans
     assert re.search(r"PushedFilters: .*(EqualTo|In|StringEndsWith)\(folder", plans)
+
+
+@pytest.mark.parametrize("name", ["duplicate_chart_rows", "track_tempo", "linked_search_groups", "title_retrieval"])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_tables, many_partitions, name):
+    result = QUERIES[name](spark, small_tables)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result, before)

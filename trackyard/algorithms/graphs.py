@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +44,15 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     Returns ``node``, ``root`` and ``hops``; the last two are null where the chain runs into a loop. A parent
     that is not listed as a node is a root.
     """
-    start = parents.select(
+    chains = parents.select(
         "node",
         F.coalesce("parent", "node").alias("reached"),
         F.col("parent").isNotNull().cast("bigint").alias("hops"),
         F.col("parent").isNotNull().alias("open"),
     )
-    chains, still_open = materialize_counted(start, F.col("open"))
-    open_before = None
-    while still_open and still_open != open_before:
+    # A pass that ends no chain leaves only those that run into a loop.
+    open_before, still_open = None, math.inf
+    while still_open not in (0, open_before):
         onward = chains.toDF("reached", "next_reached", "next_hops", "next_open")
         longer = skew_join(chains, onward, "reached").select(
             "node",

@@ -31,7 +31,7 @@ _COSINE_NOISE = 1e-5
 
 
 def nearest_neighbours(
-    queries: DataFrame, items: DataFrame, count: int, recall: float = 0.88, cell_size: int = 4096, beam: int = 4
+    queries: DataFrame, items: DataFrame, count: int, recall: float = 0.88, cell_size: int = 4096, beam: int = 5
 ) -> DataFrame:
     """For each query, about the ``count`` most similar items of the same ``scope`` and another ``owner``.
 
@@ -66,6 +66,7 @@ def _in_root_cell(rows: DataFrame, is_query: bool) -> DataFrame:
         "id",
         F.xxhash64("owner").alias("owner"),
         "vector",
+        F.lit(1).cast("bigint").alias("detour"),
     )
 
 
@@ -96,7 +97,7 @@ def _search_by_levels(rows: DataFrame, cells: DataFrame, count: int, cell_size:
     too_large = F.col("items") > cell_size
     found = [_search(rows, cells.where(~too_large), count)]
     for level in itertools.count(1):
-        rows = materialize(_split(rows, cells.where(too_large), cell_size, beam * level, level))
+        rows = materialize(_split(rows, cells.where(too_large), cell_size, beam, level))
         cells, to_split = materialize_counted(_cell_sizes(rows), too_large)
         found.append(_search(rows, cells.where(~too_large), count))
         if not to_split:
@@ -133,7 +134,7 @@ def _best_pairs(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
 
 
 def _split(rows: DataFrame, cells: DataFrame, cell_size: int, beam: int, level: int) -> DataFrame:
-    """Move each item to its nearest child cell, and each query to its ``beam`` nearest ones."""
+    """Move each item to its nearest child cell, and each query to its few nearest ones."""
     # Children aim at a fraction of the size limit, so that few of them need splitting again.
     children = F.least(F.ceil(6 * F.col("items") / cell_size), F.lit(_MAX_CHILDREN))
     plans = cells.select("cell", "items", children.alias("children"))
@@ -143,29 +144,28 @@ def _split(rows: DataFrame, cells: DataFrame, cell_size: int, beam: int, level:
     centres = sample.groupBy("cell").applyInArrow(
         _learn_children, "cell string, child string, vector array<double>, sole_owner bigint"
     )
-    shape = rows.select("is_query", "id", "owner", "vector", "cell").dtypes + [("cosine", "double")]
-    routed = _in_shards(rows, centres, cells, F.col("items") + F.col("queries")).applyInArrow(
-        lambda shard, offered: _route(shard, offered, beam), ", ".join(f"{name} {kind}" for name, kind in shape)
-    )
-    if level == 1:
-        return routed.drop("cosine")
-    # A query now has children from several parents and keeps the nearest; an item has one child per scope.
-    home = F.when(~F.col("is_query"), F.col("cell")).alias("home")
-    narrowed = top_per_group(routed.select("*", home), ["id", "home"], [F.desc("cosine"), "cell"], beam)
-    return narrowed.drop("cosine", "home", "place")
+    shards = _in_shards(rows, centres, cells, F.col("items") + F.col("queries"))
+    shape = rows.select("is_query", "id", "owner", "vector", "cell", "detour").schema
+    return shards.applyInArrow(lambda shard, offered: _route(shard, offered, beam), shape)
 
 
 def _route(shard: pa.Table, centres: pa.Table, beam: int) -> pa.Table:
-    """The rows of a shard, each in its nearest child cells and with its ``cosine`` to them."""
+    """The rows of a shard in their child cells.
+
+    Taking the n-th nearest child multiplies a query's ``detour`` by n, up to ``beam``. A query thus looks around
+    most where it is most at home, and its number of cells grows only slowly with the levels.
+    """
     centres = centres.sort_by("child")
-    is_query, owners, draws = (shard[name].to_numpy() for name in ("is_query", "owner", "draw"))
+    is_query, owners, draws, detours = (shard[name].to_numpy() for name in ("is_query", "owner", "draw", "detour"))
     cosines = _directions(shard) @ as_matrix(centres["vector"]).T
     # A nudge that differs from row to row shares copies of one vector out among equal children.
     cosines += 1e-12 * ((draws[:, None] + np.arange(len(centres))) % len(centres))
     cosines[is_query[:, None] & (owners[:, None] == centres["sole_owner"].to_numpy())] -= 2
-    moving, chosen, values = _greatest_per_row(cosines, np.where(is_query, beam, 1))
+    moving, chosen, places = _greatest_per_row(cosines, np.where(is_query, beam // detours, 1))
     moved = shard.select(["is_query", "id", "owner", "vector"]).take(moving)
-    return moved.append_column("cell", centres["child"].take(chosen)).append_column("cosine", [values])
+    return moved.append_column("cell", centres["child"].take(chosen)).append_column(
+        "detour", [detours[moving] * places]
+    )
 
 
 def _learn_children(sample: pa.Table) -> pa.Table:
@@ -224,12 +224,11 @@ def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _greatest_per_row(scores: np.ndarray, counts: int | np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, column and value of each row's greatest finite scores; ties go to the first. Consumes ``scores``."""
+    """Row, column and place from 1 of each row's greatest finite scores; ties go to the first. Consumes ``scores``."""
     rows, picks = np.arange(len(scores)), []
-    for pick in range(min(np.max(counts), scores.shape[1])):
+    for place in range(1, min(np.max(counts), scores.shape[1]) + 1):
         columns = scores.argmax(axis=1)
-        values = scores[rows, columns]
-        kept = np.isfinite(values) & (pick < counts)
-        picks.append((rows[kept], columns[kept], values[kept]))
+        kept = np.isfinite(scores[rows, columns]) & (place <= counts)
+        picks.append((rows[kept], columns[kept], np.full(kept.sum(), place)))
         scores[rows, columns] = -np.inf
     return tuple(np.concatenate(part) for part in zip(*picks))

@@ -61,10 +61,9 @@ def influence_counts(chart: DataFrame, genres: Mapping[str, Sequence[str]] = STU
         .agg(F.count("chart_pos").alias("songs"))
     )
     in_study = decade_of(year).between(FIRST_YEAR // 10 * 10, LAST_YEAR)
-    periods = F.create_map(
-        *(F.lit("yearly"), year.cast("string")),
-        *(F.lit("decade"), F.when(in_study, decade_label(year))),
-        *(F.lit("overall"), F.lit(ALL)),
+    periods = F.map_from_arrays(
+        F.lit(["yearly", "decade", "overall"]),
+        F.array(year.cast("string"), F.when(in_study, decade_label(year)), F.lit(ALL)),
     )
     return (
         yearly.select("*", F.explode(periods).alias("grain", "period"))

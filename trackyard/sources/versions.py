@@ -28,6 +28,11 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.removesuffix("/" + _MARKER) for marker in matching(spark, child(pattern, _MARKER))]
 
 
+def folder_number(folder: str) -> int:
+    """The number in a folder name of the form ``label-number-tag``."""
+    return int(folder.split("-")[-2])
+
+
 def versions(spark: SparkSession, location: str) -> list[str]:
     """The finished versions of a table, oldest first."""
     return finished_folders(spark, child(location, "version-*"))
@@ -51,4 +56,4 @@ def save_version(spark: SparkSession, writer: DataFrameWriter, location: str) ->
 def version_number(spark: SparkSession, location: str) -> int:
     """The number of the latest finished version, 0 without one."""
     finished = versions(spark, location)
-    return int(finished[-1].split("-")[-2]) if finished else 0
+    return folder_number(finished[-1]) if finished else 0

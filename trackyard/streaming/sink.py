@@ -5,20 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackyard.sources.locations import child
 from trackyard.sources.tables import from_records
-from trackyard.sources.versions import finished_folders, save_marked
-
-
-class _Part(NamedTuple):
-    first_batch: int
-    last_batch: int
-    folder: str
+from trackyard.sources.versions import finished_folders, folder_number, save_marked
 
 
 @dataclass(frozen=True)
@@ -63,8 +56,8 @@ class MergedTable:
         while (batch_id + 1) % (span * self.fold) == 0:
             span *= self.fold
         if span > 1:
-            parts = [part for part in self._parts() if part.last_batch > batch_id - span]
-            self._save(self._merged(self._load(parts)), batch_id + 1 - span, batch_id)
+            first_batch = batch_id + 1 - span
+            self._save(self._merged(self._load(self._parts(first_batch))), first_batch, batch_id)
         return self._load([saved])
 
     def read(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -86,22 +79,23 @@ class MergedTable:
         merged = rows.groupBy(self._key).agg(*values) if values else rows.select(self._key).distinct()
         return merged.to(self._schema)
 
-    def _save(self, rows: DataFrame, first_batch: int, last_batch: int) -> _Part:
-        folder = child(self.location, f"batches-{first_batch:010d}-{last_batch:010d}-{uuid.uuid4().hex[:8]}")
+    def _save(self, rows: DataFrame, first_batch: int, last_batch: int) -> str:
+        folder = child(self._starting_at(first_batch), f"to-{last_batch:010d}-{uuid.uuid4().hex[:8]}")
         save_marked(rows.sortWithinPartitions(self._key).write.format("parquet"), folder)
-        return _Part(first_batch, last_batch, folder)
+        return folder
 
-    def _load(self, parts: list[_Part]) -> DataFrame:
+    def _load(self, parts: list[str]) -> DataFrame:
         if not parts:
             return from_records(self.spark, [], self.rules.ddl)
-        return self.spark.read.schema(self.rules.ddl).parquet(*(part.folder for part in parts))
-
-    def _parts(self) -> list[_Part]:
-        """The fewest finished folders that cover each batch exactly once."""
-        folders = finished_folders(self.spark, child(self.location, "batches-*"))
-        found = [_Part(*map(int, folder.split("-")[-3:-1]), folder) for folder in folders]
-        chosen: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first_batch, -part.last_batch)):
-            if not chosen or part.first_batch > chosen[-1].last_batch:
-                chosen.append(part)
-        return chosen
+        return self.spark.read.schema(self.rules.ddl).parquet(*parts)
+
+    def _parts(self, first_batch: int = 0) -> list[str]:
+        """Finished folders that cover each batch once: from every start, the one that reaches furthest."""
+        parts = []
+        while found := finished_folders(self.spark, child(self._starting_at(first_batch), "to-*")):
+            parts.append(found[-1])
+            first_batch = folder_number(found[-1]) + 1
+        return parts
+
+    def _starting_at(self, first_batch: int) -> str:
+        return child(self.location, f"from-{first_batch:010d}")
