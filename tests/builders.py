@@ -16,11 +16,7 @@ from pyspark.sql.types import StructType
 
 from trackyard.sources import schemas
 
-ALL_TABLES = {
-    table.name: table
-    for table in vars(schemas).values()
-    if isinstance(table, schemas.Table) and table not in (schemas.FILE_LIST, schemas.PLAYLIST_VIDEOS)
-}
+ALL_TABLES = {table.name: table for table in schemas.STORED_TABLES}
 
 # The clocks of the tests' time zone skip from 02:00 to 03:00 on this day.
 START = datetime(2025, 3, 9, 2)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import hits, records, write_table
 from tests.comparison import assert_rows, connect, edit_distance, rows_of
-from trackyard.jobs.catalogue import learn_matches
+from trackyard.jobs.catalogue import learn_matches, predict_matches
 from trackyard.operators import chart_files, match_quality, searches, weekly_charts
 from trackyard.operators.match_model import MatchModel, match_examples
 from trackyard.plans.chart_files import fuzzy_file_match
@@ -112,8 +112,8 @@ def test_match_model_holds_up_on_unseen_songs(spark, medium_tables, output):
     assert result.totals["test_area_under_roc"] == pytest.approx(area_under_roc(probabilities, labels), abs=0.005)
     assert lines.groupby(["texto_buscado", "titulo_video_encontrado"]).probability.nunique().max() == 1
 
-    saved = MatchModel.from_table(spark.read.parquet(result.outputs["match_model"]))
-    assert_rows(match_examples(report).select("row_id", "split", saved.probability()), rows_of(result.rows))
+    inputs = {"model": f"{output}/match_model", "report": table_path(medium_tables, DOWNLOAD_REPORT)}
+    assert_rows(predict_matches(spark, output=output, **inputs).rows, rows_of(result.rows, "row_id", "probability"))
 
 
 def test_match_model_with_one_label_predicts_its_smoothed_share(spark, tmp_path, output):

@@ -77,9 +77,9 @@ def test_weekly_load_quarantines_bad_rows_and_a_rerun_doubles_nothing(spark, tex
         "2021-11-06,four,Typo,Bo,1,3",
     )
     for _ in range(2):
-        result = charts.load_weekly_charts(spark, deliveries=deliveries, output=output)
+        result = charts.load_weekly_charts(spark, deliveries=deliveries, output=output, market="Peru")
     loaded = read_table(spark, f"{output}/weekly_chart", schemas.WEEKLY_CHART)
-    assert_rows(loaded.select("song", "weeks_on_board"), [("Up", 3), ("Corrected", None)])
+    assert_rows(loaded.select("market", "song", "weeks_on_board"), [("Peru", "Up", 3), ("Peru", "Corrected", None)])
     assert_rows(
         spark.read.parquet(result.outputs["quarantine"]).select("song", "verdict", "row_count"),
         [

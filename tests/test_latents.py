@@ -5,7 +5,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import csv_rows, records, write_tables
 from tests.comparison import assert_rows, rows_of
@@ -170,9 +169,8 @@ def test_genres_are_learned_from_training_tracks_only(spark, tmp_path, output):
     assert_rows(result.rows, [(f"s{n}-a", known[n], splits[n], genres[n % 3]) for n in range(100)])
     assert result.totals == {"test_tracks": 18, "test_accuracy": pytest.approx(17 / 18)}
 
-    model = latent_models.GenreModel.from_table(spark.read.parquet(result.outputs["genre_model"]))
-    tracks = sound_similarity.track_vectors(spark.read.parquet(f"{data}/clip_latents.parquet"))
-    predicted_again = tracks.select("track_name", model.predict(F.col("vector")))
+    model = f"{output}/genre_model"
+    predicted_again = jobs.predict_genres(spark, model=model, latents=inputs["latents"], output=output).rows
     assert rows_of(predicted_again) == rows_of(result.rows, "track_name", "predicted_genre")
 
 

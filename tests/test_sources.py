@@ -2,6 +2,7 @@
 
 import os
 import random
+import tempfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -147,11 +148,21 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert not locations.exists(spark, file) and earlier.count() == 3
 
 
+def session_without_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(session, "table")
+        scratch_path(session_without_checkpoint_folder(master), "table")
+
+
+def test_a_single_machine_falls_back_to_a_temporary_folder(spark):
+    path = scratch_path(session_without_checkpoint_folder("local[2]"), "table")
+    spark.range(3).write.parquet(path)
+    assert path.startswith(f"file:{tempfile.gettempdir()}") and spark.read.parquet(path).count() == 3
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):

@@ -55,6 +55,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     catalogue.clean_up_downloads,
     catalogue.score_matches,
     catalogue.learn_matches,
+    catalogue.predict_matches,
     catalogue.build_scored_catalogue,
     audio.cut_heads,
     audio.split_into_clips,
@@ -68,6 +69,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     latents.import_latents,
     latents.cluster_clips,
     latents.learn_genres,
+    latents.predict_genres,
     chart_streams.upsert_weekly_charts,
     chart_streams.count_origins,
     download_streams.monitor_fetches,

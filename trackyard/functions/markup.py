@@ -7,6 +7,7 @@ and what it makes of comments and of entities in links differs between Python ve
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import entities, unescape
 
 from pyspark.sql import Column
@@ -22,6 +23,7 @@ PAGE_PARTS = {
 
 # Element kinds from the HTML standard, which decide where an element without an end tag stops.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_OPEN = _VOID | {"html", "head", "body"}
 _TEXT_ONLY = {"iframe", "noembed", "noframes", "script", "style", "textarea", "title", "xmp"}
 _UNSEEN = {"script", "style", "template"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -49,6 +51,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?)[0-9A-Za-z]{1,32}[;=]?")
+_MAY_MARK_A_PART = re.compile("|".join(["&", *(name for _, classes in PAGE_PARTS.values() for name in classes)]))
 
 
 def page_content(html: Column) -> Column:
@@ -95,6 +98,7 @@ class _PageReader:
 
     def __init__(self):
         self.stack: list[tuple[str, frozenset]] = [("", frozenset())]
+        self.open_count: dict[str, int] = defaultdict(int)
         self.texts: dict[str, list[str]] = {}
         self.hrefs: list[str] = []
         self.index_hrefs: list[str] = []
@@ -102,19 +106,22 @@ class _PageReader:
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _ENDED_BY_SIBLING:
             self._end(_ENDED_BY_SIBLING[tag], stop_at={"dl", "ol", "table", "ul"})
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self.open_count["p"]:
             self._end({"p"}, stop_at=_BLOCKS)
         if tag in _HEADINGS and self.stack[-1][0] in _HEADINGS:
-            self.stack.pop()
-        if tag in _VOID or tag in ("html", "head", "body"):
+            self._close_innermost()
+        if tag in _NEVER_OPEN:
             return
         inside = frozenset({"unseen"}) if tag in _UNSEEN else self.stack[-1][1]
         if attributes and "unseen" not in inside:
             inside = self._note(tag, attributes, inside)
         self.stack.append((tag, inside))
+        self.open_count[tag] += 1
 
     def end_tag(self, tag: str) -> None:
-        if tag in _TABLE_PARTS or tag in _UNSEEN:
+        if tag == self.stack[-1][0]:
+            self._close_innermost()
+        elif tag in _TABLE_PARTS or tag in _UNSEEN:
             self._end({tag}, stop_at={"table"})
         else:
             self._end(_HEADINGS if tag in _HEADINGS else {tag}, stop_at=_CELLS if tag in _BLOCKS else _BLOCKS)
@@ -130,19 +137,25 @@ class _PageReader:
             self.hrefs.append(href)
             if "index" in inside:
                 self.index_hrefs.append(href)
+        if not _MAY_MARK_A_PART.search(attributes):
+            return inside
+        own_classes = re.split(r"[ \t\n\f]", _attribute(attributes, "class"))
         for part, (tags, classes) in PAGE_PARTS.items():
-            if tag in tags and part not in self.texts:
-                if classes.intersection(re.split(r"[ \t\n\f]", _attribute(attributes, "class"))):
-                    inside |= {part}
-                    if part != "index":
-                        self.texts[part] = []
+            if tag in tags and part not in self.texts and classes.intersection(own_classes):
+                inside |= {part}
+                if part != "index":
+                    self.texts[part] = []
         return inside
 
     def _end(self, tags: set, stop_at: set) -> None:
         """Close the innermost open element among ``tags``, unless one of ``stop_at`` was opened after it."""
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth][0] in tags:
-                del self.stack[depth:]
-                return
-            if self.stack[depth][0] in stop_at:
-                return
+        if any(map(self.open_count.get, tags)):
+            innermost = next(tag for tag, _ in reversed(self.stack) if tag in tags or tag in stop_at)
+            closed = None
+            while innermost in tags and closed != innermost:
+                closed = self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        tag, _ = self.stack.pop()
+        self.open_count[tag] -= 1
+        return tag

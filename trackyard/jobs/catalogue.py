@@ -12,7 +12,7 @@ from trackyard.jobs.inputs import read_listing
 from trackyard.jobs.outputs import JobOutput, JobResult, log
 from trackyard.operators import downloads, match_quality, scraping, storage
 from trackyard.operators.catalogue import merge_crawl
-from trackyard.operators.match_model import MatchModel, match_examples, prediction_quality
+from trackyard.operators.match_model import MatchModel, match_examples, match_features, prediction_quality
 from trackyard.sources import schemas
 from trackyard.sources.scratch import materialize, materialize_counted
 from trackyard.sources.tables import locate, read_table, spread
@@ -118,6 +118,15 @@ def learn_matches(spark: SparkSession, *, report: str, output: str) -> JobResult
     return out.result(out.save_table("match_probabilities", predictions.select("row_id", "split", "probability")))
 
 
+def predict_matches(spark: SparkSession, *, model: str, report: str, output: str) -> JobResult:
+    """Apply a saved match model to a report, and save each line's probability of showing the wanted song."""
+    saved = MatchModel.from_table(read_table(spark, model, schemas.MATCH_MODEL))
+    lines = match_features(spread(read_table(spark, report, schemas.DOWNLOAD_REPORT)))
+    predictions = lines.select("row_id", saved.probability().alias("probability"))
+    out = JobOutput(spark, output)
+    return out.result(out.save_table("match_probabilities", predictions, lines=F.count("*")))
+
+
 def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fetches: str, output: str) -> JobResult:
     """Run scraping, downloads and scoring in turn, saving the catalogue, the report and the good matches.
 

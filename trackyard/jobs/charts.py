@@ -19,11 +19,13 @@ from trackyard.sources.scratch import materialize
 from trackyard.sources.tables import locate, read_table
 
 
-def enrich_chart(spark: SparkSession, *, chart: str, lookups: str, output: str) -> JobResult:
-    """Give every chart row the country and genre of its artist's first lookup hit, and save the chart as CSV."""
-    enriched = origins.enrich_chart(
-        read_table(spark, chart, schemas.YEARLY_CHART), read_table(spark, lookups, schemas.ARTIST_LOOKUPS)
-    )
+def enrich_chart(spark: SparkSession, *, chart: str, lookups: str, output: str, market: str | None = None) -> JobResult:
+    """Give every chart row the country and genre of its artist's first lookup hit, and save the chart as CSV.
+
+    ``market`` is the country whose chart it is, for a file that does not say.
+    """
+    songs = _in_market(read_table(spark, chart, schemas.YEARLY_CHART), market)
+    enriched = origins.enrich_chart(songs, read_table(spark, lookups, schemas.ARTIST_LOOKUPS))
     out = JobOutput(spark, output)
     return out.result(out.save_csv("enriched_chart", enriched, chart_rows=F.count("*")))
 
@@ -58,10 +60,13 @@ def report_influence(
     return out.result(out.save_table("influence_counts", counts, "grain").drop("grain"))
 
 
-def load_weekly_charts(spark: SparkSession, *, deliveries: str, output: str) -> JobResult:
-    """Load delivered weekly chart CSV files into one table, and quarantine bad and repeated rows."""
+def load_weekly_charts(spark: SparkSession, *, deliveries: str, output: str, market: str | None = None) -> JobResult:
+    """Load all delivered weekly chart CSV files into one table, and quarantine bad and repeated rows.
+
+    ``market`` is the country whose charts they are, for files that do not say.
+    """
     folder, _ = locate(spark, deliveries, schemas.WEEKLY_CHART)
-    delivered = read_csv(spark, folder, schemas.WEEKLY_CHART, malformed_column="malformed_line")
+    delivered = _in_market(read_csv(spark, folder, schemas.WEEKLY_CHART, malformed_column="malformed_line"), market)
     checked = materialize(weekly_charts.validate_rows(delivered, malformed=F.col("malformed_line").isNotNull()))
     loaded = F.col("verdict") == weekly_charts.LOADED
 
@@ -139,6 +144,10 @@ def retry_missing_songs(
     return out.result(retried.drop("file_name"))
 
 
+def _in_market(chart: DataFrame, market: str | None) -> DataFrame:
+    return chart.fillna({"market": market}) if market else chart
+
+
 def _chart_downloads(spark: SparkSession, location: str) -> DataFrame:
     """The chart downloads named by a CSV file list or found in a storage listing."""
     if locate(spark, location, schemas.FILE_LIST)[1] == "csv":

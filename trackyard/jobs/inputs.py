@@ -42,13 +42,13 @@ def read_audio(
 def list_audio(
     spark: SparkSession, listing: str | None, folder: str | None, extensions: Sequence[str] = AUDIO_EXTENSIONS
 ) -> DataFrame:
-    """The first half of ``read_audio``, after which files can be ruled out before they are opened."""
+    """The audio files, without opening the real ones, so that some can still be ruled out cheaply."""
     files = read_listing(spark, listing, folder)
     extension = F.lower(F.regexp_extract("file_name", r"\.[^.]*\z", 0))
     return files.where(F.col("wav").isNotNull() if listing else ~F.col("is_dir") & extension.isin(*extensions))
 
 
 def with_audio(files: DataFrame, folder: str | None, decode: bool) -> DataFrame:
-    """The second half of ``read_audio``."""
+    """The files of ``list_audio`` with their bytes in ``wav``."""
     files = with_contents(files, folder, "wav") if folder else files
     return files.withColumn("wav", as_wav(F.col("wav"))) if decode else files

@@ -101,3 +101,12 @@ def learn_genres(spark: SparkSession, *, chart: str, latents: str, output: str)
     return out.result(
         out.save_table("predicted_genres", predictions, test_tracks=F.count(correct), test_accuracy=F.avg(correct))
     )
+
+
+def predict_genres(spark: SparkSession, *, model: str, latents: str, output: str) -> JobResult:
+    """Apply a saved genre model to clip latents, and save a genre for every track."""
+    saved = GenreModel.from_table(read_table(spark, model, schemas.GENRE_MODEL))
+    tracks = sound_similarity.track_vectors(read_table(spark, latents, schemas.CLIP_LATENTS))
+    predictions = tracks.select("track_name", saved.predict(F.col("vector")).alias("predicted_genre"))
+    out = JobOutput(spark, output)
+    return out.result(out.save_table("predicted_genres", predictions, tracks=F.count("*")))

@@ -19,10 +19,9 @@ from trackyard.functions.names import song_key
 from trackyard.functions.numbers import holdout_split
 from trackyard.functions.vectors import as_matrix
 from trackyard.operators.sound_similarity import track_vectors, usable_latents
+from trackyard.sources.schemas import GENRE_MODEL
 from trackyard.sources.tables import from_records
 
-GENRE_MODEL_SCHEMA = "genre string, intercept double, weights array<double>"
-
 
 def principal_axes(latents: DataFrame, count: int = 8) -> DataFrame:
     """The directions of greatest variance among the usable latents; none if the vectors never differ."""
@@ -116,11 +115,13 @@ class GenreModel(NamedTuple):
 
     @classmethod
     def from_table(cls, table: DataFrame) -> GenreModel:
-        rows = sorted(table.select("genre", "intercept", "weights").collect())
-        return cls([row[0] for row in rows], *(np.array([row[field] for row in rows]) for field in (1, 2)))
+        """The model that ``as_table`` stored as one row per genre."""
+        rows = sorted(table.collect())
+        intercepts, weights = np.array([row.intercept for row in rows]), np.array([row.weights for row in rows])
+        return cls([row.genre for row in rows], intercepts, weights)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        return from_records(spark, zip(*self), GENRE_MODEL_SCHEMA)
+        return from_records(spark, zip(*self), GENRE_MODEL.ddl)
 
     def predict(self, vector: Column) -> Column:
         """The genre of each vector; null if the model knows none."""

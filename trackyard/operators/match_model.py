@@ -16,6 +16,7 @@ from trackyard.functions.nulls import filled
 from trackyard.functions.numbers import holdout_split
 from trackyard.functions.text import words
 from trackyard.operators.match_quality import with_scores
+from trackyard.sources.schemas import MATCH_MODEL
 from trackyard.sources.tables import from_records
 
 MEASURES = ("similarity", "exact_subset", "wanted_covered", "found_covered", "has_first_word", "has_last_word")
@@ -27,13 +28,21 @@ _ROC_STEPS = 10_000
 
 
 def match_examples(report: DataFrame) -> DataFrame:
-    """The lines with both texts, with their ``split``, the listener's ``label`` and what the model looks at.
+    """``match_features`` with the listener's ``label`` and the ``split``.
 
-    That is a few measures of overlap, and the title's ``extra_words``, which give away a lesson or a karaoke
-    track. All lines of one search text fall on the same side of the split, so no song is learned and tested.
+    All lines of one search text fall on the same side of the split, so no song is both learned and tested.
     """
     first_lines = report.groupBy("texto_buscado").agg(F.min("row_id").alias("first_row_id"))
-    lines = skew_join(report.where(filled("texto_buscado", "titulo_video_encontrado")), first_lines, "texto_buscado")
+    split = holdout_split(F.col("checked_ok"), F.col("first_row_id")).alias("split")
+    label = F.col("checked_ok").cast("double").alias("label")
+    return match_features(skew_join(report, first_lines, "texto_buscado"), split, label)
+
+
+def match_features(report: DataFrame, *kept: Column) -> DataFrame:
+    """What the model looks at in each line that has both texts, next to its ``row_id`` and the ``kept`` columns.
+
+    That is a few measures of overlap, and the title's ``extra_words``, which give away a lesson or a karaoke track.
+    """
     wanted, found = F.col("wanted"), F.col("found")
     shared = F.size(F.array_intersect(wanted, found))
     measures = (
@@ -45,12 +54,11 @@ def match_examples(report: DataFrame) -> DataFrame:
         F.array_contains(found, F.try_element_at(wanted, F.lit(-1))),
     )
     return (
-        with_scores(lines)
+        with_scores(report.where(filled("texto_buscado", "titulo_video_encontrado")))
         .withColumns({"wanted": words(F.col("texto_buscado")), "found": words(F.col("titulo_video_encontrado"))})
         .select(
             "row_id",
-            holdout_split(F.col("checked_ok"), F.col("first_row_id")).alias("split"),
-            F.col("checked_ok").cast("double").alias("label"),
+            *kept,
             *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(MEASURES, measures)),
             F.array_except(found, wanted).alias("extra_words"),
         )
@@ -89,10 +97,10 @@ class MatchModel(NamedTuple):
         return cls(*table.select(*cls._fields).first())
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        return from_records(spark, [self], "intercept double, measures map<string, double>, words map<string, double>")
+        return from_records(spark, [self], MATCH_MODEL.ddl)
 
     def probability(self) -> Column:
-        """The probability that a row of ``match_examples`` shows the wanted song."""
+        """The probability that a row of ``match_features`` shows the wanted song."""
         by_word = F.from_json(F.lit(json.dumps(self.words)), "map<string, double>")
         measured = sum((F.col(name) * weight for name, weight in self.measures.items()), F.lit(self.intercept))
         margin = F.aggregate("extra_words", measured, lambda total, word: total + F.coalesce(by_word[word], F.lit(0.0)))

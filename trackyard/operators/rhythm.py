@@ -35,56 +35,23 @@ def beat_marks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataF
     A beat is a frame stronger than the one before it and at least as strong as the one after it. Times count
     from the track's first frame. The tempo functions read the marks several times, so save them first.
     """
-    t, strength, before, after = map(F.col, ("t", "strength", "before", "after"))
-    is_peak = (strength > before) & (strength >= after)
-    at_end = before.isNull() | after.isNull()
-
-    in_block = Window.partitionBy("track_id", "block").orderBy("t")
-    landmarks = materialize(
-        frames(onsets)
-        .withColumn("block", F.floor(t / block_seconds))
-        .withColumns({"before": F.lag(strength).over(in_block), "after": F.lead(strength).over(in_block)})
-        .where(at_end | is_peak)
-        .withColumns(
-            {"inner_no": F.count_if(~at_end).over(in_block), "inner_t": F.lag(F.when(~at_end, t)).over(in_block)}
-        )
-    )
-
-    # A block's last frame knows how many beats lie inside the block, and when the last of them was.
-    in_track = Window.partitionBy("track_id").orderBy("t")
-    ends = (
-        landmarks.where(at_end)
-        .withColumns(
-            {
-                "opens_block": before.isNull(),
-                "before": F.coalesce(before, F.lag(strength).over(in_track)),
-                "after": F.coalesce(after, F.lead(strength).over(in_track)),
-            }
-        )
-        .withColumns(
-            {
-                "start": F.min(t).over(in_track),
-                "beat_no": F.sum("inner_no").over(in_track) + F.count_if(is_peak).over(in_track),
-                "latest_t": F.max(F.when(is_peak, t).otherwise(F.col("inner_t"))).over(in_track),
-            }
-        )
-        .withColumn("previous_t", F.coalesce("inner_t", F.lag("latest_t").over(in_track)))
-    )
-
+    landmarks = materialize(_landmarks(frames(onsets), block_seconds))
+    ends = _settled_ends(landmarks.where("at_end"))
     openings = ends.where("opens_block").select("track_id", "block", "start", "beat_no", "latest_t")
-    inner = (
-        landmarks.where(~at_end)
+    inner_beats = (
+        landmarks.where("NOT at_end")
         .join(openings, ["track_id", "block"])
         .withColumns({"beat_no": F.col("beat_no") + F.col("inner_no"), "previous_t": F.coalesce("inner_t", "latest_t")})
     )
+    marked_ends = ends.where(_is_peak() | (F.col("t") == F.col("start")))
     mark = [
         "track_id",
         "beat_no",
-        (t - F.col("start")).alias("beat_s"),
+        (F.col("t") - F.col("start")).alias("beat_s"),
         "strength",
         (F.col("previous_t") - F.col("start")).alias("previous_s"),
     ]
-    return inner.select(mark).union(ends.where(is_peak | before.isNull()).select(mark))
+    return inner_beats.select(mark).union(marked_ends.select(mark))
 
 
 def beats(marks: DataFrame) -> DataFrame:
@@ -163,3 +130,51 @@ def head_summary(spans: DataFrame, kept: DataFrame, seconds: int = HEAD_SECONDS)
         F.coalesce("kept_frames", F.lit(0)).alias("kept_frames"),
         "mean_strength",
     )
+
+
+def _is_peak() -> Column:
+    return (F.col("strength") > F.col("before")) & (F.col("strength") >= F.col("after"))
+
+
+def _landmarks(track_frames: DataFrame, block_seconds: float) -> DataFrame:
+    """The beats inside each block, and the block's first and last frame, which lack a neighbour to compare with.
+
+    ``inner_no`` counts the inner beats up to a row, and ``inner_t`` is the time of the last one before it.
+    """
+    in_block = Window.partitionBy("track_id", "block").orderBy("t")
+    inner = ~F.col("at_end")
+    return (
+        track_frames.withColumn("block", F.floor(F.col("t") / block_seconds))
+        .withColumns({"before": F.lag("strength").over(in_block), "after": F.lead("strength").over(in_block)})
+        .withColumn("at_end", F.isnull("before") | F.isnull("after"))
+        .where(F.col("at_end") | _is_peak())
+        .withColumns(
+            {"inner_no": F.count_if(inner).over(in_block), "inner_t": F.lag(F.when(inner, F.col("t"))).over(in_block)}
+        )
+    )
+
+
+def _settled_ends(ends: DataFrame) -> DataFrame:
+    """Walk along each track's block ends, giving them the neighbour they lacked and the state of the track there.
+
+    That is the track's ``start``, the ``beat_no`` and ``latest_t`` of the last beat up to and including the
+    frame, and ``previous_t``, the time of the last beat before it.
+    """
+    in_track = Window.partitionBy("track_id").orderBy("t")
+    return (
+        ends.withColumns(
+            {
+                "opens_block": F.isnull("before"),
+                "before": F.coalesce("before", F.lag("strength").over(in_track)),
+                "after": F.coalesce("after", F.lead("strength").over(in_track)),
+            }
+        )
+        .withColumns(
+            {
+                "start": F.min("t").over(in_track),
+                "beat_no": F.sum("inner_no").over(in_track) + F.count_if(_is_peak()).over(in_track),
+                "latest_t": F.max(F.when(_is_peak(), F.col("t")).otherwise(F.col("inner_t"))).over(in_track),
+            }
+        )
+        .withColumn("previous_t", F.coalesce("inner_t", F.lag("latest_t").over(in_track)))
+    )

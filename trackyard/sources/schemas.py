@@ -157,3 +157,25 @@ CLIP_LATENTS = Table(
     "clip_latents",
     {"clip_id": "bigint", "track_name": "string", "clip_no": "int", "latent": "array<float>"},
 )
+
+GENRE_MODEL = Table("genre_model", {"genre": "string", "intercept": "double", "weights": "array<double>"})
+
+MATCH_MODEL = Table(
+    "match_model", {"intercept": "double", "measures": "map<string, double>", "words": "map<string, double>"}
+)
+
+# The tables that a data folder holds. The others pass from one job to the next.
+STORED_TABLES = (
+    YEARLY_CHART,
+    WEEKLY_CHART,
+    ARTIST_LOOKUPS,
+    SITE_PAGES,
+    SONG_CATALOGUE,
+    VIDEO_SEARCHES,
+    PLAYLISTS,
+    FETCH_LOG,
+    DOWNLOAD_REPORT,
+    STORED_FILES,
+    ONSET_FRAMES,
+    CLIP_LATENTS,
+)
