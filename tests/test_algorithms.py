@@ -95,6 +95,14 @@ def test_depths_take_the_shortest_path_from_any_start(spark):
     assert_rows(depths, [(0, 0), (50, 0), (1, 1), (2, 2), *((node, node - 2) for node in range(3, 15))])
 
 
+def test_depths_along_a_long_tail_that_links_back(spark):
+    wide = [(0, node) for node in range(100, 200)]
+    tail = [(node, other) for node in range(13) for other in (node + 1, node, max(node - 1, 0), node // 2, 100)]
+    edges = spark.createDataFrame(wide + tail, "source int, target int")
+    depths = breadth_first_depths(edges, spark.createDataFrame([(0,)], "node int"))
+    assert_rows(depths, [*((node, node) for node in range(14)), *((node, 1) for node in range(100, 200))])
+
+
 @pytest.mark.parametrize(("max_edits", "crowd"), [(2, 0), (2, 3), (2, 1000), (1, 3), (3, 20)])
 def test_near_pairs_equal_brute_force(spark, max_edits, crowd):
     chance = random.Random(6)

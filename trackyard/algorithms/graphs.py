@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackyard.algorithms.joins import skew_join
 from trackyard.sources.scratch import materialize, materialize_counted
 
-_LEVELS_PER_MERGE = 8
+_RECENT_LEVELS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,23 +71,26 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 def breadth_first_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The least number of ``source`` to ``target`` edges from any start ``node``, as ``node`` and ``depth``.
 
-    Unreachable nodes are absent. A pass writes only the nodes it finds. Whenever the visited set has doubled,
-    the edges that lead into it are dropped, so the long tail of small passes reads few edges.
+    Unreachable nodes are absent. A pass writes only the nodes it finds. From time to time the recent levels
+    are set aside and the edges into them dropped, so the long tail of passes reads only what is still unvisited.
     """
     frontier, found = materialize_counted(starts.select("node", F.lit(0).alias("depth")).distinct())
-    levels, visited_count, pruned_at = [frontier], found, found
+    settled, recent, visited, visited_when_pruned = [], [frontier], found, found
     for depth in itertools.count(1):
-        visited = functools.reduce(DataFrame.unionByName, levels)
         if not found:
-            return visited
-        if len(levels) > _LEVELS_PER_MERGE:
-            visited = materialize(visited)
-            levels = [visited]
-        if visited_count > 2 * pruned_at:
-            edges = materialize(edges.join(visited.select(F.col("node").alias("target")), "target", "left_anti"))
-            pruned_at = visited_count
+            return _union(settled + recent)
+        if visited > 2 * visited_when_pruned or len(recent) > _RECENT_LEVELS:
+            settled.append(materialize(_union(recent)) if len(recent) > _RECENT_LEVELS else _union(recent))
+            edges = materialize(edges.join(settled[-1].select(F.col("node").alias("target")), "target", "left_anti"))
+            recent, visited_when_pruned = [], visited
         followed = edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-        reached = followed.select(F.col("target").alias("node")).distinct().join(visited, "node", "left_anti")
+        reached = followed.select(F.col("target").alias("node")).distinct()
+        if recent:
+            reached = reached.join(_union(recent), "node", "left_anti")
         frontier, found = materialize_counted(reached.withColumn("depth", F.lit(depth)))
-        levels.append(frontier)
-        visited_count += found
+        recent.append(frontier)
+        visited += found
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -6,6 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Jobs run unattended and alone in their session, and many of them repeat the same small plans pass after pass.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Defaults only: whatever the cluster or spark-submit sets is left alone. No result depends on them.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,14 +30,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Leave ``master`` unset under spark-submit."""
-    builder = (
-        SparkSession.builder.appName("trackyard")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("trackyard").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
