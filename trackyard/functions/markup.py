@@ -23,22 +23,22 @@ PAGE_PARTS = {
 
 # Element kinds from the HTML standard, which decide where an element without an end tag stops.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER_OPEN = _VOID | {"html", "head", "body"}
-_TEXT_ONLY = {"iframe", "noembed", "noframes", "script", "style", "textarea", "title", "xmp"}
+NEVER_OPEN = _VOID | {"html", "head", "body"}
+TEXT_ONLY = {"iframe", "noembed", "noframes", "script", "style", "textarea", "title", "xmp"}
 _UNSEEN = {"script", "style", "template"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _HEADINGS | set(
+BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_CELLS = {"caption", "td", "th"}
-_TABLE_PARTS = _CELLS | {"table", "tbody", "tfoot", "thead", "tr"}
-_ENDED_BY_SIBLING = {
+CELLS = {"caption", "td", "th"}
+_TABLE_PARTS = CELLS | {"table", "tbody", "tfoot", "thead", "tr"}
+ENDED_BY_SIBLING = {
     "li": {"li"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
-    "td": _CELLS,
-    "th": _CELLS,
+    "td": CELLS,
+    "th": CELLS,
     "tr": {"tr"},
 }
 
@@ -61,7 +61,15 @@ def page_content(html: Column) -> Column:
 
 def read_page(html: str | None) -> dict:
     """The fields of ``page_content`` for one page. Any text is accepted."""
-    html, reader, place = re.sub(r"\r\n?", "\n", html or ""), _PageReader(), 0
+    reader = _PageReader()
+    walk_page(html, reader)
+    texts = {part: "".join(pieces) for part, pieces in reader.texts.items()}
+    return {**texts, "hrefs": reader.hrefs, "index_hrefs": reader.index_hrefs}
+
+
+def walk_page(html: str | None, reader) -> None:
+    """Call the reader's ``start_tag``, ``end_tag`` and ``text`` for each piece of a page, skipping comments."""
+    html, place = re.sub(r"\r\n?", "\n", html or ""), 0
     while markup := _MARKUP.search(html, place):
         reader.text(html[place : markup.start()])
         tag, place = markup["complete"] and markup["tag"].lower(), markup.end()
@@ -69,15 +77,13 @@ def read_page(html: str | None) -> dict:
             reader.end_tag(tag)
         elif tag:
             reader.start_tag(tag, markup["attributes"])
-            if tag in _TEXT_ONLY:
+            if tag in TEXT_ONLY:
                 place = re.compile(rf"(?ai)</{tag}[\s/>]|\Z").search(html, place).start()
                 reader.text(html[markup.end() : place])
     reader.text(html[place:])
-    texts = {part: "".join(pieces) for part, pieces in reader.texts.items()}
-    return {**texts, "hrefs": reader.hrefs, "index_hrefs": reader.index_hrefs}
 
 
-def _decoded(text: str, in_attribute: bool = False) -> str:
+def decoded(text: str, in_attribute: bool = False) -> str:
     """Decode entities. In an attribute only whole names count, so ``?a&copy=1`` stays a query string."""
 
     def decode(entity: re.Match) -> str:
@@ -90,7 +96,7 @@ def _decoded(text: str, in_attribute: bool = False) -> str:
 def _attribute(attributes: str, wanted: str) -> str:
     """The first value of an attribute, or empty text."""
     values = ("".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes) if name.lower() == wanted)
-    return _decoded(next(values, ""), in_attribute=True)
+    return decoded(next(values, ""), in_attribute=True)
 
 
 class _PageReader:
@@ -104,13 +110,13 @@ class _PageReader:
         self.index_hrefs: list[str] = []
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _ENDED_BY_SIBLING:
-            self._end(_ENDED_BY_SIBLING[tag], stop_at={"dl", "ol", "table", "ul"})
-        if tag in _BLOCKS and self.open_count["p"]:
-            self._end({"p"}, stop_at=_BLOCKS)
+        if tag in ENDED_BY_SIBLING:
+            self._end(ENDED_BY_SIBLING[tag], stop_at={"dl", "ol", "table", "ul"})
+        if tag in BLOCKS and self.open_count["p"]:
+            self._end({"p"}, stop_at=BLOCKS)
         if tag in _HEADINGS and self.stack[-1][0] in _HEADINGS:
             self._close_innermost()
-        if tag in _NEVER_OPEN:
+        if tag in NEVER_OPEN:
             return
         inside = frozenset({"unseen"}) if tag in _UNSEEN else self.stack[-1][1]
         if attributes and "unseen" not in inside:
@@ -124,12 +130,12 @@ class _PageReader:
         elif tag in _TABLE_PARTS or tag in _UNSEEN:
             self._end({tag}, stop_at={"table"})
         else:
-            self._end(_HEADINGS if tag in _HEADINGS else {tag}, stop_at=_CELLS if tag in _BLOCKS else _BLOCKS)
+            self._end(_HEADINGS if tag in _HEADINGS else {tag}, stop_at=CELLS if tag in BLOCKS else BLOCKS)
 
     def text(self, text: str) -> None:
         for part in self.stack[-1][1]:
             if part in self.texts:
-                self.texts[part].append(_decoded(text))
+                self.texts[part].append(decoded(text))
 
     def _note(self, tag: str, attributes: str, inside: frozenset) -> frozenset:
         """Record a link, and return the page parts that the new element lies in."""

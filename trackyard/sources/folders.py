@@ -71,7 +71,7 @@ def with_contents(listing: DataFrame, root: str, column: str) -> DataFrame:
     root = locations.qualified(spark, root)
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(root)
+        store, base = open_store(root)
         for batch in batches:
             for row in (batch.slice(number, 1) for number in range(batch.num_rows)):
                 path = "/".join(filter(None, [base, row["folder"][0].as_py(), row["file_name"][0].as_py()]))
@@ -109,13 +109,13 @@ def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) ->
         pieces = pieces.repartition("file_name").sortWithinPartitions("file_name", order_by)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(folder)
+        store, base = open_store(folder)
         store.create_dir(base)
         rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["content"]))
         added = 0
         for name, parts in itertools.groupby(rows, key=itemgetter(0)):
             if store.get_file_info(f"{base}/{name}").type == fs.FileType.NotFound:
-                _write_whole(store, base, name, (content.as_buffer() for _, content in parts))
+                write_whole(store, base, name, (content.as_buffer() for _, content in parts))
                 added += 1
         yield pa.record_batch({"added": [added]})
 
@@ -134,7 +134,7 @@ def _read_whole(store: fs.FileSystem, path: str) -> bytes:
         return b""
 
 
-def _write_whole(store: fs.FileSystem, folder: str, name: str, pieces: Iterable[pa.Buffer]) -> None:
+def write_whole(store: fs.FileSystem, folder: str, name: str, pieces: Iterable[pa.Buffer]) -> None:
     """Write under a hidden draft name, which becomes ``name`` on success and is taken away on failure."""
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     target = store.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
@@ -148,7 +148,8 @@ def _write_whole(store: fs.FileSystem, folder: str, name: str, pieces: Iterable[
     store.move(draft, f"{folder}/{name}")
 
 
-def _open_store(location: str) -> tuple[fs.FileSystem, str]:
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path of a qualified location."""
     scheme, path = location.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), path.rstrip("/")
@@ -158,7 +159,7 @@ def _open_store(location: str) -> tuple[fs.FileSystem, str]:
 
 def _entries(location: str) -> Iterator[tuple]:
     """Name, kind, size and time of the files and folders directly inside ``location``."""
-    store, path = _open_store(location)
+    store, path = open_store(location)
     if not isinstance(store, fs.LocalFileSystem):
         for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
             yield entry.base_name, not entry.is_file, entry.size or 0, entry.mtime

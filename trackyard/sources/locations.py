@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from trackyard.errors import InputError
+
 
 def child(location: str, *names: str) -> str:
     return "/".join([location.rstrip("/"), *names])
@@ -25,6 +27,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return store.makeQualified(path).toString()
 
 
+def new_folder(spark: SparkSession, location: str) -> str:
+    """The qualified location for output that must not mix with files of an earlier run."""
+    if exists(spark, location):
+        raise InputError(f"Something lies at '{location}' already; this output needs a new folder.")
+    return qualified(spark, location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that a glob pattern matches, sorted."""
     store, path = resolve(spark, pattern)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import contextlib
-import functools
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
@@ -15,17 +14,21 @@ from pyspark.sql import functions as F
 from trackyard.errors import naming_unreadable_input
 from trackyard.sources.locations import child, resolve
 
+SINGLE_MACHINE_FOLDER = "TRACKYARD_SCRATCH_DIR"
 _scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A location that nothing has used yet, below ``spark.checkpoint.dir``."""
+    """A location that nothing has used yet, below ``spark.checkpoint.dir``.
+
+    A session on a single machine that lacks this setting may name a folder in the environment instead.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(SINGLE_MACHINE_FOLDER)
     if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = "file:" + _single_machine_root().name
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return child(root, f"trackyard-{context.applicationId}", f"{label}-{uuid.uuid4().hex}")
 
 
@@ -62,8 +65,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for table in written:
             store, path = resolve(spark, table)
             store.delete(path, True)
-
-
-@functools.cache
-def _single_machine_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="trackyard-", ignore_cleanup_errors=True)
