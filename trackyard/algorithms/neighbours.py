@@ -1,19 +1,21 @@
 """Approximate nearest neighbours by cosine similarity, with a measured share of true neighbours.
 
-Items are split into cells around learned directions, and large cells are split again, until every cell fits
-one small matrix product. A query follows the few cells nearest to it at each level, so the work grows about
-linearly with the rows. The directions are rows of a table like any other, never collected or broadcast,
-and no task holds more than a bounded shard.
+Items are split once into cells around learned directions, and large cells are split again, until every cell fits one
+small matrix product. A query first visits the few cells nearest to it. Further passes add the next nearest cells
+only, so no pair is ever scored twice: clustered vectors need about linear work, and shapeless ones at worst that of
+a full comparison. The directions are rows of a table like any other, never collected or broadcast, and no task holds
+more than a bounded shard.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
@@ -22,16 +24,28 @@ from trackyard.functions.vectors import as_matrix, as_vectors
 from trackyard.sources.scratch import materialize, materialize_counted
 
 _MAX_CHILDREN = 256
-_SAMPLE_PER_CHILD = 32
 _TRAINING_STEPS = 6
 _SHARD_ROWS = 8192
 _QUERIES_PER_PRODUCT = 256
-_AUDITED_QUERIES = 300
-_COSINE_NOISE = 1e-5
+
+
+class _Level(NamedTuple):
+    """The child cells of one depth that hold items, each with its direction, and the items in them."""
+
+    children: DataFrame
+    items: DataFrame
 
 
 def nearest_neighbours(
-    queries: DataFrame, items: DataFrame, count: int, recall: float = 0.88, cell_size: int = 4096, beam: int = 5
+    queries: DataFrame,
+    items: DataFrame,
+    count: int,
+    recall: float,
+    tolerance: float = 1e-5,
+    cell_size: int = 4096,
+    beam: int = 5,
+    sample_per_child: int = 32,
+    audited_queries: int = 500,
 ) -> DataFrame:
     """For each query, about the ``count`` most similar items of the same ``scope`` and another ``owner``.
 
@@ -39,30 +53,34 @@ def nearest_neighbours(
     queries and once per scope among the items. Returns ``id``, ``place``, ``neighbour`` and the true cosine
     ``similarity``. A query gets fewer rows only if it has fewer candidates.
 
-    Scopes of up to ``cell_size`` items are searched exactly. Otherwise a few hundred queries are also answered
-    exactly, and the search is repeated with a wider ``beam`` until it finds ``recall`` of their neighbours.
+    Directions are learned from about ``sample_per_child`` items each, but every item is indexed. About
+    ``audited_queries`` queries are also answered exactly. The ``beam`` doubles until ``recall`` of their rows come
+    within ``tolerance`` of the last true neighbour, and then goes on for the queries whose lists are still short.
     """
-    rows = _in_root_cell(queries, is_query=True).unionByName(_in_root_cell(items, is_query=False))
-    scopes, large_scopes = materialize_counted(_cell_sizes(rows), F.col("items") > cell_size)
-    if not large_scopes:
-        return _best(_search(rows, scopes, count), count)
-
-    query_count = scopes.agg(F.sum("queries")).first()[0]
-    bars = _exact_bars(rows, scopes, query_count, count)
-    while True:
-        found = _best(_search_by_levels(rows, scopes, count, cell_size, beam), count)
-        best, full_lists = materialize_counted(found, F.col("place") == count)
-        if full_lists < query_count:
-            best = materialize(_topped_up(best, rows, count))
-        if _recall(best, bars) >= min(recall, 1):
-            return best
-        beam *= 2
-
-
-def _in_root_cell(rows: DataFrame, is_query: bool) -> DataFrame:
+    queries, items = _in_root_cell(queries), _in_root_cell(items)
+    scopes = materialize(items.groupBy("cell").agg(F.count("*").alias("items")))
+    asking, query_count = materialize_counted(_with_list_length(queries, items, scopes, count))
+    audited = asking.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(query_count or 1)) < audited_queries)
+    exact = _best(_search(audited, items, scopes, count, few_queries=True), count)
+    bars = materialize(exact.groupBy("id").agg((F.min("similarity") - tolerance).alias("bar"), F.count("*").alias("n")))
+
+    levels = _index(items, scopes, cell_size, sample_per_child)
+    best, searched_beam, reached, waiting = None, 0, False, True
+    while waiting:
+        found = [_search(*visit, count) for visit in _visits(asking, levels, searched_beam, beam)]
+        pairs = functools.reduce(DataFrame.unionByName, found + ([best.drop("place")] if best else []))
+        best = materialize(_best(pairs, count))
+        searched_beam, beam = beam, 2 * beam
+        reached = reached or _recall(best, bars) >= min(recall, 1)
+        if reached:
+            full = best.select("id", F.col("place").alias("length"))
+            asking, waiting = materialize_counted(asking.join(full, ["id", "length"], "left_anti"))
+    return best
+
+
+def _in_root_cell(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.hex(F.col("scope").cast("string")).alias("cell"),
-        F.lit(is_query).alias("is_query"),
         "id",
         F.xxhash64("owner").alias("owner"),
         "vector",
@@ -70,11 +88,54 @@ def _in_root_cell(rows: DataFrame, is_query: bool) -> DataFrame:
     )
 
 
-def _cell_sizes(rows: DataFrame) -> DataFrame:
-    sizes = rows.groupBy("cell").agg(
-        F.count_if(~F.col("is_query")).alias("items"), F.count_if("is_query").alias("queries")
-    )
-    return sizes.where("items > 0 AND queries > 0")
+def _with_list_length(queries: DataFrame, items: DataFrame, scopes: DataFrame, count: int) -> DataFrame:
+    """The queries that have candidates, with the ``length`` that their list must reach."""
+    owned = items.groupBy("cell", "owner").agg(F.count("*").alias("own"))
+    sized = skew_join(skew_join(queries, scopes, "cell", "inner"), owned, ["cell", "owner"])
+    length = F.least(F.col("items") - F.coalesce("own", F.lit(0)), F.lit(count))
+    return sized.select(*queries.columns, length.alias("length")).where("length > 0")
+
+
+def _index(items: DataFrame, crowded: DataFrame, cell_size: int, sample_per_child: int) -> list[_Level]:
+    """Split every scope, and then each child cell of more than ``cell_size`` items, level by level."""
+    # Children aim at a fraction of the size limit, so that few of them need splitting again.
+    wanted = F.least(F.ceil(F.greatest(6 * F.col("items") / cell_size, F.cbrt("items"))), F.lit(_MAX_CHILDREN))
+    sampled = F.pmod("draw", F.col("items")) < F.col("children") * sample_per_child
+    sole_owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(0)
+    levels = []
+    for depth in itertools.count():
+        plans = crowded.select("cell", "items", wanted.alias("children"))
+        sample = skew_join(_with_draw(items, depth), plans, "cell", "inner").where(sampled).groupBy("cell")
+        centres = materialize(sample.applyInArrow(_learn_children, "cell string, child string, vector array<double>"))
+        placed = materialize(_routed(items, centres.withColumn("sole_owner", F.lit(0)), plans, 1, depth))
+        sizes = placed.groupBy(F.col("cell").alias("child")).agg(
+            F.count("*").alias("items"), sole_owner.alias("sole_owner"), (F.count("*") > cell_size).alias("is_split")
+        )
+        children, to_split = materialize_counted(centres.join(sizes, "child"), F.col("is_split"))
+        levels.append(_Level(children, placed))
+        if not to_split:
+            return levels
+        items, crowded = placed, children.where("is_split").select(F.col("child").alias("cell"), "items")
+
+
+def _visits(queries: DataFrame, levels: list[_Level], searched_beam: int, beam: int) -> list[tuple[DataFrame, ...]]:
+    """For each level, the queries in the unsplit cells that they have yet to search, the items, and the loads."""
+    visits = []
+    for depth, (children, items) in enumerate(levels):
+        routed = materialize(_routed(queries, children, _loads(queries), beam, depth))
+        kinds = children.select(F.col("child").alias("cell"), "is_split")
+        new = routed.where(F.col("detour") > searched_beam)
+        visits.append((new, items, _loads(new).join(kinds.where("NOT is_split"), "cell")))
+        queries = skew_join(routed, kinds.where("is_split"), "cell", "left_semi")
+    return visits
+
+
+def _loads(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cell").agg(F.count("*").alias("items"))
+
+
+def _with_draw(rows: DataFrame, depth: int) -> DataFrame:
+    return rows.withColumn("draw", F.xxhash64("id", F.lit(depth)))
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
@@ -82,9 +143,9 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return ranked.select("id", "place", "neighbour", "similarity")
 
 
-def _in_shards(many: DataFrame, few: DataFrame, cells: DataFrame, size: Column):
-    """Cogroup bounded shards of a cell's ``many`` rows, each with a copy of the cell's ``few`` rows."""
-    shards = cells.select("cell", F.ceil(size / _SHARD_ROWS).alias("shards"))
+def _in_shards(many: DataFrame, few: DataFrame, loads: DataFrame):
+    """Cogroup bounded shards of the ``many`` rows of the cells in ``loads``, each with a copy of the ``few``."""
+    shards = loads.select("cell", F.ceil(F.col("items") / _SHARD_ROWS).alias("shards"))
     own_shard = F.pmod(F.xxhash64("id"), F.col("shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     dealt = skew_join(many, shards, "cell", "inner").withColumn("shard", own_shard)
@@ -92,27 +153,14 @@ def _in_shards(many: DataFrame, few: DataFrame, cells: DataFrame, size: Column):
     return dealt.groupBy("cell", "shard").cogroup(copied.toDF(*copied.columns).groupBy("cell", "shard"))
 
 
-def _search_by_levels(rows: DataFrame, cells: DataFrame, count: int, cell_size: int, beam: int) -> DataFrame:
-    """Search the cells that are small enough and split the others, level by level."""
-    too_large = F.col("items") > cell_size
-    found = [_search(rows, cells.where(~too_large), count)]
-    for level in itertools.count(1):
-        rows = materialize(_split(rows, cells.where(too_large), cell_size, beam, level))
-        cells, to_split = materialize_counted(_cell_sizes(rows), too_large)
-        found.append(_search(rows, cells.where(~too_large), count))
-        if not to_split:
-            return functools.reduce(DataFrame.unionByName, found)
-
-
-def _search(rows: DataFrame, cells: DataFrame, count: int, few_queries: bool = False) -> DataFrame:
-    """Each query's best items in each shard of the given cells, which hold either few items or few queries."""
-    id_type = rows.schema["id"].dataType.simpleString()
+def _search(queries: DataFrame, items: DataFrame, loads: DataFrame, count: int, few_queries: bool = False) -> DataFrame:
+    """Each query's best items in each shard of the cells in ``loads``, which hold few items or few queries."""
+    id_type = items.schema["id"].dataType.simpleString()
     pair = f"id {id_type}, neighbour {id_type}, similarity double"
-    queries, items = rows.where("is_query"), rows.where("NOT is_query")
     if few_queries:
-        shards = _in_shards(items, queries, cells, F.col("items"))
+        shards = _in_shards(items, queries, loads)
         return shards.applyInArrow(lambda offered, asking: _best_pairs(asking, offered, count), pair)
-    shards = _in_shards(queries, items, cells, F.col("queries"))
+    shards = _in_shards(queries, items, loads)
     return shards.applyInArrow(lambda asking, offered: _best_pairs(asking, offered, count), pair)
 
 
@@ -133,89 +181,54 @@ def _best_pairs(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
     return pa.concat_tables(pairs)
 
 
-def _split(rows: DataFrame, cells: DataFrame, cell_size: int, beam: int, level: int) -> DataFrame:
-    """Move each item to its nearest child cell, and each query to its few nearest ones."""
-    # Children aim at a fraction of the size limit, so that few of them need splitting again.
-    children = F.least(F.ceil(6 * F.col("items") / cell_size), F.lit(_MAX_CHILDREN))
-    plans = cells.select("cell", "items", children.alias("children"))
-    rows = rows.withColumn("draw", F.xxhash64("id", F.lit(level)))
-    sampled = F.pmod("draw", F.col("items")) < F.col("children") * _SAMPLE_PER_CHILD
-    sample = skew_join(rows.where("NOT is_query"), plans, "cell", "inner").where(sampled)
-    centres = sample.groupBy("cell").applyInArrow(
-        _learn_children, "cell string, child string, vector array<double>, sole_owner bigint"
-    )
-    shards = _in_shards(rows, centres, cells, F.col("items") + F.col("queries"))
-    shape = rows.select("is_query", "id", "owner", "vector", "cell", "detour").schema
+def _routed(rows: DataFrame, children: DataFrame, loads: DataFrame, beam: int, depth: int) -> DataFrame:
+    """The rows in their nearest child cells: an item, with a beam of 1, in just one."""
+    shape = rows.select("id", "owner", "vector", "cell", "detour").schema
+    shards = _in_shards(_with_draw(rows, depth), children, loads)
     return shards.applyInArrow(lambda shard, offered: _route(shard, offered, beam), shape)
 
 
-def _route(shard: pa.Table, centres: pa.Table, beam: int) -> pa.Table:
+def _route(shard: pa.Table, children: pa.Table, beam: int) -> pa.Table:
     """The rows of a shard in their child cells.
 
-    Taking the n-th nearest child multiplies a query's ``detour`` by n, up to ``beam``. A query thus looks around
-    most where it is most at home, and its number of cells grows only slowly with the levels.
+    Taking the n-th nearest child multiplies a row's ``detour`` by n, up to ``beam``. A query thus looks around
+    most where it is most at home, and its number of cells grows only slowly with the levels. A child that holds
+    only the query's own items comes last.
     """
-    centres = centres.sort_by("child")
-    is_query, owners, draws, detours = (shard[name].to_numpy() for name in ("is_query", "owner", "draw", "detour"))
-    cosines = _directions(shard) @ as_matrix(centres["vector"]).T
+    children = children.sort_by("child")
+    owners, draws, detours = (shard[name].to_numpy() for name in ("owner", "draw", "detour"))
+    # Unlike a matrix product, einsum rounds a row alike in any company, so every pass ranks the children alike.
+    cosines = np.einsum("rd,cd->rc", _directions(shard), as_matrix(children["vector"]))
     # A nudge that differs from row to row shares copies of one vector out among equal children.
-    cosines += 1e-12 * ((draws[:, None] + np.arange(len(centres))) % len(centres))
-    cosines[is_query[:, None] & (owners[:, None] == centres["sole_owner"].to_numpy())] -= 2
-    moving, chosen, places = _greatest_per_row(cosines, np.where(is_query, beam // detours, 1))
-    moved = shard.select(["is_query", "id", "owner", "vector"]).take(moving)
-    return moved.append_column("cell", centres["child"].take(chosen)).append_column(
+    cosines += 1e-12 * ((draws[:, None] + np.arange(len(children))) % len(children))
+    cosines[owners[:, None] == children["sole_owner"].to_numpy()] -= 2
+    moving, chosen, places = _greatest_per_row(cosines, beam // detours)
+    moved = shard.select(["id", "owner", "vector"]).take(moving)
+    return moved.append_column("cell", children["child"].take(chosen)).append_column(
         "detour", [detours[moving] * places]
     )
 
 
 def _learn_children(sample: pa.Table) -> pa.Table:
-    """Spherical k-means on a cell's sample.
-
-    A child whose sample has a single owner names it as ``sole_owner``, so that the owner's own queries look
-    elsewhere first. With too few distinct vectors, the frequent ones get several equal children.
-    """
+    """Spherical k-means on a cell's sample. With too few distinct vectors, the frequent ones get several children."""
     sample = sample.sort_by("draw")
-    cell, wanted = sample["cell"][0].as_py(), sample["children"][0].as_py()
-    directions, owners = _directions(sample), sample["owner"].to_numpy()
+    cell, wanted, directions = sample["cell"][0].as_py(), sample["children"][0].as_py(), _directions(sample)
     distinct = np.sort(np.unique(directions, axis=0, return_index=True)[1])
     centres = directions[np.concatenate([distinct, np.arange(len(directions))])[:wanted]]
     for _ in range(_TRAINING_STEPS):
-        nearest = (directions @ centres.T).argmax(axis=1)
         totals = np.zeros_like(centres)
-        np.add.at(totals, nearest, directions)
+        np.add.at(totals, (directions @ centres.T).argmax(axis=1), directions)
         lengths = np.linalg.norm(totals, axis=1, keepdims=True)
         np.divide(totals, lengths, out=centres, where=lengths > 0)
-    child_owners = [np.unique(owners[nearest == child]) for child in range(len(centres))]
-    return pa.table(
-        {
-            "cell": [cell] * len(centres),
-            "child": [f"{cell}/{child}" for child in range(len(centres))],
-            "vector": as_vectors(centres),
-            "sole_owner": [int(found[0]) if len(found) == 1 else 0 for found in child_owners],
-        }
-    )
-
-
-def _topped_up(best: DataFrame, rows: DataFrame, count: int) -> DataFrame:
-    """Fill the lists of queries whose cells held too few items of other owners from a few spares per scope."""
-    short = rows.where("is_query").join(best.where(F.col("place") == count), "id", "left_anti")
-    per_owner = top_per_group(rows.where("NOT is_query"), ["cell", "owner"], ["id"], count)
-    retried = materialize(short.unionByName(top_per_group(per_owner, ["cell"], ["id"], 2 * count).drop("place")))
-    pairs = best.drop("place").unionByName(_search(retried, _cell_sizes(retried), count))
-    return _best(pairs.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity")), count)
-
-
-def _exact_bars(rows: DataFrame, scopes: DataFrame, query_count: int, count: int) -> DataFrame:
-    """For a few hundred queries, the similarity of the last of their true neighbours as ``bar``."""
-    audited = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(query_count)) < _AUDITED_QUERIES
-    exact = _best(_search(rows.where(~F.col("is_query") | audited), scopes, count, few_queries=True), count)
-    return materialize(exact.groupBy("id").agg(F.min("similarity").alias("bar")))
+    names = [f"{cell}/{child}" for child in range(len(centres))]
+    return pa.table({"cell": [cell] * len(centres), "child": names, "vector": as_vectors(centres)})
 
 
 def _recall(best: DataFrame, bars: DataFrame) -> float:
-    """The share of the audited queries' neighbours that are as similar as true ones."""
-    reached = (F.col("similarity") >= F.col("bar") - _COSINE_NOISE).cast("int")
-    return best.join(bars, "id").agg(F.coalesce(F.avg(reached), F.lit(1.0))).first()[0]
+    """The share of the audited queries' lists that is as similar as the true ones. A gap counts as a miss."""
+    rows = bars.join(best, "id", "left").groupBy("id", "n")
+    lists = rows.agg(F.count_if(F.col("similarity") >= F.col("bar")).alias("good"))
+    return lists.agg(F.coalesce(F.sum("good") / F.sum("n"), F.lit(1.0))).first()[0]
 
 
 def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -32,14 +32,18 @@ def track_vectors(latents: DataFrame) -> DataFrame:
 
 
 def similar_clips(latents: DataFrame, count: int = 5) -> DataFrame:
-    """For every clip, about the ``count`` most similar clips of other tracks."""
+    """For every clip, about the ``count`` most similar clips of other tracks: 85% of them by the audit."""
     clips = usable_latents(latents).where(has_direction(F.col("latent")))
     points = clips.select("clip_id", F.lit(0), "track_name", "latent").toDF("id", "scope", "owner", "vector")
-    return nearest_neighbours(points, points, count).toDF("clip_id", "place", "neighbour_id", "similarity")
+    found = nearest_neighbours(points, points, count, recall=0.85, tolerance=1e-4)
+    return found.toDF("clip_id", "place", "neighbour_id", "similarity")
 
 
 def sound_alike_predecessors(chart: DataFrame, latents: DataFrame, years_back: int = 10) -> DataFrame:
-    """For each Brazilian song, about the most similar United States song that debuted up to ten years earlier."""
+    """For each Brazilian song, about the most similar United States song that debuted up to ten years earlier.
+
+    By the audit, 95% of the answers lie within 0.02 of the best similarity.
+    """
     country, debut = F.col("country"), F.col("debut_year")
     charted = (
         chart.where(filled("song", "artist", "chart_year"))
@@ -58,7 +62,7 @@ def sound_alike_predecessors(chart: DataFrame, latents: DataFrame, years_back: i
     year = debut.cast("bigint")
     queries = songs.where("brazilian").withColumn("scope", year)
     items = songs.where("NOT brazilian").withColumn("scope", F.explode(F.sequence(year, year + years_back)))
-    best = nearest_neighbours(queries, items, 1).join(queries.select("id", debut), "id")
+    best = nearest_neighbours(queries, items, 1, recall=0.95, tolerance=0.02).join(queries.select("id", debut), "id")
     return best.select(F.col("id").alias("song_key"), debut, F.col("neighbour").alias("us_song_key"), "similarity")
 
 
