@@ -2,7 +2,6 @@
 
 import os
 import random
-import tempfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,11 +13,12 @@ from pyspark.sql import functions as F
 from tests.builders import csv_rows
 from tests.comparison import assert_rows, rows_of
 from trackyard.errors import InputError
+from trackyard.jobs.catalogue import score_matches
 from trackyard.jobs.outputs import JobOutput
 from trackyard.sources import locations, schemas, versions
 from trackyard.sources.folders import list_folders, with_contents, write_files
-from trackyard.sources.scratch import materialize, scratch_path, scratch_scope
-from trackyard.sources.tables import read_table, spread
+from trackyard.sources.scratch import SINGLE_MACHINE_FOLDER, materialize, scratch_path, scratch_scope
+from trackyard.sources.tables import read_table
 
 
 @pytest.mark.parametrize("breaks", [["\n", "\r\n"], []], ids=["fields span lines", "one row per line"])
@@ -64,6 +64,30 @@ def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     )
 
 
+def test_every_csv_file_is_read_by_its_own_layout(spark, tmp_path):
+    (tmp_path / "plain [1].csv").write_bytes(b'Titulo,Autor\n12" mix,b\n')
+    (tmp_path / "50% windows.csv").write_bytes(b"Titulo,Autor\r\nc,d\r\n")
+    (tmp_path / "swapped.csv").write_bytes(b"Ano,Autor,Titulo\n1950,f,e\n")
+    (tmp_path / "spanning.csv").write_bytes(b'Titulo,Autor\n"g\nh",i\n')
+    (tmp_path / "nothing.csv").write_bytes(b"")
+    songs = read_table(spark, str(tmp_path), schemas.SONG_CATALOGUE)
+    expected = [('12" mix', "b", None), ("c", "d", None), ("e", "f", "1950"), ("g\nh", "i", None)]
+    assert_rows(songs.drop("row_id"), expected)
+    assert len({row.row_id for row in songs.collect()}) == 4
+
+
+def test_a_caller_can_map_foreign_headers(spark, tmp_path, output):
+    (tmp_path / "report.csv").write_text("Wanted,Found,status\nSolo,Solo,Sucesso (Verificado)\n")
+    headers = {"Wanted": "texto_buscado", "found": "titulo_video_encontrado"}
+    good = score_matches(spark, report=str(tmp_path / "report.csv"), output=output, headers=headers).rows
+    assert rows_of(good, "texto_buscado", "similaridade") == [("Solo", 100)]
+
+
+def test_another_parquet_table_does_not_pass_for_the_wanted_one(spark, edge_tables):
+    with pytest.raises(InputError, match="lacks the column.* titulo, autor"):
+        read_table(spark, f"{edge_tables}/yearly_chart.parquet", schemas.SONG_CATALOGUE)
+
+
 def test_json_lines_are_read_with_the_declared_schema(spark, tmp_path):
     (tmp_path / "lists.json").write_text('{"playlist_url": "p", "entries": [{"url": "u"}], "more": 1}\n')
     assert_rows(read_table(spark, str(tmp_path), schemas.PLAYLISTS), [("p", [("u", None)])])
@@ -77,6 +101,8 @@ def test_json_lines_are_read_with_the_declared_schema(spark, tmp_path):
         ("blank.csv", b"", "has no header"),
         ("other.csv", b"Titulo,Ano\na,1\n", "lacks the column.* autor"),
         ("typed.csv", b"row_id,Titulo,Autor\nfirst,a,b\n", "typed.csv' is unreadable"),
+        ("quote.csv", b'Titulo,Autor\n"a,b\nc,d\n"e,f\n', "quote.csv' is unreadable: a quote is never closed"),
+        ("other.json", b'{"row_id": 1, "titulo": "a"}\n', "lacks the column.* autor"),
         ("text.parquet", b"this is no Parquet file", "text.parquet' is unreadable"),
     ],
 )
@@ -153,20 +179,17 @@ def session_without_checkpoint_folder(master):
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
-def test_a_cluster_must_name_a_shared_folder(master):
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master, tmp_path, monkeypatch):
+    monkeypatch.setenv(SINGLE_MACHINE_FOLDER, str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session_without_checkpoint_folder(master), "table")
 
 
-def test_a_single_machine_falls_back_to_a_temporary_folder(spark):
-    path = scratch_path(session_without_checkpoint_folder("local[2]"), "table")
-    spark.range(3).write.parquet(path)
-    assert path.startswith(f"file:{tempfile.gettempdir()}") and spark.read.parquet(path).count() == 3
-
-
-def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    wide = spark.range(1000, numPartitions=2 * spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
-    file_per_core = materialize(wide.coalesce(spark.sparkContext.defaultParallelism))
-    assert spread(file_per_core) is file_per_core
+def test_a_single_machine_uses_only_the_folder_that_it_is_given(tmp_path, monkeypatch):
+    session = session_without_checkpoint_folder("local[2]")
+    monkeypatch.setenv(SINGLE_MACHINE_FOLDER, str(tmp_path))
+    assert scratch_path(session, "table").startswith(str(tmp_path))
+    monkeypatch.delenv(SINGLE_MACHINE_FOLDER)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session, "table")

@@ -86,7 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig()
     log.setLevel(logging.INFO)
-    job, spark = options.pop("job"), build_session(options.pop("master"))
+    job, scratch = options.pop("job"), options.pop("scratch")
+    spark = build_session(options.pop("master"), {"spark.checkpoint.dir": scratch} if scratch else {})
     try:
         with scratch_scope(spark):
             result = job(spark, **options)
@@ -100,6 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trackyard", description="Chart, catalogue and audio jobs on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--scratch", help="folder for intermediate tables, unless spark.checkpoint.dir names one")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         about = inspect.getdoc(job).replace("``", "")

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.conventions import GOOD_SCORE, Folder, Status
-from trackyard.jobs.inputs import read_listing
+from trackyard.jobs.inputs import USUAL_HEADERS, read_listing, read_report
 from trackyard.jobs.outputs import JobOutput, JobResult, log
 from trackyard.operators import downloads, match_quality, scraping, storage
 from trackyard.operators.catalogue import merge_crawl
 from trackyard.operators.match_model import MatchModel, match_examples, match_features, prediction_quality
 from trackyard.sources import schemas
 from trackyard.sources.scratch import materialize, materialize_counted
-from trackyard.sources.tables import locate, read_table, spread
+from trackyard.sources.tables import locate, read_table
 
 CATALOGUE_HEADER = ("Titulo", "Autor", "Ano")
 REPORT_COLUMNS = ("texto_buscado", "titulo_video_encontrado", "status")
@@ -84,6 +84,7 @@ def clean_up_downloads(
     listing: str | None = None,
     store: str | None = None,
     report: str | None = None,
+    headers: Mapping[str, str] = USUAL_HEADERS,
 ) -> JobResult:
     """Mark the report lines whose audio lies under a temporary name as verified, and list redundant files.
 
@@ -92,7 +93,7 @@ def clean_up_downloads(
     """
     out = JobOutput(spark, output)
     files = read_listing(spark, listing, store, Folder.CATALOGUE)
-    stored = read_table(spark, report or out.location("download_report"), schemas.DOWNLOAD_REPORT)
+    stored = read_report(spark, report or out.location("download_report"), headers)
     out.save_csv("redundant_files", storage.cleanup_plan(files).where("action = 'delete'"), redundant=F.count("*"))
     verified, out.totals["marked_rows"] = materialize_counted(storage.verify_report(stored, files), F.col("matched"))
     if out.totals["marked_rows"]:
@@ -100,16 +101,25 @@ def clean_up_downloads(
     return out.result(verified)
 
 
-def score_matches(spark: SparkSession, *, report: str, output: str, threshold: int = GOOD_SCORE) -> JobResult:
+def score_matches(
+    spark: SparkSession,
+    *,
+    report: str,
+    output: str,
+    threshold: int = GOOD_SCORE,
+    headers: Mapping[str, str] = USUAL_HEADERS,
+) -> JobResult:
     """Score the verified downloads by title similarity and save those above ``threshold`` as CSV."""
-    good = match_quality.good_matches(spread(read_table(spark, report, schemas.DOWNLOAD_REPORT)), threshold)
+    good = match_quality.good_matches(read_report(spark, report, headers), threshold)
     out = JobOutput(spark, output)
     return out.result(out.save_csv("good_matches", good, good=F.count("*")))
 
 
-def learn_matches(spark: SparkSession, *, report: str, output: str) -> JobResult:
+def learn_matches(
+    spark: SparkSession, *, report: str, output: str, headers: Mapping[str, str] = USUAL_HEADERS
+) -> JobResult:
     """Learn from hand-checked lines whether a video is the wanted song; save the model and test it."""
-    examples = materialize(match_examples(spread(read_table(spark, report, schemas.DOWNLOAD_REPORT))))
+    examples = materialize(match_examples(read_report(spark, report, headers)))
     model = MatchModel.fit(examples)
     predictions = examples.withColumn("probability", model.probability())
     out = JobOutput(spark, output)
@@ -118,10 +128,12 @@ def learn_matches(spark: SparkSession, *, report: str, output: str) -> JobResult
     return out.result(out.save_table("match_probabilities", predictions.select("row_id", "split", "probability")))
 
 
-def predict_matches(spark: SparkSession, *, model: str, report: str, output: str) -> JobResult:
+def predict_matches(
+    spark: SparkSession, *, model: str, report: str, output: str, headers: Mapping[str, str] = USUAL_HEADERS
+) -> JobResult:
     """Apply a saved match model to a report, and save each line's probability of showing the wanted song."""
     saved = MatchModel.from_table(read_table(spark, model, schemas.MATCH_MODEL))
-    lines = match_features(spread(read_table(spark, report, schemas.DOWNLOAD_REPORT)))
+    lines = match_features(read_report(spark, report, headers))
     predictions = lines.select("row_id", saved.probability().alias("probability"))
     out = JobOutput(spark, output)
     return out.result(out.save_table("match_probabilities", predictions, lines=F.count("*")))
@@ -163,7 +175,7 @@ def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fe
 
 
 def _visits(spark: SparkSession, pages: str) -> DataFrame:
-    return scraping.visit_links(spread(read_table(spark, pages, schemas.SITE_PAGES)))
+    return scraping.visit_links(read_table(spark, pages, schemas.SITE_PAGES))
 
 
 def _scrape(out: JobOutput, pages: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,17 @@ from trackyard.conventions import AUDIO_EXTENSIONS
 from trackyard.errors import InputError
 from trackyard.functions.codecs import as_wav
 from trackyard.sources.folders import list_folders, with_contents
-from trackyard.sources.schemas import STORED_FILES
+from trackyard.sources.schemas import DOWNLOAD_REPORT, STORED_FILES
 from trackyard.sources.scratch import materialize
 from trackyard.sources.tables import read_table
 
+USUAL_HEADERS: Mapping[str, str] = MappingProxyType({})
+
+
+def read_report(spark: SparkSession, location: str, headers: Mapping[str, str] = USUAL_HEADERS) -> DataFrame:
+    """A download report. For CSV files of another tool, ``headers`` maps their names to the report's columns."""
+    return read_table(spark, location, DOWNLOAD_REPORT.with_headers(headers))
+
 
 def read_listing(
     spark: SparkSession, listing: str | None, root: str | None, folders: Iterable[str] = ("",)

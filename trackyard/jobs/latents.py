@@ -15,7 +15,7 @@ from trackyard.operators.latent_models import GenreModel, labelled_tracks
 from trackyard.sources import schemas
 from trackyard.sources.folders import list_folders, with_contents
 from trackyard.sources.scratch import materialize
-from trackyard.sources.tables import read_table, spread
+from trackyard.sources.tables import read_table
 
 
 def select_clips(
@@ -26,7 +26,7 @@ def select_clips(
     Files come from a storage ``listing`` or from the real ``store`` folder.
     """
     files = read_listing(spark, listing, store, (f"{folder}/{Folder.CLIPS}" for folder in Folder.CATALOGUE))
-    matches = match_quality.good_matches(spread(read_table(spark, report, schemas.DOWNLOAD_REPORT)))
+    matches = match_quality.good_matches(read_table(spark, report, schemas.DOWNLOAD_REPORT))
     out = JobOutput(spark, output)
     return out.result(out.save_table("selected_clips", clips.select_clips(files, matches), selected=F.count("*")))
 

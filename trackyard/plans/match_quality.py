@@ -9,7 +9,7 @@ from trackyard.operators import match_quality
 from trackyard.plans.sql_parts import single_spaced
 from trackyard.sources.schemas import DOWNLOAD_REPORT
 from trackyard.sources.scratch import scratch_path
-from trackyard.sources.tables import load, spread, table_path
+from trackyard.sources.tables import load, table_path
 
 
 def _clean_sql(text: str) -> str:
@@ -69,7 +69,7 @@ _VERIFIED = scores_sql(
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, DOWNLOAD_REPORT))
+    return load(spark, data_dir, DOWNLOAD_REPORT)
 
 
 def report_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from trackyard.jobs import catalogue as jobs
 from trackyard.operators import scraping
 from trackyard.sources.schemas import FETCH_LOG, SITE_PAGES, SONG_CATALOGUE, VIDEO_SEARCHES
 from trackyard.sources.scratch import scratch_path
-from trackyard.sources.tables import load, spread, table_path
+from trackyard.sources.tables import load, table_path
 
 
 def index_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,17 +16,17 @@ def index_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, author and year of every stored song page."""
-    return scraping.page_details(spread(load(spark, data_dir, SITE_PAGES)))
+    return scraping.page_details(load(spark, data_dir, SITE_PAGES))
 
 
 def scrape_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each site's index links."""
-    return scraping.site_totals(scraping.visit_links(spread(load(spark, data_dir, SITE_PAGES))))
+    return scraping.site_totals(scraping.visit_links(load(spark, data_dir, SITE_PAGES)))
 
 
 def site_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each crawled page lies from an index, which shows the pages that no index lists."""
-    return scraping.link_depths(spread(load(spark, data_dir, SITE_PAGES)))
+    return scraping.link_depths(load(spark, data_dir, SITE_PAGES))
 
 
 def catalogue_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:

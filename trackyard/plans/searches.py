@@ -6,7 +6,7 @@ from trackyard.operators import searches
 from trackyard.plans.match_quality import scores_sql
 from trackyard.plans.sql_parts import FIRST_LINK, word_list
 from trackyard.sources.schemas import SONG_CATALOGUE, VIDEO_SEARCHES
-from trackyard.sources.tables import load, spread
+from trackyard.sources.tables import load
 
 _HITS = """(
     SELECT search_id, search_text, n, hit.link AS link, hit.title AS title
@@ -16,7 +16,7 @@ _HITS = """(
 
 def best_hit_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-fitting hit of every search, which shows where the first hit was the wrong choice."""
-    return searches.best_hits(spread(load(spark, data_dir, VIDEO_SEARCHES)))
+    return searches.best_hits(load(spark, data_dir, VIDEO_SEARCHES))
 
 
 _LINKED_HITS = f"""(
@@ -50,7 +50,7 @@ def linked_search_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best video for each catalogue song among all titles collected so far."""
     catalogue = load(spark, data_dir, SONG_CATALOGUE)
-    return searches.retrieve_videos(catalogue, spread(load(spark, data_dir, VIDEO_SEARCHES)))
+    return searches.retrieve_videos(catalogue, load(spark, data_dir, VIDEO_SEARCHES))
 
 
 TITLE_RETRIEVAL_SQL = f"""
@@ -67,7 +67,7 @@ QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY author_words DESC, len(w
 
 def approx_title_noise_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in at least 1% of found titles: candidates for the words that cleaning removes."""
-    return searches.frequent_words(spread(load(spark, data_dir, VIDEO_SEARCHES)))
+    return searches.frequent_words(load(spark, data_dir, VIDEO_SEARCHES))
 
 
 APPROX_TITLE_NOISE_WORDS_SQL = f"""

@@ -7,12 +7,17 @@ Quotes are doubled, and white space and line breaks inside a field are kept.
 from __future__ import annotations
 
 import csv
+import functools
 import uuid
+from collections import defaultdict
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackyard.errors import InputError
+from trackyard.sources.locations import escaped
 from trackyard.sources.schemas import Table
 
 # Spark turns every field that equals `nullValue` into null, so the reader is given a text that no field holds.
@@ -21,6 +26,11 @@ _NO_SUCH_TEXT = f"null-{uuid.uuid4().hex}"
 # A file whose fields may span lines is read by one task, so files are kept to a moderate length.
 _ROWS_PER_FILE = 1_000_000
 
+# A line that ends inside a quoted field, and one that begins inside a quoted field and ends it.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPENS_FIELD = rf'(?:\A|,)"{_QUOTED_TEXT}\z'
+_CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -44,55 +54,105 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def read_csv(
-    spark: SparkSession, location: str, table: Table, malformed_column: str | None = None
-) -> DataFrame:
-    """Read CSV files as ``table``, matching their header to the declared columns by name.
+class _Layout(NamedTuple):
+    """A file's first line, and whether any of its fields spans lines."""
+
+    header: str
+    spans_lines: bool
+
+
+def read_csv(spark: SparkSession, location: str, table: Table, malformed_column: str | None = None) -> DataFrame:
+    """Read CSV files as ``table``, matching each file's own header to the declared columns by name.
 
-    Columns may come in any order and extra ones are ignored. An absent ``row_id`` is made from the line
-    order; other absent optional columns are null. A line that does not fit the declared types stops the read,
-    unless ``malformed_column`` names a column to receive its text.
+    Columns may come in any order, extra ones are ignored, and line endings may differ between files. An absent
+    ``row_id`` is made from the line order; other absent optional columns are null. A line that does not fit the
+    declared types, or leaves a quote open, stops the read, unless ``malformed_column`` names a column to receive
+    its text.
     """
-    header, layout = _inspect(spark, location)
-    spelling = {table.aliases.get(name.lower(), name.lower()): name for name in header}
-    absent = [name for name in table.columns if name not in spelling and name not in table.optional]
-    if absent:
-        raise InputError(f"The {table.name} CSV at '{location}' lacks the column(s) {', '.join(absent)}.")
+    files = defaultdict(list)
+    for file in _inspect(spark, location):
+        path = unquote(file.path)
+        if file.garbled:
+            raise InputError(f"The CSV file '{path}' is unreadable: it is not encoded as UTF-8.")
+        if file.quote_left_open and not malformed_column:
+            raise InputError(f"The CSV file '{path}' is unreadable: a quote is never closed.")
+        layout = _Layout(file.header, file.spans_lines and not file.quote_left_open)
+        files[layout].append(escaped(path))
+    if not files:
+        raise InputError(f"The CSV at '{location}' is unreadable: it has no header.")
+
+    parts = (
+        _read_alike(spark, paths if len(files) > 1 else [location], layout, table, malformed_column)
+        for layout, paths in files.items()
+    )
+    rows = functools.reduce(DataFrame.unionByName, parts)
+    if "row_id" in table.columns and any("row_id" not in _spellings(layout, table) for layout in files):
+        return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
+    return rows
+
+
+def _read_alike(
+    spark: SparkSession, paths: list[str], layout: _Layout, table: Table, malformed_column: str | None
+) -> DataFrame:
+    """Read files of one layout. Unless a field spans lines they can be split, so a huge file has many tasks."""
+    spelling = _spellings(layout, table)
+    if absent := [name for name in table.columns if name not in spelling and name not in table.optional]:
+        raise InputError(f"The {table.name} CSV at '{paths[0]}' lacks the column(s) {', '.join(absent)}.")
 
     kinds = {spelling[name]: kind for name, kind in table.columns.items() if name in spelling}
     extra = [malformed_column] if malformed_column else []
-    reader = csv_reader(spark).options(**layout)
+    line_ending = "\r\n" if layout.header.endswith("\r") else "\n"
+    reader = csv_reader(spark).options(lineSep=line_ending, multiLine=layout.spans_lines)
     if malformed_column:
         reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column)
-    rows = reader.schema(
-        ", ".join(f"{_quoted(name)} {kinds.get(name, 'string')}" for name in header + extra)
-    ).load(location)
+    schema = ", ".join(f"{_quoted(name)} {kinds.get(name, 'string')}" for name in _header_names(layout) + extra)
+    columns = (
+        (F.col(_quoted(spelling[name])) if name in spelling else F.lit(None).cast(kind)).alias(name)
+        for name, kind in table.columns.items()
+    )
+    return reader.schema(schema).load(paths).select(*columns, *extra)
+
 
-    def column(name: str, kind: str):
-        if name in spelling:
-            return F.col(_quoted(spelling[name]))
-        return F.monotonically_increasing_id() + 1 if name == "row_id" else F.lit(None).cast(kind)
+def _inspect(spark: SparkSession, location: str) -> list[Row]:
+    """One row of facts for each file that is not empty, from one parallel pass over all lines.
+
+    Lines with an odd number of quotes must take turns at opening and at closing a field. Where they don't, a quote
+    was left open, and reading on to the next one would swallow the rows in between. A blank line counts as
+    spanning, since Spark keeps it only when it reads a file whole.
+    """
+    line = F.col("value")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), place.alias("place"), line
+    )
+    summary = lines.groupBy("path", F.when(is_odd, F.col("place")).alias("odd_place")).agg(
+        F.min(F.struct("place", line)).alias("first"),
+        F.bool_or(~F.is_valid_utf8(line)).alias("garbled"),
+        F.bool_or(line.rlike(r"\A[\x00- ]+\z")).alias("blank"),
+        F.bool_or(is_odd & line.rlike(_OPENS_FIELD)).alias("opens"),
+        F.bool_or(is_odd & line.rlike(_CLOSES_FIELD)).alias("closes"),
+    )
+    turn = F.count("odd_place").over(Window.partitionBy("path").orderBy("odd_place"))
+    in_turn = F.isnull("odd_place") | F.when(turn % 2 == 1, F.col("opens")).otherwise(F.col("closes"))
+    paired = F.bool_and("in_turn") & (F.count("odd_place") % 2 == 0)
+    files = summary.withColumn("in_turn", in_turn).groupBy("path")
+    facts = files.agg(
+        F.min("first")["value"].alias("header"),
+        F.bool_or("garbled").alias("garbled"),
+        (F.bool_or("opens") | F.bool_or("blank")).alias("spans_lines"),
+        (F.bool_or("opens") & ~paired).alias("quote_left_open"),
+    )
+    return sorted(facts.collect())
 
-    return rows.select(*(column(name, kind).alias(name) for name, kind in table.columns.items()), *extra)
 
+def _header_names(layout: _Layout) -> list[str]:
+    return [name or _NO_SUCH_TEXT for name in next(csv.reader([layout.header.rstrip("\r")]))]
 
-def _inspect(spark: SparkSession, location: str) -> tuple[list[str], dict]:
-    """The column names and the reader options that the files need, from one parallel pass over their lines.
 
-    Other encodings are refused, as Spark would garble them silently. Unless a field spans lines or a line is
-    all blank, the files can be split, so that even one huge file is read by many tasks.
-    """
-    lines, line = spark.read.text(location, lineSep="\n"), F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    unsplittable = (quotes % 2 == 1) | line.rlike(r"\A[\x00- ]+\z")
-    garbled, whole_files = lines.agg(F.bool_or(~F.is_valid_utf8(line)), F.bool_or(unsplittable)).first()
-    if garbled is None:
-        raise InputError(f"The CSV at '{location}' is unreadable: it has no header.")
-    if garbled:
-        raise InputError(f"The CSV at '{location}' is unreadable: it is not encoded as UTF-8.")
-    header = lines.first().value
-    names = [name or _NO_SUCH_TEXT for name in next(csv.reader([header.rstrip("\r")]))]
-    return names, {"lineSep": "\r\n" if header.endswith("\r") else "\n", "multiLine": whole_files}
+def _spellings(layout: _Layout, table: Table) -> dict[str, str]:
+    """How the header spells each column."""
+    return {table.aliases.get(name.lower(), name.lower()): name for name in _header_names(layout)}
 
 
 def _quoted(name: str) -> str:

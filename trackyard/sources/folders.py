@@ -40,11 +40,12 @@ def list_folders(spark: SparkSession, root: str, folders: Iterable[str] = ("",))
     """List ``folders`` below ``root`` in the shape of the stored-files table, without opening any file.
 
     Each folder is listed by a task of its own. ``file_id`` is a hash of folder and name, so it is the same
-    in every run. A folder that does not exist has no rows, but ``root`` must exist.
+    in every run. A star in a name matches any text. A folder that does not exist has no rows, but ``root`` must.
     """
     if not locations.is_folder(spark, root):
         raise InputError(f"The folder '{root}' is missing.")
-    root, folders = locations.qualified(spark, root), list(folders)
+    root = locations.qualified(spark, root)
+    folders = [found for folder in folders for found in _folders_like(spark, root, folder)]
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +54,7 @@ def list_folders(spark: SparkSession, root: str, folders: Iterable[str] = ("",))
                     listed = pa.record_batch(list(zip(*entries)), schema=_ENTRIES)
                     yield listed.add_column(0, "folder", pa.repeat(folder, len(entries)))
 
-    listing = spark.range(len(folders), numPartitions=len(folders)).mapInArrow(
+    listing = spark.range(len(folders), numPartitions=len(folders) or 1).mapInArrow(
         list_entries,
         "folder string, file_name string, is_dir boolean, size_bytes bigint, modified_at timestamp_ntz",
     )
@@ -125,6 +126,13 @@ def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) ->
     return written.agg(F.sum("added")).first()[0] or 0
 
 
+def _folders_like(spark: SparkSession, root: str, folder: str) -> list[str]:
+    if "*" not in folder:
+        return [folder]
+    pattern = locations.child(locations.escaped(root), folder)
+    return [found.removeprefix(root).lstrip("/") for found in locations.matching(spark, pattern)]
+
+
 def _read_whole(store: fs.FileSystem, path: str) -> bytes:
     """A file that has vanished or is locked reads as no bytes. Other errors fail the task, which Spark retries."""
     try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 from trackyard.errors import InputError
@@ -34,6 +36,11 @@ def new_folder(spark: SparkSession, location: str) -> str:
     return qualified(spark, location)
 
 
+def escaped(location: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that a glob pattern matches, sorted."""
     store, path = resolve(spark, pattern)

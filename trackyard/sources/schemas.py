@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -11,7 +11,7 @@ class Table:
     """A table's name and typed columns.
 
     ``aliases`` maps other spellings found in CSV headers to column names, and ``optional`` lists the columns
-    that a CSV file may leave out.
+    that a file may leave out.
     """
 
     name: str
@@ -23,6 +23,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
+    def with_headers(self, headers: Mapping[str, str]) -> Table:
+        """The same table, for CSV files whose header has other names. ``headers`` maps those to its columns."""
+        return replace(self, aliases={**self.aliases, **{name.lower(): column for name, column in headers.items()}})
+
 
 YEARLY_CHART = Table(
     "yearly_chart",
@@ -131,7 +135,6 @@ DOWNLOAD_REPORT = Table(
         "logged_at": "timestamp_ntz",
         "checked_ok": "boolean",
     },
-    aliases={"musica_buscada": "texto_buscado"},
     optional=("row_id", "logged_at", "checked_ok"),
 )
 
@@ -147,6 +150,7 @@ STORED_FILES = Table(
         "duration_s": "double",
         "wav": "binary",
     },
+    optional=("duration_s", "wav"),
 )
 
 FILE_LIST = Table("file_list", {"filename": "string"})
@@ -161,7 +165,7 @@ CLIP_LATENTS = Table(
 GENRE_MODEL = Table("genre_model", {"genre": "string", "intercept": "double", "weights": "array<double>"})
 
 MATCH_MODEL = Table(
-    "match_model", {"intercept": "double", "measures": "map<string, double>", "words": "map<string, double>"}
+    "match_model", {"intercept": "double", "measures": "map<string, double>", "word_buckets": "map<int, double>"}
 )
 
 # The tables that a data folder holds. The others pass from one job to the next.

@@ -6,10 +6,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackyard.errors import InputError
+from trackyard.errors import InputError, naming_unreadable_input
 from trackyard.sources import locations, versions
 from trackyard.sources.csv_files import read_csv
 from trackyard.sources.schemas import Table
@@ -42,6 +43,7 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     data, kind = locate(spark, location, table)
     if kind == "csv":
         return read_csv(spark, data, table)
+    _check_columns(spark, data, kind, table)
     return spark.read.schema(table.ddl).option("mode", "FAILFAST").format(kind).load(data)
 
 
@@ -52,11 +54,15 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan of few files, ahead of costly work on each row.
-
-    Such files often hold a single row group each, which only one task can read. A large table is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
-    return scan.repartition(cores) if is_narrow else scan
+def _check_columns(spark: SparkSession, data: str, kind: str, table: Table) -> None:
+    """Spark would read an absent column as null, so that the wrong table passes for one full of gaps."""
+    required = [name for name in table.columns if name not in table.optional or name == "row_id"]
+    with naming_unreadable_input():
+        if kind == "parquet":
+            present = {name.lower() for name in spark.read.parquet(data).columns}
+        else:
+            keys = spark.read.text(data).select(F.json_object_keys("value").alias("keys"))
+            seen = keys.agg(*(F.bool_or(F.array_contains("keys", name)) for name in required)).first()
+            present = {name for name, found in zip(required, seen) if found is not False}
+    if absent := [name for name in required if name not in present]:
+        raise InputError(f"The {table.name} input at '{data}' lacks the column(s) {', '.join(absent)}.")
