@@ -109,7 +109,7 @@ def test_match_model_holds_up_on_unseen_songs(spark, medium_tables, output):
     assert not set(train.texto_buscado) & set(test.texto_buscado)
     assert area_under_roc(probabilities, labels) >= area_under_roc(test.similaridade.to_numpy(), labels) - 0.05
     assert ((probabilities - labels) ** 2).mean() < ((train.checked_ok.mean() - labels) ** 2).mean()
-    assert result.totals["test_area_under_roc"] == pytest.approx(area_under_roc(probabilities, labels), abs=0.005)
+    assert result.totals["test_area_under_roc"] == pytest.approx(area_under_roc(probabilities, labels), abs=1e-12)
     assert lines.groupby(["texto_buscado", "titulo_video_encontrado"]).probability.nunique().max() == 1
 
     inputs = {"model": f"{output}/match_model", "report": table_path(medium_tables, DOWNLOAD_REPORT)}
@@ -137,3 +137,15 @@ def test_match_model_learns_words_that_the_score_cannot_see(frame):
     examples = match_examples(frame(DOWNLOAD_REPORT, rows))
     unseen = examples.where("split = 'test'").select("label", MatchModel.fit(examples).probability())
     assert [round(probability) for _, probability in rows_of(unseen)] == [0] * 6 + [1] * 6
+
+
+def test_match_model_learns_a_telling_word_that_hundreds_of_others_outnumber(frame):
+    def line(number):
+        extra = ("trio", "karaoke")[number % 2]
+        return f"song {number}", f"Song {number} {extra} {chatter}", extra == "trio"
+
+    chatter = " ".join(f"w{number}" for number in range(600))
+    rows = records("texto_buscado titulo_video_encontrado checked_ok", *map(line, range(60)))
+    examples = match_examples(frame(DOWNLOAD_REPORT, rows))
+    unseen = examples.where("split = 'test'").select("label", MatchModel.fit(examples).probability())
+    assert all(abs(label - probability) < 0.25 for label, probability in rows_of(unseen))

@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import csv_rows, records, write_tables
 from tests.comparison import assert_rows, rows_of
+from trackyard.algorithms import neighbours
 from trackyard.algorithms.kmeans import fit_kmeans
 from trackyard.algorithms.neighbours import nearest_neighbours
 from trackyard.jobs import latents as jobs
@@ -43,17 +44,17 @@ def recall_of(found: list, vectors: np.ndarray, owners: list, count: int = 5) ->
     truth[owners[:, None] == owners] = -np.inf
     lists, good = itertools.groupby(sorted(found), key=lambda row: row[0]), []
     for asked, (clip, rows) in zip(range(len(vectors)), lists, strict=True):
-        _, places, neighbours, similarities = zip(*rows)
+        _, places, others, similarities = zip(*rows)
         size = min(count, np.isfinite(truth[clip]).sum())
-        assert clip == asked and places == tuple(range(1, size + 1)) and len(set(neighbours)) == size
-        assert similarities == pytest.approx(truth[clip, list(neighbours)], abs=1e-9)
-        order = [(-similarity, neighbour) for similarity, neighbour in zip(similarities, neighbours)]
+        assert clip == asked and places == tuple(range(1, size + 1)) and len(set(others)) == size
+        assert similarities == pytest.approx(truth[clip, list(others)], abs=1e-9)
+        order = [(-similarity, neighbour) for similarity, neighbour in zip(similarities, others)]
         assert order == sorted(order)
         good += [similarity >= np.sort(truth[clip])[-size] - 1e-4 for similarity in similarities]
     return np.mean(good)
 
 
-def test_few_clips_are_searched_exactly(frame):
+def test_clips_with_few_candidates_get_them_all(frame):
     vectors, tracks = blobs(12, 3, seed=1), ["long"] * 9 + ["a", "b", "b"]
     vectors[1] = vectors[0]
     rows = clip_rows([*vectors, np.zeros(64)], [*tracks, "silent"])
@@ -77,6 +78,23 @@ def test_neighbours_through_several_levels_of_cells(spark, case):
     assert recall_of(found.collect(), vectors, owners) >= 0.9
 
 
+def test_widening_on_shapeless_vectors_scores_no_pair_twice(spark, monkeypatch):
+    def recording(queries, items, loads, count, few_queries=False, search=neighbours._search):
+        if not few_queries:
+            members = items.join(loads.select("cell"), "cell").select("cell", "id").toDF("cell", "item")
+            passes.append(rows_of(queries.join(members, "cell"), "id", "item"))
+        return search(queries, items, loads, count, few_queries)
+
+    passes, vectors = [], blobs(300, 300, seed=11)
+    monkeypatch.setattr(neighbours, "_search", recording)
+    rows = [(number, 0, number, vector) for number, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, "id bigint, scope int, owner int, vector array<float>")
+    found = nearest_neighbours(points, points, 5, recall=0.8, beam=1).collect()
+    scored = list(itertools.chain.from_iterable(passes))
+    assert len(passes) > 2 and len(set(scored)) == len(scored) < 300 * 300
+    assert recall_of(found, vectors, list(range(300))) >= 0.8
+
+
 def test_predecessors_equal_brute_force(frame):
     vectors, chance = blobs(120, 5, seed=3), np.random.default_rng(3)
     vectors[1] = -vectors[0]
@@ -100,7 +118,7 @@ def test_predecessors_equal_brute_force(frame):
 
 
 def test_clusters_are_stable_tight_and_saved(spark, tmp_path, output):
-    vectors = np.vstack([blobs(600, 12, seed=4), np.zeros((3, 64))])
+    vectors = np.vstack([blobs(6000, 12, seed=4), np.zeros((3, 64))])
     data = write_tables(tmp_path, clip_latents=clip_rows(vectors))
     result = jobs.cluster_clips(spark, latents=f"{data}/clip_latents.parquet", output=output)
     _, clusters, distances = map(np.array, zip(*sorted(result.rows.collect())))
@@ -108,19 +126,24 @@ def test_clusters_are_stable_tight_and_saved(spark, tmp_path, output):
     to_means = ((vectors[:, None] - means) ** 2).sum(axis=2)
     assert distances == pytest.approx(to_means[np.arange(len(vectors)), clusters])
     assert (to_means.argmin(axis=1) == clusters).mean() >= 0.98
-    assert distances.sum() <= 1.1 * sum(vectors[:600][blob::12].var(axis=0).sum() * 50 for blob in range(12))
+    assert distances.sum() <= 1.1 * sum(vectors[:6000][blob::12].var(axis=0).sum() * 500 for blob in range(12))
     saved = sorted(spark.read.parquet(result.outputs["cluster_centres"]).collect())
     np.testing.assert_allclose([row.centre for row in saved], means, atol=1e-9)
 
 
 @pytest.mark.parametrize("distinct", [1, 5, 12, 20])
-def test_every_cluster_is_used_though_the_sample_misses_rare_vectors(spark, distinct):
+def test_every_cluster_is_used_though_one_vector_swamps_the_rest(spark, distinct):
     vectors = blobs(distinct, distinct, seed=5).tolist()
     points = spark.createDataFrame([(vector,) for vector in vectors + vectors[:1] * 500], "vector array<float>")
-    model = fit_kmeans(points, 500 + distinct, 12, seeding_rows=30)
+    model = fit_kmeans(points, 500 + distinct, 12)
     assert len(model.sizes) == min(distinct, 12) and model.sizes.sum() == 500 + distinct
 
 
+def test_a_few_far_vectors_among_very_many_get_their_cluster(spark):
+    rows = spark.range(100_000).selectExpr("array(float(if(id < 2, 1e4, id % 2)), float(id % 7 / 70)) AS vector")
+    assert sorted(fit_kmeans(rows, 100_000, 3).sizes) == [2, 49_999, 49_999]
+
+
 def test_vectors_that_barely_differ_get_clusters_of_their_own(spark):
     points = spark.createDataFrame([([0.0, 1.0],), ([1e-40, 1.0],), ([1e38, 1.0],)], "vector array<float>")
     assert fit_kmeans(points, 3, 12).sizes.tolist() == [1, 1, 1]

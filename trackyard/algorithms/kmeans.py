@@ -7,12 +7,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.functions.vectors import as_matrix, as_vectors, vector_sum
 
-_SEEDING_STEPS = 30
+_SEEDS_PER_CLUSTER = 8
+_SEEDING_STEPS = 10
 _DRAWS_PER_CENTRE = 8
 
 
@@ -39,21 +42,17 @@ class Clustering(NamedTuple):
 
 
 def fit_kmeans(
-    points: DataFrame,
-    point_count: int,
-    clusters: int,
-    tolerance: float = 0.01,
-    starts: int = 8,
-    seeding_rows: int = 4096,
+    points: DataFrame, point_count: int, clusters: int, tolerance: float = 0.01, starts: int = 8
 ) -> Clustering:
     """Cluster the ``point_count`` vectors, at least one, in the only column of ``points``.
 
-    Several tasks each try a start on a sample of bounded size. The best start then goes through Lloyd passes
-    over all rows, until no more than ``tolerance`` of them lie nearer to another cluster's mean. An empty
-    cluster restarts at a far point, so fewer clusters remain only if there are fewer distinct vectors.
+    MLlib's k-means|| condenses all rows into several small clusters for each wanted one, and the best of several
+    ``starts`` on those gives the first centres. Lloyd passes over all rows follow, until no more than ``tolerance``
+    of them lie nearer to another cluster's mean. An empty cluster restarts at a far point, so fewer clusters
+    remain only if there are fewer distinct vectors.
     """
     points = points.toDF("vector")
-    centres = _best_start(points, point_count, clusters, starts, seeding_rows)
+    centres = _best_start(*_condensed(points, _SEEDS_PER_CLUSTER * clusters), clusters, starts)
     settled, least_cost = None, np.inf
     while True:
         found = _lloyd_pass(points, centres, centres if settled is None else settled.anchors)
@@ -104,35 +103,39 @@ def _lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
     return sorted(totals.collect())
 
 
-def _best_start(points: DataFrame, point_count: int, clusters: int, starts: int, rows: int) -> np.ndarray:
-    def try_start(sample: pa.Table) -> pa.Table:
-        matrix = as_matrix(sample.sort_by("order")["vector"])
-        centres = _spread_out(matrix, clusters, np.random.default_rng(sample["start"][0].as_py()))
+def _condensed(points: DataFrame, seeds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of the rows around each of up to so many k-means|| seeds."""
+    seeded = KMeans(k=seeds, maxIter=0, seed=0).fit(points.select(array_to_vector("vector").alias("features")))
+    centres = np.array(seeded.clusterCenters())
+    found = _lloyd_pass(points, centres, centres[:1])
+    sizes = np.array([row.size for row in found])
+    return np.array([row.total for row in found]) / sizes[:, None], sizes
+
+
+def _best_start(means: np.ndarray, sizes: np.ndarray, clusters: int, starts: int) -> np.ndarray:
+    def settled(start: int) -> np.ndarray:
+        centres = _spread_out(means, sizes, clusters, np.random.default_rng(start))
         for _ in range(_SEEDING_STEPS):
-            nearest, before = _nearest(matrix, centres), centres
-            centres = np.array([matrix[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-            if np.array_equal(centres, before):
-                break
-        cost = _squared_lengths(matrix - centres[_nearest(matrix, centres)]).sum()
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    sample = points.sample(min(1.0, rows / point_count), seed=0).select(
-        "vector", F.xxhash64("vector").alias("order"), F.explode(F.sequence(F.lit(1), F.lit(starts))).alias("start")
-    )
-    tries = sample.repartitionById(starts, "start").groupBy("start")
-    return np.array(min(tries.applyInArrow(try_start, "cost double, centres array<array<double>>").collect()).centres)
+            nearest = _nearest(means, centres)
+            centres = np.array([np.average(means, 0, sizes * (nearest == cluster)) for cluster in np.unique(nearest)])
+        return centres
+
+    def cost(centres: np.ndarray) -> float:
+        return sizes @ _squared_lengths(means - centres[_nearest(means, centres)])
+
+    return min(map(settled, range(starts)), key=cost)
 
 
-def _spread_out(matrix: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(means: np.ndarray, sizes: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     """Distinct starting points by greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of several draws."""
-    chosen = [matrix[random.integers(len(matrix))]]
-    distances = _squared_lengths(matrix - chosen[0])
-    while len(chosen) < clusters and distances.any():
-        draws = matrix[random.choice(len(matrix), _DRAWS_PER_CENTRE, p=distances / distances.sum())]
-        outcomes = np.minimum(distances, [_squared_lengths(matrix - draw) for draw in draws])
+    chosen = [random.choice(means, p=sizes / sizes.sum())]
+    costs = sizes * _squared_lengths(means - chosen[0])
+    while len(chosen) < clusters and costs.any():
+        draws = random.choice(means, _DRAWS_PER_CENTRE, p=costs / costs.sum())
+        outcomes = np.minimum(costs, [sizes * _squared_lengths(means - draw) for draw in draws])
         best = outcomes.sum(axis=1).argmin()
         chosen.append(draws[best])
-        distances = outcomes[best]
+        costs = outcomes[best]
     return np.array(chosen)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
+from trackyard.algorithms.ordering import with_running_total
 from trackyard.functions.nulls import filled
 from trackyard.functions.numbers import holdout_split
 from trackyard.functions.text import words
@@ -21,10 +22,8 @@ from trackyard.sources.tables import from_records
 
 MEASURES = ("similarity", "exact_subset", "wanted_covered", "found_covered", "has_first_word", "has_last_word")
 
-_VOCABULARY_SIZE = 500
+_WORD_BUCKETS = 1 << 16
 _PENALTY = 0.5
-_TRAINING_ROWS_PER_TASK = 200_000
-_ROC_STEPS = 10_000
 
 
 def match_examples(report: DataFrame) -> DataFrame:
@@ -66,31 +65,28 @@ def match_features(report: DataFrame, *kept: Column) -> DataFrame:
 
 
 class MatchModel(NamedTuple):
-    """A logistic regression with weights for the measures and for the most common extra words."""
+    """A logistic regression with a weight for each measure, and one for each hash bucket of the extra words."""
 
     intercept: float
     measures: dict[str, float]
-    words: dict[str, float]
+    word_buckets: dict[int, float]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> MatchModel:
         """Learn from the training split. Without both labels there, the model is their smoothed share."""
-        training = examples.where("split = 'train'")
+        training = examples.where("split = 'train'").withColumn("buckets", _word_buckets().cast("array<string>"))
         wrong, right = training.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
         if not (wrong and right):
             return cls(math.log((right + 1) / (wrong + 1)), {}, {})
 
-        repeated = training.select(F.explode("extra_words").alias("word")).groupBy("word").count().where("count > 1")
-        vocabulary = [row.word for row in repeated.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
-        # A vocabulary must not be empty, and the empty word never occurs.
-        counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "extra_words", "word_counts")
+        # Every word is hashed, but only the buckets in use become features. There must be at least one.
+        used = sorted(row[0] for row in training.select(F.explode("buckets")).distinct().collect()) or ["0"]
+        counter = CountVectorizerModel.from_vocabulary(used, "buckets", "word_counts")
         assembler = VectorAssembler(inputCols=[*MEASURES, "word_counts"], outputCol="features")
         learner = LogisticRegression(regParam=_PENALTY / (wrong + right), standardization=False, tol=1e-3)
-        # Labelled lines are thinly spread, and every iteration visits each of their partitions.
-        gathered = training.repartition(math.ceil((wrong + right) / _TRAINING_ROWS_PER_TASK))
-        fitted = learner.fit(assembler.transform(counter.transform(gathered)))
+        fitted = learner.fit(assembler.transform(counter.transform(training)))
         weights = fitted.coefficients.toArray().tolist()
-        return cls(fitted.intercept, dict(zip(MEASURES, weights)), dict(zip(vocabulary, weights[len(MEASURES) :])))
+        return cls(fitted.intercept, dict(zip(MEASURES, weights)), dict(zip(map(int, used), weights[len(MEASURES) :])))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> MatchModel:
@@ -101,24 +97,27 @@ class MatchModel(NamedTuple):
 
     def probability(self) -> Column:
         """The probability that a row of ``match_features`` shows the wanted song."""
-        by_word = F.from_json(F.lit(json.dumps(self.words)), "map<string, double>")
+        dense = [self.word_buckets.get(bucket, 0) for bucket in range(_WORD_BUCKETS)]
+        by_bucket = F.from_json(F.lit(json.dumps(dense)), "array<double>")
         measured = sum((F.col(name) * weight for name, weight in self.measures.items()), F.lit(self.intercept))
-        margin = F.aggregate("extra_words", measured, lambda total, word: total + F.coalesce(by_word[word], F.lit(0.0)))
-        return 1 / (1 + F.exp(-margin))
+        return 1 / (1 + F.exp(-F.aggregate(_word_buckets(), measured, lambda total, bucket: total + by_bucket[bucket])))
 
 
 def prediction_quality(predictions: DataFrame) -> dict[str, float | None]:
-    """How well ``probability`` fits ``label``. The ROC curve is taken from counts in a fixed number of steps."""
-    label, probability = F.col("label"), F.col("probability")
-    steps = predictions.groupBy(F.floor(probability * _ROC_STEPS)).agg(
-        F.count_if(label == 0), F.count_if(label == 1), F.sum((probability - label) ** 2)
+    """How well ``probability`` fits ``label``. The area under the ROC curve is exact: it comes from ranks."""
+    label, probability, wrong, right = F.col("label"), F.col("probability"), F.col("wrong"), F.col("right")
+    ties = predictions.groupBy(probability).agg(
+        F.count_if(label == 0).alias("wrong"), F.count_if(label == 1).alias("right")
     )
-    wrong = right = ordered_pairs = squared_error = 0
-    for _, wrong_here, right_here, error_here in sorted(steps.collect()):
-        ordered_pairs += right_here * (wrong + wrong_here / 2)
-        wrong, right, squared_error = wrong + wrong_here, right + right_here, squared_error + error_here
-    return {
-        "test_rows": wrong + right,
-        "test_mean_squared_error": squared_error / (wrong + right) if wrong + right else None,
-        "test_area_under_roc": ordered_pairs / (wrong * right) if wrong and right else None,
-    }
+    ordered_pairs = F.sum(right * (F.col("running_total") - wrong / 2))
+    squared_error = F.sum(wrong * probability**2 + right * (1 - probability) ** 2)
+    quality = with_running_total(ties, [], ["probability"], wrong).agg(
+        F.coalesce(F.sum(wrong + right), F.lit(0)).alias("test_rows"),
+        (squared_error / F.sum(wrong + right)).alias("test_mean_squared_error"),
+        F.try_divide(ordered_pairs, F.sum(wrong).cast("double") * F.sum(right)).alias("test_area_under_roc"),
+    )
+    return quality.first().asDict()
+
+
+def _word_buckets() -> Column:
+    return F.transform("extra_words", lambda word: F.pmod(F.hash(word), F.lit(_WORD_BUCKETS)))
