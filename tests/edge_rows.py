@@ -158,9 +158,10 @@ DOWNLOAD_REPORT = records(
     ("Official Audio", "", Status.BLANK_ENTRY, at(1)),
 )
 
-_CLIPS, _OTHER_CLIPS = (f"{folder}/{Folder.CLIPS}" for folder in Folder.CATALOGUE)
+_CLIPS, _OTHER_CLIPS = f"{Folder.WITH_AUTHOR}/faixas_divididas", f"{Folder.TITLE_ONLY}/_divididas"
+_SELECTED = "faixas_com_boa_similaridade"
 _FILES = {
-    Folder.SELECTED: ["a.mp3", "a.wav", "b.ogg", "c.flac", "done.mp3", "mute.mp3", "loud.MP3", "50% a:b.mp3"],
+    _SELECTED: ["a.mp3", "a.wav", "b.ogg", "c.flac", "done.mp3", "mute.mp3", "loud.MP3", "50% a:b.mp3"],
     Folder.BEAT_REPORTS: ["done.txt", "orphan.txt"],
     Folder.CHART_AUDIO: ["BlueSky-AnnLee.mp3", "BlueSky-AnnLee.x.webm", "Dr.No-Bo.mp3", "nan-nan", ".mp3", "1999-."],
     Folder.WITH_AUTHOR: [
@@ -181,7 +182,10 @@ STORED_FILES = [
     "folder file_name is_dir size_bytes",
     (Folder.CHART_AUDIO, "Late-Bo", True, 0),
     (Folder.TITLE_ONLY, "temp_Second Try.mp3", True, 0),
-    (Folder.SELECTED, "folder.mp3", True, 0),
+    (_SELECTED, "folder.mp3", True, 0),
+    (f"old/{_SELECTED}", "done.ogg", False, 0),
+    (f"{Folder.TITLE_ONLY}/deeper/faixas_divididas", "Solo_parte_007.mp3", False, 0),
+    ("faixas_divididas", "Solo_parte_008.mp3", False, 0),
 )
 _FILE_IDS = {row["file_name"]: number for number, row in enumerate(STORED_FILES, 1)}
 

@@ -93,13 +93,23 @@ def test_weekly_load_quarantines_bad_rows_and_a_rerun_doubles_nothing(spark, tex
     assert result.totals == {"loaded": 2, "rejected": 6}
 
 
+@pytest.mark.parametrize("open_ranks", [[3], [3, 30]])
+def test_an_open_quote_costs_a_delivery_only_its_own_line(spark, text_file, output, open_ranks):
+    lines = [f"""2021-11-06,{rank},{'"' * (rank in open_ranks)}Heroes,Bo,1""" for rank in range(1, 51)]
+    deliveries = text_file("weekly.csv", "date,rank,song,artist,weeks-on-board", *lines)
+    result = charts.load_weekly_charts(spark, deliveries=deliveries, output=output)
+    assert result.totals == {"loaded": 50 - len(open_ranks), "rejected": len(open_ranks)}
+    quarantined = rows_of(spark.read.parquet(result.outputs["quarantine"]), "malformed_line")
+    assert quarantined == [(lines[rank - 1],) for rank in open_ranks]
+
+
 def test_from_a_csv_catalogue_to_selected_clips(spark, logs, text_file, tmp_path, output):
     songs = text_file("songs.csv", "Titulo,Autor,Ano", "Solo,,", "Odd - Title,/A,1950", "Unheard,Of,", ",Bo,")
     downloaded = catalogue.download_catalogue(spark, catalogue=songs, output=output, **logs)
     assert downloaded.totals == {"successes": 1, "failures": 3}
     assert column(downloaded, "download_failures", "problem") == ["empty", "no_title", "not_found"]
 
-    names = ["temp_Solo.mp3", "temp_Solo.webm", f"{Folder.CLIPS}/temp_Solo_parte_000.mp3"]
+    names = ["temp_Solo.mp3", "temp_Solo.webm", "faixas_divididas/temp_Solo_parte_000.mp3"]
     files = [Path(text_file(f"store/{Folder.TITLE_ONLY}/{name}")) for name in names]
     store, report = str(tmp_path / "store"), f"{output}/download_report"
     first, second = (catalogue.clean_up_downloads(spark, store=store, output=output) for _ in range(2))

@@ -51,12 +51,13 @@ class Status:
 
 
 class Folder:
-    """The folders of the audio store."""
+    """The folders of the audio store. A star stands for any start of the name."""
 
     CHART_AUDIO = "downloaded_audios"
     WITH_AUTHOR = "busca_completa"
     TITLE_ONLY = "busca_por_titulo"
     CATALOGUE = (WITH_AUTHOR, TITLE_ONLY)
-    CLIPS = "musicas_divididas"
-    SELECTED = "musicas_com_boa_similaridade"
+    CLIPS = "*_divididas"
+    SELECTED = "*_com_boa_similaridade"
+    PLAYLIST_AUDIO = "audios_baixados"
     BEAT_REPORTS = "resultados_batidas/batidas_boa_similaridade"

@@ -19,6 +19,7 @@ from trackyard.functions.names import beat_report_name
 from trackyard.jobs.inputs import list_audio, read_audio, with_audio
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.operators import audio, beat_reports, rhythm
+from trackyard.operators.storage import is_among
 from trackyard.sources import locations, schemas
 from trackyard.sources.folders import list_folders, storable_name, write_files
 from trackyard.sources.scratch import materialize
@@ -130,8 +131,8 @@ def write_beat_reports(
     A file has a report if the listing shows one in ``report_folder`` or an earlier run left one in ``output``.
     """
     files, frames = read_table(spark, listing, schemas.STORED_FILES), read_table(spark, onsets, schemas.ONSET_FRAMES)
-    as_entry = F.col("is_dir") & (F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name") == audio_folder)
-    if files.where((F.col("folder") == audio_folder) | as_entry).isEmpty():
+    as_entry = F.col("is_dir") & is_among(F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name"), audio_folder)
+    if files.where(is_among(F.col("folder"), audio_folder) | as_entry).isEmpty():
         raise InputError(f"The audio folder '{audio_folder}' is missing from the listing at '{listing}'.")
 
     out = JobOutput(spark, output)

@@ -68,6 +68,13 @@ def missing_songs(chart: DataFrame, files: DataFrame, stem: Stem = short_stem) -
     return skew_join(entries, present, "name_song", "left_anti").select(entries.columns)
 
 
+def entries_at(entries: DataFrame, year: int | None = None, position: int | None = None) -> DataFrame:
+    """The entries of one year, of one position, or of both."""
+    for column, wanted in (("chart_year", year), ("chart_pos", position)):
+        entries = entries if wanted is None else entries.where(F.col(column) == wanted)
+    return entries
+
+
 def missing_counts(chart: DataFrame, files: DataFrame, stem: Stem = short_stem, top: int = 10) -> DataFrame:
     """Distinct entries, missing entries and the obtained share, by year and for each of the top positions."""
     entries = with_match_flag(_entries(chart), _stems(files, stem).select("name_song"), "obtained")

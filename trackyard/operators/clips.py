@@ -24,8 +24,8 @@ def select_clips(listing: DataFrame, matches: DataFrame, folders: Sequence[str]
     """The clips of the songs in ``matches``, one per name once the temporary prefix is dropped."""
     new_name = without_temp_prefix(F.col("file_name"))
     clips = (
-        files_in(listing, *(f"{folder}/{Folder.CLIPS}" for folder in folders))
-        .where(is_clip_name(F.col("file_name")))
+        _stored_clips(listing)
+        .where(F.regexp_replace("folder", r"/[^/]*\z", "").isin(*folders))
         .withColumns({"new_name": new_name, "texto_buscado": search_text_of(track_of_clip(new_name))})
     )
     selected = skew_join(clips, matches.select("texto_buscado").distinct(), "texto_buscado", "left_semi")
@@ -103,8 +103,7 @@ def export_plan(latents: DataFrame) -> DataFrame:
 
 
 def _stored_clips(listing: DataFrame) -> DataFrame:
-    in_clip_folder = F.col("folder").endswith(f"/{Folder.CLIPS}")
-    return listing.where(in_clip_folder & ~F.col("is_dir") & is_clip_name(F.col("file_name")))
+    return files_in(listing, Folder.CLIPS).where(F.col("folder").contains("/") & is_clip_name(F.col("file_name")))
 
 
 def _encoded_ids(latents: DataFrame) -> DataFrame:

@@ -174,16 +174,16 @@ def lines_with_status(report: DataFrame, *statuses: str) -> DataFrame:
     return lines.select("row_id", "texto_buscado", "titulo_video_encontrado", "status")
 
 
-def success_totals() -> dict[str, Column]:
-    """Aggregates over report lines: the plain successes, and all other lines as failures."""
-    success = F.col("status") == Status.SUCCESS
+def success_totals(statuses: Sequence[str] = (Status.SUCCESS,)) -> dict[str, Column]:
+    """Aggregates over report lines: those with one of the ``statuses`` as successes, all others as failures."""
+    success = F.col("status").isin(*statuses)
     return {"successes": F.count_if(success), "failures": F.count_if(~success)}
 
 
 def daily_totals(report: DataFrame) -> DataFrame:
-    """The successes and failures that each day's runs reported."""
+    """The successes and failures of each day's runs. A download that was verified later is a success too."""
     days = report.groupBy(F.col("logged_at").cast("date").alias("report_day"))
-    return days.agg(*(total.alias(name) for name, total in success_totals().items()))
+    return days.agg(*(total.alias(name) for name, total in success_totals([Status.SUCCESS, Status.VERIFIED]).items()))
 
 
 def daily_fetch_quantiles(fetches: DataFrame, percents: Sequence[int] = (5, 50, 95, 99)) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join, with_match_flag
@@ -14,9 +16,15 @@ from trackyard.functions.nulls import filled
 from trackyard.operators.downloads import with_search_request
 
 
+def is_among(path: Column, *folders: str) -> Column:
+    """Whether ``path`` is one of the folders. One that begins with a star means all that end like it."""
+    endings = (path.endswith(folder[1:]) for folder in folders if folder.startswith("*"))
+    return functools.reduce(operator.or_, endings, path.isin(*folders))
+
+
 def files_in(listing: DataFrame, *folders: str) -> DataFrame:
     """The regular files directly inside the given folders."""
-    return listing.where(F.col("folder").isin(*folders) & ~F.col("is_dir"))
+    return listing.where(is_among(F.col("folder"), *folders) & ~F.col("is_dir"))
 
 
 def audio_files(listing: DataFrame, *folders: str) -> DataFrame:

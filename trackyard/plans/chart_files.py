@@ -84,12 +84,17 @@ def missing_songs_by_whole_name(spark: SparkSession, data_dir: str) -> DataFrame
 MISSING_SONGS_BY_WHOLE_NAME_SQL = f"SELECT * FROM {_ENTRIES} ANTI JOIN {_FILES} ON name_song = full_stem"
 
 
-def missing_number_ones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart toppers without an audio file, which are the first to fetch by hand."""
-    return chart_files.missing_songs(*_chart_and_files(spark, data_dir)).where("chart_pos = 1")
+def missing_number_ones(
+    spark: SparkSession, data_dir: str, year: int | None = None, position: int | None = 1
+) -> DataFrame:
+    """The chart toppers that truly have no audio file, which are the first to fetch by hand.
 
+    Pass a ``year``, or another ``position`` or none, for other parts of the miss list.
+    """
+    return chart_files.entries_at(missing_songs_by_whole_name(spark, data_dir), year, position)
 
-MISSING_NUMBER_ONES_SQL = f"{MISSING_SONGS_JOB_SQL} WHERE chart_pos = 1"
+
+MISSING_NUMBER_ONES_SQL = f"{MISSING_SONGS_BY_WHOLE_NAME_SQL} WHERE chart_pos = 1"
 
 
 def missing_songs_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def daily_download_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_DOWNLOAD_TOTALS_SQL = """
-SELECT logged_at::DATE AS report_day, count(*) FILTER (status = 'Sucesso') AS successes,
+SELECT logged_at::DATE AS report_day, count(*) FILTER (status LIKE 'Sucesso%') AS successes,
        count(*) - successes AS failures
 FROM download_report GROUP BY 1
 """

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackyard.conventions import Folder
 from trackyard.jobs import latents as jobs
 from trackyard.operators import clips, latent_models, sound_similarity
 from trackyard.plans.downloads import SEARCH_REQUESTS_SQL
@@ -31,7 +30,7 @@ def clip_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CLIP_SELECTION_JOB_SQL = f"""
 WITH clips AS (
     SELECT *, regexp_replace(file_name, '^temp_', '') AS new_name FROM stored_files
-    WHERE folder IN ('busca_completa/{Folder.CLIPS}', 'busca_por_titulo/{Folder.CLIPS}')
+    WHERE regexp_full_match(folder, 'busca_(completa|por_titulo)/[^/]*_divididas')
       AND NOT is_dir AND regexp_matches(file_name, {_CLIP_ENDING})
 )
 SELECT new_name, min(file_id) AS file_id, arg_min(folder, file_id) AS folder, count(*) AS copies
@@ -49,7 +48,7 @@ SELECT folder, regexp_replace(file_name, {_CLIP_ENDING}, '') AS track, count(*)
        count(*) FILTER (has_latent) AS encoded, encoded / clips AS coverage,
        coalesce(list(file_name ORDER BY file_name) FILTER (NOT has_latent), []) AS missing_clips
 FROM (SELECT *, {_IS_ENCODED} AS has_latent FROM stored_files)
-WHERE NOT is_dir AND ends_with(folder, '/{Folder.CLIPS}') AND regexp_matches(file_name, {_CLIP_ENDING})
+WHERE NOT is_dir AND folder GLOB '*/*_divididas' AND regexp_matches(file_name, {_CLIP_ENDING})
 GROUP BY 1, 2
 """
 
@@ -61,7 +60,7 @@ def unencoded_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNENCODED_CLIPS_SQL = f"""
 SELECT file_id, folder, file_name FROM stored_files
-WHERE NOT is_dir AND ends_with(folder, '/{Folder.CLIPS}') AND regexp_matches(file_name, {_CLIP_ENDING})
+WHERE NOT is_dir AND folder GLOB '*/*_divididas' AND regexp_matches(file_name, {_CLIP_ENDING})
   AND NOT {_IS_ENCODED}
 """
 

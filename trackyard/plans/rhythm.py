@@ -16,7 +16,7 @@ _AUDIO_STATES = rf"""(
                    WHEN file_id IN (SELECT track_id FROM {FRAMES}) THEN 'pending' ELSE 'no_signal' END AS beat_state
     FROM (
         SELECT file_id, file_name, regexp_replace(file_name, '\.(mp3|wav|ogg|flac)$', '.txt') AS result_name
-        FROM stored_files WHERE folder = '{Folder.SELECTED}' AND NOT is_dir AND result_name <> file_name
+        FROM stored_files WHERE folder GLOB '{Folder.SELECTED}' AND NOT is_dir AND result_name <> file_name
     )
 )"""
 
@@ -107,9 +107,11 @@ FROM timed GROUP BY track_id, duration_s
 """
 
 
-def beat_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many selected audio files have a beat report, wait for one, or cannot get one."""
-    tracks = beat_reports.audio_tracks(load(spark, data_dir, STORED_FILES))
+def beat_coverage(
+    spark: SparkSession, data_dir: str, audio_folder: str = Folder.SELECTED, report_folder: str = Folder.BEAT_REPORTS
+) -> DataFrame:
+    """How many audio files, by default the selected ones, have a beat report, wait for one, or cannot get one."""
+    tracks = beat_reports.audio_tracks(load(spark, data_dir, STORED_FILES), audio_folder, report_folder)
     return beat_reports.coverage(tracks, load(spark, data_dir, ONSET_FRAMES))
 
 
