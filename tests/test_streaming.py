@@ -66,17 +66,19 @@ def test_rejected_chart_rows_are_quarantined(spark, edge_tables, output):
     assert_rows(rejected, [("Zero", "bad_rank", 1), ("Unranked", "bad_rank", 1), ("Undated", "no_date", 2)])
 
 
-def test_watermark_keeps_attempts_within_the_delay(spark, tmp_path, output):
+@pytest.mark.parametrize("remember_for", [None, "4 days"])
+def test_no_attempt_is_too_late_and_its_id_alone_marks_a_copy(spark, tmp_path, output, remember_for):
     deliveries = [
         [(1, at(0)), (2, at(days=3))],
         [(1, at(0)), (3, at(5)), (4, at(days=10))],
         [(5, at(days=10))],
-        [(1, at(0))],
+        [(1, at(1)), (6, at(0))],
     ]
+    inputs = {"fetches": str(tmp_path / "log"), "output": output, "remember_for": remember_for}
     for number, rows in enumerate(deliveries):
         write_table(tmp_path / "log" / f"{number}.parquet", FETCH_LOG, records("fetch_id fetched_at", *rows))
-        result = downloads.monitor_fetches(spark, fetches=str(tmp_path / "log"), output=output, max_delay="4 days")
-    assert_rows(result.rows.select("hour_start", "attempts"), [(at(0), 2), (at(days=3), 1), (at(days=10), 2)])
+        result = downloads.monitor_fetches(spark, **inputs)
+    assert_rows(result.rows.select("hour_start", "attempts"), [(at(0), 3), (at(days=3), 1), (at(days=10), 2)])
 
 
 def test_a_delivery_with_an_old_file_date_is_not_skipped(spark, tmp_path, output):

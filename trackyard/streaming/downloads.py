@@ -1,7 +1,7 @@
 """Searches, download attempts and report lines as they arrive.
 
-By default no attempt is too late, which takes one state entry per attempt. Where the delay of the log has a
-known bound, ``max_delay``, such as ``4 days``, sets a watermark that frees older state.
+No attempt is ever too late. To recognise a redelivered one, the state holds the id of each attempt and nothing else.
+Where the log redelivers only for a known time, ``remember_for``, such as ``4 days``, frees the older ids.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from trackyard.operators.attempts import attempts_after_searches, join_slots_int
 from trackyard.operators.downloads import attempt_outcome, first_link
 from trackyard.operators.match_quality import with_scores
 from trackyard.sources.schemas import DOWNLOAD_REPORT, FETCH_LOG, VIDEO_SEARCHES
-from trackyard.streaming.runner import first_arrivals, read_stream, run_stream, stream_result
+from trackyard.streaming.runner import read_stream, run_stream, stream_result
 from trackyard.streaming.sink import MergeRules
 
 HOURLY_OUTCOMES = MergeRules(
@@ -49,11 +49,11 @@ SONG_STATUSES = MergeRules(
 
 
 def monitor_fetches(
-    spark: SparkSession, *, fetches: str, output: str, max_delay: str | None = None, every: str | None = None
+    spark: SparkSession, *, fetches: str, output: str, remember_for: str | None = None, every: str | None = None
 ) -> JobResult:
     """Keep hourly counts and sizes of the download attempts by outcome."""
     hourly = HOURLY_OUTCOMES.table(spark, output)
-    attempts = _new_attempts(spark, fetches, max_delay).select(
+    attempts = _new_attempts(spark, fetches, remember_for).select(
         slot_start(F.col("fetched_at"), minutes=60).alias("hour_start"),
         attempt_outcome().alias("outcome"),
         F.lit(1).alias("attempts"),
@@ -64,14 +64,14 @@ def monitor_fetches(
 
 
 def find_retry_bursts(
-    spark: SparkSession, *, fetches: str, output: str, max_delay: str | None = None, every: str | None = None
+    spark: SparkSession, *, fetches: str, output: str, remember_for: str | None = None, every: str | None = None
 ) -> JobResult:
     """Group each video's attempts into bursts that a pause of more than ten minutes ends.
 
     The stream keeps ten-minute summaries, which are chained on reading, so a late attempt can unite two bursts.
     """
     slots = ATTEMPT_SLOTS.table(spark, output)
-    attempts = _new_attempts(spark, fetches, max_delay).select(
+    attempts = _new_attempts(spark, fetches, remember_for).select(
         "video_url",
         slot_start(F.col("fetched_at")).alias("slot"),
         F.col("fetched_at").alias("first_at"),
@@ -142,8 +142,10 @@ def _near(events: DataFrame, arrived: DataFrame) -> DataFrame:
     return skew_join(on_those_days, touched, touched.columns, "left_semi")
 
 
-def _new_attempts(spark: SparkSession, fetches: str, max_delay: str | None) -> DataFrame:
-    log = read_stream(spark, fetches, FETCH_LOG).drop("logged_at")
-    if max_delay:
-        log = log.withColumn("event_time", F.col("fetched_at").cast("timestamp")).withWatermark("event_time", max_delay)
-    return first_arrivals(log)
+def _new_attempts(spark: SparkSession, fetches: str, remember_for: str | None) -> DataFrame:
+    """Each attempt once. The watermark runs on the time of arrival, by which no row can ever be late."""
+    log = read_stream(spark, fetches, FETCH_LOG)
+    if not remember_for:
+        return log.dropDuplicates(["fetch_id"])
+    stamped = log.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", remember_for)
+    return stamped.dropDuplicatesWithinWatermark(["fetch_id"])

@@ -37,8 +37,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first arrives.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one row cannot
-    swamp a task. A row is new when no earlier batch time is on record for it. If the stream has a watermark,
-    rows behind it are forgotten.
+    swamp a task. A row is new when no earlier batch time is on record for it.
     """
     batch_time = F.col("_batch_time")
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)

@@ -2,15 +2,8 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackyard.conventions import CLIP_SECONDS
 from trackyard.jobs.outputs import JobResult
@@ -19,85 +12,54 @@ from trackyard.sources.schemas import ONSET_FRAMES
 from trackyard.streaming.runner import read_stream, run_stream, stream_result
 from trackyard.streaming.sink import MergeRules
 
-_SUMMARY = "revision bigint, frames bigint, mean_strength double, peak_strength double, peak_t double"
+_SEGMENT = ["track_id", "clip_no"]
+TRACK_FRAMES = MergeRules(
+    "track_frames", "track_id bigint, clip_no bigint, t double, strength double", {"strength": F.max}
+)
 TRACK_SEGMENTS = MergeRules(
-    "track_segments", f"track_id bigint, clip_no bigint, summary struct<{_SUMMARY}>", {"summary": F.max}
+    "track_segments",
+    "track_id bigint, clip_no bigint, "
+    "summary struct<revision bigint, frames bigint, mean_strength double, peak_strength double, peak_t double>",
+    {"summary": F.max},
 )
 
-# Every state entry costs a Python call, so neighbouring segments share one.
-_SEGMENTS_PER_STRETCH = 12
-
 
 def summarise_segments(
     spark: SparkSession, *, onsets: str, output: str, seconds: int = CLIP_SECONDS, every: str | None = None
 ) -> JobResult:
     """Keep the frame count, mean and peak strength of every fixed segment of every track.
 
-    The state of a short stretch of a track is its frames, so a late or stronger measurement revises just its
-    own segment, and an endless track is only a long row of small states.
+    The stream holds no state. The frames lie in a table, and each batch summarises again just the segments that it
+    touches, so a late or stronger measurement is never lost.
     """
-    segments = TRACK_SEGMENTS.table(spark, output)
-    revised = (
-        measured(read_stream(spark, onsets, ONSET_FRAMES))
-        .withColumn("stretch", F.floor(F.floor(F.col("t") / seconds) / _SEGMENTS_PER_STRETCH))
-        .mapInArrow(_pack_stretches, "track_id bigint, stretch bigint, frames binary")
-        .groupBy("track_id", "stretch")
-        .applyInPandasWithState(
-            functools.partial(_revise_segments, seconds),
-            f"track_id bigint, clip_no bigint, {_SUMMARY}",
-            "revision bigint, frames binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
+    frames, segments = TRACK_FRAMES.table(spark, output), TRACK_SEGMENTS.table(spark, output)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        arrived = frames.add(batch, batch_id)
+        touched = frames.read(keep=lambda known: _in_segments_of(known, arrived)) if batch_id else arrived
+        peak = F.max(F.struct("strength", (-F.col("t")).alias("earliness")))
+        summary = F.struct(
+            F.lit(batch_id).alias("revision"),
+            F.count("*").alias("frames"),
+            F.avg("strength").alias("mean_strength"),
+            peak["strength"].alias("peak_strength"),
+            (-peak["earliness"]).alias("peak_t"),
         )
-    )
-    summaries = revised.select("track_id", "clip_no", F.struct(*revised.columns[2:]).alias("summary"))
-    run_stream(summaries, segments.add, segments.checkpoint, every)
-    return stream_result(read_segments(spark, output), segments)
+        segments.add(touched.groupBy(_SEGMENT).agg(summary.alias("summary")), batch_id)
+
+    arriving = measured(read_stream(spark, onsets, ONSET_FRAMES)).withColumn("clip_no", F.floor(F.col("t") / seconds))
+    run_stream(arriving, revise, segments.checkpoint, every)
+    return stream_result(read_segments(spark, output), segments, frames)
 
 
 def read_segments(spark: SparkSession, output: str) -> DataFrame:
     """The latest revision of each segment that ``summarise_segments`` has saved so far."""
-    return TRACK_SEGMENTS.table(spark, output).read().select("track_id", "clip_no", "summary.*").drop("revision")
-
-
-def _pack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine before the shuffle: one row per stretch of a batch, holding its distinct (t, strength) frames."""
-    for batch in batches:
-        batch = batch.sort_by([("track_id", "ascending"), ("stretch", "ascending")])
-        keys = np.column_stack([batch["track_id"], batch["stretch"]])
-        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
-        pieces = np.split(np.column_stack([batch["t"], batch["strength"]]), starts[1:])
-        packed = [_strongest_per_time(piece).tobytes() for piece in pieces]
-        yield pa.record_batch({"track_id": keys[starts, 0], "stretch": keys[starts, 1], "frames": packed})
-
-
-def _revise_segments(
-    seconds: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add the arrived frames to a stretch, and summarise the segments that they fall in."""
-    revision, known = state.get if state.exists else (0, b"")
-    frames, touched = np.frombuffer(known).reshape(-1, 2), np.empty(0)
-    for arrival in arrivals:
-        arrived = np.frombuffer(b"".join(arrival["frames"])).reshape(-1, 2)
-        frames = _strongest_per_time(np.vstack([frames, arrived]))
-        touched = np.union1d(touched, np.floor(arrived[:, 0] / seconds))
-    state.update((revision + 1, frames.tobytes()))
-
-    def summary(clip_no: float) -> dict:
-        times, strengths = frames[np.floor(frames[:, 0] / seconds) == clip_no].T
-        return {
-            "track_id": key[0],
-            "clip_no": int(clip_no),
-            "revision": revision + 1,
-            "frames": len(times),
-            "mean_strength": strengths.mean(),
-            "peak_strength": strengths.max(),
-            "peak_t": times[strengths.argmax()],
-        }
-
-    yield pd.DataFrame(map(summary, touched))
+    return TRACK_SEGMENTS.table(spark, output).read().select(*_SEGMENT, "summary.*").drop("revision")
 
 
-def _strongest_per_time(frames: np.ndarray) -> np.ndarray:
-    ordered = frames[np.lexsort((-frames[:, 1], frames[:, 0]))]
-    return ordered[np.append(True, ordered[1:, 0] != ordered[:-1, 0])]
+def _in_segments_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Saved frames are sorted by segment, so the bounds of a batch let Parquet skip the row groups outside them."""
+    bounds = arrived.agg(*(F.array(F.min(key), F.max(key)) for key in _SEGMENT)).first()
+    for key, (least, greatest) in zip(_SEGMENT, bounds):
+        known = known.where(F.col(key).between(least, greatest))
+    return known.join(arrived.select(_SEGMENT).distinct(), _SEGMENT, "left_semi")
