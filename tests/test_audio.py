@@ -2,19 +2,18 @@
 
 import hashlib
 import io
+import random
 import struct
 import sys
 from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tests.builders import csv_rows, play, wav_bytes, write_tables
 from tests.comparison import assert_rows, rows_of
 from trackyard.errors import InputError
-from trackyard.functions import codecs, wav
+from trackyard.functions import codecs
 from trackyard.jobs import audio as jobs
 from trackyard.jobs.latents import encode_clips
 from trackyard.operators import audio
@@ -69,18 +68,33 @@ def folder(tmp_path):
     return str(folder)
 
 
-@given(st.integers(0, 60), st.binary(max_size=4), st.integers(0, 80))
-@settings(deadline=None)
-def test_decoding_damaged_data_never_raises(place, patch, length):
-    data = wav_bytes(_NOISE[:8])
-    sound = wav.decode((data[:place] + patch + data[place + len(patch) :])[:length])
-    assert sound is None or wav.decode(wav.encode(sound)) == sound
+def test_damaged_headers_never_raise_and_what_is_kept_plays(frame):
+    chance, data = random.Random(1), wav_bytes(_NOISE[:8])
+
+    def damaged():
+        place, patch = chance.randrange(60), chance.randbytes(chance.randrange(5))
+        return (data[:place] + patch + data[place + len(patch) :])[: chance.choice([80, chance.randrange(80)])]
+
+    heads = audio.heads(frame(STORED_FILES, [{"wav": damaged()} for _ in range(2000)])).collect()
+    assert {head.status for head in heads} == {"ok", "empty", "unreadable"}
+    for head in (head for head in heads if head.status == "ok"):
+        rate, frames = play(head.wav)
+        assert (rate, *frames.shape) == (head.sample_rate, head.kept_frames, head.channels)
+        assert checksum(frames) == head.pcm_sha256
+
+
+def test_only_16_bit_pcm_is_readable(frame):
+    data, patches = wav_bytes(_NOISE[:8]), [(20, b"\3"), (22, b"\0"), (24, b"\0\0"), (34, b"\x08"), (12, b"junk")]
+    files = [{"wav": data[:place] + patch + data[place + len(patch) :]} for place, patch in patches]
+    assert rows_of(audio.heads(frame(STORED_FILES, files)), "status") == [("unreadable",)] * len(patches)
 
 
-@pytest.mark.parametrize(("place", "patch"), [(20, b"\3"), (22, b"\0"), (24, b"\0\0"), (34, b"\x08"), (12, b"junk")])
-def test_only_16_bit_pcm_is_readable(place, patch):
+def test_the_samples_may_lie_behind_any_number_of_chunks(frame):
     data = wav_bytes(_NOISE[:8])
-    assert wav.decode(data[:place] + patch + data[place + len(patch) :]) is None
+    extensible = b"fmt " + struct.pack("<IH", 26, 0xFFFE) + data[22:36] + bytes(8) + struct.pack("<H", 1)
+    padding = b"JUNK" + struct.pack("<I", 33) + bytes(34)
+    files = [{"wav": data[:12] + padding * count + extensible + padding + data[36:]} for count in (0, 4, 5, 3000)]
+    assert rows_of(audio.heads(frame(STORED_FILES, files)), "wav") == [(data,)] * 4
 
 
 def test_heads(spark, store):
@@ -129,7 +143,7 @@ def test_envelope_equals_a_loop_over_blocks(spark, store):
 
 
 def test_tracker_keeps_the_pulse_through_noise_a_missing_beat_and_off_beat_notes(frame):
-    true_beats = {bpm: np.arange(1.0, 28, 60 / bpm) for bpm in (72, 97, 120, 151)}
+    true_beats = {bpm: np.arange(1.0, 28, 60 / bpm) for bpm in (72, 97, 120, 151, 178, 200)}
     files = []
     for bpm, times in true_beats.items():
         off_beats = click_track(times[::5] + 0.4 * 60 / bpm, 30, loudness=5000)
@@ -142,7 +156,7 @@ def test_tracker_keeps_the_pulse_through_noise_a_missing_beat_and_off_beat_notes
 
 def test_tracker_accounts_for_every_file(spark, store):
     tracked = {row.file_id: row for row in queries.audio_beat_tracking(spark, store).collect()}
-    assert [tracked[number].status for number in (3, 5, 6)] == ["no_pulse", "empty", "unreadable"]
+    assert [tracked[number].status for number in (1, 2, 3, 5, 6)] == [*["no_pulse"] * 3, "empty", "unreadable"]
     assert (len(tracked), tracked[3].bpm, tracked[3].beat_times) == (8, None, [])
 
 

@@ -63,7 +63,7 @@ def test_pairings_and_totals_need_no_cross_join(plans_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["match_quality_job", "acquisition_funnel", "catalogue_scrape_job", "page_details", "audio_segmentation_job"],
+    ["match_quality_job", "acquisition_funnel", "catalogue_scrape_job", "page_details", "clip_latent_encoding_job"],
 )
 def test_costly_python_runs_once(plans_of, name):
     plans = plans_of(name)
@@ -71,13 +71,24 @@ def test_costly_python_runs_once(plans_of, name):
     assert len(set(re.findall(r"pythonUDF\d+", plans))) == 1
 
 
+@pytest.mark.parametrize("name", ["audio_head_cut_job", "audio_segmentation_job", "stream_track_segments"])
+def test_cutting_and_segment_summaries_need_no_python(plans_of, name):
+    assert not re.search("Python|Pandas|Arrow", plans_of(name))
+
+
 @pytest.mark.parametrize(
-    "name", ["audio_head_cut_job", "audio_onset_envelope", "audio_beat_tracking", "clip_latent_encoding_job"]
+    "name", ["audio_head_cut_job", "audio_segmentation_job", "audio_onset_envelope", "clip_latent_encoding_job"]
 )
 def test_audio_is_not_shuffled(plans_of, name):
     assert nodes(plans_of(name), "Exchange") == 0
 
 
+def test_beat_tracking_reads_the_audio_once_and_shuffles_only_its_envelope(plans_of):
+    plans = plans_of("audio_beat_tracking")
+    assert len(re.findall("ReadSchema: .*wav:binary", plans)) == 1
+    assert not re.search(r"\) Exchange\nInput .*(wav|pcm)#", plans)
+
+
 @pytest.mark.parametrize("name", ["missing_songs_job", "download_cleanup_job", "latent_coverage", "beat_coverage"])
 def test_listing_queries_push_their_folder_down_and_read_no_audio(plans_of, name):
     plans = plans_of(name)

@@ -54,6 +54,20 @@ def test_steady_pulse_ignores_off_beats_and_block_edges(frame):
     assert_rows(steady_beats(onsets, block_frames=400), whole)
 
 
+def test_beats_around_a_pause_are_the_same_for_any_block_size(frame):
+    chance = random.Random(2)
+
+    def strength(frame_no):
+        return chance.random() / 3 + 4.0 * (frame_no % 10 == 3 and not 1650 <= frame_no < 2350)
+
+    heard = [number for number in range(5000) if not 3000 <= number < 3020 and not 4000 <= number < 4700]
+    onsets = frame(ONSET_FRAMES, records("track_id t strength", *((1, n / 20, strength(n)) for n in heard)))
+    whole = sorted(steady_beats(onsets).collect())
+    assert [round(row.t * 20) for row in whole] == [*range(3, 1650, 10), *range(2353, 4000, 10), *range(4703, 5000, 10)]
+    for block_frames in (20, 333, 2000):
+        assert_rows(steady_beats(onsets, block_frames), whole)
+
+
 def test_kept_frames_are_saved(spark, edge_tables, output):
     result = keep_track_heads(spark, onsets=f"{edge_tables}/onset_frames.parquet", output=output)
     saved = spark.read.parquet(result.outputs["head_frames"]).groupBy("track_id").count()

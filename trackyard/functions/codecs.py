@@ -6,11 +6,12 @@ import shutil
 import subprocess
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trackyard.errors import InputError
+from trackyard.functions import wav
 from trackyard.functions.per_value import per_value
-from trackyard.functions.wav import Sound, decode, encode
 
 _DECODED_RATE, _DECODED_CHANNELS = 44100, 2
 
@@ -19,37 +20,26 @@ _FFMPEG = "ffmpeg -v error -i pipe:0 -vn"
 MP3_COMMAND = tuple(f"{_FFMPEG} -codec:a libmp3lame -b:a 192k -f mp3 pipe:1".split())
 PCM_COMMAND = tuple(f"{_FFMPEG} -ar {_DECODED_RATE} -ac {_DECODED_CHANNELS} -f s16le pipe:1".split())
 
-_TIMEOUT_SECONDS = 600
-
 
 def piped(content: Column, command: Sequence[str]) -> Column:
-    """A struct of the command's ``output`` for non-null content or, where it fails, of the ``problem``."""
-    _require(command)
-    return per_value(content, lambda data: _run(command, data), "output binary, problem string")
-
-
-def as_wav(content: Column) -> Column:
-    """Non-null audio of any format as WAV data. Readable WAV, and whatever cannot be decoded, stays as it is."""
-    command = PCM_COMMAND
-    _require(command)
-
-    def decode_one(data: bytes) -> bytes:
-        pcm = None if decode(data) else _run(command, data)[0]
-        return encode(Sound(_DECODED_RATE, _DECODED_CHANNELS, memoryview(pcm))) if pcm else data
-
-    return per_value(content, decode_one, "binary")
-
-
-def _require(command: Sequence[str]) -> None:
+    """A struct of the command's ``output`` for the content or, where it fails, of the ``problem``; null for null."""
     if not shutil.which(command[0]):
         raise InputError(f"The program '{command[0]}' is not installed.")
 
+    def run(data: bytes | None) -> tuple | None:
+        if data is None:
+            return None
+        done = subprocess.run(command, input=data, capture_output=True)
+        if done.returncode or not done.stdout:
+            return None, done.stderr.decode(errors="replace").strip() or f"exit status {done.returncode}, no audio"
+        return done.stdout, None
+
+    return per_value(content, run, "output binary, problem string")
+
 
-def _run(command: Sequence[str], data: bytes) -> tuple[bytes | None, str | None]:
-    try:
-        done = subprocess.run(command, input=data, capture_output=True, timeout=_TIMEOUT_SECONDS)
-    except subprocess.TimeoutExpired:
-        return None, f"no result after {_TIMEOUT_SECONDS} s"
-    if done.returncode or not done.stdout:
-        return None, done.stderr.decode(errors="replace").strip() or f"exit status {done.returncode}, no audio"
-    return done.stdout, None
+def decoded(files: DataFrame) -> DataFrame:
+    """The files with any audio in ``wav`` as WAV data. Readable WAV, and what cannot be decoded, stays as it is."""
+    foreign = F.when(wav.layout("wav").isNull(), F.col("wav"))
+    wrapped = wav.playable(F.col("_pcm"), F.lit(_DECODED_RATE), F.lit(_DECODED_CHANNELS))
+    converted = files.withColumn("_pcm", piped(foreign, PCM_COMMAND)["output"])
+    return converted.withColumn("wav", F.coalesce(wrapped, "wav")).drop("_pcm")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import wave
 from collections.abc import Callable
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import Column
 
 from trackyard.conventions import LATENT_SIZE
 from trackyard.functions.per_value import per_value
-from trackyard.functions.wav import FULL_SCALE, decode
+from trackyard.functions.wav import FULL_SCALE
 
 # Takes mono samples between -1 and 1 and their rate; raises ValueError for a clip it cannot encode.
 Encoder = Callable[[np.ndarray, int], np.ndarray]
@@ -33,14 +35,15 @@ def spectral_summary(samples: np.ndarray, sample_rate: int) -> np.ndarray:
 
 
 def encode_clip(wav: Column, encoder: Encoder) -> Column:
-    """A struct of the clip's ``latent`` and, where it has none, the ``problem``."""
+    """For a playable clip, a struct of its ``latent`` and, where it has none, the ``problem``; null for null."""
 
-    def encode_one(data: bytes | None) -> tuple:
-        sound = decode(data)
-        if sound is None:
-            return None, "unreadable"
+    def encode_one(data: bytes | None) -> tuple | None:
+        if data is None:
+            return None
+        with wave.open(io.BytesIO(data)) as clip:
+            frames = np.frombuffer(clip.readframes(clip.getnframes()), "<i2").reshape(-1, clip.getnchannels())
         try:
-            latent = encoder(sound.samples().mean(axis=1) / FULL_SCALE, sound.sample_rate)
+            latent = encoder(frames.mean(axis=1) / FULL_SCALE, clip.getframerate())
         except ValueError as error:
             return None, str(error)
         latent = np.asarray(latent, np.float32).ravel()

@@ -1,13 +1,17 @@
 """Periodicity and beats in a bounded stretch of onset frames, given as arrays of ``places`` and ``strengths``.
 
-The beat tracker follows Ellis, "Beat Tracking by Dynamic Programming" (2007). Unlike plain peak picking, it
-passes over off-beat notes and keeps counting through a missing one.
+Chains of beats are scored as in Ellis, "Beat Tracking by Dynamic Programming" (2007). Unlike plain peak picking, that
+passes over off-beat notes and keeps counting through a missing one. Here a chain reaches only a fixed number of beats
+either way, so whether a frame is a beat depends on its surroundings alone, and not on where a track is cut.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,16 +21,23 @@ FASTEST_BPM = 240
 
 # How dearly a gap that differs from the period is paid for, in standard deviations of onset strength.
 _TIGHTNESS = 100
+_CHAIN_BEATS = 8
+# A beat needs an audible one within so many periods, both before and after it. That ends the pulse at a pause.
+_SILENT_BEATS = 4
+# Half the period is taken if it repeats nearly this well, for then the notes in between are as strong.
+_OCTAVE_SHARE = 0.85
+# How many standard errors a correlation must stand above none. Noise gets there at some lag once in thousands.
+_SIGNIFICANCE = 4.5
 
 
-def lag_scores(places: Column, strengths: Column, max_lag: int, own_frames: int | None = None) -> Column:
+def lag_scores(places: Column, strengths: Column, max_lag: int, own_frames: int) -> Column:
     """For lags 0 to ``max_lag``, the summed products of frames that far apart.
 
-    With ``own_frames``, only pairs that start at a place from 0 to below that number count.
+    Only pairs that start at a place from 0 to below ``own_frames`` count.
     """
 
     def score_stretch(places: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-        own = min(places.max(initial=0) + 1, own_frames or np.inf)
+        own = min(places.max(initial=0) + 1, own_frames)
         used = (places >= 0) & (places < own + max_lag)
         series = np.zeros(own + max_lag)
         series[places[used]] = strengths[used]
@@ -40,58 +51,71 @@ def longest_lag(rate: int) -> int:
     return 60 * rate // SLOWEST_BPM + 1
 
 
-def beat_period(scores: Column, rate: int) -> Column:
-    """The frames per beat that lag scores up to ``longest_lag`` suggest; null if nothing repeats.
+def reach(rate: int) -> int:
+    """How far from a frame, either way, others can have a say in whether it is a beat."""
+    return (2 * _CHAIN_BEATS + _SILENT_BEATS + 1) * longest_lag(rate)
+
 
-    Scores are weighted towards a moderate tempo, since half and double the true period do well too. The true
-    period seldom is a whole number of frames, so each lag is taken together with its two neighbours.
+def beat_period(correlations: Column, frames: Column, rate: int) -> Column:
+    """The frames per beat that the autocorrelations of so many ``frames`` suggest; null if nothing truly repeats.
+
+    Lags are weighted towards a moderate tempo, since multiples of the true period do well too. That period seldom
+    is a whole number of frames, so each lag is taken together with its two neighbours.
     """
 
-    def candidate(lag: Column) -> Column:
-        below, at, above = (scores[lag + step] for step in (-1, 0, 1))
-        support = below + at + above - 3 * F.array_min(scores)
-        period = lag + F.try_divide(above - below, support)
-        prior = F.exp(-0.5 * F.log2(period * LIKELIEST_BPM / (60 * rate)) ** 2)
-        return F.struct((support * prior).alias("merit"), period.alias("period"))
-
-    lags = F.sequence(F.lit(max(2, 60 * rate // FASTEST_BPM)), F.lit(longest_lag(rate) - 1))
-    return F.array_max(F.transform(lags, candidate))["period"]
-
-
-def beat_places(places: Column, strengths: Column, period: Column) -> Column:
-    """The ascending places that gather the most strength while about one ``period`` apart; none for a null period."""
-    return _on_arrays(_best_path, "array<bigint>", pa.int64(), places, strengths, period)
-
-
-def _best_path(places: np.ndarray, strengths: np.ndarray, period: float) -> np.ndarray:
-    if np.isnan(period):
-        return places[:0]
-    series = np.zeros(np.ptp(places) + 1)
-    series[places - places.min()] = strengths
-    if not np.ptp(series):
-        return places[:0]
-    series /= series.std()
-
-    gaps = np.arange(round(2 * period), max(1, round(period / 2)) - 1, -1)
-    penalties = _TIGHTNESS * np.log(gaps / period) ** 2
-    padded = np.concatenate([np.zeros(gaps[0]), series])
-    totals = padded[gaps[0] :]
-    predecessors = np.lib.stride_tricks.sliding_window_view(padded, len(gaps))[: len(series)]
-    # Frames closer than the least gap cannot precede one another, so that many are solved at once.
-    for start in range(0, len(series), gaps[-1]):
-        here = slice(start, start + gaps[-1])
-        totals[here] += (predecessors[here] - penalties).max(axis=1)
-
-    path = [totals.argmax()]
-    while (previous := path[-1] - gaps[(predecessors[path[-1]] - penalties).argmax()]) >= 0:
-        path.append(previous)
-    path = np.array(path[::-1])
-    audible = np.flatnonzero(series[path] >= series[path].mean() / 2)
-    return path[audible[0] : audible[-1] + 1] + places.min() if len(audible) else places[:0]
+    def around(lag: Column) -> Column:
+        below, at, above = (correlations[lag + step] for step in (-1, 0, 1))
+        support = below + at + above - 3 * F.array_min(F.slice(correlations, 3, longest_lag(rate)))
+        period = lag + F.try_divide(above - below, F.greatest(support, F.abs(above - below)))
+        return F.struct(support.alias("support"), period.alias("period"), F.greatest(below, at, above).alias("peak"))
+
+    def weighed(lag: Column) -> Column:
+        prior = F.exp(-0.5 * F.log2(lag["period"] * LIKELIEST_BPM / (60 * rate)) ** 2)
+        return F.struct((lag["support"] * prior).alias("merit"), lag.alias("lag"))
+
+    def checked(best: Column) -> Column:
+        half = F.round(best["period"] / 2).cast("int")
+        halves = (half >= shortest) & (around(half)["support"] >= _OCTAVE_SHARE * best["support"])
+        return F.when(best["peak"] * F.sqrt(frames) >= _SIGNIFICANCE, best["period"] / F.when(halves, 2).otherwise(1))
+
+    shortest = max(2, 60 * rate // FASTEST_BPM)
+    lags = F.transform(F.sequence(F.lit(shortest), F.lit(longest_lag(rate) - 1)), around)
+    return F.transform(F.array(F.array_max(F.transform(lags, weighed))["lag"]), checked)[0]
+
+
+def beat_places(places: Column, strengths: Column, period: Column, mean: Column, spread: Column) -> Column:
+    """The ascending places whose chain of beats is the best around, given the whole track's period and strength."""
+    return _on_arrays(_beats, "array<bigint>", pa.int64(), places, strengths, period, mean, spread)
+
+
+def _beats(places: np.ndarray, strengths: np.ndarray, period: float, mean: float, spread: float) -> np.ndarray:
+    rivals = math.ceil(0.6 * period)
+    origin = places.min() - rivals
+    series = np.zeros(places.max() - origin + rivals + 1)
+    series[places - origin] = np.maximum(strengths - mean, 0) / spread
+
+    chained = _best_lead_in(series, period) + series + _best_lead_in(series[::-1], period)[::-1]
+    nearby, own = sliding_window_view(chained, rivals).max(axis=1), chained[rivals:-rivals]
+    beats = rivals + np.flatnonzero((own > nearby[: len(own)]) & (own >= nearby[rivals + 1 :]))
+
+    audible = np.concatenate([[-np.inf], beats[series[beats] >= 0.5], [np.inf]])
+    since, until = beats - audible[audible.searchsorted(beats, "right") - 1], audible[audible.searchsorted(beats)] - beats
+    return origin + beats[np.maximum(since, until) <= _SILENT_BEATS * period]
+
+
+def _best_lead_in(series: np.ndarray, period: float) -> np.ndarray:
+    """For each frame, the most strength that a chain of beats before it gathers, less what its gaps cost."""
+    gaps = np.arange(max(1, round(period / 2)), round(2 * period) + 1)
+    costs = _TIGHTNESS * np.log(gaps / period) ** 2
+    lead_in = np.zeros(len(series))
+    for _ in range(_CHAIN_BEATS):
+        earlier = sliding_window_view(np.concatenate([np.zeros(gaps[-1]), series + lead_in]), len(series))
+        lead_in = (earlier[gaps[-1] - gaps] - (costs - costs.min())[:, None]).max(axis=0)
+    return lead_in
 
 
 def _on_arrays(helper, returns: str, element: pa.DataType, *columns: Column) -> Column:
-    """Call ``helper`` on each row, with its non-null arrays as NumPy arrays and a null number as NaN."""
+    """Call ``helper`` on each row, with its non-null arrays as NumPy arrays."""
 
     def on_batch(*batch: pa.Array) -> pa.Array:
         arguments = (values.to_numpy(zero_copy_only=False) for values in batch)

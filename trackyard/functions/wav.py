@@ -1,106 +1,77 @@
-"""Columns of 16-bit PCM WAV data: cutting into playable pieces and measuring loudness."""
+"""Columns of 16-bit PCM WAV data. Files are parsed, cut and wrapped by Spark's own functions, never in Python."""
 
 from __future__ import annotations
 
-import struct
-from typing import NamedTuple
-
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackyard.functions.per_value import per_value
-
-HEADER_BYTES = 44
 SAMPLE_BYTES = 2
 FULL_SCALE = 32768
 
 _PCM, _EXTENSIBLE = 1, 0xFFFE
 
 
-class Sound(NamedTuple):
-    """Whole frames of interleaved samples."""
-
-    sample_rate: int
-    channels: int
-    pcm: memoryview
-
-    def samples(self) -> np.ndarray:
-        """One row per frame, one column per channel."""
-        return np.frombuffer(self.pcm, "<i2").reshape(-1, self.channels)
-
-
-def decode(data: bytes | None) -> Sound | None:
-    """The sound in a RIFF WAVE file, or None unless it is 16-bit PCM with a complete data chunk."""
-    if data is None or data[:4] != b"RIFF" or data[8:12] != b"WAVE":
-        return None
-    view, place, layout = memoryview(data), 12, None
-    while place + 8 <= len(data):
-        kind, size = struct.unpack_from("<4sI", data, place)
-        body = view[place + 8 : place + 8 + size]
-        if len(body) < size:
-            return None
-        if kind == b"fmt ":
-            layout = _pcm_layout(body)
-        elif kind == b"data":
-            return layout and Sound(*layout, body[: size - size % (layout[1] * SAMPLE_BYTES)])
-        place += 8 + size + size % 2
-    return None
-
-
-def encode(sound: Sound) -> bytes:
-    """A playable WAV file with the plain 44-byte header."""
-    frame_bytes, size = sound.channels * SAMPLE_BYTES, len(sound.pcm)
-    layout = (_PCM, sound.channels, sound.sample_rate, sound.sample_rate * frame_bytes, frame_bytes, 16)
-    riff = struct.pack("<4sI4s", b"RIFF", HEADER_BYTES - 8 + size, b"WAVE")
-    return riff + struct.pack("<4sIHHIIHH4sI", b"fmt ", 16, *layout, b"data", size) + sound.pcm
-
-
-def cut(wav: Column, seconds: int, first_only: bool = False) -> Column:
-    """A struct of ``sample_rate``, ``channels`` and consecutive playable ``pieces``; null if unreadable."""
-
-    def cut_file(data: bytes | None) -> tuple | None:
-        if (sound := decode(data)) is None:
-            return None
-        step = seconds * sound.sample_rate * sound.channels * SAMPLE_BYTES
-        starts = range(0, len(sound.pcm), step)[: 1 if first_only else None]
-        pieces = [encode(sound._replace(pcm=sound.pcm[start : start + step])) for start in starts]
-        return sound.sample_rate, sound.channels, pieces
-
-    return per_value(wav, cut_file, "sample_rate int, channels int, pieces array<binary>")
-
-
-def block_levels(wav: Column, per_second: int) -> Column:
-    """A struct of ``sample_rate``, ``block_frames`` and the mean absolute ``levels`` of all whole blocks."""
-
-    def measure_file(data: bytes | None) -> tuple | None:
-        if (sound := decode(data)) is None:
-            return None
-        samples, block_frames = sound.samples(), sound.sample_rate // per_second
-        blocks = len(samples) // block_frames if block_frames else 0
-        whole = samples[: blocks * block_frames].reshape(blocks, block_frames * sound.channels)
-        totals = np.abs(whole, dtype=np.int32).sum(axis=1, dtype=np.int64)
-        return sound.sample_rate, block_frames, totals / whole.shape[1] / FULL_SCALE
-
-    return per_value(wav, measure_file, "sample_rate int, block_frames bigint, levels array<double>")
-
-
-def piece_frames(piece: Column, channels: Column) -> Column:
-    """The number of frames in a piece that ``cut`` made."""
-    return F.call_function("div", F.length(piece) - HEADER_BYTES, channels * SAMPLE_BYTES)
-
-
-def piece_sha256(piece: Column) -> Column:
-    """The SHA-256 of the samples in a piece that ``cut`` made."""
-    return F.sha2(F.substr(piece, F.lit(HEADER_BYTES + 1)), 256)
-
-
-def _pcm_layout(chunk: memoryview) -> tuple[int, int] | None:
-    """Sample rate and channels of a format chunk that describes 16-bit PCM."""
-    if len(chunk) < 16:
-        return None
-    coding, channels, sample_rate, _, _, bits = struct.unpack_from("<HHIIHH", chunk)
-    if coding == _EXTENSIBLE and len(chunk) >= 26:
-        (coding,) = struct.unpack_from("<H", chunk, 24)
-    fits_header = 0 < channels * SAMPLE_BYTES < 2**16 and 0 < sample_rate * channels * SAMPLE_BYTES < 2**32
-    return (sample_rate, channels) if coding == _PCM and bits == 16 and fits_header else None
+def layout(wav: str) -> Column:
+    """A struct of ``sample_rate``, ``channels``, the number of whole ``frames``, and the ``offset`` of the first.
+
+    It is null unless the column holds a RIFF WAVE file of 16-bit PCM with a complete data chunk. Any number of
+    chunks may come first. A fold cannot stop early, so the walk over them takes strides of doubling length, and
+    skips those that remain once it has arrived.
+    """
+    size = _number("walk.at + 4", 4)
+    is_complete = f"walk.at + 8 <= length(data) AND walk.at + 8 + {size} <= length(data)"
+    goes_on = f"{is_complete} AND {_word('walk.at')} != binary('data')"
+    step = f"""named_struct('at', walk.at + 8 + {size} + {size} % 2,
+                            'format', if({_word("walk.at")} = binary('fmt '), walk.at, walk.format))"""
+    arrival = f"""aggregate(sequence(1, 28), named_struct('at', 12L, 'format', bigint(NULL)), (walk, power) -> if(
+        {goes_on}, aggregate(sequence(1, 1 << power), walk, (walk, _) -> if({goes_on}, {step}, walk)), walk))"""
+
+    format_size, coding, channels, rate, bits, inner_coding = (
+        _number(f"walk.format + {place}", width) for place, width in ((4, 4), (8, 2), (10, 2), (12, 4), (22, 2), (32, 2))
+    )
+    is_pcm = f"""{format_size} >= 16 AND {bits} = 16
+        AND if({coding} = {_EXTENSIBLE} AND {format_size} >= 26, {inner_coding}, {coding}) = {_PCM}
+        AND {channels} BETWEEN 1 AND 32767 AND {rate} * {channels} BETWEEN 1 AND 2147483647"""
+    described = f"""named_struct('sample_rate', int({rate}), 'channels', int({channels}),
+                                 'frames', {size} DIV ({channels} * {SAMPLE_BYTES}), 'offset', walk.at + 8)"""
+    # A column is copied whenever it is read, but the variable of a function is not.
+    return F.expr(f"""transform(array(`{wav}`), data -> if(
+        {_word("0")} = binary('RIFF') AND {_word("8")} = binary('WAVE'),
+        transform(array({arrival}), walk -> if({is_complete} AND {is_pcm}, {described}, NULL))[0], NULL))[0]""")
+
+
+def samples(wav: Column, described: Column, first_frame: Column, frames: Column) -> Column:
+    """The bytes of some frames of a file, given its ``layout``."""
+    frame_bytes = described["channels"] * SAMPLE_BYTES
+    begin = described["offset"] + first_frame * frame_bytes
+    return F.substr(wav, (begin + 1).cast("int"), (frames * frame_bytes).cast("int"))
+
+
+def playable(pcm: Column, sample_rate: Column, channels: Column) -> Column:
+    """Samples behind the plain 44-byte header."""
+    size, frame_bytes = F.length(pcm).cast("bigint"), channels.cast("bigint") * SAMPLE_BYTES
+    fields = [(16, 4), (_PCM, 2), (channels, 2), (sample_rate, 4), (sample_rate * frame_bytes, 4), (frame_bytes, 2)]
+    return F.concat(
+        F.lit(b"RIFF"),
+        _little_endian(size + 36, 4),
+        F.lit(b"WAVEfmt "),
+        *(_little_endian(F.lit(value), width) for value, width in [*fields, (8 * SAMPLE_BYTES, 2)]),
+        F.lit(b"data"),
+        _little_endian(size, 4),
+        pcm,
+    )
+
+
+def _word(offset: str) -> str:
+    return f"substr(data, {offset} + 1, 4)"
+
+
+def _number(offset: str, width: int) -> str:
+    """SQL for the unsigned little-endian integer at an offset of ``data``."""
+    highest_first = ", ".join(f"substr(data, {offset} + {place}, 1)" for place in range(width, 0, -1))
+    return f"bigint(conv(hex(concat({highest_first})), 16, 10))"
+
+
+def _little_endian(value: Column, width: int) -> Column:
+    lowest_first = (F.shiftright(value, 8 * place) % 256 for place in range(width))
+    return F.unhex(F.concat(*(F.lpad(F.hex(byte), 2, "0") for byte in lowest_first)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackyard.conventions import AUDIO_EXTENSIONS
 from trackyard.errors import InputError
-from trackyard.functions.codecs import as_wav
+from trackyard.functions.codecs import decoded
 from trackyard.sources.folders import list_folders, with_contents
 from trackyard.sources.schemas import DOWNLOAD_REPORT, STORED_FILES
 from trackyard.sources.scratch import materialize
@@ -59,4 +59,4 @@ def list_audio(
 def with_audio(files: DataFrame, folder: str | None, decode: bool) -> DataFrame:
     """The files of ``list_audio`` with their bytes in ``wav``."""
     files = with_contents(files, folder, "wav") if folder else files
-    return files.withColumn("wav", as_wav(F.col("wav"))) if decode else files
+    return decoded(files) if decode else files

@@ -1,107 +1,124 @@
-"""Work on the audio itself, for rows of ``file_id``, ``file_name`` and ``wav`` bytes. Audio is never shuffled."""
+"""Work on the audio itself, for rows of ``file_id``, ``file_name`` and ``wav`` bytes.
+
+Audio is cut inside Spark and never shuffled. Python sees only short pieces of samples, and sends back numbers.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.conventions import CLIP_MARKER, CLIP_SECONDS, HEAD_SECONDS, ONSET_RATE
-from trackyard.functions import codecs, pulse, wav
+from trackyard.functions import codecs, wav
 from trackyard.functions.encoding import Encoder, encode_clip, spectral_summary
-from trackyard.functions.names import before_last_dot, clip_name
+from trackyard.functions.names import before_last_dot, clip_name, without_temp_prefix
+from trackyard.operators.beat_tracking import beat_frames
+from trackyard.sources.scratch import materialize
 
 OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
 
 _TRACKING_RATE = 50
+_BLOCKS_PER_PIECE = 256
 
 
 def heads(files: DataFrame, seconds: int = HEAD_SECONDS) -> DataFrame:
     """Each file's ``status`` and, if it is ok, its first ``seconds`` as playable ``wav`` data."""
-    cuts = _stored(files).select("file_id", "file_name", wav.cut(F.col("wav"), seconds, first_only=True).alias("cut"))
-    head = F.get("cut.pieces", 0)
+    sound = F.when(F.col("status") == OK, F.col("layout"))
+    kept_frames = F.least(sound["frames"], sound["sample_rate"].cast("bigint") * seconds)
+    cuts = _described(files).withColumn("pcm", wav.samples(F.col("wav"), sound, F.lit(0), kept_frames))
     return cuts.select(
         "file_id",
         "file_name",
-        _status(F.col("cut"), head).alias("status"),
-        *(F.when(head.isNotNull(), F.col("cut")[name]).alias(name) for name in ("sample_rate", "channels")),
-        wav.piece_frames(head, F.col("cut.channels")).alias("kept_frames"),
-        wav.piece_sha256(head).alias("pcm_sha256"),
-        head.alias("wav"),
+        "status",
+        *(sound[name].alias(name) for name in ("sample_rate", "channels")),
+        kept_frames.alias("kept_frames"),
+        *_checksum_and_file(),
     )
 
 
 def clips(files: DataFrame, seconds: int = CLIP_SECONDS) -> DataFrame:
     """Numbered, named and playable clips. A file that gives none has one row that only tells its ``status``."""
-    cuts = _stored(files).select("file_id", "file_name", wav.cut(F.col("wav"), seconds).alias("cut"))
-    numbered = F.posexplode_outer("cut.pieces").alias("clip_no", "wav")
-    pieces = cuts.select("file_id", "file_name", "cut.channels", numbered)
-    return pieces.select(
+    clip_frames = F.col("layout.sample_rate").cast("bigint") * seconds
+    return _pieces(_described(files), F.col("layout.frames"), clip_frames).select(
         "file_id",
         "file_name",
-        _status(F.col("channels"), F.col("clip_no")).alias("status"),
-        "clip_no",
-        clip_name(before_last_dot(F.col("file_name")), F.col("clip_no"), ".wav").alias("clip_name"),
-        wav.piece_frames(F.col("wav"), F.col("channels")).alias("frames"),
-        wav.piece_sha256(F.col("wav")).alias("pcm_sha256"),
-        "wav",
+        "status",
+        F.col("piece_no").alias("clip_no"),
+        clip_name(before_last_dot(F.col("file_name")), F.col("piece_no"), ".wav").alias("clip_name"),
+        "frames",
+        *_checksum_and_file(),
     )
 
 
 def onset_envelope(files: DataFrame, rate: int = ONSET_RATE) -> DataFrame:
     """``rate`` blocks per second, each with its mean ``level`` and, as ``strength``, its rise over the last."""
-    measured = _stored(files).select("file_id", wav.block_levels(F.col("wav"), rate).alias("blocks"))
-    steps = F.arrays_zip(F.col("blocks.levels").alias("level"), _rises(F.col("blocks.levels")).alias("strength"))
-    blocks = measured.select(
-        "file_id", "blocks.sample_rate", "blocks.block_frames", F.posexplode(steps).alias("block_no", "step")
-    )
     t = F.col("block_no") * F.col("block_frames") / F.col("sample_rate")
-    return blocks.select("file_id", "block_no", t.alias("t"), "step.*")
+    return _blocks_of(_levels(files, rate)).select("file_id", "block_no", t.alias("t"), "level", "strength")
 
 
 def tracked_beats(files: DataFrame) -> DataFrame:
-    """Each file's tempo and beat times straight from its audio.
+    """Each file's tempo and beat times, from its envelope by the tracker that also serves stored onset series.
 
     ``status`` is ``ok``, ``no_pulse`` for audio in which nothing repeats, ``empty`` or ``unreadable``.
     """
-    places, strengths = F.transform("strengths", lambda _, place: place), F.col("strengths")
-    tracked = (
-        _stored(files)
-        .select("file_id", "file_name", wav.block_levels(F.col("wav"), _TRACKING_RATE).alias("blocks"))
-        .withColumn("strengths", F.coalesce(_rises(F.col("blocks.levels")), F.array()))
-        .withColumn("scores", pulse.lag_scores(places, strengths, pulse.longest_lag(_TRACKING_RATE)))
-        .withColumn("period", pulse.beat_period(F.col("scores"), _TRACKING_RATE))
-        .withColumn("path", pulse.beat_places(places, strengths, F.col("period")))
-    )
-    block_s = F.col("blocks.block_frames") / F.col("blocks.sample_rate")
-    status = _status(F.col("blocks"), F.get(strengths, 0))
-    return tracked.select(
-        "file_id",
-        "file_name",
-        F.when((status == OK) & F.col("period").isNull(), "no_pulse").otherwise(status).alias("status"),
-        (60 / (F.col("period") * block_s)).alias("bpm"),
-        F.size("path").alias("beats"),
-        F.transform("path", lambda place: place * block_s).alias("beat_times"),
+    pieces = materialize(_levels(files, _TRACKING_RATE))
+    grid = _blocks_of(pieces).select("file_id", "block_no", "strength").toDF("track_id", "frame_no", "strength")
+    tracks = beat_frames(grid, _TRACKING_RATE).groupBy(F.col("track_id").alias("file_id"), "period")
+    paths = tracks.agg(F.sort_array(F.collect_list("frame_no")).alias("path"))
+    block_s, path = F.col("block_frames") / F.col("sample_rate"), F.coalesce("path", F.array())
+    status = F.when((F.col("status") == OK) & F.col("period").isNull(), "no_pulse").otherwise(F.col("status"))
+    return (
+        pieces.where(F.coalesce("piece_no", F.lit(0)) == 0)
+        .join(paths, "file_id", "left")
+        .select(
+            "file_id",
+            "file_name",
+            status.alias("status"),
+            (60 / (F.col("period") * block_s)).alias("bpm"),
+            F.size(path).alias("beats"),
+            F.transform(path, lambda place: place * block_s).alias("beat_times"),
+        )
     )
 
 
 def encoded_clips(files: DataFrame, encoder: Encoder = spectral_summary, seconds: int = CLIP_SECONDS) -> DataFrame:
-    """Every clip with its ``latent``, or with the ``problem`` that kept it or its whole file from getting one.
+    """The files' clips ``with_latents``. A file that already is a numbered clip keeps its track and its number."""
+    numbered = rf"(?s)\A(.*){CLIP_MARKER}([0-9]{{1,9}})\z"
+    stem = track_name(F.col("file_name"))
+    is_whole_clip = stem.rlike(numbered) & (F.col("clip_no") == 0)
+    names = {
+        "track_name": F.when(is_whole_clip, F.regexp_extract(stem, numbered, 1)).otherwise(stem),
+        "clip_no": F.when(is_whole_clip, F.regexp_extract(stem, numbered, 2).cast("int")).otherwise(F.col("clip_no")),
+    }
+    return with_latents(with_clip_id(clips(files, seconds)).withColumns(names), encoder)
+
+
+def track_name(file_name: Column) -> Column:
+    return without_temp_prefix(before_last_dot(file_name))
 
-    A file that already is a numbered clip passes its own name on to its array.
+
+def with_clip_id(split: DataFrame) -> DataFrame:
+    """Add a ``clip_id`` that is a hash of the clip's file and place, and so the same in every run."""
+    clip_id = F.shiftrightunsigned(F.xxhash64("file_id", "clip_no"), 1)
+    return split.withColumn("clip_id", F.when(F.col("status") == OK, clip_id))
+
+
+def with_latents(named: DataFrame, encoder: Encoder = spectral_summary) -> DataFrame:
+    """Rows of ``clips`` that have a ``track_name``, each with its ``npy_name`` and ``latent`` in place of its audio.
+
+    ``problem`` tells what kept a clip, or its whole file, from getting a latent.
     """
-    encoded = clips(files, seconds).withColumn("encoded", encode_clip(F.col("wav"), encoder))
-    is_whole_clip = F.col("file_name").rlike(rf"{CLIP_MARKER}[0-9]+\.\w+\z") & (F.col("clip_no") == 0)
-    source_name = F.when(is_whole_clip, F.col("file_name")).otherwise(F.col("clip_name"))
-    return encoded.select(
-        "file_id",
-        "file_name",
-        "clip_no",
-        F.concat(before_last_dot(source_name), F.lit(".npy")).alias("npy_name"),
-        "encoded.latent",
-        F.when(F.col("status") == OK, F.col("encoded.problem")).otherwise(F.col("status")).alias("problem"),
-    )
+    encoded = named.withColumn("encoded", encode_clip(F.col("wav"), encoder))
+    results = {
+        "npy_name": clip_name(F.col("track_name"), F.col("clip_no"), ".npy"),
+        "latent": F.col("encoded.latent"),
+        "problem": F.when(F.col("status") == OK, F.col("encoded.problem")).otherwise(F.col("status")),
+    }
+    return encoded.withColumns(results).drop("encoded", "status", "clip_name", "frames", "wav")
 
 
 def transcoded(files: DataFrame, command: Sequence[str] = codecs.MP3_COMMAND) -> DataFrame:
@@ -115,10 +132,57 @@ def _stored(files: DataFrame) -> DataFrame:
     return files.where(F.col("wav").isNotNull())
 
 
-def _status(if_readable: Column, if_audible: Column) -> Column:
-    return F.when(if_readable.isNull(), UNREADABLE).when(if_audible.isNull(), EMPTY).otherwise(OK)
+def _described(files: DataFrame) -> DataFrame:
+    status = F.when(F.isnull("layout"), UNREADABLE).when(F.col("layout.frames") == 0, EMPTY).otherwise(OK)
+    parsed = _stored(files).select("file_id", "file_name", "wav", wav.layout("wav").alias("layout"))
+    return parsed.withColumn("status", status)
+
+
+def _pieces(files: DataFrame, total: Column, step: Column, lead_in: Column | int = 0) -> DataFrame:
+    """The ``pcm`` of every ``step`` of a file's first ``total`` frames, with the frames just before it as a lead-in.
+
+    A file without such frames keeps one row, whose ``piece_no`` is null.
+    """
+    numbers = F.when(total > 0, F.sequence(F.lit(0), ((total - 1) / step).cast("int")))
+    first = F.greatest(F.col("piece_no") * step - lead_in, F.lit(0))
+    frames = F.when(F.isnotnull("piece_no"), F.least(total, (F.col("piece_no") + 1) * step) - first)
+    numbered = files.withColumn("piece_no", F.explode_outer(numbers)).withColumn("frames", frames)
+    return numbered.withColumn("pcm", wav.samples(F.col("wav"), F.col("layout"), first, F.col("frames"))).drop("wav")
+
+
+def _checksum_and_file() -> tuple[Column, Column]:
+    playable = wav.playable(F.col("pcm"), F.col("layout.sample_rate"), F.col("layout.channels"))
+    return F.sha2("pcm", 256).alias("pcm_sha256"), playable.alias("wav")
+
+
+def _levels(files: DataFrame, rate: int) -> DataFrame:
+    """The mean absolute ``levels`` of all whole blocks, in pieces that begin with the last block of the one before."""
+    size, frames = F.col("block_frames"), F.col("layout.frames")
+    sized = _described(files).withColumn("block_frames", F.floor(F.col("layout.sample_rate") / rate))
+    pieces = _pieces(sized, frames - F.try_mod(frames, size), size * _BLOCKS_PER_PIECE, lead_in=size)
+    facts = ["file_id", "file_name", "status", "layout.sample_rate", "block_frames", "piece_no"]
+    measured = f"{pieces.select(facts).schema.toDDL()}, levels array<double>"
+    return pieces.select(*facts, "pcm", size * F.col("layout.channels")).mapInArrow(_measure, measured)
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def levels(pcm: pa.Scalar, block_samples: int) -> np.ndarray:
+        blocks = np.frombuffer(pcm.as_buffer(), "<i2").reshape(-1, block_samples)
+        return np.abs(blocks, dtype=np.int32).sum(axis=1, dtype=np.int64) / block_samples / wav.FULL_SCALE
+
+    for batch in batches:
+        *facts, pieces, widths = batch.columns
+        measured = [levels(pcm, width) if pcm.is_valid else None for pcm, width in zip(pieces, widths.to_pylist())]
+        yield pa.record_batch([*facts, pa.array(measured, pa.list_(pa.float64()))], [*batch.column_names[:-2], "levels"])
+
 
+def _blocks_of(pieces: DataFrame) -> DataFrame:
+    def step(level: Column, place: Column) -> Column:
+        rise = F.greatest(level - F.get("levels", place - 1), F.lit(0.0))
+        return F.struct(level.alias("level"), rise.alias("strength"))
 
-def _rises(levels: Column) -> Column:
-    """How far each level lies above the one before it, and 0 where it does not."""
-    return F.transform(levels, lambda level, place: F.greatest(level - F.get(levels, place - 1), F.lit(0.0)))
+    lead_in = F.least("piece_no", F.lit(1))
+    steps = pieces.select("*", F.posexplode(F.transform("levels", step)).alias("place", "step"))
+    block_no = F.col("piece_no") * _BLOCKS_PER_PIECE + F.col("place") - lead_in
+    own = steps.where(F.col("place") >= lead_in)
+    return own.select("file_id", "sample_rate", "block_frames", block_no.alias("block_no"), "step.*")

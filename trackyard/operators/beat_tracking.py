@@ -1,7 +1,7 @@
 """Tempo and a steady pulse from the way an onset series repeats.
 
-A track is packed into blocks of a bounded number of frames. Each also carries a margin of its neighbours'
-frames, so that blocks can be worked on apart, and a long track is shared among tasks.
+A track is packed into blocks of a bounded number of frames. Each also carries the margin of its neighbours' frames
+that can matter to it, so a long track is shared among tasks, and no result depends on the size of a block.
 """
 
 from __future__ import annotations
@@ -20,15 +20,12 @@ from trackyard.sources.scratch import materialize
 
 BLOCK_FRAMES = BLOCK_SECONDS * ONSET_RATE
 
-# The best path through a block has settled on the pulse well within this many frames.
-_SETTLING_FRAMES = 15 * ONSET_RATE
-
 
 def tempo_by_autocorrelation(
     onsets: DataFrame, min_lag: int = 5, max_lag: int = 20, block_frames: int = BLOCK_FRAMES
 ) -> DataFrame:
     """Per track, the lag at which its onsets repeat best, the tempo of that lag and how regular it is."""
-    blocks = _blocks(onsets, block_frames, before=0, after=max_lag)
+    blocks = _blocks(_on_grid(onsets), block_frames, before=0, after=max_lag)
     candidates = F.slice("scores", min_lag + 1, max_lag - min_lag + 1)
     best_score = F.when(F.array_max(candidates) > 0, F.array_max(candidates))
     best_lag = (F.array_position(candidates, best_score) + min_lag - 1).cast("int")
@@ -42,47 +39,67 @@ def tempo_by_autocorrelation(
 
 def steady_beats(onsets: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFrame:
     """Every track's numbered beats, in seconds into the file, each with the track's tempo."""
-    blocks = materialize(_blocks(onsets, block_frames, before=_SETTLING_FRAMES, after=_SETTLING_FRAMES))
-    periods = _track_scores(blocks, pulse.longest_lag(ONSET_RATE), block_frames).select(
-        "track_id", pulse.beat_period(F.col("scores"), ONSET_RATE).alias("period")
-    )
-    # Blocks are small but slow to solve, so their number of tasks must not be chosen by their size.
-    tasks = busy_partitions(onsets.sparkSession)
-    timed = skew_join(blocks, periods, "track_id").repartition(tasks, "track_id", "start")
-    path = pulse.beat_places(F.col("frames.place"), F.col("frames.strength"), F.col("period"))
-    own_beats = timed.withColumn("path", path).select("track_id", "start", "period", F.explode("path").alias("place"))
-    beats = own_beats.where(F.col("place").between(0, block_frames - 1)).select(
-        "track_id",
-        ((F.col("start") + F.col("place")) / ONSET_RATE).alias("t"),
-        (60 * ONSET_RATE / F.col("period")).alias("bpm"),
+    beats = beat_frames(_on_grid(onsets), ONSET_RATE, block_frames).select(
+        "track_id", (F.col("frame_no") / ONSET_RATE).alias("t"), (60 * ONSET_RATE / F.col("period")).alias("bpm")
     )
     return with_row_number(materialize(beats), ["track_id"], ["t"], "beat_no").select("track_id", "beat_no", "t", "bpm")
 
 
-def _blocks(onsets: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
-    """Per track and block, the ``frames`` on an even grid, each with its ``place`` from the block's ``start``."""
+def beat_frames(grid: DataFrame, rate: int, block_frames: int = BLOCK_FRAMES) -> DataFrame:
+    """The ``track_id`` and ``frame_no`` of every beat, with the track's ``period`` in frames.
+
+    ``grid`` has one ``strength`` for each track and frame number, at about ``rate`` frames per second. A track in
+    which nothing repeats has no beats, and neither has a long pause.
+    """
+    blocks = materialize(_blocks(grid, block_frames, before=pulse.reach(rate), after=pulse.reach(rate)))
+    pulses = materialize(_pulses(blocks, rate, block_frames)).dropna()
+    # Blocks are small but slow to solve, so their number of tasks must not be chosen by their size.
+    tasks = busy_partitions(grid.sparkSession)
+    timed = skew_join(blocks, pulses, "track_id", "inner").repartition(tasks, "track_id", "start")
+    path = pulse.beat_places(*map(F.col, ("frames.place", "frames.strength", "period", "mean", "spread")))
+    beats = timed.withColumn("path", path).select("track_id", "start", "period", F.explode("path").alias("place"))
+    own_beats = beats.where(F.col("place").between(0, block_frames - 1))
+    return own_beats.select("track_id", (F.col("start") + F.col("place")).alias("frame_no"), "period")
+
+
+def _on_grid(onsets: DataFrame) -> DataFrame:
+    frame_no = F.floor(F.col("t") * ONSET_RATE + 0.5).alias("frame_no")
+    return measured(onsets).groupBy("track_id", frame_no).agg(F.max("strength").alias("strength"))
+
+
+def _blocks(grid: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
+    """Per track and block, its ``frames`` and those of its margins, each with its ``place`` from the ``start``."""
     frame_no = F.col("frame_no")
-    grid = (
-        measured(onsets)
-        .groupBy("track_id", F.floor(F.col("t") * ONSET_RATE + 0.5).alias("frame_no"))
-        .agg(F.max("strength").alias("strength"))
-    )
     needed_in = F.sequence(F.floor((frame_no - after) / block_frames), F.floor((frame_no + before) / block_frames))
-    place = frame_no - F.col("start")
     return (
         grid.withColumn("block", F.explode(needed_in))
         .withColumn("start", F.col("block") * block_frames)
         .groupBy("track_id", "start")
-        .agg(
-            F.collect_list(F.struct(place.alias("place"), "strength")).alias("frames"),
-            F.bool_or(place.between(0, block_frames - 1)).alias("has_own_frames"),
-        )
-        .where("has_own_frames")
+        .agg(F.collect_list(F.struct((frame_no - F.col("start")).alias("place"), "strength")).alias("frames"))
+    )
+
+
+def _pulses(blocks: DataFrame, rate: int, block_frames: int) -> DataFrame:
+    """Each track's ``period``, null without a pulse, and the ``mean`` and ``spread`` of its strength.
+
+    They are cut to single precision, since the last digits of a sum depend on how it was split.
+    """
+    own = blocks.select("track_id", F.inline("frames")).where(F.col("place").between(0, block_frames - 1))
+    levels = own.groupBy("track_id").agg(
+        F.count("*").alias("count"),
+        F.avg("strength").cast("float").alias("mean"),
+        F.stddev_pop("strength").cast("float").alias("spread"),
     )
+    centred = F.transform("frames", lambda frame: frame.withField("strength", frame["strength"] - F.col("mean")))
+    varying = skew_join(blocks, levels.where("spread > 0"), "track_id", "inner").withColumn("frames", centred)
+    tracks = _track_scores(varying, pulse.longest_lag(rate), block_frames, "count", "mean", "spread")
+    correlated = tracks.withColumn("ratios", F.transform("scores", lambda score: F.try_divide(score, F.get("scores", 0))))
+    period = pulse.beat_period(F.col("ratios"), F.col("count"), rate).cast("float").cast("double")
+    return correlated.select("track_id", period.alias("period"), "mean", "spread")
 
 
-def _track_scores(blocks: DataFrame, max_lag: int, block_frames: int) -> DataFrame:
+def _track_scores(blocks: DataFrame, max_lag: int, block_frames: int, *facts: str) -> DataFrame:
     """Per track, the lag ``scores`` of all its blocks together. Each pair of frames counts in exactly one block."""
     scores = pulse.lag_scores(F.col("frames.place"), F.col("frames.strength"), max_lag, block_frames)
-    scored = blocks.select("track_id", scores.alias("scores"))
-    return scored.groupBy("track_id").agg(vector_sum("scores", max_lag + 1).alias("scores"))
+    scored = blocks.select("track_id", *facts, scores.alias("scores"))
+    return scored.groupBy("track_id", *facts).agg(vector_sum("scores", max_lag + 1).alias("scores"))
