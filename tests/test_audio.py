@@ -106,12 +106,22 @@ def test_heads(spark, store):
 
 def test_heads_are_playable_and_cutting_again_changes_nothing(spark, store, output):
     result = jobs.cut_heads(spark, listing=f"{store}/stored_files.parquet", output=output, as_files=True)
-    rate, frames = play(Path(output, "head_files", "long.v2.wav").read_bytes())
+    rate, frames = play(Path(result.outputs["head_files"], "long.v2.wav").read_bytes())
     assert rate == 1000 and np.array_equal(frames, _NOISE[:40_000])
     assert rows_of(audio.heads(result.rows)) == rows_of(result.rows.where("status = 'ok'"))
     assert {row["file_id"] for row in csv_rows(result.outputs["uncut_files"])} == {"5", "6", "7", "8"}
 
 
+def test_files_that_share_a_name_are_listed_and_a_rerun_leaves_none_stale(spark, tmp_path, output):
+    rows = [{"folder": folder, "file_name": "a.wav", "wav": FILES["long.v2.wav"]} for folder in ("here", "there")]
+    listing = f"{write_tables(tmp_path, stored_files=rows)}/stored_files.parquet"
+    for seconds in (40, 10):
+        result = jobs.cut_heads(spark, listing=listing, output=output, seconds=seconds, as_files=True)
+        (head,) = Path(result.outputs["head_files"]).glob("*.wav")
+        assert len(play(head.read_bytes())[1]) == 1000 * seconds
+    assert csv_rows(result.outputs["head_files_collisions"]) == [{"file_id": "2", "file_name": "a.wav"}]
+
+
 def test_clips(spark, store):
     stems = {1: "long.v2", 2: "chunked", 3: "silence", 4: ""}
     expected = [
@@ -124,8 +134,8 @@ def test_clips(spark, store):
 
 def test_clips_of_a_real_folder_hold_all_frames_and_a_rerun_doubles_none(spark, folder, output):
     first, second = (jobs.split_into_clips(spark, folder=folder, output=output, as_files=True) for _ in range(2))
-    assert (first.totals["new_clip_files"], second.totals["new_clip_files"], second.rows.count()) == (5, 0, 5)
-    clips = sorted(Path(output, "clip_files").glob("*.wav"))
+    assert (first.totals["new_clip_files"], second.totals["new_clip_files"], second.rows.count()) == (5, 5, 5)
+    clips = sorted(Path(second.outputs["clip_files"]).glob("*.wav"))
     assert clips[0].name == "_a: b_parte_000.wav"
     assert np.array_equal(np.concatenate([play(clip.read_bytes())[1] for clip in clips]), _NOISE)
     assert [row["file_name"] for row in csv_rows(second.outputs["unsplit_files"])] == ["nothing.wav"]
@@ -183,8 +193,8 @@ def test_any_encoder_can_be_plugged_in(spark, folder, output):
     def duration(samples, rate):
         return [len(samples) / rate]
 
-    encode_clips(spark, folder=folder, output=output, as_files=True, encoder=duration)
-    assert np.load(Path(output, "npy_files", "_a: b_parte_004.npy")).tolist() == [5.5]
+    result = encode_clips(spark, folder=folder, output=output, as_files=True, encoder=duration)
+    assert np.load(Path(result.outputs["npy_files"], "_a: b_parte_004.npy")).tolist() == [5.5]
 
 
 def test_conversion_pipes_each_file_through_the_encoder_and_logs_failures(spark, folder, output):

@@ -238,3 +238,14 @@ def test_stopped_run_resumes_behind_its_finished_stages(spark, crawl, output, mo
     unbroken = run()
     assert {"catalogue", "download_report", "good_matches"} <= unbroken.outputs.keys()
     assert rows_of(unbroken.rows) == rows_of(resumed.rows)
+
+
+def test_a_saved_stage_is_void_once_its_input_changes(spark, crawl, empty_tables, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    logs = {"searches": f"{crawl}/video_searches.parquet", "fetches": f"{crawl}/fetch_log.parquet", "output": output}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(match_quality, "with_download_verdict", stop)
+        jobs.build_scored_catalogue(spark, pages=f"{empty_tables}/site_pages.parquet", **logs)
+    assert jobs.build_scored_catalogue(spark, pages=f"{crawl}/site_pages.parquet", **logs).rows.count() == len(SONGS)

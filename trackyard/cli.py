@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from trackyard.errors import InputError
-from trackyard.jobs import audio, catalogue, charts, latents
+from trackyard.jobs import audio, catalogue, charts, latents, workflows
 from trackyard.jobs.outputs import JobOutput, JobResult, log
 from trackyard.plans import named_queries
 from trackyard.session import build_session
@@ -70,6 +70,10 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     latents.cluster_clips,
     latents.learn_genres,
     latents.predict_genres,
+    workflows.clean_chart,
+    workflows.collect_chart_audio,
+    workflows.analyse_playlists,
+    workflows.prepare_latents,
     chart_streams.upsert_weekly_charts,
     chart_streams.count_origins,
     download_streams.monitor_fetches,

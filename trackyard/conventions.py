@@ -31,6 +31,7 @@ LATENT_SIZE = 64
 AUDIO_EXTENSIONS = (".mp3", ".wav", ".ogg", ".flac")
 TEMP_PREFIX = "temp_"
 CLIP_MARKER = "_parte_"
+CLIP_EXTENSION = ".mp3"
 AUDIO_SEARCH_SUFFIX = " audio"
 EMPTY_TITLE = "Título Vazio"
 

@@ -21,6 +21,9 @@ PAGE_PARTS = {
     "index": ({"div"}, {"letter-section"}),
 }
 
+# All links of a page, and those among them that lie in its index.
+LINK_LISTS = ("hrefs", "index_hrefs")
+
 # Element kinds from the HTML standard, which decide where an element without an end tag stops.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_OPEN = _VOID | {"html", "head", "body"}
@@ -54,9 +57,10 @@ _ENTITY = re.compile(r"&(#?)[0-9A-Za-z]{1,32}[;=]?")
 _MAY_MARK_A_PART = re.compile("|".join(["&", *(name for _, classes in PAGE_PARTS.values() for name in classes)]))
 
 
-def page_content(html: Column) -> Column:
-    """A struct of the raw ``title`` and ``credit`` texts, all ``hrefs``, and the ``index_hrefs`` among them."""
-    return per_value(html, read_page, "title string, credit string, hrefs array<string>, index_hrefs array<string>")
+def page_content(html: Column, *link_lists: str) -> Column:
+    """A struct of the raw ``title`` and ``credit`` texts, and of those ``LINK_LISTS`` that are asked for."""
+    fields = ["title string", "credit string", *(f"{name} array<string>" for name in link_lists)]
+    return per_value(html, read_page, ", ".join(fields))
 
 
 def read_page(html: str | None) -> dict:

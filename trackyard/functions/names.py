@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackyard.conventions import AUDIO_EXTENSIONS, AUDIO_SEARCH_SUFFIX, CLIP_MARKER, TEMP_PREFIX
+from trackyard.conventions import AUDIO_EXTENSIONS, AUDIO_SEARCH_SUFFIX, CLIP_EXTENSION, CLIP_MARKER, TEMP_PREFIX
 from trackyard.functions.numbers import zero_padded
 
 # Characters that file names must not hold, and the longest name kept.
@@ -15,7 +15,6 @@ UNSAFE_CHARACTERS = '\\/*?:"<>|'
 MAX_NAME_LENGTH = 150
 
 _AUDIO_ENDING = "(?:" + "|".join(map(re.escape, AUDIO_EXTENSIONS)) + r")\z"
-_CLIP_ENDING = rf"{CLIP_MARKER}[0-9]+\.mp3\z"
 
 
 def song_key(song: Column, artist: Column, null_as: str | None = None) -> Column:
@@ -57,12 +56,12 @@ def clip_name(track: Column, clip_no: Column, extension: str) -> Column:
     return F.concat(track, F.lit(CLIP_MARKER), zero_padded(clip_no), F.lit(extension))
 
 
-def is_clip_name(file_name: Column) -> Column:
-    return file_name.rlike(_CLIP_ENDING)
+def is_clip_name(file_name: Column, extension: str = CLIP_EXTENSION) -> Column:
+    return file_name.rlike(rf"{CLIP_MARKER}[0-9]+{re.escape(extension)}\z")
 
 
 def track_of_clip(file_name: Column) -> Column:
-    return F.regexp_replace(file_name, _CLIP_ENDING, "")
+    return F.regexp_replace(file_name, rf"{CLIP_MARKER}[0-9]+\.\w+\z", "")
 
 
 def without_temp_prefix(file_name: Column) -> Column:

@@ -106,14 +106,14 @@ def track_audio_beats(
     out = JobOutput(spark, output)
     files = list_audio(spark, listing, folder)
     if as_files:
-        files = _without_report(files, beat_report_name(F.col("file_name")), out.location("beat_reports"))
+        files = without_report(files, beat_report_name(F.col("file_name")), out.location("beat_reports"))
     tracked = audio.tracked_beats(with_audio(files, folder, decode))
     if as_files and out.version("tracked_beats"):
         tracked = tracked.unionByName(out.read_table("tracked_beats").join(files, "file_id", "left_anti"))
     saved = out.save_table("tracked_beats", tracked, files=F.count("*"), with_tempo=F.count("bpm"))
     if as_files:
         reports = beat_reports.tracked_reports(saved.where(F.col("status") != audio.UNREADABLE))
-        out.save_files("beat_reports", reports, "result_name", "text", owner="file_id")
+        out.add_files("beat_reports", reports, "result_name", "text", owner="file_id")
     return out.result(saved)
 
 
@@ -138,12 +138,8 @@ def write_beat_reports(
     out = JobOutput(spark, output)
     reports = out.register("beat_reports")
     unreported = beat_reports.audio_tracks(files, audio_folder, report_folder).where("NOT reported")
-    waiting = materialize(_without_report(unreported, F.col("result_name"), reports))
-    lines, silent = beat_reports.compose_reports(waiting, frames)
-    lines = materialize(lines)
-    out.save_csv("unanalysed_files", silent, no_signal=F.count("*"))
-    out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
-    return out.result(lines)
+    waiting = materialize(without_report(unreported, F.col("result_name"), reports))
+    return out.result(add_beat_reports(out, waiting, beat_reports.marks_of(waiting, frames), reports))
 
 
 def keep_track_heads(spark: SparkSession, *, onsets: str, output: str, seconds: int = HEAD_SECONDS) -> JobResult:
@@ -155,7 +151,16 @@ def keep_track_heads(spark: SparkSession, *, onsets: str, output: str, seconds:
     return out.result(rhythm.head_summary(spans, kept, seconds))
 
 
-def _without_report(files: DataFrame, report_name: Column, reports: str) -> DataFrame:
+def add_beat_reports(out: JobOutput, tracks: DataFrame, marks: DataFrame, reports: str) -> DataFrame:
+    """Write the tracks' reports into the folder ``reports``, list the tracks without signal, and return the lines."""
+    lines, silent = beat_reports.compose_reports(tracks, marks)
+    lines = materialize(lines)
+    out.save_csv("unanalysed_files", silent, no_signal=F.count("*"))
+    out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
+    return lines
+
+
+def without_report(files: DataFrame, report_name: Column, reports: str) -> DataFrame:
     """The files whose report does not lie in the real folder ``reports`` yet."""
     if not locations.is_folder(files.sparkSession, reports):
         return files

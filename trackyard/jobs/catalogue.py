@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.conventions import GOOD_SCORE, Folder, Status
@@ -15,7 +15,7 @@ from trackyard.operators.catalogue import merge_crawl
 from trackyard.operators.match_model import MatchModel, match_examples, match_features, prediction_quality
 from trackyard.sources import schemas
 from trackyard.sources.scratch import materialize, materialize_counted
-from trackyard.sources.tables import locate, read_table
+from trackyard.sources.tables import identity, locate, read_table
 
 CATALOGUE_HEADER = ("Titulo", "Autor", "Ano")
 REPORT_COLUMNS = ("texto_buscado", "titulo_video_encontrado", "status")
@@ -23,8 +23,17 @@ REPORT_COLUMNS = ("texto_buscado", "titulo_video_encontrado", "status")
 
 def scrape_catalogue(spark: SparkSession, *, pages: str, output: str) -> JobResult:
     """Follow the index links of the stored pages and save the distinct songs as CSV, if there are any."""
-    out = JobOutput(spark, output)
-    return out.result(_scrape(out, pages))
+    totals, out, is_song = Observation(), JobOutput(spark, output), F.col("titulo").isNotNull()
+    tallied = scraping.links_by_song(_visits(spark, pages)).observe(
+        totals,
+        F.count_if(is_song).alias("saved_songs"),
+        F.coalesce(F.sum(F.when(~is_song, F.col("links"))), F.lit(0)).alias("failed_links"),
+    )
+    songs = materialize(tallied).where(is_song).drop("links")
+    out.totals.update(totals.get)
+    if out.totals["saved_songs"]:
+        _save_catalogue(out, songs)
+    return out.result(songs)
 
 
 def merge_crawled_songs(spark: SparkSession, *, pages: str, output: str, catalogue: str | None = None) -> JobResult:
@@ -142,49 +151,31 @@ def predict_matches(
 def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fetches: str, output: str) -> JobResult:
     """Run scraping, downloads and scoring in turn, saving the catalogue, the report and the good matches.
 
-    After a stop, the same call resumes behind the last finished stage. After a finished run it starts anew.
+    A finished stage is reused for as long as its inputs stay the same, so the same call resumes after a stop.
     """
+    crawl = read_table(spark, pages, schemas.SITE_PAGES)
+    logs = read_table(spark, searches, schemas.VIDEO_SEARCHES), read_table(spark, fetches, schemas.FETCH_LOG)
     out = JobOutput(spark, output)
-    finished_runs = out.version("stages/scored")
-
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        if out.version(name) > finished_runs:
-            log.info("Reusing the finished %s.", name)
-            return out.read_table(name)
-        return out.save_table(name, compute())
-
-    def download() -> DataFrame:
-        lines = materialize(
-            downloads.catalogue_report(
-                songs,
-                read_table(spark, searches, schemas.VIDEO_SEARCHES),
-                read_table(spark, fetches, schemas.FETCH_LOG),
-            )
-        )
-        _save_report(out, "download", lines, *REPORT_COLUMNS)
-        return lines.select("source_url", "titulo", "autor", *REPORT_COLUMNS)
-
-    def score() -> DataFrame:
-        scored = materialize(match_quality.with_download_verdict(report))
-        out.save_csv("good_matches", scored.where("good").drop("good"), good=F.count("*"))
-        return scored.drop("busca_limpa", "titulo_limpo")
-
-    songs = stage("stages/songs", lambda: _scrape(out, pages))
-    report = stage("stages/report", download)
-    return out.result(stage("stages/scored", score))
+    songs = out.stage("stages/songs", lambda: scraping.scraped_songs(scraping.visit_links(crawl)), identity(spark, pages))
+    if not songs.isEmpty():
+        _save_catalogue(out, songs)
+
+    log_identities = identity(spark, searches), identity(spark, fetches)
+    lines = out.stage("stages/report", lambda: downloads.catalogue_report(songs, *logs), *log_identities)
+    _save_report(out, "download", lines, *REPORT_COLUMNS)
+
+    report = lines.select("source_url", "titulo", "autor", *REPORT_COLUMNS)
+    scored = out.stage("stages/scored", lambda: match_quality.with_download_verdict(report))
+    out.save_csv("good_matches", scored.where("good").drop("good"), good=F.count("*"))
+    return out.result(scored.drop("busca_limpa", "titulo_limpo"))
 
 
 def _visits(spark: SparkSession, pages: str) -> DataFrame:
     return scraping.visit_links(read_table(spark, pages, schemas.SITE_PAGES))
 
 
-def _scrape(out: JobOutput, pages: str) -> DataFrame:
-    failed = F.col("outcome") != scraping.EXTRACTED
-    visits, out.totals["failed_links"] = materialize_counted(_visits(out.spark, pages), failed)
-    songs, out.totals["saved_songs"] = materialize_counted(scraping.scraped_songs(visits))
-    if out.totals["saved_songs"]:
-        out.save_csv("catalogue", songs.select(*scraping.SONG).toDF(*CATALOGUE_HEADER))
-    return songs
+def _save_catalogue(out: JobOutput, songs: DataFrame) -> None:
+    out.save_csv("catalogue", songs.select(*scraping.SONG).toDF(*CATALOGUE_HEADER), saved_songs=F.count("*"))
 
 
 def _save_report(out: JobOutput, kind: str, lines: DataFrame, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from trackyard.functions.codecs import decoded
 from trackyard.sources.folders import list_folders, with_contents
 from trackyard.sources.schemas import DOWNLOAD_REPORT, STORED_FILES
 from trackyard.sources.scratch import materialize
-from trackyard.sources.tables import read_table
+from trackyard.sources.tables import identity, read_table
 
 USUAL_HEADERS: Mapping[str, str] = MappingProxyType({})
 
@@ -56,6 +56,14 @@ def list_audio(
     return files.where(F.col("wav").isNotNull() if listing else ~F.col("is_dir") & extension.isin(*extensions))
 
 
+def audio_identity(spark: SparkSession, listing: str | None, folder: str | None) -> int | None:
+    """A hash that changes whenever the stored ``listing``, or any audio file of the real ``folder``, does."""
+    if listing:
+        return identity(spark, listing)
+    facts = F.xxhash64(F.lit(folder), "file_name", "size_bytes", "modified_at")
+    return list_audio(spark, listing, folder).agg(F.bit_xor(facts)).first()[0]
+
+
 def with_audio(files: DataFrame, folder: str | None, decode: bool) -> DataFrame:
     """The files of ``list_audio`` with their bytes in ``wav``."""
     files = with_contents(files, folder, "wav") if folder else files

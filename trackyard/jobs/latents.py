@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackyard.conventions import CLIP_MARKER, Folder
+from trackyard.conventions import CLIP_EXTENSION, CLIP_MARKER, Folder
 from trackyard.functions.encoding import Encoder, spectral_summary
 from trackyard.functions.vectors import from_npy, to_npy
-from trackyard.jobs.inputs import read_audio, read_listing
+from trackyard.jobs.inputs import USUAL_HEADERS, read_audio, read_listing, read_report, with_audio
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.operators import audio, clips, match_quality, sound_similarity
 from trackyard.operators.latent_models import GenreModel, labelled_tracks
@@ -19,16 +21,25 @@ from trackyard.sources.tables import read_table
 
 
 def select_clips(
-    spark: SparkSession, *, report: str, output: str, listing: str | None = None, store: str | None = None
+    spark: SparkSession,
+    *,
+    report: str,
+    output: str,
+    listing: str | None = None,
+    store: str | None = None,
+    extension: str = CLIP_EXTENSION,
+    headers: Mapping[str, str] = USUAL_HEADERS,
 ) -> JobResult:
     """Save the old and new names of the clips of well-matched songs. No file is moved or renamed.
 
-    Files come from a storage ``listing`` or from the real ``store`` folder.
+    Files come from a storage ``listing`` or from the real ``store`` folder. For the files that ``split_into_clips``
+    writes, pass the ``extension`` ``.wav``.
     """
     files = read_listing(spark, listing, store, (f"{folder}/{Folder.CLIPS}" for folder in Folder.CATALOGUE))
-    matches = match_quality.good_matches(read_table(spark, report, schemas.DOWNLOAD_REPORT))
+    matches = match_quality.good_matches(read_report(spark, report, headers))
+    selected = clips.select_clips(files, matches, extension=extension)
     out = JobOutput(spark, output)
-    return out.result(out.save_table("selected_clips", clips.select_clips(files, matches), selected=F.count("*")))
+    return out.result(out.save_table("selected_clips", selected, selected=F.count("*")))
 
 
 def encode_clips(
@@ -37,19 +48,39 @@ def encode_clips(
     output: str,
     listing: str | None = None,
     folder: str | None = None,
+    selection: str | None = None,
     encoder: Encoder = spectral_summary,
     decode: bool = False,
     as_files: bool = False,
 ) -> JobResult:
-    """Encode every 10-second clip of the audio, save one ``.npy`` array per clip, and list what failed."""
-    encoded = audio.encoded_clips(read_audio(spark, listing, folder, decode), encoder)
+    """Encode every 10-second clip of the audio, save it as an array and in ``clip_latents``, and list what failed.
+
+    Given the ``selection`` that ``select_clips`` saved for the same listing or store, only its files are encoded.
+    """
+    if selection and folder:
+        chosen = read_table(spark, selection, schemas.CLIP_SELECTION).withColumnRenamed("old_name", "file_name")
+        files = with_audio(chosen, folder, decode)
+    else:
+        files = read_audio(spark, listing, folder, decode)
+        if selection:
+            files = files.join(read_table(spark, selection, schemas.CLIP_SELECTION), "file_id", "left_semi")
     out = JobOutput(spark, output)
-    saved = out.save_table("encoded_clips", encoded.withColumn("npy", to_npy(F.col("latent"))), encoded=F.count("npy"))
-    failed = saved.where("problem IS NOT NULL").select("file_id", "file_name", "clip_no", "problem")
-    out.save_csv("unencoded_clips", failed, failed=F.count("*"))
+    encoded = out.save_table("encoded_clips", with_arrays(audio.encoded_clips(files, encoder)))
+    hand_over_latents(out, encoded, as_files)
+    return out.result(encoded)
+
+
+def with_arrays(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("npy", to_npy(F.col("latent")))
+
+
+def hand_over_latents(out: JobOutput, encoded: DataFrame, as_files: bool) -> None:
+    """Save the encoded clips as the table that the latent jobs read, and list the others."""
+    succeeded, failed = encoded.where("problem IS NULL"), encoded.where("problem IS NOT NULL")
+    out.save_table("clip_latents", succeeded.select(*schemas.CLIP_LATENTS.columns), encoded=F.count("*"))
+    out.save_csv("unencoded_clips", failed.select("file_id", "file_name", "clip_no", "problem"), failed=F.count("*"))
     if as_files:
-        out.save_files("npy_files", saved.where("problem IS NULL"), "npy_name", "npy", owner="file_id")
-    return out.result(saved)
+        out.save_files("npy_files", succeeded, "npy_name", "npy", owner="file_id")
 
 
 def export_latents(spark: SparkSession, *, latents: str, output: str, as_files: bool = False) -> JobResult:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -37,6 +38,7 @@ class JobOutput:
         self.folder = folder
         self.outputs: dict[str, str] = {}
         self.totals: dict[str, float | None] = {}
+        self._stage_tag = ""
 
     def location(self, name: str) -> str:
         return child(self.folder, name)
@@ -60,11 +62,44 @@ class JobOutput:
     def save_csv(self, name: str, rows: DataFrame, **totals: Column) -> DataFrame:
         return csv_reader(self.spark).schema(rows.schema).load(self._save(name, rows, csv_writer, totals))
 
+    def stage(self, name: str, compute: Callable[[], DataFrame], *inputs: object) -> DataFrame:
+        """The named table as last saved, if that was from the same inputs, or else computed and saved anew.
+
+        ``inputs`` are identities and settings. Those of the run's earlier stages count too.
+        """
+        self._stage_tag = hashlib.sha256(repr((self._stage_tag, name, inputs)).encode()).hexdigest()[:16]
+        finished = versions.versions(self.spark, self.location(name))
+        if finished and finished[-1].rsplit("-", 1)[1].startswith(self._stage_tag):
+            log.info("Reusing the finished %s.", name)
+        else:
+            finished.append(
+                versions.save_version(self.spark, _parquet_writer(compute()), self.location(name), self._stage_tag)
+            )
+        self.outputs[name] = finished[-1]
+        return self.spark.read.parquet(finished[-1])
+
     def save_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
-        """Write one real file per ``file_name``. Of rows that share a name, the least ``owner`` gets the file."""
-        files = rows.select(file_name, content, owner).toDF("file_name", "content", "owner")
-        firsts = with_outranked_flag(files, "file_name", "owner").where("NOT outranked")
-        self.totals[f"new_{name}"] = write_files(firsts, self.register(name))
+        """Write one real file per ``file_name`` into a new version, so that none of an earlier run is among them."""
+        self.outputs[name] = versions.next_version(self.spark, self.location(name))
+        self.add_files(name, rows, file_name, content, owner)
+        versions.mark_finished(self.spark, self.outputs[name])
+
+    def add_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
+        """Write the files that the named folder lacks.
+
+        Of rows that share a name, the least ``owner`` gets the file, and the others are listed as collisions.
+        """
+        files = rows.select(file_name, content, owner).toDF("file_name", "content", owner)
+        files = with_outranked_flag(files, "file_name", owner)
+        self.totals[f"new_{name}"] = write_files(files.where("NOT outranked"), self.register(name))
+        collisions = f"{name}_collisions"
+        self.save_csv(collisions, files.where("outranked").select(owner, "file_name"), **{collisions: F.count("*")})
+
+    def include(self, other: JobResult, prefix: str = "") -> DataFrame:
+        """Count the outputs and totals of another job as this run's, and return its rows."""
+        self.outputs.update({prefix + name: value for name, value in other.outputs.items()})
+        self.totals.update({prefix + name: value for name, value in other.totals.items()})
+        return other.rows
 
     def result(self, rows: DataFrame) -> JobResult:
         for name, value in (self.outputs | self.totals).items():

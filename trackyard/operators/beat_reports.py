@@ -41,12 +41,16 @@ def coverage(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
     return category_shares(flagged, states).drop("total").toDF("beat_state", "files", "share")
 
 
-def compose_reports(tracks: DataFrame, onsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def marks_of(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
+    """The saved beat marks of just these tracks."""
+    return materialize(rhythm.beat_marks(skew_join(onsets, tracks, "track_id", "left_semi")))
+
+
+def compose_reports(tracks: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The numbered report lines of the given tracks, and the tracks that have no signal to report on.
 
-    Only these tracks are analysed. Of those that would share a report, the one with the least id gets it.
+    Of tracks that would share a report, the one with the least id gets it.
     """
-    marks = materialize(rhythm.beat_marks(skew_join(onsets, tracks, "track_id", "left_semi")))
     starts = marks.where("beat_no = 0")
     due = (
         tracks.join(starts, "track_id", "left_semi")

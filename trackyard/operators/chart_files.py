@@ -111,6 +111,36 @@ def retry_missing(missing: DataFrame, chart: DataFrame, searches: DataFrame, fet
     )
 
 
+def collection_states(chart: DataFrame, files: DataFrame, retried: DataFrame) -> DataFrame:
+    """The distinct entries, each flagged as obtained in the ``first_pass``, ``recovered`` by a retry, or ``missing``.
+
+    A missing one is ``misreported`` if only a dot in its name hides its file.
+    """
+    entries = skew_join(_entries(chart), retried.select("name_song", "still_missing"), "name_song")
+    missing = F.col("still_missing").eqNullSafe(True)
+    flagged = with_match_flag(entries, dotted_recoveries(chart, files).select("name_song"), "misreported")
+    return flagged.withColumns(
+        {
+            "first_pass": F.col("still_missing").isNull(),
+            "recovered": F.col("still_missing").eqNullSafe(False),
+            "missing": missing,
+            "misreported": missing & F.col("misreported"),
+        }
+    ).drop("still_missing")
+
+
+def yearly_coverage(states: DataFrame) -> DataFrame:
+    """The counts of ``collection_states`` for each chart and year, with its missing songs from the top down."""
+    placed = F.when(F.col("missing"), F.struct(F.isnull("chart_pos"), "chart_pos", "name_song"))
+    years = states.where(filled("chart_year")).groupBy("chart_id", "chart_year")
+    return years.agg(
+        F.count("*").alias("entries"),
+        *(F.count_if(state).alias(state) for state in ("first_pass", "recovered", "missing", "misreported")),
+        (F.count_if(~F.col("missing")) / F.count("*")).alias("obtained_share"),
+        F.sort_array(F.collect_list(placed))["name_song"].alias("missing_songs"),
+    )
+
+
 def dotted_recoveries(chart: DataFrame, files: DataFrame) -> DataFrame:
     """Songs that have a file, yet count as missing because their key holds a dot."""
     dotted = F.col("name_song").contains(".")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join, with_outranked_flag
-from trackyard.conventions import Folder
+from trackyard.conventions import CLIP_EXTENSION, Folder
 from trackyard.functions.names import clip_name, is_clip_name, search_text_of, track_of_clip, without_temp_prefix
 from trackyard.functions.nulls import filled
 from trackyard.functions.vectors import is_usable
+from trackyard.operators.audio import track_name
 from trackyard.operators.downloads import with_search_request
 from trackyard.operators.match_quality import good_matches
 from trackyard.operators.storage import files_in
@@ -20,11 +21,13 @@ from trackyard.sources.scratch import materialize
 FUNNEL_STAGES = ("reported", "found", "well_matched", "clipped", "encoded")
 
 
-def select_clips(listing: DataFrame, matches: DataFrame, folders: Sequence[str] = Folder.CATALOGUE) -> DataFrame:
+def select_clips(
+    listing: DataFrame, matches: DataFrame, folders: Sequence[str] = Folder.CATALOGUE, extension: str = CLIP_EXTENSION
+) -> DataFrame:
     """The clips of the songs in ``matches``, one per name once the temporary prefix is dropped."""
     new_name = without_temp_prefix(F.col("file_name"))
     clips = (
-        _stored_clips(listing)
+        _stored_clips(listing, extension)
         .where(F.regexp_replace("folder", r"/[^/]*\z", "").isin(*folders))
         .withColumns({"new_name": new_name, "texto_buscado": search_text_of(track_of_clip(new_name))})
     )
@@ -34,6 +37,18 @@ def select_clips(listing: DataFrame, matches: DataFrame, folders: Sequence[str]
     return names.select("new_name", "first.*", "copies")
 
 
+def select_tracks(split: DataFrame, matches: DataFrame) -> DataFrame:
+    """The freshly split files of the songs in ``matches``, each with its ``track_name`` and its song's best score.
+
+    Of files with the same track name, all but the least id are ``outranked``.
+    """
+    files = split.where("clip_no = 0").select("file_id", "file_name", track_name(F.col("file_name")).alias("track_name"))
+    scores = matches.groupBy("texto_buscado").agg(F.max("similaridade").alias("similaridade"))
+    searched = files.withColumn("texto_buscado", search_text_of(F.col("track_name")))
+    selected = materialize(skew_join(searched, scores, "texto_buscado", "inner").drop("texto_buscado"))
+    return with_outranked_flag(selected, "track_name", "file_id")
+
+
 def unencoded_clips(listing: DataFrame, latents: DataFrame) -> DataFrame:
     """One row per stored clip without a usable latent: the work list for the next encoder run."""
     lacking = _stored_clips(listing).join(_encoded_ids(latents), F.col("file_id") == F.col("clip_id"), "left_anti")
@@ -102,8 +117,9 @@ def export_plan(latents: DataFrame) -> DataFrame:
     return checked.select("npy_name", "clip_id", "latent", problem.alias("problem"))
 
 
-def _stored_clips(listing: DataFrame) -> DataFrame:
-    return files_in(listing, Folder.CLIPS).where(F.col("folder").contains("/") & is_clip_name(F.col("file_name")))
+def _stored_clips(listing: DataFrame, extension: str = CLIP_EXTENSION) -> DataFrame:
+    in_subfolders = files_in(listing, Folder.CLIPS).where(F.col("folder").contains("/"))
+    return in_subfolders.where(is_clip_name(F.col("file_name"), extension))
 
 
 def _encoded_ids(latents: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def repaired_genres(lookups: DataFrame, genres: Sequence[str] = KNOWN_GENRES) ->
     tags = F.max_by(F.get("hits", 0)["tags"]["name"], F.when(_has_hit(), F.col("lookup_id")))
 
     def numbered(tag: Column, place: Column) -> Column:
-        return F.struct(stripped(F.translate(F.lower(tag), "-", " ")).alias("genre"), (place + 1).alias("tag_no"))
+        return F.struct(_plain_tag(tag).alias("genre"), (place + 1).alias("tag_no"))
 
     found = F.get(F.filter(F.transform("tags", numbered), lambda tag: tag["genre"].isin(*genres)), 0)
     return (
@@ -75,5 +75,39 @@ def area_countries(lookups: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_chart(chart: DataFrame, lookups: DataFrame, genres: Sequence[str] = KNOWN_GENRES) -> DataFrame:
+    """The chart without later copies of a row, with a finished country and genre, and a ``changed`` flag.
+
+    Unknown countries are filled from the lookups, and then cities and regions give way to their country. A stored
+    genre stays if it is one of ``genres`` in any spelling; otherwise the artist's tags decide.
+    """
+    content = [name for name in chart.columns if name != "row_id"]
+    firsts = chart.groupBy(content).agg(F.min("row_id").alias("row_id"))
+    merged = fill_unknown_origins(firsts.withColumn("stored", F.struct("country", "genre")), lookups)
+    areas = area_countries(lookups).select(F.col("area").alias("country"), F.struct("country").alias("area"))
+    tagged = repaired_genres(lookups, genres).select("artist", F.col("genre").alias("tagged_genre"))
+
+    located = F.when(F.col("area").isNull(), F.col("country")).otherwise(F.col("area.country"))
+    own_genre = _plain_tag(F.col("stored.genre"))
+    finished = skew_join(skew_join(merged, areas, "country"), tagged, "artist").withColumns(
+        {
+            "country": F.coalesce(located, F.lit(UNKNOWN)),
+            "genre": F.coalesce(F.when(own_genre.isin(*genres), own_genre), "tagged_genre", F.lit(UNKNOWN)),
+        }
+    )
+    return finished.select(*chart.columns, (F.struct("country", "genre") != F.col("stored")).alias("changed"))
+
+
+def unresolved_artists(chart: DataFrame) -> DataFrame:
+    """The artists with rows of unknown country or genre, and the numbers of such rows."""
+    gaps = {f"unknown_{name}_rows": F.count_if(F.col(name) == UNKNOWN) for name in ("country", "genre")}
+    open_rows = chart.where(F.lit(UNKNOWN).isin(F.col("country"), F.col("genre")))
+    return open_rows.groupBy("artist").agg(*(count.alias(name) for name, count in gaps.items()))
+
+
+def _plain_tag(tag: Column) -> Column:
+    return stripped(F.translate(F.lower(tag), "-", " "))
+
+
 def _has_hit() -> Column:
     return F.array_size("hits") > 0

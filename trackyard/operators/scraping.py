@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackyard.algorithms.graphs import breadth_first_depths
 from trackyard.algorithms.ordering import with_row_number
-from trackyard.functions.markup import page_content
+from trackyard.functions.markup import LINK_LISTS, page_content
 from trackyard.functions.nulls import filled
 from trackyard.functions.text import null_if_empty, stripped, year_and_author
 from trackyard.sources.scratch import materialize
@@ -20,26 +20,29 @@ LINK_OUTCOMES = ("not_crawled", "unreadable", "no_title", EXTRACTED)
 SONG = ("titulo", "autor", "ano")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each fetch with its song fields and hrefs. A fetch that is not ``readable`` has neither."""
+def parse_pages(pages: DataFrame, *fields: str) -> DataFrame:
+    """Each fetch with some of ``readable``, the song fields and the link lists. An unreadable one has neither."""
     readable = F.coalesce(F.col("http_status").between(200, 399), F.lit(False))
-    content = page_content(F.when(readable, F.col("html")))
+    link_lists = [field for field in fields if field in LINK_LISTS]
+    content = page_content(F.when(readable, F.col("html")), *link_lists)
     return (
         pages.select("page_id", "url", readable.alias("readable"), content.alias("page"))
+        .select("*", *(f"page.{field}" for field in link_lists))
         .withColumns({"title": stripped(F.col("page.title")), "credit": stripped(F.col("page.credit"))})
         .withColumns({"titulo": null_if_empty(F.col("title")), "credit": year_and_author(F.col("credit"))})
-        .select("page_id", "url", "readable", "titulo", "credit.autor", "credit.ano", "page.hrefs", "page.index_hrefs")
+        .select("*", "credit.*")
+        .select("page_id", "url", *fields)
     )
 
 
 def page_details(pages: DataFrame) -> DataFrame:
     """Title, author and year of every fetch that shows a song."""
-    return parse_pages(pages).where(filled("titulo")).select("page_id", *SONG)
+    return parse_pages(pages, *SONG).where(filled("titulo")).drop("url")
 
 
 def current_pages(pages: DataFrame, *fields: str) -> DataFrame:
     """Some parsed fields of each url's latest fetch, saved so that later steps never parse a page again."""
-    latest = parse_pages(pages).groupBy("url").agg(F.max_by(F.struct(*fields), "page_id").alias("page"))
+    latest = parse_pages(pages, *fields).groupBy("url").agg(F.max_by(F.struct(*fields), "page_id").alias("page"))
     return materialize(latest.select("url", "page.*"))
 
 
@@ -70,10 +73,15 @@ def visit_links(pages: DataFrame) -> DataFrame:
     return visited.select("site", "link", outcome.alias("outcome"), *SONG)
 
 
+def links_by_song(visits: DataFrame) -> DataFrame:
+    """The least link and the number of ``links`` of each distinct song. Those of the failed links have no title."""
+    songs = visits.groupBy(*SONG).agg(F.min("link").alias("source_url"), F.count("*").alias("links"))
+    return songs.select("source_url", *SONG, "links")
+
+
 def scraped_songs(visits: DataFrame) -> DataFrame:
     """The distinct songs among the visited links, each with the least link that shows it."""
-    songs = visits.where(F.col("outcome") == EXTRACTED).groupBy(*SONG).agg(F.min("link").alias("source_url"))
-    return songs.select("source_url", *SONG)
+    return links_by_song(visits).where(filled("titulo")).drop("links")
 
 
 def site_totals(visits: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.kmeans import fit_kmeans
 from trackyard.algorithms.neighbours import nearest_neighbours
 from trackyard.conventions import BRAZIL, LATENT_SIZE, UNITED_STATES
@@ -66,6 +67,48 @@ def sound_alike_predecessors(chart: DataFrame, latents: DataFrame, years_back: i
     return best.select(F.col("id").alias("song_key"), debut, F.col("neighbour").alias("us_song_key"), "similarity")
 
 
+def imported_influence(chart: DataFrame, latents: DataFrame, years: int = 5) -> DataFrame:
+    """For each United States song in another market, how much the domestic hits before and after it sound like it.
+
+    A mean cosine is the song's direction times the mean of the hits' directions. The hits are therefore summed per
+    market and year, and no song is ever paired with another.
+    """
+    country, market = F.col("country"), F.col("market")
+    abroad = filled("song", "artist", "chart_year") & (market != UNITED_STATES)
+    entries = chart.where(abroad & country.isin(market, F.lit(UNITED_STATES))).select(
+        market, country, song_key(F.col("song"), F.col("artist")).alias("track_name"), "chart_year"
+    )
+    length = F.sqrt(_dot(F.col("vector"), F.col("vector"))).alias("length")
+    sounds = materialize(track_vectors(latents).select("track_name", "vector", length)).where("length > 0")
+    direction = F.transform("vector", lambda value: value / F.col("length"))
+    directions = sounds.select("track_name", direction.alias("sound"))
+
+    hits = skew_join(entries.where(country == market).distinct(), directions, "track_name", "inner")
+    yearly = hits.groupBy(market, "chart_year").agg(F.count("*").alias("hits"), _summed_sound())
+    later_by = F.explode(F.lit([step for step in range(-years, years + 1) if step])).alias("later_by")
+    arrival = (F.col("chart_year").cast("bigint") - F.col("later_by")).alias("arrival_year")
+    sides = yearly.select("*", later_by).groupBy(market, arrival, (F.col("later_by") > 0).alias("is_after"))
+    side, is_after = F.struct("hits", "sound"), F.col("is_after")
+    around = (
+        sides.agg(F.sum("hits").alias("hits"), _summed_sound())
+        .groupBy(market, "arrival_year")
+        .agg(F.max(F.when(~is_after, side)).alias("before"), F.max(F.when(is_after, side)).alias("after"))
+    )
+
+    imports = entries.where(country == UNITED_STATES).groupBy(market, "track_name")
+    arrivals = imports.agg(F.min("chart_year").cast("bigint").alias("arrival_year")).join(directions, "track_name")
+    return skew_join(arrivals, around, ["market", "arrival_year"]).select(
+        market,
+        F.col("track_name").alias("song_key"),
+        F.col("arrival_year").cast("int"),
+        *(F.coalesce(f"{when}.hits", F.lit(0)).alias(f"hits_{when}") for when in ("before", "after")),
+        *(
+            (_dot(F.col("sound"), F.col(f"{when}.sound")) / F.col(f"{when}.hits")).alias(f"similarity_{when}")
+            for when in ("before", "after")
+        ),
+    )
+
+
 def cluster_clips(latents: DataFrame, clusters: int = 12) -> tuple[DataFrame, DataFrame]:
     """Every usable clip's cluster with its squared distance from that cluster's mean, and the table of means."""
     spark, centre_schema = latents.sparkSession, "cluster_no int, clips bigint, centre array<double>"
@@ -77,3 +120,11 @@ def cluster_clips(latents: DataFrame, clusters: int = 12) -> tuple[DataFrame, Da
     members = points.select("clip_id", model.assign(F.col("latent")).alias("member")).select("clip_id", "member.*")
     centres = zip(range(clusters), model.sizes.tolist(), model.means.tolist())
     return members, from_records(spark, centres, centre_schema)
+
+
+def _summed_sound() -> Column:
+    return vector_sum("sound", LATENT_SIZE).alias("sound")
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, product: total + product)

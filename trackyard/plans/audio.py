@@ -37,4 +37,4 @@ def audio_beat_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_latent_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A latent vector for every 10-second clip, or the reason why it has none."""
     result = encode_clips(spark, listing=table_path(data_dir, STORED_FILES), output=scratch_path(spark, "encoded"))
-    return result.rows.select("file_id", "clip_no", "npy_name", "latent", "problem")
+    return result.rows.select("file_id", "clip_no", "npy_name", "clip_id", "track_name", "latent", "problem")

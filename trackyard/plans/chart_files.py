@@ -20,7 +20,7 @@ _FILES = r"""(
            regexp_replace(file_name, '(?s)^(.+)\.[^.]*$', '\1') AS full_stem
     FROM stored_files WHERE folder = 'downloaded_audios' AND NOT is_dir
 )"""
-_ENTRIES = f"(SELECT DISTINCT chart_id, chart_year, chart_pos, country, genre, name_song FROM {_CHART})"
+CHART_ENTRIES = f"(SELECT DISTINCT chart_id, chart_year, chart_pos, country, genre, name_song FROM {_CHART})"
 
 
 def _chart_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +73,7 @@ def missing_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).rows
 
 
-MISSING_SONGS_JOB_SQL = f"SELECT * FROM {_ENTRIES} ANTI JOIN {_FILES} ON name_song = stem"
+MISSING_SONGS_JOB_SQL = f"SELECT * FROM {CHART_ENTRIES} ANTI JOIN {_FILES} ON name_song = stem"
 
 
 def missing_songs_by_whole_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def missing_songs_by_whole_name(spark: SparkSession, data_dir: str) -> DataFrame
     return chart_files.missing_songs(*_chart_and_files(spark, data_dir), stem=full_stem)
 
 
-MISSING_SONGS_BY_WHOLE_NAME_SQL = f"SELECT * FROM {_ENTRIES} ANTI JOIN {_FILES} ON name_song = full_stem"
+MISSING_SONGS_BY_WHOLE_NAME_SQL = f"SELECT * FROM {CHART_ENTRIES} ANTI JOIN {_FILES} ON name_song = full_stem"
 
 
 def missing_number_ones(
@@ -149,7 +149,7 @@ def missing_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_SONG_COUNTS_SQL = f"""
-WITH entries AS (SELECT *, name_song NOT IN (SELECT stem FROM {_FILES}) AS lacking FROM {_ENTRIES}), buckets AS (
+WITH entries AS (SELECT *, name_song NOT IN (SELECT stem FROM {_FILES}) AS lacking FROM {CHART_ENTRIES}), buckets AS (
     SELECT 'year' AS breakdown, chart_year AS bucket, lacking FROM entries WHERE chart_year IS NOT NULL
     UNION ALL SELECT 'position', range::INT, lacking FROM range(1, 11) LEFT JOIN entries ON chart_pos = range
 )

@@ -6,7 +6,7 @@ from trackyard.jobs import latents as jobs
 from trackyard.operators import clips, latent_models, sound_similarity
 from trackyard.plans.downloads import SEARCH_REQUESTS_SQL
 from trackyard.plans.match_quality import MATCH_QUALITY_JOB_SQL
-from trackyard.plans.sql_parts import USABLE_LATENT
+from trackyard.plans.sql_parts import SONG_KEY, USABLE_LATENT
 from trackyard.sources.schemas import CLIP_LATENTS, DOWNLOAD_REPORT, SONG_CATALOGUE, STORED_FILES, YEARLY_CHART
 from trackyard.sources.scratch import scratch_path
 from trackyard.sources.tables import load, table_path
@@ -119,6 +119,41 @@ def sound_alike_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_similarity.sound_alike_predecessors(chart, latents)
 
 
+def imported_sound_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each United States song abroad, how much the market's own hits sounded like it before and after."""
+    chart, latents = load(spark, data_dir, YEARLY_CHART), load(spark, data_dir, CLIP_LATENTS)
+    return sound_similarity.imported_influence(chart, latents)
+
+
+IMPORTED_SOUND_INFLUENCE_SQL = f"""
+WITH means AS (
+    SELECT track_name, place, avg(value::DOUBLE) AS mean
+    FROM (SELECT track_name, unnest(latent) AS value, unnest(range(64)) AS place FROM clip_latents WHERE {USABLE_LATENT})
+    GROUP BY ALL
+), sounds AS (
+    SELECT track_name AS song_key, list(mean ORDER BY place) AS sound FROM means GROUP BY 1 HAVING bool_or(mean <> 0)
+), entries AS (
+    SELECT * FROM sounds JOIN (
+        SELECT DISTINCT market, country, {SONG_KEY} AS song_key, chart_year FROM yearly_chart
+        WHERE chart_year IS NOT NULL AND market <> 'United States'
+    ) USING (song_key)
+), pairs AS (
+    SELECT import.market, import.song_key, arrival_year, hit.chart_year > arrival_year AS is_after,
+           list_cosine_similarity(import.sound, hit.sound) AS cosine
+    FROM (
+        SELECT market, song_key, sound, min(chart_year) AS arrival_year FROM entries
+        WHERE country = 'United States' GROUP BY ALL
+    ) import
+    LEFT JOIN (SELECT * FROM entries WHERE country = market) hit
+      ON hit.market = import.market AND abs(hit.chart_year::BIGINT - arrival_year) BETWEEN 1 AND 5
+)
+SELECT market, song_key, arrival_year, count(*) FILTER (NOT is_after) AS hits_before,
+       count(*) FILTER (is_after) AS hits_after, avg(cosine) FILTER (NOT is_after) AS similarity_before,
+       avg(cosine) FILTER (is_after) AS similarity_after
+FROM pairs GROUP BY ALL
+"""
+
+
 def genre_from_latents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's genre as predicted from its sound, next to the known one."""
     return jobs.learn_genres(

@@ -162,6 +162,8 @@ CLIP_LATENTS = Table(
     {"clip_id": "bigint", "track_name": "string", "clip_no": "int", "latent": "array<float>"},
 )
 
+CLIP_SELECTION = Table("selected_clips", {"file_id": "bigint", "folder": "string", "old_name": "string"})
+
 GENRE_MODEL = Table("genre_model", {"genre": "string", "intercept": "double", "weights": "array<double>"})
 
 MATCH_MODEL = Table(

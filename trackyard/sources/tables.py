@@ -47,6 +47,13 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).option("mode", "FAILFAST").format(kind).load(data)
 
 
+def identity(spark: SparkSession, location: str) -> int | None:
+    """A hash of the names, sizes and times of a table's files, which changes when any of them does."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(versions.current(spark, location))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def from_records(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
     """A small table, such as a fitted model, from rows held in memory. No Python worker is needed to read it."""
     schema = StructType.fromDDL(ddl)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from trackyard.errors import InputError, naming_unreadable_input
-from trackyard.sources.locations import child, matching
+from trackyard.sources.locations import child, matching, resolve
 
 _MARKER = "_SUCCESS"
 
@@ -46,13 +46,24 @@ def current(spark: SparkSession, location: str) -> str:
     return finished[-1] if finished else location
 
 
-def save_version(spark: SparkSession, writer: DataFrameWriter, location: str) -> str:
+def next_version(spark: SparkSession, location: str, tag: str = "") -> str:
+    """A new folder for the next version. The last part of its name begins with ``tag``."""
+    return child(location, f"version-{version_number(spark, location) + 1:08d}-{tag}{uuid.uuid4().hex[:8]}")
+
+
+def save_version(spark: SparkSession, writer: DataFrameWriter, location: str, tag: str = "") -> str:
     """Save the next version of a table and return its folder."""
-    folder = child(location, f"version-{version_number(spark, location) + 1:08d}-{uuid.uuid4().hex[:8]}")
+    folder = next_version(spark, location, tag)
     save_marked(writer, folder)
     return folder
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make a version count whose files were not written by Spark."""
+    store, marker = resolve(spark, child(folder, _MARKER))
+    store.createNewFile(marker)
+
+
 def version_number(spark: SparkSession, location: str) -> int:
     """The number of the latest finished version, 0 without one."""
     finished = versions(spark, location)
