@@ -48,7 +48,7 @@ def test_a_cut_text_is_measured_again(spark, data_dir):
     assert rows_of(cleaned, "text", "n_chars") == [("Before \n.", 9), ("whole", -1)]
 
 
-@pytest.mark.parametrize(("name", "kept"), zip(STAGES, [13, 4, 9, 13, 13]))
+@pytest.mark.parametrize(("name", "kept"), list(zip(STAGES, [13, 4, 9, 13, 13])))
 def test_every_stage_takes_awkward_rows_and_an_empty_table(spark, data_dir, name, kept):
     docs = with_details(awkward(spark, "score", "kept", "identity", "text_before", "packed_ids"))
     result = STAGES[name](spark, docs, data_dir)

@@ -37,20 +37,21 @@ def fit_in_one_task(
     It gets the sample's distinct rows in a fixed random order. A row whose first column would take the total
     over ``max_bytes`` is left out whole.
     """
-    schema = to_arrow_schema(sample.schema)
+    no_rows = pa.RecordBatch.from_pylist([], to_arrow_schema(sample.schema))
 
     def run_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, room = [pa.RecordBatch.from_pylist([], schema)], max_bytes
+        taken, room = [no_rows], max_bytes
         for batch in batches:
             fits = np.zeros(batch.num_rows, bool)
             for row, size in enumerate(value_bytes(batch.column(0))):
                 fits[row] = size <= room
                 room -= size * fits[row]
-            taken.append(batch.filter(fits).cast(schema))
+            taken.append(batch.filter(fits).cast(no_rows.schema))
         yield pa.record_batch({"model": [pickle.dumps(list(fit(pa.concat_batches(taken))))]})
 
     shuffled = sample.repartition(1).distinct().sortWithinPartitions(F.xxhash64(*sample.columns))
-    return pickle.loads(shuffled.mapInArrow(run_fit, "model binary").collect()[0].model)
+    fitted = shuffled.mapInArrow(run_fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else list(fit(no_rows))
 
 
 class Adam:
