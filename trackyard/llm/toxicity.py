@@ -27,9 +27,9 @@ from trackyard.llm.words import LETTERS_AND_DIGITS, Words, hash_strings, split_w
 _STEM_LENGTHS = (4, 5, 6)
 # How far the other words of a gram lie from its first: bigrams, trigrams, and pairs that skip one or two words.
 _GRAM_SHAPES = ((1,), (1, 2), (2,), (3,))
-# A gram repeats the evidence of its words, so it counts for less than they do.
-_GRAM_VALUE = 0.8
-_WORD_VALUE = 2.0
+# Short texts count as somewhat longer, so that a single word cannot decide them.
+_EXTRA_WORDS = 50
+_FEATURE_SCALE = 8.0
 _BIAS_VALUE = 4.0
 _SLICE_BYTES = 1 << 20
 
@@ -87,13 +87,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] |
 
 
 def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the row and the hash of every occurrence. The hashes of grams are odd."""
+    """For each kind of feature, the row and the hash of every occurrence."""
     vocabulary, places = words.numbered()
     vocabulary, rows = pc.utf8_lower(vocabulary), owners_of(words.counts)
     whole = hash_strings(vocabulary)
     stems = (hash_strings(pc.utf8_slice_codeunits(vocabulary, 0, length), length) for length in _STEM_LENGTHS)
     for hashes in (whole, *stems):
-        yield rows, (hashes << 1).astype(np.uint32)[places]
+        yield rows, hashes.astype(np.uint32)[places]
 
     whole = whole[places]
     for salt, shape in enumerate(_GRAM_SHAPES):
@@ -101,13 +101,14 @@ def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         grams = whole[firsts] + salt
         for distance in shape:
             grams = scramble(grams) + whole[firsts + distance]
-        yield rows[firsts], grams.astype(np.uint32) | 1
+        yield rows[firsts], grams.astype(np.uint32)
 
 
 def _feature_values(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts as a sparse matrix over the ``known`` features, sorted by row.
 
-    Repeats and length are both damped, so that a few slurs stand out in a short text and in a long one.
+    A value is the root of the feature's share of the text. Rare words thus stand out, and a text far longer than
+    any in training cannot drift to an extreme score by its length alone.
     """
     words = split_words(texts, LETTERS_AND_DIGITS)
     cells = []
@@ -117,8 +118,7 @@ def _feature_values(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.nd
         cells.append(rows[found] << 32 | columns[found])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = cells >> 32, cells.astype(np.int32)
-    scale = np.where(known.to_numpy()[columns] & 1, _GRAM_VALUE, _WORD_VALUE)
-    return rows, columns, (scale * np.sqrt(counts) * ((words.counts + 20) ** -0.25)[rows]).astype(np.float32)
+    return rows, columns, (_FEATURE_SCALE * np.sqrt(counts / (words.counts[rows] + _EXTRA_WORDS))).astype(np.float32)
 
 
 def _common_features(sample: pa.RecordBatch, min_documents: int) -> np.ndarray:
