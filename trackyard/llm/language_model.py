@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from trackyard.llm.arrays import offsets_of, owners_of, runs
 from trackyard.llm.batches import select_for_step, slices
 from trackyard.llm.bundles import Bundler
+from trackyard.llm.frequencies import most_frequent
 from trackyard.llm.ngram_trie import (
     END,
     FIRST_WORD,
@@ -43,7 +44,6 @@ from trackyard.llm.structures.files import map_structure, save_structure
 from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
-from trackyard.sources.scratch import materialize
 
 _SCORES = StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
 _MESSAGES = "shard int, bundle binary, block bigint"
@@ -154,23 +154,16 @@ class _Tally:
 
 
 def _count_unigrams(texts: DataFrame, settings: ModelSettings) -> Unigrams:
-    """Count all words exactly. Those of the highest counts get ids, as far as a whole tie still fits the bound."""
+    """Count all words exactly, and give ids to the most frequent."""
     partial = texts.mapInArrow(_count_words, "hash bigint, count bigint")
-    words = materialize(partial.groupBy("hash").agg(F.sum("count").alias("sightings")))
-    # N tokens allow fewer than sqrt(2N) different counts.
-    spectrum = sorted(words.groupBy("sightings").count().collect(), reverse=True)
-    sightings, types = np.array(spectrum, np.int64).reshape(-1, 2).T
-    is_rare = np.cumsum(types) > min(settings.numbered_words, (1 << ID_BITS) - FIRST_WORD)
-
-    numbered = words.where(F.col("sightings") > int(sightings[is_rare].max(initial=0))).toArrow()
-    numbered = numbered.sort_by([("sightings", "descending"), ("hash", "ascending")])
-    ends = texts.count()
-    counts = np.concatenate([[ends, sightings[is_rare] @ types[is_rare]], numbered["sightings"].to_numpy()])
+    bound = min(settings.numbered_words, (1 << ID_BITS) - FIRST_WORD)
+    words, ends = most_frequent(partial.groupBy("hash").agg(F.sum("count").alias("count")), bound), texts.count()
+    counts = np.concatenate([[ends, words.other_count], words.rows["count"].to_numpy()])
     return Unigrams(
-        hashes=numbered["hash"].to_numpy(),
+        hashes=words.rows["hash"].to_numpy(),
         counts=counts,
-        distinct=int(types.sum()) + (ends > 0),
-        distinct_rare=int(types[is_rare].sum()),
+        distinct=words.rows.num_rows + words.other_keys + (ends > 0),
+        distinct_rare=words.other_keys,
         shards=int(counts.sum()) // settings.shard_tokens + 1,
         part_tokens=max(1, settings.shard_tokens // _PARTS_PER_SHARD),
     )

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.llm.arrays import as_binary, bytes_of
 from trackyard.llm.batches import add_columns, slices
 from trackyard.llm.byte_pairs import LONG_WORD_BYTES, Merger, Splitter, Vocabulary, gather_ids, read_vocabulary, spell
+from trackyard.llm.frequencies import most_frequent
 from trackyard.llm.structures.files import map_structure, save_structure
 from trackyard.llm.structures.transducer import Transducer
 from trackyard.sources import locations
@@ -73,40 +74,21 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def compile_tokenizer(docs: DataFrame, path: str | None = None, lexicon_words: int = LEXICON_WORDS) -> Tokenizer:
-    """Compile the commonest words of ``docs`` under the tokenizer file at ``path``. Ties go to the lesser bytes.
-
-    The lexicon holds at most ``lexicon_words`` short words and the special tokens; for an empty table only those.
-    """
-    spark = docs.sparkSession
-    vocabulary = read_vocabulary(path or default_tokenizer_file())
-    tokenizer = Tokenizer(spark.sparkContext.broadcast(tuple(vocabulary)), f"lexicon-{uuid.uuid4().hex}.arrow")
-    short = count_words(docs, tokenizer).where(F.length("word") <= LONG_WORD_BYTES)
-    words = [bytes(row.word) for row in short.orderBy(F.desc("count"), "word").limit(lexicon_words).collect()]
+def load_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenizer:
+    """The tokenizer of the file at ``path``, with its own tokens as the lexicon. That needs no pass over a corpus."""
+    shared = _share_vocabulary(spark, path)
+    return _with_lexicon(spark, shared, Vocabulary(*shared.value).spellings.to_pylist())
 
-    plain = Encoder(vocabulary, Transducer.compile([]))
-    ids = plain.encode_words(pa.array(words, pa.binary()), np.arange(len(words) + 1)).to_pylist()
-    entries = dict(zip(words, map(tuple, ids))) | {word: (token,) for word, token in vocabulary.specials.items()}
-    folder = locations.qualified(spark, scratch_path(spark, "lexicon"))
-    save_structure(Transducer.compile(entries.items()), folder, tokenizer.lexicon_file)
-    spark.sparkContext.addFile(locations.child(folder, tokenizer.lexicon_file))
-    return tokenizer
 
+def compile_tokenizer(docs: DataFrame, path: str | None = None, lexicon_words: int = LEXICON_WORDS) -> Tokenizer:
+    """The tokenizer of the file at ``path``, with the commonest words of ``docs`` as the lexicon.
 
-def count_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The exact ``count`` of every ``word`` that the tokenizer splits the texts into, summed in each task first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(tokenizer.vocabulary())
-        counted = (splitter.split(piece["text"])[0].value_counts() for piece in slices(batches))
-        for some in itertools.batched(counted, _SLICES_PER_COUNT):
-            words, counts = pa.concat_arrays(some).flatten()
-            coded = words.dictionary_encode()
-            totals = np.bincount(coded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
-            yield pa.record_batch({"word": coded.dictionary, "count": totals})
-
-    partial = docs.select(F.col("text").alias("text")).mapInArrow(count, "word binary, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    That holds at most ``lexicon_words`` words and the special tokens; for an empty table only those. Words that
+    tie on their count get in together or not at all.
+    """
+    shared = _share_vocabulary(docs.sparkSession, path)
+    words = most_frequent(_count_words(docs, shared), lexicon_words).rows["word"]
+    return _with_lexicon(docs.sparkSession, shared, words.to_pylist())
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] | None = None) -> DataFrame:
@@ -149,3 +131,34 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] | None
         return encode_and_decode
 
     return add_columns(docs, ["text"], start, "packed_ids binary, decoded_text string", keep)
+
+
+def _share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
+    return spark.sparkContext.broadcast(tuple(read_vocabulary(path or default_tokenizer_file())))
+
+
+def _with_lexicon(spark: SparkSession, shared: Broadcast, words: list[bytes]) -> Tokenizer:
+    vocabulary, words = Vocabulary(*shared.value), [word for word in words if 0 < len(word) <= LONG_WORD_BYTES]
+    plain = Encoder(vocabulary, Transducer.compile([]))
+    ids = plain.encode_words(pa.array(words, pa.binary()), np.arange(len(words) + 1)).to_pylist()
+    entries = dict(zip(words, map(tuple, ids))) | {word: (token,) for word, token in vocabulary.specials.items()}
+    folder, name = locations.qualified(spark, scratch_path(spark, "lexicon")), f"lexicon-{uuid.uuid4().hex}.arrow"
+    save_structure(Transducer.compile(entries.items()), folder, name)
+    spark.sparkContext.addFile(locations.child(folder, name))
+    return Tokenizer(shared, name)
+
+
+def _count_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """The exact ``count`` of every ``word`` that the tokenizer splits the texts into, summed in each task first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = Splitter(Vocabulary(*shared.value))
+        counted = (splitter.split(piece["text"])[0].value_counts() for piece in slices(batches))
+        for some in itertools.batched(counted, _SLICES_PER_COUNT):
+            words, counts = pa.concat_arrays(some).flatten()
+            coded = words.dictionary_encode()
+            totals = np.bincount(coded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+            yield pa.record_batch({"word": coded.dictionary, "count": totals})
+
+    partial = docs.select(F.col("text").alias("text")).mapInArrow(count, "word binary, count bigint")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
