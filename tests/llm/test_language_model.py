@@ -1,12 +1,14 @@
 """The trie against dictionaries, and the scores against a plain trigram model."""
 
 import bisect
+import functools
 import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,8 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, document
 from trackyard.llm import queries
 from trackyard.llm.bundles import Bundler
 from trackyard.llm.language_model import ModelSettings, fit_language_model, load_language_model, score_texts
-from trackyard.llm.ngram_trie import END, RARE, Smoothing, trigram_keys
-from trackyard.llm.structures.elias_fano import MISSING, EliasFano, TrieLevel
+from trackyard.llm.ngram_trie import END, FIRST_WORD, RARE, Smoothing
+from trackyard.llm.structures.elias_fano import MISSING, EliasFano, Quantised, TrieLevel
 
 MANY_SHARDS = ModelSettings(numbered_words=40, shard_tokens=1500, block_bytes=4000)
 
@@ -37,28 +39,46 @@ def tokens_of(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), None]
 
 
-def plain_scores(texts: list) -> list[tuple]:
-    """Tokens, known tokens, unigram score and trigram score, from dictionaries and without any rounding."""
-    following = defaultdict(Counter)
-    for tokens in map(tokens_of, TRAINING):
-        for *history, token in zip([None, None, *tokens], [None, *tokens], tokens):
-            for order in range(3):
-                following[tuple(history[order:])][token] += 1
-    counts, smoothing = following[()], Smoothing()
-    sightings = {history: seen.total() for history, seen in following.items()}
+class PlainModel:
+    """The same model from dictionaries, without shards or rounding. It takes only the ids and the parts as given."""
 
-    def probability(history, token):
-        if not history:
-            return (counts[token] + 0.5) / (sightings[()] + 0.5 * (len(counts) + 1))
-        seen, (discount, strength) = following[history], smoothing[2 * len(history) - 2 :][:2]
-        backed_off = (strength + discount * len(seen)) * probability(history[1:], token)
-        return (max(seen[token] - discount, 0) + backed_off) / (sightings.get(history, 0) + strength)
+    def __init__(self, unigrams):
+        self.unigrams, self.ids = unigrams, {int(key): place for place, key in enumerate(unigrams.hashes, FIRST_WORD)}
+        self.counts = Counter(token for text in TRAINING for token in tokens_of(text))
+        self.following = defaultdict(Counter)
+        for history, word in (step for text in TRAINING for step in self.steps(text)):
+            self.following[history][word] += 1
+            self.following[history[1:]][word] += 1
+        self.denominator = self.counts.total() + 0.5 * (len(self.counts) + 1)
+        self.distribution = functools.cache(self.distribution)
+
+    def id_of(self, token):
+        return END if token is None else self.ids.get(int.from_bytes(xxhash.xxh64_digest(token, 42), signed=True), RARE)
+
+    def steps(self, text):
+        ids = [self.id_of(token) for token in tokens_of(text)]
+        return zip(zip([END, END, *ids], [END, *ids]), ids)
 
-    def score(tokens, order):
-        histories = zip([None, None, *tokens], [None, *tokens])
-        return sum(math.log10(probability(history[3 - order :], token)) for history, token in zip(histories, tokens))
+    def base(self, token):
+        return (self.counts[token] + 0.5) / self.denominator
 
-    return [(len(ts), sum(counts[t] > 0 for t in ts), score(ts, 1), score(ts, 3)) for ts in map(tokens_of, texts)]
+    def distribution(self, history):
+        if not history:
+            tokens = [*self.counts, b"never seen"]
+            return np.bincount(list(map(self.id_of, tokens)), list(map(self.base, tokens)))
+        lower, (discount, strength) = self.distribution(history[1:]), Smoothing()[2 * len(history) - 2 :][:2]
+        seen = np.array([self.following[history][word] for word in range(len(lower))])
+        parts = np.arange(len(lower)) % self.unigrams.parts(history[-1])
+        returned = discount * np.bincount(parts, seen > 0) / np.bincount(parts, lower)
+        probabilities = (np.maximum(seen - discount, 0) + (strength + returned[parts]) * lower) / (seen.sum() + strength)
+        assert probabilities.sum() == pytest.approx(1)
+        return probabilities
+
+    def scores(self, text):
+        tokens = tokens_of(text)
+        base = sum(math.log10(self.base(token)) for token in tokens)
+        gains = (self.distribution(history)[word] / self.distribution(())[word] for history, word in self.steps(text))
+        return len(tokens), sum(token in self.counts for token in tokens), base, base + sum(map(math.log10, gains))
 
 
 @pytest.fixture(scope="module")
@@ -94,32 +114,25 @@ def test_bundles_carry_any_integers(columns):
     assert [column.tolist() for column in bundler.unpack(packed)] == columns
 
 
-def test_scores_equal_the_plain_model_but_for_quantisation(spark, output):
-    model = fit_language_model(documents(spark, TRAINING), output)
-    for row, (*exact, score) in zip(sorted(score_texts(documents(spark, UNSEEN), model).collect()), plain_scores(UNSEEN)):
-        assert row[1:4] == pytest.approx(exact) and row.score == pytest.approx(score, abs=0.02 + 0.003 * row.n_tokens)
+@pytest.mark.parametrize("sizes", [ModelSettings(), MANY_SHARDS], ids=["one shard", "split contexts and rare words"])
+def test_without_quantisation_scores_equal_the_plain_model(spark, output, monkeypatch, sizes):
+    monkeypatch.setattr(Quantised, "of", classmethod(lambda kind, values: kind(np.arange(len(values)), values)))
+    model = fit_language_model(documents(spark, TRAINING), output, sizes)
+    scored = sorted(score_texts(documents(spark, UNSEEN), model).collect())
+    for row, (*exact, score) in zip(scored, map(PlainModel(model.unigrams).scores, UNSEEN), strict=True):
+        assert row[1:4] == pytest.approx(exact) and row.score == pytest.approx(score, abs=0.005)
 
 
-def test_rare_words_keep_exact_counts_and_split_contexts_still_predict(spark, sharded):
-    assert sharded.unigrams.shards > 5 and sharded.unigrams.distinct_rare > 100
-    scored = sorted(score_texts(documents(spark, UNSEEN), sharded, block_bytes=2000).collect())
-    assert_rows([row[:4] for row in scored], [(n, *row[:3]) for n, row in enumerate(plain_scores(UNSEEN))])
+def test_quantisation_moves_a_score_by_less_than_a_hundredth(spark, sharded):
+    assert sharded.unigrams.shards > 5 and sharded.unigrams.distinct_rare > 100 and sharded.unigrams.parts(END) > 1
+    scored, plain = sorted(score_texts(documents(spark, UNSEEN), sharded).collect()), PlainModel(sharded.unigrams)
+    assert [row.score for row in scored] == pytest.approx([plain.scores(text)[-1] for text in UNSEEN], rel=0.01, abs=0.05)
     assert scored[-1].score > 0.9 * scored[-1].base_score
-    reloaded = load_language_model(spark, sharded.folder)
-    assert_rows(score_texts(documents(spark, UNSEEN).repartition(3), reloaded), scored)
-
-
-@pytest.mark.parametrize("history", [(END, END), (2, 2), (3, 2), (2, RARE), (RARE, 30), (31, 30)])
-def test_the_probabilities_after_a_history_add_up_to_one_across_shards(sharded, history):
-    unigrams = sharded.unigrams
-    words, log_base = np.arange(len(unigrams.counts)), np.log10(unigrams.probabilities())
-    earlier, contexts = (np.full_like(words, word) for word in history)
-    keys, shards = trigram_keys(earlier, contexts, words), unigrams.shards_of(unigrams.roots(contexts, words))
-    logs = [
-        sharded.trie(shard).log_probabilities(keys[shards == shard], unigrams, log_base, sharded.smoothing)
-        for shard in set(shards)
-    ]
-    assert (10 ** np.concatenate(logs)).sum() == pytest.approx(1, abs=0.02)
+
+
+def test_a_reloaded_model_scores_alike_in_any_blocks(spark, sharded):
+    docs, reloaded = documents(spark, UNSEEN), load_language_model(spark, sharded.folder)
+    assert_rows(score_texts(docs.repartition(3), reloaded, block_bytes=2000), score_texts(docs, sharded).collect())
 
 
 def test_awkward_rows_and_empty_tables(spark, sharded, output):

@@ -1,9 +1,12 @@
 """One shard of a trigram model: its smoothing, and the Elias-Fano trie that holds the result.
 
 A trigram is an earlier word, a context word and a successor. All that is needed to predict the successor hangs on
-the context word, so a shard of context words answers alone. A very frequent context is dealt into parts by
-successor. Each part then takes its share of the context's probability and smooths within it, which keeps the model
-normalised without any count crossing shards.
+the context word, so a shard of context words answers alone.
+
+A very frequent context is dealt into parts by successor, and no count crosses shards even then. Each part hands its
+own discounts back to its own successors. The one thing that it lacks is how often a history occurs in all parts
+together, but that is a bigram count, which the shard of the token before knows. That token is therefore charged the
+division in advance, and the sum over a text is exact.
 """
 
 from typing import NamedTuple, Self
@@ -109,31 +112,32 @@ class NgramTrie(NamedTuple):
         share = (np.bincount(root_of, counts) + smoothing.bigram_strength * base_share) / sightings
 
         pairs, pair_of = np.unique(root_of << ID_BITS | words, return_inverse=True)
-        pair_roots, pair_words = pairs >> ID_BITS, pairs & _ID_MASK
+        pair_roots, pair_words, pair_counts = pairs >> ID_BITS, pairs & _ID_MASK, np.bincount(pair_of, counts)
         first_pairs, fan_out = runs(pair_roots)
         back_off = (smoothing.bigram_strength + smoothing.bigram_discount * fan_out / base_share) / sightings
-        bigram = (np.bincount(pair_of, counts) - smoothing.bigram_discount) / sightings[pair_roots]
+        bigram = (pair_counts - smoothing.bigram_discount) / sightings[pair_roots]
         bigram += back_off[pair_roots] * base[pair_words]
 
         firsts, fan_out = runs(root_of << ID_BITS | earlier)
-        history_of = owners_of(fan_out)
-        sightings = np.bincount(history_of, counts) + smoothing.trigram_strength
-        history_back_off = (smoothing.trigram_strength + smoothing.trigram_discount * fan_out) / sightings
-        trigram = share[root_of] * (counts - smoothing.trigram_discount) / sightings[history_of]
+        history_of, history_roots, strength = owners_of(fan_out), root_of[firsts], smoothing.trigram_strength
+        sightings = np.bincount(history_of, counts) * (parts[history_roots] == 1) + strength
+        history_back_off = (strength + smoothing.trigram_discount * fan_out / share[history_roots]) / sightings
+        trigram = (counts - smoothing.trigram_discount) / sightings[history_of]
         trigram += history_back_off[history_of] * bigram[pair_of]
 
+        advance = _advance(pair_words, pair_counts * (pair_words != END), unigrams, smoothing)
         return cls(
             TrieLevel.of(np.zeros_like(roots), roots, np.log10(back_off), 1),
-            TrieLevel.of(pair_roots, pair_words, np.log10(bigram), len(roots)),
-            TrieLevel.of(root_of[firsts], earlier[firsts], np.log10(history_back_off), len(roots)),
-            TrieLevel.of(history_of, pair_of - first_pairs[root_of], np.log10(trigram), len(firsts)),
+            TrieLevel.of(pair_roots, pair_words, np.log10(bigram) + advance, len(roots)),
+            TrieLevel.of(history_roots, earlier[firsts], np.log10(history_back_off), len(roots)),
+            TrieLevel.of(history_of, pair_of - first_pairs[root_of], np.log10(trigram) + advance[pair_of], len(firsts)),
             *rare_words,
         )
 
     def log_probabilities(
         self, keys: np.ndarray, unigrams: Unigrams, log_base: np.ndarray, smoothing: Smoothing
     ) -> np.ndarray:
-        """The log10 probability of each trigram's successor, from the longest n-gram that the trie holds."""
+        """What each trigram adds to the log10 probability of its text, by the longest n-gram that the trie holds."""
         earlier, contexts, words = trigram_words(keys)
         roots, _ = self.contexts.children(np.zeros_like(keys), unigrams.roots(contexts, words))
         pairs, ranks = self.successors.children(roots, words)
@@ -142,7 +146,9 @@ class NgramTrie(NamedTuple):
 
         unseen = -np.log10(1 + unigrams.counts[contexts] / smoothing.bigram_strength)
         bigram = _values_or(self.successors, pairs, _values_or(self.contexts, roots, unseen) + log_base[words])
-        return _values_or(self.trigrams, triples, _values_or(self.histories, histories, np.zeros(len(keys))) + bigram)
+        backed_off = _values_or(self.histories, histories, np.zeros(len(keys))) + bigram
+        opening = (contexts == END) * _advance(END, unigrams.counts[END], unigrams, smoothing)
+        return opening + _values_or(self.trigrams, triples, backed_off)
 
     def counts_of(self, hashes: np.ndarray) -> np.ndarray:
         """The training count of each rare word, 0 for an unknown one."""
@@ -152,6 +158,11 @@ class NgramTrie(NamedTuple):
         return self.rare_counts[places] * (self.rare_hashes[places] == hashes)
 
 
+def _advance(contexts: np.ndarray, history_counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:
+    """The log10 divisor that a split context leaves to the token before it; 0 for any other context."""
+    return -np.log10(1 + history_counts * (unigrams.parts(contexts) > 1) / smoothing.trigram_strength)
+
+
 def _values_or(level: TrieLevel, nodes: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
     found = np.flatnonzero(nodes != MISSING)
     otherwise[found] = level.values.at(nodes[found])

@@ -9,6 +9,7 @@ from trackyard.llm.structures.bits import BitVector
 
 MISSING = -1
 _SEARCHES_AT_ONCE = 1 << 15
+_FINE_STEPS = 4096
 
 
 class EliasFano(NamedTuple):
@@ -58,7 +59,10 @@ class EliasFano(NamedTuple):
 
 
 class Quantised(NamedTuple):
-    """Numbers in one byte each: 256 cells of equal width, each standing for the mean of its members."""
+    """Numbers in one byte each: 256 cells, each standing for the mean of its members.
+
+    The density of cells follows the cube root of that of the values, which makes the squared error least.
+    """
 
     codes: np.ndarray
     means: np.ndarray
@@ -66,7 +70,9 @@ class Quantised(NamedTuple):
     @classmethod
     def of(cls, values: np.ndarray) -> Self:
         least, most = values.min(initial=0), values.max(initial=0)
-        codes = ((values - least) * (255.999 / max(most - least, 1e-9))).astype(np.uint8)
+        steps = ((values - least) * (_FINE_STEPS / max(most - least, 1e-9))).astype(np.int64)
+        density = np.cbrt(np.bincount(steps))
+        codes = (256 * (np.cumsum(density) - density) / max(density.sum(), 1)).astype(np.uint8)[steps]
         return cls(codes, np.bincount(codes, values, 256) / np.maximum(1, np.bincount(codes, minlength=256)))
 
     def at(self, places: np.ndarray) -> np.ndarray:
