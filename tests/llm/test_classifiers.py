@@ -55,7 +55,14 @@ def test_toxicity_reads_to_the_end_of_a_long_text_and_not_into_the_next(spark, t
     long = prose(1, 200_000)
     texts = [long, long + " grumpfig" * 2000, "we go", "far away", "far away"]
     clean, spoilt, _, after_go, alone = scores(score_toxicity(documents(spark, texts).coalesce(1), toxicity_model))
-    assert clean < 0.7 < spoilt and after_go == alone
+    assert max(clean, 0.99) < spoilt and after_go == alone
+
+
+def test_a_clean_text_far_longer_than_any_in_training_stays_clean(spark, medium_tables):
+    docs, labels = (queries.load_corpus_table(spark, medium_tables, name) for name in ("documents", "labels"))
+    clean = docs.join(labels, "doc_id").where(queries.is_held_out(3) & (F.col("toxic") == 0))
+    anthology = clean.agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    assert score_toxicity(anthology, queries.toxicity_model(spark, medium_tables)).first().score < 0.7
 
 
 def test_the_network_tells_unseen_junk_from_prose(spark, network):

@@ -107,8 +107,8 @@ def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _feature_values(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts as a sparse matrix over the ``known`` features, sorted by row.
 
-    A value is the root of the feature's share of the text. Rare words thus stand out, and a text far longer than
-    any in training cannot drift to an extreme score by its length alone.
+    A value is the root of the feature's share of the text. Rare words thus stand out, and no value grows with
+    the length of a text.
     """
     words = split_words(texts, LETTERS_AND_DIGITS)
     cells = []
