@@ -39,7 +39,9 @@ def piped(content: Column, command: Sequence[str]) -> Column:
 
 def decoded(files: DataFrame) -> DataFrame:
     """The files with any audio in ``wav`` as WAV data. Readable WAV, and what cannot be decoded, stays as it is."""
-    foreign = F.when(wav.layout("wav").isNull(), F.col("wav"))
+    foreign = F.when(F.isnull("_layout"), F.col("wav"))
     wrapped = wav.playable(F.col("_pcm"), F.lit(_DECODED_RATE), F.lit(_DECODED_CHANNELS))
-    converted = files.withColumn("_pcm", piped(foreign, PCM_COMMAND)["output"])
-    return converted.withColumn("wav", F.coalesce(wrapped, "wav")).drop("_pcm")
+    # Exploding makes the layout a column of its own; Spark cannot work it out inside a Python function's argument.
+    described = files.withColumn("_layout", F.explode(F.array(wav.layout("wav"))))
+    converted = described.withColumn("_pcm", piped(foreign, PCM_COMMAND)["output"])
+    return converted.withColumn("wav", F.coalesce(wrapped, "wav")).select(files.columns)

@@ -64,9 +64,9 @@ def beat_period(correlations: Column, frames: Column, rate: int) -> Column:
     """
 
     def around(lag: Column) -> Column:
-        below, at, above = (correlations[lag + step] for step in (-1, 0, 1))
-        support = below + at + above - 3 * F.array_min(F.slice(correlations, 3, longest_lag(rate)))
-        period = lag + F.try_divide(above - below, F.greatest(support, F.abs(above - below)))
+        below, at, above = (F.greatest(correlations[lag + step], F.lit(0.0)) for step in (-1, 0, 1))
+        support = below + at + above
+        period = lag + F.try_divide(above - below, support)
         return F.struct(support.alias("support"), period.alias("period"), F.greatest(below, at, above).alias("peak"))
 
     def weighed(lag: Column) -> Column:

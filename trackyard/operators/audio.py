@@ -162,7 +162,8 @@ def _levels(files: DataFrame, rate: int) -> DataFrame:
     pieces = _pieces(sized, frames - F.try_mod(frames, size), size * _BLOCKS_PER_PIECE, lead_in=size)
     facts = ["file_id", "file_name", "status", "layout.sample_rate", "block_frames", "piece_no"]
     measured = f"{pieces.select(facts).schema.toDDL()}, levels array<double>"
-    return pieces.select(*facts, "pcm", size * F.col("layout.channels")).mapInArrow(_measure, measured)
+    block_samples = (size * F.col("layout.channels")).alias("block_samples")
+    return pieces.select(*facts, "pcm", block_samples).mapInArrow(_measure, measured)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
