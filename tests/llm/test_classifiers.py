@@ -72,20 +72,20 @@ def test_the_network_tells_unseen_junk_from_prose(spark, network):
 
 def random_network() -> QualityNetwork:
     chance = np.random.default_rng(1)
-    return QualityNetwork(*(chance.normal(0, 0.3, shape) for shape in [(3, 257, 4), (9, 5), 5, 5, 1]))
+    return QualityNetwork(*(chance.normal(0, 0.3, shape) for shape in [(3, 258, 4), (9, 5), 5, 5, 1]))
 
 
 @pytest.mark.parametrize("length", [0, 1, 255, 256, 257, 5000])
 def test_chunks_cover_every_window_of_a_text_once(length):
     network, text = random_network(), random.Random(length).randbytes(length)
-    symbols = [*text, *[256] * 258]
+    symbols = [*text, *[257] * 258]
     windows = range(256 * max(1, -(-length // 256)))
     responses = np.array([sum(network.filters[tap, symbols[at + tap]] for tap in range(3)) for at in windows])
     peaks = responses.reshape(-1, 256, 4).max(axis=1)
     filled = [min(256, max(1, length - start)) for start in windows[::256]]
     summary = [*np.average(peaks, 0, filled), *peaks.max(axis=0), np.tanh(np.log((length + 1) / 256))]
     logit = np.tanh(summary @ network.hidden + network.hidden_bias) @ network.output + network.output_bias[0]
-    predicted = quality_network.predict(network, pa.array([b"before", text, b"after"]))
+    predicted = quality_network.predict(network, pa.array([text[:20], text, text[-20:]]))
     assert predicted[1] == pytest.approx(1 / (1 + np.exp(-logit)))
 
 

@@ -2,7 +2,8 @@
 
 A text is cut into chunks that overlap by one byte less than a filter is wide, so every window of the text lies in
 exactly one chunk. Each filter is max-pooled over a chunk. The mean and the maximum of those values over all chunks,
-and the text's length, go through one hidden layer to a probability.
+and the text's length, go through one hidden layer to a probability. No narrow filter can see that a text stutters,
+so a byte that only echoes what came just before it is shown as a symbol of its own.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from trackyard.llm.batches import add_columns
 from trackyard.llm.training import Adam, balanced_sample, fit_in_one_task
 
 CHUNK_WINDOWS = 256
-_PADDING = 256
+_ECHO, _PADDING = 256, 257
+_ECHO_REACH = 32
 _CHUNKS_AT_ONCE = 16
 
 
@@ -34,9 +36,9 @@ class NetworkSettings:
     filters: int = 32
     filter_width: int = 4
     hidden_units: int = 16
-    steps: int = 400
+    steps: int = 600
     texts_per_step: int = 16
-    rate: float = 0.02
+    rate: float = 0.01
 
 
 class QualityNetwork(NamedTuple):
@@ -81,6 +83,7 @@ class _Chunks:
     def __init__(self, texts: pa.Array, filter_width: int):
         content, offsets = bytes_of(texts)
         self.symbols = np.append(content.astype(np.int16), np.int16(_PADDING))
+        self.symbols[_echoes(content, offsets)] = _ECHO
         self.lengths = np.diff(offsets)
         self.counts = np.maximum(1, -(-self.lengths // CHUNK_WINDOWS))
         self.texts, self.firsts = owners_of(self.counts), offsets_of(self.counts)[:-1]
@@ -98,6 +101,18 @@ class _Chunks:
             yield self.symbols[np.where(places < self.ends[some], places, -1)].astype(np.intp)
 
 
+def _echoes(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places where eight bytes begin that the same text has had just before."""
+    padded = np.append(content, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(content), np.uint64, padded, strides=(1,)).copy()
+    nearest = np.zeros(len(content), np.uint8)
+    for distance in range(_ECHO_REACH, 0, -1):
+        nearest[distance:][eights[distance:] == eights[:-distance]] = distance
+    places = np.flatnonzero(nearest)
+    texts = np.searchsorted(offsets, places, side="right") - 1
+    return places[(places - nearest[places] >= offsets[texts]) & (places + 8 <= offsets[texts + 1])]
+
+
 def predict(network: QualityNetwork, texts: pa.Array) -> np.ndarray:
     chunks = _Chunks(texts, len(network.filters))
     peaks = np.concatenate([responses.max(axis=0) for _, responses in _convolved(network.filters, chunks)])
