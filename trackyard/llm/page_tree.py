@@ -163,11 +163,14 @@ class PageTrees:
         in_furniture = self.at_or_below((named_other | (roles > _ROLE["header"])) & ~holds_headline)
         in_article = self.at_or_below(named_article | (roles == _ROLE["article"]))
 
-        core = self._densest_prose(is_headline, in_article, in_furniture)[self.pages]
+        in_masthead = self.at_or_below(named_header | (roles == _ROLE["header"])) & ~in_article
+        core = self._densest_prose(is_headline, in_article, in_furniture | in_masthead)[self.pages]
         holds_core = self.subtree_sums(places == core) > 0
-        in_core = self.at_or_below(self.likenesses == self.likenesses[core])
+        # Prose without the headline may be one chapter of several, with the headline somewhere beside them.
+        is_chapter = ~holds_headline[core]
+        in_core = self.at_or_below((places == core) | is_chapter & (self.likenesses == self.likenesses[core]))
+        near_core = self.at_or_below(places == np.where(is_chapter, self.parents[core], core))
         zones = np.select([holds_core, in_furniture, in_core], [0, 3, 1], 2)
-        near_core = self.at_or_below(places == self.parents[core])
         columns = [
             np.ones(len(roles)),
             *(roles == role for role in _ROLE.values()),
@@ -180,6 +183,7 @@ class PageTrees:
             holds_headline & near_core,
             self.at_or_below(is_headline),
             near_core,
+            is_chapter,
             places < core,
             chars == 0,
             link_share,
@@ -188,17 +192,21 @@ class PageTrees:
             np.log1p(plain) / 8,
             np.log1p(plain / np.maximum(self.subtree_sums(self.lengths > 0), 1)) / 8,
             (np.bincount(self.likenesses)[self.likenesses] > 1) & (roles >= _ROLE["box"]),
+            np.bincount(self.likenesses, plain)[self.likenesses] / np.maximum(plain[self.parents], plain + 1),
         ]
         return zones, np.column_stack(columns).astype(np.float32)
 
     def _densest_prose(self, is_headline: np.ndarray, in_article: np.ndarray, in_furniture: np.ndarray) -> np.ndarray:
         """For each page, the container with the most unlinked text of its own; the first of equals.
 
-        Text counts for more in an article or right after a headline, and for less in page furniture.
+        A box around a single block is a paragraph by another name. Text counts for more in an article or right
+        after a headline, and for less in page furniture.
         """
         containers = np.arange(len(self.roles))
+        is_lone_box = (self.roles == _ROLE["box"]) & (self.subtree_sums(self.lengths > 0) == 1) & ~in_furniture
+        is_prose = (self.roles < _ROLE["table"]) | is_lone_box
         for level in self.levels[1:]:
-            prose = level[self.roles[level] < _ROLE["table"]]
+            prose = level[is_prose[level]]
             containers[prose] = containers[self.parents[prose]]
         plain = self.lengths - self.linked
         weights = np.sqrt(np.bincount(containers, plain, len(containers))) * (1 + in_article) / (1 + 9 * in_furniture)
