@@ -85,9 +85,9 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., JobResult]] = JOBS) -> int:
     """Run one job and print its output locations and totals as JSON. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig()
     log.setLevel(logging.INFO)
     job, scratch = options.pop("job"), options.pop("scratch")
@@ -102,12 +102,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trackyard", description="Chart, catalogue and audio jobs on Spark.")
+def build_parser(jobs: Sequence[Callable[..., JobResult]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="trackyard", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     parser.add_argument("--scratch", help="folder for intermediate tables, unless spark.checkpoint.dir names one")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -79,12 +80,18 @@ class JobOutput:
         self.outputs[name] = finished[-1]
         return self.spark.read.parquet(finished[-1])
 
-    def save_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
-        """Write one real file per ``file_name`` into a new version, so that none of an earlier run is among them."""
+    @contextlib.contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """A folder for files that Spark's writers cannot make. It counts as a version once the block has ended well."""
         self.outputs[name] = versions.next_version(self.spark, self.location(name))
-        self.add_files(name, rows, file_name, content, owner)
+        yield self.outputs[name]
         versions.mark_finished(self.spark, self.outputs[name])
 
+    def save_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
+        """Write one real file per ``file_name`` into a new version, so that none of an earlier run is among them."""
+        with self.new_version(name):
+            self.add_files(name, rows, file_name, content, owner)
+
     def add_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
         """Write the files that the named folder lacks.
 
