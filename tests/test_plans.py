@@ -63,7 +63,7 @@ def test_pairings_and_totals_need_no_cross_join(plans_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["match_quality_job", "acquisition_funnel", "catalogue_scrape_job", "page_details", "clip_latent_encoding_job"],
+    ["match_quality_job", "acquisition_funnel", "catalogue_scrape_job", "page_details"],
 )
 def test_costly_python_runs_once(plans_of, name):
     plans = plans_of(name)

@@ -65,10 +65,11 @@ def test_cleaning_finishes_origins_and_lists_the_rest_for_review(spark, tables,
 
 def test_both_download_passes_add_up_to_each_years_entries(spark, tables, output):
     songs = [(1, "Had"), (1, "Had"), (2, "Late"), (None, "Any"), (4, "Dr.No"), (3, "Gone")]
-    chart = records("chart_pos song artist chart_year", *((*song, "Bo", 1970) for song in songs), (1, "Had", "Bo", 1971))
+    entries = [*((*song, "Bo", 1970) for song in songs), (1, "Had", "Bo", 1971)]
+    files = [{"folder": "downloaded_audios", "file_name": f"{song}-Bo.mp3"} for song in ("Had", "Dr.No")]
     inputs = tables(
-        chart=("yearly_chart", chart),
-        listing=("stored_files", [{"folder": "downloaded_audios", "file_name": f"{s}-Bo.mp3"} for s in ("Had", "Dr.No")]),
+        chart=("yearly_chart", records("chart_pos song artist chart_year", *entries)),
+        listing=("stored_files", files),
         searches=("video_searches", [{"search_text": "Late-Bo", "hits": hits(("video", "Late"))}]),
         fetches=("fetch_log", records("video_url size_bytes duration_s", ("video", 1, 1.0))),
     )
@@ -95,10 +96,8 @@ def test_playlist_coverage_ignores_repeats_and_finished_reports(spark, tables, t
     folders = {"audio_folder": "mine", "result_folder": str(tmp_path / "reports"), "output": output}
     for new_reports in (2, 0):
         result = workflows.analyse_playlists(spark, **folders, **inputs)
-        assert_rows(
-            result.rows,
-            [("one", 5, 4, 3, 2, 9, 90.0, 2 / 3), ("two", 1, 1, 1, 1, 6, 120.0, 1.0), ("dead", 0, 0, 0, 0, 0, None, None)],
-        )
+        expected = [("one", 5, 4, 3, 2, 9, 90.0, 2 / 3), ("two", 1, 1, 1, 1, 6, 120.0, 1.0)]
+        assert_rows(result.rows, [*expected, ("dead", 0, 0, 0, 0, 0, None, None)])
         assert result.totals["new_reports"] == new_reports
         assert [row["file_name"] for row in csv_rows(result.outputs["unanalysed_files"])] == ["mute.mp3"]
     assert (tmp_path / "reports" / "slow.txt").read_text().startswith("Arquivo: slow.mp3\nBPM Estimado: 60.00\n")

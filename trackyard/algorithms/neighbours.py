@@ -57,7 +57,8 @@ def nearest_neighbours(
     ``audited_queries`` queries are also answered exactly. The ``beam`` doubles until ``recall`` of their rows come
     within ``tolerance`` of the last true neighbour, and then goes on for the queries whose lists are still short.
     """
-    queries, items = _in_root_cell(queries), _in_root_cell(items)
+    offered = materialize(_in_root_cell(items))
+    queries, items = offered if queries is items else _in_root_cell(queries), offered
     scopes = materialize(items.groupBy("cell").agg(F.count("*").alias("items")))
     asking, query_count = materialize_counted(_with_list_length(queries, items, scopes, count))
     audited = asking.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(query_count or 1)) < audited_queries)

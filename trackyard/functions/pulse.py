@@ -99,8 +99,8 @@ def _beats(places: np.ndarray, strengths: np.ndarray, period: float, mean: float
     beats = rivals + np.flatnonzero((own > nearby[: len(own)]) & (own >= nearby[rivals + 1 :]))
 
     audible = np.concatenate([[-np.inf], beats[series[beats] >= 0.5], [np.inf]])
-    since, until = beats - audible[audible.searchsorted(beats, "right") - 1], audible[audible.searchsorted(beats)] - beats
-    return origin + beats[np.maximum(since, until) <= _SILENT_BEATS * period]
+    before, after = audible[audible.searchsorted(beats, "right") - 1], audible[audible.searchsorted(beats)]
+    return origin + beats[np.maximum(beats - before, after - beats) <= _SILENT_BEATS * period]
 
 
 def _best_lead_in(series: np.ndarray, period: float) -> np.ndarray:

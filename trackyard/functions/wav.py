@@ -26,9 +26,11 @@ def layout(wav: str) -> Column:
     arrival = f"""aggregate(sequence(1, 28), named_struct('at', 12L, 'format', bigint(NULL)), (walk, power) -> if(
         {goes_on}, aggregate(sequence(1, 1 << power), walk, (walk, _) -> if({goes_on}, {step}, walk)), walk))"""
 
-    format_size, coding, channels, rate, bits, inner_coding = (
-        _number(f"walk.format + {place}", width) for place, width in ((4, 4), (8, 2), (10, 2), (12, 4), (22, 2), (32, 2))
-    )
+    def field(place: int, width: int) -> str:
+        return _number(f"walk.format + {place}", width)
+
+    format_size, coding, inner_coding = field(4, 4), field(8, 2), field(32, 2)
+    channels, rate, bits = field(10, 2), field(12, 4), field(22, 2)
     is_pcm = f"""{format_size} >= 16 AND {bits} = 16
         AND if({coding} = {_EXTENSIBLE} AND {format_size} >= 26, {inner_coding}, {coding}) = {_PCM}
         AND {channels} BETWEEN 1 AND 32767 AND {rate} * {channels} BETWEEN 1 AND 2147483647"""

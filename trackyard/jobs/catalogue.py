@@ -156,7 +156,8 @@ def build_scored_catalogue(spark: SparkSession, *, pages: str, searches: str, fe
     crawl = read_table(spark, pages, schemas.SITE_PAGES)
     logs = read_table(spark, searches, schemas.VIDEO_SEARCHES), read_table(spark, fetches, schemas.FETCH_LOG)
     out = JobOutput(spark, output)
-    songs = out.stage("stages/songs", lambda: scraping.scraped_songs(scraping.visit_links(crawl)), identity(spark, pages))
+    crawl_identity = identity(spark, pages)
+    songs = out.stage("stages/songs", lambda: scraping.scraped_songs(scraping.visit_links(crawl)), crawl_identity)
     if not songs.isEmpty():
         _save_catalogue(out, songs)
 

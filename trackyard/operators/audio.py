@@ -172,9 +172,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return np.abs(blocks, dtype=np.int32).sum(axis=1, dtype=np.int64) / block_samples / wav.FULL_SCALE
 
     for batch in batches:
-        *facts, pieces, widths = batch.columns
-        measured = [levels(pcm, width) if pcm.is_valid else None for pcm, width in zip(pieces, widths.to_pylist())]
-        yield pa.record_batch([*facts, pa.array(measured, pa.list_(pa.float64()))], [*batch.column_names[:-2], "levels"])
+        pieces = zip(batch["pcm"], batch["block_samples"].to_pylist())
+        measured = pa.array([levels(*piece) if piece[0].is_valid else None for piece in pieces], pa.list_(pa.float64()))
+        yield batch.drop_columns(["pcm", "block_samples"]).append_column("levels", measured)
 
 
 def _blocks_of(pieces: DataFrame) -> DataFrame:

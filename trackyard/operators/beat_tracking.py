@@ -93,9 +93,9 @@ def _pulses(blocks: DataFrame, rate: int, block_frames: int) -> DataFrame:
     centred = F.transform("frames", lambda frame: frame.withField("strength", frame["strength"] - F.col("mean")))
     varying = skew_join(blocks, levels.where("spread > 0"), "track_id", "inner").withColumn("frames", centred)
     tracks = _track_scores(varying, pulse.longest_lag(rate), block_frames, "count", "mean", "spread")
-    correlated = tracks.withColumn("ratios", F.transform("scores", lambda score: F.try_divide(score, F.get("scores", 0))))
+    ratios = F.transform("scores", lambda score: F.try_divide(score, F.get("scores", 0)))
     period = pulse.beat_period(F.col("ratios"), F.col("count"), rate).cast("float").cast("double")
-    return correlated.select("track_id", period.alias("period"), "mean", "spread")
+    return tracks.withColumn("ratios", ratios).select("track_id", period.alias("period"), "mean", "spread")
 
 
 def _track_scores(blocks: DataFrame, max_lag: int, block_frames: int, *facts: str) -> DataFrame:

@@ -42,7 +42,8 @@ def select_tracks(split: DataFrame, matches: DataFrame) -> DataFrame:
 
     Of files with the same track name, all but the least id are ``outranked``.
     """
-    files = split.where("clip_no = 0").select("file_id", "file_name", track_name(F.col("file_name")).alias("track_name"))
+    name = track_name(F.col("file_name"))
+    files = split.where("clip_no = 0").select("file_id", "file_name", name.alias("track_name"))
     scores = matches.groupBy("texto_buscado").agg(F.max("similaridade").alias("similaridade"))
     searched = files.withColumn("texto_buscado", search_text_of(F.col("track_name")))
     selected = materialize(skew_join(searched, scores, "texto_buscado", "inner").drop("texto_buscado"))

@@ -128,7 +128,7 @@ def imported_sound_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 IMPORTED_SOUND_INFLUENCE_SQL = f"""
 WITH means AS (
     SELECT track_name, place, avg(value::DOUBLE) AS mean
-    FROM (SELECT track_name, unnest(latent) AS value, unnest(range(64)) AS place FROM clip_latents WHERE {USABLE_LATENT})
+    FROM (SELECT *, unnest(latent) AS value, unnest(range(64)) AS place FROM clip_latents WHERE {USABLE_LATENT})
     GROUP BY ALL
 ), sounds AS (
     SELECT track_name AS song_key, list(mean ORDER BY place) AS sound FROM means GROUP BY 1 HAVING bool_or(mean <> 0)
