@@ -120,7 +120,8 @@ def test_without_both_classes_every_score_is_one_half(spark, fit, score, labels)
 
 
 def test_odd_texts_can_be_learned_from(spark):
-    docs, labels = awkward(spark, "label"), identified(spark, [(number, number % 2) for number in range(21)] * 2, LABELS)
+    docs = awkward(spark, "label")
+    labels = identified(spark, [(number, number % 2) for number in range(21)] * 2, LABELS)
     assert np.isfinite(fit_toxicity(docs, labels, FtrlSettings(updates=50)).intercept)
     assert np.isfinite(fit_quality_network(docs, labels, NetworkSettings(steps=3)).filters).all()
 

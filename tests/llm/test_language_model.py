@@ -70,7 +70,8 @@ class PlainModel:
         seen = np.array([self.following[history][word] for word in range(len(lower))])
         parts = np.arange(len(lower)) % self.unigrams.parts(history[-1])
         returned = discount * np.bincount(parts, seen > 0) / np.bincount(parts, lower)
-        probabilities = (np.maximum(seen - discount, 0) + (strength + returned[parts]) * lower) / (seen.sum() + strength)
+        weights = np.maximum(seen - discount, 0) + (strength + returned[parts]) * lower
+        probabilities = weights / (seen.sum() + strength)
         assert probabilities.sum() == pytest.approx(1)
         return probabilities
 
@@ -126,7 +127,8 @@ def test_without_quantisation_scores_equal_the_plain_model(spark, output, monkey
 def test_quantisation_moves_a_score_by_less_than_a_hundredth(spark, sharded):
     assert sharded.unigrams.shards > 5 and sharded.unigrams.distinct_rare > 100 and sharded.unigrams.parts(END) > 1
     scored, plain = sorted(score_texts(documents(spark, UNSEEN), sharded).collect()), PlainModel(sharded.unigrams)
-    assert [row.score for row in scored] == pytest.approx([plain.scores(text)[-1] for text in UNSEEN], rel=0.01, abs=0.05)
+    expected = [plain.scores(text)[-1] for text in UNSEEN]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=0.01, abs=0.05)
     assert scored[-1].score > 0.9 * scored[-1].base_score
 
 

@@ -15,6 +15,7 @@ from trackyard.llm.main_text import FieldSettings, edge_marginals, extract_main_
 from trackyard.llm.page_tree import PageTrees
 
 LABELLED = "html string, main_text string"
+SOUP = "<p> </p> <div> </div> <a </a> <li> <tr> <svg> <h1> <!-- &#x &#99999999999; x '".split()
 
 
 def page(seed: int) -> tuple[str, str]:
@@ -81,7 +82,7 @@ def test_very_long_and_very_deep_pages_are_read_whole(weights):
     assert blocks_of("<div>" * 5000 + "deep") == ["deep"] and len(main_texts(weights, ["<div>" * 5000 + "deep"])) == 1
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a</a> <li> <tr> <svg> <h1> <!-- &#x &#99999999999; x '".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None)
 def test_any_tag_soup_gives_some_of_its_blocks(weights, pieces):
     (text,) = main_texts(weights, ["".join(pieces)])

@@ -48,7 +48,7 @@ def test_each_tree_finds_exactly_its_own_nodes_within_the_radius(radius):
     nodes, sizes = np.concatenate(trees), np.array([len(tree) for tree in trees])
     forest = Forest(nodes, grow_trees(nodes, sizes), sizes)
     found = [pair for part in forest.within(nodes ^ 1, np.repeat(range(3), sizes), radius) for pair in zip(*part)]
-    close = [(tree[a] ^ 1, tree[b]) for tree in trees for a, b in np.argwhere(hamming(tree[:, None] ^ 1, tree) <= radius)]
+    close = [(probe, node) for tree in trees for probe in tree ^ 1 for node in tree[hamming(probe, tree) <= radius]]
     assert sorted(found) == sorted(close) and len(set(forest.edges)) == len(nodes) - 3
 
 

@@ -1,6 +1,7 @@
 """Encoding against the tokenizers library, and token shards by reading them back."""
 
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -106,9 +107,9 @@ def test_another_kind_of_tokenizer_is_refused():
 
 def test_the_query_digests_the_ids_of_the_library(spark, small_tables, library):
     docs = rows_of(queries.load_corpus_table(spark, small_tables, "documents"), "doc_id", "text")
-    packed = [(doc_id, np.array(ids_of(library, text), "<u4").tobytes(), text) for doc_id, text in docs]
-    expected = identified(spark, packed, "doc_id bigint, packed_ids binary, decoded_text string")
-    assert_rows(queries.token_round_trip(spark, small_tables), expected.select("doc_id", *queries.token_digests()).collect())
+    packed = [(doc_id, np.array(ids_of(library, text), "<u4").tobytes(), text.encode()) for doc_id, text in docs]
+    expected = [(n, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()) for n, ids, text in packed]
+    assert_rows(queries.token_round_trip(spark, small_tables), expected)
 
 
 @given(st.integers(1, 3000), st.text(max_size=3))

@@ -274,7 +274,9 @@ def _answer(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield _messages([shard] * len(bundles), bundles, [question.block for question in questions])
 
 
-def _look_up(model: LanguageModel, trie: NgramTrie, log_base: np.ndarray, questions: list[_Question]) -> Iterator[tuple]:
+def _look_up(
+    model: LanguageModel, trie: NgramTrie, log_base: np.ndarray, questions: list[_Question]
+) -> Iterator[tuple]:
     """For each question, what the contexts add to each text's score, and the counts of its rare words."""
     keys, places = np.unique(np.concatenate([question.keys for question in questions]), return_inverse=True)
     gains = trie.log_probabilities(keys, model.unigrams, log_base, model.smoothing) - log_base[trigram_words(keys)[2]]
