@@ -32,16 +32,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return child(root, f"trackyard-{context.applicationId}", f"{label}-{uuid.uuid4().hex}")
 
 
+def scoped_path(spark: SparkSession, label: str) -> str:
+    """A new scratch location that the surrounding ``scratch_scope``, if there is one, removes on leaving."""
+    path = scratch_path(spark, label)
+    _scope_tables.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, without its lineage.
 
     Unlike ``checkpoint()``, a Parquet table has a true size for join planning and lets readers prune columns.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = scoped_path(spark, "table")
     with naming_unreadable_input():
         rows.write.parquet(path)
-    _scope_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
