@@ -16,11 +16,12 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, documents
 from trackyard.llm import queries
 from trackyard.llm.bundles import Bundler
-from trackyard.llm.language_model import ModelSettings, fit_language_model, load_language_model, score_texts
+from trackyard.llm.language_model import ModelSettings, Routing, fit_language_model, load_language_model
 from trackyard.llm.ngram_trie import END, FIRST_WORD, RARE, Smoothing
 from trackyard.llm.structures.elias_fano import MISSING, EliasFano, Quantised, TrieLevel
+from trackyard.llm.text_scores import score_texts
 
-MANY_SHARDS = ModelSettings(numbered_words=40, shard_tokens=1500, block_bytes=4000)
+MANY_SHARDS = ModelSettings(numbered_words=40, shard_tokens=1500)
 
 
 def chatter(seed: int, words: int = 60) -> str:
@@ -132,9 +133,12 @@ def test_quantisation_moves_a_score_by_less_than_a_hundredth(spark, sharded):
     assert scored[-1].score > 0.9 * scored[-1].base_score
 
 
-def test_a_reloaded_model_scores_alike_in_any_blocks(spark, sharded):
-    docs, reloaded = documents(spark, UNSEEN), load_language_model(spark, sharded.folder)
-    assert_rows(score_texts(docs.repartition(3), reloaded, block_bytes=2000), score_texts(docs, sharded).collect())
+def test_small_blocks_relays_and_reloading_change_no_score(spark, sharded, output):
+    docs, relayed = documents(spark, UNSEEN), Routing(block_bytes=3000, max_receivers=2)
+    assert relayed.strides(sharded.unigrams.shards) == [4, 2, 1]
+    fit_language_model(documents(spark, TRAINING), output, MANY_SHARDS, relayed)
+    scored = score_texts(docs.repartition(3), load_language_model(spark, output), routing=relayed)
+    assert rows_of(scored) == rows_of(score_texts(docs, sharded))
 
 
 def test_awkward_rows_and_empty_tables(spark, sharded, output):

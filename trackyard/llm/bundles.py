@@ -1,17 +1,29 @@
-"""Columns of integers as one compressed value, so that a shuffle moves a few bytes per token and few rows."""
+"""Shuffling rows of integers in compressed bundles, at a few bytes each instead of a Spark row each."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from trackyard.llm.arrays import runs
 
+# Bundles of one address are worked on in the order of their origin.
+MESSAGES = "address bigint, origin bigint, bundle binary"
+_VALUES_PER_HELPING = 1 << 21
+
+# The address of every row, and the rows' columns.
+Addressed = tuple[np.ndarray, Sequence[np.ndarray]]
+Relay = Callable[[int, list[np.ndarray]], Sequence[Addressed]]
+
 
 class Bundler:
-    """Stores each column from its least value up, one byte position after the other, each with its own code table."""
+    """Stores a sorted column by its steps and any other from its least value up, one byte position at a time."""
 
     def __init__(self):
         self.compressor, self.decompressor = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
@@ -19,34 +31,78 @@ class Bundler:
     def pack(self, *columns: np.ndarray) -> bytes:
         header, planes = [], []
         for column in columns:
-            least = column.min() if len(column) else 0
+            least, is_sorted = column.min() if len(column) else 0, (column[:-1] <= column[1:]).all()
             raised = (column - least).astype("<u8")
+            if is_sorted:
+                raised[1:] = raised[1:] - raised[:-1]
             width = (int(raised.max(initial=0)).bit_length() + 7) // 8
-            header.append((len(column), least, width))
+            header.append((len(column), least, is_sorted, width))
             planes.extend(np.ascontiguousarray(raised.view(np.uint8).reshape(-1, 8).T[:width]))
         stream, pieces = self.compressor.compressobj(), []
+        # Ending a block gives every byte position a code table of its own.
         for plane in (bytes([len(columns)]) + np.array(header, "<i8").tobytes(), *planes):
             pieces += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         return b"".join([*pieces, stream.flush()])
 
     def unpack(self, packed: bytes) -> list[np.ndarray]:
         content = self.decompressor.decompressobj().decompress(packed)
-        header = np.frombuffer(content, "<i8", 3 * content[0], 1)
+        header = np.frombuffer(content, "<i8", 4 * content[0], 1)
         columns, place = [], 1 + header.nbytes
-        for length, least, width in header.reshape(-1, 3).tolist():
-            raised = np.zeros((length, 8), np.uint8)
+        for length, least, is_sorted, width in header.reshape(-1, 4).tolist():
+            planes = np.zeros((length, 8), np.uint8)
             for position in range(width):
-                raised[:, position] = np.frombuffer(content, np.uint8, length, place + position * length)
-            columns.append(raised.view("<i8").ravel() + least)
+                planes[:, position] = np.frombuffer(content, np.uint8, length, place + position * length)
+            raised = planes.view("<i8").ravel()
+            columns.append((raised.cumsum() if is_sorted else raised) + least)
             place += width * length
         return columns
 
-    def deal(self, *tables: tuple[np.ndarray, Sequence[np.ndarray]]) -> tuple[np.ndarray, list[bytes]]:
-        """One bundle for each key, with that key's rows of all tables. A table is its keys and its columns."""
+    def deal(self, origin: int, tables: Sequence[Addressed]) -> pa.RecordBatch:
+        """One message for each address, with its rows of all tables in their order."""
         ordered = []
-        for keys, columns in tables:
-            order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-            ordered.append((keys[order], [column[order] for column in columns]))
-        used = np.unique(np.concatenate([keys[runs(keys)[0]] for keys, _ in ordered]))
-        parts = [np.split(column, np.searchsorted(keys, used))[1:] for keys, columns in ordered for column in columns]
-        return used, [self.pack(*own) for own in zip(*parts)]
+        for addresses, columns in tables:
+            order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+            ordered.append((addresses[order], [column[order] for column in columns]))
+        used = np.unique(np.concatenate([addresses[runs(addresses)[0]] for addresses, _ in ordered]))
+        parts = [np.split(column, keys.searchsorted(used))[1:] for keys, columns in ordered for column in columns]
+        return messages(used, origin, [self.pack(*own) for own in zip(*parts)])
+
+    def helpings(self, arrived: Iterator[tuple]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """The first origin and the joined columns of some messages at a time, as many as keep memory bounded."""
+        for first in arrived:
+            unpacked, values = [], 0
+            for _, _, bundle in itertools.chain([first], arrived):
+                unpacked.append(self.unpack(bundle))
+                values += sum(map(len, unpacked[-1]))
+                if values >= _VALUES_PER_HELPING:
+                    break
+            yield first[1], list(map(np.concatenate, zip(*unpacked)))
+
+
+def messages(addresses: Sequence[int], origin: int, bundles: list[bytes]) -> pa.RecordBatch:
+    columns = [np.array(addresses, np.int64), np.full(len(bundles), origin), pa.array(bundles, pa.binary())]
+    return pa.record_batch(columns, ["address", "origin", "bundle"])
+
+
+def by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The messages of each address in turn, from batches that are sorted by it."""
+    rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+    return itertools.groupby(rows, itemgetter(0))
+
+
+def pass_on(sent: DataFrame, start: Callable[[], Relay]) -> DataFrame:
+    """Shuffle messages to their addresses, where a relay turns each helping into the rows to send next.
+
+    Each task calls ``start`` for its relay. No relay needs all of an address's messages, so Spark shares a busy
+    address among tasks. A message with a negative address is just carried along.
+    """
+
+    def run_relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundler, relay = Bundler(), start()
+        for address, arrived in by_address(batches):
+            if address < 0:
+                yield from (messages([address], origin, [bundle]) for _, origin, bundle in arrived)
+            else:
+                yield from (bundler.deal(origin, relay(address, rows)) for origin, rows in bundler.helpings(arrived))
+
+    return sent.hint("rebalance", "address").sortWithinPartitions("address", "origin").mapInArrow(run_relay, MESSAGES)

@@ -9,6 +9,7 @@ from trackyard.errors import InputError
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.llm import decontamination, language_model, main_text, quality_rules, sharding, simhash, tokens
 from trackyard.llm.quality_network import fit_quality_network, score_quality
+from trackyard.llm.text_scores import score_texts
 from trackyard.llm.toxicity import fit_toxicity, score_toxicity
 from trackyard.llm.training_order import write_training_order
 from trackyard.sources import locations, versions
@@ -73,7 +74,7 @@ def learn_language(spark: SparkSession, *, documents: str, output: str) -> JobRe
 def rate_fluency(spark: SparkSession, *, documents: str, model: str, output: str) -> JobResult:
     """Save every document's log10 probability and perplexity under a saved language ``model``."""
     saved = language_model.load_language_model(spark, versions.current(spark, model))
-    scored = language_model.score_texts(_documents(spark, documents), saved)
+    scored = score_texts(_documents(spark, documents), saved)
     perplexity, out = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")), JobOutput(spark, output)
     return out.result(out.save_table("fluency_scores", scored.withColumn("perplexity", perplexity)))
 

@@ -1,8 +1,9 @@
-"""Scoring texts with a trigram model that is as large as its corpus needs.
+"""A trigram model that is as large as its corpus needs: fitting it, and loading it again.
 
 No n-gram is pruned, and nothing that grows with the corpus is broadcast. The model is a folder of Elias-Fano tries,
-one for about every million training tokens. To score, each block of texts sends its trigrams to the shards that own
-them; a task memory-maps one trie after the other and sends back one sum for each text.
+one for about every million training tokens. Each block of texts counts its own trigrams and sends them, bundled, to
+the shards that own them. A sender addresses only a bounded number of receivers, which keeps the bundles full; with
+more shards than that, they pass through relays that narrow the address down.
 
 The tokens of a text are its words, parted by ASCII white space and with A to Z in lower case, and then one end.
 Words are told apart by a 64-bit hash.
@@ -12,22 +13,20 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trackyard.llm.arrays import offsets_of, owners_of, runs
-from trackyard.llm.batches import select_for_step, slices
-from trackyard.llm.bundles import Bundler
+from trackyard.llm.arrays import offsets_of, runs
+from trackyard.llm.batches import slices
+from trackyard.llm.bundles import MESSAGES, Addressed, Bundler, Relay, by_address, pass_on
 from trackyard.llm.frequencies import most_frequent
 from trackyard.llm.ngram_trie import (
     END,
@@ -45,22 +44,30 @@ from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
 
-_SCORES = StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
-_MESSAGES = "shard int, bundle binary, block bigint"
-# Sums travel as integers, so that a score does not depend on the order in which they arrive.
-_FIXED_POINT = 1024
 _PARTS_PER_SHARD = 16
-_KEYS_AT_ONCE = 1 << 19
+_UNMERGED_KEYS = 1 << 21
+
+
+@dataclass(frozen=True)
+class Routing:
+    """How much text one sender bundles, and for how many receivers at most. Neither changes a result."""
+
+    block_bytes: int = 4 << 20
+    max_receivers: int = 512
+
+    def strides(self, shards: int) -> list[int]:
+        """How many shards share an address in each shuffle on the way to them; in the last one, 1."""
+        shuffles = next(count for count in itertools.count(1) if self.max_receivers**count >= shards)
+        return [math.ceil(shards ** (1 / shuffles)) ** power for power in reversed(range(shuffles))]
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``numbered_words`` bounds the one broadcast, ``shard_tokens`` a trie, and ``block_bytes`` a block of texts."""
+    """``numbered_words`` bounds the one broadcast, and ``shard_tokens`` is about the training text of one trie."""
 
     smoothing: Smoothing = Smoothing()
     numbered_words: int = 1_000_000
     shard_tokens: int = 1_000_000
-    block_bytes: int = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -83,21 +90,44 @@ class LanguageModel:
         return map_structure(NgramTrie, locations.child(self.folder, f"trie-{shard}.arrow"))
 
 
-def fit_language_model(docs: DataFrame, folder: str, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+class TokenBlock:
+    """Some texts as token ids, with the two tokens before each, and the hash behind every ``RARE``."""
+
+    def __init__(self, texts: pa.Array, numbered: pd.Index):
+        words = split_words(texts, BETWEEN_SPACES)
+        vocabulary, places = words.numbered()
+        hashes = hash_strings(vocabulary).view(np.int64)
+        found = numbered.get_indexer(hashes)
+        ids = np.where(found < 0, RARE, found + FIRST_WORD)[places]
+        self.lengths, self.rare_hashes = words.counts + 1, hashes[places[ids == RARE]]
+        self.ids = np.insert(ids, offsets_of(words.counts)[1:], END)
+        self.contexts = np.roll(self.ids, 1)
+        self.earlier = np.where(self.contexts == END, END, np.roll(self.ids, 2))
+
+
+def fit_language_model(
+    docs: DataFrame, folder: str, settings: ModelSettings = ModelSettings(), routing: Routing = Routing()
+) -> LanguageModel:
     """Learn from every whole text of ``docs``, and write the model into the new ``folder``.
 
-    A null or empty text is one end token, and a repeated row counts each time. The model of an empty table gives
-    every text the score 0.
+    A null or empty text is one end token, a repeated row counts each time, and other columns are ignored. Words
+    that tie on their count get ids together or not at all. The model of an empty table gives every text the score 0.
     """
     spark = docs.sparkSession
     texts, folder = docs.select("text"), locations.new_folder(spark, folder)
     unigrams = _count_unigrams(texts, settings)
     model = LanguageModel(folder, settings.smoothing, spark.sparkContext.broadcast(tuple(unigrams)))
 
-    counted = texts.mapInArrow(functools.partial(_deal_counts, model, settings.block_bytes), "shard int, bundle binary")
-    every_shard = spark.range(unigrams.shards).select(F.col("id").cast("int"), F.lit(b""))
-    by_shard = counted.union(every_shard).repartition(busy_partitions(spark), "shard").sortWithinPartitions("shard")
-    by_shard.mapInArrow(functools.partial(_write_tries, model), "shard int").write.format("noop").mode("append").save()
+    first_stride, *later_strides = routing.strides(unigrams.shards)
+    counts = texts.mapInArrow(functools.partial(_send_counts, model, routing.block_bytes, first_stride), MESSAGES)
+    for stride in later_strides:
+        counts = pass_on(counts, functools.partial(_count_relay, model, stride))
+    # Every shard gets a trie, even one that no n-gram falls to.
+    blanks = spark.range(unigrams.shards).select("id", F.lit(0), F.lit(Bundler().pack(*np.zeros((6, 0), np.int64))))
+    by_shard = counts.union(blanks).repartition(busy_partitions(spark), "address").sortWithinPartitions("address")
+    written = by_shard.mapInArrow(functools.partial(_write_tries, model), "shard bigint")
+    written.write.format("noop").mode("append").save()
+
     save_structure(settings.smoothing, folder, "smoothing.arrow")
     save_structure(unigrams, folder, "unigrams.arrow")
     return model
@@ -111,27 +141,6 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(folder, smoothing, spark.sparkContext.broadcast(tuple(unigrams)))
 
 
-def score_texts(
-    docs: DataFrame,
-    model: LanguageModel,
-    keep: Sequence[str] = ("doc_id",),
-    block_bytes: int = ModelSettings.block_bytes,
-) -> DataFrame:
-    """The ``keep`` columns of every row, with ``score``: the log10 probability of its whole text.
-
-    ``base_score`` is the same under the unigram model, and ``n_known`` of the ``n_tokens`` were seen in training.
-    A null or empty text is one end token. Equal texts score alike, repeated rows stay, an empty table stays empty,
-    and a kept column with the name of a result is replaced.
-    """
-    # Sorted, so that a task that is run again forms the same blocks, in whatever order its input arrives.
-    selection = select_for_step(docs.sortWithinPartitions(F.xxhash64("text")), ["text"], _SCORES, keep)
-    ask = functools.partial(_ask, model, block_bytes, selection.carried, selection.result_schema.names)
-    questions = selection.rows.mapInArrow(ask, _MESSAGES).hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = questions.mapInArrow(functools.partial(_answer, model), _MESSAGES).groupBy("block")
-    scored = answers.applyInArrow(lambda block: _add_up(model, block), selection.result_schema)
-    return scored.toDF(*selection.result_names)
-
-
 class _Tally:
     """Sums counts by key. Arrivals are merged as they pile up, so memory follows the distinct keys."""
 
@@ -141,18 +150,21 @@ class _Tally:
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.pieces.append((keys, counts))
         self.waiting += len(keys)
-        if self.waiting > max(4 * _KEYS_AT_ONCE, len(self.pieces[0][0])):
+        if self.waiting > max(_UNMERGED_KEYS, len(self.pieces[0][0])):
             self.totals()
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct keys and their counts."""
-        keys, counts = map(np.concatenate, zip(*self.pieces))
-        order = np.argsort(keys)
-        firsts = runs(keys[order])[0]
-        self.pieces, self.waiting = [(keys[order[firsts]], np.add.reduceat(counts[order], firsts))], 0
+        self.pieces, self.waiting = [_summed(*map(np.concatenate, zip(*self.pieces)))], 0
         return self.pieces[0]
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and their counts."""
+    order = np.argsort(keys)
+    firsts = runs(keys[order])[0]
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _count_unigrams(texts: DataFrame, settings: ModelSettings) -> Unigrams:
     """Count all words exactly, and give ids to the most frequent."""
     partial = texts.mapInArrow(_count_words, "hash bigint, count bigint")
@@ -178,153 +190,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(tally.totals()), ["hash", "count"])
 
 
-class _Block:
-    """Some texts as token ids, with the two tokens before each, and the hash behind every ``RARE``."""
+def _send_counts(
+    model: LanguageModel, block_bytes: int, stride: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    bundler, numbered = Bundler(), pd.Index(model.unigrams.hashes)
+    for piece in slices(batches, block_bytes):
+        block = TokenBlock(piece.column(0), numbered)
+        trigrams = np.unique(trigram_keys(block.earlier, block.contexts, block.ids), return_counts=True)
+        rare_words = np.unique(block.rare_hashes, return_counts=True)
+        yield bundler.deal(0, _addressed(model.unigrams, stride, trigrams, rare_words))
 
-    def __init__(self, texts: pa.Array, numbered: pd.Index):
-        words = split_words(texts, BETWEEN_SPACES)
-        vocabulary, places = words.numbered()
-        hashes = hash_strings(vocabulary).view(np.int64)
-        found = numbered.get_indexer(hashes)
-        ids = np.where(found < 0, RARE, found + FIRST_WORD)[places]
-        self.lengths, self.rare_hashes = words.counts + 1, hashes[places[ids == RARE]]
-        self.ids = np.insert(ids, offsets_of(words.counts)[1:], END)
-        self.contexts = np.roll(self.ids, 1)
-        self.earlier = np.where(self.contexts == END, END, np.roll(self.ids, 2))
 
+def _count_relay(model: LanguageModel, stride: int) -> Relay:
+    def merge_and_narrow(_: int, columns: list[np.ndarray]) -> list[Addressed]:
+        earlier, contexts, successors, counts, *rare_words = columns
+        trigrams = _summed(trigram_keys(earlier, contexts, successors), counts)
+        return _addressed(model.unigrams, stride, trigrams, _summed(*rare_words))
 
-def _deal_counts(model: LanguageModel, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of each block's trigrams and rare words, bundled by shard."""
-    unigrams, bundler = model.unigrams, Bundler()
-    numbered = pd.Index(unigrams.hashes)
-    for piece in slices(batches, block_bytes):
-        block = _Block(piece.column(0), numbered)
-        keys, counts = np.unique(trigram_keys(block.earlier, block.contexts, block.ids), return_counts=True)
-        earlier, contexts, successors = trigram_words(keys)
-        rare = np.unique(block.rare_hashes, return_counts=True)
-        shards, bundles = bundler.deal(
-            (unigrams.shards_of(unigrams.roots(contexts, successors)), [earlier, contexts, successors, counts]),
-            (unigrams.shards_of(rare[0]), rare),
-        )
-        yield pa.record_batch({"shard": shards, "bundle": bundles})
+    return merge_and_narrow
+
+
+def _addressed(unigrams: Unigrams, stride: int, trigrams: tuple, rare_words: tuple) -> list[Addressed]:
+    earlier, contexts, successors = trigram_words(trigrams[0])
+    shards = unigrams.shards_of(unigrams.roots(contexts, successors))
+    return [
+        (shards // stride, [earlier, contexts, successors, trigrams[1]]),
+        (unigrams.shards_of(rare_words[0]) // stride, rare_words),
+    ]
 
 
 def _write_tries(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unigrams, bundler = model.unigrams, Bundler()
-    for shard, rows in _by_shard(batches):
+    bundler, base = Bundler(), model.unigrams.probabilities()
+    for shard, arrived in by_address(batches):
         trigrams, rare_words = _Tally(), _Tally()
-        for _, bundle in filter(itemgetter(1), rows):
-            earlier, contexts, successors, counts, *rare = bundler.unpack(bundle)
+        for _, (earlier, contexts, successors, counts, *rare) in bundler.helpings(arrived):
             trigrams.add(trigram_keys(earlier, contexts, successors), counts)
             rare_words.add(*rare)
-        base = unigrams.probabilities()
-        trie = NgramTrie.estimate(trigrams.totals(), rare_words.totals(), unigrams, base, model.smoothing)
+        trie = NgramTrie.estimate(trigrams.totals(), rare_words.totals(), model.unigrams, base, model.smoothing)
         save_structure(trie, model.folder, f"trie-{shard}.arrow")
-        yield pa.record_batch({"shard": np.array([shard], np.int32)})
-
-
-def _ask(
-    model: LanguageModel, block_bytes: int, carried: list[int], names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each block's questions by shard. Its rows, with what is known without asking, travel under a negative shard."""
-    unigrams, bundler = model.unigrams, Bundler()
-    numbered, log_base = pd.Index(unigrams.hashes), np.log10(unigrams.probabilities())
-    log_base[RARE] = 0
-    for number, piece in enumerate(slices(batches, block_bytes), TaskContext.get().partitionId() << 32):
-        block = _Block(piece.column(0), numbered)
-        rows = owners_of(block.lengths)
-        rare_rows = rows[block.ids == RARE]
-        roots = unigrams.roots(block.contexts, block.ids)
-        shards, bundles = bundler.deal(
-            (unigrams.shards_of(roots), [rows, block.earlier, block.contexts, block.ids]),
-            (unigrams.shards_of(block.rare_hashes), [rare_rows, block.rare_hashes]),
-        )
-        known = block.lengths - np.bincount(rare_rows, minlength=piece.num_rows) - (unigrams.counts[END] == 0)
-        base = np.bincount(rows, log_base[block.ids])
-        own = pa.record_batch([*(piece.column(place) for place in carried), block.lengths, known, base, base], names)
-        yield _messages([-1 - number % unigrams.shards, *shards], [_serialised(own), *bundles], number)
-
-
-class _Question(NamedTuple):
-    """What one block asks of one shard: trigram keys, in a run from each of ``firsts`` on for each of ``rows``."""
-
-    block: int
-    keys: np.ndarray
-    firsts: np.ndarray
-    rows: np.ndarray
-    rare_rows: np.ndarray
-    rare_hashes: np.ndarray
-
-    @classmethod
-    def of(cls, block: int, columns: list[np.ndarray]) -> _Question:
-        rows, earlier, contexts, successors, *rare = columns
-        firsts = runs(rows)[0]
-        return cls(block, trigram_keys(earlier, contexts, successors), firsts, rows[firsts], *rare)
-
-
-def _answer(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bundler, log_base = Bundler(), np.log10(model.unigrams.probabilities())
-    for shard, messages in _by_shard(batches):
-        if shard < 0:
-            yield from (_messages([shard], [bundle], [block]) for _, bundle, block in messages)
-            continue
-        trie = model.trie(shard)
-        for questions in _in_helpings(_Question.of(block, bundler.unpack(bundle)) for _, bundle, block in messages):
-            bundles = list(itertools.starmap(bundler.pack, _look_up(model, trie, log_base, questions)))
-            yield _messages([shard] * len(bundles), bundles, [question.block for question in questions])
-
-
-def _look_up(
-    model: LanguageModel, trie: NgramTrie, log_base: np.ndarray, questions: list[_Question]
-) -> Iterator[tuple]:
-    """For each question, what the contexts add to each text's score, and the counts of its rare words."""
-    keys, places = np.unique(np.concatenate([question.keys for question in questions]), return_inverse=True)
-    gains = trie.log_probabilities(keys, model.unigrams, log_base, model.smoothing) - log_base[trigram_words(keys)[2]]
-    borders = np.cumsum([len(question.keys) for question in questions])
-    for question, own in zip(questions, np.split(gains[places], borders)):
-        sums = np.rint(np.add.reduceat(own, question.firsts) * _FIXED_POINT).astype(np.int64)
-        yield np.diff(question.rows, prepend=0), sums, question.rare_rows, trie.counts_of(question.rare_hashes)
-
-
-def _add_up(model: LanguageModel, block: pa.Table) -> pa.Table:
-    own, *answers = block.sort_by("shard")["bundle"].to_pylist()
-    table = pa.ipc.open_stream(own).read_all()
-    steps, *others = zip(*map(Bundler().unpack, answers))
-    rows = np.concatenate([np.cumsum(own_steps) for own_steps in steps])
-    gains, rare_rows, rare_counts = map(np.concatenate, others)
-    size = table.num_rows
-    known = table["n_known"].to_numpy() + np.bincount(rare_rows[rare_counts > 0], minlength=size)
-    base = table["base_score"].to_numpy() + np.bincount(rare_rows, np.log10(model.unigrams.smoothed(rare_counts)), size)
-    score = np.minimum(base + np.bincount(rows, gains, size) / _FIXED_POINT, 0)
-    return pa.table([*table.columns[:-3], known, base, score], table.column_names)
-
-
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
-    """The rows of each shard in turn, from batches that are sorted by their first column."""
-    rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
-    return itertools.groupby(rows, itemgetter(0))
-
-
-def _in_helpings(questions: Iterator[_Question]) -> Iterator[list[_Question]]:
-    """Enough questions at a time to share the work on their common trigrams, and few enough to bound memory."""
-    some, size = [], 0
-    for question in questions:
-        some.append(question)
-        size += len(question.keys) + len(question.rare_hashes)
-        if size >= _KEYS_AT_ONCE:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
-def _messages(shards: list[int], bundles: list[bytes], blocks: list[int] | int) -> pa.RecordBatch:
-    columns = {"shard": np.array(shards, np.int32), "bundle": bundles, "block": np.full(len(shards), blocks)}
-    return pa.record_batch(columns)
-
-
-def _serialised(batch: pa.RecordBatch) -> bytes:
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_stream(content, batch.schema) as writer:
-        writer.write_batch(batch)
-    return content.getvalue().to_pybytes()
+        yield pa.record_batch({"shard": [shard]})

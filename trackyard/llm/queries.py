@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.llm import decontamination, quality_rules, sharding, simhash, tokens
-from trackyard.llm.language_model import fit_language_model, score_texts
+from trackyard.llm.language_model import fit_language_model
 from trackyard.llm.quality_network import fit_quality_network, score_quality
+from trackyard.llm.text_scores import score_texts
 from trackyard.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from trackyard.llm.training_order import write_training_order
 from trackyard.sources.locations import child
