@@ -46,7 +46,7 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
-    Rule("repeated_phrases", "n_repeat_words < 0.15 * n_words", "n_repeat_words > 0.4 * n_words"),
+    Rule("repeated_phrases", "n_repeat_words < 0.15 * n_words", "n_repeat_words > 0.5 * n_words"),
     Rule("repeated_lines", "n_lines > 2 AND n_dup_lines = 0", "n_dup_lines > 0.3 * n_lines"),
     Rule("varied_words", "n_distinct_words > 0.45 * n_words", "n_distinct_words < 0.2 * n_words"),
     Rule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.5 * n_letters"),
