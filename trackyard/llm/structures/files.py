@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +24,9 @@ def save_structure(structure: tuple, folder: str, name: str) -> None:
 
 
 def map_structure[Structure](kind: type[Structure], location: str) -> Structure:
-    """Memory-map a saved structure. One in a remote store is mapped from a copy that vanishes with the map."""
+    """Memory-map a saved structure. From a store that is not mounted, such as a bucket, it is read instead."""
     store, path = open_store(location)
-    if isinstance(store, fs.LocalFileSystem):
-        source = pa.memory_map(path)
-    else:
-        with tempfile.NamedTemporaryFile() as copy:
-            fs.copy_files(path, copy.name, source_filesystem=store)
-            source = pa.memory_map(copy.name)
+    source = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
     return _assembled(kind, (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns))
 
 
