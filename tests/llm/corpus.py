@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "É é ß İ x\x85y \U0001f600 \0 end",
+    "É é\u00a0ß İ\u2003x\x85y \U0001f600 \0 end",
     "a a a a a a\na a a a a a\n\n \na a a a a a",
     "x" * 70_000,
 ]

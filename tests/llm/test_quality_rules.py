@@ -18,7 +18,7 @@ def verdicts(spark, texts) -> list[bool]:
 
 
 def test_counts_of_a_worked_example(spark):
-    measured = measure_texts(documents(spark, ["a b c\n \na b c\nA b\tc <é > a b\n \na b c\r"]))
+    measured = measure_texts(documents(spark, ["a b c\n \na b c\nA b\tc <é\u00a0> a b\n \na b c\r"]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert rows_of(measured, *counts) == [(15, 18, 2, 1, 9)]
 

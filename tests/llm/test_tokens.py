@@ -22,7 +22,7 @@ from trackyard.llm.training_order import feistel, read_layout, read_sequences, w
 
 END_OF_TEXT = 50256
 PIECES = [*"astdmlrve' \n\t1!<", "'s", "'ll", "'re", "  ", "<|endoftext|>", "<|endof", "the", " the", "=" * 40]
-PIECES += ["é", " ", " ", "\x85", "\x1c", "٣", "²", "字", "\U0001f600", "́"]
+PIECES += ["é", "\u00a0", "\u2003", "\x85", "\x1c", "٣", "²", "字", "\U0001f600", "\u0301"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
