@@ -22,7 +22,7 @@ from trackyard.operators import audio, beat_reports, rhythm
 from trackyard.operators.storage import is_among
 from trackyard.sources import locations, schemas
 from trackyard.sources.folders import list_folders, storable_name, write_files
-from trackyard.sources.scratch import materialize
+from trackyard.sources.scratch import materialize, materialize_counted
 from trackyard.sources.tables import read_table
 
 # Containers in which downloads arrive before they are converted.
@@ -131,14 +131,14 @@ def write_beat_reports(
     A file has a report if the listing shows one in ``report_folder`` or an earlier run left one in ``output``.
     """
     files, frames = read_table(spark, listing, schemas.STORED_FILES), read_table(spark, onsets, schemas.ONSET_FRAMES)
+    tracks, track_count = materialize_counted(beat_reports.audio_tracks(files, audio_folder, report_folder))
     as_entry = F.col("is_dir") & is_among(F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name"), audio_folder)
-    if files.where(is_among(F.col("folder"), audio_folder) | as_entry).isEmpty():
+    if not track_count and files.where(is_among(F.col("folder"), audio_folder) | as_entry).isEmpty():
         raise InputError(f"The audio folder '{audio_folder}' is missing from the listing at '{listing}'.")
 
     out = JobOutput(spark, output)
     reports = out.register("beat_reports")
-    unreported = beat_reports.audio_tracks(files, audio_folder, report_folder).where("NOT reported")
-    waiting = materialize(without_report(unreported, F.col("result_name"), reports))
+    waiting = without_report(tracks.where("NOT reported"), F.col("result_name"), reports)
     return out.result(add_beat_reports(out, waiting, beat_reports.marks_of(waiting, frames), reports))
 
 
