@@ -145,8 +145,8 @@ FROM parsed LEFT JOIN found USING (row_no) WHERE item IS NULL
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of newly written token shards: every sequence of 2,048 tokens with its slot and its documents."""
-    docs = _documents(spark, data_dir)
-    return write_training_order(docs, tokens.compile_tokenizer(docs), scratch_path(spark, "training-order"))
+    folder = scratch_path(spark, "training-order")
+    return write_training_order(_documents(spark, data_dir), tokens.load_tokenizer(spark), folder)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

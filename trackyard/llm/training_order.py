@@ -14,7 +14,7 @@ import hashlib
 import json
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ from trackyard.llm.tokens import Encoder, Tokenizer
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
 from trackyard.sources.folders import open_store, write_whole
-from trackyard.sources.scratch import materialize, scratch_path
+from trackyard.sources.scratch import materialize, scoped_path
 
 _ROUNDS = 8
 _STAGED_TEXT_BYTES = 16 << 20
@@ -106,7 +106,7 @@ def write_training_order(
     manifest without shards. Other columns are ignored.
     """
     spark, vocabulary = docs.sparkSession, tokenizer.vocabulary()
-    folder, staging = (locations.new_folder(spark, path) for path in (folder, scratch_path(spark, "tokens")))
+    folder, staging = (locations.new_folder(spark, path) for path in (folder, scoped_path(spark, "tokens")))
     token_type = "<u2" if len(vocabulary.spellings) <= 1 << 16 else "<u4"
     separator_id = vocabulary.specials[separator.encode()]
 
@@ -155,7 +155,7 @@ def _stage(encoder: Encoder, staging: str, token_type: str, separator: int, text
         closed = np.insert(ids.values.to_numpy().astype(token_type), ends, separator)
         documents += np.split(closed, ends[:-1] + np.arange(1, len(ends)))
     name, lengths = uuid.uuid4().hex, np.array([len(tokens) for tokens in documents])
-    _write(staging, name, zstandard.compress(b"".join(documents)))
+    _write(staging, name, _compressed(documents))
     return [[name] * len(texts), offsets_of(lengths)[:-1], lengths, [zlib.crc32(tokens) for tokens in documents]]
 
 
@@ -176,7 +176,7 @@ def _bundle_by_shard(layout: Layout, staging: str, docs: pa.Table) -> pa.Table:
     order = np.argsort(targets)
     firsts, sizes = runs(shards[order])
     packed = [
-        zstandard.compress(b"".join(tokens[sources[piece] : sources[piece] + lengths[piece]] for piece in pieces))
+        _compressed(tokens[sources[piece] : sources[piece] + lengths[piece]] for piece in pieces)
         for pieces in np.split(order, firsts[1:])
     ]
     return pa.table(
@@ -216,6 +216,12 @@ def _write_shard(layout: Layout, folder: str, bundles: pa.Table) -> pa.Table:
     )
 
 
+def _compressed(pieces: Iterable[np.ndarray]) -> bytes:
+    """Two tokens that recur are worth a match, which is less than zstd looks for by default."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(3, min_match=4)
+    return zstandard.ZstdCompressor(compression_params=parameters).compress(b"".join(pieces))
+
+
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
