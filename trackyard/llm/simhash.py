@@ -70,10 +70,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
     identified = docs.select(identity.alias("identity"), "doc_id", "text")
     printed = materialize(with_fingerprints(identified, settings.shingle_words, ["doc_id", "identity"]))
-    keepers = _with_components(printed, settings).groupBy("group").agg(F.min("identity").alias("identity"))
-    wrapped = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    single = top_per_group(wrapped, ["identity"], ["identity"], 1)
-    return single.join(keepers, "identity", "left_semi").select("row.*")
+    groups = _with_components(printed, settings).groupBy("group")
+    # As text, the key lets the window and the join share one shuffle of the documents.
+    keepers = groups.agg(F.to_json(F.min("identity")).alias("key"))
+    wrapped = docs.select(F.to_json(identity).alias("key"), F.struct("*").alias("row"))
+    return top_per_group(wrapped, ["key"], ["key"], 1).join(keepers, "key", "left_semi").select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
