@@ -31,7 +31,9 @@ _GRAM_SHAPES = ((1,), (1, 2), (2,), (3,))
 _EXTRA_WORDS = 50
 _FEATURE_SCALE = 8.0
 _BIAS_VALUE = 4.0
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 256 << 10
+# Features are counted one range of hashes at a time, which spares a second copy of them all.
+_HASH_RANGES = np.arange(1, 32, dtype=np.uint32) << 27
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] |
 
         return score
 
-    return add_columns(docs, ["text"], start, "score double", keep, _SLICE_BYTES)
+    return add_columns(docs, ["text"], start, "score double", keep, 4 * _SLICE_BYTES)
 
 
 def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,16 +125,18 @@ def _feature_values(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.nd
 
 def _common_features(sample: pa.RecordBatch, min_documents: int) -> np.ndarray:
     """The hashes found in at least that many texts. A rarer feature could only memorise its examples."""
-    seen = []
+    per_slice = []
     for piece in slices([sample], _SLICE_BYTES):
         features = _hashed_features(split_words(piece["text"], LETTERS_AND_DIGITS))
-        cells = np.sort(np.concatenate([rows << 32 | hashes for rows, hashes in features]))
-        seen.append(cells[runs(cells)[0]].astype(np.uint32))
-    seen = np.concatenate(seen)
-    seen.sort()
-    later = seen[min_documents - 1 :]
-    common = later[later == seen[: len(later)]]
-    return common[runs(common)[0]]
+        cells = np.sort(np.concatenate([hashes.astype(np.int64) << 31 | rows for rows, hashes in features]))
+        hashes = (cells[runs(cells)[0]] >> 31).astype(np.uint32)
+        per_slice.append(np.split(hashes, hashes.searchsorted(_HASH_RANGES)))
+
+    common = []
+    for one_range in zip(*per_slice):
+        hashes, documents = np.unique(np.concatenate(one_range), return_counts=True)
+        common.append(hashes[documents >= min_documents])
+    return np.concatenate(common)
 
 
 def _fit(settings: FtrlSettings, sample: pa.RecordBatch) -> ToxicityModel:
