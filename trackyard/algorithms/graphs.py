@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
+from trackyard.session import sized_for
 from trackyard.sources.scratch import materialize, materialize_counted
 
 _RECENT_LEVELS = 8
@@ -24,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links, moved = materialize_counted(ordered.where(high != low).distinct())
+    links, link_count = materialize_counted(ordered.where(high != low).distinct())
+    moved = link_count
     while moved:
         below = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
         lifted = skew_join(links, below, "low").select(
@@ -34,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         starred = lifted.groupBy(F.when(low == least, high).otherwise(low).alias("node"), "least").agg(
             F.bool_or(F.col("moved") | (low != least))
         )
-        links, moved = materialize_counted(starred.toDF("high", "low", "moved"), F.col("moved"))
+        links, moved = materialize_counted(sized_for(starred.toDF("high", "low", "moved"), link_count), F.col("moved"))
     return links.select(high.alias("node"), low.alias("component"))
 
 

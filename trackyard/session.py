@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs run unattended and alone in their session, and many of them repeat the same small plans pass after pass.
 STARTUP_SETTINGS = {
@@ -41,3 +41,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def busy_partitions(spark: SparkSession) -> int:
     """A partition count for steps that compute much on few bytes, which adaptive execution would merge too far."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def sized_for(rows: DataFrame, count: int, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``rows``, of about a known count, in no more tasks and files than they need to keep every core busy."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // rows_per_task))
