@@ -23,9 +23,11 @@ from trackyard.llm.arrays import as_lists, offsets_of, owners_of, ranges, runs
 from trackyard.llm.batches import add_columns, slices
 from trackyard.llm.structures.bk_tree import Forest, grow_trees
 from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
+from trackyard.session import sized_for
 from trackyard.sources.scratch import materialize, materialize_counted
 
 _SHINGLES_AT_ONCE = 1 << 15
+_PROBES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,9 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings = SimHa
     trees = planted.select("nodes", "shard").mapInArrow(_grow, "shard bigint, nodes array<bigint>, parents array<int>")
     part = F.pmod(F.xxhash64("fingerprint"), F.ceil(8 * F.col("members") / settings.max_tree_nodes))
     probes = members.groupBy("shard", part).agg(F.collect_list("fingerprint").alias("probes"))
+    trees = sized_for(trees, nodes)
     trees = F.broadcast(trees) if nodes <= settings.max_broadcast_nodes else trees.hint("merge")
-    searches = probes.join(trees, "shard")
+    searches = sized_for(probes.join(trees, "shard"), nodes, _PROBES_PER_TASK)
     search = functools.partial(_search, settings.max_distance)
     return searches.select("nodes", "parents", "probes").mapInArrow(search, "high bigint, low bigint")
 
