@@ -65,6 +65,13 @@ def test_a_clean_text_far_longer_than_any_in_training_stays_clean(spark, medium_
     assert score_toxicity(anthology, queries.toxicity_model(spark, medium_tables)).first().score < 0.7
 
 
+def test_a_few_dozen_toxic_examples_teach_most_of_the_held_out_ones(spark, medium_tables):
+    labels = queries.load_corpus_table(spark, medium_tables, "labels")
+    held_out = queries.toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.75 and flagged[0] < 0.02
+
+
 def test_the_network_tells_unseen_junk_from_prose(spark, network):
     unseen = documents(spark, [make(number) for number in range(500, 540) for make in (junk, prose)])
     assert [score >= 0.5 for score in scores(score_quality(unseen, network))] == [False, True] * 40

@@ -2,6 +2,7 @@
 
 The learner is that of McMahan et al. (2013). Its rate per coordinate lets a rare slur learn quickly while common
 words settle, and its L1 term leaves most weights exactly zero, so the model is small enough to broadcast.
+Features are scaled by their log-count ratio (Wang and Manning, 2012), which lets a few dozen toxic examples suffice.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ class FtrlSettings:
     max_rows: int = 6_000
     max_bytes: int = 16 << 20
     min_documents: int = 3
+    prior_documents: float = 2.0
     alpha: float = 0.3
     beta: float = 1.0
     l1: float = 15.0
@@ -139,6 +141,19 @@ def _common_features(sample: pa.RecordBatch, min_documents: int) -> np.ndarray:
     return np.concatenate(common)
 
 
+def _log_count_ratios(sample: pa.RecordBatch, known: pd.Index, prior_documents: float) -> np.ndarray:
+    """log(1 + r) for a feature that is r times as common in toxic texts as in clean ones. The prior draws r to 1.
+
+    Words typical of clean texts come out near 0, so that they cannot excuse an insult that stands among them.
+    """
+    clean, toxic = documents = np.zeros((2, len(known)), np.int32)
+    for piece in slices([sample], _SLICE_BYTES):
+        rows, columns, _ = _feature_values(piece["text"], known)
+        np.add.at(documents, (piece["label"].to_numpy()[rows], columns), np.int32(1))
+    usual_ratio = (toxic.sum() + 1) / (clean.sum() + 1)
+    return np.log1p((toxic / usual_ratio + prior_documents) / (clean + prior_documents)).astype(np.float32)
+
+
 def _fit(settings: FtrlSettings, sample: pa.RecordBatch) -> ToxicityModel:
     labels = sample["label"].to_numpy()
     class_sizes = np.bincount(labels, minlength=2)
@@ -146,12 +161,13 @@ def _fit(settings: FtrlSettings, sample: pa.RecordBatch) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), 0.0)
 
     known = pd.Index(_common_features(sample, settings.min_documents))
+    ratios = _log_count_ratios(sample, known, settings.prior_documents)
     bias_column, bias_value = np.int32(len(known)), np.float32(_BIAS_VALUE)
     examples = []
     for piece in slices([sample], _SLICE_BYTES):
         rows, columns, values = _feature_values(piece["text"], known)
         borders = np.searchsorted(rows, np.arange(1, piece.num_rows))
-        for own_columns, own_values in zip(np.split(columns, borders), np.split(values, borders)):
+        for own_columns, own_values in zip(np.split(columns, borders), np.split(values * ratios[columns], borders)):
             examples.append((np.append(own_columns, bias_column), np.append(own_values, bias_value)))
 
     learner = _FtrlProximal(len(known) + 1, settings)
@@ -163,7 +179,7 @@ def _fit(settings: FtrlSettings, sample: pa.RecordBatch) -> ToxicityModel:
 
     weights = learner.weights(learner.pulls, learner.squares)
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(known.to_numpy()[used], weights[used], float(weights[-1] * _BIAS_VALUE))
+    return ToxicityModel(known.to_numpy()[used], weights[used] * ratios[used], float(weights[-1] * _BIAS_VALUE))
 
 
 class _FtrlProximal:
