@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tests.llm.corpus import identified, prose
 from trackyard.llm.main_text import FieldSettings, edge_marginals, extract_main_text, fit_page_model, main_texts
+from trackyard.llm.page_features import node_features
 from trackyard.llm.page_tree import PageTrees
 
 LABELLED = "html string, main_text string"
@@ -63,6 +64,8 @@ def test_sum_product_equals_a_sum_over_all_labellings():
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<p>a<span hidden><span>b</span>c</span>d<svg/>e<button>f", ["ade"]),
         ('<p title="a hidden gem">a<p style="display: none">b<p>1 < 2 <![x y]>', ["a", "1 < 2"]),
+        ('<p aria-hidden="true">a<p aria-hidden=false>b<p style="visibility:hidden">c', ["b"]),
+        ("<div><span class=ad><span>a</span> b</span>c <span class=ad>d</span></div>", ["a b", "c d"]),
     ],
 )
 def test_blocks_are_read_as_a_browser_shows_them(html, blocks):
@@ -74,6 +77,13 @@ def test_unseen_pages_give_exactly_their_article(spark, weights):
     assert extract_main_text(unseen, weights).where("text = main_text").count() >= 98
 
 
+def test_features_do_not_depend_on_the_pages_in_the_same_batch():
+    pages = [page(1)[0] + "</footer><div></div>", "<h1>a</h1>", "", "<form><h2>b</h2><p>c", page(2)[0]]
+    together = PageTrees(pages)
+    alone = np.concatenate([node_features(PageTrees([html]))[1][1:] for html in pages])
+    np.testing.assert_array_equal(node_features(together)[1][together.parents >= 0], alone)
+
+
 def test_very_long_and_very_deep_pages_are_read_whole(weights):
     lines = ["Title", *(f"This is line number {number} of a very long article." for number in range(20_000))]
     article = f"<article><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}</article>"

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from trackyard.llm.arrays import sigmoid
 from trackyard.llm.batches import add_columns, slices
-from trackyard.llm.page_tree import ZONES, PageTrees
+from trackyard.llm.page_features import ZONES, node_features
+from trackyard.llm.page_tree import PageTrees
 from trackyard.llm.training import Adam, fit_in_one_task
 
 _BYTES_PER_STEP = 256 << 10
@@ -64,7 +65,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, keep: Sequence[str]
 
 def main_texts(weights: np.ndarray, pages: list[str | None]) -> list[str]:
     trees = PageTrees(pages)
-    marginals = edge_marginals(trees, _potentials(weights, *trees.features()))[:, :, 1].sum(axis=1)
+    marginals = edge_marginals(trees, _potentials(weights, *node_features(trees)))[:, :, 1].sum(axis=1)
     blocks: list[list[str]] = [[] for _ in pages]
     for node in np.flatnonzero((marginals >= 0.5) & (trees.lengths > 0)):
         blocks[trees.pages[node]].append(trees.texts[node])
@@ -113,11 +114,11 @@ def _observed_edges(trees: PageTrees, labels: list[str]) -> np.ndarray:
 
 
 def _fit(settings: FieldSettings, sample: pa.RecordBatch) -> list[np.ndarray]:
-    weights = np.zeros((ZONES, PageTrees([None]).features()[1].shape[1], 2, 2))
+    weights = np.zeros((ZONES, node_features(PageTrees([None]))[1].shape[1], 2, 2))
     lessons = []
     for piece in slices([sample], _BYTES_PER_STEP):
         trees = PageTrees(piece["html"].to_pylist())
-        lessons.append((trees, *trees.features(), _observed_edges(trees, piece["main_text"].to_pylist())))
+        lessons.append((trees, *node_features(trees), _observed_edges(trees, piece["main_text"].to_pylist())))
 
     optimiser = Adam([weights])
     for step, (trees, zones, features, observed) in zip(range(settings.steps), itertools.cycle(lessons)):

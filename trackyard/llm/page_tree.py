@@ -1,7 +1,8 @@
-"""Web pages as trees of block elements, whose leaves are the blocks of visible text, and the features of each node."""
+"""Web pages as trees of block elements, whose leaves are the blocks of visible text."""
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -16,7 +17,10 @@ _INLINE = set(
     "small span strike strong sub sup time tt u var".split()
 )
 _UNSEEN = markup.TEXT_ONLY | set("audio button canvas datalist noscript object select svg template video".split())
-_HIDDEN = re.compile(r"""(?i)^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?:[\s=]|$)|display\s*:\s*none""")
+_HIDDEN = re.compile(
+    r"""(?i)^(?:[^"']|"[^"]*+"|'[^']*+')*?\s(?:hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true)"""
+    r"|display\s*:\s*none|(?<![\w-])visibility\s*:\s*hidden"
+)
 
 # Tags that play the same part on a page. Prose elements come first, then containers, then page furniture.
 _ROLES = {
@@ -37,8 +41,8 @@ _ROLES = {
     "aside": "aside dialog",
     "form": "form fieldset label legend",
 }
-_ROLE = {role: number for number, role in enumerate(_ROLES)}
-_ROLE_OF_TAG = {tag: _ROLE[role] for role, tags in _ROLES.items() for tag in tags.split()}
+ROLE = {role: number for number, role in enumerate(_ROLES)}
+_ROLE_OF_TAG = {tag: ROLE[role] for role, tags in _ROLES.items() for tag in tags.split()}
 
 # Words in a class, id or role that hint at the article, at a header, or at anything else around the article.
 _HINT_WORDS = (
@@ -47,14 +51,26 @@ _HINT_WORDS = (
     "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies copyright discussion foot footer gdpr legal login menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget complementary contentinfo",
+    "sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget "
+    "alertdialog complementary contentinfo dialog",
 )
+ARTICLE_HINT, HEADER_HINT, FURNITURE_HINT = 1, 2, 4
 _HINT_OF_WORD = {word: 1 << place for place, words in enumerate(_HINT_WORDS) for word in words.split()}
-_NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*+"|'[^']*+'|\S++)""")
+_NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*+"|'[^']*+'|\S++)""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The part of a name that tells what an element comes with or is filed under, not what it is: "has-ads", "tag-legal".
+_NAME_QUALIFIER = re.compile(r"(?i)(?<![a-z])(?:has|no|with|without|and|tag|category)[-_][\w-]++|(?<=content-)sidebar")
+
+
+@functools.lru_cache(4096)
+def _read_names(names: str) -> tuple[tuple[str, ...], int]:
+    """The words in an element's names, and the hints among them as bits."""
+    words = tuple(word.lower() for word in _NAME_WORD.findall(_NAME_QUALIFIER.sub("", names)))
+    return words, sum({_HINT_OF_WORD.get(word, 0) for word in words})
 
-# Where a node lies: around the densest stretch of prose, inside it, elsewhere, or inside page furniture.
-ZONES = 4
+
+def _names_of(tag: str, attributes: str) -> tuple[tuple[str, ...], int]:
+    return _read_names("" if tag in ("html", "body") else " ".join(_NAMES.findall(attributes)))
 
 
 class _TreeReader:
@@ -67,7 +83,7 @@ class _TreeReader:
         self.nodes, self.pieces, self.linked, self.link_depth = nodes, [], 0, 0
         self.stack: list[tuple[str, int | None]] = [("", len(nodes))]
         self.open_count, self.likenesses = Counter(), {}
-        nodes.append((-1, 0, _ROLE["box"], 0, len(nodes), 0, ""))
+        nodes.append((-1, 0, ROLE["box"], 0, len(nodes), 0, ""))
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if self.open_count["p"] and (tag in markup.BLOCKS or tag in markup.ENDED_BY_SIBLING):
@@ -86,25 +102,27 @@ class _TreeReader:
             self._open(tag, None)
         elif tag == "a":
             self.link_depth = len(self.stack) if "href" in attributes.lower() else 0
-        elif tag not in _INLINE:
+        elif tag not in _INLINE or self._is_loose_furniture(tag, attributes):
             self.end_block()
-            words = [word.lower() for word in _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))]
-            hints = sum({_HINT_OF_WORD.get(word, 0) for word in words})
+            words, hints = _names_of(tag, attributes)
             likeness = self.likenesses.setdefault((parent, tag, *words), len(self.nodes))
-            self.nodes.append((parent, len(self.stack), _ROLE_OF_TAG.get(tag, _ROLE["box"]), hints, likeness, 0, ""))
+            self._add(parent, _ROLE_OF_TAG.get(tag, ROLE["box"]), hints, likeness, 0, "")
             self._open(tag, len(self.nodes) - 1)
+        elif self.open_count[tag]:
+            self._open(tag, parent)
 
     def end_tag(self, tag: str) -> None:
         still_open = self.open_count[tag] - 1
         while self.open_count[tag] > max(still_open, 0):
-            if self.stack[-1][1] is not None:
+            # An inline element has no node of its own, so its end does not end the block.
+            if self.stack[-1][1] not in (None, self.stack[-2][1]):
                 self.end_block()
             self.open_count[self.stack.pop()[0]] -= 1
         if tag == "a" or len(self.stack) < self.link_depth:
             self.link_depth = 0
 
     def text(self, text: str) -> None:
-        if text and self.stack[-1][1] is not None:
+        if text and self.stack[-1][1] is not None and (self.pieces or not text.isspace()):
             self.pieces.append(markup.decoded(text))
             self.linked += len(self.pieces[-1].strip()) if self.link_depth else 0
 
@@ -112,7 +130,7 @@ class _TreeReader:
         if self.pieces and self.stack[-1][1] is not None:
             if text := " ".join("".join(self.pieces).split()):
                 linked = min(self.linked, len(text))
-                self.nodes.append((self.stack[-1][1], len(self.stack), _ROLE["text"], 0, len(self.nodes), linked, text))
+                self._add(self.stack[-1][1], ROLE["text"], 0, len(self.nodes), linked, text)
             self.pieces, self.linked = [], 0
 
     def end_page(self) -> None:
@@ -120,6 +138,14 @@ class _TreeReader:
             self.end_tag(self.stack[-1][0])
         self.end_block()
 
+    def _is_loose_furniture(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is named as furniture and stands between blocks instead of in running text."""
+        in_prose = _ROLE_OF_TAG.get(self.stack[-1][0], ROLE["box"]) < ROLE["box"]
+        return not in_prose and not self.pieces and bool(_names_of(tag, attributes)[1] & FURNITURE_HINT)
+
+    def _add(self, parent: int, *facts: int | str) -> None:
+        self.nodes.append((parent, self.nodes[parent][1] + 1, *facts))
+
     def _open(self, tag: str, node: int | None) -> None:
         self.stack.append((tag, node))
         self.open_count[tag] += 1
@@ -139,6 +165,13 @@ class PageTrees:
         self.lengths = np.fromiter(map(len, self.texts), np.int64)
         self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         self.pages = np.cumsum(depths == 0) - 1
+        self.roots = self.levels[0][self.pages]
+
+        # The text at or below each node. Plain text is that outside links.
+        self.blocks, self.chars = self.subtree_sums(self.lengths > 0), self.subtree_sums(self.lengths)
+        self.plain_chars = self.subtree_sums(self.lengths - self.linked)
+        self.link_share = 1 - self.plain_chars / np.maximum(self.chars, 1)
+        self.page_share = self.plain_chars / np.maximum(self.plain_chars[self.roots], 1)
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         sums = values.astype(float)
@@ -146,73 +179,28 @@ class PageTrees:
             np.add.at(sums, self.parents[level], sums[level])
         return sums
 
-    def at_or_below(self, marked: np.ndarray) -> np.ndarray:
-        inside = marked.copy()
-        for level in self.levels[1:]:
-            inside[level] |= inside[self.parents[level]]
-        return inside
-
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The zone of every node, and its row of features. None of them depends on the language of the text."""
-        roles, places, roots = self.roles, np.arange(len(self.roles)), self.levels[0][self.pages]
-        chars, plain = self.subtree_sums(self.lengths), self.subtree_sums(self.lengths - self.linked)
-        link_share, page_share = 1 - plain / np.maximum(chars, 1), plain / np.maximum(plain[roots], 1)
-        named_article, named_header, named_other = (self.hints >> place & 1 > 0 for place in range(len(_HINT_WORDS)))
-        is_headline = (roles == _ROLE["headline"]) & (plain > 0)
-        holds_headline = self.subtree_sums(is_headline) > 0
-        in_furniture = self.at_or_below((named_other | (roles > _ROLE["header"])) & ~holds_headline)
-        in_article = self.at_or_below(named_article | (roles == _ROLE["article"]))
-
-        in_masthead = self.at_or_below(named_header | (roles == _ROLE["header"])) & ~in_article
-        core = self._densest_prose(is_headline, in_article, in_furniture | in_masthead)[self.pages]
-        holds_core = self.subtree_sums(places == core) > 0
-        # Prose without the headline may be one chapter of several, with the headline somewhere beside them.
-        is_chapter = ~holds_headline[core]
-        in_core = self.at_or_below((places == core) | is_chapter & (self.likenesses == self.likenesses[core]))
-        near_core = self.at_or_below(places == np.where(is_chapter, self.parents[core], core))
-        zones = np.select([holds_core, in_furniture, in_core], [0, 3, 1], 2)
-        columns = [
-            np.ones(len(roles)),
-            *(roles == role for role in _ROLE.values()),
-            named_article,
-            named_header,
-            named_other,
-            in_furniture,
-            in_article,
-            holds_headline,
-            holds_headline & near_core,
-            self.at_or_below(is_headline),
-            near_core,
-            is_chapter,
-            places < core,
-            chars == 0,
-            link_share,
-            link_share > 0.5,
-            page_share,
-            np.log1p(plain) / 8,
-            np.log1p(plain / np.maximum(self.subtree_sums(self.lengths > 0), 1)) / 8,
-            (np.bincount(self.likenesses)[self.likenesses] > 1) & (roles >= _ROLE["box"]),
-            np.bincount(self.likenesses, plain)[self.likenesses] / np.maximum(plain[self.parents], plain + 1),
-        ]
-        return zones, np.column_stack(columns).astype(np.float32)
-
-    def _densest_prose(self, is_headline: np.ndarray, in_article: np.ndarray, in_furniture: np.ndarray) -> np.ndarray:
-        """For each page, the container with the most unlinked text of its own; the first of equals.
-
-        A box around a single block is a paragraph by another name. Text counts for more in an article or right
-        after a headline, and for less in page furniture.
-        """
-        containers = np.arange(len(self.roles))
-        is_lone_box = (self.roles == _ROLE["box"]) & (self.subtree_sums(self.lengths > 0) == 1) & ~in_furniture
-        is_prose = (self.roles < _ROLE["table"]) | is_lone_box
+    def path_sums(self, values: np.ndarray) -> np.ndarray:
+        sums = values.astype(np.int64)
         for level in self.levels[1:]:
-            prose = level[is_prose[level]]
-            containers[prose] = containers[self.parents[prose]]
-        plain = self.lengths - self.linked
-        weights = np.sqrt(np.bincount(containers, plain, len(containers))) * (1 + in_article) / (1 + 9 * in_furniture)
-
-        in_headline = self.at_or_below(is_headline)
-        blocks = np.flatnonzero((plain > self.linked) & ~in_furniture)
-        after_headline = blocks[1:][in_headline[blocks[:-1]] & (np.diff(self.pages[blocks]) == 0)]
-        weights[containers[after_headline]] *= 3
-        return np.lexsort([-weights, self.pages])[self.levels[0]]
+            sums[level] += sums[self.parents[level]]
+        return sums
+
+    def at_or_below(self, marked: np.ndarray) -> np.ndarray:
+        return self.path_sums(marked) > 0
+
+    def at_or_above(self, marked: np.ndarray) -> np.ndarray:
+        return self.subtree_sums(marked) > 0
+
+    def neighbours(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each marked node that another follows on its page, and that other."""
+        nodes = np.flatnonzero(marked)
+        same_page = np.diff(self.pages[nodes]) == 0
+        return nodes[:-1][same_page], nodes[1:][same_page]
+
+    def previous_siblings(self, marked: np.ndarray) -> np.ndarray:
+        """For a marked node, the marked sibling before it. A node without one gets itself."""
+        nodes = np.flatnonzero(marked & (self.parents >= 0))
+        nodes = nodes[np.argsort(self.parents[nodes], kind="stable")]
+        same_parent, previous = np.diff(self.parents[nodes]) == 0, np.arange(len(marked))
+        previous[nodes[1:][same_parent]] = nodes[:-1][same_parent]
+        return previous
