@@ -154,7 +154,6 @@ def keep_track_heads(spark: SparkSession, *, onsets: str, output: str, seconds:
 def add_beat_reports(out: JobOutput, tracks: DataFrame, marks: DataFrame, reports: str) -> DataFrame:
     """Write the tracks' reports into the folder ``reports``, list the tracks without signal, and return the lines."""
     lines, silent = beat_reports.compose_reports(tracks, marks)
-    lines = materialize(lines)
     out.save_csv("unanalysed_files", silent, no_signal=F.count("*"))
     out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
     return lines

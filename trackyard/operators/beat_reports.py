@@ -49,19 +49,18 @@ def marks_of(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
 def compose_reports(tracks: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The numbered report lines of the given tracks, and the tracks that have no signal to report on.
 
-    Of tracks that would share a report, the one with the least id gets it.
+    Of tracks that would share a report, the one with the least id gets it. Only one row per report is saved on the
+    way: the lines follow from it and the saved ``marks`` by a single join.
     """
     starts = marks.where("beat_no = 0")
-    due = (
+    owners = (
         tracks.join(starts, "track_id", "left_semi")
         .groupBy("result_name")
         .agg(F.min("track_id").alias("track_id"), F.min_by("file_name", "track_id").alias("file_name"))
     )
-    heading = _heading()
-    heading_lines = (
-        due.join(rhythm.track_bpm(marks), "track_id", "left")
-        .select("result_name", "track_id", F.posexplode(F.array(*heading)))
-        .select("result_name", (F.col("pos") + 1).cast("bigint"), "track_id", "col")
+    due, heading = materialize(owners.join(rhythm.track_bpm(marks), "track_id", "left")), _heading()
+    heading_lines = due.select("result_name", "track_id", F.posexplode(F.array(*heading))).select(
+        "result_name", (F.col("pos") + 1).cast("bigint"), "track_id", "col"
     )
     beat_lines = skew_join(rhythm.beats(marks), due, "track_id", "inner").select(
         "result_name", F.col("beat_no") + len(heading), "track_id", F.format_string(BEAT_LINE, "beat_s")
