@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, document
 from trackyard.llm import queries
 from trackyard.llm.bundles import Bundler
 from trackyard.llm.language_model import ModelSettings, Routing, fit_language_model, load_language_model
-from trackyard.llm.ngram_trie import END, FIRST_WORD, RARE, Smoothing
+from trackyard.llm.ngram_trie import END, SLOTS, Smoothing, row_keys
 from trackyard.llm.structures.elias_fano import MISSING, EliasFano, Quantised, TrieLevel
 from trackyard.llm.text_scores import score_texts
 
@@ -40,46 +40,58 @@ def tokens_of(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), None]
 
 
+def slot_of(token: bytes | None) -> int:
+    return END if token is None else xxhash.xxh64_intdigest(token, 42) % SLOTS
+
+
 class PlainModel:
-    """The same model from dictionaries, without shards or rounding. It takes only the ids and the parts as given."""
+    """The same model from dictionaries of words, without ids, shards or rounding. It takes the size of a part as given.
+
+    A distribution lists the training tokens, and then the unknown words of each part of the context.
+    """
 
     def __init__(self, unigrams):
-        self.unigrams, self.ids = unigrams, {int(key): place for place, key in enumerate(unigrams.hashes, FIRST_WORD)}
+        self.part_tokens = unigrams.part_tokens
         self.counts = Counter(token for text in TRAINING for token in tokens_of(text))
-        self.following = defaultdict(Counter)
+        self.places = {token: place for place, token in enumerate(self.counts)}
+        self.slots = np.array(list(map(slot_of, self.counts)))
+        self.following = defaultdict(list)
         for history, word in (step for text in TRAINING for step in self.steps(text)):
-            self.following[history][word] += 1
-            self.following[history[1:]][word] += 1
+            self.following[history].append(self.places[word])
+            self.following[history[1:]].append(self.places[word])
         self.denominator = self.counts.total() + 0.5 * (len(self.counts) + 1)
         self.distribution = functools.cache(self.distribution)
 
-    def id_of(self, token):
-        return END if token is None else self.ids.get(int.from_bytes(xxhash.xxh64_digest(token, 42), signed=True), RARE)
-
     def steps(self, text):
-        ids = [self.id_of(token) for token in tokens_of(text)]
-        return zip(zip([END, END, *ids], [END, *ids]), ids)
+        tokens = tokens_of(text)
+        return zip(zip([None, None, *tokens], [None, *tokens]), tokens)
 
     def base(self, token):
         return (self.counts[token] + 0.5) / self.denominator
 
-    def distribution(self, history):
+    def distribution(self, history, part_count):
         if not history:
-            tokens = [*self.counts, b"never seen"]
-            return np.bincount(list(map(self.id_of, tokens)), list(map(self.base, tokens)))
-        lower, (discount, strength) = self.distribution(history[1:]), Smoothing()[2 * len(history) - 2 :][:2]
-        seen = np.array([self.following[history][word] for word in range(len(lower))])
-        parts = np.arange(len(lower)) % self.unigrams.parts(history[-1])
+            unknown = self.base(b"never seen") * np.bincount(np.arange(SLOTS) % part_count) / SLOTS
+            return np.array([*map(self.base, self.counts), *unknown])
+        lower = self.distribution(history[1:], part_count)
+        discount, strength = Smoothing()[2 * len(history) - 2 :][:2]
+        seen = np.bincount(np.array(self.following[history], int), minlength=len(lower))
+        parts = np.append(self.slots % part_count, np.arange(part_count))
         returned = discount * np.bincount(parts, seen > 0) / np.bincount(parts, lower)
         weights = np.maximum(seen - discount, 0) + (strength + returned[parts]) * lower
         probabilities = weights / (seen.sum() + strength)
         assert probabilities.sum() == pytest.approx(1)
         return probabilities
 
+    def gain(self, history, word):
+        part_count = self.counts[history[-1]] // self.part_tokens + 1
+        place = self.places.get(word, len(self.places) + slot_of(word) % part_count)
+        return self.distribution(history, part_count)[place] / self.distribution((), part_count)[place]
+
     def scores(self, text):
         tokens = tokens_of(text)
         base = sum(math.log10(self.base(token)) for token in tokens)
-        gains = (self.distribution(history)[word] / self.distribution(())[word] for history, word in self.steps(text))
+        gains = (self.gain(history, word) for history, word in self.steps(text))
         return len(tokens), sum(token in self.counts for token in tokens), base, base + sum(map(math.log10, gains))
 
 
@@ -125,6 +137,28 @@ def test_without_quantisation_scores_equal_the_plain_model(spark, output, monkey
         assert row[1:4] == pytest.approx(exact) and row.score == pytest.approx(score, abs=0.005)
 
 
+@pytest.mark.parametrize("numbered_words", [0, 1_000_000])
+def test_the_number_of_words_with_an_id_changes_no_score(spark, sharded, output, numbered_words):
+    sizes = ModelSettings(numbered_words=numbered_words, shard_tokens=MANY_SHARDS.shard_tokens)
+    docs, model = documents(spark, UNSEEN), fit_language_model(documents(spark, TRAINING), output, sizes)
+    scored, expected = (np.array(sorted(score_texts(docs, each).collect())) for each in (model, sharded))
+    assert scored == pytest.approx(expected)
+
+
+def test_a_phrase_of_rare_words_gains_only_in_the_order_seen(spark, output):
+    training = documents(spark, [*TRAINING, *["cuica agogo pandeiro"] * 2])
+    model = fit_language_model(training, output, ModelSettings(numbered_words=5))
+    phrases = documents(spark, ["cuica agogo pandeiro", "pandeiro agogo cuica"])
+    seen, backwards = sorted(score_texts(phrases, model).collect())
+    assert seen.base_score == backwards.base_score and seen.score > backwards.score + 5
+
+
+def test_rows_too_wide_for_one_number_keep_their_identity_and_order():
+    rows = np.random.default_rng(1).choice([0, 1, 2**21, 2**22, 2**31], (500, 3))
+    ranks = np.unique(row_keys(*rows.T), return_inverse=True)[1]
+    assert ranks.tolist() == np.unique(rows, axis=0, return_inverse=True)[1].ravel().tolist()
+
+
 def test_quantisation_moves_a_score_by_less_than_a_hundredth(spark, sharded):
     assert sharded.unigrams.shards > 5 and sharded.unigrams.distinct_rare > 100 and sharded.unigrams.parts(END) > 1
     scored, plain = sorted(score_texts(documents(spark, UNSEEN), sharded).collect()), PlainModel(sharded.unigrams)

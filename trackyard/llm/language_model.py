@@ -1,12 +1,12 @@
 """A trigram model that is as large as its corpus needs: fitting it, and loading it again.
 
-No n-gram is pruned, and nothing that grows with the corpus is broadcast. The model is a folder of Elias-Fano tries,
+No n-gram is pruned or merged, and only the frequent words are broadcast. The model is a folder of Elias-Fano tries,
 one for about every million training tokens. Each block of texts counts its own trigrams and sends them, bundled, to
 the shards that own them. A sender addresses only a bounded number of receivers, which keeps the bundles full; with
 more shards than that, they pass through relays that narrow the address down.
 
 The tokens of a text are its words, parted by ASCII white space and with A to Z in lower case, and then one end.
-Words are told apart by a 64-bit hash.
+Words are told apart by a 64-bit hash. The frequent ones travel as short ids instead, which changes no score.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,24 +28,17 @@ from trackyard.llm.arrays import offsets_of, runs
 from trackyard.llm.batches import slices
 from trackyard.llm.bundles import MESSAGES, Addressed, Bundler, Relay, by_address, pass_on
 from trackyard.llm.frequencies import most_frequent
-from trackyard.llm.ngram_trie import (
-    END,
-    FIRST_WORD,
-    ID_BITS,
-    RARE,
-    NgramTrie,
-    Smoothing,
-    Unigrams,
-    trigram_keys,
-    trigram_words,
-)
+from trackyard.llm.ngram_trie import END, FIRST_WORD, RARE, SLOTS, NgramTrie, Smoothing, Unigrams
 from trackyard.llm.structures.files import map_structure, save_structure
 from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
+from trackyard.sources.scratch import materialize
 
 _PARTS_PER_SHARD = 16
 _UNMERGED_KEYS = 1 << 21
+# A message of counts has the columns of ``address_trigrams``, and then the shard, hash and count of rare successors.
+_NO_TRIGRAMS, _NO_SUCCESSORS = ((np.zeros(0, np.int64), np.zeros((width, 0), np.int64)) for width in (7, 3))
 
 
 @dataclass(frozen=True)
@@ -63,7 +56,11 @@ class Routing:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``numbered_words`` bounds the one broadcast, and ``shard_tokens`` is about the training text of one trie."""
+    """``shard_tokens`` is about the training text of one trie.
+
+    ``numbered_words`` words get a broadcast id, or all that are split as contexts if those are more. It trades the size
+    of the broadcast against that of the shuffles, and changes no score.
+    """
 
     smoothing: Smoothing = Smoothing()
     numbered_words: int = 1_000_000
@@ -84,25 +81,40 @@ class LanguageModel:
 
     @property
     def train_tokens(self) -> int:
-        return int(self.unigrams.counts.sum())
+        return int(self.unigrams.slot_counts.sum())
 
     def trie(self, shard: int) -> NgramTrie:
         return map_structure(NgramTrie, locations.child(self.folder, f"trie-{shard}.arrow"))
 
 
 class TokenBlock:
-    """Some texts as token ids, with the two tokens before each, and the hash behind every ``RARE``."""
+    """Some texts as tokens, with the two tokens before each."""
 
     def __init__(self, texts: pa.Array, numbered: pd.Index):
         words = split_words(texts, BETWEEN_SPACES)
         vocabulary, places = words.numbered()
         hashes = hash_strings(vocabulary).view(np.int64)
         found = numbered.get_indexer(hashes)
-        ids = np.where(found < 0, RARE, found + FIRST_WORD)[places]
-        self.lengths, self.rare_hashes = words.counts + 1, hashes[places[ids == RARE]]
-        self.ids = np.insert(ids, offsets_of(words.counts)[1:], END)
-        self.contexts = np.roll(self.ids, 1)
-        self.earlier = np.where(self.contexts == END, END, np.roll(self.ids, 2))
+        tokens = np.where(found < 0, hashes, found + FIRST_WORD)[places]
+        self.lengths = words.counts + 1
+        self.tokens = np.insert(tokens, offsets_of(words.counts)[1:], END)
+        self.contexts = np.roll(self.tokens, 1)
+        self.earlier = np.where(self.contexts == END, END, np.roll(self.tokens, 2))
+
+
+def address_trigrams(unigrams: Unigrams, stride: int, rows: Sequence[np.ndarray]) -> list[Addressed]:
+    """Trigrams with one value each, for their shards. Hashes go in columns of their own, so that ids stay short."""
+    *trigrams, values = rows
+    addresses, ids = unigrams.shards_of(*trigrams[1:]) // stride, list(map(unigrams.ids, trigrams))
+    rare = (np.flatnonzero(column == RARE) for column in ids)
+    return [(addresses, [*ids, values]), *((addresses[at], [tokens[at]]) for tokens, at in zip(trigrams, rare))]
+
+
+def received_trigrams(columns: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
+    """The rows that ``address_trigrams`` sent, with the hashes written back into their places."""
+    for ids, hashes in zip(columns[:3], columns[4:], strict=True):
+        ids[ids == RARE] = hashes
+    return columns[:4]
 
 
 def fit_language_model(
@@ -110,8 +122,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole text of ``docs``, and write the model into the new ``folder``.
 
-    A null or empty text is one end token, a repeated row counts each time, and other columns are ignored. Words
-    that tie on their count get ids together or not at all. The model of an empty table gives every text the score 0.
+    A null or empty text is one end token, a repeated row counts each time, and other columns are ignored. The model
+    of an empty table gives every text the score 0.
     """
     spark = docs.sparkSession
     texts, folder = docs.select("text"), locations.new_folder(spark, folder)
@@ -120,10 +132,13 @@ def fit_language_model(
 
     first_stride, *later_strides = routing.strides(unigrams.shards)
     counts = texts.mapInArrow(functools.partial(_send_counts, model, routing.block_bytes, first_stride), MESSAGES)
+    if unigrams.distinct_rare:
+        counts = counts.union(_rare_successors(texts, model, routing.block_bytes, first_stride))
     for stride in later_strides:
         counts = pass_on(counts, functools.partial(_count_relay, model, stride))
     # Every shard gets a trie, even one that no n-gram falls to.
-    blanks = spark.range(unigrams.shards).select("id", F.lit(0), F.lit(Bundler().pack(*np.zeros((6, 0), np.int64))))
+    blank = Bundler().pack(*_NO_TRIGRAMS[1], *_NO_SUCCESSORS[1])
+    blanks = spark.range(unigrams.shards).select("id", F.lit(0), F.lit(blank))
     by_shard = counts.union(blanks).repartition(busy_partitions(spark), "address").sortWithinPartitions("address")
     written = by_shard.mapInArrow(functools.partial(_write_tries, model), "shard bigint")
     written.write.format("noop").mode("append").save()
@@ -144,40 +159,52 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 class _Tally:
     """Sums counts by key. Arrivals are merged as they pile up, so memory follows the distinct keys."""
 
-    def __init__(self):
-        self.pieces, self.waiting = [np.zeros((2, 0), np.int64)], 0
+    def __init__(self, key_columns: int = 1, key_of: Callable[..., np.ndarray] = np.asarray):
+        self.pieces, self.waiting, self.key_of = [np.zeros((key_columns + 1, 0), np.int64)], 0, key_of
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.pieces.append((keys, counts))
-        self.waiting += len(keys)
+    def add(self, *rows: np.ndarray) -> None:
+        self.pieces.append(rows)
+        self.waiting += len(rows[0])
         if self.waiting > max(_UNMERGED_KEYS, len(self.pieces[0][0])):
             self.totals()
 
-    def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        self.pieces, self.waiting = [_summed(*map(np.concatenate, zip(*self.pieces)))], 0
+    def totals(self) -> list[np.ndarray]:
+        self.pieces = [list(map(np.concatenate, zip(*self.pieces)))]
+        self.pieces, self.waiting = [_summed(self.key_of, self.pieces[0])], 0
         return self.pieces[0]
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys and their counts."""
+def _summed(key_of: Callable[..., np.ndarray], rows: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One row for each key, in their order. The last column holds the counts, and the others make the key."""
+    *columns, counts = rows
+    keys = key_of(*columns)
     order = np.argsort(keys)
     firsts = runs(keys[order])[0]
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    chosen = order[firsts]
+    return [*(column[chosen] for column in columns), np.add.reduceat(counts[order], firsts)]
 
 
 def _count_unigrams(texts: DataFrame, settings: ModelSettings) -> Unigrams:
     """Count all words exactly, and give ids to the most frequent."""
     partial = texts.mapInArrow(_count_words, "hash bigint, count bigint")
-    bound = min(settings.numbered_words, (1 << ID_BITS) - FIRST_WORD)
-    words, ends = most_frequent(partial.groupBy("hash").agg(F.sum("count").alias("count")), bound), texts.count()
-    counts = np.concatenate([[ends, words.other_count], words.rows["count"].to_numpy()])
+    counts = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
+    part_tokens, ends = max(1, settings.shard_tokens // _PARTS_PER_SHARD), texts.count()
+    by_slot = counts.groupBy(F.col("hash").bitwiseAND(SLOTS - 1))
+    slots, *sums = by_slot.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") >= part_tokens)).toArrow()
+    totals = np.zeros((3, SLOTS), np.int64)
+    totals[:, slots.to_numpy()] = [column.to_numpy() for column in sums]
+    totals[:2, END] += ends, ends > 0
+    slot_counts, slot_words, split_contexts = totals
+    words = most_frequent(counts, max(settings.numbered_words, int(split_contexts.sum())))
     return Unigrams(
         hashes=words.rows["hash"].to_numpy(),
-        counts=counts,
-        distinct=words.rows.num_rows + words.other_keys + (ends > 0),
+        counts=np.concatenate([[ends, 0], words.rows["count"].to_numpy()]),
+        distinct=int(slot_words.sum()),
         distinct_rare=words.other_keys,
-        shards=int(counts.sum()) // settings.shard_tokens + 1,
-        part_tokens=max(1, settings.shard_tokens // _PARTS_PER_SHARD),
+        shards=int(slot_counts.sum()) // settings.shard_tokens + 1,
+        part_tokens=part_tokens,
+        slot_counts=slot_counts,
+        slot_words=slot_words,
     )
 
 
@@ -196,36 +223,54 @@ def _send_counts(
     bundler, numbered = Bundler(), pd.Index(model.unigrams.hashes)
     for piece in slices(batches, block_bytes):
         block = TokenBlock(piece.column(0), numbered)
-        trigrams = np.unique(trigram_keys(block.earlier, block.contexts, block.ids), return_counts=True)
-        rare_words = np.unique(block.rare_hashes, return_counts=True)
-        yield bundler.deal(0, _addressed(model.unigrams, stride, trigrams, rare_words))
+        rows = [block.earlier, block.contexts, block.tokens, np.ones_like(block.tokens)]
+        trigrams = _summed(model.unigrams.trigram_keys, rows)
+        yield bundler.deal(0, [*address_trigrams(model.unigrams, stride, trigrams), _NO_SUCCESSORS])
+
+
+def _rare_successors(texts: DataFrame, model: LanguageModel, block_bytes: int, stride: int) -> DataFrame:
+    """Messages that tell each shard the whole count of the rare words that it predicts, as no broadcast does."""
+    locate = functools.partial(_locate_rare_words, model, block_bytes)
+    sightings = texts.mapInArrow(locate, "hash bigint, shard int")
+    words = sightings.groupBy("hash").agg(F.count("*").alias("count"), F.collect_set("shard").alias("shards"))
+    return words.mapInArrow(functools.partial(_send_rare_words, stride), MESSAGES)
+
+
+def _locate_rare_words(
+    model: LanguageModel, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    numbered = pd.Index(model.unigrams.hashes)
+    for piece in slices(batches, block_bytes):
+        block = TokenBlock(piece.column(0), numbered)
+        rare = np.flatnonzero(model.unigrams.is_rare(block.tokens))
+        shards = model.unigrams.shards_of(block.contexts[rare], block.tokens[rare])
+        yield pa.record_batch([block.tokens[rare], shards], ["hash", "shard"])
+
+
+def _send_rare_words(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bundler = Bundler()
+    for batch in batches:
+        shards, copies = batch["shards"].flatten().to_numpy(), batch["shards"].value_lengths().to_numpy()
+        words = (np.repeat(batch[name].to_numpy(), copies) for name in ("hash", "count"))
+        yield bundler.deal(0, [_NO_TRIGRAMS, (shards // stride, [shards, *words])])
 
 
 def _count_relay(model: LanguageModel, stride: int) -> Relay:
     def merge_and_narrow(_: int, columns: list[np.ndarray]) -> list[Addressed]:
-        earlier, contexts, successors, counts, *rare_words = columns
-        trigrams = _summed(trigram_keys(earlier, contexts, successors), counts)
-        return _addressed(model.unigrams, stride, trigrams, _summed(*rare_words))
+        *sent, shards, hashes, counts = columns
+        trigrams = _summed(model.unigrams.trigram_keys, received_trigrams(sent))
+        return [*address_trigrams(model.unigrams, stride, trigrams), (shards // stride, [shards, hashes, counts])]
 
     return merge_and_narrow
 
 
-def _addressed(unigrams: Unigrams, stride: int, trigrams: tuple, rare_words: tuple) -> list[Addressed]:
-    earlier, contexts, successors = trigram_words(trigrams[0])
-    shards = unigrams.shards_of(unigrams.roots(contexts, successors))
-    return [
-        (shards // stride, [earlier, contexts, successors, trigrams[1]]),
-        (unigrams.shards_of(rare_words[0]) // stride, rare_words),
-    ]
-
-
 def _write_tries(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bundler, base = Bundler(), model.unigrams.probabilities()
+    bundler = Bundler()
     for shard, arrived in by_address(batches):
-        trigrams, rare_words = _Tally(), _Tally()
-        for _, (earlier, contexts, successors, counts, *rare) in bundler.helpings(arrived):
-            trigrams.add(trigram_keys(earlier, contexts, successors), counts)
-            rare_words.add(*rare)
-        trie = NgramTrie.estimate(trigrams.totals(), rare_words.totals(), model.unigrams, base, model.smoothing)
+        trigrams, rare_successors = _Tally(3, model.unigrams.trigram_keys), _Tally()
+        for _, (*sent, _, hashes, counts) in bundler.helpings(arrived):
+            trigrams.add(*received_trigrams(sent))
+            rare_successors.add(hashes, counts)
+        trie = NgramTrie.estimate(trigrams.totals(), rare_successors.totals(), model.unigrams, model.smoothing)
         save_structure(trie, model.folder, f"trie-{shard}.arrow")
         yield pa.record_batch({"shard": [shard]})

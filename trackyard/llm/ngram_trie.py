@@ -7,8 +7,12 @@ A very frequent context is dealt into parts by successor, and no count crosses s
 own discounts back to its own successors. The one thing that it lacks is how often a history occurs in all parts
 together, but that is a bigram count, which the shard of the token before knows. That token is therefore charged the
 division in advance, and the sum over a text is exact.
+
+A token is a 64-bit number: the small id of a frequent word, or else the word's hash. Such a word is called *rare*.
+Each shard numbers the rare words of its own n-grams, so every word has its own bigrams and trigrams.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,8 +21,8 @@ from trackyard.llm.arrays import owners_of, runs, scramble
 from trackyard.llm.structures.elias_fano import MISSING, TrieLevel
 
 END, RARE, FIRST_WORD = range(3)
-ID_BITS = 21
-_ID_MASK = (1 << ID_BITS) - 1
+# A split context deals out its successors by their slot: the low bits of their hash.
+SLOTS = 1 << 16
 
 
 class Smoothing(NamedTuple):
@@ -33,8 +37,9 @@ class Smoothing(NamedTuple):
 class Unigrams(NamedTuple):
     """The tokens that have an id, by falling count, and the totals of the training text.
 
-    ``END`` closes a text and stands before its start. All other words share the id ``RARE`` within n-grams; the
-    shards keep their exact counts, by which they divide that class among themselves.
+    ``END`` closes a text and stands before its start. ``RARE`` is no token and has the count 0: it marks the place of
+    a word without an id. ``slot_counts`` and ``slot_words`` are the sightings and the distinct tokens of each slot.
+    Parts and shards follow from hashes alone, so it does not matter to the model which words have an id.
     """
 
     hashes: np.ndarray
@@ -43,37 +48,90 @@ class Unigrams(NamedTuple):
     distinct_rare: int
     shards: int
     part_tokens: int
+    slot_counts: np.ndarray
+    slot_words: np.ndarray
+
+    def smoothed(self, counts: np.ndarray, words: np.ndarray | int = 1) -> np.ndarray:
+        """The probability of tokens of that count: half a sighting is added to each, and to one unknown token."""
+        return (counts + 0.5 * words) / (self.slot_counts.sum() + 0.5 * (self.distinct + 1))
+
+    def slot_probabilities(self) -> np.ndarray:
+        """An unknown word may fall into any slot, so each has an equal share of the unknown token."""
+        return self.smoothed(self.slot_counts, self.slot_words + 1 / SLOTS)
 
-    def smoothed(self, counts: np.ndarray) -> np.ndarray:
-        """The probability of a token of that count: half a sighting is added to each, and to one unknown token."""
-        return (counts + 0.5) / (self.counts.sum() + 0.5 * (self.distinct + 1))
+    def is_rare(self, tokens: np.ndarray) -> np.ndarray:
+        return (tokens < 0) | (tokens >= len(self.counts))
 
-    def probabilities(self) -> np.ndarray:
-        weights = self.counts.astype(float)
-        weights[RARE] += 0.5 * self.distinct_rare
-        return self.smoothed(weights)
+    def ids(self, tokens: np.ndarray) -> np.ndarray:
+        return np.where(self.is_rare(tokens), RARE, tokens)
 
     def parts(self, contexts: np.ndarray) -> np.ndarray:
-        return self.counts[contexts] // self.part_tokens + 1
+        return self.counts[self.ids(contexts)] // self.part_tokens + 1
 
-    def roots(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """The key of the part of each context that predicts this successor."""
-        return contexts << ID_BITS | successors % self.parts(contexts)
+    def part_of(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """The part of each context that predicts this successor."""
+        return (self._hashes_of(successors) & SLOTS - 1) % self.parts(contexts)
 
-    def shards_of(self, keys: np.ndarray) -> np.ndarray:
+    def shards_of(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        keys = self._hashes_of(contexts) ^ self.part_of(contexts, successors)
         return ((scramble(keys) >> 32) * self.shards >> 32).astype(np.int32)
 
+    def trigram_keys(self, earlier: np.ndarray, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """Numbers that tell just these trigrams apart, and sort them by the ``ids`` of their contexts."""
+        return row_keys(*map(self._ranks, (contexts, earlier, successors)))
+
+    def _hashes_of(self, tokens: np.ndarray) -> np.ndarray:
+        by_id = np.concatenate([np.zeros(FIRST_WORD, np.int64), self.hashes])
+        return np.where(self.is_rare(tokens), tokens, by_id.take(tokens, mode="clip"))
+
+    def _ranks(self, tokens: np.ndarray) -> np.ndarray:
+        rare = np.flatnonzero(self.is_rare(tokens))
+        hashes, places = np.unique(tokens[rare], return_inverse=True)
+        ranks = tokens + (tokens > RARE) * len(hashes)
+        ranks[rare] = RARE + places
+        return ranks
+
 
-def trigram_keys(earlier: np.ndarray, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    return (contexts << ID_BITS | earlier) << ID_BITS | successors
+def row_keys(keys: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """One number for each row of non-negative columns, in their order. Keys that would overflow are renumbered."""
+    for column in columns:
+        width = int(column.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + width > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << width | column
+    return keys
 
 
-def trigram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> ID_BITS & _ID_MASK, keys >> 2 * ID_BITS, keys & _ID_MASK
+class Lexicon(NamedTuple):
+    """A shard's rare words by sorted hash, with the training count of those that it has as context or successor."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, trigrams: Sequence[np.ndarray], rare_successors: Sequence[np.ndarray], unigrams: Unigrams) -> Self:
+        *columns, counts = trigrams
+        hashes = np.unique(np.concatenate([tokens[unigrams.is_rare(tokens)] for tokens in columns]))
+        totals, own = np.zeros_like(hashes), unigrams.is_rare(columns[1])
+        # A rare context is never split, so all of its sightings are here.
+        np.add.at(totals, hashes.searchsorted(columns[1][own]), counts[own])
+        totals[hashes.searchsorted(rare_successors[0])] = rare_successors[1]
+        return cls(hashes, totals.astype(np.min_scalar_type(-1 - totals.max(initial=0))))
+
+    def labels(self, tokens: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+        """Ids stay, and the shard's rare words follow them. Any other word gets ``RARE``, which labels no node."""
+        labels, rare = unigrams.ids(tokens), np.flatnonzero(unigrams.is_rare(tokens))
+        if len(self.hashes):
+            places = self.hashes.searchsorted(tokens[rare], side="right") - 1
+            labels[rare] = np.where(self.hashes[places] == tokens[rare], len(unigrams.counts) + places, RARE)
+        return labels
+
+    def counts_by_label(self, unigrams: Unigrams) -> np.ndarray:
+        return np.concatenate([unigrams.counts, self.counts])
 
 
 class NgramTrie(NamedTuple):
-    """Four levels of quantised log10 values, and the exact counts of the shard's rare words by sorted hash.
+    """Four levels of quantised log10 values, and the lexicon that labels their nodes.
 
     Below a context, with its back-off weight, hang its ``successors``, with their probabilities, and its
     ``histories``: the words before it, with the pair's back-off weight. Below a history hang its ``trigrams``.
@@ -84,41 +142,40 @@ class NgramTrie(NamedTuple):
     successors: TrieLevel
     histories: TrieLevel
     trigrams: TrieLevel
-    rare_hashes: np.ndarray
-    rare_counts: np.ndarray
+    lexicon: Lexicon
 
     @classmethod
     def estimate(
         cls,
-        trigrams: tuple[np.ndarray, np.ndarray],
-        rare_words: tuple[np.ndarray, np.ndarray],
+        trigrams: Sequence[np.ndarray],
+        rare_successors: Sequence[np.ndarray],
         unigrams: Unigrams,
-        base: np.ndarray,
         smoothing: Smoothing,
     ) -> Self:
-        """The trie for sorted distinct keys with their counts. ``base`` is the unigram probability of each id."""
-        keys, counts = trigrams
-        earlier, contexts, words = trigram_words(keys)
-        roots = unigrams.roots(contexts, words)
-        order = np.argsort(roots, kind="stable")
+        """The trie for distinct trigrams with their counts, given the hash and whole count of each rare successor."""
+        lexicon, (*columns, counts) = Lexicon.of(trigrams, rare_successors, unigrams), trigrams
+        earlier, contexts, words = (lexicon.labels(tokens, unigrams) for tokens in columns)
+        word_counts, slots = lexicon.counts_by_label(unigrams), unigrams.slot_probabilities()
+        roots = contexts * SLOTS + unigrams.part_of(*columns[1:])
+        order = np.argsort(row_keys(roots, earlier, words))
         roots, earlier, words, counts = roots[order], earlier[order], words[order], counts[order]
         root_firsts, root_sizes = runs(roots)
         roots, root_of = roots[root_firsts], owners_of(root_sizes)
 
-        parts, base_share = unigrams.parts(roots >> ID_BITS), np.ones(len(roots))
+        parts, base_share = unigrams.parts(roots // SLOTS), np.ones(len(roots))
         for root in np.flatnonzero(parts > 1):
-            base_share[root] = base[roots[root] & _ID_MASK :: parts[root]].sum()
-        sightings = unigrams.counts[roots >> ID_BITS] + smoothing.bigram_strength
+            base_share[root] = slots[roots[root] % SLOTS :: parts[root]].sum()
+        sightings = word_counts[roots // SLOTS] + smoothing.bigram_strength
         share = (np.bincount(root_of, counts) + smoothing.bigram_strength * base_share) / sightings
 
-        pairs, pair_of = np.unique(root_of << ID_BITS | words, return_inverse=True)
-        pair_roots, pair_words, pair_counts = pairs >> ID_BITS, pairs & _ID_MASK, np.bincount(pair_of, counts)
+        pairs, pair_of = np.unique(root_of * len(word_counts) + words, return_inverse=True)
+        (pair_roots, pair_words), pair_counts = np.divmod(pairs, len(word_counts)), np.bincount(pair_of, counts)
         first_pairs, fan_out = runs(pair_roots)
         back_off = (smoothing.bigram_strength + smoothing.bigram_discount * fan_out / base_share) / sightings
         bigram = (pair_counts - smoothing.bigram_discount) / sightings[pair_roots]
-        bigram += back_off[pair_roots] * base[pair_words]
+        bigram += back_off[pair_roots] * unigrams.smoothed(word_counts[pair_words])
 
-        firsts, fan_out = runs(root_of << ID_BITS | earlier)
+        firsts, fan_out = runs(row_keys(root_of, earlier))
         history_of, history_roots, strength = owners_of(fan_out), root_of[firsts], smoothing.trigram_strength
         sightings = np.bincount(history_of, counts) * (parts[history_roots] == 1) + strength
         history_back_off = (strength + smoothing.trigram_discount * fan_out / share[history_roots]) / sightings
@@ -131,31 +188,28 @@ class NgramTrie(NamedTuple):
             TrieLevel.of(pair_roots, pair_words, np.log10(bigram) + advance, len(roots)),
             TrieLevel.of(history_roots, earlier[firsts], np.log10(history_back_off), len(roots)),
             TrieLevel.of(history_of, pair_of - first_pairs[root_of], np.log10(trigram) + advance[pair_of], len(firsts)),
-            *rare_words,
+            lexicon,
         )
 
-    def log_probabilities(
-        self, keys: np.ndarray, unigrams: Unigrams, log_base: np.ndarray, smoothing: Smoothing
-    ) -> np.ndarray:
-        """What each trigram adds to the log10 probability of its text, by the longest n-gram that the trie holds."""
-        earlier, contexts, words = trigram_words(keys)
-        roots, _ = self.contexts.children(np.zeros_like(keys), unigrams.roots(contexts, words))
+    def gains(self, trigrams: Sequence[np.ndarray], unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:
+        """What each trigram adds to its text's log10 unigram probability, by the longest n-gram that the trie holds."""
+        earlier, contexts, words = (self.lexicon.labels(tokens, unigrams) for tokens in trigrams)
+        roots, _ = self.contexts.children(np.zeros_like(words), contexts * SLOTS + unigrams.part_of(*trigrams[1:]))
         pairs, ranks = self.successors.children(roots, words)
         histories, _ = self.histories.children(roots, earlier)
         triples, _ = self.trigrams.children(histories, ranks)
 
-        unseen = -np.log10(1 + unigrams.counts[contexts] / smoothing.bigram_strength)
-        bigram = _values_or(self.successors, pairs, _values_or(self.contexts, roots, unseen) + log_base[words])
-        backed_off = _values_or(self.histories, histories, np.zeros(len(keys))) + bigram
+        word_counts = self.lexicon.counts_by_label(unigrams)
+        log_base = np.log10(unigrams.smoothed(word_counts[words]))
+        unseen = -np.log10(1 + word_counts[contexts] / smoothing.bigram_strength)
+        bigram = _values_or(self.successors, pairs, _values_or(self.contexts, roots, unseen) + log_base)
+        backed_off = _values_or(self.histories, histories, np.zeros(len(words))) + bigram
         opening = (contexts == END) * _advance(END, unigrams.counts[END], unigrams, smoothing)
-        return opening + _values_or(self.trigrams, triples, backed_off)
-
-    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The training count of each rare word, 0 for an unknown one."""
-        if not len(self.rare_hashes):
-            return np.zeros_like(hashes)
-        places = np.searchsorted(self.rare_hashes, hashes, side="right") - 1
-        return self.rare_counts[places] * (self.rare_hashes[places] == hashes)
+        return opening + _values_or(self.trigrams, triples, backed_off) - log_base
+
+    def counts_of(self, contexts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+        """The training count of each context that falls to this shard, 0 for an unknown word."""
+        return self.lexicon.counts_by_label(unigrams)[self.lexicon.labels(contexts, unigrams)]
 
 
 def _advance(contexts: np.ndarray, history_counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Scoring texts with a sharded language model, without moving either the texts or the tries.
 
-Each block of texts sends its trigrams, as ids, to the shards that own them. A task memory-maps one trie after the
+Each block of texts sends its trigrams, as numbers, to the shards that own them. A task memory-maps one trie after the
 other and sends back one sum for each text. Questions and answers take as many relays as the training counts did.
 An *asker* is the number of a text: its task, its block in that task, and its row in that block.
 """
@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from trackyard.llm.arrays import owners_of, runs, scramble
 from trackyard.llm.batches import select_for_step, slices
 from trackyard.llm.bundles import MESSAGES, Addressed, Bundler, Relay, messages, pass_on
-from trackyard.llm.language_model import LanguageModel, Routing, TokenBlock
-from trackyard.llm.ngram_trie import END, RARE, Unigrams, trigram_keys, trigram_words
+from trackyard.llm.language_model import LanguageModel, Routing, TokenBlock, address_trigrams, received_trigrams
+from trackyard.llm.ngram_trie import END, RARE
 
 _SCORES = StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
 _ROW_BITS = _BLOCK_BITS = 20
@@ -66,43 +66,38 @@ def _ask(
 ) -> Iterator[pa.RecordBatch]:
     """Each block's questions. Its rows, with what is known without asking, travel under a negative address."""
     unigrams, bundler = model.unigrams, Bundler()
-    numbered, log_base = pd.Index(unigrams.hashes), np.log10(unigrams.probabilities())
+    numbered, log_base = pd.Index(unigrams.hashes), np.log10(unigrams.smoothed(unigrams.counts))
     log_base[RARE] = 0
     for number, piece in enumerate(slices(batches, block_bytes), TaskContext.get().partitionId() << _BLOCK_BITS):
         block = TokenBlock(piece.column(0), numbered)
-        rows, is_rare = owners_of(block.lengths), block.ids == RARE
-        askers = number << _ROW_BITS | rows
-        columns = [askers, block.earlier, block.contexts, block.ids, askers[is_rare], block.rare_hashes]
-        yield bundler.deal(number, _questions(unigrams, stride, columns))
+        rows, ids = owners_of(block.lengths), unigrams.ids(block.tokens)
+        questions = [block.earlier, block.contexts, block.tokens, number << _ROW_BITS | rows]
+        yield bundler.deal(number, address_trigrams(unigrams, stride, questions))
 
-        known = block.lengths - np.bincount(rows[is_rare], minlength=piece.num_rows) - (unigrams.counts[END] == 0)
-        base = np.bincount(rows, log_base[block.ids])
+        known = block.lengths - np.bincount(rows[ids == RARE], minlength=piece.num_rows) - (unigrams.counts[END] == 0)
+        base = np.bincount(rows, log_base[ids])
         own = pa.record_batch([*(piece.column(place) for place in carried), block.lengths, known, base, base], names)
         yield messages([~number], number, [_serialised(own)])
 
 
-def _questions(unigrams: Unigrams, stride: int, columns: list[np.ndarray]) -> list[Addressed]:
-    _, _, contexts, successors, _, rare_hashes = columns
-    shards = unigrams.shards_of(unigrams.roots(contexts, successors))
-    return [(shards // stride, columns[:4]), (unigrams.shards_of(rare_hashes) // stride, columns[4:])]
-
-
 def _question_relay(model: LanguageModel, stride: int) -> Relay:
-    return lambda _, columns: _questions(model.unigrams, stride, columns)
+    return lambda _, columns: address_trigrams(model.unigrams, stride, received_trigrams(columns))
 
 
 def _answerer(model: LanguageModel, stride: int | None) -> Relay:
-    """Tells each text what the shard's contexts add to its score, and the counts of its rare words."""
-    log_base, trie_of = np.log10(model.unigrams.probabilities()), functools.lru_cache(1)(model.trie)
+    """Tells each text what the shard's contexts add to its score, and the counts of the rare words among them."""
+    unigrams, trie_of = model.unigrams, functools.lru_cache(1)(model.trie)
 
     def answer(shard: int, columns: list[np.ndarray]) -> Sequence[Addressed]:
-        askers, earlier, contexts, successors, rare_askers, rare_hashes = columns
-        keys, places = np.unique(trigram_keys(earlier, contexts, successors), return_inverse=True)
-        logs = trie_of(shard).log_probabilities(keys, model.unigrams, log_base, model.smoothing)
-        firsts = runs(askers)[0]
-        gains = np.add.reduceat((logs - log_base[trigram_words(keys)[2]])[places], firsts)
-        sums = np.rint(gains * _FIXED_POINT).astype(np.int64)
-        return _answer_relay(stride)(shard, [askers[firsts], sums, rare_askers, trie_of(shard).counts_of(rare_hashes)])
+        *trigrams, askers = received_trigrams(columns)
+        keys, places = np.unique(unigrams.trigram_keys(*trigrams), return_inverse=True)
+        chosen = np.empty_like(keys)
+        chosen[places] = np.arange(len(places))
+        gains = trie_of(shard).gains([tokens[chosen] for tokens in trigrams], unigrams, model.smoothing)
+        firsts, is_rare = runs(askers)[0], unigrams.is_rare(trigrams[1])
+        sums = np.rint(np.add.reduceat(gains[places], firsts) * _FIXED_POINT).astype(np.int64)
+        rare_counts = trie_of(shard).counts_of(trigrams[1][is_rare], unigrams)
+        return _answer_relay(stride)(shard, [askers[firsts], sums, askers[is_rare], rare_counts])
 
     return answer
 
