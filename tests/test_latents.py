@@ -61,6 +61,13 @@ def test_clips_with_few_candidates_get_them_all(frame):
     assert recall_of(sound_similarity.similar_clips(frame(CLIP_LATENTS, rows)).collect(), vectors, tracks) == 1
 
 
+def test_similar_clips_are_sought_until_the_audit_finds_nine_in_ten(frame, monkeypatch):
+    audits, vectors = [0.89, 0.9], blobs(12, 3, seed=1)
+    monkeypatch.setattr(neighbours, "_recall", lambda best, bars: audits.pop(0))
+    found = sound_similarity.similar_clips(frame(CLIP_LATENTS, clip_rows(vectors))).collect()
+    assert not audits and recall_of(found, vectors, list(range(12))) >= 0.9
+
+
 @pytest.mark.parametrize("case", ["even", "shapeless", "hot vector", "hot track", "nearly one track"])
 def test_neighbours_through_several_levels_of_cells(spark, case):
     vectors, owners = blobs(1500, 30, seed=2), [f"t{n // 4}" for n in range(1500)]

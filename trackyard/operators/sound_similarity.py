@@ -33,10 +33,10 @@ def track_vectors(latents: DataFrame) -> DataFrame:
 
 
 def similar_clips(latents: DataFrame, count: int = 5) -> DataFrame:
-    """For every clip, about the ``count`` most similar clips of other tracks: 85% of them by the audit."""
+    """For every clip, about the ``count`` most similar clips of other tracks: 90% of them by the audit."""
     clips = usable_latents(latents).where(has_direction(F.col("latent")))
     points = clips.select("clip_id", F.lit(0), "track_name", "latent").toDF("id", "scope", "owner", "vector")
-    found = nearest_neighbours(points, points, count, recall=0.85, tolerance=1e-4)
+    found = nearest_neighbours(points, points, count, recall=0.9, tolerance=1e-4)
     return found.toDF("clip_id", "place", "neighbour_id", "similarity")
 
 
