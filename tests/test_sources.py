@@ -16,6 +16,7 @@ from trackyard.errors import InputError
 from trackyard.jobs.catalogue import score_matches
 from trackyard.jobs.outputs import JobOutput
 from trackyard.sources import locations, schemas, versions
+from trackyard.sources.csv_files import read_csv
 from trackyard.sources.folders import list_folders, with_contents, write_files
 from trackyard.sources.scratch import SINGLE_MACHINE_FOLDER, materialize, scratch_path, scratch_scope
 from trackyard.sources.tables import read_table
@@ -49,6 +50,17 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path):
     assert [row.titulo for row in sorted(songs.collect())] == [str(n) for n in range(2000)]
 
 
+@pytest.mark.parametrize(("ending", "blanks"), [("\r\n", [""]), ("\r\n", ["", " ", " "]), ("\n", ["", "\t", "\r"])])
+def test_blank_lines_leave_a_csv_file_to_many_tasks(spark, settings, tmp_path, ending, blanks):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = ["date,rank,song,artist,weeks-on-board", *(f"2021-11-06,{rank},Up,Bo,1" for rank in range(1000))]
+    (tmp_path / "weekly.csv").write_bytes(ending.join([*lines[:500], *blanks, *lines[500:], ""]).encode())
+    rows = read_csv(spark, str(tmp_path), schemas.WEEKLY_CHART, malformed_column="line")
+    assert rows.rdd.getNumPartitions() > 4
+    expected = [*((rank, "Up", None) for rank in range(1000)), *((None, None, blank) for blank in blanks if blank)]
+    assert_rows(rows.select("chart_rank", "song", "line"), expected)
+
+
 def test_csv_keeps_microseconds(spark, output):
     rows = [(1, datetime(2025, 3, 9, 2, 30, 0, 1))]
     times = spark.createDataFrame(rows, "n int, at timestamp_ntz")
@@ -101,6 +113,7 @@ def test_json_lines_are_read_with_the_declared_schema(spark, tmp_path):
         ("blank.csv", b"", "has no header"),
         ("other.csv", b"Titulo,Ano\na,1\n", "lacks the column.* autor"),
         ("typed.csv", b"row_id,Titulo,Autor\nfirst,a,b\n", "typed.csv' is unreadable"),
+        ("spaces.csv", b"Titulo,Autor\na,b\n \n", "spaces.csv' is unreadable"),
         ("quote.csv", b'Titulo,Autor\n"a,b\nc,d\n"e,f\n', "quote.csv' is unreadable: a quote is never closed"),
         ("other.json", b'{"row_id": 1, "titulo": "a"}\n', "lacks the column.* autor"),
         ("text.parquet", b"this is no Parquet file", "text.parquet' is unreadable"),

@@ -31,6 +31,9 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _OPENS_FIELD = rf'(?:\A|,)"{_QUOTED_TEXT}\z'
 _CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'
 
+# A line of only white space, which Spark's CSV reader skips unless it reads the file whole.
+_BLANK = r"\A[\x00- ]+\z"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -55,10 +58,11 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 class _Layout(NamedTuple):
-    """A file's first line, and whether any of its fields spans lines."""
+    """A file's first line, whether any of its fields spans lines, and whether a line holds only white space."""
 
     header: str
     spans_lines: bool
+    has_blanks: bool
 
 
 def read_csv(spark: SparkSession, location: str, table: Table, malformed_column: str | None = None) -> DataFrame:
@@ -67,7 +71,7 @@ def read_csv(spark: SparkSession, location: str, table: Table, malformed_column:
     Columns may come in any order, extra ones are ignored, and line endings may differ between files. An absent
     ``row_id`` is made from the line order; other absent optional columns are null. A line that does not fit the
     declared types, or leaves a quote open, stops the read, unless ``malformed_column`` names a column to receive
-    its text.
+    its text. An empty line is skipped, but a line of white space is a row of one field.
     """
     files = defaultdict(list)
     for file in _inspect(spark, location):
@@ -76,7 +80,7 @@ def read_csv(spark: SparkSession, location: str, table: Table, malformed_column:
             raise InputError(f"The CSV file '{path}' is unreadable: it is not encoded as UTF-8.")
         if file.quote_left_open and not malformed_column:
             raise InputError(f"The CSV file '{path}' is unreadable: a quote is never closed.")
-        layout = _Layout(file.header, file.spans_lines and not file.quote_left_open)
+        layout = _Layout(file.header, file.spans_lines and not file.quote_left_open, file.has_blanks)
         files[layout].append(escaped(path))
     if not files:
         raise InputError(f"The CSV at '{location}' is unreadable: it has no header.")
@@ -110,15 +114,25 @@ def _read_alike(
         (F.col(_quoted(spelling[name])) if name in spelling else F.lit(None).cast(kind)).alias(name)
         for name, kind in table.columns.items()
     )
-    return reader.schema(schema).load(paths).select(*columns, *extra)
+    rows = reader.schema(schema).load(paths)
+    if layout.has_blanks and not layout.spans_lines:
+        first, *others = (kinds.get(name, "string") for name in _header_names(layout))
+        fits, line, null = first == "string" and not others, F.col("value"), F.lit(None)
+        if not fits and not malformed_column:
+            raise InputError(f"The CSV at '{paths[0]}' is unreadable: a line holds only white space.")
+        fields = [line.try_cast(first), *map(null.cast, others), *(null if fits else line for _ in extra)]
+        blanks = spark.read.text(paths, lineSep=line_ending).where(line.rlike(_BLANK))
+        named = (field.alias(name) for field, name in zip(fields, _header_names(layout) + extra, strict=True))
+        rows = rows.unionByName(blanks.select(*named), allowMissingColumns=True)
+    return rows.select(*columns, *extra)
 
 
 def _inspect(spark: SparkSession, location: str) -> list[Row]:
     """One row of facts for each file that is not empty, from one parallel pass over all lines.
 
     Lines with an odd number of quotes must take turns at opening and at closing a field. Where they don't, a quote
-    was left open, and reading on to the next one would swallow the rows in between. A blank line counts as
-    spanning, since Spark keeps it only when it reads a file whole.
+    was left open, and reading on to the next one would swallow the rows in between. A lone carriage return is an
+    empty line in a file with CRLF endings, and white space in any other.
     """
     line = F.col("value")
     is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
@@ -129,7 +143,8 @@ def _inspect(spark: SparkSession, location: str) -> list[Row]:
     summary = lines.groupBy("path", F.when(is_odd, F.col("place")).alias("odd_place")).agg(
         F.min(F.struct("place", line)).alias("first"),
         F.bool_or(~F.is_valid_utf8(line)).alias("garbled"),
-        F.bool_or(line.rlike(r"\A[\x00- ]+\z")).alias("blank"),
+        F.bool_or(line.rlike(_BLANK) & (line != "\r")).alias("blank"),
+        F.bool_or(line == "\r").alias("lone_return"),
         F.bool_or(is_odd & line.rlike(_OPENS_FIELD)).alias("opens"),
         F.bool_or(is_odd & line.rlike(_CLOSES_FIELD)).alias("closes"),
     )
@@ -137,10 +152,12 @@ def _inspect(spark: SparkSession, location: str) -> list[Row]:
     in_turn = F.isnull("odd_place") | F.when(turn % 2 == 1, F.col("opens")).otherwise(F.col("closes"))
     paired = F.bool_and("in_turn") & (F.count("odd_place") % 2 == 0)
     files = summary.withColumn("in_turn", in_turn).groupBy("path")
+    header = F.min("first")["value"]
     facts = files.agg(
-        F.min("first")["value"].alias("header"),
+        header.alias("header"),
         F.bool_or("garbled").alias("garbled"),
-        (F.bool_or("opens") | F.bool_or("blank")).alias("spans_lines"),
+        F.bool_or("opens").alias("spans_lines"),
+        (F.bool_or("blank") | (F.bool_or("lone_return") & ~header.endswith("\r"))).alias("has_blanks"),
         (F.bool_or("opens") & ~paired).alias("quote_left_open"),
     )
     return sorted(facts.collect())
