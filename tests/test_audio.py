@@ -14,6 +14,7 @@ from tests.builders import csv_rows, play, wav_bytes, write_tables
 from tests.comparison import assert_rows, rows_of
 from trackyard.errors import InputError
 from trackyard.functions import codecs
+from trackyard.functions.encoding import spectral_summary
 from trackyard.jobs import audio as jobs
 from trackyard.jobs.latents import encode_clips
 from trackyard.operators import audio
@@ -180,6 +181,17 @@ def test_encoder_places_like_sounds_together(frame):
     assert low.shape == (64,) and 5 * np.linalg.norm(low - low_again) < np.linalg.norm(low - high)
 
 
+def test_the_default_encoder_leaves_python_only_the_spectra_and_equals_its_plain_form(spark, store):
+    files = spark.read.parquet(f"{store}/stored_files.parquet")
+    native, plain = audio.encoded_clips(files), audio.encoded_clips(files, lambda *clip: spectral_summary(*clip))
+    plan = native._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "SQRT" in plan and plan.count("MapInArrow") == 1
+    found, expected = ({(row.file_id, row.clip_no): row for row in clips.collect()} for clips in (native, plain))
+    assert native.dtypes == plain.dtypes and found.keys() == expected.keys()
+    for clip, row in expected.items():
+        assert found[clip].problem == row.problem and found[clip].latent == pytest.approx(row.latent)
+
+
 def test_encoding_saves_arrays_and_lists_failures(spark, store, output):
     result = encode_clips(spark, listing=f"{store}/stored_files.parquet", output=output)
     for row in result.rows.where("problem IS NULL").collect():

@@ -2,38 +2,82 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import wave
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from trackyard.conventions import LATENT_SIZE
 from trackyard.functions.per_value import per_value
 from trackyard.functions.wav import FULL_SCALE
+from trackyard.functions.wav import samples as cut_samples
 
 # Takes mono samples between -1 and 1 and their rate; raises ValueError for a clip it cannot encode.
 Encoder = Callable[[np.ndarray, int], np.ndarray]
 
+_BANDS = LATENT_SIZE // 2
+_SHORTEST_WINDOW = 4 * _BANDS
 _WINDOW_SECONDS = 0.128
 _QUIETEST_POWER = 1e-10
+_TOO_SHORT = "too_short"
+_POWERS = pa.list_(pa.list_(pa.float64()))
 
 
 def spectral_summary(samples: np.ndarray, sample_rate: int) -> np.ndarray:
     """An encoder that needs no trained model: mean and spread over time of the log power in 32 mel bands."""
-    bands = LATENT_SIZE // 2
-    window = max(4 * bands, round(_WINDOW_SECONDS * sample_rate))
+    window = max(_SHORTEST_WINDOW, round(_WINDOW_SECONDS * sample_rate))
     if len(samples) < window:
-        raise ValueError("too_short")
-    frames = np.lib.stride_tricks.sliding_window_view(samples, window)[:: window // 2]
-    power = np.abs(np.fft.rfft(frames * np.hanning(window)) / window) ** 2
-    mels = np.log1p(np.fft.rfftfreq(window, 1 / sample_rate) / 700)
-    triangles = np.maximum(0, 1 - np.abs(mels[:, None] / mels[-1] * (bands + 1) - np.arange(1, bands + 1)))
-    loudness = np.log10(1 + power @ triangles / _QUIETEST_POWER)
+        raise ValueError(_TOO_SHORT)
+    windows = np.lib.stride_tricks.sliding_window_view(samples, window)[:: window // 2]
+    loudness = np.log10(1 + _band_powers(windows, sample_rate) / _QUIETEST_POWER)
     return np.concatenate([loudness.mean(axis=0), loudness.std(axis=0)])
 
 
+def analysis_windows(wav: Column, layout: Column) -> Column:
+    """The samples of each window that ``spectral_summary`` looks at; null for a clip that is shorter than one."""
+    window = F.greatest(F.lit(_SHORTEST_WINDOW), F.round(_WINDOW_SECONDS * layout["sample_rate"])).cast("bigint")
+    starts = F.when(layout["frames"] >= window, F.sequence(F.lit(0), layout["frames"] - window, F.floor(window / 2)))
+    return _let(wav, lambda data: F.transform(starts, lambda start: cut_samples(data, layout, start, window)))
+
+
+def measure_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each clip's ``windows`` and ``layout`` by its ``powers``: for each mel band, one in every window."""
+
+    def powers(windows: pa.Scalar, layout: dict) -> list[np.ndarray]:
+        frames = np.frombuffer(b"".join(windows.as_py()), "<i2").reshape(len(windows), -1, layout["channels"])
+        return list(_band_powers(frames.mean(axis=2) / FULL_SCALE, layout["sample_rate"]).T.copy())
+
+    for batch in batches:
+        clips = zip(batch["windows"], batch["layout"].to_pylist())
+        measured = pa.array([powers(*clip) if clip[0].is_valid else None for clip in clips], _POWERS)
+        yield batch.drop_columns(["windows", "layout"]).append_column("powers", measured)
+
+
+def summarise_bands(powers: Column) -> Column:
+    """What ``encode_clip`` gives for ``spectral_summary``. A clip's powers lie in one row, so nothing is shuffled."""
+
+    def moments(band: Column) -> Column:
+        def with_spread(mean: Column) -> Column:
+            squares = F.transform(band, lambda value: (value - mean) * (value - mean))
+            return F.struct(mean.alias("mean"), F.sqrt(_total(squares) / F.size(band)).alias("spread"))
+
+        return _let(_total(band) / F.size(band), with_spread)
+
+    def loudness_moments(band: Column) -> Column:
+        return _let(F.transform(band, lambda power: F.log10(1 + power / _QUIETEST_POWER)), moments)
+
+    def outcome(bands: Column) -> Column:
+        latent = F.concat(bands["mean"], bands["spread"]).cast("array<float>")
+        return F.struct(latent.alias("latent"), F.when(bands.isNull(), _TOO_SHORT).alias("problem"))
+
+    return _let(F.transform(powers, loudness_moments), outcome)
+
+
 def encode_clip(wav: Column, encoder: Encoder) -> Column:
     """For a playable clip, a struct of its ``latent`` and, where it has none, the ``problem``; null for null."""
 
@@ -50,3 +94,23 @@ def encode_clip(wav: Column, encoder: Encoder) -> Column:
         return (latent, None) if np.isfinite(latent).all() else (None, "not_finite")
 
     return per_value(wav, encode_one, "latent array<float>, problem string")
+
+
+def _band_powers(windows: np.ndarray, sample_rate: int) -> np.ndarray:
+    window = windows.shape[1]
+    return np.abs(np.fft.rfft(windows * np.hanning(window)) / window) ** 2 @ _mel_triangles(window, sample_rate)
+
+
+@functools.lru_cache(8)
+def _mel_triangles(window: int, sample_rate: int) -> np.ndarray:
+    mels = np.log1p(np.fft.rfftfreq(window, 1 / sample_rate) / 700)
+    return np.maximum(0, 1 - np.abs(mels[:, None] / mels[-1] * (_BANDS + 1) - np.arange(1, _BANDS + 1)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Work ``value`` out once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.conventions import CLIP_MARKER, CLIP_SECONDS, HEAD_SECONDS, ONSET_RATE
-from trackyard.functions import codecs, wav
+from trackyard.functions import codecs, encoding, wav
 from trackyard.functions.encoding import Encoder, encode_clip, spectral_summary
 from trackyard.functions.names import before_last_dot, clip_name, without_temp_prefix
 from trackyard.operators.beat_tracking import beat_frames
@@ -112,7 +112,10 @@ def with_latents(named: DataFrame, encoder: Encoder = spectral_summary) -> DataF
 
     ``problem`` tells what kept a clip, or its whole file, from getting a latent.
     """
-    encoded = named.withColumn("encoded", encode_clip(F.col("wav"), encoder))
+    if encoder is spectral_summary:
+        encoded = _spectral_summaries(named)
+    else:
+        encoded = named.withColumn("encoded", encode_clip(F.col("wav"), encoder))
     results = {
         "npy_name": clip_name(F.col("track_name"), F.col("clip_no"), ".npy"),
         "latent": F.col("encoded.latent"),
@@ -155,6 +158,15 @@ def _checksum_and_file() -> tuple[Column, Column]:
     return F.sha2("pcm", 256).alias("pcm_sha256"), playable.alias("wav")
 
 
+def _spectral_summaries(named: DataFrame) -> DataFrame:
+    """The clips ``encoded`` by the default encoder. Only the FFT and the mel product are left to Python."""
+    windows = encoding.analysis_windows(F.col("wav"), F.col("layout"))
+    cut = named.withColumn("layout", wav.layout("wav")).withColumn("windows", windows).drop("wav")
+    schema = f"{named.drop('wav').schema.toDDL()}, powers array<array<double>>"
+    measured = cut.mapInArrow(encoding.measure_bands, schema)
+    return measured.withColumn("encoded", encoding.summarise_bands(F.col("powers"))).drop("powers")
+
+
 def _levels(files: DataFrame, rate: int) -> DataFrame:
     """The mean absolute ``levels`` of all whole blocks, in pieces that begin with the last block of the one before."""
     size, frames = F.col("block_frames"), F.col("layout.frames")
