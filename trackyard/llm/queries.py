@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackyard.llm import decontamination, quality_rules, sharding, simhash, tokens
+from trackyard.llm import alignment, decontamination, minhash, quality_rules, sharding, simhash, tokens
 from trackyard.llm.language_model import fit_language_model
 from trackyard.llm.quality_network import fit_quality_network, score_quality
 from trackyard.llm.text_scores import score_texts
@@ -173,6 +173,49 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word pairs, and the least id that it reaches by similarities of 80% or more."""
+    groups = minhash.similar_groups(_documents(spark, data_dir), minhash.MinHashSettings(shingle_words=2))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+SIMILAR_DOCUMENTS_SQL = r"""
+WITH RECURSIVE parsed AS (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS MATERIALIZED (
+    SELECT row_no, doc_id,
+           if(len(words) < 2, words,
+              list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS pairs
+    FROM parsed
+), held AS (SELECT row_no, len(pairs) AS size, unnest(pairs) AS pair FROM sets
+), links AS MATERIALIZED (
+    SELECT one.row_no AS source, other.row_no AS target FROM held one JOIN held other USING (pair)
+    WHERE 100 * least(one.size, other.size) >= 80 * greatest(one.size, other.size)
+    GROUP BY one.row_no, other.row_no, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT row_no, doc_id FROM sets UNION SELECT target, doc_id FROM reached JOIN links ON source = row_no
+)
+SELECT sets.doc_id, len(pairs) AS n_shingles, component_id, sets.doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM sets JOIN (SELECT row_no, min(doc_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
+"""
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, their groups and links, and how usual those are in the corpus."""
+    aligned = alignment.align_tokens(_documents(spark, data_dir), alignment.load_tokenizer_pair(spark), ["doc_id"])
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "links"}
+    aligned = aligned.withColumns({name: F.size(column).cast("bigint") for name, column in counted.items()})
+    listed = alignment.with_group_listing(aligned, ["doc_id", *counted, "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("listing", 256)).otherwise("")
+    linked = materialize(listed.withColumn("groups_sha256", digest).drop("listing"))
+    scored = alignment.score_links(linked, alignment.count_links(linked), ["doc_id", *counted, "groups_sha256"])
+    return scored.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_corpus_table(spark, data_dir, "documents").select("doc_id", F.col("text").cast("string"))
 
