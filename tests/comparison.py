@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, list(zip(*(column.to_pylist() for column in expected.columns))))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def nodes(plan: str, kind: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {kind}\b", plan, re.MULTILINE))
+
+
 def edit_distance(left: str, right: str) -> int:
     """Insertions, deletions and substitutions, by the full table."""
     above = range(len(right) + 1)

@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import edge_rows
 from tests.builders import ALL_TABLES, arrow_table, write_tables
+from tests.comparison import plan_of
 from trackyard.session import build_session
 
 
@@ -13,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows up any step that mistakes a zoneless timestamp for a local one.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -37,6 +40,11 @@ def medium_tables():
     return sample_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return sample_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def edge_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("edge"), **edge_rows.TABLES)
@@ -74,6 +82,23 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that gains the plan of everything that is written during the test."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments):
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments)
+
+        return record_and_write
+
+    for method in ("save", "parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "out")
