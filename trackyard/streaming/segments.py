@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackyard.algorithms.membership import possibly_among
 from trackyard.conventions import CLIP_SECONDS
 from trackyard.jobs.outputs import JobResult
 from trackyard.operators.rhythm import measured
 from trackyard.sources.schemas import ONSET_FRAMES
+from trackyard.sources.scratch import materialize_counted, scratch_scope
+from trackyard.streaming.frame_store import SEGMENT, FrameLayout, FrameStore
 from trackyard.streaming.runner import read_stream, run_stream, stream_result
-from trackyard.streaming.sink import MergeRules
+from trackyard.streaming.sink import MergedTable, MergeRules
 
-_SEGMENT = ["track_id", "clip_no"]
-TRACK_FRAMES = MergeRules(
-    "track_frames", "track_id bigint, clip_no bigint, t double, strength double", {"strength": F.max}
-)
 TRACK_SEGMENTS = MergeRules(
     "track_segments",
     "track_id bigint, clip_no bigint, "
@@ -25,41 +24,53 @@ TRACK_SEGMENTS = MergeRules(
 
 
 def summarise_segments(
-    spark: SparkSession, *, onsets: str, output: str, seconds: int = CLIP_SECONDS, every: str | None = None
+    spark: SparkSession,
+    *,
+    onsets: str,
+    output: str,
+    seconds: int = CLIP_SECONDS,
+    track_buckets: int = FrameLayout.track_buckets,
+    range_clips: int = FrameLayout.range_clips,
+    every: str | None = None,
 ) -> JobResult:
     """Keep the frame count, mean and peak strength of every fixed segment of every track.
 
-    The stream holds no state. The frames lie in a table, and each batch summarises again just the segments that it
-    touches, so a late or stronger measurement is never lost.
+    The stream holds no state. Frames lie in a store of ``track_buckets`` times ranges of ``range_clips`` segments, and
+    each batch summarises again just the segments that it touches, so a late or stronger measurement is never lost.
+    The far smaller summaries tell which of those are not new, and only their partitions of the store are read.
     """
-    frames, segments = TRACK_FRAMES.table(spark, output), TRACK_SEGMENTS.table(spark, output)
+    arriving = measured(read_stream(spark, onsets, ONSET_FRAMES)).withColumn("clip_no", F.floor(F.col("t") / seconds))
+    frames = FrameStore.open(spark, output, FrameLayout(seconds, track_buckets, range_clips))
+    segments = TRACK_SEGMENTS.table(spark, output)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = frames.add(batch, batch_id)
-        touched = frames.read(keep=lambda known: _in_segments_of(known, arrived)) if batch_id else arrived
-        peak = F.max(F.struct("strength", (-F.col("t")).alias("earliness")))
-        summary = F.struct(
-            F.lit(batch_id).alias("revision"),
-            F.count("*").alias("frames"),
-            F.avg("strength").alias("mean_strength"),
-            peak["strength"].alias("peak_strength"),
-            (-peak["earliness"]).alias("peak_t"),
-        )
-        segments.add(touched.groupBy(_SEGMENT).agg(summary.alias("summary")), batch_id)
+        with scratch_scope(spark):
+            touched = frames.completed(arrived, _revisited(arrived, segments)) if batch_id else arrived
+            segments.add(_summaries(touched, batch_id), batch_id)
 
-    arriving = measured(read_stream(spark, onsets, ONSET_FRAMES)).withColumn("clip_no", F.floor(F.col("t") / seconds))
     run_stream(arriving, revise, segments.checkpoint, every)
     return stream_result(read_segments(spark, output), segments, frames)
 
 
 def read_segments(spark: SparkSession, output: str) -> DataFrame:
     """The latest revision of each segment that ``summarise_segments`` has saved so far."""
-    return TRACK_SEGMENTS.table(spark, output).read().select(*_SEGMENT, "summary.*").drop("revision")
+    return TRACK_SEGMENTS.table(spark, output).read().select(*SEGMENT, "summary.*").drop("revision")
+
+
+def _revisited(arrived: DataFrame, segments: MergedTable) -> DataFrame:
+    """The segments of a batch that have been summarised before."""
+    touched, count = materialize_counted(arrived.select(SEGMENT).distinct())
+    return segments.read(keep=lambda known: possibly_among(known, touched, count).join(touched, SEGMENT, "left_semi"))
 
 
-def _in_segments_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Saved frames are sorted by segment, so the bounds of a batch let Parquet skip the row groups outside them."""
-    bounds = arrived.agg(*(F.array(F.min(key), F.max(key)) for key in _SEGMENT)).first()
-    for key, (least, greatest) in zip(_SEGMENT, bounds):
-        known = known.where(F.col(key).between(least, greatest))
-    return known.join(arrived.select(_SEGMENT).distinct(), _SEGMENT, "left_semi")
+def _summaries(frames: DataFrame, revision: int) -> DataFrame:
+    peak = F.max(F.struct("strength", (-F.col("t")).alias("earliness")))
+    summary = F.struct(
+        F.lit(revision).alias("revision"),
+        F.count("*").alias("frames"),
+        F.avg("strength").alias("mean_strength"),
+        peak["strength"].alias("peak_strength"),
+        (-peak["earliness"]).alias("peak_t"),
+    )
+    return frames.groupBy(SEGMENT).agg(summary.alias("summary"))

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from trackyard.sources.locations import child
@@ -81,13 +81,16 @@ class MergedTable:
 
     def _save(self, rows: DataFrame, first_batch: int, last_batch: int) -> str:
         folder = child(self._starting_at(first_batch), f"to-{last_batch:010d}-{uuid.uuid4().hex[:8]}")
-        save_marked(rows.sortWithinPartitions(self._key).write.format("parquet"), folder)
+        save_marked(self._writer(rows).format("parquet"), folder)
         return folder
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(self._key).write
+
     def _load(self, parts: list[str]) -> DataFrame:
         if not parts:
             return from_records(self.spark, [], self.rules.ddl)
-        return self.spark.read.schema(self.rules.ddl).parquet(*parts)
+        return self.spark.read.schema(self.rules.ddl).parquet(*parts, recursiveFileLookup=True)
 
     def _parts(self, first_batch: int = 0) -> list[str]:
         """Finished folders that cover each batch once: from every start, the one that reaches furthest."""
