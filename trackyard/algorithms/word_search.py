@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
-from trackyard.sources.scratch import materialize
+from trackyard.algorithms.membership import possibly_among
+from trackyard.sources.scratch import materialize, materialize_counted
 
 
 def best_documents(searches: DataFrame, documents: DataFrame, crowd: int = 4) -> DataFrame:
@@ -68,16 +69,21 @@ def _candidates(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFra
     """Pair each lookup with the id of every ``document`` that holds its rarest word.
 
     Where more than ``crowd`` lookups share that word, the document must hold their second rarest too. Documents
-    and lookups meet on hashes of these words, which keeps the largest shuffle narrow.
+    and lookups meet on hashes of these words, which keeps the largest shuffle narrow. Words and pairs that no lookup
+    asks for are ruled out where the documents are scanned, before either join.
     """
     lookups = lookups.withColumn("first", F.xxhash64(F.col("rarest")[0]))
     entries = lookups.groupBy("first").agg((F.count("*") > crowd).alias("crowded"))
     by_pair = F.col("crowded") & (F.size("rarest") > 1)
     second = F.when(by_pair, F.xxhash64(F.get("rarest", 1))).otherwise(F.col("first"))
-    filed = skew_join(lookups, entries, "first").select("required", "tail", F.xxhash64("first", second).alias("entry"))
+    filed = skew_join(lookups, entries, "first").withColumn("entry", F.xxhash64("first", second)).drop("rarest")
+    filed, lookup_count = materialize_counted(filed)
 
     hashed = documents.select("document", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    postings = skew_join(hashed.withColumn("first", F.explode("hashes")), entries, "first", "inner")
+    postings = possibly_among(hashed.withColumn("first", F.explode("hashes")), filed.select("first"), lookup_count)
+    postings = skew_join(postings, filed.select("first", "crowded").distinct(), "first", "inner")
     seconds = F.when(F.col("crowded"), F.col("hashes")).otherwise(F.array("first"))
-    offered = postings.select("document", "first", F.explode(seconds).alias("second"))
-    return offered.select("document", F.xxhash64("first", "second").alias("entry")).join(filed, "entry")
+    pairs = postings.select("document", "first", F.explode(seconds).alias("second"))
+    offered = pairs.select("document", F.xxhash64("first", "second").alias("entry"))
+    wanted = possibly_among(offered, filed.select("entry"), lookup_count)
+    return wanted.join(filed.select("required", "tail", "entry"), "entry")

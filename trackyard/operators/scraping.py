@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.graphs import breadth_first_depths
+from trackyard.algorithms.membership import possibly_among
 from trackyard.algorithms.ordering import with_row_number
 from trackyard.functions.markup import LINK_LISTS, page_content
 from trackyard.functions.nulls import filled
 from trackyard.functions.text import null_if_empty, stripped, year_and_author
-from trackyard.sources.scratch import materialize
+from trackyard.sources.scratch import materialize, materialize_counted
 
 EXTRACTED = "extracted"
 LINK_OUTCOMES = ("not_crawled", "unreadable", "no_title", EXTRACTED)
@@ -40,9 +41,19 @@ def page_details(pages: DataFrame) -> DataFrame:
     return parse_pages(pages, *SONG).where(filled("titulo")).drop("url")
 
 
+def likely_current(pages: DataFrame) -> DataFrame:
+    """Each url's latest fetch, and hardly any other. They are found from urls and ids alone, and no HTML moves."""
+    latest, count = materialize_counted(pages.groupBy("url").agg(F.max("page_id").alias("page_id")).drop("url"))
+    return possibly_among(pages, latest, count)
+
+
 def current_pages(pages: DataFrame, *fields: str) -> DataFrame:
-    """Some parsed fields of each url's latest fetch, saved so that later steps never parse a page again."""
-    latest = parse_pages(pages, *fields).groupBy("url").agg(F.max_by(F.struct(*fields), "page_id").alias("page"))
+    """Some parsed fields of each url's latest fetch, saved so that later steps never parse a page again.
+
+    A superseded fetch that slips through to the parser loses to the latest one afterwards.
+    """
+    parsed = parse_pages(likely_current(pages), *fields)
+    latest = parsed.groupBy("url").agg(F.max_by(F.struct(*fields), "page_id").alias("page"))
     return materialize(latest.select("url", "page.*"))
 
 
