@@ -2,23 +2,31 @@
 
 An unquoted empty field is null and ``""`` is empty text. Words such as ``None`` or ``NA`` are ordinary text.
 Quotes are doubled, and white space and line breaks inside a field are kept.
+
+A file in which a field spans lines cannot be split among tasks. ``write_csv`` therefore gives the few such rows files
+of their own, and records the layout. Files from elsewhere are inspected first to find it.
 """
 
 from __future__ import annotations
 
 import csv
 import functools
+import operator
 import uuid
 from collections import defaultdict
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trackyard.errors import InputError
-from trackyard.sources.locations import escaped
+from trackyard.errors import InputError, naming_unreadable_input
+from trackyard.sources import locations
+from trackyard.sources.layouts import read_layout, save_layout
+from trackyard.sources.locations import child, escaped
 from trackyard.sources.schemas import Table
+from trackyard.sources.versions import unmarked
 
 # Spark turns every field that equals `nullValue` into null, so the reader is given a text that no field holds.
 _NO_SUCH_TEXT = f"null-{uuid.uuid4().hex}"
@@ -34,6 +42,9 @@ _CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'
 # A line of only white space, which Spark's CSV reader skips unless it reads the file whole.
 _BLANK = r"\A[\x00- ]+\z"
 
+# How the names of files with one row on each line begin, and those of the others.
+_SPLITTABLE, _MULTILINE = "part", "multiline"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -65,6 +76,38 @@ class _Layout(NamedTuple):
     has_blanks: bool
 
 
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a new folder of CSV files, with a record of which of them can be split. Row order is not kept."""
+    spark, folder = rows.sparkSession, locations.new_folder(rows.sparkSession, folder)
+    draft = child(folder.rsplit("/", 1)[0], f".draft-{uuid.uuid4().hex}")
+    kind = F.when(_needs_whole_file(rows), _MULTILINE).otherwise(_SPLITTABLE)
+    try:
+        with naming_unreadable_input():
+            unmarked(csv_writer(rows.withColumn("_kind", kind))).partitionBy("_kind").save(draft)
+        if locations.exists(spark, splittable := child(draft, f"_kind={_SPLITTABLE}")):
+            locations.move(spark, splittable, folder)
+        else:
+            header_only = spark.range(0, numPartitions=1).select(*(F.lit("").alias(name) for name in rows.columns))
+            unmarked(csv_writer(header_only)).save(folder)
+        others = locations.matching(spark, child(escaped(draft), f"_kind={_MULTILINE}", "*.csv"))
+        for number, file in enumerate(others):
+            locations.move(spark, file, child(folder, f"{_MULTILINE}-{number:05d}.csv"))
+    finally:
+        store, own_draft = locations.resolve(spark, draft)
+        store.delete(own_draft, True)
+    facts = {"header": rows.columns, "multiline_files": len(others), "bytes": locations.data_bytes(spark, folder)}
+    save_layout(spark, folder, "csv", facts)
+
+
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Exactly the rows that ``write_csv`` was given."""
+    parts = (
+        csv_reader(spark).option("multiLine", layout.spans_lines).schema(schema).load(patterns)
+        for layout, patterns in _recorded_layouts(spark, folder).items()
+    )
+    return functools.reduce(DataFrame.union, parts)
+
+
 def read_csv(spark: SparkSession, location: str, table: Table, malformed_column: str | None = None) -> DataFrame:
     """Read CSV files as ``table``, matching each file's own header to the declared columns by name.
 
@@ -73,26 +116,44 @@ def read_csv(spark: SparkSession, location: str, table: Table, malformed_column:
     declared types, or leaves a quote open, stops the read, unless ``malformed_column`` names a column to receive
     its text. An empty line is skipped, but a line of white space is a row of one field.
     """
+    files = _recorded_layouts(spark, location) or _inspected_layouts(spark, location, bool(malformed_column))
+    parts = (_read_alike(spark, paths, layout, table, malformed_column) for layout, paths in files.items())
+    rows = functools.reduce(DataFrame.unionByName, parts)
+    if "row_id" in table.columns and any("row_id" not in _spellings(layout, table) for layout in files):
+        return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
+    return rows
+
+
+def _needs_whole_file(rows: DataFrame) -> Column:
+    """Whether a reader that goes line by line would break the row apart, or skip it as blank."""
+    texts = [F.col(_quoted(name)) for name, kind in rows.dtypes if kind == "string"]
+    signs = [text.contains("\n") for text in texts] + [text.rlike(_BLANK) for text in texts if len(rows.columns) == 1]
+    return functools.reduce(operator.or_, signs, F.lit(False))
+
+
+def _recorded_layouts(spark: SparkSession, folder: str) -> dict[_Layout, list[str]]:
+    """File patterns by layout, for a folder from ``write_csv``. There are none once its size shows an edit."""
+    saved = read_layout(spark, folder, "csv")
+    if not saved or saved["bytes"] != locations.data_bytes(spark, folder):
+        return {}
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in saved["header"])
+    kinds = [_SPLITTABLE, _MULTILINE] if saved["multiline_files"] else [_SPLITTABLE]
+    return {_Layout(header, kind == _MULTILINE, False): [child(escaped(folder), f"{kind}-*.csv")] for kind in kinds}
+
+
+def _inspected_layouts(spark: SparkSession, location: str, allow_open_quotes: bool) -> dict[_Layout, list[str]]:
     files = defaultdict(list)
     for file in _inspect(spark, location):
         path = unquote(file.path)
         if file.garbled:
             raise InputError(f"The CSV file '{path}' is unreadable: it is not encoded as UTF-8.")
-        if file.quote_left_open and not malformed_column:
+        if file.quote_left_open and not allow_open_quotes:
             raise InputError(f"The CSV file '{path}' is unreadable: a quote is never closed.")
         layout = _Layout(file.header, file.spans_lines and not file.quote_left_open, file.has_blanks)
         files[layout].append(escaped(path))
     if not files:
         raise InputError(f"The CSV at '{location}' is unreadable: it has no header.")
-
-    parts = (
-        _read_alike(spark, paths if len(files) > 1 else [location], layout, table, malformed_column)
-        for layout, paths in files.items()
-    )
-    rows = functools.reduce(DataFrame.unionByName, parts)
-    if "row_id" in table.columns and any("row_id" not in _spellings(layout, table) for layout in files):
-        return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
-    return rows
+    return files if len(files) > 1 else {layout: [location] for layout in files}
 
 
 def _read_alike(

@@ -6,10 +6,13 @@ the files they write. Song titles produce all such names, so these functions use
 
 from __future__ import annotations
 
+import contextlib
+import functools
 import itertools
 import os
+import stat
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from operator import itemgetter
 from urllib.parse import quote
@@ -18,13 +21,19 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackyard.errors import InputError
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
 
+MANIFEST = "_manifest"
+WRITE_BUFFER_BYTES = 64 * 1024
+
+_NAMES = pa.schema({"folder": pa.string(), "name": pa.binary()})
 _ENTRIES = pa.schema(
     {
+        "folder": pa.string(),
         "file_name": pa.string(),
         "is_dir": pa.bool_(),
         "size_bytes": pa.int64(),
@@ -33,31 +42,29 @@ _ENTRIES = pa.schema(
 )
 _ENTRIES_PER_BATCH = 10_000
 _MAX_NAME_BYTES = 255
-_WRITE_BUFFER_BYTES = 64 * 1024
 
 
 def list_folders(spark: SparkSession, root: str, folders: Iterable[str] = ("",)) -> DataFrame:
     """List ``folders`` below ``root`` in the shape of the stored-files table, without opening any file.
 
-    Each folder is listed by a task of its own. ``file_id`` is a hash of folder and name, so it is the same
-    in every run. A star in a name matches any text. A folder that does not exist has no rows, but ``root`` must.
+    ``file_id`` is a hash of folder and name, so it is the same in every run. A star in a name matches any text. A
+    folder that does not exist has no rows, but ``root`` must.
+
+    A mounted store gives a folder's bare names quickly, but needs one request for the size and time of each. So one
+    task only streams the names, and all tasks share the requests. Other stores send the facts with the names.
     """
     if not locations.is_folder(spark, root):
         raise InputError(f"The folder '{root}' is missing.")
     root = locations.qualified(spark, root)
     folders = [found for folder in folders for found in _folders_like(spark, root, folder)]
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in (folders[number] for number in batch["id"].to_pylist()):
-                for entries in itertools.batched(_entries(f"{root}/{folder}"), _ENTRIES_PER_BATCH):
-                    listed = pa.record_batch(list(zip(*entries)), schema=_ENTRIES)
-                    yield listed.add_column(0, "folder", pa.repeat(folder, len(entries)))
-
-    listing = spark.range(len(folders), numPartitions=len(folders) or 1).mapInArrow(
-        list_entries,
-        "folder string, file_name string, is_dir boolean, size_bytes bigint, modified_at timestamp_ntz",
-    )
+    numbers = spark.range(len(folders), numPartitions=len(folders) or 1)
+    if root.startswith("file:"):
+        base = open_store(root)[1]
+        names = _expanded(numbers, lambda number: _mounted_names(base, folders[number]), _NAMES)
+        shares = names.repartition(busy_partitions(spark), *names.columns)
+        listing = _expanded(shares, functools.partial(_mounted_entry, base), _ENTRIES)
+    else:
+        listing = _expanded(numbers, lambda number: _remote_entries(root, folders[number]), _ENTRIES)
     return listing.select(
         F.xxhash64("folder", "file_name").alias("file_id"),
         "*",
@@ -95,7 +102,7 @@ def storable_name(name: Column) -> Column:
         F.md5(name),
         F.regexp_extract(name, r"\.[A-Za-z0-9]{1,8}\z", 0),
     )
-    return F.when(fits & ~name.isin("", ".", ".."), name).otherwise(stand_in)
+    return F.when(fits & ~name.isin("", ".", "..", MANIFEST), name).otherwise(stand_in)
 
 
 def write_files(pieces: DataFrame, folder: str, order_by: str | None = None) -> int:
@@ -145,7 +152,7 @@ def _read_whole(store: fs.FileSystem, path: str) -> bytes:
 def write_whole(store: fs.FileSystem, folder: str, name: str, pieces: Iterable[pa.Buffer]) -> None:
     """Write under a hidden draft name, which becomes ``name`` on success and is taken away on failure."""
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    target = store.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+    target = store.open_output_stream(draft, compression=None, buffer_size=WRITE_BUFFER_BYTES)
     try:
         with target:
             for piece in pieces:
@@ -165,15 +172,32 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     return store, base.rstrip("/")
 
 
-def _entries(location: str) -> Iterator[tuple]:
-    """Name, kind, size and time of the files and folders directly inside ``location``."""
-    store, path = open_store(location)
-    if not isinstance(store, fs.LocalFileSystem):
-        for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-            yield entry.base_name, not entry.is_file, entry.size or 0, entry.mtime
-    elif os.path.isdir(path):
+def _expanded(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """The rows that ``expand`` gives for the values of each row, streamed in batches of bounded size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for some in itertools.batched((found for row in given for found in expand(*row)), _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
+def _mounted_names(base: str, folder: str) -> Iterator[tuple]:
+    if os.path.isdir(path := os.fsencode(f"{base}/{folder}")):
         with os.scandir(path) as entries:
-            for entry in entries:
-                if entry.is_file() or entry.is_dir():
-                    name, facts = os.fsencode(entry.name).decode(errors="replace"), entry.stat()
-                    yield name, entry.is_dir(), facts.st_size, datetime.fromtimestamp(facts.st_mtime, UTC)
+            yield from ((folder, entry.name) for entry in entries if entry.is_file() or entry.is_dir())
+
+
+def _mounted_entry(base: str, folder: str, name: bytes) -> Iterator[tuple]:
+    """A file that has vanished since it was named has no row."""
+    with contextlib.suppress(FileNotFoundError):
+        facts = os.stat(os.fsencode(f"{base}/{folder}/") + name)
+        modified_at = datetime.fromtimestamp(facts.st_mtime, UTC)
+        yield folder, name.decode(errors="replace"), stat.S_ISDIR(facts.st_mode), facts.st_size, modified_at
+
+
+def _remote_entries(root: str, folder: str) -> Iterator[tuple]:
+    store, path = open_store(f"{root}/{folder}")
+    for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        yield folder, entry.base_name, not entry.is_file, entry.size or 0, entry.mtime

@@ -62,6 +62,19 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def data_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all in a folder but its markers and records, whose names begin with an underscore."""
+    store, path = resolve(spark, folder)
+    records = store.globStatus(resolve(spark, child(escaped(folder), "_*"))[1])
+    return store.getContentSummary(path).getLength() - sum(record.getLen() for record in records)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    store, path = resolve(spark, source)
+    if not store.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"'{source}' could not be moved to '{target}'.")
+
+
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

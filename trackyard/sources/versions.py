@@ -14,18 +14,24 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from trackyard.errors import InputError, naming_unreadable_input
 from trackyard.sources.locations import child, matching, resolve
 
-_MARKER = "_SUCCESS"
+MARKER = "_SUCCESS"
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def save_marked(writer: DataFrameWriter, folder: str) -> None:
     """Write to a new folder and mark it as finished, even where the cluster turns such markers off."""
     with naming_unreadable_input():
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        writer.option(_MARKS_SUCCESS, "true").save(folder)
+
+
+def unmarked(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer for a version that needs more than Spark's files before ``mark_finished`` lets it count."""
+    return writer.option(_MARKS_SUCCESS, "false")
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The marked folders that match a glob pattern, in name order."""
-    return [marker.removesuffix("/" + _MARKER) for marker in matching(spark, child(pattern, _MARKER))]
+    return [marker.removesuffix("/" + MARKER) for marker in matching(spark, child(pattern, MARKER))]
 
 
 def folder_number(folder: str) -> int:
@@ -60,7 +66,7 @@ def save_version(spark: SparkSession, writer: DataFrameWriter, location: str, ta
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Make a version count whose files were not written by Spark."""
-    store, marker = resolve(spark, child(folder, _MARKER))
+    store, marker = resolve(spark, child(folder, MARKER))
     store.createNewFile(marker)
 
 
