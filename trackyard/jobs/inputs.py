@@ -1,4 +1,4 @@
-"""Inputs that may be either a stored table or a folder of real files."""
+"""Inputs that come in more than one form, such as a stored table or a folder of real files."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from trackyard.conventions import AUDIO_EXTENSIONS
 from trackyard.errors import InputError
 from trackyard.functions.codecs import decoded
+from trackyard.operators.rhythm import as_indexed
+from trackyard.sources import versions
+from trackyard.sources.buckets import bucketing_of, read_bucketed
 from trackyard.sources.folders import list_folders, with_contents
-from trackyard.sources.schemas import DOWNLOAD_REPORT, STORED_FILES
+from trackyard.sources.schemas import DOWNLOAD_REPORT, ONSET_FRAMES, STORED_FILES
 from trackyard.sources.scratch import materialize
 from trackyard.sources.tables import identity, read_table
 
@@ -24,6 +27,14 @@ def read_report(spark: SparkSession, location: str, headers: Mapping[str, str] =
     return read_table(spark, location, DOWNLOAD_REPORT.with_headers(headers))
 
 
+def read_onsets(spark: SparkSession, location: str) -> DataFrame:
+    """Onset frames as they were delivered, or the index that ``index_frames`` has made of them."""
+    data = versions.current(spark, location)
+    if bucketing_of(spark, data):
+        return as_indexed(read_bucketed(spark, data))
+    return read_table(spark, location, ONSET_FRAMES)
+
+
 def read_listing(
     spark: SparkSession, listing: str | None, root: str | None, folders: Iterable[str] = ("",)
 ) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join, with_match_flag
+from trackyard.algorithms.membership import possibly_among
 from trackyard.conventions import Folder
 from trackyard.functions.names import beat_report_name
 from trackyard.operators import rhythm
 from trackyard.operators.storage import audio_files
 from trackyard.operators.tallies import category_shares
-from trackyard.sources.scratch import materialize
+from trackyard.sources.scratch import materialize, materialize_counted
 
 # The lines of a report, the last of which repeats for every beat.
 FILE_LINE = "Arquivo: %s"
@@ -42,8 +43,15 @@ def coverage(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
 
 
 def marks_of(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
-    """The saved beat marks of just these tracks."""
-    return materialize(rhythm.beat_marks(skew_join(onsets, tracks, "track_id", "left_semi")))
+    """The saved beat marks of just these tracks.
+
+    A join could shuffle indexed frames out of their buckets, so those are filtered in place and only the marks joined.
+    """
+    if not rhythm.is_indexed(onsets):
+        return materialize(rhythm.beat_marks(skew_join(onsets, tracks, "track_id", "left_semi")))
+    wanted, count = materialize_counted(tracks.select("track_id"))
+    marks = rhythm.beat_marks(possibly_among(onsets, wanted, count))
+    return materialize(skew_join(marks, wanted, "track_id", "left_semi"))
 
 
 def compose_reports(tracks: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,15 +66,21 @@ def compose_reports(tracks: DataFrame, marks: DataFrame) -> tuple[DataFrame, Dat
         .groupBy("result_name")
         .agg(F.min("track_id").alias("track_id"), F.min_by("file_name", "track_id").alias("file_name"))
     )
-    due, heading = materialize(owners.join(rhythm.track_bpm(marks), "track_id", "left")), _heading()
+    due = materialize(owners.join(rhythm.track_bpm(marks), "track_id", "left"))
+    silent = tracks.join(starts, "track_id", "left_anti").select(F.col("track_id").alias("file_id"), "file_name")
+    return report_lines(due, marks), silent
+
+
+def report_lines(due: DataFrame, marks: DataFrame) -> DataFrame:
+    """The numbered lines of the reports in ``due``, each a ``result_name``, ``track_id``, ``file_name`` and ``bpm``."""
+    heading = _heading()
     heading_lines = due.select("result_name", "track_id", F.posexplode(F.array(*heading))).select(
         "result_name", (F.col("pos") + 1).cast("bigint"), "track_id", "col"
     )
     beat_lines = skew_join(rhythm.beats(marks), due, "track_id", "inner").select(
         "result_name", F.col("beat_no") + len(heading), "track_id", F.format_string(BEAT_LINE, "beat_s")
     )
-    lines = heading_lines.union(beat_lines).toDF("result_name", "line_no", "file_id", "line")
-    return lines, tracks.join(starts, "track_id", "left_anti").select(F.col("track_id").alias("file_id"), "file_name")
+    return heading_lines.union(beat_lines).toDF("result_name", "line_no", "file_id", "line")
 
 
 def report_pages(lines: DataFrame, page_lines: int = 10_000) -> DataFrame:

@@ -15,6 +15,7 @@ from trackyard.conventions import CLIP_SECONDS, HEAD_SECONDS
 from trackyard.functions.numbers import is_finite, milliseconds, zero_padded
 from trackyard.sources.scratch import materialize
 
+BLOCK = ["track_id", "block"]
 BLOCK_SECONDS = 600
 PREVIEW_BEATS = 10
 
@@ -29,18 +30,32 @@ def frames(onsets: DataFrame) -> DataFrame:
     return measured(onsets).groupBy("track_id", "t").agg(F.max("strength").alias("strength"))
 
 
+def as_indexed(saved: DataFrame) -> DataFrame:
+    """Mark a table that was saved from ``frames_in_blocks``, so that its frames are not merged and cut again."""
+    return saved.withMetadata("block", {"indexed": True})
+
+
+def is_indexed(onsets: DataFrame) -> bool:
+    return any(field.metadata.get("indexed") for field in onsets.schema)
+
+
+def frames_in_blocks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataFrame:
+    """The frames with the number of their ``block`` of time. Indexed frames keep their blocks and their buckets."""
+    return onsets if is_indexed(onsets) else frames(onsets).withColumn("block", F.floor(F.col("t") / block_seconds))
+
+
 def beat_marks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataFrame:
     """Every track's start, as ``beat_no`` 0, and its beats, with the time of the beat before as ``previous_s``.
 
     A beat is a frame stronger than the one before it and at least as strong as the one after it. Times count
     from the track's first frame. The tempo functions read the marks several times, so save them first.
     """
-    landmarks = materialize(_landmarks(frames(onsets), block_seconds))
+    landmarks = materialize(_landmarks(frames_in_blocks(onsets, block_seconds)))
     ends = _settled_ends(landmarks.where("at_end"))
     openings = ends.where("opens_block").select("track_id", "block", "start", "beat_no", "latest_t")
     inner_beats = (
         landmarks.where("NOT at_end")
-        .join(openings, ["track_id", "block"])
+        .join(openings, BLOCK)
         .withColumns({"beat_no": F.col("beat_no") + F.col("inner_no"), "previous_t": F.coalesce("inner_t", "latest_t")})
     )
     marked_ends = ends.where(_is_peak() | (F.col("t") == F.col("start")))
@@ -136,16 +151,15 @@ def _is_peak() -> Column:
     return (F.col("strength") > F.col("before")) & (F.col("strength") >= F.col("after"))
 
 
-def _landmarks(track_frames: DataFrame, block_seconds: float) -> DataFrame:
+def _landmarks(blocks: DataFrame) -> DataFrame:
     """The beats inside each block, and the block's first and last frame, which lack a neighbour to compare with.
 
     ``inner_no`` counts the inner beats up to a row, and ``inner_t`` is the time of the last one before it.
     """
-    in_block = Window.partitionBy("track_id", "block").orderBy("t")
+    in_block = Window.partitionBy(BLOCK).orderBy("t")
     inner = ~F.col("at_end")
     return (
-        track_frames.withColumn("block", F.floor(F.col("t") / block_seconds))
-        .withColumns({"before": F.lag("strength").over(in_block), "after": F.lead("strength").over(in_block)})
+        blocks.withColumns({"before": F.lag("strength").over(in_block), "after": F.lead("strength").over(in_block)})
         .withColumn("at_end", F.isnull("before") | F.isnull("after"))
         .where(F.col("at_end") | _is_peak())
         .withColumns(

@@ -1,9 +1,13 @@
-"""Queries on beats and tempo, from the onset series of an audio analyser."""
+"""Queries on beats and tempo, from the onset series of an audio analyser.
+
+In the data folder, ``onset_frames.parquet`` may be the raw table or a frame index.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackyard.conventions import Folder
 from trackyard.jobs import audio as jobs
+from trackyard.jobs.inputs import read_onsets
 from trackyard.operators import beat_reports, beat_tracking, rhythm
 from trackyard.plans.sql_parts import FRAMES
 from trackyard.sources.schemas import ONSET_FRAMES, STORED_FILES
@@ -23,7 +27,7 @@ _AUDIO_STATES = rf"""(
 
 def beat_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's beats: the peaks of its onset strength, in order."""
-    return rhythm.beats(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES)))
+    return rhythm.beats(rhythm.beat_marks(_onsets(spark, data_dir)))
 
 
 BEAT_TIMES_SQL = f"""
@@ -37,7 +41,7 @@ FROM (
 
 def track_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's tempo, number of beats and first ten beat times."""
-    return rhythm.track_tempo(materialize(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES))))
+    return rhythm.track_tempo(materialize(rhythm.beat_marks(_onsets(spark, data_dir))))
 
 
 TRACK_TEMPO_SQL = f"""
@@ -52,7 +56,7 @@ FROM (SELECT DISTINCT track_id FROM {FRAMES}) LEFT JOIN (
 
 def clip_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local tempo of every 10-second stretch, relative to its track's."""
-    return rhythm.clip_tempo(materialize(rhythm.beat_marks(load(spark, data_dir, ONSET_FRAMES))))
+    return rhythm.clip_tempo(materialize(rhythm.beat_marks(_onsets(spark, data_dir))))
 
 
 CLIP_TEMPO_SQL = f"""
@@ -67,7 +71,7 @@ SELECT clips.*, clips.bpm / tracks.bpm AS tempo_ratio FROM clips JOIN ({TRACK_TE
 
 def tempo_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's tempo by the lag at which its onsets repeat best."""
-    return beat_tracking.tempo_by_autocorrelation(load(spark, data_dir, ONSET_FRAMES))
+    return beat_tracking.tempo_by_autocorrelation(_onsets(spark, data_dir))
 
 
 TEMPO_AUTOCORRELATION_SQL = f"""
@@ -86,7 +90,7 @@ FROM grid LEFT JOIN best USING (track_id) GROUP BY track_id, lag, score
 
 def steady_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's steady pulse, which leaves out the off-beat peaks that ``beat_times`` keeps."""
-    return beat_tracking.steady_beats(load(spark, data_dir, ONSET_FRAMES))
+    return beat_tracking.steady_beats(_onsets(spark, data_dir))
 
 
 def track_heads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def beat_coverage(
 ) -> DataFrame:
     """How many audio files, by default the selected ones, have a beat report, wait for one, or cannot get one."""
     tracks = beat_reports.audio_tracks(load(spark, data_dir, STORED_FILES), audio_folder, report_folder)
-    return beat_reports.coverage(tracks, load(spark, data_dir, ONSET_FRAMES))
+    return beat_reports.coverage(tracks, _onsets(spark, data_dir))
 
 
 BEAT_COVERAGE_SQL = f"""
@@ -145,3 +149,7 @@ FROM due JOIN ({TRACK_TEMPO_SQL}) ON track_id = file_id
 UNION ALL
 SELECT result_name, beat_no + 4, file_id, printf('%.4f', beat_s) FROM due JOIN ({BEAT_TIMES_SQL}) ON track_id = file_id
 """
+
+
+def _onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_onsets(spark, table_path(data_dir, ONSET_FRAMES))
