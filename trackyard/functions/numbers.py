@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def percent_label(part: Column, whole: Column) -> Column:
     return F.concat((tenths / 10).cast("decimal(20, 1)").cast("string"), F.lit("%"))
 
 
+def chi_square_tail(score: Column) -> Column:
+    """The chance of a chi-square of at least ``score`` with one degree of freedom.
+
+    That is the normal distribution's two tails: by Laplace's continued fraction, and near 0 by the power series.
+    """
+    z, terms = F.sqrt(score), F.sequence(F.lit(200), F.lit(1))
+    density = F.exp(-score / 2) * math.sqrt(2 / math.pi)
+    series = F.aggregate(terms, F.lit(1.0), lambda rest, term: 1 + rest * score / (2 * term + 1))
+    fraction = F.aggregate(terms, z, lambda rest, term: z + term / rest)
+    return F.when(score < 4, 1 - density * z * series).otherwise(density / fraction)
+
+
 def holdout_split(label: Column, group_id: Column) -> Column:
     """``unlabelled`` without a label; otherwise ``test`` for every fifth group and ``train`` for the others."""
     return F.when(label.isNull(), "unlabelled").when(group_id % 5 == 0, "test").otherwise("train")

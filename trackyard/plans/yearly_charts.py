@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackyard.conventions import STUDIED_GENRES, UNITED_STATES
 from trackyard.jobs import charts as jobs
 from trackyard.operators import yearly_charts
+from trackyard.operators.turning_points import turning_points
 from trackyard.sources.schemas import YEARLY_CHART
 from trackyard.sources.scratch import scratch_path
 from trackyard.sources.tables import load, table_path
@@ -175,3 +176,37 @@ SELECT *, songs / sum(songs) OVER (PARTITION BY market) AS share,
        (row_number() OVER (PARTITION BY market ORDER BY songs DESC, genre))::INT AS place
 FROM counts
 """
+
+
+def influence_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each market's share of domestic, and of United States songs, changed most, with its test."""
+    return turning_points(load(spark, data_dir, YEARLY_CHART))
+
+
+INFLUENCE_TURNING_POINTS_SQL = """
+WITH entries AS (
+    SELECT market, chart_year, origin, coalesce(country, 'Unknown') <> 'Unknown' AS known,
+           known AND country = if(origin = 'us', 'United States', market) AS hit
+    FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM yearly_chart), (VALUES ('us'), ('domestic')) origins(origin)
+    WHERE chart_year IS NOT NULL
+), candidates AS (
+    SELECT market, chart_year AS split FROM entries WHERE known GROUP BY market, chart_year
+    QUALIFY chart_year > min(chart_year) OVER (PARTITION BY market)
+), counted AS (
+    SELECT market, origin, split,
+           count(*) FILTER (chart_year < split AND hit) AS a, count(*) FILTER (chart_year < split AND known) - a AS b,
+           count(*) FILTER (chart_year >= split AND hit) AS c, count(*) FILTER (chart_year >= split AND known) - c AS d,
+           count(*) FILTER (chart_year < split) AS early, count(*) FILTER (chart_year >= split) AS late
+    FROM entries JOIN candidates USING (market) GROUP BY market, origin, split
+), best AS (
+    SELECT *, count(*) OVER (PARTITION BY market, origin) AS tried,
+           coalesce((a + b + c + d) * (a * d - b * c) ** 2 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0), 0) AS chi
+    FROM counted QUALIFY row_number() OVER (PARTITION BY market, origin ORDER BY chi DESC, split) = 1
+)
+SELECT market, origin, split AS turning_year, chi AS chi_square,
+       a / (a + b) AS share_before, c / (c + d) AS share_after,
+       list_sum([exp(-((sqrt(chi) + (step + 0.5) / 1000) ** 2) / 2) FOR step IN range(10000)])
+           * sqrt(2 / pi()) / 1000 * tried < 0.05 AS significant,
+       c * early > (early - b) * late OR a * late > (late - d) * early AS robust
+FROM best
+"""
