@@ -238,7 +238,7 @@ def test_reports_straight_from_a_folder_are_written_once(spark, tmp_path, output
     first = jobs.track_audio_beats(spark, folder=str(tmp_path), output=output, as_files=True)
     (tmp_path / "steady.wav").write_bytes(b"must not be read again")
     second = jobs.track_audio_beats(spark, folder=str(tmp_path), output=output, as_files=True)
-    (report,) = Path(output, "beat_reports").iterdir()
+    (report,) = set(Path(output, "beat_reports").iterdir()) - {Path(output, "beat_reports", "_manifest")}
     lines = report.read_text().splitlines()
     assert lines[:2] == ["Arquivo: steady.wav", "BPM Estimado: 120.00"]
     assert lines[4:] == [f"{time:.4f}" for time in np.arange(1, 9, 0.5)]

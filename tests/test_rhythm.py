@@ -81,7 +81,7 @@ def test_a_restart_writes_only_the_reports_that_are_lacking(spark, edge_tables,
     (reports / "b.txt").write_text("finished before the stop")
 
     result = write_beat_reports(spark, output=output, **inputs)
-    assert {path.name for path in reports.iterdir()} == {"a.txt", "b.txt", "c.txt", "50% a:b.txt"}
+    assert {path.name for path in reports.iterdir()} == {"_manifest", "a.txt", "b.txt", "c.txt", "50% a:b.txt"}
     assert (reports / "b.txt").read_text() == "finished before the stop"
     assert (reports / "a.txt").read_text().splitlines() == [
         "Arquivo: a.wav",

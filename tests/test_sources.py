@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from tests.comparison import assert_rows, rows_of
 from trackyard.errors import InputError
 from trackyard.jobs.catalogue import score_matches
 from trackyard.jobs.outputs import JobOutput
-from trackyard.sources import locations, schemas, versions
+from trackyard.sources import csv_files, locations, schemas, versions
 from trackyard.sources.csv_files import read_csv
 from trackyard.sources.folders import list_folders, with_contents, write_files
 from trackyard.sources.scratch import SINGLE_MACHINE_FOLDER, materialize, scratch_path, scratch_scope
@@ -35,13 +36,36 @@ def test_csv_carries_any_text_unchanged(spark, output, breaks):
     assert plain == {number: text or "" for number, text in enumerate(texts)}
 
 
-@pytest.mark.parametrize("names", [[], [""], [" ", "a"], ["#a", "filename"]])
+@pytest.mark.parametrize("names", [[], [""], [" ", "a"], ["#a", "filename"], ["a\nb", "\t"]])
 def test_csv_of_one_column_loses_no_line(spark, output, names):
     rows = [(name,) for name in names]
     JobOutput(spark, output).save_csv("names", spark.createDataFrame(rows, schemas.FILE_LIST.ddl))
     assert_rows(read_table(spark, f"{output}/names", schemas.FILE_LIST), rows)
 
 
+def test_own_csv_is_split_and_not_inspected_although_some_fields_span_lines(spark, settings, output, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    rows = [(n, f'line\n{n},"looks,like",a,row\n' if n % 500 == 0 else f"song {n}", "Bo", None) for n in range(2000)]
+    out = JobOutput(spark, output)
+    saved = out.save_csv("songs", spark.createDataFrame(rows, schemas.SONG_CATALOGUE.ddl).coalesce(1))
+    monkeypatch.setattr(csv_files, "_inspect", None)
+    for songs in (saved, read_table(spark, out.location("songs"), schemas.SONG_CATALOGUE)):
+        assert songs.rdd.getNumPartitions() > 8
+        assert_rows(songs, rows)
+    (multiline,) = Path(out.outputs["songs"]).glob("multiline-*.csv")
+    assert multiline.read_text().count("line\n") == 4 and "song " not in multiline.read_text()
+    assert [path.name for path in Path(out.location("songs")).iterdir()] == [Path(out.outputs["songs"]).name]
+
+
+def test_own_csv_that_was_edited_by_hand_is_inspected_again(spark, tmp_path, output):
+    out = JobOutput(spark, output)
+    out.save_csv("songs", spark.createDataFrame([(1, "a", "b", None)], schemas.SONG_CATALOGUE.ddl))
+    copy = shutil.copytree(out.outputs["songs"], tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
+    (file,) = copy.glob("*.csv")
+    file.write_bytes(b'autor,titulo,row_id\r\n"two\nlines",a,1\r\n')
+    assert_rows(read_table(spark, str(copy), schemas.SONG_CATALOGUE), [(1, "a", "two\nlines", None)])
+
+
 def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "4k"})
     (tmp_path / "songs.csv").write_text("Titulo,Autor\n" + "".join(f'"{n}","a ""b"""\n' for n in range(2000)))
@@ -160,6 +184,17 @@ def test_files_of_any_name_are_written_inside_their_folder_and_found_again(spark
     assert [path.name for path in tmp_path.iterdir()] == ["my files"]
 
 
+def test_many_tasks_share_the_listing_of_one_large_folder(spark, tmp_path):
+    for number in range(3000):
+        (tmp_path / f"temp_{number}.mp3").write_bytes(b"x" * (number % 7))
+    (tmp_path / "inner").mkdir()
+    (tmp_path / "dangling").symlink_to(tmp_path / "nowhere")
+    listing = list_folders(spark, str(tmp_path), ["", "absent"]).withColumn("task", F.spark_partition_id()).toPandas()
+    expected = [(path.name, path.is_dir(), path.stat().st_size) for path in tmp_path.iterdir() if path.exists()]
+    assert_rows(listing[["file_name", "is_dir", "size_bytes"]].values.tolist(), expected)
+    assert listing.task.value_counts().max() < len(expected) / 5
+
+
 def test_a_file_that_cannot_be_opened_does_not_stop_the_others(spark, tmp_path):
     (tmp_path / "fine").write_bytes(b"1")
     (tmp_path / os.fsdecode(b"S\xe3o")).write_bytes(b"2")

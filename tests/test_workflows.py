@@ -8,11 +8,13 @@ import pytest
 
 from tests.builders import csv_rows, hits, records, wav_bytes, write_tables
 from tests.comparison import assert_rows, rows_of
+from trackyard.errors import InputError
 from trackyard.jobs import latents, workflows
 from trackyard.jobs.audio import split_into_clips
 from trackyard.operators import audio
 from trackyard.plans.latents import imported_sound_influence
 from trackyard.sources import schemas
+from trackyard.sources.tables import read_table
 
 US = "United States"
 
@@ -103,6 +105,69 @@ def test_playlist_coverage_ignores_repeats_and_finished_reports(spark, tables, t
     assert (tmp_path / "reports" / "slow.txt").read_text().startswith("Arquivo: slow.mp3\nBPM Estimado: 60.00\n")
 
 
+def test_each_good_download_gets_one_report_from_its_best_file(spark, tables, output):
+    songs = ["Solo Bo", "Solo Bo", "Mute", "Lost"]
+    lines = [*((song, song, "Falha (erro no download)") for song in songs), ("Late", "Late", "Falha")]
+    files = [
+        ("busca_completa", "Solo - Bo.flac"),
+        ("old_com_boa_similaridade", "temp_Solo - Bo.wav"),
+        ("busca_por_titulo", "Mute.ogg"),
+        ("busca_por_titulo", "temp_Late.mp3"),
+        ("audios_baixados", "Lost.mp3"),
+    ]
+    pulses = [(track, step / 4, float(step % 2)) for track in (2, 4, 5) for step in range(7)]
+    inputs = tables(
+        report=("download_report", records("texto_buscado titulo_video_encontrado status", *lines)),
+        listing=("stored_files", records("folder file_name", *files)),
+        onsets=("onset_frames", records("track_id t strength", *pulses)),
+    )
+    expected = [
+        ("Solo Bo", 100, "analysed", 2, 3, 120.0),
+        ("Late", 100, "analysed", 4, 3, 120.0),
+        ("Mute", 100, "no_signal", 3, None, None),
+        ("Lost", 100, "no_audio", None, None, None),
+    ]
+    for new_reports in (2, 0):
+        result = workflows.analyse_downloads(spark, output=output, **inputs)
+        assert_rows(result.rows, expected)
+        assert [result.totals[name] for name in ("songs", "analysed", "new_reports")] == [4, 2, new_reports]
+    assert {row["texto_buscado"] for row in csv_rows(result.outputs["unanalysed_songs"])} == {"Mute", "Lost"}
+    assert {row["file_id"] for row in csv_rows(result.outputs["chosen_files"])} == {"2", "3", "4"}
+    report = Path(result.outputs["song_beat_reports"], "temp_Late.txt").read_text().splitlines()
+    assert report[:2] + report[4:] == ["Arquivo: temp_Late.mp3", "BPM Estimado: 120.00", "0.2500", "0.7500", "1.2500"]
+
+
+def test_a_later_csv_delivery_corrects_the_yearly_chart(spark, tables, tmp_path, output):
+    deliveries = [
+        ["Brazil,2020-01-04,1,Wrong,Bo,01", "Brazil,2020-01-04,2,Stays,Al,01", "Peru,2020-01-11,1,Stays,Al,01"],
+        ["Brazil,2020-01-04,1,Right,Bo,02", "Brazil,2020-01-04,2,,Al,02", *["Peru,2020-01-11,1,Stays,Al,01"] * 5],
+    ]
+    inputs = tables(lookups=("artist_lookups", [lookup("Bo", "Recife", "Brazil", "live", "Samba")]))
+    for number, lines in enumerate(deliveries):
+        rows = (f"7,1,{line[:-2]}2020-02-{line[-2:]}T00:00:00" for line in lines)
+        file = tmp_path / f"{number}.csv"
+        file.write_text("\n".join(["chart_id,weeks-on-board,market,date,rank,song,artist,received_at", *rows]))
+        result = workflows.study_weekly_charts(spark, weekly=str(file), output=output, **inputs)
+    stays = (7, "Brazil", 2020, 1, "Stays", "Al", "Unknown", "Unknown")
+    right = (7, "Brazil", 2020, 2, "Right", "Bo", "Brazil", "samba")
+    assert_rows(result.rows, [(*stays, 199, 2), (*right, 100, 1)])
+    assert_rows(read_table(spark, f"{output}/yearly_chart", schemas.YEARLY_CHART), [(1, *stays), (2, *right)])
+    assert [row["artist"] for row in csv_rows(result.outputs["artists_to_review"])] == ["Al"]
+    assert rows_of(spark.read.parquet(result.outputs["market_influence"]), "known", "domestic_share") == [(1, 1.0)]
+    assert (result.totals["loaded"], result.totals["rejected"]) == (4, 5)
+
+
+def test_another_version_of_an_encoder_does_not_reuse_the_latents(spark, tables, output):
+    lines = records("texto_buscado titulo_video_encontrado", ("Solo", "Solo"))
+    files = records("file_name wav", ("Solo.wav", tone(1)))
+    inputs = tables(listing=("stored_files", files), report=("download_report", lines)) | {"output": output}
+    for version, encoder in enumerate([lambda *_: np.zeros(64), lambda *_: np.ones(64)]):
+        result = workflows.prepare_latents(spark, encoder=encoder, encoder_version=str(version), **inputs)
+        assert rows_of(result.rows, "latent") == [([version] * 64,)]
+    with pytest.raises(InputError, match="Give the encoder a version"):
+        workflows.prepare_latents(spark, encoder=encoder, **inputs)
+
+
 def test_recordings_become_latents_that_the_latent_jobs_can_use(spark, tables, output, monkeypatch):
     files = [("temp_Solo - Bo.wav", tone(20.05)), ("Solo - Bo.wav", tone(3)), ("Else", tone(3, 2)), ("Bad.wav", b"?")]
     lines = records("texto_buscado titulo_video_encontrado", ("Solo Bo", "Solos Bo"), ("Solo Bo", "Bo: Solo"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from trackyard.errors import InputError
-from trackyard.jobs import audio, catalogue, charts, latents, workflows
+from trackyard.jobs import audio, catalogue, charts, latents, rhythm, workflows
 from trackyard.jobs.outputs import JobOutput, JobResult, log
 from trackyard.plans import named_queries
 from trackyard.session import build_session
@@ -63,6 +63,8 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     audio.track_audio_beats,
     audio.write_beat_reports,
     audio.keep_track_heads,
+    rhythm.index_frames,
+    rhythm.measure_tempo,
     latents.select_clips,
     latents.encode_clips,
     latents.export_latents,
@@ -71,8 +73,10 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     latents.learn_genres,
     latents.predict_genres,
     workflows.clean_chart,
+    workflows.study_weekly_charts,
     workflows.collect_chart_audio,
     workflows.analyse_playlists,
+    workflows.analyse_downloads,
     workflows.prepare_latents,
     chart_streams.upsert_weekly_charts,
     chart_streams.count_origins,

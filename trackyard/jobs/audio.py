@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.conventions import AUDIO_EXTENSIONS, CLIP_SECONDS, HEAD_SECONDS, Folder
 from trackyard.errors import InputError
 from trackyard.functions.codecs import MP3_COMMAND
 from trackyard.functions.names import beat_report_name
-from trackyard.jobs.inputs import list_audio, read_audio, with_audio
+from trackyard.jobs.inputs import list_audio, read_audio, read_onsets, with_audio
 from trackyard.jobs.outputs import JobOutput, JobResult
 from trackyard.operators import audio, beat_reports, rhythm
 from trackyard.operators.storage import is_among
-from trackyard.sources import locations, schemas
-from trackyard.sources.folders import list_folders, storable_name, write_files
+from trackyard.sources import schemas
+from trackyard.sources.managed_folder import ManagedFolder
 from trackyard.sources.scratch import materialize, materialize_counted
 from trackyard.sources.tables import read_table
 
@@ -97,23 +97,26 @@ def track_audio_beats(
     folder: str | None = None,
     decode: bool = False,
     as_files: bool = False,
+    rescan: bool = False,
 ) -> JobResult:
     """Estimate the tempo and the beat times of every audio file from its samples, and save them.
 
     With ``as_files``, each readable file also gets a text report. Files that already have one are skipped
-    and keep the row that an earlier run saved.
+    and keep the row that an earlier run saved. Pass ``rescan`` after changing the reports by hand.
     """
     out = JobOutput(spark, output)
     files = list_audio(spark, listing, folder)
     if as_files:
-        files = without_report(files, beat_report_name(F.col("file_name")), out.location("beat_reports"))
+        reports = out.managed_folder("beat_reports", rescan=rescan)
+        files = reports.lacking(files, beat_report_name(F.col("file_name")))
     tracked = audio.tracked_beats(with_audio(files, folder, decode))
     if as_files and out.version("tracked_beats"):
         tracked = tracked.unionByName(out.read_table("tracked_beats").join(files, "file_id", "left_anti"))
     saved = out.save_table("tracked_beats", tracked, files=F.count("*"), with_tempo=F.count("bpm"))
     if as_files:
-        reports = beat_reports.tracked_reports(saved.where(F.col("status") != audio.UNREADABLE))
-        out.add_files("beat_reports", reports, "result_name", "text", owner="file_id")
+        texts = beat_reports.tracked_reports(saved.where(F.col("status") != audio.UNREADABLE))
+        owned = out.owned_files("beat_reports", texts, "result_name", "text", owner="file_id")
+        out.totals["new_beat_reports"] = reports.add(owned)
     return out.result(saved)
 
 
@@ -125,43 +128,37 @@ def write_beat_reports(
     output: str,
     audio_folder: str = Folder.SELECTED,
     report_folder: str = Folder.BEAT_REPORTS,
+    rescan: bool = False,
 ) -> JobResult:
     """Write a text report of tempo and beats for every audio file that has none, and list those without signal.
 
-    A file has a report if the listing shows one in ``report_folder`` or an earlier run left one in ``output``.
+    A file has a report if the listing shows one in ``report_folder`` or the manifest in ``output`` records one.
+    Pass ``rescan`` after adding or deleting reports there by hand.
     """
-    files, frames = read_table(spark, listing, schemas.STORED_FILES), read_table(spark, onsets, schemas.ONSET_FRAMES)
+    files, frames = read_table(spark, listing, schemas.STORED_FILES), read_onsets(spark, onsets)
     tracks, track_count = materialize_counted(beat_reports.audio_tracks(files, audio_folder, report_folder))
     as_entry = F.col("is_dir") & is_among(F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name"), audio_folder)
     if not track_count and files.where(is_among(F.col("folder"), audio_folder) | as_entry).isEmpty():
         raise InputError(f"The audio folder '{audio_folder}' is missing from the listing at '{listing}'.")
 
     out = JobOutput(spark, output)
-    reports = out.register("beat_reports")
-    waiting = without_report(tracks.where("NOT reported"), F.col("result_name"), reports)
+    reports = out.managed_folder("beat_reports", rescan=rescan)
+    waiting = reports.lacking(tracks.where("NOT reported"), F.col("result_name"))
     return out.result(add_beat_reports(out, waiting, beat_reports.marks_of(waiting, frames), reports))
 
 
 def keep_track_heads(spark: SparkSession, *, onsets: str, output: str, seconds: int = HEAD_SECONDS) -> JobResult:
     """Save the first ``seconds`` of every track's onset series; tracks without duration fail."""
-    frames = read_table(spark, onsets, schemas.ONSET_FRAMES)
+    frames = read_onsets(spark, onsets)
     spans = materialize(rhythm.track_spans(frames))
     out = JobOutput(spark, output)
     kept = out.save_table("head_frames", rhythm.head_frames(frames, spans, seconds), kept_frames=F.count("*"))
     return out.result(rhythm.head_summary(spans, kept, seconds))
 
 
-def add_beat_reports(out: JobOutput, tracks: DataFrame, marks: DataFrame, reports: str) -> DataFrame:
+def add_beat_reports(out: JobOutput, tracks: DataFrame, marks: DataFrame, reports: ManagedFolder) -> DataFrame:
     """Write the tracks' reports into the folder ``reports``, list the tracks without signal, and return the lines."""
     lines, silent = beat_reports.compose_reports(tracks, marks)
     out.save_csv("unanalysed_files", silent, no_signal=F.count("*"))
-    out.totals["new_reports"] = write_files(beat_reports.report_pages(lines), reports, order_by="page_no")
+    out.totals["new_reports"] = reports.add(beat_reports.report_pages(lines), order_by="page_no")
     return lines
-
-
-def without_report(files: DataFrame, report_name: Column, reports: str) -> DataFrame:
-    """The files whose report does not lie in the real folder ``reports`` yet."""
-    if not locations.is_folder(files.sparkSession, reports):
-        return files
-    written = materialize(list_folders(files.sparkSession, reports).select(F.col("file_name").alias("written")))
-    return files.join(written, storable_name(report_name) == F.col("written"), "left_anti")

@@ -60,18 +60,27 @@ def report_influence(
     return out.result(out.save_table("influence_counts", counts, "grain").drop("grain"))
 
 
-def load_weekly_charts(spark: SparkSession, *, deliveries: str, output: str, market: str | None = None) -> JobResult:
-    """Load all delivered weekly chart CSV files into one table, and quarantine bad and repeated rows.
+def load_weekly_charts(
+    spark: SparkSession, *, deliveries: str, output: str, market: str | None = None, keep_earlier: bool = False
+) -> JobResult:
+    """Load all delivered weekly chart files into one table, and quarantine bad and repeated rows.
 
-    ``market`` is the country whose charts they are, for files that do not say.
+    ``market`` is the country whose charts they are, for files that do not say. With ``keep_earlier``, the rows that
+    ``output`` holds from other deliveries stay, and none is doubled.
     """
-    folder, _ = locate(spark, deliveries, schemas.WEEKLY_CHART)
-    delivered = _in_market(read_csv(spark, folder, schemas.WEEKLY_CHART, malformed_column="malformed_line"), market)
-    checked = materialize(weekly_charts.validate_rows(delivered, malformed=F.col("malformed_line").isNotNull()))
+    folder, kind = locate(spark, deliveries, schemas.WEEKLY_CHART)
+    if kind == "csv":
+        delivered = read_csv(spark, folder, schemas.WEEKLY_CHART, malformed_column="malformed_line")
+    else:
+        no_text = F.lit(None).cast("string")
+        delivered = read_table(spark, deliveries, schemas.WEEKLY_CHART).withColumn("malformed_line", no_text)
+    checked = materialize(weekly_charts.validate_rows(_in_market(delivered, market), F.isnotnull("malformed_line")))
     loaded = F.col("verdict") == weekly_charts.LOADED
 
-    out = JobOutput(spark, output)
-    out.save_table("weekly_chart", checked.where(loaded).select(*schemas.WEEKLY_CHART.columns), loaded=F.count("*"))
+    out, rows = JobOutput(spark, output), checked.where(loaded).select(*schemas.WEEKLY_CHART.columns)
+    if keep_earlier and out.version("weekly_chart"):
+        rows = rows.unionByName(out.read_table("weekly_chart")).distinct()
+    out.save_table("weekly_chart", rows, loaded=F.count("*"))
     out.save_table("quarantine", checked.where(~loaded), rejected=F.coalesce(F.sum("row_count"), F.lit(0)))
     return out.result(checked.groupBy("chart_id", "verdict").agg(F.sum("row_count").alias("row_count")))
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import with_outranked_flag
 from trackyard.sources import versions
-from trackyard.sources.csv_files import csv_reader, csv_writer
+from trackyard.sources.csv_files import read_written_csv, write_csv
 from trackyard.sources.folders import write_files
 from trackyard.sources.locations import child
+from trackyard.sources.managed_folder import ManagedFolder
 
 log = logging.getLogger("trackyard")
 
@@ -26,7 +27,7 @@ class JobResult:
 
     rows: DataFrame
     outputs: dict[str, str]
-    totals: dict[str, float | None]
+    totals: dict[str, float | str | None]
 
 
 class JobOutput:
@@ -39,16 +40,12 @@ class JobOutput:
         self.spark = spark
         self.folder = folder
         self.outputs: dict[str, str] = {}
-        self.totals: dict[str, float | None] = {}
+        self.totals: dict[str, float | str | None] = {}
         self._stage_tag = ""
 
     def location(self, name: str) -> str:
         return child(self.folder, name)
 
-    def register(self, name: str) -> str:
-        """The location of an output that the job writes by other means."""
-        return self.outputs.setdefault(name, self.location(name))
-
     def version(self, name: str) -> int:
         """How often the named table has been saved here, by this run and earlier ones."""
         return versions.version_number(self.spark, self.location(name))
@@ -58,11 +55,15 @@ class JobOutput:
         return self.spark.read.parquet(versions.current(self.spark, self.location(name)))
 
     def save_table(self, name: str, rows: DataFrame, *partition_by: str, **totals: Column) -> DataFrame:
-        saved = self._save(name, rows, lambda table: _parquet_writer(table).partitionBy(*partition_by), totals)
-        return self.spark.read.schema(rows.schema).parquet(saved)
+        with self._counting(rows, totals) as counted:
+            writer = _parquet_writer(counted).partitionBy(*partition_by)
+            self.outputs[name] = versions.save_version(self.spark, writer, self.location(name))
+        return self.spark.read.schema(rows.schema).parquet(self.outputs[name])
 
     def save_csv(self, name: str, rows: DataFrame, **totals: Column) -> DataFrame:
-        return csv_reader(self.spark).schema(rows.schema).load(self._save(name, rows, csv_writer, totals))
+        with self._counting(rows, totals) as counted, self.new_version(name) as folder:
+            write_csv(counted, folder)
+        return read_written_csv(self.spark, folder, rows.schema)
 
     def stage(self, name: str, compute: Callable[[], DataFrame], *inputs: object) -> DataFrame:
         """The named table as last saved, if that was from the same inputs, or else computed and saved anew.
@@ -89,19 +90,20 @@ class JobOutput:
 
     def save_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
         """Write one real file per ``file_name`` into a new version, so that none of an earlier run is among them."""
-        with self.new_version(name):
-            self.add_files(name, rows, file_name, content, owner)
-
-    def add_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> None:
-        """Write the files that the named folder lacks.
+        with self.new_version(name) as folder:
+            self.totals[f"new_{name}"] = write_files(self.owned_files(name, rows, file_name, content, owner), folder)
 
-        Of rows that share a name, the least ``owner`` gets the file, and the others are listed as collisions.
-        """
+    def owned_files(self, name: str, rows: DataFrame, file_name: str, content: str, owner: str) -> DataFrame:
+        """One ``content`` for each ``file_name``: that of the least ``owner``. The others are listed as collisions."""
         files = rows.select(file_name, content, owner).toDF("file_name", "content", owner)
-        files = with_outranked_flag(files, "file_name", owner)
-        self.totals[f"new_{name}"] = write_files(files.where("NOT outranked"), self.register(name))
-        collisions = f"{name}_collisions"
+        files, collisions = with_outranked_flag(files, "file_name", owner), f"{name}_collisions"
         self.save_csv(collisions, files.where("outranked").select(owner, "file_name"), **{collisions: F.count("*")})
+        return files.where("NOT outranked")
+
+    def managed_folder(self, name: str, location: str | None = None, rescan: bool = False) -> ManagedFolder:
+        """A folder of real files that all runs share, by default below the output."""
+        self.outputs[name] = location or self.location(name)
+        return ManagedFolder(self.spark, self.outputs[name], rescan)
 
     def include(self, other: JobResult, prefix: str = "") -> DataFrame:
         """Count the outputs and totals of another job as this run's, and return its rows."""
@@ -114,15 +116,11 @@ class JobOutput:
             log.info("%s: %s", name, value)
         return JobResult(rows, self.outputs, self.totals)
 
-    def _save(
-        self, name: str, rows: DataFrame, writer_for: Callable[[DataFrame], DataFrameWriter], totals: dict[str, Column]
-    ) -> str:
+    @contextlib.contextmanager
+    def _counting(self, rows: DataFrame, totals: dict[str, Column]) -> Iterator[DataFrame]:
         observation = Observation()
-        if totals:
-            rows = rows.observe(observation, *(total.alias(label) for label, total in totals.items()))
-        self.outputs[name] = versions.save_version(self.spark, writer_for(rows), self.location(name))
+        yield rows.observe(observation, *(total.alias(label) for label, total in totals.items())) if totals else rows
         self.totals.update(observation.get if totals else {})
-        return self.outputs[name]
 
 
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -7,14 +7,28 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackyard.conventions import Folder
+from trackyard.conventions import UNKNOWN, Folder
+from trackyard.errors import InputError
 from trackyard.functions.encoding import Encoder, spectral_summary
+from trackyard.functions.names import beat_report_name
 from trackyard.jobs import catalogue, charts
-from trackyard.jobs.audio import add_beat_reports, without_report
-from trackyard.jobs.inputs import USUAL_HEADERS, audio_identity, read_audio, read_report
+from trackyard.jobs.audio import add_beat_reports
+from trackyard.jobs.inputs import USUAL_HEADERS, audio_identity, read_audio, read_onsets, read_report
 from trackyard.jobs.latents import hand_over_latents, with_arrays
 from trackyard.jobs.outputs import JobOutput, JobResult
-from trackyard.operators import audio, beat_reports, chart_files, clips, match_quality, origins, playlists, rhythm
+from trackyard.operators import (
+    audio,
+    beat_reports,
+    chart_files,
+    clips,
+    match_quality,
+    origins,
+    playlists,
+    rhythm,
+    song_audio,
+    weekly_charts,
+    yearly_charts,
+)
 from trackyard.sources import schemas
 from trackyard.sources.scratch import materialize
 from trackyard.sources.tables import identity, read_table
@@ -35,6 +49,30 @@ def clean_chart(spark: SparkSession, *, chart: str, lookups: str, output: str) -
     return out.result(cleaned)
 
 
+def study_weekly_charts(
+    spark: SparkSession, *, weekly: str, lookups: str, output: str, market: str | None = None
+) -> JobResult:
+    """Turn weekly charts into a yearly chart with countries and genres, and run the influence study on it.
+
+    ``weekly`` is a table or CSV files, and may hold only what is new. It joins the rows of earlier runs, and all else
+    is made anew from those, so a late issue or a correction leaves nothing stale. A rejected row corrects nothing.
+    """
+    out = JobOutput(spark, output)
+    answers = read_table(spark, lookups, schemas.ARTIST_LOOKUPS)
+    out.include(charts.load_weekly_charts(spark, deliveries=weekly, output=output, market=market, keep_earlier=True))
+    ranked = weekly_charts.as_yearly_chart(out.read_table("weekly_chart"))
+    unknown = ranked.withColumns(dict.fromkeys(["country", "genre"], F.lit(UNKNOWN)))
+    columns = list(schemas.YEARLY_CHART.columns)
+    scored = materialize(origins.cleaned_chart(unknown, answers).select(*columns, "points", "weeks"))
+
+    chart = out.save_table("yearly_chart", scored.select(columns), chart_rows=F.count("*"))
+    out.save_csv("artists_to_review", origins.unresolved_artists(chart), artists_to_review=F.count("*"))
+    out.include(charts.report_influence(spark, chart=out.location("yearly_chart"), output=output))
+    out.save_table("market_influence", yearly_charts.market_influence(chart))
+    out.save_table("exported_genres", yearly_charts.exported_genres(chart))
+    return out.result(scored.drop("row_id"))
+
+
 def collect_chart_audio(
     spark: SparkSession,
     *,
@@ -77,26 +115,68 @@ def analyse_playlists(
     output: str,
     audio_folder: str = Folder.PLAYLIST_AUDIO,
     result_folder: str | None = None,
+    rescan: bool = False,
 ) -> JobResult:
     """List and download the videos of the ``fetched`` playlists, report their beats, and save each list's coverage.
 
     ``audio_folder`` is where the listing shows the downloads. Reports go to ``result_folder``, by default below
-    ``output``; one that lies there already is not written again.
+    ``output``; one that is there already is not written again. Pass ``rescan`` after changing them by hand.
     """
     out = JobOutput(spark, output)
     out.include(catalogue.list_playlist_videos(spark, playlists=fetched, output=output))
     report = out.include(catalogue.download_playlists(spark, videos=fetched, fetches=fetches, output=output))
     stored = read_table(spark, listing, schemas.STORED_FILES)
     tracks = materialize(playlists.stored_tracks(report, stored, audio_folder))
-    marks = beat_reports.marks_of(tracks, read_table(spark, onsets, schemas.ONSET_FRAMES))
+    marks = beat_reports.marks_of(tracks, read_onsets(spark, onsets))
 
-    reports = out.outputs["playlist_beat_reports"] = result_folder or out.location("playlist_beat_reports")
-    add_beat_reports(out, without_report(tracks, F.col("result_name"), reports), marks, reports)
+    reports = out.managed_folder("playlist_beat_reports", result_folder, rescan)
+    add_beat_reports(out, reports.lacking(tracks, F.col("result_name")), marks, reports)
     lists = read_table(spark, fetched, schemas.PLAYLISTS)
     coverage = playlists.beat_coverage(lists, report, tracks, rhythm.track_tempo(marks))
     return out.result(out.save_table("playlist_coverage", coverage))
 
 
+def analyse_downloads(
+    spark: SparkSession,
+    *,
+    report: str,
+    listing: str,
+    onsets: str,
+    output: str,
+    result_folder: str | None = None,
+    rescan: bool = False,
+    headers: Mapping[str, str] = USUAL_HEADERS,
+) -> JobResult:
+    """Verify the downloads, keep the well-matched songs, choose a file for each, and report its beats.
+
+    No stored file is changed. Reports go to ``result_folder``, by default below ``output``; one that is there already
+    is not written again. Pass ``rescan`` after changing them by hand.
+    """
+    out, frames = JobOutput(spark, output), read_onsets(spark, onsets)
+    cleanup = catalogue.clean_up_downloads(spark, output=output, listing=listing, report=report, headers=headers)
+    verified = out.include(cleanup).drop("matched")
+    if "download_report" not in out.outputs:
+        out.save_csv("download_report", verified)
+    good = out.save_csv("good_matches", match_quality.good_matches(verified), good=F.count("*"))
+
+    songs = song_audio.matched_songs(good)
+    tracks = materialize(song_audio.song_tracks(songs, read_table(spark, listing, schemas.STORED_FILES)))
+    marks, state = beat_reports.marks_of(tracks, frames), F.col("beat_state")
+    totals = {name: F.count_if(state == name) for name in song_audio.BEAT_STATES}
+    beats = song_audio.song_beats(songs, tracks, rhythm.track_tempo(marks))
+    beats = out.save_table("song_beats", beats, songs=F.count("*"), **totals)
+    files = beats.select("texto_buscado", "beat_state", "file_id", "folder", "file_name")
+    out.save_csv("chosen_files", files.where(state != song_audio.NO_AUDIO))
+    out.save_csv("unanalysed_songs", files.where(state != song_audio.ANALYSED))
+
+    reports, name = out.managed_folder("song_beat_reports", result_folder, rescan), beat_report_name(F.col("file_name"))
+    due = reports.lacking(beats.where(state == song_audio.ANALYSED), name)
+    due = due.select(name.alias("result_name"), F.col("file_id").alias("track_id"), "file_name", "bpm")
+    pages = beat_reports.report_pages(beat_reports.report_lines(due, marks))
+    out.totals["new_reports"] = reports.add(pages, order_by="page_no")
+    return out.result(beats.drop("folder", "file_name"))
+
+
 def prepare_latents(
     spark: SparkSession,
     *,
@@ -105,13 +185,17 @@ def prepare_latents(
     listing: str | None = None,
     folder: str | None = None,
     encoder: Encoder = spectral_summary,
+    encoder_version: str | None = None,
     as_files: bool = False,
     headers: Mapping[str, str] = USUAL_HEADERS,
 ) -> JobResult:
     """Split recordings into clips, select those of well-matched songs, and encode them as ``clip_latents``.
 
-    A finished stage is reused for as long as its inputs stay the same, so the same call resumes after a stop.
+    A finished stage is reused for as long as its inputs stay the same, so the same call resumes after a stop. An
+    ``encoder`` of your own needs an ``encoder_version``, which must change whenever its vectors would.
     """
+    if encoder is not spectral_summary and not encoder_version:
+        raise InputError("Give the encoder a version, so that the latents of another are never taken for its own.")
     files, out = read_audio(spark, listing, folder), JobOutput(spark, output)
     split = out.stage("clips", lambda: audio.clips(files), audio_identity(spark, listing, folder))
     unsplit = split.where(F.col("status") != audio.OK).select("file_id", "file_name", "status")
@@ -127,6 +211,6 @@ def prepare_latents(
         chosen = selection.where("NOT outranked").select("file_id", "track_name", "similaridade")
         return with_arrays(audio.with_latents(audio.with_clip_id(split).join(chosen, "file_id"), encoder))
 
-    encoded = out.stage("encoded_clips", encode, encoder.__module__, getattr(encoder, "__qualname__", encoder))
+    encoded = out.stage("encoded_clips", encode, encoder_version)
     hand_over_latents(out, encoded, as_files)
     return out.result(encoded)

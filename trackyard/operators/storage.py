@@ -58,10 +58,15 @@ def cleanup_plan(listing: DataFrame, folders: Sequence[str] = Folder.CATALOGUE)
     return skew_join(files, groups, ["folder", "stem"]).select(*files.columns, "group_size", action.alias("action"))
 
 
+def searched_for(file_name: Column) -> Column:
+    """The search text that a download of this name was saved for."""
+    return search_text_of(F.replace(full_stem(file_name), F.lit(TEMP_PREFIX)))
+
+
 def verify_report(report: DataFrame, listing: DataFrame, folders: Sequence[str] = Folder.CATALOGUE) -> DataFrame:
     """Mark as verified, and as ``matched``, the report lines whose MP3 lies there under a temporary name."""
     finished = temporary_files(listing, folders).where(F.col("file_name").endswith(".mp3"))
-    searched = search_text_of(F.replace(full_stem(F.col("file_name")), F.lit(TEMP_PREFIX)))
+    searched = searched_for(F.col("file_name"))
     flagged = with_match_flag(report, finished.select(searched.alias("texto_buscado")), "matched")
     return flagged.withColumn("status", F.when(F.col("matched"), Status.VERIFIED).otherwise(F.col("status")))
 

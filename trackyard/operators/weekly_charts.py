@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackyard.algorithms.ordering import top_per_group
+from trackyard.algorithms.ordering import top_per_group, with_row_number
 from trackyard.conventions import BRAZIL, CHART_DEPTH, UNITED_STATES
 from trackyard.functions.names import song_key
 from trackyard.functions.nulls import filled
 from trackyard.functions.text import is_blank
+from trackyard.sources.scratch import materialize
 
 LOADED = "loaded"
 REPEAT = "repeat"
@@ -43,6 +44,21 @@ def validate_rows(weekly: DataFrame, malformed: Column | None = None) -> DataFra
     return distinct.select(*weekly.columns, F.explode(verdicts).alias("verdict", "row_count")).where("row_count > 0")
 
 
+def corrected(weekly: DataFrame) -> DataFrame:
+    """The latest row for each chart, date and rank. Ties go to the most weeks, then to the last song and artist."""
+    place = ["chart_id", "chart_date", "chart_rank"]
+    latest = F.max(F.struct("received_at", "weeks_on_board", "song", "artist"))
+    return weekly.groupBy(place).agg(latest.alias("entry")).select(*place, "entry.*")
+
+
+def as_yearly_chart(weekly: DataFrame) -> DataFrame:
+    """The year-end lists of the corrected issues, numbered by ``row_id``, each under its chart's usual market."""
+    votes = weekly.groupBy(F.col("chart_id").alias("chart"), "market").count()
+    markets = votes.groupBy("chart").agg(F.min_by("market", F.struct(-F.col("count"), "market")).alias("market"))
+    ranked = year_end_chart(corrected(weekly)).join(markets, F.col("chart_id").eqNullSafe(F.col("chart")))
+    return with_row_number(materialize(ranked.drop("chart")), [], ["chart_id", "chart_year", "chart_pos"], "row_id")
+
+
 def most_frequent(weekly: DataFrame, column: str, count: int = 10) -> DataFrame:
     """Per market, the values of ``column`` with the most rows that name a song."""
     counts = weekly.where(filled(column)).groupBy("market", column).agg(F.count("song").alias("appearances"))

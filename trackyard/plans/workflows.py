@@ -6,9 +6,13 @@ from trackyard.conventions import KNOWN_GENRES, Folder
 from trackyard.jobs import workflows as jobs
 from trackyard.plans.chart_files import CHART_ENTRIES, DOTTED_NAME_RECOVERY_SQL, MISSING_SONGS_RETRY_JOB_SQL
 from trackyard.plans.downloads import PLAYLIST_DOWNLOAD_JOB_SQL
+from trackyard.plans.match_quality import MATCH_QUALITY_JOB_SQL
 from trackyard.plans.origins import AREA_COUNTRY_RESOLUTION_SQL, CHART_ORIGIN_MERGE_SQL, GENRE_TAG_REPAIR_SQL
 from trackyard.plans.rhythm import TRACK_TEMPO_SQL
 from trackyard.plans.sql_parts import trimmed
+from trackyard.plans.storage import DOWNLOAD_CLEANUP_JOB_SQL
+from trackyard.plans.streams import STREAM_WEEKLY_CHART_UPSERT_SQL
+from trackyard.plans.weekly_charts import YEAR_END_CHART_SQL
 from trackyard.plans.yearly_charts import DUPLICATE_CHART_ROWS_SQL
 from trackyard.sources import schemas
 from trackyard.sources.scratch import scratch_path
@@ -41,6 +45,34 @@ FROM cleaned
 """
 
 
+def weekly_to_yearly_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 100 of each weekly chart and year, after validation and corrections, with country and genre."""
+    return jobs.study_weekly_charts(
+        spark,
+        weekly=table_path(data_dir, schemas.WEEKLY_CHART),
+        lookups=table_path(data_dir, schemas.ARTIST_LOOKUPS),
+        output=scratch_path(spark, "weekly-study"),
+    ).rows
+
+
+WEEKLY_TO_YEARLY_STUDY_JOB_SQL = f"""
+WITH loaded AS (
+    SELECT DISTINCT * FROM weekly_chart
+    WHERE chart_date IS NOT NULL AND chart_rank BETWEEN 1 AND 100
+      AND {trimmed("song")} <> '' AND {trimmed("artist")} <> ''
+), markets AS (
+    SELECT chart_id, market FROM loaded GROUP BY chart_id, market
+    QUALIFY row_number() OVER (PARTITION BY chart_id ORDER BY count(*) DESC, market) = 1
+), winners AS ({STREAM_WEEKLY_CHART_UPSERT_SQL.replace("weekly_chart", "loaded")}
+), ranked AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_id, 'Unknown' AS country, 'Unknown' AS genre
+    FROM ({YEAR_END_CHART_SQL.replace("weekly_chart", "winners")}) JOIN markets USING (chart_id)
+)
+SELECT finished.* EXCLUDE (row_id, changed), points, weeks
+FROM ({CHART_CLEANING_JOB_SQL.replace("yearly_chart", "ranked")}) finished JOIN ranked USING (row_id)
+"""
+
+
 def chart_audio_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chart year's entries by the download pass that obtained them, and the songs that are still missing."""
     return jobs.collect_chart_audio(
@@ -94,6 +126,38 @@ GROUP BY playlist_url, videos
 """
 
 
+def downloads_to_beats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-matched song with the file chosen for it and that file's beats, or the reason for having none."""
+    return jobs.analyse_downloads(
+        spark,
+        report=table_path(data_dir, schemas.DOWNLOAD_REPORT),
+        listing=table_path(data_dir, schemas.STORED_FILES),
+        onsets=table_path(data_dir, schemas.ONSET_FRAMES),
+        output=scratch_path(spark, "download-beats"),
+    ).rows
+
+
+DOWNLOADS_TO_BEATS_JOB_SQL = rf"""
+WITH verified_report AS (
+    SELECT marked.*, titulo_video_encontrado
+    FROM ({DOWNLOAD_CLEANUP_JOB_SQL}) marked JOIN download_report USING (row_id)
+), songs AS (
+    SELECT texto_buscado, max(similaridade) AS similaridade
+    FROM ({MATCH_QUALITY_JOB_SQL.replace("download_report", "verified_report")}) GROUP BY texto_buscado
+), files AS (
+    SELECT file_id, regexp_replace(file_name, '\.(mp3|wav|ogg|flac)$', '') AS stem,
+           replace(replace(stem, 'temp_', ''), ' - ', ' ') AS texto_buscado
+    FROM stored_files
+    WHERE (folder IN {Folder.CATALOGUE} OR folder GLOB '{Folder.SELECTED}') AND NOT is_dir AND stem <> file_name
+)
+SELECT texto_buscado, similaridade,
+       CASE WHEN file_id IS NULL THEN 'no_audio' WHEN beats IS NULL THEN 'no_signal' ELSE 'analysed' END AS beat_state,
+       file_id, beats, bpm
+FROM songs LEFT JOIN files USING (texto_buscado) LEFT JOIN ({TRACK_TEMPO_SQL}) ON track_id = file_id
+QUALIFY row_number() OVER (PARTITION BY texto_buscado ORDER BY beats IS NULL, file_id) = 1
+"""
+
+
 def audio_to_latents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clip of the well-matched recordings with its checksum, and its latent or the reason for having none."""
     result = jobs.prepare_latents(
