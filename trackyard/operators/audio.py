@@ -20,6 +20,7 @@ from trackyard.operators.beat_tracking import beat_frames
 from trackyard.sources.scratch import materialize
 
 OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
+NO_PULSE = "no_pulse"
 
 _TRACKING_RATE = 50
 _BLOCKS_PER_PIECE = 256
@@ -70,7 +71,7 @@ def tracked_beats(files: DataFrame) -> DataFrame:
     tracks = beat_frames(grid, _TRACKING_RATE).groupBy(F.col("track_id").alias("file_id"), "period")
     paths = tracks.agg(F.sort_array(F.collect_list("frame_no")).alias("path"))
     block_s, path = F.col("block_frames") / F.col("sample_rate"), F.coalesce("path", F.array())
-    status = F.when((F.col("status") == OK) & F.col("period").isNull(), "no_pulse").otherwise(F.col("status"))
+    status = F.when((F.col("status") == OK) & F.col("period").isNull(), NO_PULSE).otherwise(F.col("status"))
     return (
         pieces.where(F.coalesce("piece_no", F.lit(0)) == 0)
         .join(paths, "file_id", "left")

@@ -1,6 +1,7 @@
 """Queries on the audio that the storage listing holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackyard.jobs import audio as jobs
 from trackyard.jobs.latents import encode_clips
@@ -29,9 +30,18 @@ def audio_onset_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audio_beat_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each audio file's tempo and beat times, estimated from its samples."""
+    """Each audio file's beat times, estimated from its samples, and its tempo if it has two beats or more.
+
+    Playable audio without a pulse is ``ok`` and has no beats. An empty or unreadable file has no list at all.
+    """
     listing = table_path(data_dir, STORED_FILES)
-    return jobs.track_audio_beats(spark, listing=listing, output=scratch_path(spark, "tracked-beats")).rows
+    tracked = jobs.track_audio_beats(spark, listing=listing, output=scratch_path(spark, "tracked-beats")).rows
+    return tracked.replace(audio.NO_PULSE, audio.OK, "status").select(
+        "file_id",
+        "status",
+        F.when(F.col("beats") > 1, F.col("bpm")).alias("bpm"),
+        F.when(F.col("status") == audio.OK, F.col("beat_times")).alias("beat_times"),
+    )
 
 
 def clip_latent_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
