@@ -3,44 +3,25 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, nodes, plan_of, rows_of
+from tests.elsewhere import row_counts_elsewhere
 from trackyard.plans import named_queries
 
 QUERIES = named_queries()
 
 
-def plan_of(frame) -> str:
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-
-
 @pytest.fixture
-def plans_of(spark, small_tables, monkeypatch):
+def plans_of(spark, small_tables, written_plans):
     """Run a query, and give the plans of everything that it writes and of its result."""
-    plans = []
-
-    def recording(write):
-        def record_and_write(writer, *arguments):
-            plans.append(plan_of(writer._df))
-            write(writer, *arguments)
-
-        return record_and_write
-
-    for method in ("save", "parquet"):
-        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
 
     def run(name):
         result = plan_of(QUERIES[name](spark, small_tables))
-        return "\n".join([*plans, result])
+        return "\n".join([*written_plans, result])
 
     return run
 
 
-def nodes(plan: str, kind: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {kind}\b", plan, re.MULTILINE))
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -105,3 +86,8 @@ def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_tables
     for cached in spark._jsc.getPersistentRDDs().values():
         cached.unpersist(True)
     assert_rows(result, before)
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path, medium_tables):
+    names = ["clip_latent_encoding_job", "beat_extraction_job"]
+    assert all(row_counts_elsewhere(tmp_path, medium_tables, *map(QUERIES.get, names)))

@@ -34,7 +34,7 @@ def spectral_summary(samples: np.ndarray, sample_rate: int) -> np.ndarray:
     if len(samples) < window:
         raise ValueError(_TOO_SHORT)
     windows = np.lib.stride_tricks.sliding_window_view(samples, window)[:: window // 2]
-    loudness = np.log10(1 + _band_powers(windows, sample_rate) / _QUIETEST_POWER)
+    loudness = np.log10(1 + _band_powers(windows, _mel_triangles(window, sample_rate)) / _QUIETEST_POWER)
     return np.concatenate([loudness.mean(axis=0), loudness.std(axis=0)])
 
 
@@ -47,10 +47,12 @@ def analysis_windows(wav: Column, layout: Column) -> Column:
 
 def measure_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each clip's ``windows`` and ``layout`` by its ``powers``: for each mel band, one in every window."""
+    triangles_for = functools.lru_cache(8)(_mel_triangles)
 
     def powers(windows: pa.Scalar, layout: dict) -> list[np.ndarray]:
         frames = np.frombuffer(b"".join(windows.as_py()), "<i2").reshape(len(windows), -1, layout["channels"])
-        return list(_band_powers(frames.mean(axis=2) / FULL_SCALE, layout["sample_rate"]).T.copy())
+        triangles = triangles_for(frames.shape[1], layout["sample_rate"])
+        return list(_band_powers(frames.mean(axis=2) / FULL_SCALE, triangles).T.copy())
 
     for batch in batches:
         clips = zip(batch["windows"], batch["layout"].to_pylist())
@@ -96,12 +98,11 @@ def encode_clip(wav: Column, encoder: Encoder) -> Column:
     return per_value(wav, encode_one, "latent array<float>, problem string")
 
 
-def _band_powers(windows: np.ndarray, sample_rate: int) -> np.ndarray:
+def _band_powers(windows: np.ndarray, triangles: np.ndarray) -> np.ndarray:
     window = windows.shape[1]
-    return np.abs(np.fft.rfft(windows * np.hanning(window)) / window) ** 2 @ _mel_triangles(window, sample_rate)
+    return np.abs(np.fft.rfft(windows * np.hanning(window)) / window) ** 2 @ triangles
 
 
-@functools.lru_cache(8)
 def _mel_triangles(window: int, sample_rate: int) -> np.ndarray:
     mels = np.log1p(np.fft.rfftfreq(window, 1 / sample_rate) / 700)
     return np.maximum(0, 1 - np.abs(mels[:, None] / mels[-1] * (_BANDS + 1) - np.arange(1, _BANDS + 1)))
