@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -68,6 +68,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_tables.reset(token)
-        for table in written:
-            store, path = resolve(spark, table)
-            store.delete(path, True)
+        _remove_own(spark, written)
+
+
+def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the saved result of the one before. Only one step's tables are on disk at any time."""
+    spark, spent = rows.sparkSession, []
+    for step in steps:
+        path = scoped_path(spark, "step")
+        with scratch_scope(spark), naming_unreadable_input():
+            result = step(rows)
+            result.write.parquet(path)
+        _remove_own(spark, spent)
+        rows, spent = spark.read.schema(result.schema).parquet(path), [path]
+    return rows
+
+
+def _remove_own(spark: SparkSession, tables: list[str]) -> None:
+    """Only for locations that ``scoped_path`` has just made up."""
+    for table in tables:
+        store, path = resolve(spark, table)
+        store.delete(path, True)
