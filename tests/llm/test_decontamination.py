@@ -3,13 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, nodes, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, documents, identified, prose
-from trackyard.llm import queries
+from trackyard.llm import decontamination, queries
+from trackyard.llm.benchmark_windows import save_windows
 from trackyard.llm.decontamination import SearchSettings, find_contamination, remove_contamination
 from trackyard.llm.structures.fm_index import NO_SYMBOL, FmIndex, suffix_array
 
@@ -77,6 +79,22 @@ def test_cutting_goes_on_until_no_window_is_left(spark):
     assert_rows(cleaned, [(0, "x \n y"), (2, "clean"), (3, None)])
 
 
+def test_many_blocks_and_deep_nesting_take_one_scan_and_no_copy_of_the_corpus(spark, written_plans):
+    docs = documents(spark, ["x " + "a b " * 12 + "c " * 12 + "y", "d a b c e f", "d e"])
+    items = benchmark(spark, (1, "a b c"), *((number, prose(number, 5)) for number in range(2, 9)), (9, "d e f"))
+    cleaned = remove_contamination(docs, items, SearchSettings(window_words=3, benchmark_block_bytes=1))
+    assert_rows(cleaned, [(0, "x \n y"), (2, "d e")])
+    assert written_plans == [] and nodes(plan_of(cleaned), "MapInArrow") == 1
+
+
+def test_a_shard_is_indexed_once_for_all_blocks(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(decontamination, "FmIndex", lambda symbols: built.append(symbols) or FmIndex(symbols))
+    blocks = save_windows(benchmark(spark, *((number, prose(number, 12)) for number in range(7))), 10, block_bytes=1)
+    found = decontamination._Searcher(blocks).find(pa.array([prose(number, 30) for number in range(8)]))
+    assert (len(blocks), len(built)) == (7, 1) and found.n_hit.tolist() == [12] * 7 + [0]
+
+
 def test_awkward_rows_and_empty_tables(spark):
     docs, items = awkward(spark, "SPANS", "n_hit", "item_ids", "remaining_text"), benchmark(spark, (1, prose(1)))
     found = find_contamination(docs, items)

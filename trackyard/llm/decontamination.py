@@ -1,7 +1,8 @@
 """Finding and cutting benchmark passages in training text, with an FM-index for each shard of it.
 
-A task takes its documents a few megabytes at a time, indexes their words, searches the benchmark's windows backwards
-through the index and merges the places that it finds into spans. The corpus is never shuffled.
+A task takes its documents a few megabytes at a time, indexes their words once, searches all of the benchmark's windows
+backwards through the index and merges the places that it finds into spans. The corpus is scanned once and never
+shuffled, however large the benchmark.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A window is
 ``window_words`` consecutive words of an item, or all of a shorter item. Words are compared exactly, not by hash.
@@ -9,7 +10,6 @@ A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z i
 
 from __future__ import annotations
 
-import functools
 import itertools
 import re
 from collections.abc import Iterator, Sequence
@@ -22,22 +22,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackyard.llm.arrays import as_lists, offsets_of, owners_of, ranges, runs
+from trackyard.llm.arrays import as_lists, offsets_of, ranges
 from trackyard.llm.batches import add_columns
+from trackyard.llm.benchmark_windows import Windows, save_windows
+from trackyard.llm.structures.files import map_structure
 from trackyard.llm.structures.fm_index import NO_SYMBOL, FmIndex
 from trackyard.llm.words import LETTERS_AND_DIGITS, split_words
-from trackyard.sources.scratch import materialize, materialize_counted
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>, remaining_text string"
 _BETWEEN_DOCUMENTS = 1
 _OCCURRENCES_AT_ONCE = 1 << 16
+_OPEN_BLOCKS = 4
+_SIGHTINGS = pa.schema({"row": pa.int64(), "item": pa.string()})
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Only the window changes a result. The sizes bound the text of one index and of one broadcast of items."""
+    """Only the window changes a result. The sizes bound the text of one index and of one file of windows."""
 
     window_words: int = 10
     shard_bytes: int = 2 << 20
@@ -58,17 +61,10 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Rows that share an item id are one item, and a null id
     counts as the empty string. Repeated documents stay, an empty table stays empty, an empty benchmark finds
-    nothing, and input columns of the added names are replaced. A large benchmark takes one pass for each block.
+    nothing, and input columns of the added names are replaced.
     """
-    blank = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    found = docs.withColumns(blank)
-    for items, following in itertools.pairwise(itertools.chain(_item_blocks(benchmark, settings), [None])):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-        start = functools.partial(_start_search, shared, settings.window_words)
-        carried = keep if following is None else None
-        found = add_columns(found, ["text", *blank], start, _FINDINGS, carried, settings.shard_bytes)
-        found = found if following is None else materialize(found)
-    return found
+    blocks = save_windows(benchmark, settings.window_words, settings.benchmark_block_bytes)
+    return add_columns(docs, ["text"], lambda: _Searcher(blocks).find, _FINDINGS, keep, settings.shard_bytes)
 
 
 def remove_contamination(
@@ -79,119 +75,92 @@ def remove_contamination(
     Cut texts are searched again, since the words that now meet may form a window themselves. All other rows, null,
     empty and repeated ones too, and all other columns, whatever they are called, stay as they are.
     """
-    text = F.col("text")
-    pending, cut, clean = docs.select(text, F.struct("*").withField("text", F.lit("")).alias("row")), None, []
-    while cut != 0:
-        found = find_contamination(pending, benchmark, settings).drop("spans", "item_ids")
-        is_cut = (F.col("n_hit") > 0) & (F.col("n_hit") < F.col("n_words"))
-        found, cut = materialize_counted(found, is_cut)
-        clean.append(found.where(F.col("n_hit") == 0).select(F.col("row").withField("text", text).alias("row")))
-        pending = found.where(is_cut).select(F.col("remaining_text").alias("text"), "row")
-    return functools.reduce(DataFrame.unionByName, clean).select("row.*")
-
-
-def _item_blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[list[tuple[str, str]]]:
-    """The items in at least one block. A block holds no more than its bytes and one more item."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").dropna()
-    block, filled = [], 0
-    for item_id, text in items.toLocalIterator():
-        if filled >= settings.benchmark_block_bytes:
-            yield block
-            block, filled = [], 0
-        block.append((item_id, text))
-        filled += len(item_id) + len(text.encode()) + 1
-    yield block
-
-
-class _Windows(NamedTuple):
-    """The distinct windows as rows of places in ``vocabulary``, and the ids of the items that hold each."""
-
-    vocabulary: pa.StringArray
-    phrases: np.ndarray
+    blocks = save_windows(benchmark, settings.window_words, settings.benchmark_block_bytes)
+    wrapped = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    outcome = "remaining_text string, used_up boolean"
+    cut = add_columns(wrapped, ["text"], lambda: _Searcher(blocks).cut, outcome, slice_bytes=settings.shard_bytes)
+    row = F.col("row").withField("text", F.coalesce("remaining_text", "text"))
+    return cut.where("NOT used_up").select(row.alias("row")).select("row.*")
+
+
+class _Findings(NamedTuple):
+    n_words: np.ndarray
+    n_hit: np.ndarray
+    spans: pa.ListArray
     item_ids: pa.ListArray
-
-
-def _windows_of(items: list[tuple[str, str]], window_words: int) -> _Windows:
-    item_ids, texts = (pa.array([item[place] for item in items], pa.string()) for place in (0, 1))
-    words = split_words(texts, LETTERS_AND_DIGITS)
-    vocabulary, symbols = words.numbered()
-    widths = np.minimum(words.counts, window_words)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    firsts, owners = ranges(offsets_of(words.counts)[:-1], counts), owners_of(counts)
-
-    phrases = np.full((len(firsts), window_words), NO_SYMBOL, np.int32)
-    for offset in range(window_words):
-        reaching = widths[owners] > offset
-        phrases[reaching, offset] = symbols[firsts[reaching] + offset]
-    keys = phrases.view(f"V{4 * window_words}").ravel()
-    order = np.argsort(keys, kind="stable")
-    distinct, holders = runs(keys[order])
-    return _Windows(vocabulary, phrases[order[distinct]], as_lists(holders, item_ids.take(owners[order])))
-
-
-def _start_search(shared, window_words: int):
-    return functools.partial(_search_shard, _windows_of(shared.value, window_words))
-
-
-def _search_shard(windows: _Windows, texts: pa.Array, spans: pa.ListArray, item_ids: pa.ListArray) -> list:
-    """The findings for one shard of texts, added to the ``spans`` and ``item_ids`` of earlier blocks."""
-    words = split_words(texts, LETTERS_AND_DIGITS)
-    vocabulary, places = words.numbered()
-    starts = offsets_of(words.counts + 1)
-    sequence = np.insert(places + _BETWEEN_DOCUMENTS + 1, offsets_of(words.counts)[1:], _BETWEEN_DOCUMENTS)
-
-    # How far the hits that begin at each place reach.
-    reach = np.zeros(len(sequence), np.int64)
-    earlier, shift = spans.flatten(), starts[owners_of(spans.value_lengths().to_numpy())]
-    reach[shift + earlier.field("first_word").to_numpy()] = shift + earlier.field("end_word").to_numpy()
-    sightings = [np.zeros(0, np.int64)]
-    for begins, found in _occurrences(windows, vocabulary, sequence):
-        np.maximum.at(reach, begins, begins + (windows.phrases[found] != NO_SYMBOL).sum(axis=1))
-        sightings.append(np.unique(found * len(texts) + np.searchsorted(starts, begins, side="right") - 1))
-
-    is_hit = np.maximum.accumulate(reach) > np.arange(len(sequence))
-    begins, ends = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
-    rows = np.searchsorted(starts, begins, side="right") - 1
-    merged = pa.StructArray.from_arrays([begins - starts[rows], ends - starts[rows]], ["first_word", "end_word"])
-    spans = as_lists(np.bincount(rows, minlength=len(texts)), merged)
-    remaining = [None] * len(texts)
-    for row in np.unique(rows):
-        remaining[row] = _without_spans(texts[row].as_py(), spans[row].as_py())
-
-    found, holders = np.divmod(np.concatenate(sightings), len(texts))
-    item_ids = _union_per_row(item_ids, holders, windows.item_ids.take(found))
-    return [words.counts, np.bincount(rows, ends - begins, len(texts)).astype(np.int64), spans, item_ids, remaining]
-
-
-def _occurrences(
-    windows: _Windows, vocabulary: pa.StringArray, sequence: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The place in ``sequence`` and the window of every occurrence, a bounded number at a time."""
-    places = pc.index_in(vocabulary, windows.vocabulary).fill_null(-1).to_numpy()
-    # 0 marks the benchmark's words that the shard lacks. The spare last entry is where NO_SYMBOL points.
-    symbols = np.zeros(len(windows.vocabulary) + 1, np.int32)
-    symbols[places] = np.arange(len(places)) + _BETWEEN_DOCUMENTS + 1
-    symbols[NO_SYMBOL] = NO_SYMBOL
-    phrases = symbols[windows.phrases]
-    possible = np.flatnonzero(phrases.all(axis=1))
-    if not len(possible):
-        return
-
-    index = FmIndex(sequence)
-    first_rows, counts = index.search(phrases[possible])
-    rows, found = ranges(first_rows, counts), np.repeat(possible, counts)
-    for first in range(0, len(rows), _OCCURRENCES_AT_ONCE):
-        some = slice(first, first + _OCCURRENCES_AT_ONCE)
-        yield index.locate(rows[some]), found[some]
-
-
-def _union_per_row(earlier: pa.ListArray, rows: np.ndarray, added: pa.ListArray) -> pa.ListArray:
-    """The sorted distinct ids of each row: its ``earlier`` ones, and the lists ``added`` to the given rows."""
-    owners = [owners_of(earlier.value_lengths().to_numpy()), np.repeat(rows, added.value_lengths().to_numpy())]
-    pairs = pa.table({"row": np.concatenate(owners), "item": pa.concat_arrays([earlier.flatten(), added.flatten()])})
-    pairs = pairs.group_by(["row", "item"], use_threads=False).aggregate([])
-    pairs = pairs.sort_by([("row", "ascending"), ("item", "ascending")])
-    return as_lists(np.bincount(pairs["row"].to_numpy(), minlength=len(earlier)), pairs["item"].combine_chunks())
+    remaining_text: np.ndarray
+
+
+class _Searcher:
+    """Searches the shards of one task. The first few blocks of windows stay open, and any others are streamed."""
+
+    def __init__(self, blocks: list[str]):
+        self.open_blocks = [map_structure(Windows, block) for block in blocks[:_OPEN_BLOCKS]]
+        self.other_blocks = blocks[_OPEN_BLOCKS:]
+
+    def find(self, texts: pa.Array) -> _Findings:
+        words = split_words(texts, LETTERS_AND_DIGITS)
+        vocabulary, places = words.numbered()
+        starts = offsets_of(words.counts + 1)
+        sequence = np.insert(places + _BETWEEN_DOCUMENTS + 1, offsets_of(words.counts)[1:], _BETWEEN_DOCUMENTS)
+
+        # How far the hits that begin at each place reach.
+        reach, sightings = np.zeros(len(sequence), np.int64), [_SIGHTINGS.empty_table()]
+        for windows, begins, found in self._occurrences(vocabulary, sequence):
+            np.maximum.at(reach, begins, begins + (windows.phrases[found] != NO_SYMBOL).sum(axis=1))
+            pairs = np.unique(found * len(texts) + np.searchsorted(starts, begins, side="right") - 1)
+            items, counts = windows.items_of(pairs // len(texts))
+            sightings.append(_distinct(pa.table([np.repeat(pairs % len(texts), counts), items], schema=_SIGHTINGS)))
+
+        is_hit = np.maximum.accumulate(reach) > np.arange(len(sequence))
+        begins, ends = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
+        rows = np.searchsorted(starts, begins, side="right") - 1
+        merged = pa.StructArray.from_arrays([begins - starts[rows], ends - starts[rows]], ["first_word", "end_word"])
+        spans, remaining = as_lists(np.bincount(rows, minlength=len(texts)), merged), np.full(len(texts), None)
+        for row in np.unique(rows):
+            remaining[row] = _without_spans(texts[row].as_py(), spans[row].as_py())
+
+        holders, items = _distinct(pa.concat_tables(sightings)).sort_by([("row", "ascending"), ("item", "ascending")])
+        item_ids = as_lists(np.bincount(holders.to_numpy(), minlength=len(texts)), items.combine_chunks())
+        hits = np.bincount(rows, ends - begins, len(texts)).astype(np.int64)
+        return _Findings(words.counts, hits, spans, item_ids, remaining)
+
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What remains of each text that was cut at all, and whether no word does. Only cut texts are indexed anew."""
+        rows, remaining, used_up = np.arange(len(texts)), np.full(len(texts), None), np.zeros(len(texts), bool)
+        while len(rows):
+            found = self.find(texts)
+            is_cut = found.n_hit > 0
+            rows = rows[is_cut]
+            remaining[rows], used_up[rows] = found.remaining_text[is_cut], (found.n_hit == found.n_words)[is_cut]
+            texts = pa.array(remaining[rows], pa.string())
+        return remaining, used_up
+
+    def _occurrences(self, vocabulary: pa.StringArray, sequence: np.ndarray) -> Iterator[tuple]:
+        """The block, the place in ``sequence`` and the window of every occurrence, a bounded number at a time."""
+        index, streamed = None, (map_structure(Windows, block) for block in self.other_blocks)
+        for windows in itertools.chain(self.open_blocks, streamed):
+            sought = windows.vocabulary.array()
+            places = pc.index_in(vocabulary, sought).fill_null(-1).to_numpy()
+            # 0 marks the benchmark's words that the shard lacks. The spare last entry is where NO_SYMBOL points.
+            symbols = np.zeros(len(sought) + 1, np.int32)
+            symbols[places] = np.arange(len(places)) + _BETWEEN_DOCUMENTS + 1
+            symbols[NO_SYMBOL] = NO_SYMBOL
+            phrases = symbols[windows.phrases]
+            possible = np.flatnonzero(phrases.all(axis=1))
+            if not len(possible):
+                continue
+
+            index = index or FmIndex(sequence)
+            first_rows, counts = index.search(phrases[possible])
+            rows, found = ranges(first_rows, counts), np.repeat(possible, counts)
+            for first in range(0, len(rows), _OCCURRENCES_AT_ONCE):
+                some = slice(first, first + _OCCURRENCES_AT_ONCE)
+                yield windows, index.locate(rows[some]), found[some]
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
 
 def _without_spans(text: str, spans: list[dict]) -> str:
