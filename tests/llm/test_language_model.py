@@ -1,14 +1,13 @@
 """The trie against dictionaries, and the scores against a plain trigram model."""
 
 import bisect
-import functools
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, document
 from trackyard.llm import queries
 from trackyard.llm.bundles import Bundler
 from trackyard.llm.language_model import ModelSettings, Routing, fit_language_model, load_language_model
-from trackyard.llm.ngram_trie import END, SLOTS, Smoothing, row_keys
-from trackyard.llm.structures.elias_fano import MISSING, EliasFano, Quantised, TrieLevel
+from trackyard.llm.ngram_trie import END, Smoothing, row_keys
+from trackyard.llm.structures.elias_fano import MISSING, EliasFano, TrieLevel
 from trackyard.llm.text_scores import score_texts
 
 MANY_SHARDS = ModelSettings(numbered_words=40, shard_tokens=1500)
@@ -40,59 +39,45 @@ def tokens_of(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), None]
 
 
-def slot_of(token: bytes | None) -> int:
-    return END if token is None else xxhash.xxh64_intdigest(token, 42) % SLOTS
-
-
 class PlainModel:
-    """The same model from dictionaries of words, without ids, shards or rounding. It takes the size of a part as given.
-
-    A distribution lists the training tokens, and then the unknown words of each part of the context.
-    """
+    """The textbook model from dictionaries of words. It knows nothing of ids, parts, shards or rounding."""
 
-    def __init__(self, unigrams):
-        self.part_tokens = unigrams.part_tokens
+    def __init__(self):
         self.counts = Counter(token for text in TRAINING for token in tokens_of(text))
-        self.places = {token: place for place, token in enumerate(self.counts)}
-        self.slots = np.array(list(map(slot_of, self.counts)))
-        self.following = defaultdict(list)
+        self.following = defaultdict(Counter)
         for history, word in (step for text in TRAINING for step in self.steps(text)):
-            self.following[history].append(self.places[word])
-            self.following[history[1:]].append(self.places[word])
+            self.following[history][word] += 1
+            self.following[history[1:]][word] += 1
         self.denominator = self.counts.total() + 0.5 * (len(self.counts) + 1)
-        self.distribution = functools.cache(self.distribution)
 
     def steps(self, text):
         tokens = tokens_of(text)
         return zip(zip([None, None, *tokens], [None, *tokens]), tokens)
 
-    def base(self, token):
-        return (self.counts[token] + 0.5) / self.denominator
-
-    def distribution(self, history, part_count):
+    def probability(self, history, word):
         if not history:
-            unknown = self.base(b"never seen") * np.bincount(np.arange(SLOTS) % part_count) / SLOTS
-            return np.array([*map(self.base, self.counts), *unknown])
-        lower = self.distribution(history[1:], part_count)
-        discount, strength = Smoothing()[2 * len(history) - 2 :][:2]
-        seen = np.bincount(np.array(self.following[history], int), minlength=len(lower))
-        parts = np.append(self.slots % part_count, np.arange(part_count))
-        returned = discount * np.bincount(parts, seen > 0) / np.bincount(parts, lower)
-        weights = np.maximum(seen - discount, 0) + (strength + returned[parts]) * lower
-        probabilities = weights / (seen.sum() + strength)
-        assert probabilities.sum() == pytest.approx(1)
-        return probabilities
-
-    def gain(self, history, word):
-        part_count = self.counts[history[-1]] // self.part_tokens + 1
-        place = self.places.get(word, len(self.places) + slot_of(word) % part_count)
-        return self.distribution(history, part_count)[place] / self.distribution((), part_count)[place]
+            return (self.counts[word] + 0.5) / self.denominator
+        seen, (discount, strength) = self.following[history], Smoothing()[2 * len(history) - 2 :][:2]
+        lower = (strength + discount * len(seen)) * self.probability(history[1:], word)
+        return (max(seen[word] - discount, 0) + lower) / (seen.total() + strength)
 
     def scores(self, text):
         tokens = tokens_of(text)
-        base = sum(math.log10(self.base(token)) for token in tokens)
-        gains = (self.gain(history, word) for history, word in self.steps(text))
-        return len(tokens), sum(token in self.counts for token in tokens), base, base + sum(map(math.log10, gains))
+        base = sum(math.log10(self.probability((), token)) for token in tokens)
+        score = sum(math.log10(self.probability(*step)) for step in self.steps(text))
+        return len(tokens), sum(token in self.counts for token in tokens), base, score
+
+
+@pytest.fixture(scope="module")
+def plain_scores():
+    model = PlainModel()
+    for history in [(None, None), (b"w1", b"w1"), (b"never seen", b"w2")]:
+        assert sum(model.probability(history, word) for word in [*model.counts, b"never seen"]) == pytest.approx(1)
+    return np.array([model.scores(text) for text in UNSEEN])
+
+
+def scores_by(spark, model) -> np.ndarray:
+    return np.array(sorted(score_texts(documents(spark, UNSEEN), model).collect()))[:, 1:]
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +97,7 @@ def test_elias_fano_gives_back_and_finds_its_values(values):
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 9)), unique=True).map(sorted))
 @settings(deadline=None)
 def test_a_level_finds_each_child_under_its_own_parent_only(children):
-    level = TrieLevel.of(*np.array(children, np.int64).reshape(-1, 2).T, np.zeros(len(children)), 6)
+    level = TrieLevel.of(*np.array(children, np.int64).reshape(-1, 2).T, np.zeros(len(children), np.int64), 6)
     asked = [(parent, label) for parent in range(MISSING, 6) for label in range(MISSING, 12)]
     nodes, ranks = level.children(*np.array(asked).T)
     assert nodes.tolist() == [children.index(pair) if pair in children else MISSING for pair in asked]
@@ -129,20 +114,17 @@ def test_bundles_carry_any_integers(columns):
 
 
 @pytest.mark.parametrize("sizes", [ModelSettings(), MANY_SHARDS], ids=["one shard", "split contexts and rare words"])
-def test_without_quantisation_scores_equal_the_plain_model(spark, output, monkeypatch, sizes):
-    monkeypatch.setattr(Quantised, "of", classmethod(lambda kind, values: kind(np.arange(len(values)), values)))
-    model = fit_language_model(documents(spark, TRAINING), output, sizes)
-    scored = sorted(score_texts(documents(spark, UNSEEN), model).collect())
-    for row, (*exact, score) in zip(scored, map(PlainModel(model.unigrams).scores, UNSEEN), strict=True):
-        assert row[1:4] == pytest.approx(exact) and row.score == pytest.approx(score, abs=0.005)
+def test_on_a_fine_grid_scores_equal_the_plain_model(spark, output, plain_scores, sizes):
+    model = fit_language_model(documents(spark, TRAINING), output, replace(sizes, smoothing=Smoothing(steps=2**36)))
+    assert scores_by(spark, model) == pytest.approx(plain_scores, rel=1e-9)
 
 
-@pytest.mark.parametrize("numbered_words", [0, 1_000_000])
-def test_the_number_of_words_with_an_id_changes_no_score(spark, sharded, output, numbered_words):
-    sizes = ModelSettings(numbered_words=numbered_words, shard_tokens=MANY_SHARDS.shard_tokens)
-    docs, model = documents(spark, UNSEEN), fit_language_model(documents(spark, TRAINING), output, sizes)
-    scored, expected = (np.array(sorted(score_texts(docs, each).collect())) for each in (model, sharded))
-    assert scored == pytest.approx(expected)
+@pytest.mark.parametrize(("numbered_words", "shard_tokens"), [(0, 200), (10**6, 1500), (40, 20_000), (0, 10**6)])
+def test_neither_shards_nor_ids_change_a_score_at_all(spark, sharded, output, numbered_words, shard_tokens):
+    sizes = ModelSettings(numbered_words=numbered_words, shard_tokens=shard_tokens)
+    model = fit_language_model(documents(spark, TRAINING), output, sizes)
+    scored, expected = scores_by(spark, model), scores_by(spark, sharded)
+    assert scored == pytest.approx(expected) and scored[:, -1].tolist() == expected[:, -1].tolist()
 
 
 def test_a_phrase_of_rare_words_gains_only_in_the_order_seen(spark, output):
@@ -159,12 +141,12 @@ def test_rows_too_wide_for_one_number_keep_their_identity_and_order():
     assert ranks.tolist() == np.unique(rows, axis=0, return_inverse=True)[1].ravel().tolist()
 
 
-def test_quantisation_moves_a_score_by_less_than_a_hundredth(spark, sharded):
-    assert sharded.unigrams.shards > 5 and sharded.unigrams.distinct_rare > 100 and sharded.unigrams.parts(END) > 1
-    scored, plain = sorted(score_texts(documents(spark, UNSEEN), sharded).collect()), PlainModel(sharded.unigrams)
-    expected = [plain.scores(text)[-1] for text in UNSEEN]
-    assert [row.score for row in scored] == pytest.approx(expected, rel=0.01, abs=0.05)
-    assert scored[-1].score > 0.9 * scored[-1].base_score
+def test_quantisation_moves_a_token_by_at_most_three_half_steps(spark, sharded, plain_scores):
+    assert sharded.unigrams.shards > 5 and sharded.unigrams.distinct_rare > 100 and sharded.unigrams.is_split(END)
+    tokens, _, base, scores = scores_by(spark, sharded).T
+    assert (np.abs(scores - plain_scores[:, -1]) <= tokens * 1.5 / Smoothing().steps).all()
+    assert scores == pytest.approx(plain_scores[:, -1], rel=0.002, abs=0.02)
+    assert scores[-1] > 0.9 * base[-1]
 
 
 def test_small_blocks_relays_and_reloading_change_no_score(spark, sharded, output):

@@ -3,7 +3,8 @@
 No n-gram is pruned or merged, and only the frequent words are broadcast. The model is a folder of Elias-Fano tries,
 one for about every million training tokens. Each block of texts counts its own trigrams and sends them, bundled, to
 the shards that own them. A sender addresses only a bounded number of receivers, which keeps the bundles full; with
-more shards than that, they pass through relays that narrow the address down.
+more shards than that, they pass through relays that narrow the address down. The shards then pool their counts of
+the contexts that they share, and build their tries.
 
 The tokens of a text are its words, parted by ASCII white space and with A to Z in lower case, and then one end.
 Words are told apart by a 64-bit hash. The frequent ones travel as short ids instead, which changes no score.
@@ -15,7 +16,7 @@ import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -28,14 +29,15 @@ from trackyard.llm.arrays import offsets_of, runs
 from trackyard.llm.batches import slices
 from trackyard.llm.bundles import MESSAGES, Addressed, Bundler, Relay, by_address, pass_on
 from trackyard.llm.frequencies import most_frequent
-from trackyard.llm.ngram_trie import END, FIRST_WORD, RARE, SLOTS, NgramTrie, Smoothing, Unigrams
+from trackyard.llm.ngram_trie import END, FIRST_WORD, RARE, NgramTrie, Smoothing, Unigrams, split_counts
 from trackyard.llm.structures.files import map_structure, save_structure
 from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
-from trackyard.sources.scratch import materialize
+from trackyard.sources.scratch import materialize, scoped_path, scratch_scope
 
 _PARTS_PER_SHARD = 16
+_SHARDS_PER_TASK = 4
 _UNMERGED_KEYS = 1 << 21
 # A message of counts has the columns of ``address_trigrams``, and then the shard, hash and count of rare successors.
 _NO_TRIGRAMS, _NO_SUCCESSORS = ((np.zeros(0, np.int64), np.zeros((width, 0), np.int64)) for width in (7, 3))
@@ -56,10 +58,10 @@ class Routing:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``shard_tokens`` is about the training text of one trie.
+    """Only the smoothing changes a score. ``shard_tokens`` is about the training text of one trie.
 
     ``numbered_words`` words get a broadcast id, or all that are split as contexts if those are more. It trades the size
-    of the broadcast against that of the shuffles, and changes no score.
+    of the broadcast against that of the shuffles.
     """
 
     smoothing: Smoothing = Smoothing()
@@ -81,7 +83,7 @@ class LanguageModel:
 
     @property
     def train_tokens(self) -> int:
-        return int(self.unigrams.slot_counts.sum())
+        return self.unigrams.tokens
 
     def trie(self, shard: int) -> NgramTrie:
         return map_structure(NgramTrie, locations.child(self.folder, f"trie-{shard}.arrow"))
@@ -127,21 +129,15 @@ def fit_language_model(
     """
     spark = docs.sparkSession
     texts, folder = docs.select("text"), locations.new_folder(spark, folder)
-    unigrams = _count_unigrams(texts, settings)
-    model = LanguageModel(folder, settings.smoothing, spark.sparkContext.broadcast(tuple(unigrams)))
-
-    first_stride, *later_strides = routing.strides(unigrams.shards)
-    counts = texts.mapInArrow(functools.partial(_send_counts, model, routing.block_bytes, first_stride), MESSAGES)
-    if unigrams.distinct_rare:
-        counts = counts.union(_rare_successors(texts, model, routing.block_bytes, first_stride))
-    for stride in later_strides:
-        counts = pass_on(counts, functools.partial(_count_relay, model, stride))
-    # Every shard gets a trie, even one that no n-gram falls to.
-    blank = Bundler().pack(*_NO_TRIGRAMS[1], *_NO_SUCCESSORS[1])
-    blanks = spark.range(unigrams.shards).select("id", F.lit(0), F.lit(blank))
-    by_shard = counts.union(blanks).repartition(busy_partitions(spark), "address").sortWithinPartitions("address")
-    written = by_shard.mapInArrow(functools.partial(_write_tries, model), "shard bigint")
-    written.write.format("noop").mode("append").save()
+    with scratch_scope(spark):
+        unigrams = _count_unigrams(texts, settings)
+        model = LanguageModel(folder, settings.smoothing, spark.sparkContext.broadcast(tuple(unigrams)))
+        tallies = _Tallies(locations.qualified(spark, scoped_path(spark, "tallies")))
+        unigrams = unigrams._replace(fan_outs=_count_trigrams(texts, model, routing, tallies))
+        model = replace(model, shared_unigrams=spark.sparkContext.broadcast(tuple(unigrams)))
+        pooled = _pool_histories(spark, model, routing, tallies)
+        written = pooled.mapInArrow(functools.partial(_write_tries, model, tallies), "shard bigint")
+        written.write.format("noop").mode("append").save()
 
     save_structure(settings.smoothing, folder, "smoothing.arrow")
     save_structure(unigrams, folder, "unigrams.arrow")
@@ -156,6 +152,19 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(folder, smoothing, spark.sparkContext.broadcast(tuple(unigrams)))
 
 
+@dataclass(frozen=True)
+class _Tallies:
+    """The summed counts of each shard, which wait in the shared folder while the split contexts are pooled."""
+
+    folder: str
+
+    def save(self, kind: str, shard: int, columns: Sequence[np.ndarray]) -> None:
+        save_structure((np.frombuffer(Bundler().pack(*columns), np.uint8),), self.folder, f"{kind}-{shard}.arrow")
+
+    def load(self, kind: str, shard: int) -> list[np.ndarray]:
+        return Bundler().unpack(map_structure(np.ndarray, locations.child(self.folder, f"{kind}-{shard}.arrow")))
+
+
 class _Tally:
     """Sums counts by key. Arrivals are merged as they pile up, so memory follows the distinct keys."""
 
@@ -189,25 +198,92 @@ def _count_unigrams(texts: DataFrame, settings: ModelSettings) -> Unigrams:
     partial = texts.mapInArrow(_count_words, "hash bigint, count bigint")
     counts = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
     part_tokens, ends = max(1, settings.shard_tokens // _PARTS_PER_SHARD), texts.count()
-    by_slot = counts.groupBy(F.col("hash").bitwiseAND(SLOTS - 1))
-    slots, *sums = by_slot.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") >= part_tokens)).toArrow()
-    totals = np.zeros((3, SLOTS), np.int64)
-    totals[:, slots.to_numpy()] = [column.to_numpy() for column in sums]
-    totals[:2, END] += ends, ends > 0
-    slot_counts, slot_words, split_contexts = totals
-    words = most_frequent(counts, max(settings.numbered_words, int(split_contexts.sum())))
+    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") >= part_tokens))
+    sightings, distinct, split_contexts = totals.first()
+    words = most_frequent(counts, max(settings.numbered_words, split_contexts))
     return Unigrams(
         hashes=words.rows["hash"].to_numpy(),
         counts=np.concatenate([[ends, 0], words.rows["count"].to_numpy()]),
-        distinct=int(slot_words.sum()),
+        distinct=distinct + (ends > 0),
         distinct_rare=words.other_keys,
-        shards=int(slot_counts.sum()) // settings.shard_tokens + 1,
+        shards=(sightings + ends) // settings.shard_tokens + 1,
         part_tokens=part_tokens,
-        slot_counts=slot_counts,
-        slot_words=slot_words,
+        tokens=sightings + ends,
+        fan_outs=np.zeros(FIRST_WORD + split_contexts, np.int64),
     )
 
 
+def _count_trigrams(texts: DataFrame, model: LanguageModel, routing: Routing, tallies: _Tallies) -> np.ndarray:
+    """Sum and save the trigrams of every shard. Returns the fan-outs of the split contexts."""
+    first_stride, *later_strides = routing.strides(model.unigrams.shards)
+    counts = texts.mapInArrow(functools.partial(_send_counts, model, routing.block_bytes, first_stride), MESSAGES)
+    if model.unigrams.distinct_rare:
+        counts = counts.union(_rare_successors(texts, model, routing.block_bytes, first_stride))
+    for stride in later_strides:
+        counts = pass_on(counts, functools.partial(_count_relay, model, stride))
+    by_shard = _by_shard(counts, model, len(_NO_TRIGRAMS[1]) + len(_NO_SUCCESSORS[1]))
+    parts = by_shard.mapInArrow(functools.partial(_save_tallies, model, tallies), "context bigint, fan_out bigint")
+    contexts, sums = parts.groupBy("context").sum("fan_out").toArrow()
+    fan_outs = np.zeros_like(model.unigrams.fan_outs)
+    fan_outs[contexts.to_numpy()] = sums.to_numpy()
+    return fan_outs
+
+
+def _pool_histories(spark: SparkSession, model: LanguageModel, routing: Routing, tallies: _Tallies) -> DataFrame:
+    """For each shard, the whole counts of the split histories that it needs.
+
+    A history's parts are added up by the shard that holds it as a bigram, which answers them and itself. On both
+    ways, the first column of a row is the shard that it is meant for.
+    """
+    first_stride, *later_strides = routing.strides(model.unigrams.shards)
+
+    def deliver(sent: DataFrame, columns: int) -> DataFrame:
+        for stride in later_strides:
+            sent = pass_on(sent, functools.partial(_shard_relay, stride))
+        return _by_shard(sent, model, columns)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            histories = tallies.load("histories", shard)
+            owners = model.unigrams.shards_of(*histories[:2])
+            yield Bundler().deal(shard, [(owners // first_stride, [owners, np.full_like(owners, shard), *histories])])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, (senders, earlier, contexts, *parts) in _whole_deliveries(batches):
+            keys = model.unigrams.trigram_keys(earlier, contexts, np.zeros_like(contexts))
+            _, firsts, history_of = np.unique(keys, return_index=True, return_inverse=True)
+            sums = (np.bincount(history_of, part).astype(np.int64)[history_of] for part in parts)
+            columns = [np.append(column, column[firsts]) for column in (earlier, contexts, *sums)]
+            receivers = np.append(senders, np.full_like(firsts, shard))
+            yield Bundler().deal(shard, [(receivers // first_stride, [receivers, *columns])])
+
+    shards = spark.range(model.unigrams.shards, numPartitions=min(model.unigrams.shards, _shard_tasks(spark, model)))
+    return deliver(deliver(shards.mapInArrow(report, MESSAGES), 6).mapInArrow(answer, MESSAGES), 5)
+
+
+def _shard_tasks(spark: SparkSession, model: LanguageModel) -> int:
+    return max(min(busy_partitions(spark), model.unigrams.shards), model.unigrams.shards // _SHARDS_PER_TASK)
+
+
+def _by_shard(sent: DataFrame, model: LanguageModel, columns: int) -> DataFrame:
+    """The messages of each shard together. Every shard gets at least one, of so many empty ``columns``."""
+    spark, blank = sent.sparkSession, Bundler().pack(*np.zeros((columns, 0), np.int64))
+    blanks = spark.range(model.unigrams.shards).select("id", F.lit(0), F.lit(blank))
+    return sent.union(blanks).repartition(_shard_tasks(spark, model), "address").sortWithinPartitions("address")
+
+
+def _shard_relay(stride: int) -> Relay:
+    return lambda _, columns: [(columns[0] // stride, columns)]
+
+
+def _whole_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each shard with all rows that were meant for it, without the column that says so."""
+    bundler = Bundler()
+    for shard, arrived in by_address(batches):
+        _, *columns = zip(*(bundler.unpack(bundle) for _, _, bundle in arrived))
+        yield shard, list(map(np.concatenate, columns))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tally = _Tally()
@@ -264,13 +340,27 @@ def _count_relay(model: LanguageModel, stride: int) -> Relay:
     return merge_and_narrow
 
 
-def _write_tries(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _save_tallies(
+    model: LanguageModel, tallies: _Tallies, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     bundler = Bundler()
     for shard, arrived in by_address(batches):
         trigrams, rare_successors = _Tally(3, model.unigrams.trigram_keys), _Tally()
         for _, (*sent, _, hashes, counts) in bundler.helpings(arrived):
             trigrams.add(*received_trigrams(sent))
             rare_successors.add(hashes, counts)
-        trie = NgramTrie.estimate(trigrams.totals(), rare_successors.totals(), model.unigrams, model.smoothing)
+        summed = trigrams.totals()
+        fan_outs, histories = split_counts(summed, model.unigrams)
+        tallies.save("trigrams", shard, [*summed, *rare_successors.totals()])
+        tallies.save("histories", shard, histories)
+        yield pa.record_batch(fan_outs, ["context", "fan_out"])
+
+
+def _write_tries(
+    model: LanguageModel, tallies: _Tallies, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for shard, pooled in _whole_deliveries(batches):
+        *trigrams, hashes, counts = tallies.load("trigrams", shard)
+        trie = NgramTrie.estimate(trigrams, (hashes, counts), pooled, model.unigrams, model.smoothing)
         save_structure(trie, model.folder, f"trie-{shard}.arrow")
         yield pa.record_batch({"shard": [shard]})

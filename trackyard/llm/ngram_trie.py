@@ -3,10 +3,10 @@
 A trigram is an earlier word, a context word and a successor. All that is needed to predict the successor hangs on
 the context word, so a shard of context words answers alone.
 
-A very frequent context is dealt into parts by successor, and no count crosses shards even then. Each part hands its
-own discounts back to its own successors. The one thing that it lacks is how often a history occurs in all parts
-together, but that is a bigram count, which the shard of the token before knows. That token is therefore charged the
-division in advance, and the sum over a text is exact.
+A very frequent context is dealt into parts by successor. The parts pool their counts before any probability is worked
+out, so the model is the same however it is split. A part that holds no trigram of a history lacks its back-off weight,
+though. That weight is therefore charged in advance, to the token before, whose shard holds the history as a bigram;
+a part that does find the trigram gives it back. All values lie on one fixed grid, so this cancels exactly.
 
 A token is a 64-bit number: the small id of a frequent word, or else the word's hash. Such a word is called *rare*.
 Each shard numbers the rare words of its own n-grams, so every word has its own bigrams and trigrams.
@@ -18,7 +18,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from trackyard.llm.arrays import owners_of, runs, scramble
-from trackyard.llm.structures.elias_fano import MISSING, TrieLevel
+from trackyard.llm.structures.elias_fano import MISSING, Quantised, TrieLevel
 
 END, RARE, FIRST_WORD = range(3)
 # A split context deals out its successors by their slot: the low bits of their hash.
@@ -26,19 +26,33 @@ SLOTS = 1 << 16
 
 
 class Smoothing(NamedTuple):
-    """Interpolated absolute discounting. A strength is a number of made-up sightings that follow the order below."""
+    """Interpolated absolute discounting. A strength is a number of made-up sightings that follow the order below.
+
+    Every log10 value is rounded to a whole number of ``steps`` per unit. A token sums at most three such values.
+    """
 
     bigram_discount: float = 0.9
     bigram_strength: float = 30.0
     trigram_discount: float = 0.8
     trigram_strength: float = 0.5
+    steps: int = 128
+
+    def quantised(self, probabilities: np.ndarray) -> np.ndarray:
+        return np.rint(np.log10(probabilities) * self.steps).astype(np.int64)
+
+    def bigram_back_off(self, fan_out: np.ndarray, sightings: np.ndarray) -> np.ndarray:
+        """The weight of the order below, for a context seen so often and before so many different tokens."""
+        return (self.bigram_strength + self.bigram_discount * fan_out) / (sightings + self.bigram_strength)
+
+    def trigram_back_off(self, fan_out: np.ndarray, sightings: np.ndarray) -> np.ndarray:
+        return (self.trigram_strength + self.trigram_discount * fan_out) / (sightings + self.trigram_strength)
 
 
 class Unigrams(NamedTuple):
     """The tokens that have an id, by falling count, and the totals of the training text.
 
     ``END`` closes a text and stands before its start. ``RARE`` is no token and has the count 0: it marks the place of
-    a word without an id. ``slot_counts`` and ``slot_words`` are the sightings and the distinct tokens of each slot.
+    a word without an id. ``fan_outs`` tells, by id, how many different tokens follow each context that is split.
     Parts and shards follow from hashes alone, so it does not matter to the model which words have an id.
     """
 
@@ -48,16 +62,12 @@ class Unigrams(NamedTuple):
     distinct_rare: int
     shards: int
     part_tokens: int
-    slot_counts: np.ndarray
-    slot_words: np.ndarray
+    tokens: int
+    fan_outs: np.ndarray
 
-    def smoothed(self, counts: np.ndarray, words: np.ndarray | int = 1) -> np.ndarray:
+    def smoothed(self, counts: np.ndarray) -> np.ndarray:
         """The probability of tokens of that count: half a sighting is added to each, and to one unknown token."""
-        return (counts + 0.5 * words) / (self.slot_counts.sum() + 0.5 * (self.distinct + 1))
-
-    def slot_probabilities(self) -> np.ndarray:
-        """An unknown word may fall into any slot, so each has an equal share of the unknown token."""
-        return self.smoothed(self.slot_counts, self.slot_words + 1 / SLOTS)
+        return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
     def is_rare(self, tokens: np.ndarray) -> np.ndarray:
         return (tokens < 0) | (tokens >= len(self.counts))
@@ -68,6 +78,9 @@ class Unigrams(NamedTuple):
     def parts(self, contexts: np.ndarray) -> np.ndarray:
         return self.counts[self.ids(contexts)] // self.part_tokens + 1
 
+    def is_split(self, contexts: np.ndarray) -> np.ndarray:
+        return self.counts[self.ids(contexts)] >= self.part_tokens
+
     def part_of(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """The part of each context that predicts this successor."""
         return (self._hashes_of(successors) & SLOTS - 1) % self.parts(contexts)
@@ -130,18 +143,36 @@ class Lexicon(NamedTuple):
         return np.concatenate([unigrams.counts, self.counts])
 
 
+def split_counts(trigrams: Sequence[np.ndarray], unigrams: Unigrams) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """What one shard knows of the split contexts, given its distinct trigrams in the order of ``trigram_keys``.
+
+    That is each such context with its fan-out here, and each of their histories as earlier word, context, fan-out
+    and sightings. Every successor belongs to one part only, so the numbers of all shards just add up.
+    """
+    chosen = np.flatnonzero(unigrams.is_split(trigrams[1]))
+    earlier, contexts, successors, counts = (column[chosen] for column in trigrams)
+    firsts = np.union1d(runs(contexts)[0], runs(earlier)[0])
+    sizes = np.diff(firsts, append=len(counts))
+    histories = [earlier[firsts], contexts[firsts], sizes, np.add.reduceat(counts, firsts)]
+    firsts = runs(contexts)[0]
+    fan_outs = [len(runs(np.sort(own))[0]) for own in np.split(successors, firsts)[1:]]
+    return [contexts[firsts], np.array(fan_outs, np.int64)], histories
+
+
 class NgramTrie(NamedTuple):
     """Four levels of quantised log10 values, and the lexicon that labels their nodes.
 
     Below a context, with its back-off weight, hang its ``successors``, with their probabilities, and its
     ``histories``: the words before it, with the pair's back-off weight. Below a history hang its ``trigrams``.
-    These are labelled by the successor's rank under the context, which is far smaller than its id.
+    These are labelled by the successor's rank under the context, which is far smaller than its id. ``advances`` has,
+    for each successor that is itself a split context, the back-off weight of that bigram as a history.
     """
 
     contexts: TrieLevel
     successors: TrieLevel
     histories: TrieLevel
     trigrams: TrieLevel
+    advances: Quantised
     lexicon: Lexicon
 
     @classmethod
@@ -149,75 +180,81 @@ class NgramTrie(NamedTuple):
         cls,
         trigrams: Sequence[np.ndarray],
         rare_successors: Sequence[np.ndarray],
+        pooled: Sequence[np.ndarray],
         unigrams: Unigrams,
         smoothing: Smoothing,
     ) -> Self:
-        """The trie for distinct trigrams with their counts, given the hash and whole count of each rare successor."""
+        """The trie for distinct trigrams with their counts.
+
+        It also needs the hash and whole count of each rare successor, and the ``pooled`` rows of ``split_counts`` for
+        the histories that it holds as such or as bigrams.
+        """
         lexicon, (*columns, counts) = Lexicon.of(trigrams, rare_successors, unigrams), trigrams
         earlier, contexts, words = (lexicon.labels(tokens, unigrams) for tokens in columns)
-        word_counts, slots = lexicon.counts_by_label(unigrams), unigrams.slot_probabilities()
-        roots = contexts * SLOTS + unigrams.part_of(*columns[1:])
-        order = np.argsort(row_keys(roots, earlier, words))
-        roots, earlier, words, counts = roots[order], earlier[order], words[order], counts[order]
-        root_firsts, root_sizes = runs(roots)
-        roots, root_of = roots[root_firsts], owners_of(root_sizes)
-
-        parts, base_share = unigrams.parts(roots // SLOTS), np.ones(len(roots))
-        for root in np.flatnonzero(parts > 1):
-            base_share[root] = slots[roots[root] % SLOTS :: parts[root]].sum()
-        sightings = word_counts[roots // SLOTS] + smoothing.bigram_strength
-        share = (np.bincount(root_of, counts) + smoothing.bigram_strength * base_share) / sightings
+        word_counts, order = lexicon.counts_by_label(unigrams), np.argsort(row_keys(contexts, earlier, words))
+        contexts, earlier, words, counts = contexts[order], earlier[order], words[order], counts[order]
+        pooled_keys = lexicon.labels(pooled[0], unigrams) + pooled[1] * len(word_counts)
+        pooled_keys, pooled_rows = np.unique(pooled_keys, return_index=True)
 
+        def pooled_counts(before: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rows = pooled_rows[pooled_keys.searchsorted(before + context * len(word_counts))]
+            return pooled[2][rows], pooled[3][rows]
+
+        root_firsts, root_sizes = runs(contexts)
+        roots, root_of = contexts[root_firsts], owners_of(root_sizes)
         pairs, pair_of = np.unique(root_of * len(word_counts) + words, return_inverse=True)
         (pair_roots, pair_words), pair_counts = np.divmod(pairs, len(word_counts)), np.bincount(pair_of, counts)
-        first_pairs, fan_out = runs(pair_roots)
-        back_off = (smoothing.bigram_strength + smoothing.bigram_discount * fan_out / base_share) / sightings
-        bigram = (pair_counts - smoothing.bigram_discount) / sightings[pair_roots]
+        (first_pairs, fan_out), sightings, split = runs(pair_roots), word_counts[roots], unigrams.is_split(roots)
+        fan_out[split] = unigrams.fan_outs[roots[split]]
+        back_off = smoothing.bigram_back_off(fan_out, sightings)
+        bigram = (pair_counts - smoothing.bigram_discount) / (sightings + smoothing.bigram_strength)[pair_roots]
         bigram += back_off[pair_roots] * unigrams.smoothed(word_counts[pair_words])
 
         firsts, fan_out = runs(row_keys(root_of, earlier))
-        history_of, history_roots, strength = owners_of(fan_out), root_of[firsts], smoothing.trigram_strength
-        sightings = np.bincount(history_of, counts) * (parts[history_roots] == 1) + strength
-        history_back_off = (strength + smoothing.trigram_discount * fan_out / share[history_roots]) / sightings
-        trigram = (counts - smoothing.trigram_discount) / sightings[history_of]
+        history_of, sightings, split = owners_of(fan_out), np.add.reduceat(counts, firsts), split[root_of[firsts]]
+        fan_out[split], sightings[split] = pooled_counts(earlier[firsts[split]], contexts[firsts[split]])
+        history_back_off = smoothing.trigram_back_off(fan_out, sightings)
+        trigram = (counts - smoothing.trigram_discount) / (sightings + smoothing.trigram_strength)[history_of]
         trigram += history_back_off[history_of] * bigram[pair_of]
 
-        advance = _advance(pair_words, pair_counts * (pair_words != END), unigrams, smoothing)
+        advances, split = np.ones(len(pairs)), unigrams.is_split(pair_words) & (pair_words != END)
+        advances[split] = smoothing.trigram_back_off(*pooled_counts(roots[pair_roots[split]], pair_words[split]))
         return cls(
-            TrieLevel.of(np.zeros_like(roots), roots, np.log10(back_off), 1),
-            TrieLevel.of(pair_roots, pair_words, np.log10(bigram) + advance, len(roots)),
-            TrieLevel.of(history_roots, earlier[firsts], np.log10(history_back_off), len(roots)),
-            TrieLevel.of(history_of, pair_of - first_pairs[root_of], np.log10(trigram) + advance[pair_of], len(firsts)),
+            TrieLevel.of(np.zeros_like(roots), roots, smoothing.quantised(back_off), 1),
+            TrieLevel.of(pair_roots, pair_words, smoothing.quantised(bigram), len(roots)),
+            TrieLevel.of(root_of[firsts], earlier[firsts], smoothing.quantised(history_back_off), len(roots)),
+            TrieLevel.of(history_of, pair_of - first_pairs[root_of], smoothing.quantised(trigram), len(firsts)),
+            Quantised.of(smoothing.quantised(advances)),
             lexicon,
         )
 
     def gains(self, trigrams: Sequence[np.ndarray], unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:
-        """What each trigram adds to its text's log10 unigram probability, by the longest n-gram that the trie holds."""
+        """The steps that each trigram adds to its text's unigram score, by the longest n-gram that the trie holds."""
         earlier, contexts, words = (self.lexicon.labels(tokens, unigrams) for tokens in trigrams)
-        roots, _ = self.contexts.children(np.zeros_like(words), contexts * SLOTS + unigrams.part_of(*trigrams[1:]))
+        roots, _ = self.contexts.children(np.zeros_like(words), contexts)
         pairs, ranks = self.successors.children(roots, words)
         histories, _ = self.histories.children(roots, earlier)
         triples, _ = self.trigrams.children(histories, ranks)
 
-        word_counts = self.lexicon.counts_by_label(unigrams)
-        log_base = np.log10(unigrams.smoothed(word_counts[words]))
-        unseen = -np.log10(1 + word_counts[contexts] / smoothing.bigram_strength)
-        bigram = _values_or(self.successors, pairs, _values_or(self.contexts, roots, unseen) + log_base)
-        backed_off = _values_or(self.histories, histories, np.zeros(len(words))) + bigram
-        opening = (contexts == END) * _advance(END, unigrams.counts[END], unigrams, smoothing)
-        return opening + _values_or(self.trigrams, triples, backed_off) - log_base
+        base = smoothing.quantised(unigrams.smoothed(self.lexicon.counts_by_label(unigrams)[words]))
+        back_off = _values_or(self.contexts.values, roots)
+        history_back_off = _values_or(self.histories.values, histories)
+        balance, split = _values_or(self.advances, pairs), np.flatnonzero(unigrams.is_split(contexts))
+        whole = unigrams.fan_outs[contexts[split]], unigrams.counts[contexts[split]]
+        back_off[split] = smoothing.quantised(smoothing.bigram_back_off(*whole))
+        # No token comes before the first of a text, so that one pays its own advance.
+        opening = smoothing.quantised(smoothing.trigram_back_off(unigrams.fan_outs[END], unigrams.counts[END]))
+        balance[split] += (contexts[split] == END) * opening - history_back_off[split]
+
+        bigram = _values_or(self.successors.values, pairs, back_off + base)
+        return _values_or(self.trigrams.values, triples, history_back_off + bigram) + balance - base
 
     def counts_of(self, contexts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
         """The training count of each context that falls to this shard, 0 for an unknown word."""
         return self.lexicon.counts_by_label(unigrams)[self.lexicon.labels(contexts, unigrams)]
 
 
-def _advance(contexts: np.ndarray, history_counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:
-    """The log10 divisor that a split context leaves to the token before it; 0 for any other context."""
-    return -np.log10(1 + history_counts * (unigrams.parts(contexts) > 1) / smoothing.trigram_strength)
-
-
-def _values_or(level: TrieLevel, nodes: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    found = np.flatnonzero(nodes != MISSING)
-    otherwise[found] = level.values.at(nodes[found])
-    return otherwise
+def _values_or(values: Quantised, nodes: np.ndarray, otherwise: np.ndarray | int = 0) -> np.ndarray:
+    found, result = np.flatnonzero(nodes != MISSING), np.full(len(nodes), otherwise)
+    result[found] = values.at(nodes[found])
+    return result

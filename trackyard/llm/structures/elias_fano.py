@@ -9,15 +9,30 @@ from trackyard.llm.structures.bits import BitVector
 
 MISSING = -1
 _SEARCHES_AT_ONCE = 1 << 15
-_FINE_STEPS = 4096
+
+
+class Packed(NamedTuple):
+    """The lowest ``width`` bits, at most 56, of 64-bit integers side by side."""
+
+    content: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, values: np.ndarray, width: int) -> Self:
+        bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+        return cls(np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)), width)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        at_every_byte = np.ndarray(len(self.content) - 7, np.int64, self.content, strides=(1,))
+        bits = places * self.width
+        return at_every_byte[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
 
 
 class EliasFano(NamedTuple):
     """Non-decreasing integers: their low bits packed side by side, and their high bits as gaps in unary."""
 
     high: BitVector
-    low: np.ndarray
-    low_bits: int
+    low: Packed
 
     @classmethod
     def of(cls, values: np.ndarray) -> Self:
@@ -25,12 +40,10 @@ class EliasFano(NamedTuple):
         width = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
         high = np.zeros(len(values) + (int(values[-1]) >> width) + 2, bool)
         high[(values >> width) + np.arange(1, len(values) + 1)] = True
-        low = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-        padded = np.append(np.packbits(low, bitorder="little"), np.zeros(8, np.uint8))
-        return cls(BitVector.of(high), padded, width)
+        return cls(BitVector.of(high), Packed.of(values, width))
 
     def at(self, places: np.ndarray) -> np.ndarray:
-        return (self.high.select_ones(places) - places - 1) << self.low_bits | self._low_at(places)
+        return (self.high.select_ones(places) - places - 1) << self.low.width | self.low.at(places)
 
     def find(self, values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The place of each value within its range of places, or ``MISSING``. No value may exceed the last one.
@@ -38,45 +51,32 @@ class EliasFano(NamedTuple):
         This is a successor search: two selects give the places that share the value's high bits, and bisection
         finds the first of them whose low bits are not smaller.
         """
-        buckets, wanted = values >> self.low_bits, values & (1 << self.low_bits) - 1
+        buckets, wanted = values >> self.low.width, values & (1 << self.low.width) - 1
         begins = np.maximum(begins, self.high.select_zeros(buckets) - buckets)
         ends = np.minimum(ends, self.high.select_zeros(buckets + 1) - buckets - 1)
         places, open_ = np.full(len(values), MISSING), np.arange(len(values))
         while len(going := np.flatnonzero(begins < ends)):
             open_, begins, ends, wanted = open_[going], begins[going], ends[going], wanted[going]
             middles = (begins + ends) >> 1
-            seen = self._low_at(middles)
+            seen = self.low.at(middles)
             equal = np.flatnonzero(seen == wanted)
             places[open_[equal]] = middles[equal]
             begins += (seen <= wanted) * (middles + 1 - begins)
             ends -= (seen >= wanted) * (ends - middles)
         return places
 
-    def _low_at(self, places: np.ndarray) -> np.ndarray:
-        at_every_byte = np.ndarray(len(self.low) - 7, np.int64, self.low, strides=(1,))
-        bits = places * self.low_bits
-        return at_every_byte[bits >> 3] >> (bits & 7) & (1 << self.low_bits) - 1
-
 
 class Quantised(NamedTuple):
-    """Numbers in one byte each: 256 cells, each standing for the mean of its members.
+    """Logarithms of probabilities as whole steps below zero, in just the bits that the lowest needs."""
 
-    The density of cells follows the cube root of that of the values, which makes the squared error least.
-    """
-
-    codes: np.ndarray
-    means: np.ndarray
+    depths: Packed
 
     @classmethod
-    def of(cls, values: np.ndarray) -> Self:
-        least, most = values.min(initial=0), values.max(initial=0)
-        steps = ((values - least) * (_FINE_STEPS / max(most - least, 1e-9))).astype(np.int64)
-        density = np.cbrt(np.bincount(steps))
-        codes = (256 * (np.cumsum(density) - density) / max(density.sum(), 1)).astype(np.uint8)[steps]
-        return cls(codes, np.bincount(codes, values, 256) / np.maximum(1, np.bincount(codes, minlength=256)))
+    def of(cls, steps: np.ndarray) -> Self:
+        return cls(Packed.of(-steps, int(-steps.min(initial=0)).bit_length()))
 
     def at(self, places: np.ndarray) -> np.ndarray:
-        return self.means[self.codes[places]]
+        return -self.depths.at(places)
 
 
 class TrieLevel(NamedTuple):

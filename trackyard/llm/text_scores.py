@@ -26,8 +26,6 @@ from trackyard.llm.ngram_trie import END, RARE
 
 _SCORES = StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
 _ROW_BITS = _BLOCK_BITS = 20
-# Sums travel as integers, so that a score does not depend on the order in which they arrive.
-_FIXED_POINT = 1024
 
 
 def score_texts(
@@ -66,8 +64,9 @@ def _ask(
 ) -> Iterator[pa.RecordBatch]:
     """Each block's questions. Its rows, with what is known without asking, travel under a negative address."""
     unigrams, bundler = model.unigrams, Bundler()
-    numbered, log_base = pd.Index(unigrams.hashes), np.log10(unigrams.smoothed(unigrams.counts))
-    log_base[RARE] = 0
+    numbered, probabilities = pd.Index(unigrams.hashes), unigrams.smoothed(unigrams.counts)
+    probabilities[RARE] = 1
+    logs = np.log10(probabilities), model.smoothing.quantised(probabilities)
     for number, piece in enumerate(slices(batches, block_bytes), TaskContext.get().partitionId() << _BLOCK_BITS):
         block = TokenBlock(piece.column(0), numbered)
         rows, ids = owners_of(block.lengths), unigrams.ids(block.tokens)
@@ -75,8 +74,8 @@ def _ask(
         yield bundler.deal(number, address_trigrams(unigrams, stride, questions))
 
         known = block.lengths - np.bincount(rows[ids == RARE], minlength=piece.num_rows) - (unigrams.counts[END] == 0)
-        base = np.bincount(rows, log_base[ids])
-        own = pa.record_batch([*(piece.column(place) for place in carried), block.lengths, known, base, base], names)
+        sums = (np.bincount(rows, by_id[ids]) for by_id in logs)
+        own = pa.record_batch([*(piece.column(place) for place in carried), block.lengths, known, *sums], names)
         yield messages([~number], number, [_serialised(own)])
 
 
@@ -95,7 +94,7 @@ def _answerer(model: LanguageModel, stride: int | None) -> Relay:
         chosen[places] = np.arange(len(places))
         gains = trie_of(shard).gains([tokens[chosen] for tokens in trigrams], unigrams, model.smoothing)
         firsts, is_rare = runs(askers)[0], unigrams.is_rare(trigrams[1])
-        sums = np.rint(np.add.reduceat(gains[places], firsts) * _FIXED_POINT).astype(np.int64)
+        sums = np.add.reduceat(gains[places], firsts)
         rare_counts = trie_of(shard).counts_of(trigrams[1][is_rare], unigrams)
         return _answer_relay(stride)(shard, [askers[firsts], sums, askers[is_rare], rare_counts])
 
@@ -127,10 +126,11 @@ def _add_up(model: LanguageModel, block: pa.Table) -> pa.Table:
         return np.bincount(owners % (1 << _ROW_BITS), values, table.num_rows)
 
     known = table["n_known"].to_numpy() + sums(rare_askers, rare_counts > 0).astype(np.int64)
-    rare_logs = np.log10(model.unigrams.smoothed(rare_counts[in_order]))
-    base = table["base_score"].to_numpy() + sums(rare_askers[in_order], rare_logs)
-    score = np.minimum(base + sums(askers, gains) / _FIXED_POINT, 0)
-    return pa.table([*table.columns[:-3], known, base, score], table.column_names)
+    owners, probabilities = rare_askers[in_order], model.unigrams.smoothed(rare_counts[in_order])
+    base = table["base_score"].to_numpy() + sums(owners, np.log10(probabilities))
+    # The score has been a whole number of steps so far, so the order in which its parts arrive cannot change it.
+    steps = table["score"].to_numpy() + sums(owners, model.smoothing.quantised(probabilities)) + sums(askers, gains)
+    return pa.table([*table.columns[:-3], known, base, steps / model.smoothing.steps], table.column_names)
 
 
 def _serialised(batch: pa.RecordBatch) -> bytes:
