@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from trackyard.llm.batches import value_bytes
+from trackyard.sources.scratch import materialize, scratch_scope
+from trackyard.sources.tables import from_records
 
 
 def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -35,22 +36,23 @@ def fit_in_one_task(
     """Run ``fit`` on an executor and fetch the arrays that it returns.
 
     It gets the sample's distinct rows in a fixed random order. A row whose first column would take the total
-    over ``max_bytes`` is left out whole.
+    over ``max_bytes`` is left out whole. That is decided from the sizes alone, so no more ever reaches the task.
     """
-    no_rows = pa.RecordBatch.from_pylist([], to_arrow_schema(sample.schema))
+    no_rows, place = pa.RecordBatch.from_pylist([], to_arrow_schema(sample.schema)), F.xxhash64(*sample.columns)
 
     def run_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, room = [no_rows], max_bytes
-        for batch in batches:
-            fits = np.zeros(batch.num_rows, bool)
-            for row, size in enumerate(value_bytes(batch.column(0))):
-                fits[row] = size <= room
-                room -= size * fits[row]
-            taken.append(batch.filter(fits).cast(no_rows.schema))
-        yield pa.record_batch({"model": [pickle.dumps(list(fit(pa.concat_batches(taken))))]})
-
-    shuffled = sample.repartition(1).distinct().sortWithinPartitions(F.xxhash64(*sample.columns))
-    fitted = shuffled.mapInArrow(run_fit, "model binary").collect()
+        rows = pa.concat_batches([no_rows, *(batch.cast(no_rows.schema) for batch in batches)])
+        yield pa.record_batch({"model": [pickle.dumps(list(fit(rows)))]})
+
+    with scratch_scope(sample.sparkSession):
+        sample, taken, room = materialize(sample), [], max_bytes
+        for row, size in sorted(sample.select(place, F.octet_length(sample.columns[0])).distinct().collect()):
+            if (size or 0) <= room:
+                taken.append((row,))
+                room -= size or 0
+        places = F.broadcast(from_records(sample.sparkSession, taken, "_place bigint"))
+        chosen = sample.join(places, place == F.col("_place"), "left_semi").distinct()
+        fitted = chosen.repartition(1).sortWithinPartitions(place).mapInArrow(run_fit, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else list(fit(no_rows))
 
 
