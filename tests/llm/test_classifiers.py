@@ -1,6 +1,9 @@
 """The toxicity and quality models, on held-out texts."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_keeps_its_rows, awkward, documents, identified, junk, prose
-from trackyard.llm import quality_network, queries
+from trackyard.llm import quality_network, queries, toxicity
 from trackyard.llm.quality_network import NetworkSettings, QualityNetwork, fit_quality_network, score_quality
 from trackyard.llm.toxicity import FtrlSettings, fit_toxicity, score_toxicity
 from trackyard.llm.training import balanced_sample, fit_in_one_task
@@ -58,6 +61,79 @@ def test_toxicity_reads_to_the_end_of_a_long_text_and_not_into_the_next(spark, t
     assert max(clean, 0.99) < spoilt and after_go == alone
 
 
+def plain_blocks(text: str, block_words: int = 128) -> list[Counter]:
+    """The features of each block by name, counted up to three times."""
+    words = re.findall(r"\w+", text.lower())
+    blocks = [Counter() for _ in words[::block_words] or [None]]
+    for at, word in enumerate(words):
+        blocks[at // block_words].update((length, word[:length]) for length in (None, 4, 5, 6))
+        shapes = (shape for shape in [(0, 1), (0, 1, 2), (0, 2), (0, 3)] if at + shape[-1] < len(words))
+        blocks[at // block_words].update((shape, *(words[at + step] for step in shape)) for shape in shapes)
+    return [Counter({name: min(count, 3) for name, count in block.items()}) for block in blocks]
+
+
+class PlainFtrl:
+    """The learner of the paper on dictionaries of unhashed features."""
+
+    def __init__(self, texts: list[str], labels: list[int], settings: FtrlSettings):
+        self.settings, self.z, self.n = settings, Counter(), Counter()
+        wholes = [plain_blocks(text, 10**9)[0] for text in texts]
+        holders = Counter(name for whole in wholes for name in whole)
+        clean, toxic = sightings = Counter(), Counter()
+        for whole, label in zip(wholes, labels):
+            sightings[label].update({name: count for name, count in whole.items() if holders[name] >= 3})
+        usual = (toxic.total() + 1) / (clean.total() + 1)
+        ratios = {name: (toxic[name] + 2) / (clean[name] * usual + 2) for name in toxic}
+        self.values = Counter({name: math.log(ratio) ** 2 for name, ratio in ratios.items() if ratio > 1})
+        self.values["bias"] = 4
+
+        order = np.random.default_rng(0)
+        for row in np.concatenate([order.permutation(len(texts)) for _ in range(settings.updates // len(texts))]):
+            score, window = self.worst(texts[row])
+            error = (score - labels[row]) * len(labels) / (2 * labels.count(labels[row]))
+            for name, count in window.items():
+                gradient, n = error * self.values[name] * count, self.n[name]
+                self.z[name] += gradient - ((n + gradient**2) ** 0.5 - n**0.5) / settings.alpha * self.weight(name)
+                self.n[name] += gradient**2
+
+    def weight(self, name) -> float:
+        z, settings = self.z[name], self.settings
+        if abs(z) <= settings.l1 or (z > 0 and name != "bias"):
+            return 0
+        rate = settings.alpha / (settings.beta + self.n[name] ** 0.5)
+        return -(z - math.copysign(settings.l1, z)) / (1 / rate + settings.l2)
+
+    def worst(self, text: str) -> tuple[float, Counter]:
+        blocks = plain_blocks(text)
+        windows = [sum(blocks[at : at + 2], Counter(["bias"])) for at in range(max(1, len(blocks) - 1))]
+        logits = [sum(self.weight(name) * self.values[name] for name in window.elements()) for window in windows]
+        return 1 / (1 + math.exp(-max(logits))), windows[np.argmax(np.round(logits, 9))]
+
+
+def test_toxicity_scores_equal_those_of_a_plain_learner(spark):
+    texts = [f"{prose(500 + number, number % 5 * 70)} {remark(number)}" for number in range(60)]
+    labels, settings = [number % 2 for number in range(40)], FtrlSettings(l1=4, updates=160)
+    model = toxicity._fit(settings, pa.record_batch({"text": texts[:40], "label": labels}))
+    plain = PlainFtrl(texts[:40], labels, settings)
+    assert len(model.weights) > 3
+    assert scores(score_toxicity(documents(spark, texts), model)) == pytest.approx([plain.worst(t)[0] for t in texts])
+
+
+def test_clean_text_around_a_toxic_one_does_not_hide_it(spark, medium_tables):
+    docs = queries.load_corpus_table(spark, medium_tables, "documents").where(queries.is_held_out(3))
+    model = queries.toxicity_model(spark, medium_tables)
+    caught = [row.text for row in score_toxicity(docs, model).where("score >= 0.7").collect()]
+    padded = [f"{prose(number, 5000 + 7 * number)} {text} {prose(1, 5000)}" for number, text in enumerate(caught)]
+    *hidden, clean = scores(score_toxicity(documents(spark, [*padded, prose(1, 10_000)]), model))
+    assert len(caught) > 10 and np.mean(np.array(hidden) >= 0.7) >= 0.9 and clean < 0.7
+
+
+@pytest.mark.parametrize("threshold", [queries.TOXIC_FROM, queries.GOOD_FROM])
+def test_a_score_exactly_on_the_threshold_is_a_yes(spark, threshold):
+    scored = identified(spark, [(0, math.nextafter(threshold, 0)), (1, threshold)], "doc_id bigint, score double")
+    assert [row.predicted for row in sorted(queries._verdicts(scored, threshold).collect())] == [0, 1]
+
+
 def test_a_clean_text_far_longer_than_any_in_training_stays_clean(spark, medium_tables):
     docs, labels = (queries.load_corpus_table(spark, medium_tables, name) for name in ("documents", "labels"))
     clean = docs.join(labels, "doc_id").where(queries.is_held_out(3) & (F.col("toxic") == 0))

@@ -3,11 +3,16 @@
 The learner is that of McMahan et al. (2013). Its rate per coordinate lets a rare slur learn quickly while common
 words settle, and its L1 term leaves most weights exactly zero, so the model is small enough to broadcast.
 Features are scaled by their log-count ratio (Wang and Manning, 2012), which lets a few dozen toxic examples suffice.
+
+A text is read in overlapping windows, each of two neighbouring blocks of words, and is as toxic as its worst window.
+Training updates just that window. So clean text around a toxic passage cannot thin it out, and the model learns to
+stay calm on the most suspicious stretch of a long clean text.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trackyard.llm.arrays import owners_of, runs, scramble, sigmoid
+from trackyard.llm.arrays import offsets_of, owners_of, ranges, runs, scramble, sigmoid
 from trackyard.llm.batches import add_columns, slices
 from trackyard.llm.training import balanced_sample, fit_in_one_task
 from trackyard.llm.words import LETTERS_AND_DIGITS, Words, hash_strings, split_words
@@ -28,9 +33,9 @@ from trackyard.llm.words import LETTERS_AND_DIGITS, Words, hash_strings, split_w
 _STEM_LENGTHS = (4, 5, 6)
 # How far the other words of a gram lie from its first: bigrams, trigrams, and pairs that skip one or two words.
 _GRAM_SHAPES = ((1,), (1, 2), (2,), (3,))
-# Short texts count as somewhat longer, so that a single word cannot decide them.
-_EXTRA_WORDS = 50
-_FEATURE_SCALE = 8.0
+_BLOCK_WORDS = 128
+# A feature counts so often in a block at most, which keeps a stuttering text from deciding by one word.
+_MOST_REPEATS = 3
 _BIAS_VALUE = 4.0
 _SLICE_BYTES = 256 << 10
 # Features are counted one range of hashes at a time, which spares a second copy of them all.
@@ -44,7 +49,7 @@ class FtrlSettings:
     max_rows: int = 6_000
     max_bytes: int = 16 << 20
     min_documents: int = 3
-    prior_documents: float = 2.0
+    prior_sightings: float = 2.0
     alpha: float = 0.3
     beta: float = 1.0
     l1: float = 15.0
@@ -70,7 +75,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, in one scan.
+    """Add ``score``, the highest probability of being toxic among the windows of the whole text, in one scan.
 
     A null or empty text scores as the intercept alone. Equal texts score alike, repeated rows stay, an empty
     table stays empty, and an input column called ``score`` is replaced.
@@ -82,8 +87,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] |
         known = pd.Index(features)
 
         def score(texts: pa.Array) -> list[np.ndarray]:
-            rows, columns, values = _feature_values(texts, known)
-            return [sigmoid(intercept + np.bincount(rows, values * weights[columns], len(texts)))]
+            offsets, blocks, columns = _present_features(texts, known)
+            windows = _window_sums(np.bincount(blocks, weights[columns], offsets[-1]), offsets)
+            return [sigmoid(intercept + np.maximum.reduceat(windows, offsets[:-1]))]
 
         return score
 
@@ -91,13 +97,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] |
 
 
 def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the row and the hash of every occurrence."""
+    """For each kind of feature, the place of the first word and the hash of every occurrence."""
     vocabulary, places = words.numbered()
     vocabulary, rows = pc.utf8_lower(vocabulary), owners_of(words.counts)
     whole = hash_strings(vocabulary)
     stems = (hash_strings(pc.utf8_slice_codeunits(vocabulary, 0, length), length) for length in _STEM_LENGTHS)
     for hashes in (whole, *stems):
-        yield rows, hashes.astype(np.uint32)[places]
+        yield np.arange(len(places)), hashes.astype(np.uint32)[places]
 
     whole = whole[places]
     for salt, shape in enumerate(_GRAM_SHAPES):
@@ -105,32 +111,42 @@ def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         grams = whole[firsts] + salt
         for distance in shape:
             grams = scramble(grams) + whole[firsts + distance]
-        yield rows[firsts], grams.astype(np.uint32)
+        yield firsts, grams.astype(np.uint32)
 
 
-def _feature_values(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as a sparse matrix over the ``known`` features, sorted by row.
+def _present_features(texts: pa.Array, known: pd.Index, block_words: int = _BLOCK_WORDS) -> tuple[np.ndarray, ...]:
+    """The offset of each text among the blocks, and in order the block and the ``known`` feature of each sighting.
 
-    A value is the root of the feature's share of the text. Rare words thus stand out, and no value grows with
-    the length of a text.
+    Even a text without words has a block. A gram belongs to the block of its first word.
     """
     words = split_words(texts, LETTERS_AND_DIGITS)
+    offsets = offsets_of(np.maximum(1, -(-words.counts // block_words)))
+    block_of = ranges(offsets[:-1] * block_words, words.counts) // block_words
     cells = []
-    for rows, hashes in _hashed_features(words):
+    for places, hashes in _hashed_features(words):
         columns = known.get_indexer(hashes)
         found = np.flatnonzero(columns >= 0)
-        cells.append(rows[found] << 32 | columns[found])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, columns = cells >> 32, cells.astype(np.int32)
-    return rows, columns, (_FEATURE_SCALE * np.sqrt(counts / (words.counts[rows] + _EXTRA_WORDS))).astype(np.float32)
+        cells.append(block_of[places[found]] << 32 | columns[found])
+    cells = np.sort(np.concatenate(cells))
+    firsts, counts = runs(cells)
+    cells = np.repeat(cells[firsts], np.minimum(counts, _MOST_REPEATS))
+    return offsets, cells >> 32, cells.astype(np.int32)
+
+
+def _window_sums(block_sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each block, its sum with that of the next. A text's last block is a window only if it is the first too."""
+    following = np.append(block_sums[1:], 0.0)
+    following[offsets[1:] - 1] = np.where(np.diff(offsets) > 1, -np.inf, 0)
+    return block_sums + following
 
 
 def _common_features(sample: pa.RecordBatch, min_documents: int) -> np.ndarray:
     """The hashes found in at least that many texts. A rarer feature could only memorise its examples."""
     per_slice = []
     for piece in slices([sample], _SLICE_BYTES):
-        features = _hashed_features(split_words(piece["text"], LETTERS_AND_DIGITS))
-        cells = np.sort(np.concatenate([hashes.astype(np.int64) << 31 | rows for rows, hashes in features]))
+        words = split_words(piece["text"], LETTERS_AND_DIGITS)
+        rows, features = owners_of(words.counts), _hashed_features(words)
+        cells = np.sort(np.concatenate([hashes.astype(np.int64) << 31 | rows[places] for places, hashes in features]))
         hashes = (cells[runs(cells)[0]] >> 31).astype(np.uint32)
         per_slice.append(np.split(hashes, hashes.searchsorted(_HASH_RANGES)))
 
@@ -141,17 +157,19 @@ def _common_features(sample: pa.RecordBatch, min_documents: int) -> np.ndarray:
     return np.concatenate(common)
 
 
-def _log_count_ratios(sample: pa.RecordBatch, known: pd.Index, prior_documents: float) -> np.ndarray:
-    """log(1 + r) for a feature that is r times as common in toxic texts as in clean ones. The prior draws r to 1.
+def _telling_features(sample: pa.RecordBatch, settings: FtrlSettings) -> tuple[pd.Index, np.ndarray]:
+    """The features that toxic texts use more than clean ones, each with the squared logarithm of how many times more.
 
-    Words typical of clean texts come out near 0, so that they cannot excuse an insult that stands among them.
+    A text counts as one block here, and the prior draws the ratio of a rare feature towards 1.
     """
-    clean, toxic = documents = np.zeros((2, len(known)), np.int32)
+    common = pd.Index(_common_features(sample, settings.min_documents))
+    clean, toxic = sightings = np.zeros((2, len(common)), np.int32)
     for piece in slices([sample], _SLICE_BYTES):
-        rows, columns, _ = _feature_values(piece["text"], known)
-        np.add.at(documents, (piece["label"].to_numpy()[rows], columns), np.int32(1))
-    usual_ratio = (toxic.sum() + 1) / (clean.sum() + 1)
-    return np.log1p((toxic / usual_ratio + prior_documents) / (clean + prior_documents)).astype(np.float32)
+        _, rows, columns = _present_features(piece["text"], common, block_words=2**40)
+        np.add.at(sightings, (piece["label"].to_numpy()[rows], columns), np.int32(1))
+    expected = clean * ((toxic.sum() + 1) / (clean.sum() + 1))
+    ratios = (toxic + settings.prior_sightings) / (expected + settings.prior_sightings)
+    return common[ratios > 1], np.log(ratios[ratios > 1]) ** 2
 
 
 def _fit(settings: FtrlSettings, sample: pa.RecordBatch) -> ToxicityModel:
@@ -160,43 +178,54 @@ def _fit(settings: FtrlSettings, sample: pa.RecordBatch) -> ToxicityModel:
     if not class_sizes.all():
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), 0.0)
 
-    known = pd.Index(_common_features(sample, settings.min_documents))
-    ratios = _log_count_ratios(sample, known, settings.prior_documents)
-    bias_column, bias_value = np.int32(len(known)), np.float32(_BIAS_VALUE)
+    known, values = _telling_features(sample, settings)
     examples = []
     for piece in slices([sample], _SLICE_BYTES):
-        rows, columns, values = _feature_values(piece["text"], known)
-        borders = np.searchsorted(rows, np.arange(1, piece.num_rows))
-        for own_columns, own_values in zip(np.split(columns, borders), np.split(values * ratios[columns], borders)):
-            examples.append((np.append(own_columns, bias_column), np.append(own_values, bias_value)))
+        offsets, blocks, columns = _present_features(piece["text"], known)
+        borders = np.searchsorted(blocks, np.arange(offsets[-1] + 1))
+        for own in (borders[first : last + 1] for first, last in itertools.pairwise(offsets)):
+            examples.append((columns[own[0] : own[-1]], own - own[0]))
 
-    learner = _FtrlProximal(len(known) + 1, settings)
+    learner = _FtrlProximal(np.append(values, _BIAS_VALUE), settings)
     importance = len(labels) / (2 * class_sizes)
     random = np.random.default_rng(0)
     for _ in range(math.ceil(settings.updates / len(labels))):
         for row in random.permutation(len(labels)):
-            learner.learn(*examples[row], labels[row], importance[labels[row]])
+            window = np.append(_worst_window(*examples[row], learner.effects), np.int32(len(known)))
+            learner.learn(*np.unique(window, return_counts=True), labels[row], importance[labels[row]])
 
-    weights = learner.weights(learner.pulls, learner.squares)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(known.to_numpy()[used], weights[used] * ratios[used], float(weights[-1] * _BIAS_VALUE))
+    used = np.flatnonzero(learner.effects[:-1])
+    return ToxicityModel(known.to_numpy()[used], learner.effects[used], float(learner.effects[-1]))
+
+
+def _worst_window(columns: np.ndarray, borders: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The features of the first window that scores highest, given those of a text's blocks between ``borders``."""
+    if len(borders) <= 3:
+        return columns
+    sums = np.bincount(owners_of(np.diff(borders)), weights[columns], len(borders) - 1)
+    first = np.argmax(sums[:-1] + sums[1:])
+    return columns[borders[first] : borders[first + 2]]
 
 
 class _FtrlProximal:
-    """Keeps two sums per coordinate, called z and n in the paper, from which the weights follow in closed form."""
+    """Keeps two sums per coordinate, called z and n in the paper, from which the weights follow in closed form.
 
-    def __init__(self, size: int, settings: FtrlSettings):
-        self.pulls, self.squares, self.settings = np.zeros(size), np.zeros(size), settings
+    Each sighting of a feature has its one of the ``values``, and adds that times its weight, its ``effects`` entry, to
+    the logit. Only the bias, which comes last, may be negative: clean words cannot excuse an insult among them.
+    """
 
-    def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        settings = self.settings
-        stiffness = (settings.beta + np.sqrt(squares)) / settings.alpha + settings.l2
-        return (pulls.clip(-settings.l1, settings.l1) - pulls) / stiffness
+    def __init__(self, values: np.ndarray, settings: FtrlSettings):
+        self.values, self.settings = values, settings
+        self.pulls, self.squares, self.effects = np.zeros((3, len(values)))
 
-    def learn(self, columns: np.ndarray, values: np.ndarray, label: int, importance: float) -> None:
-        pulls, squares = self.pulls[columns], self.squares[columns]
-        weights = self.weights(pulls, squares)
-        gradient = importance * (sigmoid((weights * values).sum()) - label) * values
+    def learn(self, columns: np.ndarray, counts: np.ndarray, label: int, importance: float) -> None:
+        settings, values, effects = self.settings, self.values[columns], self.effects[columns]
+        gradient = importance * (sigmoid((effects * counts).sum()) - label) * values * counts
+        squares = self.squares[columns]
         grown = squares + gradient**2
-        self.pulls[columns] = pulls + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.settings.alpha * weights
-        self.squares[columns] = grown
+        pulls = self.pulls[columns] + gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.alpha * effects / values
+        stiffness = (settings.beta + np.sqrt(grown)) / settings.alpha + settings.l2
+        self.pulls[columns], self.squares[columns] = pulls, grown
+        weights = (pulls.clip(-settings.l1, settings.l1) - pulls) / stiffness
+        weights[:-1] = np.maximum(weights[:-1], 0)
+        self.effects[columns] = values * weights
