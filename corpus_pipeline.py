@@ -7,6 +7,8 @@ whatever they are called. Every stage turns an empty table into an empty one and
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from trackyard.llm.decontamination import remove_contamination
 from trackyard.llm.queries import TOXIC_FROM, load_corpus_table, token_digests, toxicity_model
 from trackyard.llm.simhash import drop_near_duplicates
 from trackyard.llm.toxicity import score_toxicity
-from trackyard.sources.scratch import materialize
+from trackyard.sources.scratch import materialize, materialize_steps
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -61,8 +63,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, read again, and removed once the next one is saved.
+    """
+    steps = (functools.partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_steps(load_corpus_table(spark, sf_dir, "documents"), steps)

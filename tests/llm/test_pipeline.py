@@ -1,5 +1,8 @@
 """Each stage removes what is planted for it and nothing else."""
 
+import hashlib
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.comparison import rows_of
 from tests.llm.corpus import awkward, documents, identified, junk, prose
+from trackyard.llm.batches import SLICE_BYTES
 from trackyard.llm.tokens import default_tokenizer_file
 
 CLEAN, TOXIC, JUNK, COPY, LEAK = range(120), range(120, 180), range(180, 196), 196, 197
@@ -36,12 +40,31 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_only_clean_text_is_encoded(spark, data_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("*/*"))
     packed = dict(corpus_pipeline.run(spark, data_dir).select("doc_id", "packed_ids").collect())
+    assert sorted(path.name.split("-")[0] for path in set(scratch.glob("*/*")) - earlier) == ["lexicon", "step"]
     decode = Tokenizer.from_file(default_tokenizer_file()).decode
     texts = {doc_id: decode(np.frombuffer(ids, "<u4").tolist()) for doc_id, ids in packed.items()}
     assert texts == {number: prose(number) for number in CLEAN} | {LEAK: f"{prose(LEAK)} \n."}
 
 
+def test_an_empty_corpus_gives_no_tokens(spark, data_dir, tmp_path):
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        spark.read.parquet(f"{data_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "kept"), list(zip(STAGES, [[0], [0, 1], [0], [0, 1], [0, 1]])))
+def test_every_stage_reads_to_the_end_of_a_text_longer_than_a_slice(spark, data_dir, name, kept):
+    long = prose(7, 380_000)
+    docs = with_details(documents(spark, [long, f"{long} Grumpf! You grumpf. {PASSAGE}"]))
+    rows = sorted(STAGES[name](spark, docs, data_dir).collect())
+    assert len(long.encode()) > SLICE_BYTES and [row.doc_id for row in rows] == kept
+    assert name != "benchmark_decontamination" or rows[1].text == f"{long} Grumpf! You grumpf. \n."
+    assert name != "bpe_encoding" or rows[0].decoded_sha256 == hashlib.sha256(long.encode()).hexdigest()
+
+
 def test_a_cut_text_is_measured_again(spark, data_dir):
     docs = with_details(documents(spark, [f"Before {PASSAGE}", "whole"])).withColumn("n_chars", F.lit(-1))
     cleaned = STAGES["benchmark_decontamination"](spark, docs, data_dir)
