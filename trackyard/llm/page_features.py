@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trackyard.llm.page_tree import ARTICLE_HINT, FURNITURE_HINT, HEADER_HINT, ROLE, PageTrees
+from trackyard.llm.page_tree import ARTICLE_HINT, FURNITURE_HINT, HEADER_HINT, ROLE, SLUG_HINT, PageTrees
 
 # Where a node lies: around the densest stretch of prose, inside it, elsewhere, or inside page furniture.
 ZONES = 4
@@ -34,7 +34,7 @@ def node_features(trees: PageTrees) -> tuple[np.ndarray, np.ndarray]:
 def _regions(trees: PageTrees) -> _Regions:
     """Whatever holds the headline is no furniture, however it is named, and neither is a form around a whole page."""
     roles = trees.roles
-    in_article = trees.at_or_below((trees.hints & ARTICLE_HINT > 0) | (roles == ROLE["article"]))
+    in_article = trees.at_or_below((trees.hints & ARTICLE_HINT > 0) | np.isin(roles, [ROLE["article"], ROLE["main"]]))
     in_masthead = trees.at_or_below((trees.hints & HEADER_HINT > 0) | (roles == ROLE["header"])) & ~in_article
     is_form, is_margin = roles == ROLE["form"], np.isin(roles, [ROLE["menu"], ROLE["footer"], ROLE["aside"]])
     seems_furniture = (trees.hints & FURNITURE_HINT > 0) | is_form | is_margin
@@ -56,7 +56,7 @@ def _markup(trees: PageTrees, regions: _Regions) -> list[np.ndarray]:
     return [
         np.ones(len(trees.roles)),
         *(trees.roles == role for role in ROLE.values()),
-        *(trees.hints & hint > 0 for hint in (ARTICLE_HINT, HEADER_HINT, FURNITURE_HINT)),
+        *(trees.hints & hint > 0 for hint in (ARTICLE_HINT, HEADER_HINT, FURNITURE_HINT, SLUG_HINT)),
         regions.in_furniture,
         regions.in_article,
         regions.in_masthead,
@@ -102,6 +102,7 @@ def _surroundings(trees: PageTrees, regions: _Regions) -> list[np.ndarray]:
 def _position(trees: PageTrees, regions: _Regions) -> tuple[np.ndarray, list[np.ndarray]]:
     """The zones, and the features that place a node relative to its page's densest prose."""
     places, core = np.arange(len(trees.roles)), _densest_prose(trees, regions)[trees.pages]
+    core = _whole_story(trees, regions, core)
     # Prose without the headline may be one chapter of several, with the headline somewhere beside them.
     is_chapter = ~regions.holds_headline[core]
     in_core = trees.at_or_below((places == core) | is_chapter & (trees.likenesses == trees.likenesses[core]))
@@ -123,9 +124,19 @@ def _position(trees: PageTrees, regions: _Regions) -> tuple[np.ndarray, list[np.
         leads_in & is_chapter,
         regions.in_article[core] & regions.in_article,
         regions.in_article[core] & ~regions.in_article,
+        trees.roles[core] == ROLE["article"],
     ]
 
 
+def _whole_story(trees: PageTrees, regions: _Regions, core: np.ndarray) -> np.ndarray:
+    """Widen each node's ``core`` to the innermost ``<article>`` around it, if that has a title and so stands alone."""
+    places = np.arange(len(core))
+    is_story = (trees.roles == ROLE["article"]) & trees.at_or_above(regions.in_title)
+    is_around = is_story & trees.at_or_above(places == core)
+    stories = np.maximum.reduceat(np.where(is_around, places, -1), trees.levels[0])[trees.pages]
+    return np.where(stories < 0, core, stories)
+
+
 def _densest_prose(trees: PageTrees, regions: _Regions) -> np.ndarray:
     """For each page, the container with the most unlinked text of its own; the first of equals.
 

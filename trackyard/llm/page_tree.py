@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -34,7 +34,8 @@ _ROLES = {
     "table": "table thead tbody tfoot tr th td caption",
     "box": "div",
     "section": "section",
-    "article": "article main",
+    "article": "article",
+    "main": "main",
     "header": "header",
     "menu": "nav menu",
     "footer": "footer address",
@@ -54,23 +55,30 @@ _HINT_WORDS = (
     "sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget "
     "alertdialog complementary contentinfo dialog",
 )
-ARTICLE_HINT, HEADER_HINT, FURNITURE_HINT = 1, 2, 4
+ARTICLE_HINT, HEADER_HINT, FURNITURE_HINT, SLUG_HINT = 1, 2, 4, 8
 _HINT_OF_WORD = {word: 1 << place for place, words in enumerate(_HINT_WORDS) for word in words.split()}
-_NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*+"|'[^']*+'|\S++)""")
+# Words that stand beside a hint in the id of page furniture, and say where it is or what it is made of.
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box col column container div form global inner item left links list mobile outer "
+    "page panel posts primary right secondary section site slot stories thread wrap wrapper".split()
+)
+_NAMES = re.compile(r"""(?i)(?<![\w-])(?:(id)|class|role|itemprop|aria-label)\s*=\s*("[^"]*+"|'[^']*+'|\S++)""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The part of a name that tells what an element comes with or is filed under, not what it is: "has-ads", "tag-legal".
 _NAME_QUALIFIER = re.compile(r"(?i)(?<![a-z])(?:has|no|with|without|and|tag|category)[-_][\w-]++|(?<=content-)sidebar")
 
 
-@functools.lru_cache(4096)
-def _read_names(names: str) -> tuple[tuple[str, ...], int]:
-    """The words in an element's names, and the hints among them as bits."""
-    words = tuple(word.lower() for word in _NAME_WORD.findall(_NAME_QUALIFIER.sub("", names)))
-    return words, sum({_HINT_OF_WORD.get(word, 0) for word in words})
-
+def _read_name(name: str, is_id: bool, on_heading: bool) -> tuple[tuple[str, ...], int]:
+    """The words that an element may share with its like, and the hints in its name as bits.
 
-def _names_of(tag: str, attributes: str) -> tuple[tuple[str, ...], int]:
-    return _read_names("" if tag in ("html", "body") else " ".join(_NAMES.findall(attributes)))
+    An id is often a link target made from a heading, such as ``side-effects``. On a heading, or with a word of any
+    topic, its furniture words give only the weaker hint of a slug.
+    """
+    words = tuple(word.lower() for word in _NAME_WORD.findall(_NAME_QUALIFIER.sub("", name)))
+    hints = sum({_HINT_OF_WORD.get(word, 0) for word in words})
+    if is_id and (on_heading or any(word not in _HINT_OF_WORD and word not in _LAYOUT_WORDS for word in words)):
+        return (), hints & ARTICLE_HINT | SLUG_HINT * (hints > ARTICLE_HINT)
+    return words, hints
 
 
 class _TreeReader:
@@ -79,7 +87,8 @@ class _TreeReader:
     Siblings with the same tag and names have the same likeness.
     """
 
-    def __init__(self, nodes: list[tuple]):
+    def __init__(self, nodes: list[tuple], read_name: Callable):
+        self.read_name = read_name
         self.nodes, self.pieces, self.linked, self.link_depth = nodes, [], 0, 0
         self.stack: list[tuple[str, int | None]] = [("", len(nodes))]
         self.open_count, self.likenesses = Counter(), {}
@@ -104,7 +113,7 @@ class _TreeReader:
             self.link_depth = len(self.stack) if "href" in attributes.lower() else 0
         elif tag not in _INLINE or self._is_loose_furniture(tag, attributes):
             self.end_block()
-            words, hints = _names_of(tag, attributes)
+            words, hints = self._names_of(tag, attributes)
             likeness = self.likenesses.setdefault((parent, tag, *words), len(self.nodes))
             self._add(parent, _ROLE_OF_TAG.get(tag, ROLE["box"]), hints, likeness, 0, "")
             self._open(tag, len(self.nodes) - 1)
@@ -141,7 +150,15 @@ class _TreeReader:
     def _is_loose_furniture(self, tag: str, attributes: str) -> bool:
         """Whether an inline element is named as furniture and stands between blocks instead of in running text."""
         in_prose = _ROLE_OF_TAG.get(self.stack[-1][0], ROLE["box"]) < ROLE["box"]
-        return not in_prose and not self.pieces and bool(_names_of(tag, attributes)[1] & FURNITURE_HINT)
+        return not in_prose and not self.pieces and bool(self._names_of(tag, attributes)[1] & FURNITURE_HINT)
+
+    def _names_of(self, tag: str, attributes: str) -> tuple[tuple[str, ...], int]:
+        words, hints = (), 0
+        for id_mark, name in _NAMES.findall("" if tag in ("html", "body") else attributes):
+            on_heading = _ROLE_OF_TAG.get(tag, ROLE["box"]) <= ROLE["heading"]
+            own_words, own_hints = self.read_name(name, bool(id_mark), on_heading)
+            words, hints = words + own_words, hints | own_hints
+        return words, hints
 
     def _add(self, parent: int, *facts: int | str) -> None:
         self.nodes.append((parent, self.nodes[parent][1] + 1, *facts))
@@ -156,8 +173,9 @@ class PageTrees:
 
     def __init__(self, pages: Iterable[str | None]):
         nodes: list[tuple] = []
+        read_name = functools.cache(_read_name)
         for html in pages:
-            reader = _TreeReader(nodes)
+            reader = _TreeReader(nodes, read_name)
             markup.walk_page(html, reader)
             reader.end_page()
         *numbers, self.texts = zip(*nodes)

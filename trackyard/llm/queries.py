@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.llm import alignment, decontamination, minhash, quality_rules, sharding, simhash, tokens
+from trackyard.llm.labelled_pages import label_pages
 from trackyard.llm.language_model import fit_language_model
+from trackyard.llm.main_text import extract_main_text, fit_page_model
 from trackyard.llm.quality_network import fit_quality_network, score_quality
 from trackyard.llm.text_scores import score_texts
 from trackyard.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -173,6 +175,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every row of ``pages`` (page_id, url, html), without the furniture around it."""
+    pages = load_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_page_model(label_pages(pages)), ["page_id", "url"])
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of word pairs, and the least id that it reaches by similarities of 80% or more."""
     groups = minhash.similar_groups(_documents(spark, data_dir), minhash.MinHashSettings(shingle_words=2))
