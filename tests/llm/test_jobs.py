@@ -45,6 +45,17 @@ def test_from_raw_documents_to_token_shards(spark, run, saved, output):
     assert read_layout(f"file:{shards}").tokens == run("encode-documents", documents=clean)["totals"]["tokens"] + 2
 
 
+def test_a_manifest_shows_what_deduplication_took_away(spark, run, saved, output):
+    raw = saved("raw", documents(spark, [prose(1), prose(1) + " More.", None]).selectExpr("*", "'en' AS lang"))
+    assert len(run("record-manifest", documents=raw, columns="doc_id text")["totals"]["root"]) == 64
+    assert run("drop-similar-documents", documents=raw)["totals"] == {"kept": 2}
+    kept = f"{output}/dissimilar_documents"
+    verdict = run("verify-documents", documents=kept, manifest=f"{output}/manifest")
+    assert verdict["totals"] == {"absent": 1, "changed": 0, "unrecorded": 0}
+    assert spark.read.parquet(verdict["outputs"]["absent_documents"]).first().doc_id == 1
+    assert run("align-tokenizers", documents=kept)["totals"]["unaligned"] == 1
+
+
 def test_sharding_again_edits_the_saved_map(spark, run, saved):
     raw = saved("raw", spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text"))
     run("shard-documents", documents=raw, shards=3)

@@ -5,9 +5,8 @@ import re
 
 import pytest
 
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, documents, junk, prose
-from tests.test_plans import plan_of
 from trackyard.llm import queries
 from trackyard.llm.quality_rules import Rule, fit_label_model, judge_quality, measure_texts
 

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.errors import InputError
 from trackyard.jobs.outputs import JobOutput, JobResult
-from trackyard.llm import decontamination, language_model, main_text, quality_rules, sharding, simhash, tokens
+from trackyard.llm import (
+    alignment,
+    decontamination,
+    language_model,
+    main_text,
+    minhash,
+    quality_rules,
+    sharding,
+    simhash,
+    tokens,
+)
+from trackyard.llm.labelled_pages import label_pages
+from trackyard.llm.manifest import ManifestSettings, absent_leaves, load_manifest, verify_rows, write_manifest
 from trackyard.llm.quality_network import fit_quality_network, score_quality
 from trackyard.llm.text_scores import score_texts
 from trackyard.llm.toxicity import fit_toxicity, score_toxicity
@@ -16,10 +30,13 @@ from trackyard.sources import locations, versions
 from trackyard.sources.scratch import materialize
 
 
-def extract_text(spark: SparkSession, *, pages: str, labelled: str, output: str) -> JobResult:
-    """Learn from the ``labelled`` pages (html, main_text), and save the main text of all ``pages``."""
+def extract_text(spark: SparkSession, *, pages: str, output: str, labelled: str | None = None) -> JobResult:
+    """Save the main text of all ``pages``.
+
+    The model learns from the ``labelled`` pages (html, main_text), or else from labels made of a sample of the pages.
+    """
     rows, out = _read(spark, pages, "html"), JobOutput(spark, output)
-    weights = main_text.fit_page_model(_read(spark, labelled, "html", "main_text"))
+    weights = main_text.fit_page_model(_read(spark, labelled, "html", "main_text") if labelled else label_pages(rows))
     texts = main_text.extract_main_text(rows, weights, rows.drop("html").columns)
     return out.result(out.save_table("main_texts", texts, without_text=F.count_if(F.col("text") == "")))
 
@@ -53,6 +70,15 @@ def drop_near_duplicates(spark: SparkSession, *, documents: str, output: str, ma
     return out.result(out.save_table("distinct_documents", kept, kept=F.count("*")))
 
 
+def drop_similar_documents(
+    spark: SparkSession, *, documents: str, output: str, shingle_words: int = 5, percent: int = 80
+) -> JobResult:
+    """Save one document of each group whose sets of shingles are linked by a similarity of ``percent`` or more."""
+    docs, out = _documents(spark, documents), JobOutput(spark, output)
+    kept = minhash.drop_similar(docs, minhash.MinHashSettings(shingle_words, percent))
+    return out.result(out.save_table("dissimilar_documents", kept, kept=F.count("*")))
+
+
 def decontaminate(
     spark: SparkSession, *, documents: str, benchmark: str, output: str, window_words: int = 10
 ) -> JobResult:
@@ -116,18 +142,66 @@ def write_token_shards(
     return out.result(index)
 
 
+def align_tokenizers(
+    spark: SparkSession,
+    *,
+    documents: str,
+    output: str,
+    tokenizer: str | None = None,
+    piece_model: str | None = None,
+    overlaps: bool = False,
+) -> JobResult:
+    """Save which tokens of a byte-level ``tokenizer`` and a ``piece_model`` cover the same text, and how often."""
+    docs, out = _documents(spark, documents), JobOutput(spark, output)
+    outputs = [*alignment.GROUPS, "overlaps"] if overlaps else alignment.GROUPS
+    pair = alignment.load_tokenizer_pair(spark, tokenizer, piece_model)
+    aligned = alignment.align_tokens(docs, pair, ["doc_id"], outputs)
+    saved = out.save_table("token_alignments", aligned, unaligned=F.count_if(F.size("links") == 0))
+    out.save_table("link_counts", alignment.count_links(saved), links=F.sum("count"))
+    return out.result(saved)
+
+
+def record_manifest(
+    spark: SparkSession,
+    *,
+    documents: str,
+    output: str,
+    columns: Sequence[str] = ManifestSettings.columns,
+    group: str = ManifestSettings.group,
+) -> JobResult:
+    """Save a Merkle manifest of the documents' ``columns``, with a tree for each ``group``, and tell its root."""
+    docs, out = _read(spark, documents, "doc_id", group, *columns), JobOutput(spark, output)
+    with out.new_version("manifest") as folder:
+        out.totals["root"] = write_manifest(docs, folder, ManifestSettings(tuple(columns), group)).root
+    return out.result(docs)
+
+
+def verify_documents(spark: SparkSession, *, documents: str, manifest: str, output: str) -> JobResult:
+    """Check documents against a saved ``manifest``. List those that are changed or new, and those that are gone."""
+    saved, out = load_manifest(spark, versions.current(spark, manifest)), JobOutput(spark, output)
+    docs = _read(spark, documents, "doc_id", saved.settings.group, *saved.settings.columns)
+    checked = materialize(verify_rows(docs, saved).select("doc_id", "leaf", "verified"))
+    out.save_table("absent_documents", absent_leaves(checked, saved), absent=F.count("*"))
+    totals = {"changed": F.count("leaf"), "unrecorded": F.count_if(F.isnull("leaf"))}
+    return out.result(out.save_table("unverified_documents", checked.where("NOT verified"), **totals))
+
+
 JOBS = (
     extract_text,
     rate_toxicity,
     rate_quality,
     apply_quality_rules,
     drop_near_duplicates,
+    drop_similar_documents,
     decontaminate,
     learn_language,
     rate_fluency,
     shard_documents,
     encode_documents,
     write_token_shards,
+    align_tokenizers,
+    record_manifest,
+    verify_documents,
 )
 
 

@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from trackyard.errors import InputError
 from trackyard.llm.arrays import as_lists, offsets_of, ranges, scramble
 from trackyard.llm.structures import odd_sketch
 from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
 
 _SHINGLES_AT_ONCE = 1 << 16
+_MAX_MISS_RATE = 0.001
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class MinHashSettings:
     block_sets: int = 1024
     block_shingles: int = 1_000_000
 
+    def __post_init__(self):
+        if self.band_miss_rate > _MAX_MISS_RATE:
+            raise InputError(f"These bands would miss {self.band_miss_rate:.1%} of the pairs at {self.percent}%.")
+
     @property
     def samples(self) -> int:
         return self.bands * self.band_samples
