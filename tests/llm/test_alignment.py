@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, documents, identified, prose
 from trackyard.llm import queries
-from trackyard.llm.alignment import align_tokens, count_links, load_tokenizer_pair, score_links
+from trackyard.llm.alignment import OUTPUTS, align_tokens, count_links, load_tokenizer_pair, score_links
 from trackyard.llm.pieces import PieceEncoder
 from trackyard.llm.structures.merge_path import overlaps, split_diagonals
 
@@ -114,7 +114,7 @@ def test_the_query_equals_a_plain_alignment(spark, small_tables, tmp_path, plain
 
 def test_awkward_rows_stay_and_have_the_overlaps_of_their_own_text(spark, plain_tokens):
     docs = awkward(spark, "links", "A_IDS", "overlaps")
-    aligned = align_tokens(docs, load_tokenizer_pair(spark), with_overlaps=True, piece_steps=3)
+    aligned = align_tokens(docs, load_tokenizer_pair(spark), outputs=list(OUTPUTS), piece_steps=3)
     assert_keeps_its_rows(aligned, docs)
     for row in aligned.collect():
         ends = ([end for _, end in side] for side in plain_tokens(row.text))

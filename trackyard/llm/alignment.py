@@ -6,6 +6,7 @@ a token cut the two sequences into groups, and the two tokens that end there are
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 from collections.abc import Iterator, Sequence
@@ -27,8 +28,17 @@ from trackyard.llm.structures.merge_path import overlaps
 from trackyard.llm.tokens import Encoder, Tokenizer, default_tokenizer_file, load_tokenizer
 
 PIECE_STEPS = 64
-_GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, links array<bigint>"
-_OVERLAPS = "overlaps array<struct<a: int, b: int, length: int>>"
+OUTPUTS = {
+    "a_ids": "array<int>",
+    "b_ids": "array<int>",
+    "a_sizes": "array<int>",
+    "b_sizes": "array<int>",
+    "links": "array<bigint>",
+    "overlaps": "array<struct<a: int, b: int, length: int>>",
+    "listing": "string",
+}
+GROUPS = ("a_ids", "b_ids", "a_sizes", "b_sizes", "links")
+_SLICE_BYTES = 1 << 20
 _SLICES_PER_COUNT = 16
 
 
@@ -56,59 +66,24 @@ def align_tokens(
     docs: DataFrame,
     pair: TokenizerPair,
     keep: Sequence[str] | None = None,
-    with_overlaps: bool = False,
+    outputs: Sequence[str] = GROUPS,
     piece_steps: int = PIECE_STEPS,
 ) -> DataFrame:
-    """Add both encodings of each whole text and their alignment, in one scan.
+    """Add both encodings of each whole text and their alignment, as far as ``outputs`` names them, in one scan.
 
     ``a_sizes`` and ``b_sizes`` tell how many of ``a_ids`` and ``b_ids`` each group holds. ``links`` has each group's
-    last A id in the upper and its last B id in the lower 32 bits. ``overlaps``, if asked for, lists the places of all
-    token pairs with common bytes, and how many. ``piece_steps`` changes no result.
+    last A id in the upper and its last B id in the lower 32 bits. ``overlaps`` lists the places of all token pairs
+    with common bytes, and how many. ``listing`` shows the groups as ``a1,a2|b1;a3|b2,b3``.
 
-    All lists are empty for a null or empty text, and for one that either encoding does not spell exactly. Repeated
-    rows stay, an empty table stays empty, and input columns with these names are replaced.
+    All are empty for a null or empty text, and for one that either encoding does not spell exactly. Repeated rows stay,
+    an empty table stays empty, and input columns with these names are replaced. ``piece_steps`` changes no result.
     """
 
     def start():
-        a_encoder, b_encoder = pair.open()
-        spellings = a_encoder.vocabulary.spellings, b_encoder.spellings
+        return functools.partial(_Aligner(*pair.open(), piece_steps).align, outputs)
 
-        def align(texts: pa.Array) -> list[pa.Array]:
-            texts = texts.cast(pa.string()).fill_null("")
-            spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-            encodings = a_encoder.encode(spaced), b_encoder.encode(spaced)
-            return _aligned(*_faithful(spaced, encodings, spellings), piece_steps, with_overlaps)
-
-        return align
-
-    return add_columns(docs, ["text"], start, f"{_GROUPS}, {_OVERLAPS}" if with_overlaps else _GROUPS, keep)
-
-
-def with_group_listing(aligned: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``listing``, the groups' decimal ids in the form ``a1,a2|b1;a3|b2,b3``. It is empty without tokens."""
-
-    def start():
-        numerals = pa.array([], pa.string())
-
-        def spell(a_ids: pa.ListArray, b_ids: pa.ListArray, a_sizes: pa.ListArray, b_sizes: pa.ListArray) -> list:
-            nonlocal numerals
-            a, b, *sizes = (column.flatten().to_numpy() for column in (a_ids, b_ids, a_sizes, b_sizes))
-            sides = offsets_of(np.stack(sizes, axis=1).ravel())
-            codes = np.empty(len(a) + len(b), np.int32)
-            codes[ranges(sides[:-1:2], sizes[0])], codes[ranges(sides[1::2], sizes[1])] = 4 * a, 4 * b
-            rows = offsets_of(_lengths(a_ids) + _lengths(b_ids))
-            # A code is an id and the mark behind it: a comma, the end of the A side, of a group, or of the text.
-            codes[sides[1::2] - 1] |= 1
-            codes[sides[2::2] - 1] |= 2
-            codes[rows[rows > 0] - 1] |= 3
-            if codes.max(initial=-1) >= len(numerals):
-                numerals = pa.array(f"{id}{mark}" for id in range(codes.max() // 2 + 1) for mark in (",", "|", ";", ""))
-            content, offsets = bytes_of(numerals.take(codes))
-            return [as_binary(offsets[rows], content).view(pa.string())]
-
-        return spell
-
-    return add_columns(aligned, ["a_ids", "b_ids", "a_sizes", "b_sizes"], start, "listing string", keep)
+    returns = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+    return add_columns(docs, ["text"], start, returns, keep, _SLICE_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -152,33 +127,60 @@ def score_links(aligned: DataFrame, counts: DataFrame, keep: Sequence[str] | Non
     return add_columns(aligned, ["links"], start, "n_best bigint, count_sum bigint", keep)
 
 
-def _faithful(texts: pa.Array, encodings: Sequence[pa.ListArray], spellings: Sequence[pa.Array]) -> Iterator[tuple]:
-    """Each encoding without the texts that either misspells, and where its tokens end in the other texts joined."""
-    spelt = [bytes_of(spelling.take(ids.values)) for ids, spelling in zip(encodings, spellings)]
-    joined = [as_binary(cuts[ids.offsets], content) for ids, (content, cuts) in zip(encodings, spelt)]
-    exact = np.logical_and(*(pc.equal(text, texts.cast(pa.binary())) for text in joined))
-    for ids, (_, cuts) in zip(encodings, spelt):
-        if not exact.all():
-            kept = np.repeat(exact, _lengths(ids))
-            ids, cuts = as_lists(_lengths(ids) * exact, ids.values.filter(kept)), offsets_of(np.diff(cuts)[kept])
-        yield ids, cuts[1:].astype(np.int32)
-
-
-def _aligned(a: tuple, b: tuple, piece_steps: int, with_overlaps: bool) -> list[pa.Array]:
-    """All texts of a slice are merged as one. Both encodings end a token with each text, so no group spans two."""
-    (a_ids, a_ends), (b_ids, b_ends) = a, b
-    found, a_rows = overlaps(a_ends, b_ends, piece_steps), a_ids.offsets.to_numpy()
-    closing = found.closing()
-    a_last, b_last = found.a[closing], found.b[closing]
-    links = a_ids.values.to_numpy()[a_last].astype(np.int64) << 32 | b_ids.values.to_numpy()[b_last]
-    sizes = [np.diff(last, prepend=np.int32(-1)) for last in (a_last, b_last)]
-    groups = np.diff(np.searchsorted(a_last, a_rows))
-    columns = [a_ids, b_ids, *(as_lists(groups, values) for values in (*sizes, links))]
-    if with_overlaps:
-        counts = np.diff(np.searchsorted(found.a, a_rows))
-        places = [at - np.repeat(ids.offsets[:-1], counts) for at, ids in ((found.a, a_ids), (found.b, b_ids))]
-        columns.append(as_lists(counts, pa.StructArray.from_arrays([*places, found.length], ["a", "b", "length"])))
-    return columns
+class _Aligner:
+    """Aligns the texts of one task, a slice at a time.
+
+    All texts of a slice are merged as one. Both encodings end a token with each text, so no group spans two.
+    """
+
+    def __init__(self, a_encoder: Encoder, b_encoder: PieceEncoder, piece_steps: int):
+        self.encoders, self.piece_steps = (a_encoder, b_encoder), piece_steps
+        self.spellings = a_encoder.vocabulary.spellings, b_encoder.spellings
+        # Every id with each mark that can follow it: inside a side, behind side A, a group, and the text.
+        ids = range(max(map(len, self.spellings)))
+        self.numerals = pa.array([f"{token}{mark}" for token in ids for mark in (",", "|", ";", "")])
+
+    def align(self, outputs: Sequence[str], texts: pa.Array) -> list[pa.Array]:
+        (a_ids, a_ends), (b_ids, b_ends) = self._encodings(texts)
+        found, a_rows = overlaps(a_ends, b_ends, self.piece_steps), a_ids.offsets.to_numpy()
+        closing = found.closing()
+        a_last, b_last = found.a[closing], found.b[closing]
+        links = a_ids.values.to_numpy()[a_last].astype(np.int64) << 32 | b_ids.values.to_numpy()[b_last]
+        sizes = [np.diff(last, prepend=np.int32(-1)) for last in (a_last, b_last)]
+        groups = np.diff(np.searchsorted(a_last, a_rows))
+        columns = dict(zip(GROUPS, [a_ids, b_ids, *(as_lists(groups, values) for values in (*sizes, links))]))
+        if "overlaps" in outputs:
+            counts = np.diff(np.searchsorted(found.a, a_rows))
+            places = [at - np.repeat(ids.offsets[:-1], counts) for at, ids in ((found.a, a_ids), (found.b, b_ids))]
+            pairs = pa.StructArray.from_arrays([*places, found.length], ["a", "b", "length"])
+            columns["overlaps"] = as_lists(counts, pairs)
+        if "listing" in outputs:
+            columns["listing"] = self._listing(a_ids, b_ids, sizes)
+        return [columns[name] for name in outputs]
+
+    def _encodings(self, texts: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+        """Each encoding without the texts that either misspells, and where its tokens end in the others joined."""
+        texts = texts.cast(pa.string()).fill_null("")
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")).cast(pa.binary())
+        encodings = [encoder.encode(spaced) for encoder in self.encoders]
+        spelt = [bytes_of(spelling.take(ids.values)) for ids, spelling in zip(encodings, self.spellings)]
+        joined = [as_binary(cuts[ids.offsets], content) for ids, (content, cuts) in zip(encodings, spelt)]
+        exact = np.logical_and(*(pc.equal(text, spaced) for text in joined))
+        for ids, (_, cuts) in zip(encodings, spelt):
+            if not exact.all():
+                kept = np.repeat(exact, _lengths(ids))
+                ids, cuts = as_lists(_lengths(ids) * exact, ids.values.filter(kept)), offsets_of(np.diff(cuts)[kept])
+            yield ids, cuts[1:].astype(np.int32)
+
+    def _listing(self, a_ids: pa.ListArray, b_ids: pa.ListArray, sizes: list[np.ndarray]) -> pa.StringArray:
+        sides, rows = offsets_of(np.stack(sizes, axis=1).ravel()), offsets_of(_lengths(a_ids) + _lengths(b_ids))
+        codes = np.empty(sides[-1], np.int32)
+        for side, ids in enumerate((a_ids, b_ids)):
+            codes[ranges(sides[side:-1:2], sizes[side])] = 4 * ids.values.to_numpy()
+        for mark, ends in enumerate((sides[1::2], sides[2::2], rows[rows > 0]), 1):
+            codes[ends - 1] |= mark
+        content, offsets = bytes_of(self.numerals.take(codes))
+        return as_binary(offsets[rows], content).view(pa.string())
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:

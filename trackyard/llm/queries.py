@@ -215,12 +215,12 @@ FROM sets JOIN (SELECT row_no, min(doc_id) AS component_id FROM reached GROUP BY
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens under two tokenizers, their groups and links, and how usual those are in the corpus."""
-    aligned = alignment.align_tokens(_documents(spark, data_dir), alignment.load_tokenizer_pair(spark), ["doc_id"])
+    docs, pair = _documents(spark, data_dir), alignment.load_tokenizer_pair(spark)
+    aligned = alignment.align_tokens(docs, pair, ["doc_id"], [*alignment.GROUPS, "listing"])
     counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "links"}
-    aligned = aligned.withColumns({name: F.size(column).cast("bigint") for name, column in counted.items()})
-    listed = alignment.with_group_listing(aligned, ["doc_id", *counted, "links"])
-    digest = F.when(F.col("n_groups") > 0, F.sha2("listing", 256)).otherwise("")
-    linked = materialize(listed.withColumn("groups_sha256", digest).drop("listing"))
+    counts = (F.size(column).cast("bigint").alias(name) for name, column in counted.items())
+    digest = F.when(F.col("listing") == "", "").otherwise(F.sha2("listing", 256))
+    linked = materialize(aligned.select("doc_id", *counts, digest.alias("groups_sha256"), "links"))
     scored = alignment.score_links(linked, alignment.count_links(linked), ["doc_id", *counted, "groups_sha256"])
     return scored.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
 
