@@ -159,9 +159,11 @@ def random_network() -> QualityNetwork:
 
 
 @pytest.mark.parametrize("length", [0, 1, 255, 256, 257, 5000])
-def test_chunks_cover_every_window_of_a_text_once(length):
-    network, text = random_network(), random.Random(length).randbytes(length)
-    symbols = [*text, *[257] * 258]
+@pytest.mark.parametrize("alphabet", [range(256), b"ab"], ids=["no echoes", "many echoes"])
+def test_chunks_cover_every_window_of_a_text_once(length, alphabet):
+    network, text = random_network(), bytes(random.Random(length).choices(alphabet, k=length))
+    echoes = {at for at in range(length - 7) if text[at : at + 8] in text[max(0, at - 32) : at + 7]}
+    symbols = [*(256 if at in echoes else byte for at, byte in enumerate(text)), *[257] * 258]
     windows = range(256 * max(1, -(-length // 256)))
     responses = np.array([sum(network.filters[tap, symbols[at + tap]] for tap in range(3)) for at in windows])
     peaks = responses.reshape(-1, 256, 4).max(axis=1)

@@ -1,5 +1,6 @@
 """The counts against SQL and hand-worked rows, and the label model against votes of known accuracy."""
 
+import math
 import random
 import re
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_its_rows, awkward, documents, junk, prose
-from trackyard.llm import queries
+from trackyard.llm import quality_rules, queries
 from trackyard.llm.quality_rules import Rule, fit_label_model, judge_quality, measure_texts
 
 
@@ -50,6 +51,39 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.04)
 
 
+def plain_posteriors(votes: list[list[int]]) -> list[float]:
+    """Expectation-maximisation text by text, without patterns or logarithms."""
+
+    def share(right: float, cast: float) -> float:
+        made_up = quality_rules._PRIOR_TEXTS
+        return (right + made_up * quality_rules._PRIOR_ACCURACY) / (cast + made_up)
+
+    def accuracy(members: list[float], cast: tuple, right: int) -> float:
+        return share(*(sum(part for part, vote in zip(members, cast) if vote in kind) for kind in ([right], [1, -1])))
+
+    good = [0.95 * 0.4 ** row.count(-1) for row in votes]
+    for _ in range(200):
+        prior, bad = share(sum(good), len(good)), [1 - part for part in good]
+        on_good = [accuracy(good, cast, 1) for cast in zip(*votes)]
+        on_bad = [max(accuracy(bad, cast, -1), 1 - other) for cast, other in zip(zip(*votes), on_good)]
+        if_good = [prior * math.prod({1: a, 0: 1, -1: 1 - a}[v] for a, v in zip(on_good, row)) for row in votes]
+        if_bad = [(1 - prior) * math.prod({-1: a, 0: 1, 1: 1 - a}[v] for a, v in zip(on_bad, row)) for row in votes]
+        good = [one / (one + other) for one, other in zip(if_good, if_bad)]
+    return good
+
+
+def test_posteriors_equal_those_of_a_plain_estimate_and_a_tie_is_kept(spark):
+    chance = random.Random(3)
+    votes = [chance.choices([1, 0, -1], [8, 2, 1] if number % 3 else [1, 2, 6], k=4) for number in range(300)]
+    rows = [(number, 60, 0, *cast) for number, cast in enumerate(votes)]
+    measured = spark.createDataFrame(rows, ["doc_id", "n_words", "n_repeat_words", *"abcd"])
+    model = fit_label_model(measured, [Rule(name, f"{name} > 0", f"{name} < 0") for name in "abcd"])
+    posteriors = [row.quality for row in sorted(judge_quality(measured, model).collect())]
+    assert posteriors == pytest.approx(plain_posteriors(votes), abs=1e-5)
+    thresholds = posteriors[0], math.nextafter(posteriors[0], 1)
+    assert [min(judge_quality(measured, model, threshold).collect()).kept for threshold in thresholds] == [True, False]
+
+
 def test_junk_goes_but_one_failed_rule_is_outvoted(spark):
     with_refrain = prose(7) + "\nOh la." * 5
     texts = [*map(prose, range(80)), with_refrain, *map(junk, range(16))]

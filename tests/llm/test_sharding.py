@@ -1,8 +1,10 @@
 """Shards are even, equal texts stay together where they can, and a new map moves little."""
 
 import zlib
+from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
@@ -45,6 +47,34 @@ def test_another_number_of_shards_moves_little_more_than_it_must(spark, output,
     assert sharding.moved_records(records, first, second).count() <= most_moved * 20_000
 
 
+def plain_owners(owners: tuple, sizes: list[int], shards: int) -> list[int]:
+    """A load is bytes and then slots. Of equal slots the lower comes first, and of equal shards the lower takes it."""
+    weights = [size + Fraction(1, len(sizes)) for size in sizes]
+    heaviest_first, held = sorted(range(len(sizes)), key=lambda slot: (-sizes[slot], slot)), {}
+
+    def load(shard):
+        return sum(weights[slot] for slot, owner in held.items() if owner == shard)
+
+    for slot in heaviest_first:
+        so_far = load(owners[slot])
+        if owners[slot] < shards and (so_far == 0 or (so_far + weights[slot]) * shards <= sum(weights)):
+            held[slot] = owners[slot]
+    for slot in heaviest_first:
+        held.setdefault(slot, min(range(shards), key=load))
+    return [held[slot] for slot in range(len(sizes))]
+
+
+def test_the_slot_map_equals_a_plain_one_although_many_slots_tie(spark):
+    texts, slot_map = [f"{number:03d}" for number in range(150)], SlotMap.round_robin(4, 64)
+    slots = [xxhash.xxh64_intdigest(text.encode(), 42) % 64 for text in texts]
+    records = weigh_records(documents(spark, texts))
+    for shards in (4, 7, 3):
+        expected = plain_owners(slot_map.owners, [4 * slots.count(slot) for slot in range(64)], shards)
+        slot_map = rebalance(records, slot_map, shards)
+        assert list(slot_map.owners) == expected
+    assert [row.shard for row in sorted(assign_shards(records, slot_map).collect())] == [expected[s] for s in slots]
+
+
 def test_awkward_rows_and_an_empty_table(spark):
     docs = awkward(spark, "size", "SHARD", "position", "number", "_slice")
     records = weigh_records(docs)
