@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import records
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from trackyard.algorithms import word_search
-from trackyard.algorithms.membership import FILTER_BYTES_SETTING, possibly_among
+from trackyard.algorithms.membership import FILTER_BYTES_SETTING, not_among, possibly_among
 from trackyard.operators import scraping
 from trackyard.plans import searches
 from trackyard.sources.schemas import SITE_PAGES
@@ -26,6 +26,8 @@ def test_no_key_is_lost_and_other_rows_pass_as_the_size_allows(spark, filter_byt
     passed = possibly_among(spark.range(110_000), spark.range(10_000), 10_000)
     keys, others = passed.agg(F.count_if(F.col("id") < 10_000), F.count_if(F.col("id") >= 10_000)).first()
     assert keys == 10_000 and least <= others / 100_000 <= most
+    rest = not_among(spark.range(110_000), spark.range(10_000), 10_000)
+    assert tuple(rest.agg(F.count("*"), F.count_distinct("id"), F.min("id")).first()) == (100_000, 100_000, 10_000)
 
 
 def test_several_columns_nulls_repeats_and_no_keys(spark):

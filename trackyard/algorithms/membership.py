@@ -26,9 +26,19 @@ def possibly_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFram
     (Putze et al., 2007) with one row per block, broadcast and never larger than ``spark.trackyard.maxFilterBytes``.
     More keys than fit let more other rows pass, and all of them once a filter would be of no use.
     """
+    return _probed(rows, keys, key_count, "left_semi")
+
+
+def not_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """An exact anti-join for bulky rows of which few match. It scans them twice, and shuffles only likely matches."""
+    cleared = possibly_among(rows, keys, key_count).join(keys, keys.columns, "left_anti")
+    return _probed(rows, keys, key_count, "left_anti").unionByName(cleared)
+
+
+def _probed(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     most_bits = 8 * int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(MAX_FILTER_BYTES)))
     if key_count * _LEAST_BITS_PER_KEY > most_bits:
-        return rows
+        return rows if how == "left_semi" else rows.limit(0)
     blocks = max(1, min(key_count * BITS_PER_KEY, most_bits) // _BLOCK_BITS)
 
     block, masks = _places([keys[name] for name in keys.columns], blocks)
@@ -37,7 +47,7 @@ def possibly_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFram
 
     block, masks = _places([F.col(name) for name in keys.columns], blocks)
     is_set = (F.col(f"_word_{number}").bitwiseAND(mask) != 0 for number, mask in enumerate(masks))
-    return rows.join(F.broadcast(bloom), functools.reduce(operator.and_, is_set, block == F.col("_block")), "left_semi")
+    return rows.join(F.broadcast(bloom), functools.reduce(operator.and_, is_set, block == F.col("_block")), how)
 
 
 def _places(key: list[Column], blocks: int) -> tuple[Column, list[Column]]:
