@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trackyard.algorithms.graphs import connected_components
 from trackyard.algorithms.joins import skew_join
-from trackyard.algorithms.membership import possibly_among
+from trackyard.algorithms.membership import not_among, possibly_among
 from trackyard.algorithms.ordering import top_per_group
 from trackyard.llm.arrays import as_lists
 from trackyard.llm.batches import add_columns, slices
@@ -55,15 +55,18 @@ def drop_similar(docs: DataFrame, settings: MinHashSettings = MinHashSettings())
 
     Null ids come last, a tie on the id goes by the text's hash, and of repeated rows with words one stays.
     """
-    keepers = _grouped_sets(docs, settings)[1].groupBy("group").agg(F.min("identity").alias("identity"))
+    keepers = _grouped_sets(docs, settings)[1].groupBy("group").agg(F.to_json(F.min("identity")).alias("identity"))
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    wrapped = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    wrapped = docs.select(F.to_json(_identity()).alias("identity"), F.struct("*").alias("row"))
     kept = top_per_group(wrapped, ["identity"], ["identity"], 1).join(keepers, "identity", "left_semi")
     return kept.select("row.*").union(docs.where(~has_words))
 
 
 def _identity() -> Column:
-    """What tells a row from others even where ids repeat, ordered so that the least is the one to keep."""
+    """What tells a row from others even where ids repeat, ordered so that the least is the one to keep.
+
+    It is joined on as JSON text, which lets a window and a join on it share one shuffle.
+    """
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
@@ -75,12 +78,12 @@ def _grouped_sets(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFrame
     copies = signed.where("n_shingles > 0").groupBy("set_digest")
     sets = materialize(copies.agg(F.min(F.struct("identity", "node")).alias("first")).select("set_digest", "first.*"))
 
-    members = _shared_buckets(signed.join(sets, "node", "left_semi"))
-    involved = signed.select("node", "identity", "n_shingles", "sketch").join(members, "node", "left_semi")
-    contenders = _with_texts(involved, docs)
+    others, count = materialize_counted(signed.select("node").join(sets, "node", "left_anti"))
+    members = _shared_buckets(not_among(signed, others, count))
+    contenders = _with_texts(_restricted(signed.select("node", "identity", "n_shingles", "sketch"), members), docs)
     groups = _linked(_leader_panels(members, contenders, settings), contenders, settings)
-    members = _regrouped(members.withColumn("group", F.col("node")), groups)
-    merged = _linked(_tile_panels(members, contenders, settings), contenders, settings)
+    panels = _tile_panels(_regrouped(members.withColumn("group", F.col("node")), groups), contenders, settings)
+    merged = _linked(panels, _restricted(contenders, panels), settings)
 
     rows = signed.select("identity.doc_id", "n_shingles", "set_digest")
     return rows, materialize(_regrouped(_regrouped(sets.withColumn("group", F.col("node")), groups), merged))
@@ -89,16 +92,22 @@ def _grouped_sets(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFrame
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """Each ``node`` of every ``bucket`` that has several, with the bucket's least node as its ``leader``."""
     filed = sets.select("node", F.explode("buckets").alias("bucket"))
-    extremes = filed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared, count = materialize_counted(extremes.where("leader != last").drop("last"))
+    sizes = filed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    shared, count = materialize_counted(sizes.where("size > 1").drop("size"))
     return materialize(skew_join(possibly_among(filed, shared.select("bucket"), count), shared, "bucket", "inner"))
 
 
+def _restricted(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets whose ``node`` is wanted, and hardly any other, without a shuffle of their bulk."""
+    nodes, count = materialize_counted(wanted.select("node").distinct())
+    return possibly_among(sets, nodes, count)
+
+
 def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch one text for each set. Nearly all the other texts are ruled out where they are scanned."""
-    sets, count = materialize_counted(sets)
-    texts = top_per_group(possibly_among(docs, sets.select("identity"), count), ["identity"], ["identity"], 1)
-    return materialize(texts.join(sets, "identity").drop("identity", "place"))
+    sets, count = materialize_counted(sets.withColumn("identity", F.to_json("identity")))
+    docs = possibly_among(docs.withColumn("identity", F.to_json("identity")), sets.select("identity"), count)
+    return materialize(top_per_group(docs, ["identity"], ["identity"], 1).join(sets, "identity").drop("identity"))
 
 
 def _leader_panels(members: DataFrame, contenders: DataFrame, settings: MinHashSettings) -> DataFrame:
