@@ -12,7 +12,7 @@ from trackyard.plans.streams import STREAM_TRACK_SEGMENTS_SQL
 from trackyard.sources.schemas import ONSET_FRAMES
 from trackyard.sources.tables import from_records
 from trackyard.streaming.frame_store import TRACK_FRAMES, FrameLayout, FrameStore
-from trackyard.streaming.segments import summarise_segments
+from trackyard.streaming.segments import TRACK_SEGMENTS, read_segments, summarise_segments
 
 RADIO = 2**40
 HISTORY = [*((track, 1.0, 1.0) for track in range(60)), *((RADIO, 7.0 * step, 1.0) for step in range(-3, 40))]
@@ -22,12 +22,17 @@ def partition_of(file: str | Path) -> str:
     return re.search(r"track_bucket=\d+/clip_range=\d+", str(file))[0]
 
 
-def test_a_late_batch_needs_only_the_partitions_of_the_segments_that_it_revisits(spark, tmp_path, output):
-    def deliver(number, rows):
+@pytest.fixture
+def deliver(spark, tmp_path, output):
+    def add_and_summarise(number, rows):
         onsets = tmp_path / "onset_frames.parquet"
         write_table(onsets / f"{number}.parquet", ONSET_FRAMES, records("track_id t strength", *rows))
         return summarise_segments(spark, onsets=str(onsets), output=output, track_buckets=8, range_clips=4).rows
 
+    return add_and_summarise
+
+
+def test_a_late_batch_needs_only_the_partitions_of_the_segments_that_it_revisits(spark, tmp_path, output, deliver):
     deliver(0, HISTORY)
     saved = FrameStore.open(spark, output, FrameLayout(track_buckets=8, range_clips=4)).read()
     revisited = saved.where(f"track_id IN (0, 59) OR track_id = {RADIO} AND clip_no = 14")
@@ -43,6 +48,30 @@ def test_a_late_batch_needs_only_the_partitions_of_the_segments_that_it_revisits
     assert_matches_sql(summaries, STREAM_TRACK_SEGMENTS_SQL, str(tmp_path))
 
 
+def test_a_small_batch_opens_only_the_summaries_beside_its_own(spark, tmp_path, output, deliver):
+    deliver(0, HISTORY)
+    deliver(1, [(0, 2.0, 2.0), (30, 2.0, 2.0)])
+    files = list(Path(output, TRACK_SEGMENTS.name).rglob("*.parquet"))
+    touched = spark.read.parquet(*map(str, files)).where(f"track_id IN (0, 59) OR track_id = {RADIO} AND clip_no = 14")
+    needed = {partition_of(file) for (file,) in touched.select("_metadata.file_path").collect()}
+    others = {file: file.read_bytes() for file in files if partition_of(file) not in needed}
+    assert len(needed) <= 3 and len(others) >= 12
+    # Made unreadable for the test while the batch runs, so that opening any of them would stop the stream.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    deliver(2, [(0, 1.0, 5.0), (59, 11.0, 0.5), (RADIO, 141.0, 3.0)])
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_matches_sql(read_segments(spark, output), STREAM_TRACK_SEGMENTS_SQL, str(tmp_path))
+
+
+def test_summaries_without_partitions_are_refused_rather_than_overlooked(spark, output, deliver):
+    summary = spark.createDataFrame([(0, 0, (0, 1, 1.0, 1.0, 1.0))], TRACK_SEGMENTS.ddl)
+    TRACK_SEGMENTS.table(spark, output).add(summary, 0)
+    with pytest.raises(InputError, match="use a new output"):
+        deliver(0, HISTORY)
+
+
 def test_lookups_prune_folded_and_fresh_folders_alike(spark, output):
     store = FrameStore(spark, output, TRACK_FRAMES, fold=2, layout=FrameLayout(10, 3, 2, 2))
     rows = [(track, clip, clip * 10.0, 1.0) for track in (1, 2, RADIO) for clip in range(-2, 40 if track > 2 else 2)]
@@ -51,7 +80,7 @@ def test_lookups_prune_folded_and_fresh_folders_alike(spark, output):
         store.add(from_records(spark, later, TRACK_FRAMES.ddl), batch_id)
     assert len(set(map(partition_of, store.read().inputFiles()))) == 3 * 2
 
-    found = store.frames_of(from_records(spark, [(RADIO, 37)], "track_id bigint, clip_no bigint"))
+    found = store.rows_of(from_records(spark, [(RADIO, 37)], "track_id bigint, clip_no bigint"))
     assert_rows(found, [(RADIO, 37, t, 1.0) for t in (370.0, 371.0, 372.0)])
     frame_files = [file for file in found.inputFiles() if "track_bucket" in file]
     assert len(frame_files) == 2 and len(set(map(partition_of, frame_files))) == 1

@@ -1,8 +1,9 @@
-"""The onset frames that a stream has seen, laid out so that looking some segments up costs little of the history."""
+"""A stream's onset frames and summaries, laid out so that looking some segments up costs little of the history."""
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -49,27 +50,27 @@ class FrameLayout:
 
 
 @dataclass(frozen=True)
-class FrameStore(MergedTable):
-    """A merged table of frames whose every folder is partitioned by the ``layout``, and sorted within."""
+class SegmentTable(MergedTable):
+    """A merged table whose key begins with the segment. Every folder is partitioned by the ``layout``, and sorted."""
 
     layout: FrameLayout = FrameLayout()
 
     @classmethod
-    def open(cls, spark: SparkSession, output: str, layout: FrameLayout = FrameLayout()) -> FrameStore:
-        """The store in a job's output folder. Its first run fixes the layout, since another would miss frames."""
-        store = cls(spark, locations.child(output, TRACK_FRAMES.name), TRACK_FRAMES, layout=layout)
-        saved = read_layout(spark, store.location, "partitions")
-        if saved is None and not store._parts():
-            save_layout(spark, store.location, "partitions", asdict(layout))
+    def following(cls, rules: MergeRules, spark: SparkSession, output: str, layout: FrameLayout) -> Self:
+        """The table in a job's output folder. Its first run fixes the layout, since another would miss rows."""
+        table = cls(spark, locations.child(output, rules.name), rules, layout=layout)
+        saved = read_layout(spark, table.location, "partitions")
+        if saved is None and not table._parts():
+            save_layout(spark, table.location, "partitions", asdict(layout))
         elif saved != asdict(layout):
-            raise InputError(f"The frames at '{store.location}' have the layout {saved}. Keep it, or use a new output.")
-        return store
+            raise InputError(f"The rows at '{table.location}' have the layout {saved}. Keep it, or use a new output.")
+        return table
 
-    def frames_of(self, segments: DataFrame) -> DataFrame:
-        """Every saved measurement of these segments, not yet merged.
+    def rows_of(self, segments: DataFrame) -> DataFrame:
+        """Every saved row of these segments, not yet merged.
 
         Only their partitions are listed and opened. In those, Parquet skips the row groups outside their bounds, or
-        without any of their tracks, and a Bloom filter keeps nearly all other frames out of the last, exact join.
+        without any of their tracks, and a Bloom filter keeps nearly all other rows out of the last, exact join.
         """
         segments, count = materialize_counted(segments.select(SEGMENT))
         partitions = self.layout.partitions()
@@ -79,20 +80,28 @@ class FrameStore(MergedTable):
             return self._load([])
 
         patterns = (locations.child(locations.escaped(part), "{" + ",".join(folders) + "}") for part in self._parts())
-        frames = self._load([found for pattern in patterns for found in locations.matching(self.spark, pattern)])
+        rows = self._load([found for pattern in patterns for found in locations.matching(self.spark, pattern)])
         for key, (least, greatest) in zip(SEGMENT, bounds):
-            frames = frames.where(F.col(key).between(least, greatest))
+            rows = rows.where(F.col(key).between(least, greatest))
         tracks = segments.select("track_id").distinct().take(_MAX_NAMED_TRACKS + 1)
         if len(tracks) <= _MAX_NAMED_TRACKS:
-            frames = frames.where(f"track_id IN ({', '.join(str(track) for (track,) in tracks)})")
-        return possibly_among(frames, segments, count).join(segments, SEGMENT, "left_semi")
-
-    def completed(self, arrived: DataFrame, revisited: DataFrame) -> DataFrame:
-        """All frames of the segments in ``arrived``, of which only the ``revisited`` ones can have earlier frames."""
-        return self._merged(arrived.unionByName(self.frames_of(revisited)))
+            rows = rows.where(f"track_id IN ({', '.join(str(track) for (track,) in tracks)})")
+        return possibly_among(rows, segments, count).join(segments, SEGMENT, "left_semi")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = self.layout.partitions()
         gathered = rows.withColumns(partitions).hint("rebalance", *partitions)
         writer = gathered.sortWithinPartitions(*partitions, *self._key).write
         return writer.partitionBy(*partitions).option("parquet.block.size", _ROW_GROUP_BYTES)
+
+
+class FrameStore(SegmentTable):
+    """Every onset frame that a stream has seen."""
+
+    @classmethod
+    def open(cls, spark: SparkSession, output: str, layout: FrameLayout = FrameLayout()) -> Self:
+        return cls.following(TRACK_FRAMES, spark, output, layout)
+
+    def completed(self, arrived: DataFrame, revisited: DataFrame) -> DataFrame:
+        """All frames of the segments in ``arrived``, of which only the ``revisited`` ones can have earlier frames."""
+        return self._merged(arrived.unionByName(self.rows_of(revisited)))

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackyard.algorithms.membership import possibly_among
 from trackyard.conventions import CLIP_SECONDS
 from trackyard.jobs.outputs import JobResult
 from trackyard.operators.rhythm import measured
 from trackyard.sources.schemas import ONSET_FRAMES
-from trackyard.sources.scratch import materialize_counted, scratch_scope
-from trackyard.streaming.frame_store import SEGMENT, FrameLayout, FrameStore
+from trackyard.sources.scratch import scratch_scope
+from trackyard.streaming.frame_store import SEGMENT, FrameLayout, FrameStore, SegmentTable
 from trackyard.streaming.runner import read_stream, run_stream, stream_result
-from trackyard.streaming.sink import MergedTable, MergeRules
+from trackyard.streaming.sink import MergeRules
 
 TRACK_SEGMENTS = MergeRules(
     "track_segments",
@@ -37,11 +36,13 @@ def summarise_segments(
 
     The stream holds no state. Frames lie in a store of ``track_buckets`` times ranges of ``range_clips`` segments, and
     each batch summarises again just the segments that it touches, so a late or stronger measurement is never lost.
-    The far smaller summaries tell which of those are not new, and only their partitions of the store are read.
+    The far smaller summaries have the same partitions. A batch opens those that it touches, to learn which of its
+    segments are not new, and then only the frames of these. Neither table is ever read as a whole.
     """
     arriving = measured(read_stream(spark, onsets, ONSET_FRAMES)).withColumn("clip_no", F.floor(F.col("t") / seconds))
-    frames = FrameStore.open(spark, output, FrameLayout(seconds, track_buckets, range_clips))
-    segments = TRACK_SEGMENTS.table(spark, output)
+    layout = FrameLayout(seconds, track_buckets, range_clips)
+    frames = FrameStore.open(spark, output, layout)
+    segments = SegmentTable.following(TRACK_SEGMENTS, spark, output, layout)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = frames.add(batch, batch_id)
@@ -58,10 +59,9 @@ def read_segments(spark: SparkSession, output: str) -> DataFrame:
     return TRACK_SEGMENTS.table(spark, output).read().select(*SEGMENT, "summary.*").drop("revision")
 
 
-def _revisited(arrived: DataFrame, segments: MergedTable) -> DataFrame:
+def _revisited(arrived: DataFrame, segments: SegmentTable) -> DataFrame:
     """The segments of a batch that have been summarised before."""
-    touched, count = materialize_counted(arrived.select(SEGMENT).distinct())
-    return segments.read(keep=lambda known: possibly_among(known, touched, count).join(touched, SEGMENT, "left_semi"))
+    return segments.rows_of(arrived.select(SEGMENT).distinct()).select(SEGMENT).distinct()
 
 
 def _summaries(frames: DataFrame, revision: int) -> DataFrame:
