@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import records, write_table
-from tests.comparison import assert_matches_sql, assert_rows, nodes
+from tests.comparison import assert_matches_sql, assert_rows, nodes, plan_of
 from trackyard.jobs.inputs import read_onsets
 from trackyard.jobs.rhythm import index_frames, measure_tempo
+from trackyard.operators.beat_tracking import steady_beats, tempo_by_autocorrelation
 from trackyard.plans import rhythm as queries
 from trackyard.sources.schemas import ONSET_FRAMES
 
@@ -52,6 +53,42 @@ def test_other_queries_take_the_index_for_the_raw_table(spark, small_tables, ind
     assert_matches_sql(getattr(queries, name)(spark, indexed_tables), statement, small_tables)
 
 
+@pytest.fixture(scope="module")
+def capture(spark, tmp_path_factory):
+    """Raw and indexed frames of a pulse through four blocks, and of tracks wholly inside a block or in a margin."""
+    pulse = [(9, step / 20, 1.0 + step % 7 / 8 if step % 10 == 0 else 0.125) for step in range(-300, 24_300)]
+    rounded_together = [(9, 599.99, 4.0), (9, 1199.99, 0.5), (9, -0.01, 3.0), (9, 300.01, 2.5)]
+    short = [(track, first + step / 20, step % 6 / 4) for track, first in ((1, 300), (2, 600)) for step in range(19)]
+    folder, rows = tmp_path_factory.mktemp("capture"), records("track_id t strength", *pulse, *rounded_together, *short)
+    raw = write_table(folder / "raw.parquet", ONSET_FRAMES, rows)
+    index_frames(spark, onsets=raw, output=str(folder))
+    return read_onsets(spark, raw), read_onsets(spark, f"{folder}/frame_index")
+
+
+@pytest.mark.parametrize("operator", [tempo_by_autocorrelation, steady_beats])
+def test_a_pulse_is_the_same_from_the_index_across_the_ends_of_blocks(capture, operator):
+    raw, indexed = capture
+    expected = list(map(tuple, operator(raw).collect()))
+    assert len(expected) >= 3
+    assert_rows(operator(indexed), expected)
+
+
+def test_autocorrelation_shuffles_only_the_margins_of_indexed_blocks(capture, settings):
+    def shuffled_rows(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+    def shuffled_by(onsets):
+        tempo = tempo_by_autocorrelation(onsets)
+        tempo.collect()
+        return shuffled_rows(tempo._jdf.queryExecution().executedPlan())
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    raw, indexed = capture
+    assert shuffled_by(raw) > 24_000 and shuffled_by(indexed) < 150
+    assert "Bucketed: true" in plan_of(tempo_by_autocorrelation(indexed))
+
+
 def test_deliveries_are_merged_in_place_until_the_buckets_are_doubled(spark, tmp_path, output, written_plans):
     def deliver(rows, **options):
         onsets = write_table(tmp_path / f"{len(rows)}.parquet", ONSET_FRAMES, records("track_id t strength", *rows))

@@ -2,11 +2,12 @@
 
 A track is packed into blocks of a bounded number of frames. Each also carries the margin of its neighbours' frames
 that can matter to it, so a long track is shared among tasks, and no result depends on the size of a block.
+The frames of an index are packed inside their buckets, and only those in the margins are shuffled for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
@@ -14,7 +15,7 @@ from trackyard.algorithms.ordering import with_row_number
 from trackyard.conventions import ONSET_RATE
 from trackyard.functions import pulse
 from trackyard.functions.vectors import vector_sum
-from trackyard.operators.rhythm import BLOCK_SECONDS, measured
+from trackyard.operators.rhythm import BLOCK, BLOCK_SECONDS, is_indexed, measured
 from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def tempo_by_autocorrelation(
     onsets: DataFrame, min_lag: int = 5, max_lag: int = 20, block_frames: int = BLOCK_FRAMES
 ) -> DataFrame:
     """Per track, the lag at which its onsets repeat best, the tempo of that lag and how regular it is."""
-    blocks = _blocks(_on_grid(onsets), block_frames, before=0, after=max_lag)
+    blocks = _onset_blocks(onsets, block_frames, before=0, after=max_lag)
     candidates = F.slice("scores", min_lag + 1, max_lag - min_lag + 1)
     best_score = F.when(F.array_max(candidates) > 0, F.array_max(candidates))
     best_lag = (F.array_position(candidates, best_score) + min_lag - 1).cast("int")
@@ -39,7 +40,8 @@ def tempo_by_autocorrelation(
 
 def steady_beats(onsets: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFrame:
     """Every track's numbered beats, in seconds into the file, each with the track's tempo."""
-    beats = beat_frames(_on_grid(onsets), ONSET_RATE, block_frames).select(
+    blocks = _onset_blocks(onsets, block_frames, before=pulse.reach(ONSET_RATE), after=pulse.reach(ONSET_RATE))
+    beats = _beats_in(blocks, ONSET_RATE, block_frames).select(
         "track_id", (F.col("frame_no") / ONSET_RATE).alias("t"), (60 * ONSET_RATE / F.col("period")).alias("bpm")
     )
     return with_row_number(materialize(beats), ["track_id"], ["t"], "beat_no").select("track_id", "beat_no", "t", "bpm")
@@ -51,10 +53,14 @@ def beat_frames(grid: DataFrame, rate: int, block_frames: int = BLOCK_FRAMES) ->
     ``grid`` has one ``strength`` for each track and frame number, at about ``rate`` frames per second. A track in
     which nothing repeats has no beats, and neither has a long pause.
     """
-    blocks = materialize(_blocks(grid, block_frames, before=pulse.reach(rate), after=pulse.reach(rate)))
+    return _beats_in(_blocks(grid, block_frames, before=pulse.reach(rate), after=pulse.reach(rate)), rate, block_frames)
+
+
+def _beats_in(packed: DataFrame, rate: int, block_frames: int) -> DataFrame:
+    blocks = materialize(packed)
     pulses = materialize(_pulses(blocks, rate, block_frames)).dropna()
     # Blocks are small but slow to solve, so their number of tasks must not be chosen by their size.
-    tasks = busy_partitions(grid.sparkSession)
+    tasks = busy_partitions(blocks.sparkSession)
     timed = skew_join(blocks, pulses, "track_id", "inner").repartition(tasks, "track_id", "start")
     path = pulse.beat_places(*map(F.col, ("frames.place", "frames.strength", "period", "mean", "spread")))
     beats = timed.withColumn("path", path).select("track_id", "start", "period", F.explode("path").alias("place"))
@@ -62,9 +68,37 @@ def beat_frames(grid: DataFrame, rate: int, block_frames: int = BLOCK_FRAMES) ->
     return own_beats.select("track_id", (F.col("start") + F.col("place")).alias("frame_no"), "period")
 
 
+def _frame_no() -> Column:
+    return F.floor(F.col("t") * ONSET_RATE + 0.5)
+
+
 def _on_grid(onsets: DataFrame) -> DataFrame:
-    frame_no = F.floor(F.col("t") * ONSET_RATE + 0.5).alias("frame_no")
-    return measured(onsets).groupBy("track_id", frame_no).agg(F.max("strength").alias("strength"))
+    return measured(onsets).groupBy("track_id", _frame_no().alias("frame_no")).agg(F.max("strength").alias("strength"))
+
+
+def _onset_blocks(onsets: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
+    """The ``_blocks`` of raw or indexed onsets.
+
+    In an index of the same block size, a frame that no other block needs stays in its bucket. A block's first place
+    always travels, since a time at the very end of the block before is rounded to it too.
+    """
+    if not is_indexed(onsets) or block_frames != BLOCK_FRAMES:
+        return _blocks(_on_grid(onsets), block_frames, before, after)
+
+    start = F.col("block") * block_frames
+    placed = onsets.withColumn("place", _frame_no() - start)
+    stays = F.col("place").between(max(after, 1), block_frames - 1 - before)
+    inner = (
+        placed.where(stays)
+        .groupBy(*BLOCK, "place")
+        .agg(F.max("strength").alias("strength"))
+        .groupBy(BLOCK)
+        .agg(F.collect_list(F.struct("place", "strength")).alias("inner"))
+    )
+    margins = _blocks(_on_grid(placed.where(~stays)), block_frames, before, after)
+    both = inner.join(margins.withColumn("block", F.expr(f"start DIV {block_frames}")), BLOCK, "full")
+    frames = F.concat(F.coalesce("inner", F.array()), F.coalesce("frames", F.array()))
+    return both.select("track_id", start.alias("start"), frames.alias("frames"))
 
 
 def _blocks(grid: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
