@@ -2,7 +2,7 @@
 
 A track is packed into blocks of a bounded number of frames. Each also carries the margin of its neighbours' frames
 that can matter to it, so a long track is shared among tasks, and no result depends on the size of a block.
-The frames of an index are packed inside their buckets, and only those in the margins are shuffled for it.
+The frames of an index are packed inside their buckets, and only the margins are shuffled for that.
 """
 
 from __future__ import annotations
@@ -79,38 +79,37 @@ def _on_grid(onsets: DataFrame) -> DataFrame:
 def _onset_blocks(onsets: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
     """The ``_blocks`` of raw or indexed onsets.
 
-    In an index of the same block size, a frame that no other block needs stays in its bucket. A block's first place
-    always travels, since a time at the very end of the block before is rounded to it too.
+    In an index of the same block size, a block's frames stay in its bucket, and copies of its ends go to its
+    neighbours. Its first place travels with those, since a time at the very end of the block before is rounded to it.
     """
     if not is_indexed(onsets) or block_frames != BLOCK_FRAMES:
         return _blocks(_on_grid(onsets), block_frames, before, after)
 
-    start = F.col("block") * block_frames
-    placed = onsets.withColumn("place", _frame_no() - start)
-    stays = F.col("place").between(max(after, 1), block_frames - 1 - before)
-    inner = (
-        placed.where(stays)
-        .groupBy(*BLOCK, "place")
-        .agg(F.max("strength").alias("strength"))
-        .groupBy(BLOCK)
-        .agg(F.collect_list(F.struct("place", "strength")).alias("inner"))
-    )
-    margins = _blocks(_on_grid(placed.where(~stays)), block_frames, before, after)
-    both = inner.join(margins.withColumn("block", F.expr(f"start DIV {block_frames}")), BLOCK, "full")
-    frames = F.concat(F.coalesce("inner", F.array()), F.coalesce("frames", F.array()))
+    start, place = F.col("block") * block_frames, F.col("place")
+    placed, stays = onsets.withColumn("place", _frame_no() - start), place.between(1, block_frames - 1)
+    own = placed.where(stays).groupBy(*BLOCK, "place").agg(F.max("strength").alias("strength"))
+    ends = placed.where(~place.between(max(after, 1), block_frames - 1 - before))
+    received = _copies(_on_grid(ends), block_frames, before, after).where(~stays)
+    both = _packed(own, "own").join(_packed(received, "received"), BLOCK, "full")
+    frames = F.concat(F.coalesce("own", F.array()), F.coalesce("received", F.array()))
     return both.select("track_id", start.alias("start"), frames.alias("frames"))
 
 
 def _blocks(grid: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
     """Per track and block, its ``frames`` and those of its margins, each with its ``place`` from the ``start``."""
+    blocks = _packed(_copies(grid, block_frames, before, after), "frames")
+    return blocks.select("track_id", (F.col("block") * block_frames).alias("start"), "frames")
+
+
+def _copies(grid: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
+    """Each frame once for every ``block`` that needs it, with its ``place`` there."""
     frame_no = F.col("frame_no")
     needed_in = F.sequence(F.floor((frame_no - after) / block_frames), F.floor((frame_no + before) / block_frames))
-    return (
-        grid.withColumn("block", F.explode(needed_in))
-        .withColumn("start", F.col("block") * block_frames)
-        .groupBy("track_id", "start")
-        .agg(F.collect_list(F.struct((frame_no - F.col("start")).alias("place"), "strength")).alias("frames"))
-    )
+    return grid.withColumn("block", F.explode(needed_in)).withColumn("place", frame_no - F.col("block") * block_frames)
+
+
+def _packed(frames: DataFrame, name: str) -> DataFrame:
+    return frames.groupBy(BLOCK).agg(F.collect_list(F.struct("place", "strength")).alias(name))
 
 
 def _pulses(blocks: DataFrame, rate: int, block_frames: int) -> DataFrame:
