@@ -166,11 +166,20 @@ def test_tracker_keeps_the_pulse_through_noise_a_missing_beat_and_off_beat_notes
 
 
 def test_tracker_accounts_for_every_file(spark, store):
-    tracked = {row.file_id: row for row in queries.audio_beat_tracking(spark, store).collect()}
+    files = spark.read.parquet(f"{store}/stored_files.parquet")
+    tracked = {row.file_id: row for row in audio.tracked_beats(files).collect()}
     assert [tracked[number].status for number in (1, 2, 3, 5, 6)] == [*["no_pulse"] * 3, "empty", "unreadable"]
     assert (len(tracked), tracked[3].bpm, tracked[3].beat_times) == (8, None, [])
 
 
+def test_beat_query_gives_each_file_the_status_of_its_head_cut(spark, store):
+    tracked = {row.file_id: row for row in queries.audio_beat_tracking(spark, store).collect()}
+    statuses = dict(rows_of(queries.audio_head_cut_job(spark, store), "file_id", "status"))
+    assert {number: row.status for number, row in tracked.items()} == statuses
+    results = [(tracked[number].status, tracked[number].bpm, tracked[number].beat_times) for number in (1, 2, 3, 5, 6)]
+    assert results == [*[("ok", None, [])] * 3, ("empty", None, None), ("unreadable", None, None)]
+
+
 def test_encoder_places_like_sounds_together(frame):
     def tone(pitch, seed):
         hiss = np.random.default_rng(seed).normal(0, 50, 20_000)
