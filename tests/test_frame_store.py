@@ -11,8 +11,8 @@ from trackyard.errors import InputError
 from trackyard.plans.streams import STREAM_TRACK_SEGMENTS_SQL
 from trackyard.sources.schemas import ONSET_FRAMES
 from trackyard.sources.tables import from_records
-from trackyard.streaming.frame_store import TRACK_FRAMES, FrameLayout, FrameStore
-from trackyard.streaming.segments import TRACK_SEGMENTS, read_segments, summarise_segments
+from trackyard.streaming.frame_store import TRACK_FRAMES, FrameLayout, FrameStore, SegmentTable
+from trackyard.streaming.segments import TRACK_SEGMENTS, read_segments, revise_segments, summarise_segments
 
 RADIO = 2**40
 HISTORY = [*((track, 1.0, 1.0) for track in range(60)), *((RADIO, 7.0 * step, 1.0) for step in range(-3, 40))]
@@ -48,6 +48,33 @@ def test_a_late_batch_needs_only_the_partitions_of_the_segments_that_it_revisits
     assert_matches_sql(summaries, STREAM_TRACK_SEGMENTS_SQL, str(tmp_path))
 
 
+def test_live_tracks_in_every_bucket_open_only_the_batch_that_they_continue(spark, tmp_path, output, deliver):
+    deliver(0, HISTORY)
+    history = list(Path(output, TRACK_FRAMES.name).rglob("*.parquet"))
+    # Made unreadable for the test, so that opening any of them would stop the stream.
+    for file in history:
+        file.write_bytes(b"not to be opened")
+
+    deliver(1, [(track, 11.0, 2.0) for track in range(60)])
+    summaries = deliver(2, [(track, 12.0, 1.0) for track in range(60)])
+    live = {partition_of(file) for file in Path(output, TRACK_FRAMES.name).rglob("*.parquet") if file not in history}
+    assert len(live) == 8 and live <= set(map(partition_of, history))
+    assert_matches_sql(summaries, STREAM_TRACK_SEGMENTS_SQL, str(tmp_path))
+
+
+def test_no_frame_is_lost_to_folding_or_to_a_repeated_batch(spark, output):
+    frames = FrameStore(spark, f"{output}/{TRACK_FRAMES.name}", TRACK_FRAMES, fold=2)
+    segments = SegmentTable(spark, f"{output}/{TRACK_SEGMENTS.name}", TRACK_SEGMENTS, fold=2)
+    # The bits of a track's id tell which batches hold a frame of it, so every pattern of visits occurs.
+    visits = {track: [batch_id for batch_id in range(4) if track >> batch_id & 1] for track in range(1, 16)}
+    for batch_id in (0, 1, 2, 3, 3):
+        rows = [(track, 0, float(batch_id), 2.0**batch_id) for track in visits if batch_id in visits[track]]
+        revise_segments(frames, segments, from_records(spark, rows, TRACK_FRAMES.ddl), batch_id)
+        so_far = {track: seen for track in visits if (seen := [visit for visit in visits[track] if visit <= batch_id])}
+        expected = [(track, len(seen), sum(2**visit for visit in seen) / len(seen)) for track, seen in so_far.items()]
+        assert_rows(read_segments(spark, output).select("track_id", "frames", "mean_strength"), expected)
+
+
 def test_a_small_batch_opens_only_the_summaries_beside_its_own(spark, tmp_path, output, deliver):
     deliver(0, HISTORY)
     deliver(1, [(0, 2.0, 2.0), (30, 2.0, 2.0)])

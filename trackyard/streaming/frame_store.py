@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.membership import possibly_among
@@ -14,6 +15,7 @@ from trackyard.errors import InputError
 from trackyard.sources import locations
 from trackyard.sources.layouts import read_layout, save_layout
 from trackyard.sources.scratch import materialize_counted
+from trackyard.sources.versions import folder_number
 from trackyard.streaming.sink import MergedTable, MergeRules
 
 SEGMENT = ["track_id", "clip_no"]
@@ -23,6 +25,7 @@ TRACK_FRAMES = MergeRules(
 
 _ROW_GROUP_BYTES = 16 << 20
 _MAX_NAMED_TRACKS = 10_000
+_ANY_PART = -1
 
 
 @dataclass(frozen=True)
@@ -66,27 +69,33 @@ class SegmentTable(MergedTable):
             raise InputError(f"The rows at '{table.location}' have the layout {saved}. Keep it, or use a new output.")
         return table
 
-    def rows_of(self, segments: DataFrame) -> DataFrame:
-        """Every saved row of these segments, not yet merged.
+    def rows_of(self, segments: DataFrame, batch: Column | None = None) -> DataFrame:
+        """Every saved row of these segments, not yet merged. With a ``batch``, each is sought in its folder alone.
 
         Only their partitions are listed and opened. In those, Parquet skips the row groups outside their bounds, or
         without any of their tracks, and a Bloom filter keeps nearly all other rows out of the last, exact join.
         """
-        segments, count = materialize_counted(segments.select(SEGMENT))
-        partitions = self.layout.partitions()
+        parts, partitions = self._parts(), self.layout.partitions()
+        segments, count = materialize_counted(segments.select(*SEGMENT, _part_holding(batch, parts).alias("part")))
         folder = F.format_string("/".join(f"{name}=%d" for name in partitions), *partitions.values())
-        folders, *bounds = segments.agg(F.collect_set(folder), *(F.array(F.min(k), F.max(k)) for k in SEGMENT)).first()
-        if not folders:
+        extremes = (F.array(F.min(key), F.max(key)) for key in SEGMENT)
+        places, *bounds = segments.agg(F.collect_set(F.struct("part", folder)), *extremes).first()
+        if not (folders := list(self._existing(parts, places))):
             return self._load([])
 
-        patterns = (locations.child(locations.escaped(part), "{" + ",".join(folders) + "}") for part in self._parts())
-        rows = self._load([found for pattern in patterns for found in locations.matching(self.spark, pattern)])
+        rows = self._load(folders)
         for key, (least, greatest) in zip(SEGMENT, bounds):
             rows = rows.where(F.col(key).between(least, greatest))
         tracks = segments.select("track_id").distinct().take(_MAX_NAMED_TRACKS + 1)
         if len(tracks) <= _MAX_NAMED_TRACKS:
             rows = rows.where(f"track_id IN ({', '.join(str(track) for (track,) in tracks)})")
-        return possibly_among(rows, segments, count).join(segments, SEGMENT, "left_semi")
+        return possibly_among(rows, segments.select(SEGMENT), count).join(segments, SEGMENT, "left_semi")
+
+    def _existing(self, parts: list[str], places: list[Row]) -> Iterator[str]:
+        """The folders of these places, each the number of a part and the name of a partition."""
+        for number, part in enumerate(parts):
+            if names := ",".join(name for holder, name in places if holder in (number, _ANY_PART)):
+                yield from locations.matching(self.spark, locations.child(locations.escaped(part), "{" + names + "}"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = self.layout.partitions()
@@ -102,6 +111,13 @@ class FrameStore(SegmentTable):
     def open(cls, spark: SparkSession, output: str, layout: FrameLayout = FrameLayout()) -> Self:
         return cls.following(TRACK_FRAMES, spark, output, layout)
 
-    def completed(self, arrived: DataFrame, revisited: DataFrame) -> DataFrame:
-        """All frames of the segments in ``arrived``, of which only the ``revisited`` ones can have earlier frames."""
-        return self._merged(arrived.unionByName(self.rows_of(revisited)))
+    def completed(self, arrived: DataFrame, visits: DataFrame) -> DataFrame:
+        """All frames of the segments in ``arrived``. ``visits`` names a ``batch`` of each folder that has others."""
+        return self._merged(arrived.unionByName(self.rows_of(visits, F.col("batch"))))
+
+
+def _part_holding(batch: Column | None, parts: list[str]) -> Column:
+    """The number of the part that covers a batch: how many parts end before it."""
+    if batch is None:
+        return F.lit(_ANY_PART)
+    return sum(((batch > folder_number(part)).cast("int") for part in parts), F.lit(0))

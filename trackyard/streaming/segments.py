@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,22 +38,27 @@ def summarise_segments(
 
     The stream holds no state. Frames lie in a store of ``track_buckets`` times ranges of ``range_clips`` segments, and
     each batch summarises again just the segments that it touches, so a late or stronger measurement is never lost.
-    The far smaller summaries have the same partitions. A batch opens those that it touches, to learn which of its
-    segments are not new, and then only the frames of these. Neither table is ever read as a whole.
+    The far smaller summaries have the same partitions. A batch opens those that it touches, to learn which earlier
+    batches brought frames of its segments, and opens frames only there, however its tracks are scattered.
     """
     arriving = measured(read_stream(spark, onsets, ONSET_FRAMES)).withColumn("clip_no", F.floor(F.col("t") / seconds))
     layout = FrameLayout(seconds, track_buckets, range_clips)
     frames = FrameStore.open(spark, output, layout)
     segments = SegmentTable.following(TRACK_SEGMENTS, spark, output, layout)
+    run_stream(arriving, functools.partial(revise_segments, frames, segments), segments.checkpoint, every)
+    return stream_result(read_segments(spark, output), segments, frames)
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        arrived = frames.add(batch, batch_id)
-        with scratch_scope(spark):
-            touched = frames.completed(arrived, _revisited(arrived, segments)) if batch_id else arrived
-            segments.add(_summaries(touched, batch_id), batch_id)
 
-    run_stream(arriving, revise, segments.checkpoint, every)
-    return stream_result(read_segments(spark, output), segments, frames)
+def revise_segments(frames: FrameStore, segments: SegmentTable, batch: DataFrame, batch_id: int) -> None:
+    """Save a batch of frames, and a new revision of every segment that it touches. Repeating that changes nothing.
+
+    Both tables must fold alike, and the frames go first. So where folding has left a segment only its last revision,
+    the frames of the earlier ones lie in the same folder as those of the last.
+    """
+    arrived = frames.add(batch, batch_id)
+    with scratch_scope(frames.spark):
+        touched = frames.completed(arrived, _earlier_visits(arrived, segments)) if batch_id else arrived
+        segments.add(_summaries(touched, batch_id), batch_id)
 
 
 def read_segments(spark: SparkSession, output: str) -> DataFrame:
@@ -59,9 +66,10 @@ def read_segments(spark: SparkSession, output: str) -> DataFrame:
     return TRACK_SEGMENTS.table(spark, output).read().select(*SEGMENT, "summary.*").drop("revision")
 
 
-def _revisited(arrived: DataFrame, segments: SegmentTable) -> DataFrame:
-    """The segments of a batch that have been summarised before."""
-    return segments.rows_of(arrived.select(SEGMENT).distinct()).select(SEGMENT).distinct()
+def _earlier_visits(arrived: DataFrame, segments: SegmentTable) -> DataFrame:
+    """The segments of these frames that have been summarised before, with each ``batch`` that did so."""
+    revisions = segments.rows_of(arrived.select(SEGMENT).distinct())
+    return revisions.select(*SEGMENT, F.col("summary.revision").alias("batch"))
 
 
 def _summaries(frames: DataFrame, revision: int) -> DataFrame:
