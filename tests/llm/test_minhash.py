@@ -67,8 +67,13 @@ def test_pairs_on_the_threshold_share_a_band_and_their_sketches_tell_so(size):
 
 @pytest.mark.parametrize(
     "settings",
-    [MinHashSettings(2), MinHashSettings(2, block_sets=6, block_shingles=500), MinHashSettings()],
-    ids=["whole buckets", "buckets in tiles", "five words"],
+    [
+        MinHashSettings(2),
+        MinHashSettings(2, block_sets=6, block_shingles=500, tiled_blocks=1000),
+        MinHashSettings(2, tiled_blocks=0),
+        MinHashSettings(),
+    ],
+    ids=["whole buckets", "buckets in tiles", "thinned buckets", "five words"],
 )
 def test_groups_equal_those_of_all_pairs(spark, tangle, settings):
     expected = plain_groups(tangle, settings.shingle_words)
@@ -95,6 +100,22 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, monkeypatch):
     assert sizes == [2 * 1499, 0]
 
 
+def test_pages_of_one_template_are_settled_without_large_tiles(spark, monkeypatch):
+    large_buckets = []
+
+    def counted(members, plans, *others, tile=minhash._tile_panels):
+        large_buckets.append(plans.where("stray_blocks > 1").count())
+        return tile(members, plans, *others)
+
+    monkeypatch.setattr(minhash, "_tile_panels", counted)
+    # The template has 100 shingles. Endings of 25 words link with it alone, exactly on the threshold; 26 are too many.
+    template = counting("template", 0, 101)
+    pages = [*(f"{template} {counting(number, 0, 25 + number % 2)}" for number in range(600)), template]
+    groups = similar_groups(documents(spark, pages), MinHashSettings(2, block_sets=10, tiled_blocks=1))
+    assert_rows(groups.drop("n_shingles"), [(number, number if number % 2 else 0) for number in range(601)])
+    assert large_buckets == [0]
+
+
 def test_the_query_equals_its_sql(spark, medium_tables):
     assert_matches_sql(queries.similar_documents(spark, medium_tables), queries.SIMILAR_DOCUMENTS_SQL, medium_tables)
 
@@ -109,4 +130,4 @@ def test_awkward_rows_are_grouped_and_one_of_each_group_stays(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert similar_groups(documents(spark, [])).isEmpty()
+    assert similar_groups(documents(spark, [])).isEmpty() and drop_similar(documents(spark, [])).isEmpty()

@@ -1,8 +1,9 @@
 """Near-duplicate documents by banded MinHash, with odd sketches to sift the candidates and full sets to confirm them.
 
 Texts with equal sets are merged first. Each distinct set then tries one leader of its buckets, which gathers even a
-huge crowd of near copies in linear work. Last, the buckets that still hold several groups are searched to the end, in
-tiles of bounded size. No bucket is capped, and the pairs of a bucket never become rows.
+huge crowd of near copies in linear work. Pages of one template fill a bucket without being near copies, so a bucket
+that stays packed sheds the sets that provably cannot link in it. Last, the buckets that still hold several groups are
+searched to the end, in tiles of bounded size. No bucket is capped, and the pairs of a bucket never become rows.
 """
 
 from __future__ import annotations
@@ -18,12 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.graphs import connected_components
-from trackyard.algorithms.joins import skew_join
+from trackyard.algorithms.joins import skew_join, with_match_flag
 from trackyard.algorithms.membership import not_among, possibly_among
 from trackyard.algorithms.ordering import top_per_group
 from trackyard.llm.arrays import as_lists
 from trackyard.llm.batches import add_columns, slices
-from trackyard.llm.shingle_sets import MinHashSettings, confirmed_links, plausible_pairs, shingle_sets, signatures
+from trackyard.llm.shingle_sets import (
+    MinHashSettings,
+    confirmed_links,
+    plausible_pairs,
+    shingle_lists,
+    shingle_sets,
+    signatures,
+)
 from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize, materialize_counted
 
@@ -81,12 +89,32 @@ def _grouped_sets(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFrame
     others, count = materialize_counted(signed.select("node").join(sets, "node", "left_anti"))
     members = _shared_buckets(not_among(signed, others, count))
     contenders = _with_texts(_restricted(signed.select("node", "identity", "n_shingles", "sketch"), members), docs)
-    groups = _linked(_leader_panels(members, contenders, settings), contenders, settings)
-    panels = _tile_panels(_regrouped(members.withColumn("group", F.col("node")), groups), contenders, settings)
-    merged = _linked(panels, _restricted(contenders, panels), settings)
+    merges = _merges(members, contenders, settings)
 
     rows = signed.select("identity.doc_id", "n_shingles", "set_digest")
-    return rows, materialize(_regrouped(_regrouped(sets.withColumn("group", F.col("node")), groups), merged))
+    return rows, materialize(functools.reduce(_regrouped, merges, sets.withColumn("group", F.col("node"))))
+
+
+def _merges(members: DataFrame, contenders: DataFrame, settings: MinHashSettings) -> Iterator[DataFrame]:
+    """For each pass over the buckets in turn, the groups that it has merged. At first every node is a group."""
+    led = _linked(_leader_panels(members, contenders, settings), contenders, settings)
+    yield led
+
+    members = _regrouped(members.withColumn("group", F.col("node")), led).drop("leader")
+    members = materialize(members.join(contenders.select("node", "n_shingles"), "node"))
+    is_packed = F.col("stray_blocks") > settings.tiled_blocks
+    plans, packed_buckets = materialize_counted(_tile_plans(members, settings), is_packed)
+    if packed_buckets:
+        members = with_match_flag(members, plans.where(is_packed).select("bucket"), "packed")
+        hopeful = _within_reach(members.where("packed"), contenders, settings)
+        centred = _linked(_regrouped(_leader_panels(hopeful, contenders, settings), led), contenders, settings)
+        yield centred
+        remaining = members.where("NOT packed").unionByName(hopeful.drop("leader")).drop("packed")
+        members = materialize(_regrouped(remaining, centred))
+        plans = materialize(_tile_plans(members, settings))
+
+    panels = _tile_panels(members, plans, contenders, settings)
+    yield _linked(panels, _restricted(contenders, panels), settings)
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
@@ -122,29 +150,53 @@ def _leader_panels(members: DataFrame, contenders: DataFrame, settings: MinHashS
     return panels.withColumn("group", F.col("node"))
 
 
-def _tile_panels(members: DataFrame, contenders: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """For each tile of a bucket, a panel of the sets that its sketches show a plausible partner in another group.
+def _within_reach(members: DataFrame, contenders: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The members that may still link in their bucket, with its most typical member as their new ``leader``.
 
-    A large bucket is dealt into blocks, those of its largest group last. A tile is two blocks, of which the first
-    holds strays from that group: so the members of a crowd are never compared with each other again.
+    A shingle that no other group holds is a set's own: it counts in every union and in no intersection. At best, a set
+    has all its other shingles in common with a partner that has as few of its own as the leader. That bound loses no
+    link, and costs one count of the members' shingles, however many buckets hold them.
     """
-    members = materialize(members.join(contenders.select("node", "n_shingles"), "node").drop("leader"))
+    nodes, step = members.select("node", "group").distinct(), functools.partial(shingle_lists, settings=settings)
+    texts = _restricted(contenders, nodes).join(nodes, "node")
+    sets = materialize(add_columns(texts, ["text"], lambda: step, "shingles array<bigint>", nodes.columns))
+    held = sets.select("node", "group", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
+    shared = skew_join(held, materialize(spread.where("is_shared")), "shingle", "left_semi")
+    counted = materialize(members.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node"))
+
+    own = (F.col("n_shingles") - F.col("shared")).alias("own")
+    centres = counted.groupBy("bucket").agg(F.min(F.struct(own, "node")).alias("centre"))
+    may_link = 100 * F.col("shared") >= settings.percent * (F.col("n_shingles") + F.col("centre.own"))
+    hopeful = skew_join(counted, centres, "bucket", "inner").where(may_link)
+    return materialize(hopeful.select(*members.columns, F.col("centre.node").alias("leader")))
+
+
+def _tile_plans(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each bucket of several groups, with the number of blocks for its largest, the ``crowd``, and for the others."""
     load = F.greatest(F.lit(1 / settings.block_sets), F.least(F.col("n_shingles") / settings.block_shingles, F.lit(1)))
     loads = members.groupBy("bucket", "group").agg(F.sum(load).alias("load"))
     mixed = loads.groupBy("bucket").agg(F.sum("load").alias("load"), F.max(F.struct("load", "group")).alias("crowd"))
     crowd_load = F.when(F.col("load") > 1, F.col("crowd.load")).otherwise(0)
-    plans = mixed.where(F.col("load") > F.col("crowd.load")).select(
+    return mixed.where(F.col("load") > F.col("crowd.load")).select(
         "bucket",
         F.when(crowd_load > 0, F.col("crowd.group")).alias("crowd"),
         F.ceil(F.col("load") - crowd_load).alias("stray_blocks"),
         F.ceil(crowd_load).alias("crowd_blocks"),
     )
 
+
+def _tile_panels(members: DataFrame, plans: DataFrame, contenders: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """For each tile of a bucket, a panel of the sets that its sketches show a plausible partner in another group.
+
+    A large bucket is dealt into blocks, those of its largest group last. A tile is two blocks, of which the first
+    holds strays from that group: so the members of a crowd are never compared with each other again.
+    """
     in_crowd, strays, crowds = F.col("group") == F.col("crowd"), F.col("stray_blocks"), F.col("crowd_blocks")
     block = F.when(in_crowd, strays + F.pmod(F.xxhash64("node"), crowds)).otherwise(F.pmod(F.xxhash64("node"), strays))
     partners = F.when(in_crowd, strays).otherwise(strays + crowds)
     blocks = (
-        skew_join(members, materialize(plans), "bucket", "inner")
+        skew_join(members, plans, "bucket", "inner")
         .join(contenders.select("node", "sketch"), "node")
         .groupBy("bucket", block.alias("block"), partners.alias("partners"))
         .agg(F.collect_list(F.struct("node", "group", "n_shingles", "sketch")).alias("sets"))

@@ -25,7 +25,10 @@ class MinHashSettings:
 
     A pair must agree on all samples of one band, and its sketches must differ by no more than ``deviations`` standard
     deviations beyond what the threshold gives. The defaults lose about one in 100,000 pairs that lie exactly on the
-    threshold, and practically none above 85%. The last two settings bound a task's memory and change no result.
+    threshold, and practically none above 85%.
+
+    The last three settings change no result. Two bound a block of sets, and so a task's memory. A bucket with more than
+    ``tiled_blocks`` blocks of unconnected sets is thinned out before its blocks are compared.
     """
 
     shingle_words: int = 5
@@ -36,6 +39,7 @@ class MinHashSettings:
     deviations: float = 5
     block_sets: int = 1024
     block_shingles: int = 1_000_000
+    tiled_blocks: int = 4
 
     def __post_init__(self):
         if self.band_miss_rate > _MAX_MISS_RATE:
@@ -76,6 +80,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return hashes[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
+def shingle_lists(texts: pa.Array, settings: MinHashSettings) -> list[pa.ListArray]:
+    """Each text's full set, as one column."""
+    hashes, offsets = shingle_sets(texts, settings.shingle_words)
+    return [as_lists(np.diff(offsets), hashes.view(np.int64))]
+
+
 def signatures(texts: pa.Array, settings: MinHashSettings) -> list:
     """Each text's set size, a 128-bit digest of its set, its bucket in every band, and its odd sketch."""
     hashes, offsets = shingle_sets(texts, settings.shingle_words)
