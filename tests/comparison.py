@@ -50,6 +50,17 @@ def nodes(plan: str, kind: str) -> int:
     return len(re.findall(rf"^\(\d+\) {kind}\b", plan, re.MULTILINE))
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query, with adaptive execution off, and count the rows that its exchanges wrote."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def edit_distance(left: str, right: str) -> int:
     """Insertions, deletions and substitutions, by the full table."""
     above = range(len(right) + 1)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import records, write_table
-from tests.comparison import assert_matches_sql, assert_rows, nodes, plan_of
+from tests.comparison import assert_matches_sql, assert_rows, nodes, plan_of, shuffled_rows
 from trackyard.jobs.inputs import read_onsets
 from trackyard.jobs.rhythm import index_frames, measure_tempo
 from trackyard.operators.beat_tracking import steady_beats, tempo_by_autocorrelation
@@ -74,18 +74,10 @@ def test_a_pulse_is_the_same_from_the_index_across_the_ends_of_blocks(capture, o
 
 
 def test_autocorrelation_shuffles_only_the_margins_of_indexed_blocks(capture, settings):
-    def shuffled_rows(node):
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
-        return own + sum(shuffled_rows(node.children().apply(place)) for place in range(node.children().size()))
-
-    def shuffled_by(onsets):
-        tempo = tempo_by_autocorrelation(onsets)
-        tempo.collect()
-        return shuffled_rows(tempo._jdf.queryExecution().executedPlan())
-
     settings({"spark.sql.adaptive.enabled": "false"})
     raw, indexed = capture
-    assert shuffled_by(raw) > 24_000 and shuffled_by(indexed) < 150
+    assert shuffled_rows(tempo_by_autocorrelation(raw)) > 24_000
+    assert shuffled_rows(tempo_by_autocorrelation(indexed)) < 150
     assert "Bucketed: true" in plan_of(tempo_by_autocorrelation(indexed))
 
 
@@ -104,7 +96,7 @@ def test_deliveries_are_merged_in_place_until_the_buckets_are_doubled(spark, tmp
     expected = [*capture[:2], *capture[3:], (1, 0.5, 2.0), *late[1:]]
     assert deliver(late).totals == {"frames": len(expected), "buckets": buckets}
     (merge,) = frame_scans(written_plans)
-    assert "Bucketed: true" in merge and nodes(merge, "Exchange") == 2
+    assert "Bucketed: true" in merge and nodes(merge, "Exchange") == 1
     assert deliver(late, bucket_frames=404 // buckets).totals["buckets"] == 2 * buckets
     assert_rows(read_onsets(spark, f"{output}/frame_index").select(*ONSET_FRAMES.columns), expected)
 

@@ -35,6 +35,11 @@ def not_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return _probed(rows, keys, key_count, "left_anti").unionByName(cleared)
 
 
+def split_by(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``possibly_among`` the keys, and all the others. Neither part is shuffled."""
+    return possibly_among(rows, keys, key_count), _probed(rows, keys, key_count, "left_anti")
+
+
 def _probed(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     most_bits = 8 * int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(MAX_FILTER_BYTES)))
     if key_count * _LEAST_BITS_PER_KEY > most_bits:

@@ -1,4 +1,4 @@
-"""The frame index, which spares every later beat job the two shuffles of the largest table, and a job that reads it."""
+"""The frame index, which spares every later beat job the shuffle of the largest table, and a job that reads it."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def index_frames(spark: SparkSession, *, onsets: str, output: str, bucket_frames
     while buckets * max(bucket_frames, 1) < frame_count:
         buckets *= 2
 
-    frames = rhythm.frames_in_blocks(delivered)
+    frames = rhythm.frames_in_blocks(delivered, buckets=buckets)
     if indexed is not None:
         both = indexed.unionByName(frames.repartition(buckets, *rhythm.BLOCK))
         frames = both.groupBy(*rhythm.BLOCK, "t").agg(F.max("strength").alias("strength")).select(frames.columns)

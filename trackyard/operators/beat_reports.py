@@ -45,10 +45,8 @@ def coverage(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
 def marks_of(tracks: DataFrame, onsets: DataFrame) -> DataFrame:
     """The saved beat marks of just these tracks.
 
-    A join could shuffle indexed frames out of their buckets, so those are filtered in place and only the marks joined.
+    A join could shuffle all frames by track, so they are filtered where they are scanned and only the marks joined.
     """
-    if not rhythm.is_indexed(onsets):
-        return materialize(rhythm.beat_marks(skew_join(onsets, tracks, "track_id", "left_semi")))
     wanted, count = materialize_counted(tracks.select("track_id"))
     marks = rhythm.beat_marks(possibly_among(onsets, wanted, count))
     return materialize(skew_join(marks, wanted, "track_id", "left_semi"))

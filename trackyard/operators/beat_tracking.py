@@ -15,7 +15,7 @@ from trackyard.algorithms.ordering import with_row_number
 from trackyard.conventions import ONSET_RATE
 from trackyard.functions import pulse
 from trackyard.functions.vectors import vector_sum
-from trackyard.operators.rhythm import BLOCK, BLOCK_SECONDS, is_indexed, measured
+from trackyard.operators.rhythm import BLOCK, BLOCK_SECONDS, is_indexed, measured, strongest_in_blocks
 from trackyard.session import busy_partitions
 from trackyard.sources.scratch import materialize
 
@@ -53,7 +53,8 @@ def beat_frames(grid: DataFrame, rate: int, block_frames: int = BLOCK_FRAMES) ->
     ``grid`` has one ``strength`` for each track and frame number, at about ``rate`` frames per second. A track in
     which nothing repeats has no beats, and neither has a long pause.
     """
-    return _beats_in(_blocks(grid, block_frames, before=pulse.reach(rate), after=pulse.reach(rate)), rate, block_frames)
+    copies = _copies(grid, block_frames, before=pulse.reach(rate), after=pulse.reach(rate))
+    return _beats_in(_blocks(copies, block_frames), rate, block_frames)
 
 
 def _beats_in(packed: DataFrame, rate: int, block_frames: int) -> DataFrame:
@@ -83,7 +84,8 @@ def _onset_blocks(onsets: DataFrame, block_frames: int, before: int, after: int)
     neighbours. Its first place travels with those, since a time at the very end of the block before is rounded to it.
     """
     if not is_indexed(onsets) or block_frames != BLOCK_FRAMES:
-        return _blocks(_on_grid(onsets), block_frames, before, after)
+        copies = _copies(measured(onsets).withColumn("frame_no", _frame_no()), block_frames, before, after)
+        return _blocks(strongest_in_blocks(copies, "place"), block_frames)
 
     start, place = F.col("block") * block_frames, F.col("place")
     placed, stays = onsets.withColumn("place", _frame_no() - start), place.between(1, block_frames - 1)
@@ -95,10 +97,9 @@ def _onset_blocks(onsets: DataFrame, block_frames: int, before: int, after: int)
     return both.select("track_id", start.alias("start"), frames.alias("frames"))
 
 
-def _blocks(grid: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:
+def _blocks(copies: DataFrame, block_frames: int) -> DataFrame:
     """Per track and block, its ``frames`` and those of its margins, each with its ``place`` from the ``start``."""
-    blocks = _packed(_copies(grid, block_frames, before, after), "frames")
-    return blocks.select("track_id", (F.col("block") * block_frames).alias("start"), "frames")
+    return _packed(copies, "frames").select("track_id", (F.col("block") * block_frames).alias("start"), "frames")
 
 
 def _copies(grid: DataFrame, block_frames: int, before: int, after: int) -> DataFrame:

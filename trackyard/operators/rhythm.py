@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackyard.algorithms.grouping import merged_in_groups
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import exact_median
 from trackyard.conventions import CLIP_SECONDS, HEAD_SECONDS
@@ -39,9 +40,21 @@ def is_indexed(onsets: DataFrame) -> bool:
     return any(field.metadata.get("indexed") for field in onsets.schema)
 
 
-def frames_in_blocks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataFrame:
-    """The frames with the number of their ``block`` of time. Indexed frames keep their blocks and their buckets."""
-    return onsets if is_indexed(onsets) else frames(onsets).withColumn("block", F.floor(F.col("t") / block_seconds))
+def strongest_in_blocks(rows: DataFrame, moment: str, buckets: int | None = None) -> DataFrame:
+    """The greatest ``strength`` at each ``moment`` of every block, partitioned by block in a single shuffle."""
+
+    def strongest(some: DataFrame) -> DataFrame:
+        return some.groupBy(*BLOCK, moment).agg(F.max("strength").alias("strength"))
+
+    return merged_in_groups(rows.select(*BLOCK, moment, "strength"), BLOCK, strongest, buckets)
+
+
+def frames_in_blocks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS, buckets: int | None = None) -> DataFrame:
+    """The frames, partitioned by their track and ``block`` of time. Indexed frames keep their blocks and buckets."""
+    if is_indexed(onsets):
+        return onsets
+    placed = measured(onsets).withColumn("block", F.floor(F.col("t") / block_seconds))
+    return strongest_in_blocks(placed, "t", buckets).select("track_id", "t", "strength", "block")
 
 
 def beat_marks(onsets: DataFrame, block_seconds: float = BLOCK_SECONDS) -> DataFrame:
