@@ -102,6 +102,26 @@ def test_widening_on_shapeless_vectors_scores_no_pair_twice(spark, monkeypatch):
     assert recall_of(found, vectors, list(range(300))) >= 0.8
 
 
+def test_copies_of_the_queries_are_on_disk_one_wave_at_a_time(spark, monkeypatch):
+    def recording(queries, items, loads, count, few_queries=False, search=neighbours._search):
+        if not few_queries:
+            assert not any(file.exists() for file in files)
+            assert spark.conf.get(cleanup) == "true"
+            files.extend(Path(file.removeprefix("file:")) for file in queries.inputFiles())
+            copies.append(queries.count())
+        return search(queries, items, loads, count, few_queries)
+
+    files, copies, cleanup = [], [], "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    rows = [(number, 0, number, vector) for number, vector in enumerate(blobs(300, 6, seed=12).tolist())]
+    points = spark.createDataFrame(rows, "id bigint, scope int, owner int, vector array<float>")
+    at_once = rows_of(nearest_neighbours(points, points, 5, recall=0.9, beam=3))
+    monkeypatch.setattr(neighbours, "_search", recording)
+    monkeypatch.setattr(neighbours, "_LEAST_WAVE_ROWS", 1)
+    assert_rows(nearest_neighbours(points, points, 5, recall=0.9, beam=3), at_once)
+    assert sum(copies) >= 3 * 300 and max(copies) < 1.5 * 300
+    assert spark.conf.get(cleanup) == "false"
+
+
 def test_predecessors_equal_brute_force(frame):
     vectors, chance = blobs(120, 5, seed=3), np.random.default_rng(3)
     vectors[1] = -vectors[0]

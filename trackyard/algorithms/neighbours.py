@@ -5,28 +5,33 @@ small matrix product. A query first visits the few cells nearest to it. Further
 only, so no pair is ever scored twice: clustered vectors need about linear work, and shapeless ones at worst that of
 a full comparison. The directions are rows of a table like any other, never collected or broadcast, and no task holds
 more than a bounded shard.
+
+A query's vector is copied to every cell that it visits. Queries therefore go in waves whose copies are about as many
+as the input's rows, and a wave's files are dropped before the next, so a wider beam costs time rather than disk.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
 from trackyard.algorithms.ordering import top_per_group
 from trackyard.functions.vectors import as_matrix, as_vectors
-from trackyard.sources.scratch import materialize, materialize_counted
+from trackyard.sources.scratch import materialize, materialize_counted, materialize_steps, transient_shuffles
 
-_MAX_CHILDREN = 256
+_MAX_CHILDREN = 1024
 _TRAINING_STEPS = 6
 _SHARD_ROWS = 8192
 _QUERIES_PER_PRODUCT = 256
+_LEAST_WAVE_ROWS = 200_000
 
 
 class _Level(NamedTuple):
@@ -42,7 +47,7 @@ def nearest_neighbours(
     count: int,
     recall: float,
     tolerance: float = 1e-5,
-    cell_size: int = 4096,
+    cell_size: int = 32_768,
     beam: int = 5,
     sample_per_child: int = 32,
     audited_queries: int = 500,
@@ -57,28 +62,50 @@ def nearest_neighbours(
     ``audited_queries`` queries are also answered exactly. The ``beam`` doubles until ``recall`` of their rows come
     within ``tolerance`` of the last true neighbour, and then goes on for the queries whose lists are still short.
     """
-    offered = materialize(_in_root_cell(items))
-    queries, items = offered if queries is items else _in_root_cell(queries), offered
-    scopes = materialize(items.groupBy("cell").agg(F.count("*").alias("items")))
-    asking, query_count = materialize_counted(_with_list_length(queries, items, scopes, count))
-    audited = asking.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(query_count or 1)) < audited_queries)
-    exact = _best(_search(audited, items, scopes, count, few_queries=True), count)
-    bars = materialize(exact.groupBy("id").agg((F.min("similarity") - tolerance).alias("bar"), F.count("*").alias("n")))
-
-    levels = _index(items, scopes, cell_size, sample_per_child)
-    best, searched_beam, reached, waiting = None, 0, False, True
-    while waiting:
-        found = [_search(*visit, count) for visit in _visits(asking, levels, searched_beam, beam)]
-        pairs = functools.reduce(DataFrame.unionByName, found + ([best.drop("place")] if best else []))
-        best = materialize(_best(pairs, count))
-        searched_beam, beam = beam, 2 * beam
-        reached = reached or _recall(best, bars) >= min(recall, 1)
-        if reached:
-            full = best.select("id", F.col("place").alias("length"))
-            asking, waiting = materialize_counted(asking.join(full, ["id", "length"], "left_anti"))
+    with transient_shuffles(items.sparkSession):
+        offered, item_count = materialize_counted(_in_root_cell(items))
+        queries, items = offered if queries is items else _in_root_cell(queries), offered
+        scopes = materialize(_loads(items))
+        asking, waiting = materialize_counted(_with_list_length(queries, items, scopes, count))
+        audited = asking.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(waiting or 1)) < audited_queries)
+        exact = _best(_search(audited, items, scopes, count, few_queries=True), count).groupBy("id")
+        bars = materialize(exact.agg((F.min("similarity") - tolerance).alias("bar"), F.count("*").alias("n")))
+
+        levels = _index(items, scopes, cell_size, sample_per_child)
+        wave_rows = max(item_count, waiting, _LEAST_WAVE_ROWS)
+        best, searched_beam, reached = None, 0, False
+        while waiting or best is None:
+            waves = max(1, math.ceil(waiting * beam / wave_rows))
+            best = _widened(best, asking, levels, searched_beam, beam, count, waves)
+            searched_beam, beam = beam, 2 * beam
+            reached = reached or _recall(best, bars) >= min(recall, 1)
+            if reached:
+                full = best.select("id", F.col("place").alias("length"))
+                asking, waiting = materialize_counted(asking.join(full, ["id", "length"], "left_anti"))
     return best
 
 
+def _widened(
+    best: DataFrame | None,
+    queries: DataFrame,
+    levels: list[_Level],
+    searched_beam: int,
+    beam: int,
+    count: int,
+    waves: int,
+) -> DataFrame:
+    """The ``best`` lists after the queries have visited the cells that ``beam`` adds. ``waves`` changes no row."""
+
+    def lists_of(in_wave: Column, asking: DataFrame) -> DataFrame:
+        found = [_search(*visit, count) for visit in _visits(asking.where(in_wave), levels, searched_beam, beam)]
+        earlier = [] if best is None else [best.where(in_wave).drop("place")]
+        return _best(functools.reduce(DataFrame.unionByName, found + earlier), count)
+
+    own_wave = F.pmod(F.xxhash64("id", F.lit("wave")), F.lit(waves))
+    saved = [materialize_steps(queries, [functools.partial(lists_of, own_wave == wave)]) for wave in range(waves)]
+    return functools.reduce(DataFrame.unionByName, saved)
+
+
 def _in_root_cell(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.hex(F.col("scope").cast("string")).alias("cell"),
@@ -123,10 +150,10 @@ def _visits(queries: DataFrame, levels: list[_Level], searched_beam: int, beam:
     """For each level, the queries in the unsplit cells that they have yet to search, the items, and the loads."""
     visits = []
     for depth, (children, items) in enumerate(levels):
-        routed = materialize(_routed(queries, children, _loads(queries), beam, depth))
+        routed = materialize(_routed(queries, children, materialize(_loads(queries)), beam, depth))
         kinds = children.select(F.col("child").alias("cell"), "is_split")
         new = routed.where(F.col("detour") > searched_beam)
-        visits.append((new, items, _loads(new).join(kinds.where("NOT is_split"), "cell")))
+        visits.append((new, items, materialize(_loads(new).join(kinds.where("NOT is_split"), "cell"))))
         queries = skew_join(routed, kinds.where("is_split"), "cell", "left_semi")
     return visits
 
@@ -145,7 +172,10 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _in_shards(many: DataFrame, few: DataFrame, loads: DataFrame):
-    """Cogroup bounded shards of the ``many`` rows of the cells in ``loads``, each with a copy of the ``few``."""
+    """Cogroup bounded shards of the ``many`` rows of the cells in ``loads``, each with a copy of the ``few``.
+
+    ``loads`` should be a saved table. Not knowing its size, Spark would shuffle the vectors once more to join it.
+    """
     shards = loads.select("cell", F.ceil(F.col("items") / _SHARD_ROWS).alias("shards"))
     own_shard = F.pmod(F.xxhash64("id"), F.col("shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
@@ -218,7 +248,8 @@ def _learn_children(sample: pa.Table) -> pa.Table:
     centres = directions[np.concatenate([distinct, np.arange(len(directions))])[:wanted]]
     for _ in range(_TRAINING_STEPS):
         totals = np.zeros_like(centres)
-        np.add.at(totals, (directions @ centres.T).argmax(axis=1), directions)
+        for some in np.array_split(directions, math.ceil(len(directions) / _SHARD_ROWS)):
+            np.add.at(totals, (some @ centres.T).argmax(axis=1), some)
         lengths = np.linalg.norm(totals, axis=1, keepdims=True)
         np.divide(totals, lengths, out=centres, where=lengths > 0)
     names = [f"{cell}/{child}" for child in range(len(centres))]

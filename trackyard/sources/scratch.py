@@ -15,6 +15,7 @@ from trackyard.errors import naming_unreadable_input
 from trackyard.sources.locations import child, resolve
 
 SINGLE_MACHINE_FOLDER = "TRACKYARD_SCRATCH_DIR"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
@@ -71,6 +72,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove_own(spark, written)
 
 
+@contextlib.contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply each step to the saved result of the one before. Only one step's tables are on disk at any time."""
     spark, spent = rows.sparkSession, []
