@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.membership import split_by
-from trackyard.sources.scratch import materialize_counted
+from trackyard.session import partitions_for
+from trackyard.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 1_000_000
 GROUP_ROWS_SETTING = "spark.trackyard.maxGroupRows"
@@ -20,14 +21,26 @@ def merged_in_groups(
     """``merge(rows)``, partitioned by ``group``, so that a window or an aggregate on that needs no further exchange.
 
     ``merge`` must group by those columns and more, return the columns it was given, and give the same result if some
-    rows were merged before, as a maximum does. Rows go straight to their group's task and are merged there. Repeats
-    could flood that task, so a first scan counts every group, and those of more than ``spark.trackyard.maxGroupRows``
-    rows are merged by all tasks beforehand. That bound changes no result.
+    rows were merged before, as a maximum does. Rows go straight to their group's task and are merged there. Unless
+    ``partitions`` is given, their number follows that of the rows, so a task's memory does not grow with the table.
+    """
+    rows, count = without_floods(rows, group, merge)
+    return merge(rows.repartition(partitions or partitions_for(rows.sparkSession, count), *group))
+
+
+def without_floods(
+    rows: DataFrame, group: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """The rows, fit to be gathered by ``group``, and how many were given.
+
+    Repeats could flood a group's task, so a first scan counts every group, and those of more than
+    ``spark.trackyard.maxGroupRows`` rows are merged by all tasks beforehand. That bound changes no result.
     """
     most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    crowded, count = materialize_counted(sizes.where(F.col("_rows") > most_rows).select(*group))
-    if count:
-        crowds, others = split_by(rows, crowded, count)
+    is_crowded, counted = F.col("_rows") > most_rows, Observation()
+    totals = F.sum("_rows").alias("rows"), F.count_if(is_crowded).alias("crowded")
+    sizes = materialize(rows.groupBy(*group).agg(F.count("*").alias("_rows")).observe(counted, *totals))
+    if crowded := counted.get["crowded"]:
+        crowds, others = split_by(rows, sizes.where(is_crowded).select(*group), crowded)
         rows = others.unionByName(merge(crowds))
-    return merge(rows.repartition(partitions, *group) if partitions else rows.repartition(*group))
+    return rows, counted.get["rows"] or 0

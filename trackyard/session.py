@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+TASK_ROWS = 1_000_000
+TASK_ROWS_SETTING = "spark.trackyard.taskRows"
+_LEAST_TASK_ROWS = 10_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Leave ``master`` unset under spark-submit."""
@@ -43,6 +48,17 @@ def busy_partitions(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partitions_for(spark: SparkSession, count: int) -> int:
+    """A partition count that gives a task about ``spark.trackyard.taskRows`` of ``count`` rows, or fewer.
+
+    Adaptive execution sizes tasks by compressed bytes, and never makes more than ``spark.sql.shuffle.partitions``.
+    Narrow rows take some twenty times those bytes once they are hashed and sorted.
+    """
+    task_rows = max(1, int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // _LEAST_TASK_ROWS)
+    return max(1, busy_cores, math.ceil(count / task_rows))
+
+
 def sized_for(rows: DataFrame, count: int, rows_per_task: int = 1_000_000) -> DataFrame:
     """``rows``, of about a known count, in no more tasks and files than they need to keep every core busy."""
     return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // rows_per_task))
