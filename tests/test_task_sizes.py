@@ -44,3 +44,10 @@ def in_small_tasks(spark, songs, settings, written_plans):
 
 def test_reports_come_from_bounded_tasks(songs, in_small_tasks):
     assert_matches_sql(in_small_tasks(rhythm.beat_extraction_job, BY_BLOCK), rhythm.BEAT_EXTRACTION_JOB_SQL, songs)
+
+
+def test_a_backlog_is_stored_and_summarised_in_bounded_tasks(songs, in_small_tasks):
+    by_range = r"rangepartitioning\(track_bucket.*, (\d+)\), REPARTITION_BY_NUM"
+    by_segment = r"hashpartitioning\(track_id#\w+, clip_no#\w+, (\d+)\), REPARTITION_BY_NUM"
+    segments = in_small_tasks(streams.stream_track_segments, by_range, by_segment)
+    assert_matches_sql(segments, streams.STREAM_TRACK_SEGMENTS_SQL, songs)

@@ -9,9 +9,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
+from trackyard.algorithms.grouping import merged_in_groups, without_floods
 from trackyard.algorithms.membership import possibly_among
 from trackyard.conventions import CLIP_SECONDS
 from trackyard.errors import InputError
+from trackyard.session import partitions_for
 from trackyard.sources import locations
 from trackyard.sources.layouts import read_layout, save_layout
 from trackyard.sources.scratch import materialize_counted
@@ -99,10 +101,13 @@ class SegmentTable(MergedTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = self.layout.partitions()
-        gathered = rows.withColumns(partitions).hint("rebalance", *partitions)
-        writer = gathered.sortWithinPartitions(*partitions, *self._key).write
+        writer = self._gathered(rows, partitions).sortWithinPartitions(*partitions, *self._key).write
         return writer.partitionBy(*partitions).option("parquet.block.size", _ROW_GROUP_BYTES)
 
+    def _gathered(self, rows: DataFrame, partitions: dict[str, Column]) -> DataFrame:
+        """The merged rows with their ``partitions``, each of which lies in few tasks."""
+        return self._merged(rows).withColumns(partitions).hint("rebalance", *partitions)
+
 
 class FrameStore(SegmentTable):
     """Every onset frame that a stream has seen."""
@@ -113,7 +118,14 @@ class FrameStore(SegmentTable):
 
     def completed(self, arrived: DataFrame, visits: DataFrame) -> DataFrame:
         """All frames of the segments in ``arrived``. ``visits`` names a ``batch`` of each folder that has others."""
-        return self._merged(arrived.unionByName(self.rows_of(visits, F.col("batch"))))
+        return merged_in_groups(arrived.unionByName(self.rows_of(visits, F.col("batch"))), SEGMENT, self._merged)
+
+    def _gathered(self, rows: DataFrame, partitions: dict[str, Column]) -> DataFrame:
+        """Frames are merged in ranges of bounded size. Few repeat, so merging where they are read would hold all."""
+        frames, count = without_floods(rows.to(self._schema), SEGMENT, self._merged)
+        order = [*partitions, *self._key]
+        ranges = frames.withColumns(partitions).repartitionByRange(partitions_for(self.spark, count), *order)
+        return ranges.groupBy(order).agg(*self._values)
 
 
 def _part_holding(batch: Column | None, parts: list[str]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackyard.conventions import CLIP_SECONDS
 from trackyard.jobs.outputs import JobResult
 from trackyard.operators.rhythm import measured
+from trackyard.session import partitions_for
 from trackyard.sources.schemas import ONSET_FRAMES
 from trackyard.sources.scratch import scratch_scope
 from trackyard.streaming.frame_store import SEGMENT, FrameLayout, FrameStore, SegmentTable
@@ -55,9 +56,12 @@ def revise_segments(frames: FrameStore, segments: SegmentTable, batch: DataFrame
     Both tables must fold alike, and the frames go first. So where folding has left a segment only its last revision,
     the frames of the earlier ones lie in the same folder as those of the last.
     """
-    arrived = frames.add(batch, batch_id)
     with scratch_scope(frames.spark):
-        touched = frames.completed(arrived, _earlier_visits(arrived, segments)) if batch_id else arrived
+        arrived = frames.add(batch, batch_id)
+        if batch_id:
+            touched = frames.completed(arrived, _earlier_visits(arrived, segments))
+        else:
+            touched = arrived.repartition(partitions_for(frames.spark, arrived.count()), *SEGMENT)
         segments.add(_summaries(touched, batch_id), batch_id)
 
 

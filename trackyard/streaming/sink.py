@@ -51,13 +51,13 @@ class MergedTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge and save the rows of one micro-batch, and return them as saved."""
-        saved = self._save(self._merged(rows), batch_id, batch_id)
+        saved = self._save(rows, batch_id, batch_id)
         span = 1
         while (batch_id + 1) % (span * self.fold) == 0:
             span *= self.fold
         if span > 1:
             first_batch = batch_id + 1 - span
-            self._save(self._merged(self._load(self._parts(first_batch))), first_batch, batch_id)
+            self._save(self._load(self._parts(first_batch)), first_batch, batch_id)
         return self._load([saved])
 
     def read(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -74,8 +74,12 @@ class MergedTable:
     def _key(self) -> list[str]:
         return [name for name in self._schema.names if name not in self.rules.merge]
 
+    @property
+    def _values(self) -> list[Column]:
+        return [combine(name).alias(name) for name, combine in self.rules.merge.items()]
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [combine(name).alias(name) for name, combine in self.rules.merge.items()]
+        values = self._values
         merged = rows.groupBy(self._key).agg(*values) if values else rows.select(self._key).distinct()
         return merged.to(self._schema)
 
@@ -85,7 +89,8 @@ class MergedTable:
         return folder
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(self._key).write
+        """A writer of the rows, merged and sorted."""
+        return self._merged(rows).sortWithinPartitions(self._key).write
 
     def _load(self, parts: list[str]) -> DataFrame:
         if not parts:
