@@ -51,3 +51,7 @@ def test_a_backlog_is_stored_and_summarised_in_bounded_tasks(songs, in_small_tas
     by_segment = r"hashpartitioning\(track_id#\w+, clip_no#\w+, (\d+)\), REPARTITION_BY_NUM"
     segments = in_small_tasks(streams.stream_track_segments, by_range, by_segment)
     assert_matches_sql(segments, streams.STREAM_TRACK_SEGMENTS_SQL, songs)
+
+
+def test_beats_come_from_bounded_tasks(songs, in_small_tasks):
+    assert_matches_sql(in_small_tasks(rhythm.beat_times, BY_BLOCK), rhythm.BEAT_TIMES_SQL, songs)

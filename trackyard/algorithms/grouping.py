@@ -25,7 +25,9 @@ def merged_in_groups(
     ``partitions`` is given, their number follows that of the rows, so a task's memory does not grow with the table.
     """
     rows, count = without_floods(rows, group, merge)
-    return merge(rows.repartition(partitions or partitions_for(rows.sparkSession, count), *group))
+    # Given one partition, Spark drops the key and may keep all later steps in that one task.
+    partitions = partitions or max(2, partitions_for(rows.sparkSession, count))
+    return merge(rows.repartition(partitions, *group))
 
 
 def without_floods(
