@@ -55,3 +55,7 @@ def test_a_backlog_is_stored_and_summarised_in_bounded_tasks(songs, in_small_tas
 
 def test_beats_come_from_bounded_tasks(songs, in_small_tasks):
     assert_matches_sql(in_small_tasks(rhythm.beat_times, BY_BLOCK), rhythm.BEAT_TIMES_SQL, songs)
+
+
+def test_local_tempo_comes_from_bounded_tasks(songs, in_small_tasks):
+    assert_matches_sql(in_small_tasks(rhythm.clip_tempo, BY_BLOCK), rhythm.CLIP_TEMPO_SQL, songs)
