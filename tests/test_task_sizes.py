@@ -59,3 +59,7 @@ def test_beats_come_from_bounded_tasks(songs, in_small_tasks):
 
 def test_local_tempo_comes_from_bounded_tasks(songs, in_small_tasks):
     assert_matches_sql(in_small_tasks(rhythm.clip_tempo, BY_BLOCK), rhythm.CLIP_TEMPO_SQL, songs)
+
+
+def test_track_tempo_comes_from_bounded_tasks(songs, in_small_tasks):
+    assert_matches_sql(in_small_tasks(rhythm.track_tempo, BY_BLOCK), rhythm.TRACK_TEMPO_SQL, songs)
