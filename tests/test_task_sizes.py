@@ -63,3 +63,7 @@ def test_local_tempo_comes_from_bounded_tasks(songs, in_small_tasks):
 
 def test_track_tempo_comes_from_bounded_tasks(songs, in_small_tasks):
     assert_matches_sql(in_small_tasks(rhythm.track_tempo, BY_BLOCK), rhythm.TRACK_TEMPO_SQL, songs)
+
+
+def test_lags_are_scored_in_bounded_tasks(songs, in_small_tasks):
+    assert_matches_sql(in_small_tasks(rhythm.tempo_autocorrelation, BY_BLOCK), rhythm.TEMPO_AUTOCORRELATION_SQL, songs)
