@@ -67,3 +67,8 @@ def test_track_tempo_comes_from_bounded_tasks(songs, in_small_tasks):
 
 def test_lags_are_scored_in_bounded_tasks(songs, in_small_tasks):
     assert_matches_sql(in_small_tasks(rhythm.tempo_autocorrelation, BY_BLOCK), rhythm.TEMPO_AUTOCORRELATION_SQL, songs)
+
+
+def test_downloads_are_analysed_in_bounded_tasks(songs, in_small_tasks):
+    analysed = in_small_tasks(workflows.downloads_to_beats_job, BY_BLOCK)
+    assert_matches_sql(analysed, workflows.DOWNLOADS_TO_BEATS_JOB_SQL, songs)
