@@ -72,3 +72,9 @@ def test_lags_are_scored_in_bounded_tasks(songs, in_small_tasks):
 def test_downloads_are_analysed_in_bounded_tasks(songs, in_small_tasks):
     analysed = in_small_tasks(workflows.downloads_to_beats_job, BY_BLOCK)
     assert_matches_sql(analysed, workflows.DOWNLOADS_TO_BEATS_JOB_SQL, songs)
+
+
+def test_a_steady_pulse_is_the_same_from_bounded_tasks(spark, songs, in_small_tasks):
+    expected = rows_of(rhythm.steady_beats(spark, songs))
+    assert len(expected) > TRACKS
+    assert_rows(in_small_tasks(rhythm.steady_beats, BY_BLOCK), expected)
