@@ -3,8 +3,10 @@
 import bisect
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -157,6 +159,53 @@ def test_small_blocks_relays_and_reloading_change_no_score(spark, sharded, outpu
     assert rows_of(scored) == rows_of(score_texts(docs, sharded))
 
 
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def assert_no_shuffles_but(spark, earlier: set[Path]) -> None:
+    """Spark drops shuffle files in the background, so it is given a moment."""
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - earlier
+
+
+def test_fitting_leaves_no_shuffle_on_disk(spark, output):
+    earlier = shuffle_files(spark)
+    fit_language_model(documents(spark, TRAINING), output, MANY_SHARDS)
+    assert_no_shuffles_but(spark, earlier)
+
+
+def test_rare_words_cost_no_further_pass_over_the_texts(spark, output):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            texts_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, TRAINING)
+    model = fit_language_model(docs.mapInArrow(counting, docs.schema), output, MANY_SHARDS)
+    for_ends_words_and_trigrams = 3
+    assert model.unigrams.distinct_rare and texts_read.value == for_ends_words_and_trigrams * len(TRAINING)
+
+
+def test_relayed_questions_are_on_disk_one_wave_at_a_time(spark, sharded):
+    docs = documents(spark, [chatter(seed, 2000) for seed in range(150)]).coalesce(1)
+
+    def scores_and_bytes(routing):
+        earlier = shuffle_files(spark)
+        scored = score_texts(docs, sharded, routing=routing)
+        assert_no_shuffles_but(spark, earlier)
+        return rows_of(scored), sum(file.stat().st_size for file in shuffle_files(spark) - earlier)
+
+    direct, direct_bytes = scores_and_bytes(Routing())
+    relayed, relayed_bytes = scores_and_bytes(Routing(max_receivers=2))
+    assert relayed == direct and 0 < relayed_bytes < 1.5 * direct_bytes
+
+
 def test_awkward_rows_and_empty_tables(spark, sharded, output):
     docs = awkward(spark, "SCORE", "shard", "block")
     scored = score_texts(docs, sharded, keep=docs.columns)

@@ -4,7 +4,7 @@ No n-gram is pruned or merged, and only the frequent words are broadcast. The mo
 one for about every million training tokens. Each block of texts counts its own trigrams and sends them, bundled, to
 the shards that own them. A sender addresses only a bounded number of receivers, which keeps the bundles full; with
 more shards than that, they pass through relays that narrow the address down. The shards then pool their counts of
-the contexts that they share, and build their tries.
+the contexts and rare words that they share, and build their tries.
 
 The tokens of a text are its words, parted by ASCII white space and with A to Z in lower case, and then one end.
 Words are told apart by a 64-bit hash. The frequent ones travel as short ids instead, which changes no score.
@@ -34,13 +34,11 @@ from trackyard.llm.structures.files import map_structure, save_structure
 from trackyard.llm.words import BETWEEN_SPACES, hash_strings, split_words
 from trackyard.session import busy_partitions
 from trackyard.sources import locations
-from trackyard.sources.scratch import materialize, scoped_path, scratch_scope
+from trackyard.sources.scratch import materialize, scoped_path, scratch_scope, transient_shuffles
 
 _PARTS_PER_SHARD = 16
 _SHARDS_PER_TASK = 4
 _UNMERGED_KEYS = 1 << 21
-# A message of counts has the columns of ``address_trigrams``, and then the shard, hash and count of rare successors.
-_NO_TRIGRAMS, _NO_SUCCESSORS = ((np.zeros(0, np.int64), np.zeros((width, 0), np.int64)) for width in (7, 3))
 
 
 @dataclass(frozen=True)
@@ -125,11 +123,11 @@ def fit_language_model(
     """Learn from every whole text of ``docs``, and write the model into the new ``folder``.
 
     A null or empty text is one end token, a repeated row counts each time, and other columns are ignored. The model
-    of an empty table gives every text the score 0.
+    of an empty table gives every text the score 0. Each pass drops its shuffles, so only the model stays on disk.
     """
     spark = docs.sparkSession
     texts, folder = docs.select("text"), locations.new_folder(spark, folder)
-    with scratch_scope(spark):
+    with scratch_scope(spark), transient_shuffles(spark):
         unigrams = _count_unigrams(texts, settings)
         model = LanguageModel(folder, settings.smoothing, spark.sparkContext.broadcast(tuple(unigrams)))
         tallies = _Tallies(locations.qualified(spark, scoped_path(spark, "tallies")))
@@ -217,11 +215,9 @@ def _count_trigrams(texts: DataFrame, model: LanguageModel, routing: Routing, ta
     """Sum and save the trigrams of every shard. Returns the fan-outs of the split contexts."""
     first_stride, *later_strides = routing.strides(model.unigrams.shards)
     counts = texts.mapInArrow(functools.partial(_send_counts, model, routing.block_bytes, first_stride), MESSAGES)
-    if model.unigrams.distinct_rare:
-        counts = counts.union(_rare_successors(texts, model, routing.block_bytes, first_stride))
     for stride in later_strides:
         counts = pass_on(counts, functools.partial(_count_relay, model, stride))
-    by_shard = _by_shard(counts, model, len(_NO_TRIGRAMS[1]) + len(_NO_SUCCESSORS[1]))
+    by_shard = _by_shard(counts, model, columns=7)
     parts = by_shard.mapInArrow(functools.partial(_save_tallies, model, tallies), "context bigint, fan_out bigint")
     contexts, sums = parts.groupBy("context").sum("fan_out").toArrow()
     fan_outs = np.zeros_like(model.unigrams.fan_outs)
@@ -230,7 +226,7 @@ def _count_trigrams(texts: DataFrame, model: LanguageModel, routing: Routing, ta
 
 
 def _pool_histories(spark: SparkSession, model: LanguageModel, routing: Routing, tallies: _Tallies) -> DataFrame:
-    """For each shard, the whole counts of the split histories that it needs.
+    """For each shard, the whole counts of the split histories and rare successors that it needs.
 
     A history's parts are added up by the shard that holds it as a bigram, which answers them and itself. On both
     ways, the first column of a row is the shard that it is meant for.
@@ -301,41 +297,13 @@ def _send_counts(
         block = TokenBlock(piece.column(0), numbered)
         rows = [block.earlier, block.contexts, block.tokens, np.ones_like(block.tokens)]
         trigrams = _summed(model.unigrams.trigram_keys, rows)
-        yield bundler.deal(0, [*address_trigrams(model.unigrams, stride, trigrams), _NO_SUCCESSORS])
-
-
-def _rare_successors(texts: DataFrame, model: LanguageModel, block_bytes: int, stride: int) -> DataFrame:
-    """Messages that tell each shard the whole count of the rare words that it predicts, as no broadcast does."""
-    locate = functools.partial(_locate_rare_words, model, block_bytes)
-    sightings = texts.mapInArrow(locate, "hash bigint, shard int")
-    words = sightings.groupBy("hash").agg(F.count("*").alias("count"), F.collect_set("shard").alias("shards"))
-    return words.mapInArrow(functools.partial(_send_rare_words, stride), MESSAGES)
-
-
-def _locate_rare_words(
-    model: LanguageModel, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    numbered = pd.Index(model.unigrams.hashes)
-    for piece in slices(batches, block_bytes):
-        block = TokenBlock(piece.column(0), numbered)
-        rare = np.flatnonzero(model.unigrams.is_rare(block.tokens))
-        shards = model.unigrams.shards_of(block.contexts[rare], block.tokens[rare])
-        yield pa.record_batch([block.tokens[rare], shards], ["hash", "shard"])
-
-
-def _send_rare_words(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bundler = Bundler()
-    for batch in batches:
-        shards, copies = batch["shards"].flatten().to_numpy(), batch["shards"].value_lengths().to_numpy()
-        words = (np.repeat(batch[name].to_numpy(), copies) for name in ("hash", "count"))
-        yield bundler.deal(0, [_NO_TRIGRAMS, (shards // stride, [shards, *words])])
+        yield bundler.deal(0, address_trigrams(model.unigrams, stride, trigrams))
 
 
 def _count_relay(model: LanguageModel, stride: int) -> Relay:
     def merge_and_narrow(_: int, columns: list[np.ndarray]) -> list[Addressed]:
-        *sent, shards, hashes, counts = columns
-        trigrams = _summed(model.unigrams.trigram_keys, received_trigrams(sent))
-        return [*address_trigrams(model.unigrams, stride, trigrams), (shards // stride, [shards, hashes, counts])]
+        trigrams = _summed(model.unigrams.trigram_keys, received_trigrams(columns))
+        return address_trigrams(model.unigrams, stride, trigrams)
 
     return merge_and_narrow
 
@@ -345,22 +313,32 @@ def _save_tallies(
 ) -> Iterator[pa.RecordBatch]:
     bundler = Bundler()
     for shard, arrived in by_address(batches):
-        trigrams, rare_successors = _Tally(3, model.unigrams.trigram_keys), _Tally()
-        for _, (*sent, _, hashes, counts) in bundler.helpings(arrived):
+        trigrams = _Tally(3, model.unigrams.trigram_keys)
+        for _, sent in bundler.helpings(arrived):
             trigrams.add(*received_trigrams(sent))
-            rare_successors.add(hashes, counts)
         summed = trigrams.totals()
         fan_outs, histories = split_counts(summed, model.unigrams)
-        tallies.save("trigrams", shard, [*summed, *rare_successors.totals()])
-        tallies.save("histories", shard, histories)
+        tallies.save("trigrams", shard, summed)
+        tallies.save("histories", shard, list(map(np.append, histories, _rare_successors(summed, model.unigrams))))
         yield pa.record_batch(fan_outs, ["context", "fan_out"])
 
 
+def _rare_successors(trigrams: Sequence[np.ndarray], unigrams: Unigrams) -> list[np.ndarray]:
+    """A shard's sightings of the rare words that it predicts, as histories of the context ``RARE``, which is no token.
+
+    No broadcast holds the whole counts of these words, so they are pooled along with the true histories.
+    """
+    rare = unigrams.is_rare(trigrams[2])
+    hashes, counts = _summed(np.asarray, [column[rare] for column in trigrams[2:]])
+    return [hashes, np.full_like(hashes, RARE), np.zeros_like(hashes), counts]
+
+
 def _write_tries(
     model: LanguageModel, tallies: _Tallies, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard, pooled in _whole_deliveries(batches):
-        *trigrams, hashes, counts = tallies.load("trigrams", shard)
-        trie = NgramTrie.estimate(trigrams, (hashes, counts), pooled, model.unigrams, model.smoothing)
+        trigrams, is_word = tallies.load("trigrams", shard), pooled[1] == RARE
+        rare_successors, histories = (pooled[0][is_word], pooled[3][is_word]), [column[~is_word] for column in pooled]
+        trie = NgramTrie.estimate(trigrams, rare_successors, histories, model.unigrams, model.smoothing)
         save_structure(trie, model.folder, f"trie-{shard}.arrow")
         yield pa.record_batch({"shard": [shard]})

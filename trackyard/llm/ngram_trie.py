@@ -124,7 +124,8 @@ class Lexicon(NamedTuple):
     @classmethod
     def of(cls, trigrams: Sequence[np.ndarray], rare_successors: Sequence[np.ndarray], unigrams: Unigrams) -> Self:
         *columns, counts = trigrams
-        hashes = np.unique(np.concatenate([tokens[unigrams.is_rare(tokens)] for tokens in columns]))
+        sightings = np.sort(np.concatenate([tokens[unigrams.is_rare(tokens)] for tokens in columns]))
+        hashes = sightings[runs(sightings)[0]]
         totals, own = np.zeros_like(hashes), unigrams.is_rare(columns[1])
         # A rare context is never split, so all of its sightings are here.
         np.add.at(totals, hashes.searchsorted(columns[1][own]), counts[own])
@@ -191,7 +192,9 @@ class NgramTrie(NamedTuple):
         """
         lexicon, (*columns, counts) = Lexicon.of(trigrams, rare_successors, unigrams), trigrams
         earlier, contexts, words = (lexicon.labels(tokens, unigrams) for tokens in columns)
-        word_counts, order = lexicon.counts_by_label(unigrams), np.argsort(row_keys(contexts, earlier, words))
+        word_counts = lexicon.counts_by_label(unigrams)
+        # Only the rare words are out of order, and the stable sort makes use of that.
+        order = np.argsort(row_keys(contexts, earlier, words), kind="stable")
         contexts, earlier, words, counts = contexts[order], earlier[order], words[order], counts[order]
         pooled_keys = lexicon.labels(pooled[0], unigrams) + pooled[1] * len(word_counts)
         pooled_keys, pooled_rows = np.unique(pooled_keys, return_index=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackyard.llm.arrays import owners_of, runs, scramble
-from trackyard.llm.batches import select_for_step, slices
+from trackyard.llm.batches import Selection, select_for_step, slices
 from trackyard.llm.bundles import MESSAGES, Addressed, Bundler, Relay, messages, pass_on
 from trackyard.llm.language_model import LanguageModel, Routing, TokenBlock, address_trigrams, received_trigrams
 from trackyard.llm.ngram_trie import END, RARE
+from trackyard.sources.scratch import materialize, transient_shuffles
 
 _SCORES = StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
 _ROW_BITS = _BLOCK_BITS = 20
@@ -36,9 +38,21 @@ def score_texts(
     ``base_score`` is the same under the unigram model, and ``n_known`` of the ``n_tokens`` were seen in training.
     A null or empty text is one end token. Equal texts score alike, repeated rows stay, an empty table stays empty,
     and a kept column with the name of a result is replaced.
+
+    Every relay puts the questions on disk once more. With a model so large that it needs relays, ``docs`` is therefore
+    read in one wave for each such copy. All waves but the last are scored and saved at once, and drop their shuffles.
     """
     # Sorted, so that a task that is run again forms the same blocks, in whatever order its input arrives.
     selection = select_for_step(docs.sortWithinPartitions(F.xxhash64("text")), ["text"], _SCORES, keep)
+    rows, waves = selection.rows, len(routing.strides(model.unigrams.shards))
+    wave_of = F.pmod(F.xxhash64(rows[0]), F.lit(waves))
+    *earlier, last = (replace(selection, rows=rows.where(wave_of == wave)) for wave in range(waves))
+    with transient_shuffles(docs.sparkSession):
+        saved = [materialize(_score_wave(wave, model, routing)) for wave in earlier]
+    return functools.reduce(DataFrame.union, saved, _score_wave(last, model, routing)).toDF(*selection.result_names)
+
+
+def _score_wave(selection: Selection, model: LanguageModel, routing: Routing) -> DataFrame:
     strides, names = routing.strides(model.unigrams.shards), selection.result_schema.names
     ask = functools.partial(_ask, model, routing.block_bytes, strides[0], selection.carried, names)
     sent = selection.rows.mapInArrow(ask, MESSAGES)
@@ -50,8 +64,7 @@ def score_texts(
     for stride in later_strides_back:
         sent = pass_on(sent, functools.partial(_answer_relay, stride))
     blocks = sent.withColumn("block", F.greatest("address", F.bitwise_not("address"))).groupBy("block")
-    scored = blocks.applyInArrow(lambda block: _add_up(model, block), selection.result_schema)
-    return scored.toDF(*selection.result_names)
+    return blocks.applyInArrow(lambda block: _add_up(model, block), selection.result_schema)
 
 
 def _ask(
