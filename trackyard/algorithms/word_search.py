Carry search numbers, not word lists, through title_retrieval

Symptom: title_retrieval shuffled 452 MB to answer 92,819 songs from 0.02 GB of input.
Evidence: A search's word lists were the key of most steps, so they travelled with each of its words (46 and 49 MB) and again to merge lookups and join them back, though only 10,739 of 289,127 lookups are shared.
Fix: Searches are numbered once and the steps use that number; only shared lookups are still merged and joined back by their words.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 588 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 495 -> 310 MB; at 6 GB of input CPU 2801 -> 1742 s, shuffle 36.65 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 7.06 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 461 -> 310 MB; with hot keys, at 1 GB of input CPU 712 -> 490 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 495 -> 310 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackyard.algorithms.joins import skew_join
-from trackyard.algorithms.membership import possibly_among
+from trackyard.algorithms.membership import possibly_among, split_by
+from trackyard.session import partitions_for
 from trackyard.sources.scratch import materialize, materialize_counted
 
 
@@ -20,38 +21,41 @@ def best_documents(searches: DataFrame, documents: DataFrame, crowd: int = 4) ->
     No word is dropped for being common. A search is instead split into lookups, one for each preferred word
     that could be the rarest in the winner, with the ``tail`` of commoner ones, and one with an empty tail.
     Lookups by a rare word meet few documents, and those by common words only are shared by many searches.
+    Between the steps, a search is known by a number rather than by its words.
     """
     distinct = documents.groupBy("words").agg(F.min("rank").alias("rank"))
     documents = materialize(distinct.withColumn("document", F.monotonically_increasing_id()))
-    steps = materialize(_lookups(searches.select("required", "preferred").distinct(), documents))
-    candidates = _candidates(steps.select("required", "tail", "rarest").distinct(), documents, crowd)
+    searches, term_count = _numbered(searches)
 
-    needed = F.concat("required", F.slice("tail", 1, 1))
-    merit = F.struct((-F.size(F.array_intersect("tail", "words"))).alias("negated_matches"), "rank")
-    best_by_lookup = (
-        candidates.join(documents, "document")
-        .where(F.size(F.array_except(needed, "words")) == 0)
-        .groupBy("required", "tail")
-        .agg(F.min(merit).alias("best"))
-    )
-    answered = skew_join(steps, best_by_lookup, ["required", "tail"], "inner")
-    best = answered.groupBy("required", "preferred").agg(F.min("best").alias("best"))
+    answers = _answers(materialize(_lookups(searches, term_count, documents)), documents, crowd)
+    best = answers.groupBy("search").agg(F.min("best").alias("best")).join(searches, "search")
     matched = F.size(F.array_intersect("required", "preferred")) - F.col("best.negated_matches")
     return best.select("required", "preferred", "best.rank", matched.alias("matched"))
 
 
-def _lookups(searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row per search and ``tail``, with the two ``rarest`` words that a document needs for it."""
+def _numbered(searches: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct searches that require a word, each with its number in ``search``, and how many words they hold."""
+    asked = searches.select("required", "preferred").distinct().withColumn("search", F.monotonically_increasing_id())
+    counted, terms = Observation(), F.sum(F.array_size(F.concat("required", "preferred")))
+    numbered = materialize(asked.where(F.size("required") > 0).observe(counted, terms.alias("terms")))
+    return numbered, counted.get["terms"] or 0
+
+
+def _lookups(searches: DataFrame, term_count: int, documents: DataFrame) -> DataFrame:
+    """One row per ``search`` and ``tail``, with its ``required`` words and the two ``rarest`` that a document needs."""
     frequencies = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    terms = searches.where(F.size("required") > 0).withColumn("word", F.explode(F.array_union("required", "preferred")))
-    is_required, occurs = F.array_contains("required", F.col("word")), F.col("count").isNotNull()
+    terms = searches.withColumn("word", F.explode(F.array_union("required", "preferred")))
+    terms = terms.select("search", "word", F.array_contains("required", F.col("word")).alias("is_required"))
+    is_required, occurs = F.col("is_required"), F.col("count").isNotNull()
 
     def rarest_first(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("count", "word"))))
 
+    # The join scatters the words of a search, so lists begun before the shuffle would hold one word each.
     ranked = (
         skew_join(terms, frequencies, "word")
-        .groupBy("required", "preferred")
+        .repartition(partitions_for(searches.sparkSession, term_count), "search")
+        .groupBy("search")
         .agg(
             rarest_first(is_required).alias("musts"),
             rarest_first(~is_required & occurs).alias("extras"),
@@ -62,7 +66,40 @@ def _lookups(searches: DataFrame, documents: DataFrame) -> DataFrame:
     tail = F.slice("extras", F.col("start"), F.size("extras"))
     rarest = F.slice(F.sort_array(F.concat("musts", F.slice(tail, 1, 1))), 1, 2)
     starts = ranked.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("extras") + 1)))
-    return starts.select("required", "preferred", tail["word"].alias("tail"), rarest["word"].alias("rarest"))
+    return starts.select(
+        "search", F.col("musts.word").alias("required"), tail["word"].alias("tail"), rarest["word"].alias("rarest")
+    )
+
+
+def _answers(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
+    """A few rows per ``search`` with the ``best`` that its lookups find.
+
+    A lookup that several searches share is made once, under no search, and its answer is joined back by its words.
+    All others are answered under the number of their search, which spares them both steps.
+    """
+    shared, own = _split_shared(lookups)
+    distinct = own.unionByName(shared.drop("search").distinct(), allowMissingColumns=True)
+
+    is_shared, wording = F.isnull("search"), ["required", "tail"]
+    needed = F.concat("required", F.slice("tail", 1, 1))
+    merit = F.struct((-F.size(F.array_intersect("tail", "words"))).alias("negated_matches"), "rank")
+    found = materialize(
+        _candidates(distinct, documents, crowd)
+        .join(documents, "document")
+        .where(F.size(F.array_except(needed, "words")) == 0)
+        .groupBy("search", *(F.when(is_shared, F.col(name)).alias(name) for name in wording))
+        .agg(F.min(merit).alias("best"))
+    )
+    handed_out = skew_join(shared, found.where(is_shared).drop("search"), wording, "inner")
+    return found.where(~is_shared).select("search", "best").unionByName(handed_out.select("search", "best"))
+
+
+def _split_shared(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lookups that may belong to more than one search, and those that surely don't. Only hashes are shuffled."""
+    hashed = lookups.withColumn("lookup", F.xxhash64("required", "tail", F.size("tail")))
+    repeated, count = materialize_counted(hashed.groupBy("lookup").count().where("count > 1").select("lookup"))
+    shared, own = split_by(hashed, repeated, count)
+    return materialize(shared.drop("lookup")), own.drop("lookup")
 
 
 def _candidates(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
@@ -86,4 +123,4 @@ def _candidates(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFra
     pairs = postings.select("document", "first", F.explode(seconds).alias("second"))
     offered = pairs.select("document", F.xxhash64("first", "second").alias("entry"))
     wanted = possibly_among(offered, filed.select("entry"), lookup_count)
-    return wanted.join(filed.select("required", "tail", "entry"), "entry")
+    return wanted.join(filed.select("search", "required", "tail", "entry"), "entry")
