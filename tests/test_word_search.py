@@ -66,3 +66,19 @@ def test_nulls_repeats_and_ties_with_and_without_filters(retrieve, settings, man
 )
 def test_nothing_to_ask_or_nothing_to_find(retrieve, songs, videos):
     assert_rows(retrieve(songs, videos), [(row_id, None, None, None) for row_id, _, _ in songs])
+
+
+def test_a_common_word_meets_only_titles_that_can_win(retrieve, monkeypatch):
+    met = []
+
+    def counted(*arguments, find=word_search._candidates):
+        candidates = find(*arguments)
+        met.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(word_search, "_candidates", counted)
+    videos = [(f"a{n}", f"{word} take {n}") for n in range(50) for word in ("Moon", "Rain", "Blue")]
+    videos += [("y", "Moon Al"), ("x", "Moon Cy"), ("z", "Moon by Bo at home"), ("w", "Blue Rain at home")]
+    found = retrieve([(1, "Moon", None), (2, "Moon", "Bo"), (3, "Blue Rain", None)], videos)
+    assert_rows(found.drop("video_title"), [(1, "x", 0), (2, "z", 1), (3, "w", 0)])
+    assert met == [4]

Meet fewer candidate titles in title_retrieval

Symptom: Candidate titles in title_retrieval grew 16-fold for ten times the input, from 68,936 to 1,090,873.
Evidence: A one-word song met every title holding that word, and choosing between a word and a word pair took a join of all lookups (25 MB).
Fix: A lookup's entry now comes from the word counts at hand: a common word is paired with the next rarest or, if alone, meets only its shortest titles. The existing Bloom filter carries that choice, so two joins go.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 588 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 495 -> 310 MB; at 6 GB of input CPU 2801 -> 1742 s, shuffle 36.65 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 7.06 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 461 -> 310 MB; with hot keys, at 1 GB of input CPU 712 -> 490 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 495 -> 310 MB.

@@ -11,7 +11,9 @@ from trackyard.session import partitions_for
 from trackyard.sources.scratch import materialize, materialize_counted
 
 
-def best_documents(searches: DataFrame, documents: DataFrame, crowd: int = 4) -> DataFrame:
+def best_documents(
+    searches: DataFrame, documents: DataFrame, crowd: int = 4, shortest_first: bool = False
+) -> DataFrame:
     """Answer searches of ``required`` and ``preferred`` words from documents of ``words`` and a ``rank``.
 
     All three are arrays of distinct words. Of the documents with every required word, the one with the most
@@ -22,12 +24,17 @@ def best_documents(searches: DataFrame, documents: DataFrame, crowd: int = 4) ->
     that could be the rarest in the winner, with the ``tail`` of commoner ones, and one with an empty tail.
     Lookups by a rare word meet few documents, and those by common words only are shared by many searches.
     Between the steps, a search is known by a number rather than by its words.
+
+    Pass ``shortest_first`` if fewer words always mean a lesser ``rank``. A lookup of a single word then meets only
+    the shortest documents that hold it.
     """
     distinct = documents.groupBy("words").agg(F.min("rank").alias("rank"))
     documents = materialize(distinct.withColumn("document", F.monotonically_increasing_id()))
     searches, term_count = _numbered(searches)
 
-    answers = _answers(materialize(_lookups(searches, term_count, documents)), documents, crowd)
+    # Of two documents that match equally well, that of the higher tier cannot win.
+    documents = documents.withColumn("tier", F.size("words") if shortest_first else F.lit(0))
+    answers = _answers(materialize(_lookups(searches, term_count, documents, crowd)), documents)
     best = answers.groupBy("search").agg(F.min("best").alias("best")).join(searches, "search")
     matched = F.size(F.array_intersect("required", "preferred")) - F.col("best.negated_matches")
     return best.select("required", "preferred", "best.rank", matched.alias("matched"))
@@ -41,15 +48,20 @@ def _numbered(searches: DataFrame) -> tuple[DataFrame, int]:
     return numbered, counted.get["terms"] or 0
 
 
-def _lookups(searches: DataFrame, term_count: int, documents: DataFrame) -> DataFrame:
-    """One row per ``search`` and ``tail``, with its ``required`` words and the two ``rarest`` that a document needs."""
-    frequencies = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+def _lookups(searches: DataFrame, term_count: int, documents: DataFrame, crowd: int) -> DataFrame:
+    """One row per ``search`` and ``tail``, with its ``required`` words and the ``entry`` where documents meet it.
+
+    The entry is a hash of the rarest word that a document needs. If more than ``crowd`` documents hold that ``first``
+    word, it is ``paired`` with the second rarest, or, where there is none, narrowed to the lowest tier that holds it.
+    """
+    occurrences = documents.select(F.explode("words").alias("word"), "tier")
+    frequencies = occurrences.groupBy("word").agg(F.count("*").alias("count"), F.min("tier").alias("tier"))
     terms = searches.withColumn("word", F.explode(F.array_union("required", "preferred")))
     terms = terms.select("search", "word", F.array_contains("required", F.col("word")).alias("is_required"))
     is_required, occurs = F.col("is_required"), F.col("count").isNotNull()
 
     def rarest_first(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("count", "word"))))
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("count", "word", "tier"))))
 
     # The join scatters the words of a search, so lists begun before the shuffle would hold one word each.
     ranked = (
@@ -66,12 +78,18 @@ def _lookups(searches: DataFrame, term_count: int, documents: DataFrame) -> Data
     tail = F.slice("extras", F.col("start"), F.size("extras"))
     rarest = F.slice(F.sort_array(F.concat("musts", F.slice(tail, 1, 1))), 1, 2)
     starts = ranked.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("extras") + 1)))
-    return starts.select(
-        "search", F.col("musts.word").alias("required"), tail["word"].alias("tail"), rarest["word"].alias("rarest")
+    lookups = starts.select(
+        "search", F.col("musts.word").alias("required"), tail["word"].alias("tail"), rarest.alias("rarest")
     )
 
+    lead, partner = F.get("rarest", 0), F.get("rarest", 1)
+    first, crowded = F.xxhash64(lead["word"]), lead["count"] > crowd
+    paired = crowded & partner.isNotNull()
+    second = F.when(paired, F.xxhash64(partner["word"])).when(crowded, lead["tier"]).otherwise(first)
+    return lookups.withColumns({"first": first, "paired": paired, "entry": F.xxhash64(first, second)}).drop("rarest")
 
-def _answers(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
+
+def _answers(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     """A few rows per ``search`` with the ``best`` that its lookups find.
 
     A lookup that several searches share is made once, under no search, and its answer is joined back by its words.
@@ -84,7 +102,7 @@ def _answers(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
     needed = F.concat("required", F.slice("tail", 1, 1))
     merit = F.struct((-F.size(F.array_intersect("tail", "words"))).alias("negated_matches"), "rank")
     found = materialize(
-        _candidates(distinct, documents, crowd)
+        _candidates(distinct, documents)
         .join(documents, "document")
         .where(F.size(F.array_except(needed, "words")) == 0)
         .groupBy("search", *(F.when(is_shared, F.col(name)).alias(name) for name in wording))
@@ -102,24 +120,18 @@ def _split_shared(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(shared.drop("lookup")), own.drop("lookup")
 
 
-def _candidates(lookups: DataFrame, documents: DataFrame, crowd: int) -> DataFrame:
-    """Pair each lookup with the id of every ``document`` that holds its rarest word.
+def _candidates(lookups: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pair each lookup with the id of every ``document`` that has its entry.
 
-    Where more than ``crowd`` lookups share that word, the document must hold their second rarest too. Documents
-    and lookups meet on hashes of these words, which keeps the largest shuffle narrow. Words and pairs that no lookup
-    asks for are ruled out where the documents are scanned, before either join.
+    Documents and lookups meet on hashes, which keeps the largest shuffle narrow. Words and pairs that no lookup
+    asks for are ruled out where the documents are scanned, before the join.
     """
-    lookups = lookups.withColumn("first", F.xxhash64(F.col("rarest")[0]))
-    entries = lookups.groupBy("first").agg((F.count("*") > crowd).alias("crowded"))
-    by_pair = F.col("crowded") & (F.size("rarest") > 1)
-    second = F.when(by_pair, F.xxhash64(F.get("rarest", 1))).otherwise(F.col("first"))
-    filed = skew_join(lookups, entries, "first").withColumn("entry", F.xxhash64("first", second)).drop("rarest")
-    filed, lookup_count = materialize_counted(filed)
-
-    hashed = documents.select("document", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    postings = possibly_among(hashed.withColumn("first", F.explode("hashes")), filed.select("first"), lookup_count)
-    postings = skew_join(postings, filed.select("first", "crowded").distinct(), "first", "inner")
-    seconds = F.when(F.col("crowded"), F.col("hashes")).otherwise(F.array("first"))
+    filed, lookup_count = materialize_counted(lookups)
+
+    hashed = documents.select("document", "tier", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    uses = hashed.withColumn("first", F.explode("hashes")).withColumn("paired", F.explode(F.lit([False, True])))
+    postings = possibly_among(uses, filed.select("first", "paired"), lookup_count)
+    seconds = F.when(F.col("paired"), F.col("hashes")).otherwise(F.array("first", "tier"))
     pairs = postings.select("document", "first", F.explode(seconds).alias("second"))
     offered = pairs.select("document", F.xxhash64("first", "second").alias("entry"))
     wanted = possibly_among(offered, filed.select("entry"), lookup_count)

@@ -81,7 +81,7 @@ def retrieve_videos(catalogue: DataFrame, searches: DataFrame) -> DataFrame:
         F.sort_array(words(F.col("titulo"))).alias("required"),
         F.sort_array(words(F.col("autor"))).alias("preferred"),
     )
-    return skew_join(songs, best_documents(songs, documents), ["required", "preferred"]).select(
+    return skew_join(songs, best_documents(songs, documents, shortest_first=True), ["required", "preferred"]).select(
         "row_id",
         F.col("rank.link").alias("video_url"),
         F.col("rank.title").alias("video_title"),
