@@ -82,3 +82,9 @@ def test_a_common_word_meets_only_titles_that_can_win(retrieve, monkeypatch):
     found = retrieve([(1, "Moon", None), (2, "Moon", "Bo"), (3, "Blue Rain", None)], videos)
     assert_rows(found.drop("video_title"), [(1, "x", 0), (2, "z", 1), (3, "w", 0)])
     assert met == [4]
+
+
+def test_copies_of_a_title_are_merged_before_it_is_split_into_words(retrieve, written_plans):
+    found = retrieve([(1, "Moon", None)], [("c", "Moon"), ("b", "Moon"), ("b", "Moon"), ("d", "MOON"), (None, "Moon")])
+    assert_rows(found, [(1, "b", "Moon", 0)])
+    assert shuffled_columns(written_plans[:1]) == [{"title", "min"}]

Merge copies of a title before splitting it in title_retrieval

Symptom: Merging repeated videos was the largest shuffle left in title_retrieval, at 46 MB.
Evidence: Every hit was split into words first, so each row carried its title twice, as text and as a word list.
Fix: Hits are merged by title, keeping the least link, and split afterwards; best_documents no longer merges them again.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 588 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 495 -> 310 MB; at 6 GB of input CPU 2801 -> 1742 s, shuffle 36.65 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 7.06 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 461 -> 310 MB; with hot keys, at 1 GB of input CPU 712 -> 490 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 495 -> 310 MB.

@@ -26,10 +26,10 @@ def best_documents(
     Between the steps, a search is known by a number rather than by its words.
 
     Pass ``shortest_first`` if fewer words always mean a lesser ``rank``. A lookup of a single word then meets only
-    the shortest documents that hold it.
+    the shortest documents that hold it. Copies of a document change no result, but each is searched, so merge them
+    first, while they are still narrow texts.
     """
-    distinct = documents.groupBy("words").agg(F.min("rank").alias("rank"))
-    documents = materialize(distinct.withColumn("document", F.monotonically_increasing_id()))
+    documents = materialize(documents.withColumn("document", F.monotonically_increasing_id()))
     searches, term_count = _numbered(searches)
 
     # Of two documents that match equally well, that of the higher tier cannot win.

@@ -74,7 +74,9 @@ def retrieve_videos(catalogue: DataFrame, searches: DataFrame) -> DataFrame:
     Its title must hold every word of the song's. More words of the author win, then the shorter title.
     """
     hits = searches.select(F.inline("hits")).where(filled("link", "title"))
-    videos = hits.withColumn("words", F.sort_array(words(F.col("title"))))
+    # Only the least link of a title can win. Merging before the split keeps the word lists out of this shuffle.
+    titles = hits.groupBy("title").agg(F.min("link").alias("link"))
+    videos = titles.withColumn("words", F.sort_array(words(F.col("title"))))
     documents = videos.select("words", F.struct(F.size("words").alias("length"), "link", "title").alias("rank"))
     songs = catalogue.select(
         "row_id",
