@@ -1,6 +1,7 @@
 """What the batch jobs save, how they hand over to one another through CSV, and the command line."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -93,6 +94,35 @@ def test_weekly_load_quarantines_bad_rows_and_a_rerun_doubles_nothing(spark, tex
     assert result.totals == {"loaded": 2, "rejected": 6}
 
 
+def test_the_quarantine_is_saved_without_reading_the_loaded_rows(spark, edge_tables, output, written_plans):
+    charts.load_weekly_charts(spark, deliveries=f"{edge_tables}/weekly_chart.parquet", output=output)
+    *_, table, quarantine = written_plans
+    assert re.search(r"PartitionFilters: .*, loaded#", table)
+    assert re.search(r"PartitionFilters: .*, NOT loaded#", quarantine)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+# The chart lines are made up for the test.
+@pytest.mark.parametrize(
+    ("lines", "counts", "totals"),
+    [
+        ([], [], (0, 0)),
+        ([",2021-11-06,1,Up,Bo,", "7,2021-11-06,1,Up,Bo,"], [(None, "loaded", 1), (7, "loaded", 1)], (2, 0)),
+        ([",,,,,", ",,,,,", "7,2021-11-06,1,,Bo,"], [(None, "no_date", 2), (7, "no_name", 1)], (0, 3)),
+        ([",2021-11-06,1,Up,Bo,"] * 3, [(None, "loaded", 1), (None, "repeat", 2)], (1, 2)),
+    ],
+)
+def test_weekly_load_saves_both_tables_whichever_is_empty(spark, text_file, output, lines, counts, totals):
+    deliveries = text_file("weekly.csv", "chart_id,date,rank,song,artist,weeks-on-board", *lines)
+    result = charts.load_weekly_charts(spark, deliveries=deliveries, output=output)
+    assert_rows(result.rows, counts)
+    assert (result.totals["loaded"], result.totals["rejected"]) == totals
+    table, quarantine = (spark.read.parquet(result.outputs[name]) for name in ("weekly_chart", "quarantine"))
+    assert (table.columns, table.count()) == (list(schemas.WEEKLY_CHART.columns), totals[0])
+    assert quarantine.columns == [*table.columns, "malformed_line", "verdict", "row_count"]
+    assert_rows(quarantine.select(result.rows.columns), [row for row in counts if row[1] != "loaded"])
+
+
 @pytest.mark.parametrize("open_ranks", [[3], [3, 30]])
 def test_an_open_quote_costs_a_delivery_only_its_own_line(spark, text_file, output, open_ranks):
     lines = [f"""2021-11-06,{rank},{'"' * (rank in open_ranks)}Heroes,Bo,1""" for rank in range(1, 51)]

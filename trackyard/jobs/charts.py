@@ -74,14 +74,15 @@ def load_weekly_charts(
     else:
         no_text = F.lit(None).cast("string")
         delivered = read_table(spark, deliveries, schemas.WEEKLY_CHART).withColumn("malformed_line", no_text)
-    checked = materialize(weekly_charts.validate_rows(_in_market(delivered, market), F.isnotnull("malformed_line")))
-    loaded = F.col("verdict") == weekly_charts.LOADED
+    validated = weekly_charts.validate_rows(_in_market(delivered, market), F.isnotnull("malformed_line"))
+    checked = materialize(validated.withColumn("loaded", F.col("verdict") == weekly_charts.LOADED), split_on="loaded")
+    rejected = checked.where("NOT loaded").drop("loaded")
 
-    out, rows = JobOutput(spark, output), checked.where(loaded).select(*schemas.WEEKLY_CHART.columns)
+    out, rows = JobOutput(spark, output), checked.where("loaded").select(*schemas.WEEKLY_CHART.columns)
     if keep_earlier and out.version("weekly_chart"):
         rows = rows.unionByName(out.read_table("weekly_chart")).distinct()
     out.save_table("weekly_chart", rows, loaded=F.count("*"))
-    out.save_table("quarantine", checked.where(~loaded), rejected=F.coalesce(F.sum("row_count"), F.lit(0)))
+    out.save_table("quarantine", rejected, rejected=F.coalesce(F.sum("row_count"), F.lit(0)))
     return out.result(checked.groupBy("chart_id", "verdict").agg(F.sum("row_count").alias("row_count")))
 
 

@@ -16,6 +16,7 @@ from trackyard.sources.locations import child, resolve
 
 SINGLE_MACHINE_FOLDER = "TRACKYARD_SCRATCH_DIR"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
@@ -40,15 +41,19 @@ def scoped_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_on: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, without its lineage.
 
     Unlike ``checkpoint()``, a Parquet table has a true size for join planning and lets readers prune columns.
+    ``split_on`` names a boolean column whose values get files of their own, so a filter on it reads only its part.
     """
     spark = rows.sparkSession
     path = scoped_path(spark, "table")
     with naming_unreadable_input():
-        rows.write.parquet(path)
+        if split_on:
+            _write_split(rows, split_on, path)
+        else:
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -96,6 +101,17 @@ def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], Dat
     return rows
 
 
+def _write_split(rows: DataFrame, flag: str, path: str) -> None:
+    """Spark sorts a task's rows by ``flag`` unless it may keep more files open than true, false and null need."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_OPEN_WRITERS)
+    settings.set(_OPEN_WRITERS, "4")
+    try:
+        rows.write.partitionBy(flag).parquet(path)
+    finally:
+        settings.set(_OPEN_WRITERS, earlier)
+
+
 def _remove_own(spark: SparkSession, tables: list[str]) -> None:
     """Only for locations that ``scoped_path`` has just made up."""
     for table in tables:
