@@ -4,6 +4,8 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from tests.builders import ALL_TABLES, arrow_table, at, hits, records, write_tab
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from trackyard.errors import InputError
 from trackyard.plans import streams as queries
-from trackyard.sources.schemas import FETCH_LOG, VIDEO_SEARCHES
+from trackyard.sources.schemas import ARTIST_LOOKUPS, FETCH_LOG, VIDEO_SEARCHES, WEEKLY_CHART
 from trackyard.streaming import charts, downloads, segments
 from trackyard.streaming.sink import MergedTable, MergeRules
 
@@ -66,6 +68,30 @@ def test_rejected_chart_rows_are_quarantined(spark, edge_tables, output):
     assert_rows(rejected, [("Zero", "bad_rank", 1), ("Unranked", "bad_rank", 1), ("Undated", "no_date", 2)])
 
 
+def test_origin_counts_tell_apart_rows_that_read_alike(spark, tmp_path, output):
+    # These rows are made up for the test: nulls, empty texts, commas, and digits that could run together.
+    numbers, songs = [None, 1, 11, -1], [None, "", ",", "1", "1,", ",1", "null"]
+    fields = product([date(2020, 1, 4)], numbers, numbers, songs, [None, "", "Ana"])
+    rows = records("chart_date chart_rank weeks_on_board song artist", *fields)
+    changes = [{"chart_id": 2}, {"received_at": at(microseconds=1)}, {"chart_date": date(2020, 1, 11)}]
+    variants = [rows[0] | change for change in [*changes, {"chart_date": None}]]
+    lookup = {"artist": "Ana", "hits": [{"area": {"name": "Chile"}}]}
+    lookups = write_table(tmp_path / "lookups.parquet", ARTIST_LOOKUPS, [lookup])
+    for number, delivery in enumerate([rows[::2] * 2, rows + variants]):
+        write_table(tmp_path / "weekly" / f"{number}.parquet", WEEKLY_CHART, delivery)
+        result = charts.count_origins(spark, weekly=str(tmp_path / "weekly"), lookups=lookups, output=output)
+    per_artist = len(rows) // 3
+    expected = [("Brazil", 2020, "Chile", per_artist), ("Brazil", 2020, "Unknown", 2 * per_artist + len(changes))]
+    assert_rows(result.rows, expected)
+
+
+def test_origin_counts_remember_a_row_in_fewer_fields_than_it_has(spark, edge_tables, output):
+    inputs = {"weekly": f"{edge_tables}/weekly_chart.parquet", "lookups": f"{edge_tables}/artist_lookups.parquet"}
+    charts.count_origins(spark, output=output, **inputs)
+    state = spark.read.format("statestore").load(charts.ORIGIN_COUNTS.table(spark, output).checkpoint)
+    assert len(state.select("key.*").columns) < len(WEEKLY_CHART.columns)
+
+
 @pytest.mark.parametrize("remember_for", [None, "4 days"])
 def test_no_attempt_is_too_late_and_its_id_alone_marks_a_copy(spark, tmp_path, output, remember_for):
     deliveries = [

@@ -63,5 +63,15 @@ def count_origins(
         counts.add(by_artist.join(countries, "artist", "left").fillna({"country": UNKNOWN}), batch_id)
 
     dated = read_stream(spark, weekly, WEEKLY_CHART).where("chart_date IS NOT NULL")
-    run_stream(first_arrivals(dated), count, counts.checkpoint, every)
+    run_stream(first_arrivals(_narrowed(dated)), count, counts.checkpoint, every)
     return stream_result(counts.read(), counts)
+
+
+def _narrowed(weekly: DataFrame) -> DataFrame:
+    """The rows with rank, weeks and song, which only tell them apart, as one text such as ``7,12,Song``.
+
+    Every distinct row is shuffled and then remembered for ever, at eight bytes for even the smallest number. Different
+    rows stay different: numbers hold no comma, a null number is empty, and a null song has no comma before it.
+    """
+    numbers = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("chart_rank", "weeks_on_board"))
+    return weekly.withColumn("entry", F.concat_ws(",", *numbers, "song")).drop("chart_rank", "weeks_on_board", "song")
