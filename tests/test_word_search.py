@@ -88,3 +88,21 @@ def test_copies_of_a_title_are_merged_before_it_is_split_into_words(retrieve, wr
     found = retrieve([(1, "Moon", None)], [("c", "Moon"), ("b", "Moon"), ("b", "Moon"), ("d", "MOON"), (None, "Moon")])
     assert_rows(found, [(1, "b", "Moon", 0)])
     assert shuffled_columns(written_plans[:1]) == [{"title", "min"}]
+
+
+def test_the_word_lists_of_a_search_enter_joins_as_text(spark, retrieve, monkeypatch):
+    kinds, frames = set(), type(spark.range(0))
+
+    def recorded(left, right, on, how="inner", join=frames.join):
+        kinds.update(kind for name, kind in left.dtypes + right.dtypes if name in {"required", "preferred", "tail"})
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frames, "join", recorded)
+    assert_rows(retrieve([(1, "Blue Moon", "Bo")], [("a", "Blue Moon, Bo")]), [(1, "a", "Blue Moon, Bo", 1)])
+    assert kinds == {"string"}
+
+
+def test_words_neither_run_together_nor_move_between_title_and_author(retrieve):
+    songs = [(1, "a b", "c"), (2, "a", "b c"), (3, "ab", "c"), (4, "a\tb c", " "), (5, "月 É", None)]
+    found = retrieve(songs, [("x", "a b c"), ("y", "ab"), ("z", "é・月"), ("w", " ")])
+    assert_rows(found.drop("video_title"), [(1, "x", 1), (2, "x", 2), (3, "y", 0), (4, "x", 0), (5, "z", 0)])

Shuffle a song's word lists as text in title_retrieval

Symptom: title_retrieval still shuffled 203 MB for 0.02 GB of input.
Evidence: Six shuffles, 83 MB together, carried the words of songs and authors as arrays, which pad each word and add eight bytes to it.
Fix: Those lists travel as space-separated lines and are split only where words are compared.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 588 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 495 -> 310 MB; at 6 GB of input CPU 2801 -> 1742 s, shuffle 36.65 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 7.06 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 461 -> 310 MB; with hot keys, at 1 GB of input CPU 712 -> 490 s, shuffle 5.07 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 495 -> 310 MB.

@@ -16,9 +16,9 @@ def best_documents(
 ) -> DataFrame:
     """Answer searches of ``required`` and ``preferred`` words from documents of ``words`` and a ``rank``.
 
-    All three are arrays of distinct words. Of the documents with every required word, the one with the most
-    preferred words wins, and then the least ``rank``. Returns ``required``, ``preferred``, the winner's
-    ``rank`` and its number of ``matched`` preferred words, for each distinct search with an answer.
+    All three are arrays of distinct words, none empty or with a space. Of the documents with every required word, the
+    one with the most preferred words wins, and then the least ``rank``. Returns ``required``, ``preferred``, the
+    winner's ``rank`` and its number of ``matched`` preferred words, for each distinct search with an answer.
 
     No word is dropped for being common. A search is instead split into lookups, one for each preferred word
     that could be the rarest in the winner, with the ``tail`` of commoner ones, and one with an empty tail.
@@ -35,16 +35,31 @@ def best_documents(
     # Of two documents that match equally well, that of the higher tier cannot win.
     documents = documents.withColumn("tier", F.size("words") if shortest_first else F.lit(0))
     answers = _answers(materialize(_lookups(searches, term_count, documents, crowd)), documents)
-    best = answers.groupBy("search").agg(F.min("best").alias("best")).join(searches, "search")
+    winners = answers.groupBy("search").agg(F.min("best").alias("best"))
+    best = _as_words(winners.join(searches, "search"), "required", "preferred")
     matched = F.size(F.array_intersect("required", "preferred")) - F.col("best.negated_matches")
     return best.select("required", "preferred", "best.rank", matched.alias("matched"))
 
 
+def as_lines(rows: DataFrame, *columns: str) -> DataFrame:
+    """Turn arrays of words into lines of text for a shuffle, where an array pads each word and adds eight bytes."""
+    return rows.withColumns({name: F.array_join(name, " ") for name in columns})
+
+
+def _as_words(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumns({name: _words_of(name) for name in columns})
+
+
+def _words_of(line: str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
 def _numbered(searches: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct searches that require a word, each with its number in ``search``, and how many words they hold."""
-    asked = searches.select("required", "preferred").distinct().withColumn("search", F.monotonically_increasing_id())
-    counted, terms = Observation(), F.sum(F.array_size(F.concat("required", "preferred")))
-    numbered = materialize(asked.where(F.size("required") > 0).observe(counted, terms.alias("terms")))
+    """The distinct searches that require a word, as lines numbered in ``search``, and how many words they hold."""
+    lines = as_lines(searches, "required", "preferred")
+    asked = lines.select("required", "preferred").distinct().withColumn("search", F.monotonically_increasing_id())
+    counted, terms = Observation(), F.sum(F.array_size(F.concat(_words_of("required"), _words_of("preferred"))))
+    numbered = materialize(asked.where(F.col("required") != "").observe(counted, terms.alias("terms")))
     return numbered, counted.get["terms"] or 0
 
 
@@ -56,7 +71,8 @@ def _lookups(searches: DataFrame, term_count: int, documents: DataFrame, crowd:
     """
     occurrences = documents.select(F.explode("words").alias("word"), "tier")
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("count"), F.min("tier").alias("tier"))
-    terms = searches.withColumn("word", F.explode(F.array_union("required", "preferred")))
+    asked = _as_words(searches, "required", "preferred")
+    terms = asked.withColumn("word", F.explode(F.array_union("required", "preferred")))
     terms = terms.select("search", "word", F.array_contains("required", F.col("word")).alias("is_required"))
     is_required, occurs = F.col("is_required"), F.col("count").isNotNull()
 
@@ -86,7 +102,8 @@ def _lookups(searches: DataFrame, term_count: int, documents: DataFrame, crowd:
     first, crowded = F.xxhash64(lead["word"]), lead["count"] > crowd
     paired = crowded & partner.isNotNull()
     second = F.when(paired, F.xxhash64(partner["word"])).when(crowded, lead["tier"]).otherwise(first)
-    return lookups.withColumns({"first": first, "paired": paired, "entry": F.xxhash64(first, second)}).drop("rarest")
+    entered = lookups.withColumns({"first": first, "paired": paired, "entry": F.xxhash64(first, second)})
+    return as_lines(entered.drop("rarest"), "required", "tail")
 
 
 def _answers(lookups: DataFrame, documents: DataFrame) -> DataFrame:
@@ -99,8 +116,8 @@ def _answers(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     distinct = own.unionByName(shared.drop("search").distinct(), allowMissingColumns=True)
 
     is_shared, wording = F.isnull("search"), ["required", "tail"]
-    needed = F.concat("required", F.slice("tail", 1, 1))
-    merit = F.struct((-F.size(F.array_intersect("tail", "words"))).alias("negated_matches"), "rank")
+    needed = F.concat(_words_of("required"), F.slice(_words_of("tail"), 1, 1))
+    merit = F.struct((-F.size(F.array_intersect(_words_of("tail"), "words"))).alias("negated_matches"), "rank")
     found = materialize(
         _candidates(distinct, documents)
         .join(documents, "document")
@@ -114,7 +131,7 @@ def _answers(lookups: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _split_shared(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lookups that may belong to more than one search, and those that surely don't. Only hashes are shuffled."""
-    hashed = lookups.withColumn("lookup", F.xxhash64("required", "tail", F.size("tail")))
+    hashed = lookups.withColumn("lookup", F.xxhash64("required", "tail"))
     repeated, count = materialize_counted(hashed.groupBy("lookup").count().where("count > 1").select("lookup"))
     shared, own = split_by(hashed, repeated, count)
     return materialize(shared.drop("lookup")), own.drop("lookup")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackyard.algorithms.graphs import connected_components
 from trackyard.algorithms.joins import skew_join
-from trackyard.algorithms.word_search import best_documents
+from trackyard.algorithms.word_search import as_lines, best_documents
 from trackyard.functions.names import searched_song
 from trackyard.functions.nulls import filled
 from trackyard.functions.similarity import with_token_set_score
@@ -83,7 +83,8 @@ def retrieve_videos(catalogue: DataFrame, searches: DataFrame) -> DataFrame:
         F.sort_array(words(F.col("titulo"))).alias("required"),
         F.sort_array(words(F.col("autor"))).alias("preferred"),
     )
-    return skew_join(songs, best_documents(songs, documents, shortest_first=True), ["required", "preferred"]).select(
+    best, wording = best_documents(songs, documents, shortest_first=True), ["required", "preferred"]
+    return skew_join(as_lines(songs, *wording), as_lines(best, *wording), wording).select(
         "row_id",
         F.col("rank.link").alias("video_url"),
         F.col("rank.title").alias("video_title"),
